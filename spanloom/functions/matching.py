@@ -1,0 +1,144 @@
+"""Pairing one sample's predicted entities with its gold entities, one to one and inside the row.
+
+Set functions such as ``array_intersect`` forget repeats and a join on containment uses an entity twice, so the
+pairing is spelled out with array expressions. It needs no shuffle. An *item* is ``struct<pos, type, entity>``,
+and a *pair* is ``struct<gold, pred>`` of two items, either of which may be null.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spanloom.functions.basics import ColumnOrName, as_column, let, or_empty, ratio
+
+EXACT, PARTIAL, FALSE_POSITIVE, FALSE_NEGATIVE = "exact", "partial", "false_positive", "false_negative"
+
+_ITEM = "struct<pos: int, type: string, entity: string>"
+_PAIR = f"struct<gold: {_ITEM}, pred: {_ITEM}>"
+_LEFTOVERS = f"struct<partial: array<{_PAIR}>, missed: array<{_ITEM}>, spurious: array<{_ITEM}>>"
+
+
+def items(entities: ColumnOrName) -> Column:
+    """Number from 0 the entities that have both a type and a text. A null list is empty."""
+    usable = F.filter(or_empty(entities), lambda e: e["type"].isNotNull() & e["entity"].isNotNull())
+    return F.transform(
+        usable, lambda e, pos: F.struct(pos.alias("pos"), e["type"].alias("type"), e["entity"].alias("entity"))
+    )
+
+
+def pair(gold: Column | None, pred: Column | None) -> Column:
+    sides = [F.lit(None).cast(_ITEM) if item is None else item for item in (gold, pred)]
+    return F.struct(sides[0].alias("gold"), sides[1].alias("pred"))
+
+
+def is_complete(candidate: Column) -> Column:
+    return candidate["gold"].isNotNull() & candidate["pred"].isNotNull()
+
+
+def pair_equal(gold: Column, pred: Column, fields: Sequence[str]) -> Column:
+    """Pair the k-th gold item with the k-th predicted item equal to it in ``fields``; a surplus item stands alone.
+
+    Both sides are sorted together and each run of equal items is zipped, in O(n log n) for a sample of n entities.
+    """
+
+    def tagged(side: Column, is_pred: bool) -> Column:
+        return F.transform(
+            side,
+            lambda item: F.struct(
+                F.struct(*(item[field].alias(field) for field in fields)).alias("key"),
+                F.lit(is_pred).alias("is_pred"),
+                item.alias("item"),
+            ),
+        )
+
+    def zip_run(run: Column) -> Column:
+        golds, preds = F.filter(run, lambda e: ~e["is_pred"]), F.filter(run, lambda e: e["is_pred"])
+        return F.zip_with(golds, preds, lambda g, p: pair(g["item"], p["item"]))
+
+    def zip_runs(both: Column) -> Column:
+        edges = F.filter(
+            F.sequence(F.lit(0), F.size(both)),
+            lambda i: ~F.get(both, i - 1)["key"].eqNullSafe(F.get(both, i)["key"]),
+        )
+        runs = let(
+            edges,
+            lambda at: F.transform(
+                F.array_remove(at, 0), lambda stop, n: F.slice(both, F.get(at, n) + 1, stop - F.get(at, n))
+            ),
+        )
+        return F.flatten(F.transform(runs, zip_run))
+
+    return let(F.sort_array(F.concat(tagged(gold, False), tagged(pred, True))), zip_runs)
+
+
+def _overlaps(gold: Column, pred: Column) -> Column:
+    left, right = gold["entity"], pred["entity"]
+    return (gold["type"] == pred["type"]) & (left.contains(right) | right.contains(left)) & (left != "") & (right != "")
+
+
+def _pair_partial(gold: Column, pred: Column) -> Column:
+    """Each prediction in turn takes the first free gold item that it overlaps."""
+
+    def take(state: Column, mention: Column) -> Column:
+        def settle(hit: Column) -> Column:
+            paired = state.withField("partial", F.array_append(state["partial"], pair(hit, mention)))
+            return F.when(
+                hit.isNull(), state.withField("spurious", F.array_append(state["spurious"], mention))
+            ).otherwise(paired.withField("missed", F.array_remove(state["missed"], hit)))
+
+        return let(F.get(F.filter(state["missed"], lambda free: _overlaps(free, mention)), 0), settle)
+
+    return F.aggregate(pred, F.struct(F.array(), gold, F.array()).cast(_LEFTOVERS), take)
+
+
+def align(gold: ColumnOrName, pred: ColumnOrName) -> Column:
+    """Pair two ``array<struct<type, entity>>`` into ``struct<exact, partial, missed, spurious>``.
+
+    ``exact`` pairs agree in type and text, earliest first. Of the rest, ``partial`` pairs agree in type and one
+    non-empty text contains the other. ``missed`` and ``spurious`` are the gold and predicted items left over.
+    """
+
+    def split(pairs: Column) -> Column:
+        def alone(side: str, other: str) -> Column:
+            return F.sort_array(F.filter(pairs, lambda p: p[other].isNull())[side])
+
+        return let(
+            _pair_partial(alone("gold", "pred"), alone("pred", "gold")),
+            lambda rest: F.struct(
+                F.filter(pairs, is_complete).alias("exact"),
+                *(rest[name].alias(name) for name in ("partial", "missed", "spurious")),
+            ),
+        )
+
+    return let(pair_equal(items(gold), items(pred), ("type", "entity")), split)
+
+
+def outcomes(alignment: ColumnOrName) -> Column:
+    """An alignment as one ``array<struct<outcome, pair>>``, in which every entity of either side occurs once."""
+    alignment = as_column(alignment)
+
+    def labelled(part: str, outcome: str, as_pair=lambda found: found) -> Column:
+        return F.transform(alignment[part], lambda e: F.struct(F.lit(outcome).alias("outcome"), as_pair(e).alias("pair")))
+
+    return F.concat(
+        labelled("exact", EXACT),
+        labelled("partial", PARTIAL),
+        labelled("missed", FALSE_NEGATIVE, lambda item: pair(item, None)),
+        labelled("spurious", FALSE_POSITIVE, lambda item: pair(None, item)),
+    )
+
+
+def precision() -> Column:
+    return ratio("exact_matches", "pred_entities")
+
+
+def recall() -> Column:
+    return ratio("exact_matches", "true_entities")
+
+
+def f1(credited: ColumnOrName = "exact_matches") -> Column:
+    """F1 from the columns ``true_entities`` and ``pred_entities`` and the number of pairs that earn credit."""
+    return ratio(2 * as_column(credited), F.col("true_entities") + F.col("pred_entities"))

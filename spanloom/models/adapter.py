@@ -1,0 +1,140 @@
+"""A low-rank adapter (Hu et al. 2021) on a frozen next-token model that looks back one token.
+
+The logits after token ``a`` are ``base(a) + alpha / rank * down[a] @ up.T``, and only ``down`` and ``up`` learn.
+This is not a transformer. It runs the whole tuning recipe (packed blocks, AdamW, warm-up and cosine decay,
+clipping, checkpoints, best model) on CPUs, which shows how learnable a set of blocks is before GPU time is spent.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spanloom.formats import EPOCHS, TRAIN
+from spanloom.models.bigram import count_pairs
+from spanloom.models.descent import State, Trainee, run_pass
+from spanloom.operators.distribution import spread
+
+# Takes positions in the sorted vocabulary, and returns for each the logits of the next token.
+BaseModel = Callable[[np.ndarray], np.ndarray]
+
+_LOGITS_AT_ONCE = 1 << 20
+_BETAS, _EPSILON = (0.9, 0.999), 1e-8
+
+
+@dataclass(frozen=True)
+class AdapterSettings:
+    rank: int = 32
+    alpha: float = 64.0
+    epochs: int = EPOCHS
+    steps_per_epoch: int = 4
+    learning_rate: float = 0.05
+    warmup_ratio: float = 0.03
+    weight_decay: float = 0.01
+    max_grad_norm: float = 0.5
+    seed: int = 0
+
+    def rate_at(self, step: int) -> float:
+        """The learning rate of a step, counted from 1: a linear warm-up, then a cosine decay."""
+        steps = self.epochs * self.steps_per_epoch
+        warmup = math.ceil(self.warmup_ratio * steps)
+        if step <= warmup:
+            return self.learning_rate * step / warmup
+        return self.learning_rate * (1 + math.cos(math.pi * (step - warmup) / (steps - warmup + 1))) / 2
+
+
+def adapter_examples(blocks: DataFrame, steps_per_epoch: int) -> DataFrame:
+    """Deal the training blocks into one ``batch`` per step, and count there the ``targets`` of every ``context``.
+
+    These counts are all that the loss depends on. So the blocks are read once, and after that a step's cost is
+    bounded by the vocabulary.
+    """
+    batch = F.when(F.col("split") == TRAIN, F.pmod(F.hash("block_id"), F.lit(steps_per_epoch))).otherwise(0)
+    pairs = count_pairs(blocks.withColumn("batch", batch), ["split", "batch"])
+    return pairs.groupBy("split", "batch", "context").agg(F.collect_list(F.struct("target", "n")).alias("targets"))
+
+
+def unigram_base(examples: DataFrame, ids: np.ndarray) -> BaseModel:
+    """A base model that knows only how frequent each token is in the training blocks."""
+    totals = examples.where(F.col("split") == TRAIN).select(F.inline("targets")).groupBy("target").sum("n").toArrow()
+    counts = np.ones(ids.size)
+    counts[np.searchsorted(ids, totals.column(0))] += totals.column(1).to_numpy()
+    logits = np.log(counts).astype(np.float32)
+    return lambda contexts: logits
+
+
+def _batch_loss(
+    ids: np.ndarray, base: BaseModel, scale: float, weights: np.ndarray, batch: pa.RecordBatch, gradient: np.ndarray | None
+) -> tuple[float, float]:
+    down, up = np.hsplit(weights.astype(np.float32), 2)
+    loss = tokens = 0.0
+    rows_at_once = max(1, _LOGITS_AT_ONCE // ids.size)
+    for start in range(0, len(batch), rows_at_once):
+        rows = batch.slice(start, rows_at_once)
+        contexts, targets = np.searchsorted(ids, rows.column("context")), rows.column("targets")
+        owner = np.repeat(np.arange(len(rows)), targets.value_lengths())
+        target, n = np.searchsorted(ids, targets.flatten().field("target")), targets.flatten().field("n").to_numpy()
+
+        hidden = scale * down[contexts]
+        logits = hidden @ up.T + base(contexts)
+        logits -= logits.max(axis=1, keepdims=True)
+        odds = np.exp(logits)
+        normalizers = odds.sum(axis=1)
+        loss += n @ (np.log(normalizers)[owner] - logits[owner, target])
+        tokens += n.sum()
+        if gradient is not None:
+            errors = odds * (np.bincount(owner, n) / normalizers).astype(np.float32)[:, None]
+            errors[owner, target] -= n
+            down_gradient, up_gradient = np.hsplit(gradient, 2)
+            np.add.at(down_gradient, contexts, scale * (errors @ up))
+            up_gradient += errors.T @ hidden
+    return loss, tokens
+
+
+class LowRankAdapter(Trainee):
+    """Each token's ``weights`` are its row of ``down`` and then of ``up``; the optimizer's moments are saved too."""
+
+    key_name = "code"
+
+    def __init__(
+        self, examples: DataFrame, token_ids: Sequence[int], settings: AdapterSettings, base: BaseModel | None = None
+    ):
+        ids = np.unique(token_ids)
+        self.keys = pa.array(ids)
+        self.examples = spread(examples)
+        self.settings = settings
+        self._loss = partial(_batch_loss, ids, base or unigram_base(examples, ids), settings.alpha / settings.rank)
+
+    def initial_state(self) -> State:
+        """``up`` starts at 0, so the untrained model is the base model."""
+        rank = self.settings.rank
+        down = np.random.default_rng(self.settings.seed).normal(0, rank**-0.5, (len(self.keys), rank))
+        weights = np.hstack([down, np.zeros_like(down)])
+        return {"weights": weights, "first_moment": np.zeros_like(weights), "second_moment": np.zeros_like(weights)}
+
+    def run_epoch(self, state: State, epoch: int) -> State:
+        steps = self.settings.steps_per_epoch
+        for batch in range(steps):
+            examples = self.examples.where((F.col("split") == TRAIN) & (F.col("batch") == batch))
+            gradient = run_pass(examples, state["weights"], self._loss).gradient
+            state = self._adamw(state, gradient, (epoch - 1) * steps + batch + 1)
+        return state
+
+    def losses(self, state: State) -> dict[str, float | None]:
+        return run_pass(self.examples, state["weights"], self._loss, with_gradient=False).losses
+
+    def _adamw(self, state: State, gradient: np.ndarray, step: int) -> State:
+        settings, (beta1, beta2) = self.settings, _BETAS
+        gradient = gradient / max(1.0, np.linalg.norm(gradient) / settings.max_grad_norm)
+        first = beta1 * state["first_moment"] + (1 - beta1) * gradient
+        second = beta2 * state["second_moment"] + (1 - beta2) * gradient**2
+        direction = first / (1 - beta1**step) / (np.sqrt(second / (1 - beta2**step)) + _EPSILON)
+        weights = state["weights"] - settings.rate_at(step) * (direction + settings.weight_decay * state["weights"])
+        return {"weights": weights, "first_moment": first, "second_moment": second}
