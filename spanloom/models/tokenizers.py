@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 
 from spanloom.formats import BYTE_IDS, END_ID, PAD_ID
 from spanloom.models.text_arrays import LongestMatcher, code_points, in_chunks
-from spanloom.operators.distribution import BROADCAST_BYTES_SETTING, fits_broadcast
+from spanloom.operators.distribution import fits_broadcast
 
 ID_LISTS = pa.list_(pa.int32())
+# Room for about five million tokens. A vocabulary belongs to a model and doesn't grow with the corpus.
+MAX_VOCABULARY_BYTES = 256 << 20
 
 
 class Tokenizer(ABC):
@@ -53,11 +55,8 @@ class VocabularyTokenizer(Tokenizer):
     def from_table(cls, vocabulary: DataFrame) -> VocabularyTokenizer:
         """Build the tokenizer from a table of ``token``, ``code`` and ``special``, after measuring that table."""
         entries = vocabulary.select("token", "code", "special")
-        if not fits_broadcast(entries):
-            raise ValueError(
-                f"the vocabulary exceeds {BROADCAST_BYTES_SETTING}; "
-                "raise that, or pass a Tokenizer that opens its files on the executors"
-            )
+        if not fits_broadcast(entries, MAX_VOCABULARY_BYTES):
+            raise ValueError("the vocabulary is too large to broadcast; pass a Tokenizer that executors load themselves")
         return cls(zip(*entries.toArrow().to_pydict().values()))
 
     def encode(self, texts: list[str]) -> pa.ListArray:

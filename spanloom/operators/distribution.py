@@ -20,9 +20,10 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the table's measured size, not its estimated one, is within ``spark.spanloom.maxBroadcastBytes``."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether the table's measured size in bytes is within ``limit``, by default ``spark.spanloom.maxBroadcastBytes``."""
+    if limit is None:
+        limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
     if df.count() * _MIN_ROW_BYTES > limit:
         return False
     return (df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit

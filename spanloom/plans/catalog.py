@@ -18,11 +18,26 @@ from spanloom.plans import (
     refresh,
     runs,
     sequences,
+    steps,
     streams,
     training,
 )
 
-MODULES = (corpus, profiles, dataset, entities, prompts, sequences, refresh, training, inference, evaluation, runs, streams)
+MODULES = (
+    corpus,
+    profiles,
+    dataset,
+    entities,
+    prompts,
+    sequences,
+    refresh,
+    training,
+    inference,
+    evaluation,
+    runs,
+    streams,
+    steps,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
