@@ -110,7 +110,7 @@ class LowRankAdapter(Trainee):
         self.keys = pa.array(ids)
         self.examples = spread(examples)
         self.settings = settings
-        self._loss = partial(_batch_loss, ids, base or unigram_base(examples, ids), settings.alpha / settings.rank)
+        self.batch_loss = partial(_batch_loss, ids, base or unigram_base(examples, ids), settings.alpha / settings.rank)
 
     def initial_state(self) -> State:
         """``up`` starts at 0, so the untrained model is the base model."""
@@ -123,12 +123,12 @@ class LowRankAdapter(Trainee):
         steps = self.settings.steps_per_epoch
         for batch in range(steps):
             examples = self.examples.where((F.col("split") == TRAIN) & (F.col("batch") == batch))
-            gradient = run_pass(examples, state["weights"], self._loss).gradient
+            gradient = run_pass(examples, state["weights"], self.batch_loss).gradient
             state = self._adamw(state, gradient, (epoch - 1) * steps + batch + 1)
         return state
 
     def losses(self, state: State) -> dict[str, float | None]:
-        return run_pass(self.examples, state["weights"], self._loss, with_gradient=False).losses
+        return run_pass(self.examples, state["weights"], self.batch_loss, with_gradient=False).losses
 
     def _adamw(self, state: State, gradient: np.ndarray, step: int) -> State:
         settings, (beta1, beta2) = self.settings, _BETAS

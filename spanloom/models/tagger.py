@@ -146,7 +146,7 @@ def with_tags(df: DataFrame, model: DataFrame, text: str = "text", name: str = "
     def tag(texts: list[str]) -> pa.ListArray:
         weights, log_prior = loaded()
         points, offsets = code_points(texts)
-        tags = _best_tags(sum(weights[slots] for slots in _feature_slots(points)) + log_prior, offsets)
+        tags = _best_tags(sum(weights.take(slots, axis=0) for slots in _feature_slots(points)) + log_prior, offsets)
         starts = np.flatnonzero(np.isin(tags % 4, (_BEGIN, _SINGLE)) & (tags != _OUTSIDE))
         joined = "\0".join(texts)
         entities = [joined[start : last + 1] for start, last in zip(starts, np.flatnonzero(tags % 4 >= _END))]
@@ -155,7 +155,10 @@ def with_tags(df: DataFrame, model: DataFrame, text: str = "text", name: str = "
 
     @F.arrow_udf(SPANS)
     def tag_entities(column: pa.Array) -> pa.Array:
-        texts = column.fill_null("").to_pylist()
-        return pa.concat_arrays([tag(texts[chunk]) for chunk in in_chunks(texts, 1 << 18)])
+        # A chunk takes as many steps as its longest text has characters, so the long texts go together.
+        by_length = pc.sort_indices(pc.binary_length(column))
+        texts = column.take(by_length).fill_null("").to_pylist()
+        tagged = pa.concat_arrays([tag(texts[chunk]) for chunk in in_chunks(texts, 1 << 18)])
+        return tagged.take(pc.sort_indices(by_length))
 
     return df.withColumn(name, tag_entities(text))

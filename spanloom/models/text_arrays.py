@@ -13,7 +13,7 @@ SEPARATOR = 0x110000
 SPANS = "array<struct<start: int, type: string, entity: string>>"
 
 _POINT_BITS = 21
-_CHUNK_CHARACTERS = 1 << 16
+_CHUNK_CHARACTERS = 1 << 17
 
 
 def in_chunks(texts: Sequence[str], characters: int = _CHUNK_CHARACTERS) -> Iterator[slice]:
@@ -56,13 +56,18 @@ class LongestMatcher:
             word_ending_here[node[complete]] = word[complete]
             self._levels.append((pd.Index(edges), word_ending_here))
             word, at, node = word[~complete], at[~complete] + 1, node[~complete]
+        # Every position takes the first step, so that one is a plain array and not a hash table.
+        self._first_node = np.full(SEPARATOR + 1, -1)
+        for edges, _ in self._levels[:1]:
+            self._first_node[edges] = np.arange(edges.size)
 
     def segment(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each piece starts, and its index among the words; -1 is a single character that starts no word."""
         word, end = np.full(points.size, -1), np.arange(1, points.size + 1)
-        alive, node = end - 1, 0
+        alive, node = end - 1, self._first_node[points]
         for depth, (edges, word_ending_here) in enumerate(self._levels):
-            node = edges.get_indexer(node << _POINT_BITS | points[alive + depth])
+            if depth:
+                node = edges.get_indexer(node << _POINT_BITS | points[depth:][alive])
             inside = np.flatnonzero(node >= 0)
             if not inside.size:
                 break
@@ -70,7 +75,7 @@ class LongestMatcher:
             found = word_ending_here[node]
             complete = np.flatnonzero(found >= 0)
             at = alive[complete]
-            word[at], end[at] = found[complete], at + depth + 1
+            word[at], end[at] = found[complete], at + (depth + 1)
 
         # A piece surely starts where no earlier match reaches across; the others are found by hopping on from there.
         is_start = np.ones(points.size + 1, bool)

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 
 from spanloom.formats import BYTE_IDS, END_ID, PAD_ID
 from spanloom.models.text_arrays import LongestMatcher, code_points, in_chunks
-from spanloom.operators.distribution import fits_broadcast
 
 ID_LISTS = pa.list_(pa.int32())
-# Room for about five million tokens. A vocabulary belongs to a model and doesn't grow with the corpus.
-MAX_VOCABULARY_BYTES = 256 << 20
+# A vocabulary belongs to a model and doesn't grow with the corpus; the largest in use are a tenth of this.
+MAX_VOCABULARY_TOKENS = 1 << 21
+MAX_VOCABULARY_BYTES = 128 << 20
 
 
 class Tokenizer(ABC):
@@ -53,11 +53,11 @@ class VocabularyTokenizer(Tokenizer):
 
     @classmethod
     def from_table(cls, vocabulary: DataFrame) -> VocabularyTokenizer:
-        """Build the tokenizer from a table of ``token``, ``code`` and ``special``, after measuring that table."""
-        entries = vocabulary.select("token", "code", "special")
-        if not fits_broadcast(entries, MAX_VOCABULARY_BYTES):
-            raise ValueError("the vocabulary is too large to broadcast; pass a Tokenizer that executors load themselves")
-        return cls(zip(*entries.toArrow().to_pydict().values()))
+        """Build the tokenizer from a table of ``token``, ``code`` and ``special``, unless that is oversized."""
+        entries = vocabulary.select("token", "code", "special").limit(MAX_VOCABULARY_TOKENS + 1).toArrow()
+        if entries.num_rows > MAX_VOCABULARY_TOKENS or entries.nbytes > MAX_VOCABULARY_BYTES:
+            raise ValueError("the vocabulary is too large to broadcast; pass a Tokenizer that loads it on the workers")
+        return cls(zip(*entries.to_pydict().values()))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         chunks = [self._encode_chunk(texts[chunk]) for chunk in in_chunks(texts)]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.functions.matching import f1
+from spanloom.functions.scores import f1
 from spanloom.operators.ordering import with_place
 
 _DRAWS_AT_ONCE = 250

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.functions.matching import EXACT, FALSE_NEGATIVE, FALSE_POSITIVE, PARTIAL, f1, is_complete, pair_equal, precision, recall
+from spanloom.functions.scores import f1, precision, recall
 from spanloom.operators.answers import ANSWER_KEY
 from spanloom.operators.ordering import top_rows
-from spanloom.operators.scoring import entity_pairs, sum_matches
+from spanloom.operators.pairing import UNPAIRED, pairing
+from spanloom.operators.scoring import EXACT, FALSE_NEGATIVE, FALSE_POSITIVE, PARTIAL, entity_pairs, sum_matches
 
 LENGTH_BANDS = (0, 25, 50, 100, 500)
 
@@ -43,12 +44,10 @@ def scores_by_length(matches: DataFrame, by: Sequence[str], bands: Sequence[int]
 
 def type_confusion(matches: DataFrame) -> DataFrame:
     """How often each model gives a gold type which type: exact pairs, and errors that agree in their text."""
-    mistyped = F.filter(pair_equal(F.col("alignment.missed"), F.col("alignment.spurious"), ["entity"]), is_complete)
-    return (
-        matches.select("model", F.inline(F.concat("alignment.exact", mistyped)))
-        .groupBy("model", F.col("gold.type").alias("gold_type"), F.col("pred.type").alias("pred_type"))
-        .agg(F.count("*").alias("n"))
-    )
+    partners = F.posexplode(pairing("gold", "pred", across_types=True)["of_gold"]).alias("gold_pos", "pred_pos")
+    types = [F.get(side, f"{side}_pos")["type"].alias(f"{side}_type") for side in ("gold", "pred")]
+    pairs = matches.select("model", "gold", "pred", partners).where(F.col("pred_pos") != UNPAIRED)
+    return pairs.groupBy("model", *types).agg(F.count("*").alias("n"))
 
 
 def top_errors(matches: DataFrame, k: int = 20) -> DataFrame:

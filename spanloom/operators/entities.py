@@ -8,10 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.formats import ENTITY_TYPES
+from spanloom.formats import ENTITY_TYPES, SPLITS
 from spanloom.functions.basics import ColumnOrName, let, percent, printed
 from spanloom.functions.markup import mark_entity, mark_type, marks, mentions, opening_count, type_labels
-from spanloom.operators.distribution import join_lookup
 from spanloom.operators.ordering import head_rows, top_rows
 from spanloom.sources.workspace import materialize
 
@@ -60,21 +59,21 @@ def top_entity_types(
     return top_rows(counts, k, [F.desc("n"), "first"]).select("place", "entity_type", "n")
 
 
-def type_distribution(df: DataFrame, by: str, col: str = "output") -> DataFrame:
-    """Per non-null value of ``by`` and type label: occurrences, rows that hold it, and share of all occurrences.
+def type_distribution(df: DataFrame, col: str = "output", splits: Sequence[str] = SPLITS) -> DataFrame:
+    """Per split and type label: its occurrences, the rows that hold it, and its share of the split's labels.
 
     Each row also yields its distinct labels, so rows are counted without shuffling their ids.
     """
     tallies = let(type_labels(col), lambda labels: F.array(labels, F.array_distinct(labels)))
     counts = materialize(
-        df.select(by, F.posexplode(tallies).alias("once_per_row", "labels"))
-        .select(by, "once_per_row", F.explode("labels").alias("entity_type"))
-        .groupBy(by, "entity_type")
+        df.where(F.col("split").isin(*splits))
+        .select("split", F.posexplode(tallies).alias("once_per_row", "labels"))
+        .select("split", "once_per_row", F.explode("labels").alias("entity_type"))
+        .groupBy("split", "entity_type")
         .agg(F.count_if(F.col("once_per_row") == 0).alias("n"), F.sum("once_per_row").alias("n_records"))
     )
-    totals = counts.groupBy(by).agg(F.sum("n").alias("total"))
-    shares = join_lookup(counts, totals, by, salt_by="entity_type")
-    return shares.select(*counts.columns, percent("n", "total").alias("pct"))
+    one_row_per_split = counts.groupBy("split").agg(F.sum("n").alias("total"))
+    return counts.join(F.broadcast(one_row_per_split), "split").withColumn("pct", percent("n", "total")).drop("total")
 
 
 def entity_catalog(df: DataFrame, col: str = "output") -> DataFrame:

@@ -57,16 +57,18 @@ def with_preceding(
     If the order doesn't end in an integer column, the rows are first sorted and numbered in a scratch table.
     """
     *sections, key = order_by
+    level_bits = _LEVEL_BITS
     if not (all(isinstance(col, str) for col in order_by) and isinstance(df.schema[key].dataType, IntegralType)):
-        numbered = materialize(df.orderBy(*order_by).withColumn("_order", F.monotonically_increasing_id()))
-        return with_preceding(numbered, ["_order"], running, group_by).drop("_order")
+        df = materialize(df.orderBy(*order_by).withColumn("_order", F.monotonically_increasing_id()))
+        # These numbers come in dense runs, so one level of buckets leaves few enough subtotals.
+        sections, key, level_bits = [], "_order", _LEVEL_BITS[:1]
     slot = F.struct(
         F.struct(*group_by or [F.lit(0)]).alias("group"),
         *(F.col(name).alias(f"section{index}") for index, name in enumerate(sections)),
         F.col(key).cast("long").alias("key"),
     )
     values = df.withColumns({name: spec.value for name, spec in running.items()})
-    return _accumulate(values, slot, running, _LEVEL_BITS)
+    return _accumulate(values, slot, running, level_bits).drop("_order")
 
 
 def _accumulate(rows: DataFrame, slot: Column, running: Mapping[str, Running], level_bits: Sequence[int]) -> DataFrame:
@@ -92,14 +94,24 @@ def with_place(df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "pla
     return with_preceding(df, order_by, {name: position()}).withColumn(name, F.col(name) + 1)
 
 
-def head_rows(df: DataFrame, n: int, order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """The first ``n`` rows in the given order, or all if there are fewer. Nothing is sorted in full."""
-    return df.orderBy(*order_by).limit(n)
+def head_rows(scan: DataFrame, n: int, order_by: Sequence[str], max_candidates: int = 1_000_000) -> DataFrame:
+    """The first ``n`` rows in ascending order of non-null columns, or all if there are fewer.
+
+    Each partition hands its own first ``n`` to one task. Where that would be too many, a first pass finds the
+    ``n`` partitions that start lowest. The last of those starts bounds the answer, and the scan skips all beyond it.
+    """
+    if scan.rdd.getNumPartitions() * n > max_candidates:
+        key = F.col(order_by[0])
+        starts = scan.select(F.spark_partition_id().alias("part"), key).groupBy("part").agg(F.min(key).alias("start"))
+        found, bound = starts.orderBy("start").limit(n).agg(F.count("start"), F.max("start")).first()
+        if found == n:
+            scan = scan.where(key <= bound)
+    return scan.orderBy(*order_by).limit(n)
 
 
 def top_rows(df: DataFrame, k: int, order_by: Sequence[ColumnOrName], group_by: Sequence[str] = ()) -> DataFrame:
     """Each group's first ``k`` rows with their ``place``. Every task sends only its own best ``k`` per group."""
     if not group_by:
-        df = head_rows(df, k, order_by)
+        df = df.orderBy(*order_by).limit(k)
     place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
     return df.withColumn("place", place).where(F.col("place") <= k)

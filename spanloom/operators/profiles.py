@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.formats import ENTITY_TASK, SMALL_TRAIN_SPLIT, SPLITS, TRAIN
@@ -75,20 +75,29 @@ def shard_inventory(rows: DataFrame, listing: DataFrame, task: str = ENTITY_TASK
     return listed.join(counts, "shard_file", "full").fillna({"listed": False, "n_rows": 0, "n_task_rows": 0})
 
 
-def approx_length_quantiles(
-    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), rank_error: float = 0.001
-) -> DataFrame:
-    """Per group and text field: exact count and maximum of the lengths, and quantiles from a mergeable sketch."""
-    fractions = [percentile / 100 for percentile in PERCENTILES]
-    summaries = [
-        F.struct(
-            F.lit(col).alias("field"),
-            F.count(col).alias("n"),
-            F.percentile_approx(F.length(col), fractions, int(1 / rank_error)).alias("quantiles"),
-            F.max(F.length(col)).alias("max_length"),
-        )
-        for col in cols
-    ]
-    fields = df.groupBy(*by).agg(F.array(*summaries).alias("summaries")).select(*by, F.inline("summaries"))
-    quantiles = [F.col("quantiles")[index].alias(f"p{percentile}") for index, percentile in enumerate(PERCENTILES)]
-    return fields.where(F.col("n") > 0).select(*by, "field", "n", *quantiles, "max_length")
+def length_percentiles(df: DataFrame, col: str, by: Sequence[str], limits: Sequence[int] = ()) -> DataFrame:
+    """Per group, the lengths' number ``n``, ``total``, percentiles and ``max_length``, and how many exceed each limit.
+
+    A percentile is the smallest length that at least that share doesn't exceed. The rows are first reduced to a
+    histogram, so the window spans a group's distinct lengths and not its rows.
+    """
+    length, n = F.col("length"), F.col("count")
+    group = Window.partitionBy(*by)
+    histogram = (
+        df.groupBy(*by, F.col(col).alias("length"))
+        .count()
+        .withColumns({"at_most": F.sum(n).over(group.orderBy(length)), "all": F.sum(n).over(group)})
+    )
+    return histogram.groupBy(*by).agg(
+        F.sum(n).alias("n"),
+        F.sum(n * length).alias("total"),
+        *(F.min(F.when(F.col("at_most") * 100 >= F.col("all") * p, length)).alias(f"p{p}") for p in PERCENTILES),
+        F.max(length).alias("max_length"),
+        *(F.sum(F.when(length > limit, n).otherwise(0)).alias(f"n_over_{limit}") for limit in limits),
+    )
+
+
+def text_length_percentiles(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``length_percentiles`` in characters of the non-null texts, per group and ``field``."""
+    lengths = df.select(*by, *(F.length(col).alias(col) for col in cols)).unpivot(by, list(cols), "field", "length")
+    return length_percentiles(lengths.dropna(subset="length"), "length", [*by, "field"]).drop("total")

@@ -7,27 +7,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.functions.matching import align, f1, outcomes, precision, recall
+from spanloom.functions.basics import or_empty
+from spanloom.functions.scores import f1, precision, recall
 from spanloom.operators.answers import ANSWER_KEY, latest_answers
 from spanloom.operators.distribution import with_each
 from spanloom.operators.entities import parse_entities
+from spanloom.operators.pairing import UNPAIRED, pairing
 
+EXACT, PARTIAL, FALSE_POSITIVE, FALSE_NEGATIVE = "exact", "partial", "false_positive", "false_negative"
 MATCH_COUNTS = ("true_entities", "pred_entities", "exact_matches", "partial_matches")
 ERROR_COUNTS = ("false_positives", "false_negatives")
 SCORE_COLUMNS = ("sample_id", "text_length", *MATCH_COUNTS, *ERROR_COUNTS, "precision_strict", "recall_strict")
 
 
+def _usable(entities: str) -> Column:
+    return F.filter(or_empty(entities), lambda entity: entity["type"].isNotNull() & entity["entity"].isNotNull())
+
+
 def with_matches(df: DataFrame, gold: str, pred: str) -> DataFrame:
-    """Replace two columns of entity lists by their ``alignment`` and its six counts."""
-    exact, partial, missed, spurious = (
-        F.array_size(f"alignment.{part}").cast("long") for part in ("exact", "partial", "missed", "spurious")
-    )
-    counts = (exact + partial + missed, exact + partial + spurious, exact, partial, spurious, missed)
-    aligned = df.withColumn("alignment", align(gold, pred)).drop(gold, pred)
-    return aligned.withColumns(dict(zip(MATCH_COUNTS + ERROR_COUNTS, counts)))
+    """Pair two columns of entity lists and add the ``pairing`` and its six counts.
+
+    The lists stay as ``gold`` and ``pred``, less the entities that lack a type or a text. A null list is empty.
+    """
+    others = [name for name in df.columns if name not in (gold, pred)]
+    lists = df.select(*others, _usable(gold).alias("gold"), _usable(pred).alias("pred"))
+    n_gold, n_pred = (F.array_size(side).cast("long") for side in ("gold", "pred"))
+    exact, partial = F.col("pairing.exact"), F.col("pairing.partial")
+    counts = (n_gold, n_pred, exact, partial, n_pred - exact - partial, n_gold - exact - partial)
+    return lists.withColumn("pairing", pairing("gold", "pred")).withColumns(dict(zip(MATCH_COUNTS + ERROR_COUNTS, counts)))
 
 
 def match_entities(gold: DataFrame, pred: DataFrame, key: str | list[str] = "sample_id") -> DataFrame:
@@ -52,12 +62,25 @@ def match_models(samples: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def entity_pairs(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per pair or unpaired entity, with its ``outcome``. An absent side has position -1 and null text."""
-    gold, pred = F.col("pair.gold"), F.col("pair.pred")
-    return matches.select(*keys, F.inline(outcomes("alignment"))).select(
+    index, partner, n_gold = F.col("index"), F.col("partner"), F.array_size("gold")
+    partners = F.posexplode(F.concat("pairing.of_gold", "pairing.of_pred")).alias("index", "partner")
+    positions = {
+        "gold_pos": F.when(index < n_gold, index).otherwise(UNPAIRED),
+        "pred_pos": F.when(index < n_gold, partner).otherwise(index - n_gold),
+    }
+    gold, pred = F.get("gold", "gold_pos"), F.get("pred", "pred_pos")
+    outcome = (
+        F.when(F.col("gold_pos") == UNPAIRED, FALSE_POSITIVE)
+        .when(F.col("pred_pos") == UNPAIRED, FALSE_NEGATIVE)
+        .when(gold["entity"] == pred["entity"], EXACT)
+        .otherwise(PARTIAL)
+    )
+    # A pair is listed under its gold entity, so predictions add only the unpaired ones.
+    listed = matches.select(*keys, "gold", "pred", partners).where((index < n_gold) | (partner == UNPAIRED))
+    return listed.withColumns(positions).select(
         *keys,
-        F.coalesce(gold["pos"], F.lit(-1)).alias("gold_pos"),
-        F.coalesce(pred["pos"], F.lit(-1)).alias("pred_pos"),
-        "outcome",
+        *positions,
+        outcome.alias("outcome"),
         F.coalesce(gold["type"], pred["type"]).alias("type"),
         gold["entity"].alias("gold_entity"),
         pred["entity"].alias("pred_entity"),

@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.formats import BATCH_SIZE, BATCHES_PER_STEP, BLOCK_TOKENS, END_ID, EPOCHS, PAD_ID, POOL_SIZE
-from spanloom.operators.distribution import join_lookup
+from spanloom.formats import BATCH_SIZE, BATCHES_PER_STEP, BLOCK_TOKENS, END_ID, EPOCHS, PAD_ID, POOL_SIZE, SPLITS
 from spanloom.operators.ordering import position, total, with_preceding
 
 
@@ -62,14 +61,17 @@ def pack_sequences(
     return (blocks.where(F.col("_filled") == block) if drop_last else blocks).drop("_filled")
 
 
-def block_manifest(df: DataFrame, order_by: Sequence[str], by: str, block: int = BLOCK_TOKENS) -> DataFrame:
-    """Which stretch of which record lies where in each full block of ``pack_sequences``. Needs only ``n_tokens``."""
-    lengths = df.select(by, *order_by, "n_tokens")
-    full_blocks = lengths.groupBy(by).agg(_div(F.sum(F.col("n_tokens") + 1), block).alias("n_blocks"))
+def block_manifest(
+    df: DataFrame, order_by: Sequence[str], block: int = BLOCK_TOKENS, splits: Sequence[str] = SPLITS
+) -> DataFrame:
+    """Which stretch of which record lies where in each split's full blocks. Needs only ``n_tokens``, not the ids."""
+    lengths = df.where(F.col("split").isin(*splits)).select("split", *order_by, "n_tokens")
+    one_row_per_split = lengths.groupBy("split").agg(_div(F.sum(F.col("n_tokens") + 1), block).alias("n_blocks"))
     return (
-        join_lookup(_stretches(lengths, order_by, block, [by]), full_blocks, by, salt_by="block_id")
+        _stretches(lengths, order_by, block, ["split"])
+        .join(F.broadcast(one_row_per_split), "split")
         .where(F.col("block_id") < F.col("n_blocks"))
-        .select(by, "block_id", *order_by, "block_offset", "record_offset", "n_tokens")
+        .select("split", "block_id", *order_by, "block_offset", "record_offset", "n_tokens")
     )
 
 

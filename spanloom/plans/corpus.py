@@ -15,7 +15,7 @@ from spanloom.operators.records import RAW_FIELDS
 from spanloom.plans import inputs
 from spanloom.schemas import TABLES, MissingColumnsError
 from spanloom.sources import storage
-from spanloom.sources.corpus import empty_table, load, read_corpus, table_path
+from spanloom.sources.corpus import empty_table, load
 from spanloom.sources.files import export_csv, export_jsonl, read_csv, read_jsonl, save_table
 from spanloom.sources.versioned import VersionedTable
 from spanloom.sources.workspace import output_folder
@@ -54,13 +54,14 @@ def incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     to ``counts`` and the rows per source to ``sources``. Without shards, or without their task column, the base
     is returned and nothing is written.
     """
-    base, schema = load(spark, data_dir, "base_rows", missing_ok=True), TABLES["corpus_rows"]
+    base = load(spark, data_dir, "base_rows", missing_ok=True)
     try:
-        shards = read_corpus(spark, table_path(data_dir, "corpus_rows"), schema, required=[TASK_COLUMN, "split"])
+        shards = inputs.corpus(spark, data_dir, TRAIN)
     except (FileNotFoundError, MissingColumnsError) as problem:
+        if isinstance(problem, MissingColumnsError) and TASK_COLUMN not in problem.columns:
+            raise
         log.warning("nothing to merge: %s", problem)
-        return merge.merge_shards(base, empty_table(spark, schema))
-    shards = shards.where(F.col("split") == TRAIN)
+        return merge.merge_shards(base, empty_table(spark, TABLES["corpus_rows"]))
     out_dir = output_folder(spark, out_dir, "incremental_merge")
     merged = save_table(merge.merge_shards(base, shards), out_dir, "merged")
     log.info("merged: %s", save_table(merge.merge_counts(base, shards), out_dir, "counts").first().asDict())

@@ -81,4 +81,4 @@ def top_entity_types(spark: SparkSession, data_dir: str, sample: int | None = 10
 
 def entity_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the type labels of the whole instruction dataset, per split."""
-    return entities.type_distribution(inputs.records(spark, data_dir), "split")
+    return entities.type_distribution(inputs.records(spark, data_dir))

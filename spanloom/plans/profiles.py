@@ -11,7 +11,7 @@ from spanloom.operators.reports import report_lines, split_figures
 from spanloom.plans import inputs
 from spanloom.sources import storage
 from spanloom.sources.corpus import load
-from spanloom.sources.files import save_table
+from spanloom.sources.files import replacing, save_table
 from spanloom.sources.workspace import output_folder
 
 
@@ -20,7 +20,8 @@ def validation_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     figures, files = split_figures(inputs.corpus(spark, data_dir), load(spark, data_dir, "shard_files"))
     out_dir = output_folder(spark, out_dir, "validation_report")
     figures = save_table(figures, out_dir, "figures")
-    report_lines(figures, files, "Validation set report").write.mode("overwrite").text(storage.join(out_dir, "report"))
+    report = storage.join(out_dir, "report")
+    replacing(report_lines(figures, files, "Validation set report"), report).text(report)
     return figures
 
 
@@ -52,6 +53,9 @@ def split_domain_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each task's length quantiles of instructions, inputs and outputs, to judge the character limits."""
+    """Give each task's length quantiles of instructions, inputs and outputs, to judge the character limits.
+
+    Estimates would do, but lengths are small integers: their histogram is cheaper than a sketch and has no error.
+    """
     rows = inputs.corpus(spark, data_dir).withColumnRenamed(TASK_COLUMN, "task")
-    return profiles.approx_length_quantiles(rows, RAW_FIELDS, by=["task"])
+    return profiles.text_length_percentiles(rows, RAW_FIELDS, by=["task"])

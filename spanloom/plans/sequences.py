@@ -12,8 +12,9 @@ from spanloom.functions.prompts import render_training_chat
 from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators import sequences
 from spanloom.operators.distribution import spread
+from spanloom.operators.profiles import length_percentiles
 from spanloom.operators.records import RECORD_FIELDS
-from spanloom.operators.tokens import count_tokens, length_profile, tokenize
+from spanloom.operators.tokens import count_tokens, tokenize
 from spanloom.plans import inputs
 from spanloom.plans.dataset import report_split_sizes
 from spanloom.schemas import RECORDS
@@ -32,12 +33,6 @@ def _chat_lengths(records: DataFrame, tokenizer: Tokenizer, *keys: str) -> DataF
     return count_tokens(spread(records), render_training_chat("input", "output"), tokenizer).select(*keys, "n_tokens")
 
 
-def packed_chats(records: DataFrame, tokenizer: Tokenizer, block: int = BLOCK_TOKENS) -> DataFrame:
-    """Each split's training chats as full blocks of ids."""
-    tokens = materialize(chat_tokens(records, tokenizer, "row_id", "split"))
-    return sequences.pack_sequences(tokens, ["row_id"], tokenizer.end_id, block, group_by=["split"])
-
-
 def tokenize_records(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
     """Encode the three-section text of every instruction record."""
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
@@ -65,7 +60,9 @@ def prepare_training_blocks(
         write_splits(inputs.records(spark, data_dir).select("row_id", "split", *RECORD_FIELDS), dataset_dir)
     dataset = read_dataset(spark, dataset_dir, RECORDS)
     report_split_sizes(dataset, out_dir)
-    return save_table(packed_chats(dataset, tokenizer, block), out_dir, "blocks", ["split"])
+    tokens = materialize(chat_tokens(dataset, tokenizer, "row_id", "split"))
+    blocks = sequences.pack_sequences(tokens, ["row_id"], tokenizer.end_id, block, group_by=["split"])
+    return save_table(blocks, out_dir, "blocks", ["split"])
 
 
 def block_manifest(
@@ -74,7 +71,7 @@ def block_manifest(
     """Trace each packed block back to the records, and the stretches of them, that it holds."""
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     lengths = materialize(_chat_lengths(inputs.records(spark, data_dir), tokenizer, "row_id", "split"))
-    return sequences.block_manifest(lengths, ["row_id"], "split", block)
+    return sequences.block_manifest(lengths, ["row_id"], block)
 
 
 def length_grouped_batches(
@@ -91,7 +88,8 @@ def token_length_profile(spark: SparkSession, data_dir: str, tokenizer: Tokenize
     """Profile chat lengths in tokens by split and domain, to choose between sequence lengths of 512 and 2,048."""
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     lengths = _chat_lengths(inputs.records(spark, data_dir), tokenizer, "split", "domain")
-    return length_profile(lengths, ["split", "domain"])
+    profile = length_percentiles(lengths, "n_tokens", ["split", "domain"], limits=(512, BLOCK_TOKENS))
+    return profile.withColumnsRenamed({"n": "n_records", "total": "n_tokens", "max_length": "max_tokens"})
 
 
 def batching_cost_comparison(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:

@@ -46,10 +46,10 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Copy the raw corpus to ``corpus_rows.parquet`` with a folder per split, so that later jobs scan only theirs."""
+    """Copy the raw corpus to ``corpus_by_split``, with a folder per split so that a reader scans only its own."""
     rows = inputs.corpus(spark, data_dir)
     out_dir = output_folder(spark, out_dir, "write_corpus")
-    return files.save_table(rows, out_dir, "corpus_rows.parquet", ["split"])
+    return files.save_table(rows, out_dir, "corpus_by_split", ["split"])
 
 
 def write_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

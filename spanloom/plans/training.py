@@ -100,7 +100,7 @@ def finetune_adapter(
     examples = stages.depending_on(settings.steps_per_epoch).table(
         "examples", adapter_examples(blocks, settings.steps_per_epoch), ["split", "batch"]
     )
-    adapter = LowRankAdapter(examples, tokenizer.known_ids(), settings)
+    adapter = LowRankAdapter(examples, [*tokenizer.known_ids(), tokenizer.end_id], settings)
     losses = descent.train(adapter, stages.depending_on(settings), settings.epochs)
     step = (F.col("epoch") * settings.steps_per_epoch).cast("long")
     return save_table(losses.select("epoch", step.alias("step"), "train_loss", "eval_loss", "kept"), out_dir, "loss_log")

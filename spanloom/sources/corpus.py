@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,18 +41,32 @@ def read_corpus(
     found = [path for path in wanted if storage.exists(spark, path)]
     if len(found) < len(wanted) and not missing_ok:
         raise FileNotFoundError(f"no such input: {', '.join(path for path in wanted if path not in found)}")
-    if not found:
+    shards = _scan(spark, found, merge_schemas=schema is None)
+    if shards is None:
+        if not missing_ok:
+            raise FileNotFoundError(f"no Parquet files in {', '.join(wanted)}")
         return empty_table(spark, schema or StructType())
+    # One footer usually settles it; all of them are opened only before refusing.
+    if schema is not None and not set(required) <= set(shards.columns):
+        shards = _scan(spark, found, merge_schemas=True)
+    require_columns(shards.columns, required, ", ".join(found))
     if schema is None:
-        shards = spark.read.parquet(*found, mergeSchema=True)
-        require_columns(shards.columns, required, found[0])
         return shards
-    # One footer usually settles it; all of them are opened only before refusing.
-    if required and not set(required) <= set(spark.read.parquet(*found).columns):
-        require_columns(spark.read.parquet(*found, mergeSchema=True).columns, required, found[0])
+    if {(field.name, field.dataType.simpleString()) for field in schema} <= set(shards.dtypes):
+        return shards.select(schema.names)
     return spark.read.schema(schema).parquet(*found)
 
 
+def _scan(spark: SparkSession, paths: list[str], merge_schemas: bool) -> DataFrame | None:
+    """The files with the schema that they carry; None if there is no file."""
+    try:
+        return spark.read.parquet(*paths, mergeSchema=merge_schemas) if paths else None
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
 def with_shard_file(shards: DataFrame) -> DataFrame:
     """Add the name of the file that each row of a scan comes from, and the row's place in that file."""
     return shards.withColumns({"shard_file": F.col("_metadata.file_name"), "shard_row": F.col("_metadata.row_index")})

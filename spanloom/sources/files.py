@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom.formats import SPLITS
 from spanloom.sources import storage
 
-# By default Spark trims values, escapes with backslashes and guesses the line ending, each of which alters text.
+# By default Spark trims values, reads backslash and NUL as escapes and guesses the line ending; all that alters text.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_SPARK_OUTPUT = re.compile(r"part-\d|_temporary$|_NOTE$|_FINISHED-|\.spark-staging-|\..*\.crc$|\w+=")
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may take the place of an earlier table at ``path``, but of nothing that Spark didn't write."""
+    spark = df.sparkSession
+    if not storage.exists(spark, storage.join(path, "_SUCCESS")):
+        foreign = [name for name in storage.list_names(spark, path) if not _SPARK_OUTPUT.match(name)]
+        if foreign:
+            raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of a table; it won't be overwritten")
+    return df.write.mode("overwrite")
 
 
 def write_corpus(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as the Parquet table at ``path``, in place of an earlier one."""
-    df.write.parquet(str(path), mode="overwrite", partitionBy=list(partition_by))
+    replacing(df, path).partitionBy(*partition_by).parquet(str(path))
 
 
 def save_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -42,8 +55,8 @@ def write_splits(splits: DataFrame | Mapping[str, DataFrame], path: str) -> None
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """All splits of a saved dataset as one table. A dataset without any row needs its ``schema``."""
-    if not storage.exists(spark, storage.join(path, "_SUCCESS")):
+    """All splits of a dataset that a job saved or a stream appends to. One without any row needs its ``schema``."""
+    if not any(storage.exists(spark, storage.join(path, mark)) for mark in ("_SUCCESS", "_spark_metadata")):
         raise FileNotFoundError(f"no finished dataset at {path}; run build_instruction_dataset first")
     return (spark.read.schema(schema) if schema else spark.read).parquet(str(path))
 
@@ -58,7 +71,7 @@ def read_splits(
 
 def export_jsonl(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
     """Write UTF-8 JSON lines with non-ASCII text unescaped and null fields kept. Sorted input stays in order."""
-    df.select(*(columns or df.columns)).write.json(str(path), mode="overwrite", ignoreNullFields=False)
+    replacing(df.select(*(columns or df.columns)), path).json(str(path), ignoreNullFields=False)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -72,7 +85,7 @@ def export_csv(
     table = df.select(*(columns or df.columns))
     # A lone carriage return or a leading # is only safe inside quotes; files of plain numbers need none.
     has_text = any(kind == "string" and name not in partition_by for name, kind in table.dtypes)
-    table.write.options(quoteAll=has_text, **_CSV_OPTIONS).partitionBy(*partition_by).csv(str(path), mode="overwrite")
+    replacing(table, path).options(quoteAll=has_text, **_CSV_OPTIONS).partitionBy(*partition_by).csv(str(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
