@@ -71,7 +71,12 @@ def unigram_base(examples: DataFrame, ids: np.ndarray) -> BaseModel:
 
 
 def _batch_loss(
-    ids: np.ndarray, base: BaseModel, scale: float, weights: np.ndarray, batch: pa.RecordBatch, gradient: np.ndarray | None
+    ids: np.ndarray,
+    base: BaseModel,
+    scale: float,
+    weights: np.ndarray,
+    batch: pa.RecordBatch,
+    gradient: np.ndarray | None,
 ) -> tuple[float, float]:
     down, up = np.hsplit(weights.astype(np.float32), 2)
     loss = tokens = 0.0

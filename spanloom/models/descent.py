@@ -109,7 +109,8 @@ def train(trainee: Trainee, stages: Stages, epochs: int) -> DataFrame:
             state = trainee.run_epoch(state, epoch)
         history.append(trainee.losses(state))
         log.info("epoch %d: %s", epoch, history[-1])
-        stages.write(checkpoints[epoch], spark.createDataFrame(_as_table(trainee, state)).coalesce(1), note=json.dumps(history[-1]))
+        table = spark.createDataFrame(_as_table(trainee, state)).coalesce(1)
+        stages.write(checkpoints[epoch], table, note=json.dumps(history[-1]))
 
     evaluated = [(losses[VALIDATION], epoch) for epoch, losses in enumerate(history) if losses[VALIDATION] is not None]
     best = min(evaluated)[1] if evaluated else epochs

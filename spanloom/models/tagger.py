@@ -90,13 +90,14 @@ def train_tagger(labelled: DataFrame, col: str = "output") -> DataFrame:
 
     Rows without any mark are left out, since their entities are unlabelled and not absent.
     """
+    per_tag = [F.sum(F.when(F.col("tag") == tag, F.col("n")).otherwise(0)) for tag in range(_TAGS)]
     return (
         labelled.where(F.col(col).rlike(MARK_PATTERN))
         .select(_pieces(col).alias("pieces"))
         .withColumn("text", F.array_join("pieces.text", ""))
         .mapInArrow(_count_features, "slot int, tag int, n long")
         .groupBy("slot")
-        .agg(F.array(*(F.sum(F.when(F.col("tag") == tag, F.col("n")).otherwise(0)) for tag in range(_TAGS))).alias("counts"))
+        .agg(F.array(*per_tag).alias("counts"))
     )
 
 

@@ -63,7 +63,8 @@ def bootstrap_f1(scores: DataFrame, confidence: float = 0.95, resamples: int = 1
             return credit / np.maximum(entities, 1)
 
         random, n = np.random.default_rng(seed), sizes.sum()
-        resampled = [micro_f1(random.multinomial(n, sizes / n, _DRAWS_AT_ONCE)) for _ in range(0, resamples, _DRAWS_AT_ONCE)]
+        draws = (random.multinomial(n, sizes / n, _DRAWS_AT_ONCE) for _ in range(0, resamples, _DRAWS_AT_ONCE))
+        resampled = [micro_f1(weights) for weights in draws]
         low, high = np.quantile(np.concatenate(resampled), [(1 - confidence) / 2, (1 + confidence) / 2])
         return cells[["model"]].head(1).assign(n_samples=n, micro_f1=micro_f1(sizes), f1_low=low, f1_high=high)
 
@@ -86,4 +87,5 @@ def rank_models(totals: DataFrame, runs: DataFrame, best_losses: DataFrame) -> D
     )
     ranked = with_place(with_place(models, [F.desc("micro_f1"), "model"], "f1_place"), [loss.asc_nulls_last(), "model"])
     loss_place = F.when(loss.isNotNull(), F.col("place").cast("int"))
-    return ranked.select("model", "micro_f1", "run_id", loss, F.col("f1_place").cast("int"), loss_place.alias("loss_place"))
+    places = [F.col("f1_place").cast("int"), loss_place.alias("loss_place")]
+    return ranked.select("model", "micro_f1", "run_id", loss, *places)

@@ -33,7 +33,8 @@ def conversation_segments(turns: DataFrame, id_col: str = "conv_id", order_col:
     """The rendered ``text`` and ``first_role`` of each ``segment``. Turns that tie go by role, then content."""
     role = F.col("role")
     spoken = F.when(role.isin(*_SPEAKERS), F.struct(order_col, "role", "content"))
-    rendered = F.transform(F.sort_array(F.collect_list(spoken)), lambda turn: _plain_turn(turn["role"], turn["content"]))
+    in_order = F.sort_array(F.collect_list(spoken))
+    rendered = F.transform(in_order, lambda turn: _plain_turn(turn["role"], turn["content"]))
     return turns.groupBy(id_col, _segment(order_col)).agg(
         F.min(F.struct(order_col, "role"))["role"].alias("first_role"), F.array_join(rendered, "").alias("text")
     )
@@ -55,7 +56,8 @@ def render_conversations(
     opens_with_system = F.col("segments")[0]["first_role"] == "system"
     header = F.when(opens_with_system, "").otherwise(_plain_turn(F.lit("system"), F.lit(default_system)))
     chat = F.concat(header, F.array_join("segments.text", ""), _generation_prompt(add_generation_prompt))
-    return conversation_segments(turns, id_col, order_col).groupBy(id_col).agg(segments).select(id_col, chat.alias("chat"))
+    whole = conversation_segments(turns, id_col, order_col).groupBy(id_col).agg(segments)
+    return whole.select(id_col, chat.alias("chat"))
 
 
 def _system_content() -> Column:
@@ -106,16 +108,19 @@ def _flat_calls(turns: DataFrame) -> DataFrame:
 
 def _seam(after_tool: Column, before_tool: Column) -> Column:
     """What stands between two stretches of turns: consecutive tool responses share one user turn."""
-    return F.when(after_tool & ~before_tool, formats.TOOL_RUN_END).when(
-        ~after_tool & before_tool, formats.TOOL_RUN_START
-    ).otherwise("")
+    return (
+        F.when(after_tool & ~before_tool, formats.TOOL_RUN_END)
+        .when(~after_tool & before_tool, formats.TOOL_RUN_START)
+        .otherwise("")
+    )
 
 
 def _join_stretches(grouped: DataFrame) -> DataFrame:
     """Reduce each row's sorted ``stretches`` to the one stretch that they form together."""
     parts = F.col("stretches")
     seamed = F.transform(
-        parts, lambda part, i: F.concat(_seam(F.get(parts, i - 1)["ends_in_tool"], part["opens_with_tool"]), part["text"])
+        parts,
+        lambda part, i: F.concat(_seam(F.get(parts, i - 1)["ends_in_tool"], part["opens_with_tool"]), part["text"]),
     )
     return grouped.withColumns(
         {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.spanloom.maxBroadcastBytes"
@@ -20,33 +20,37 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
-    """Whether the table's measured size in bytes is within ``limit``, by default ``spark.spanloom.maxBroadcastBytes``."""
-    if limit is None:
-        limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the table's measured size, not its estimated one, is within ``spark.spanloom.maxBroadcastBytes``."""
+    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
     if df.count() * _MIN_ROW_BYTES > limit:
         return False
     return (df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
 
 
-def join_lookup(
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
+    """Join many ``rows`` to a ``lookup`` with one row per ``key``: by broadcast if it is small, or else salted."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, salt_by, how)
+
+
+def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner", rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:
-    """Join many ``rows`` to a ``lookup`` with one row per ``key`` (inner, left, semi or anti), despite hot keys.
+    """An inner, left, semi or anti join by shuffle in which no key of ``rows`` overloads a task.
 
-    A small lookup is broadcast. Otherwise each hot key's rows are dealt into lanes by the hash of ``salt_by``, a
-    column that varies within a key, and only those keys' lookup rows are copied, once per lane. A key that
-    doesn't make the bounded list of hot ones is joined in one lane and holds under 0.01% of the rows.
+    Each hot key's rows are dealt into lanes by the hash of ``salt_by``, a column that varies within a key, and only
+    those keys' lookup rows are copied, once per lane. The list of hot keys is bounded so that it can be broadcast;
+    a key that doesn't make the list holds under 0.01% of the rows, and is joined in one lane like any other.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
     # Null keys can be hot too, and inside a struct they compare equal.
     boxed = F.struct(key).alias("_key")
     lanes_needed = rows.groupBy(boxed).agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
     hot = F.broadcast(lanes_needed.where(F.col("_lanes") > 1).orderBy(F.desc("_lanes"), "_key").limit(MAX_HOT_KEYS))
     lanes = F.coalesce("_lanes", F.lit(1))
 
-    def in_lanes(side: DataFrame, lane) -> DataFrame:
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
         return side.select("*", boxed).join(hot, "_key", "left").select(*side.columns, lane.alias("_lane"))
 
     dealt = in_lanes(rows, F.pmod(F.xxhash64(salt_by), lanes))

@@ -55,7 +55,8 @@ def top_entity_types(
     """The ``k`` most frequent type labels in the first ``sample`` rows, or in all. Ties go to the one seen first."""
     rows = df.select(*order_by, col)
     labels = extract_entity_types(rows if sample is None else head_rows(rows, sample, order_by), col)
-    counts = labels.groupBy("entity_type").agg(F.count("*").alias("n"), F.min(F.struct(*order_by, "pos")).alias("first"))
+    first_seen = F.min(F.struct(*order_by, "pos"))
+    counts = labels.groupBy("entity_type").agg(F.count("*").alias("n"), first_seen.alias("first"))
     return top_rows(counts, k, [F.desc("n"), "first"]).select("place", "entity_type", "n")
 
 
@@ -84,7 +85,8 @@ def entity_catalog(df: DataFrame, col: str = "output") -> DataFrame:
 
     def with_row_markers(found: Column) -> Column:
         untyped = F.lit(None).cast("string").alias("type")
-        return F.concat(found, F.transform(F.array_distinct(found["entity"]), lambda e: F.struct(untyped, e.alias("entity"))))
+        markers = F.transform(F.array_distinct(found["entity"]), lambda text: F.struct(untyped, text.alias("entity")))
+        return F.concat(found, markers)
 
     typed = F.col("type").isNotNull()
     catalog = (
@@ -100,7 +102,8 @@ def entity_catalog(df: DataFrame, col: str = "output") -> DataFrame:
             F.min(F.when(typed, F.struct((-F.col("count")).alias("negated"), "type"))).alias("top"),
         )
     )
-    return catalog.withColumns({"top_type": F.col("top.type"), "top_share": -F.col("top.negated") / F.col("n")}).drop("top")
+    usual = {"top_type": F.col("top.type"), "top_share": -F.col("top.negated") / F.col("n")}
+    return catalog.withColumns(usual).drop("top")
 
 
 def top_entities(mention_rows: DataFrame, by: Sequence[str], k: int = 20) -> DataFrame:
@@ -133,7 +136,8 @@ def markup_defects(df: DataFrame, by: Sequence[str], types: Sequence[str] = ENTI
 
 def absent_share(mention_rows: DataFrame, by: Sequence[str], text: str = "text") -> DataFrame:
     """Per group, how many mentions name something that their passage doesn't contain."""
-    counts = mention_rows.groupBy(*by).agg(F.count("*").alias("n_mentions"), F.count_if(_is_absent(text)).alias("n_absent"))
+    absent = F.count_if(_is_absent(text))
+    counts = mention_rows.groupBy(*by).agg(F.count("*").alias("n_mentions"), absent.alias("n_absent"))
     return counts.withColumn("pct_absent", percent("n_absent", "n_mentions"))
 
 

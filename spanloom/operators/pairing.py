@@ -70,11 +70,12 @@ def pair_batch(gold: pa.ListArray, pred: pa.ListArray, across_types: bool = Fals
         return np.bincount(sample[left], minlength=len(gold))
 
     sample_and_type = combined(sample, types)
-    counts = [settle(_equal_pairs, combined(sample_and_type, texts)), settle(_overlapping_pairs, sample_and_type, texts)]
+    exact = settle(_equal_pairs, combined(sample_and_type, texts))
+    partial = settle(_overlapping_pairs, sample_and_type, texts)
     if across_types:
         settle(_equal_pairs, combined(sample, texts))
     partners = [pa.ListArray.from_arrays(at, partner[side]) for at, side in zip(offsets, (is_gold, ~is_gold))]
-    return pa.StructArray.from_arrays([*counts, *partners], ["exact", "partial", "of_gold", "of_pred"])
+    return pa.StructArray.from_arrays([exact, partial, *partners], ["exact", "partial", "of_gold", "of_pred"])
 
 
 def pairing(gold: ColumnOrName, pred: ColumnOrName, across_types: bool = False) -> Column:

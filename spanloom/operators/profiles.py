@@ -70,7 +70,8 @@ def markup_coverage(df: DataFrame, col: str = "output", by: Sequence[str] = ())
 
 def shard_inventory(rows: DataFrame, listing: DataFrame, task: str = ENTITY_TASK) -> DataFrame:
     """Size, rows and task rows of each ``shard_file``, including listed files without rows and unlisted ones."""
-    counts = rows.groupBy("shard_file").agg(F.count("*").alias("n_rows"), F.count_if(is_task(task)).alias("n_task_rows"))
+    task_rows = F.count_if(is_task(task))
+    counts = rows.groupBy("shard_file").agg(F.count("*").alias("n_rows"), task_rows.alias("n_task_rows"))
     listed = listing.select("shard_file", F.lit(True).alias("listed"), "size_bytes")
     return listed.join(counts, "shard_file", "full").fillna({"listed": False, "n_rows": 0, "n_task_rows": 0})
 

@@ -40,7 +40,10 @@ def build_instruction_records(
     """
     kept, _ = reject_malformed(df)
     repaired = kept.withColumns(
-        {"instruction": shorten_instruction("instruction", threshold), "output": guard_output("output", "input", preview)}
+        {
+            "instruction": shorten_instruction("instruction", threshold),
+            "output": guard_output("output", "input", preview),
+        }
     )
     text = fill(RECORD_TEXT, **{field: printed(field, null_text) for field in RAW_FIELDS})
     return repaired.withColumns({"text": text, "instruction": F.substring(printed("instruction", ""), 1, cap)})

@@ -53,7 +53,10 @@ def split_figures(
 
     def figure(section: str, item: str, n: str, out_of: str) -> Column:
         return F.struct(
-            F.lit(section).alias("section"), F.lit(item).alias("item"), F.col(n).alias("n"), F.col(out_of).alias("total")
+            F.lit(section).alias("section"),
+            F.lit(item).alias("item"),
+            F.col(n).alias("n"),
+            F.col(out_of).alias("total"),
         )
 
     totals = cells.agg(

@@ -37,7 +37,8 @@ def with_matches(df: DataFrame, gold: str, pred: str) -> DataFrame:
     n_gold, n_pred = (F.array_size(side).cast("long") for side in ("gold", "pred"))
     exact, partial = F.col("pairing.exact"), F.col("pairing.partial")
     counts = (n_gold, n_pred, exact, partial, n_pred - exact - partial, n_gold - exact - partial)
-    return lists.withColumn("pairing", pairing("gold", "pred")).withColumns(dict(zip(MATCH_COUNTS + ERROR_COUNTS, counts)))
+    paired = lists.withColumn("pairing", pairing("gold", "pred"))
+    return paired.withColumns(dict(zip(MATCH_COUNTS + ERROR_COUNTS, counts)))
 
 
 def match_entities(gold: DataFrame, pred: DataFrame, key: str | list[str] = "sample_id") -> DataFrame:
@@ -91,7 +92,8 @@ def score_samples(matches: DataFrame, text_col: str | None = None, keep: Sequenc
     """The ten-column score table, after the ``keep`` columns. Name a ``text_col`` unless ``text_length`` is there."""
     if text_col:
         matches = matches.withColumn("text_length", F.length(text_col).cast("long"))
-    return matches.withColumns({"precision_strict": precision(), "recall_strict": recall()}).select(*keep, *SCORE_COLUMNS)
+    scores = matches.withColumns({"precision_strict": precision(), "recall_strict": recall()})
+    return scores.select(*keep, *SCORE_COLUMNS)
 
 
 def sum_matches(scores: DataFrame, by: Sequence[str], count_as: str = "n_samples") -> DataFrame:

@@ -129,7 +129,7 @@ def batching_costs(
     batches_per_step: int = BATCHES_PER_STEP,
     epochs: int = EPOCHS,
 ) -> DataFrame:
-    """Sequences, tokens, padding, lost tokens and optimizer steps of the three ways to batch. Needs only ``n_tokens``."""
+    """Sequences, tokens, padding, lost tokens and optimizer steps of the three ways to batch, from ``n_tokens``."""
     padded = _pooled(df.select(*order_by, "n_tokens"), order_by, batch_size, pool_size, max_length, ()).withColumns(
         {"in_order": _padding("_index", batch_size, ()), "length_grouped": _padding("_sorted_index", batch_size, ())}
     )
@@ -152,4 +152,5 @@ def batching_costs(
     records, tokens = F.col("records"), F.col("n_tokens")
     blocks = _div(tokens + records, max_length)
     methods = [method(name, records, F.col("_kept"), F.col(name), tokens) for name in ("in_order", "length_grouped")]
-    return sums.select(F.inline(F.array(*methods, method("packed", blocks, blocks * max_length, F.lit(0), tokens + records))))
+    methods.append(method("packed", blocks, blocks * max_length, F.lit(0), tokens + records))
+    return sums.select(F.inline(F.array(*methods)))

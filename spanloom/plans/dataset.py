@@ -69,7 +69,7 @@ def rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def record_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per split and source how often a row is rejected, an instruction cut or a label swapped for a placeholder."""
+    """Show per split and source how often a row is rejected, an instruction cut or a label replaced."""
     rows = inputs.task_rows(spark, data_dir, *SPLITS).withColumnRenamed("other", "source")
     return repair_counts(rows, ["split", "source"])
 

@@ -77,7 +77,8 @@ FROM (SELECT model, sample_id, length(text) AS text_length, {_PAIR_COUNTS},
 
 SCORE_CORPUS = f"""
 SELECT * EXCLUDE (macro_precision, macro_recall, macro_f1),
-       {PRECISION} AS micro_precision, {RECALL} AS micro_recall, {F1} AS micro_f1, macro_precision, macro_recall, macro_f1
+       {PRECISION} AS micro_precision, {RECALL} AS micro_recall, {F1} AS micro_f1,
+       macro_precision, macro_recall, macro_f1
 FROM (SELECT model, count(*) AS n_samples, {sums(*MATCH_COUNTS, "false_positives", "false_negatives")},
              avg(precision_strict) AS macro_precision, avg(recall_strict) AS macro_recall, avg({F1}) AS macro_f1
       FROM ({STRICT_EVALUATION}) GROUP BY model)

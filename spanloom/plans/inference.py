@@ -57,7 +57,8 @@ def upsert_predictions(
 
     Each batch commits on its own, so a stop loses one batch's work at most and the table stays readable throughout.
     """
-    attempts = load(spark, data_dir, "predictions").select(*answers.ANSWER_KEY, "prediction_id", "predicted", "predicted_at")
+    columns = [*answers.ANSWER_KEY, "prediction_id", "predicted", "predicted_at"]
+    attempts = load(spark, data_dir, "predictions").select(columns)
     path = storage.join(output_folder(spark, out_dir, "upsert_predictions"), "current_answers")
     table = VersionedTable.create_if_absent(spark, path, attempts.schema, answers.ANSWER_CLUSTERS)
     for batch in cut_into_deliveries(attempts, fresh_folder(spark, "batches"), batches):

@@ -16,7 +16,10 @@ from spanloom.sources.workspace import output_folder
 
 
 def validation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report on the validation set: files, domains, completeness, markup and size. Writes ``figures`` and ``report``."""
+    """Report on the validation set's files, domains, completeness, markup and size.
+
+    The numbers are saved as the table ``figures``, and as text with a list of the files in ``report``.
+    """
     figures, files = split_figures(inputs.corpus(spark, data_dir), load(spark, data_dir, "shard_files"))
     out_dir = output_folder(spark, out_dir, "validation_report")
     figures = save_table(figures, out_dir, "figures")
@@ -53,7 +56,7 @@ def split_domain_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each task's length quantiles of instructions, inputs and outputs, to judge the character limits.
+    """Give each task's length quantiles of instructions, inputs and outputs, to weigh the character limits.
 
     Estimates would do, but lengths are small integers: their histogram is cheaper than a sketch and has no error.
     """

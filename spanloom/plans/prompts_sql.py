@@ -10,7 +10,8 @@ INFERENCE_PROMPTS = f"SELECT sample_id, {chat_prompt('text')} AS prompt FROM eva
 
 RENDER_CONVERSATIONS = """
 WITH ordered AS (
-    SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST) AS nth
+    SELECT *, row_number() OVER (
+        PARTITION BY conv_id ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST) AS nth
     FROM conversations)
 SELECT conv_id,
        string_agg(

@@ -17,13 +17,15 @@ FROM {CURRENT_LINES} LEFT JOIN training_runs USING (run_id) GROUP BY run_id
 """
 
 EVAL_CHECKPOINTS = f"""
-SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY step) - 1)::INT AS idx, step, epoch, train_loss, eval_loss
+SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY step) - 1)::INT AS idx,
+       step, epoch, train_loss, eval_loss
 FROM {_EVALUATIONS}
 """
 
 BEST_CHECKPOINT = f"""
 SELECT run_id, first(step ORDER BY eval_loss, step) AS best_step, min(eval_loss) AS best_eval_loss,
-       first(step ORDER BY eval_loss, step) FILTER (saved) AS saved_step, min(eval_loss) FILTER (saved) AS saved_eval_loss
+       first(step ORDER BY eval_loss, step) FILTER (saved) AS saved_step,
+       min(eval_loss) FILTER (saved) AS saved_eval_loss
 FROM (SELECT *, step % CASE WHEN save_steps > 0 THEN save_steps ELSE 200 END = 0 AS saved
       FROM {_EVALUATIONS} LEFT JOIN training_runs USING (run_id))
 GROUP BY run_id
@@ -37,7 +39,8 @@ WITH judged AS (
 paced AS (SELECT *, NOT improves AND NOT lag(improves) OVER (PARTITION BY run_id ORDER BY step) AS stalls FROM judged)
 SELECT run_id, max(step) FILTER (improves) AS best_step,
        coalesce(last(eval_loss ORDER BY step) > min(eval_loss)
-                AND last(train_loss ORDER BY step) < last(train_loss ORDER BY step) FILTER (improves), false) AS overfit,
+                AND last(train_loss ORDER BY step) < last(train_loss ORDER BY step) FILTER (improves),
+                false) AS overfit,
        min(step) FILTER (stalls) AS stop_step, coalesce(max(last_step) - stop_step, 0) AS steps_saved
 FROM paced JOIN (SELECT run_id, max(step) AS last_step FROM loss_logs GROUP BY run_id) USING (run_id)
 GROUP BY run_id

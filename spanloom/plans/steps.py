@@ -128,7 +128,8 @@ def render_annotation_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_training_chat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the base table's records as training chats."""
-    return _base_records(spark, data_dir).select("row_id", prompts.render_training_chat("input", "output").alias("chat"))
+    chat = prompts.render_training_chat("input", "output")
+    return _base_records(spark, data_dir).select("row_id", chat.alias("chat"))
 
 
 def render_inference_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +145,8 @@ def extract_entity_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locate_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each gold entity's first place in its test passage; those that the passage lacks are left out."""
-    gold = load(spark, data_dir, "eval_samples").select("sample_id", "text", F.posexplode("entities").alias("pos", "gold"))
+    samples = load(spark, data_dir, "eval_samples")
+    gold = samples.select("sample_id", "text", F.posexplode("entities").alias("pos", "gold"))
     return entities.locate_entities(gold.select("sample_id", "text", "pos", "gold.*")).drop("text")
 
 
@@ -164,8 +166,10 @@ def tokenize(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = N
     return tokens.tokenize(_test_prompts(spark, data_dir), "prompt", tokenizer).drop("prompt")
 
 
-def pack_sequences(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None, block: int = 512) -> DataFrame:
-    """Pack the records' three-section text, instead of their chats, into blocks of 512 ids, keeping the short last one."""
+def pack_sequences(
+    spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None, block: int = 512
+) -> DataFrame:
+    """Pack the records' three-section text, not their chats, into blocks of 512 ids, keeping the short last one."""
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     encoded = tokens.tokenize(spread(inputs.records(spark, data_dir)), "text", tokenizer)
     encoded = materialize(encoded.select("row_id", "split", "input_ids", "n_tokens"))

@@ -44,7 +44,9 @@ def stream_instruction_records(spark: SparkSession, data_dir: str, out_dir: str
     return read("records", "kept", *RECORD_FIELDS).unionByName(read("rejected", "rejected"), allowMissingColumns=True)
 
 
-def _backfilled(table: DataFrame, out_dir: str, monitor: Callable[..., StreamingQuery], *static: DataFrame) -> DataFrame:
+def _backfilled(
+    table: DataFrame, out_dir: str, monitor: Callable[..., StreamingQuery], *static: DataFrame
+) -> DataFrame:
     spark = table.sparkSession
     backfill(table, out_dir, lambda inbox: [monitor(watch(spark, inbox, table.schema), *static, out_dir)])
     return monitors.published(spark, out_dir)

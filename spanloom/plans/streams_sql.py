@@ -20,7 +20,8 @@ FROM corpus_rows GROUP BY other
 STREAM_LOSS_MONITOR = f"""
 WITH lines AS {CURRENT_LINES},
 best AS (
-    SELECT run_id, first(step ORDER BY eval_loss, step) AS best_step FROM lines WHERE eval_loss IS NOT NULL GROUP BY run_id)
+    SELECT run_id, first(step ORDER BY eval_loss, step) AS best_step
+    FROM lines WHERE eval_loss IS NOT NULL GROUP BY run_id)
 SELECT run_id, max(step) AS last_step, last(train_loss ORDER BY step) AS last_train_loss,
        best_step, min(eval_loss) AS best_eval_loss, count(eval_loss) FILTER (step > best_step) AS evals_since_best
 FROM lines LEFT JOIN best USING (run_id) GROUP BY run_id, best_step

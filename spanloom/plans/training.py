@@ -103,4 +103,5 @@ def finetune_adapter(
     adapter = LowRankAdapter(examples, [*tokenizer.known_ids(), tokenizer.end_id], settings)
     losses = descent.train(adapter, stages.depending_on(settings), settings.epochs)
     step = (F.col("epoch") * settings.steps_per_epoch).cast("long")
-    return save_table(losses.select("epoch", step.alias("step"), "train_loss", "eval_loss", "kept"), out_dir, "loss_log")
+    loss_log = losses.select("epoch", step.alias("step"), "train_loss", "eval_loss", "kept")
+    return save_table(loss_log, out_dir, "loss_log")

@@ -48,7 +48,10 @@ def cut_into_deliveries(table: DataFrame, folder: str, deliveries: int = DELIVER
 
 
 def backfill(
-    table: DataFrame, folder: str, start_streams: Callable[[str], Sequence[StreamingQuery]], deliveries: int = DELIVERIES
+    table: DataFrame,
+    folder: str,
+    start_streams: Callable[[str], Sequence[StreamingQuery]],
+    deliveries: int = DELIVERIES,
 ) -> None:
     """Feed a stored table through streams in several deliveries, the way that live data reaches them.
 

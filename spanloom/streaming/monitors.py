@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,8 +31,8 @@ def published(spark: SparkSession, out_dir: str) -> DataFrame:
     return VersionedTable(spark, storage.join(out_dir, "published")).read()
 
 
-def _table(like: DataFrame, out_dir: str, name: str = "published", cluster_by: list[str] | None = None) -> VersionedTable:
-    return VersionedTable.create_if_absent(like.sparkSession, storage.join(out_dir, name), like.schema, cluster_by or ())
+def _table(like: DataFrame, out_dir: str, name: str = "published", cluster_by: Sequence[str] = ()) -> VersionedTable:
+    return VersionedTable.create_if_absent(like.sparkSession, storage.join(out_dir, name), like.schema, cluster_by)
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:
@@ -55,7 +55,9 @@ def _for_each_batch(
     return start(rows.writeStream.outputMode(mode).foreachBatch(on_batch), storage.join(out_dir, "checkpoint"), every)
 
 
-def profile_sources(shards: DataFrame, out_dir: str, task: str = ENTITY_TASK, every: str | None = None) -> StreamingQuery:
+def profile_sources(
+    shards: DataFrame, out_dir: str, task: str = ENTITY_TASK, every: str | None = None
+) -> StreamingQuery:
     """Count rows, task rows, marked task rows and their mentions per source. The state is one row per source."""
     selected = is_task(task)
     counts = shards.groupBy(F.col("other").alias("source")).agg(
@@ -91,11 +93,11 @@ def score_answers(attempts: DataFrame, samples: DataFrame, out_dir: str, every:
     """
     gold = samples.select("sample_id", "entities")
 
-    def score(answers_with_gold: DataFrame) -> DataFrame:
-        matches = with_matches(answers_with_gold.withColumn("predicted", mentions("predicted")), "entities", "predicted")
+    def score(answers: DataFrame) -> DataFrame:
+        matches = with_matches(answers.withColumn("predicted", mentions("predicted")), "entities", "predicted")
         return matches.select(*ANSWER_KEY, *ATTEMPT_ORDER, *MATCH_COUNTS)
 
-    no_scores = _no_rows(attempts).select(*ANSWER_KEY, *ATTEMPT_ORDER, *(F.lit(0).cast("long").alias(name) for name in MATCH_COUNTS))
+    no_scores = score(_no_rows(attempts).join(gold, "sample_id"))
     scores = _table(no_scores, out_dir, "scores", ANSWER_CLUSTERS)
     totals = _table(sum_matches(no_scores, ["model"]), out_dir)
 
@@ -106,15 +108,8 @@ def score_answers(attempts: DataFrame, samples: DataFrame, out_dir: str, every:
     return _for_each_batch(attempts, "append", publish, out_dir, every)
 
 
-def monitor_completions(
-    completions: DataFrame, out_dir: str, end_id: int = END_ID, max_lateness: str | None = None, every: str | None = None
-) -> StreamingQuery:
-    """Count requests, failures, cut-off answers and new tokens per model and hour, each request once.
-
-    The state holds a set of small request summaries for every hour and range of 1,024 ids. Sets merge before the
-    shuffle, so a flood of copies never meets in one task. No row is too late by default, and the state keeps
-    growing; a ``max_lateness`` such as ``"7 days"`` frees the hours older than that and ignores rows for them.
-    """
+def _request_cells(completions: DataFrame, end_id: int, max_lateness: str | None) -> DataFrame:
+    """The figures of each model, hour and range of 1,024 ids, from the set of that cell's requests."""
     # A watermark needs a zoned timestamp. Counting from the epoch keeps the session's time zone out of it.
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     requests = completions.withColumn("new_ids", new_ids()).select(
@@ -130,22 +125,40 @@ def monitor_completions(
     if max_lateness:
         requests = requests.withWatermark("event_time", max_lateness)
 
-    def with_outcome(name: str):
+    def with_outcome(name: str) -> Column:
         return F.array_size(F.filter("requests", lambda request: request["outcome"] == name))
 
-    figures = {
-        "n_requests": F.array_size("requests"),
-        "n_failed": with_outcome(FAILED),
-        "n_cut": with_outcome(CUT),
-        "n_new_tokens": F.aggregate("requests.n_new", F.lit(0).cast("long"), lambda total, n: total + n),
-    }
-    hour_start = F.timestamp_add("SECOND", F.unix_seconds("window.start"), epoch).alias("hour_start")
-    changed_cells = (
+    return (
         requests.groupBy("model", F.window("event_time", "1 hour"), "id_range")
         .agg(F.collect_set("request").alias("requests"))
-        .select("model", hour_start, "id_range", *(value.alias(name) for name, value in figures.items()))
+        .select(
+            "model",
+            F.timestamp_add("SECOND", F.unix_seconds("window.start"), epoch).alias("hour_start"),
+            "id_range",
+            F.array_size("requests").alias("n_requests"),
+            with_outcome(FAILED).alias("n_failed"),
+            with_outcome(CUT).alias("n_cut"),
+            F.aggregate("requests.n_new", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_new_tokens"),
+        )
     )
 
+
+def monitor_completions(
+    completions: DataFrame,
+    out_dir: str,
+    end_id: int = END_ID,
+    max_lateness: str | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Count requests, failures, cut-off answers and new tokens per model and hour, each request once.
+
+    The state holds a set of small request summaries for every hour and range of 1,024 ids. Sets merge before the
+    shuffle, so a flood of copies never meets in one task. No row is too late by default, and the state keeps
+    growing; a ``max_lateness`` such as ``"7 days"`` frees the hours older than that and ignores rows for them.
+    """
+    changed_cells = _request_cells(completions, end_id, max_lateness)
+    figures = ("n_requests", "n_failed", "n_cut", "n_new_tokens")
+
     def by_hour(some_cells: DataFrame) -> DataFrame:
         return some_cells.groupBy("model", "hour_start").agg(*(F.sum(name).alias(name) for name in figures))
 

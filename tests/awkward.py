@@ -15,6 +15,15 @@ NOISE = [
     *["\n", "\r", "\r\n", "\t", "\x1c", "\x85", "\u3000", "\u2028", "\u200b", '"', '""', "\\", '\\"', ",", "#", "$1"],
     *["{", "}", "{{", "}}", ":", "：", "{time:1}", "{{time:", "{{:x}}", "{{时间：今天}}", "{{a:x {{b:y}} z}}"],
 ]
+LONG_INSTRUCTIONS = [
+    "i" * 500,
+    "a\n" + "i" * 498,
+    "a\r\n" + "i" * 499,
+    "\n" + "i" * 500,
+    "\U0001f600" * 501,
+    "i" * 400 + "\ni" * 60,
+]
+ODD_ENTITIES = [None, {"entity": "甲"}, {"type": "time"}, {"type": "time:12", "entity": "30"}]
 MODELS = ["a", "A", "", "007", "org/name=1 %41+", "模型", "__HIVE_DEFAULT_PARTITION__"]
 SHARDS = ["train-0", "train-1", "Train-1", "", "a/b c", "valid-0", "分片"]
 SOURCES = [None, "", "feed", "feed", "feed", "Feed", "feed ", "ｚ", "\U0001f600"]
@@ -55,10 +64,9 @@ def tables(seed=0):
         return rng.sample(rows, len(rows))
 
     def raw_row(row_id):
-        long = ["i" * 500, "a\n" + "i" * 498, "a\r\n" + "i" * 499, "\n" + "i" * 500, "\U0001f600" * 501, "i" * 400 + "\ni" * 60]
         return {
             "row_id": row_id,
-            "instruction": pick([text(), text(), pick(long)]),
+            "instruction": pick([text(), text(), pick(LONG_INSTRUCTIONS)]),
             "input": pick([text(), text(), text(), "\U00020bb7" * 99 + "{{cut:off}}"]),
             "output": text(0.5),
             "task_name_in_eng": pick([*[TASK] * 8, None, TASK.upper(), TASK + " ", "other"]),
@@ -66,9 +74,8 @@ def tables(seed=0):
         }
 
     def entities():
-        odd = [None, {"type": None, "entity": "甲"}, {"type": "time", "entity": None}, {"type": "time:12", "entity": "30"}]
         usual = [{"type": pick(TYPES[:2]), "entity": pick([*NAMES, "", " 甲"])} for _ in range(12)]
-        return None if rng.random() < 0.1 else rng.choices(odd + usual, k=pick([0, 1, 3, 6, 25]))
+        return None if rng.random() < 0.1 else rng.choices(ODD_ENTITIES + usual, k=pick([0, 1, 3, 6, 25]))
 
     def answer():
         marks = ("{{" + f"{pick(TYPES[:2])}:{pick(NAMES)}" + "}}" for _ in range(pick([1, 4, 20])))
@@ -107,18 +114,33 @@ def tables(seed=0):
     return {
         "corpus_rows": corpus,
         "base_rows": [
-            {**raw_row(row_id), "shard_file": pick([None, None, "old", "no-task-rows", *SHARDS]), "extracted_at": moment()}
+            {
+                **raw_row(row_id),
+                "shard_file": pick([None, None, "old", "no-task-rows", *SHARDS]),
+                "extracted_at": moment(),
+            }
             for row_id in ids(80)
         ],
         "shard_files": [
-            {"shard_file": name, "split": pick(["train", "validation"]), "size_bytes": pick([None, 5 << 20]), "arrived_at": NIGHT}
+            {
+                "shard_file": name,
+                "split": pick(["train", "validation"]),
+                "size_bytes": pick([None, 5 << 20]),
+                "arrived_at": NIGHT,
+            }
             for name in [*SHARDS[1:], "empty-0", "empty-1", "empty-2"]
         ],
         "vocab_tokens": [dict(zip(["token", "code", "special"], entry)) for entry in vocabulary],
         "eval_samples": samples,
         "predictions": with_copies(
             [
-                {"prediction_id": i, "model": pick(MODELS), "sample_id": pick(sample_ids), "predicted": answer(), "predicted_at": moment()}
+                {
+                    "prediction_id": i,
+                    "model": pick(MODELS),
+                    "sample_id": pick(sample_ids),
+                    "predicted": answer(),
+                    "predicted_at": moment(),
+                }
                 for i in ids(700)
             ]
             + [{"prediction_id": 987_654_321, "model": "only-unknown", "sample_id": 123_456_789, "predicted_at": NIGHT}]
@@ -162,11 +184,20 @@ def tables(seed=0):
             ]
         ),
         "conversations": with_copies(
-            [{"conv_id": pick(conv_ids), "turn": pick([None, *turns]), "role": pick(roles), "text": text()} for _ in range(200)]
+            [
+                {"conv_id": pick(conv_ids), "turn": pick([None, *turns]), "role": pick(roles), "text": text()}
+                for _ in range(200)
+            ]
         ),
         "chat_turns": with_copies(
             [
-                {"conv_id": conv_id, "turn": turn, "role": pick(roles), "content": text(), "tool_calls": pick([None, [], rng.choices(calls, k=2)])}
+                {
+                    "conv_id": conv_id,
+                    "turn": turn,
+                    "role": pick(roles),
+                    "content": text(),
+                    "tool_calls": pick([None, [], rng.choices(calls, k=2)]),
+                }
                 for conv_id in conv_ids[2:]
                 for turn in rng.sample(turns, pick([1, 2, 6, 12]))
             ]

@@ -204,7 +204,8 @@ class Expected:
             groups[record["split"], record["placeholder"]].append(record)
         for (split, placeholder), records in groups.items():
             pairs = [pair for record in records for pair in pairwise([*record["ids"], END])]
-            loss = -math.fsum(math.log((trained[p] + 1) / (contexts[p[0]] + 256 + len(self.codes))) for p in pairs) / len(pairs)
+            chances = [(trained[pair] + 1) / (contexts[pair[0]] + 256 + len(self.codes)) for pair in pairs]
+            loss = -math.fsum(map(math.log, chances)) / len(pairs)
             sizes = {"n_records": len(records), "n_pairs": len(pairs)}
             yield {"split": split, "placeholder": placeholder, **sizes, "loss": loss, "perplexity": math.exp(loss)}
 

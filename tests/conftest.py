@@ -55,7 +55,8 @@ def started_jobs(request, spark, unfriendly_spark, folders):
     def run(job, data):
         return jobs()[job](unfriendly_spark if data == "awkward" else spark, folders[data]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected if "result" in item.fixturenames]
     with ThreadPoolExecutor(4) as batch_pool, ThreadPoolExecutor(1) as stream_pool:
         yield {
             (job, data): (stream_pool if job.startswith(("stream", "ingest")) else batch_pool).submit(run, job, data)

@@ -69,11 +69,15 @@ def _same(left, right):
     return left == right
 
 
+def _exact_values(row):
+    return [repr(value) for _, value in sorted(row.items()) if not isinstance(value, float)]
+
+
 def assert_same_rows(actual, expected):
     """Equal as multisets of rows, with columns matched by name and floats compared to nine digits."""
 
     def ordered(rows):
-        return sorted(as_dicts(rows), key=lambda row: [repr(v) for _, v in sorted(row.items()) if not isinstance(v, float)])
+        return sorted(as_dicts(rows), key=_exact_values)
 
     actual, expected = ordered(actual), ordered(expected)
     for got, wanted in zip(actual, expected):

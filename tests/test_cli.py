@@ -22,7 +22,7 @@ def test_run_passes_parameters_and_saves_the_result(spark, folders, tmp_path, ca
 
 def test_run_loads_a_model_by_name(spark, folders, tmp_path):
     model = "spanloom.models.predictors:digit_tagger"
-    main(["run", "batch_inference", "--data", folders["small"], "--out", str(tmp_path), "--model", model, "--show", "0"])
+    main(["run", "batch_inference", "--data", folders["small"], "--out", str(tmp_path), "--model", model])
     assert pq.read_table(tmp_path / "answers").num_rows > 0
 
 

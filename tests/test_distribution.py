@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spanloom.operators import ordering
-from spanloom.operators.distribution import fits_broadcast, join_lookup, spread, with_each
+from spanloom.operators.distribution import fits_broadcast, join_lookup, salted_join, spread, with_each
 from tests.helpers import as_tuples, assert_same_rows, plan_of
 
 
@@ -23,12 +23,16 @@ def test_running_aggregates_equal_a_plain_window(spark, order_by, group_by):
     rng = random.Random(0)
     keys = {-(2**63), 2**63 - 1, *(rng.choice([-1, 1]) * rng.getrandbits(rng.randint(1, 62)) for _ in range(400))}
     rows = spark.createDataFrame(
-        [(rng.choice([None, "a", "b"]), rng.choice("xy"), key, str(key), rng.choice([None, *range(90)])) for key in keys],
+        [(rng.choice([None, "a", "b"]), rng.choice("xy"), k, str(k), rng.choice([None, *range(90)])) for k in keys],
         "group string, section string, key long, name string, value int",
     )
     earlier = Window.partitionBy(*group_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     running = {"sum": ordering.total("value"), "min": ordering.lowest("value"), "max": ordering.highest("value")}
-    plain = {"sum": F.zeroifnull(F.sum("value").over(earlier)), "min": F.min("value").over(earlier), "max": F.max("value").over(earlier)}
+    plain = {
+        "sum": F.zeroifnull(F.sum("value").over(earlier)),
+        "min": F.min("value").over(earlier),
+        "max": F.max("value").over(earlier),
+    }
     assert_same_rows(ordering.with_preceding(rows, order_by, running, group_by), rows.withColumns(plain))
 
 
@@ -50,7 +54,7 @@ def test_bounding_the_head_first_changes_no_row(spark, partitions):
 def test_a_salted_join_equals_a_plain_one(unfriendly_spark, how):
     rows = unfriendly_spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     lookup = unfriendly_spark.range(500).selectExpr("id AS key", "-id AS value")
-    salted = join_lookup(rows, lookup, "key", "id", how, rows_per_lane=100)
+    salted = salted_join(rows, lookup, "key", "id", how, rows_per_lane=100)
     assert_same_rows(salted, rows.join(lookup, "key", how))
 
 
@@ -58,7 +62,7 @@ def test_a_salted_join_equals_a_plain_one(unfriendly_spark, how):
 def test_a_hot_key_is_spread_over_the_tasks(unfriendly_spark, hot_key):
     rows = unfriendly_spark.range(9000).selectExpr("id", f"if(id < 8500, {hot_key}, id) AS key")
     lookup = unfriendly_spark.range(9000).selectExpr("id AS key", "-id AS value")
-    assert largest_share(join_lookup(rows, lookup, "key", "id", "left", rows_per_lane=100)) < 0.5
+    assert largest_share(salted_join(rows, lookup, "key", "id", "left", rows_per_lane=100)) < 0.5
 
 
 def test_only_a_lookup_that_measures_small_is_broadcast(spark):

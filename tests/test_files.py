@@ -67,7 +67,8 @@ def test_shards_are_inventoried_straight_from_their_files(spark, tmp_path):
     shards = {"a.parquet": [corpus_row(1), corpus_row(2, task_name_in_eng="other")], "b.parquet": []}
     for name, rows in shards.items():
         pq.write_table(arrow_table("corpus_rows", rows).drop_columns("shard_file"), tmp_path / name)
-    inventory = shard_inventory(with_shard_file(read_corpus(spark, tmp_path / "*.parquet")), list_shards(spark, tmp_path))
+    rows = with_shard_file(read_corpus(spark, tmp_path / "*.parquet"))
+    inventory = shard_inventory(rows, list_shards(spark, tmp_path))
     sizes = [(tmp_path / name).stat().st_size for name in shards]
     assert as_tuples(inventory) == [("a.parquet", True, sizes[0], 2, 1), ("b.parquet", True, sizes[1], 0, 0)]
 
@@ -77,7 +78,9 @@ def test_an_optional_column_reads_as_null(spark, tmp_path):
     assert as_tuples(load(spark, tmp_path, "corpus_rows").select("row_id", "domain")) == [(1, None)]
 
 
-@pytest.mark.parametrize("job", [corpus.extract_task_corpus, dataset.build_instruction_dataset, refresh.refresh_training_data])
+@pytest.mark.parametrize(
+    "job", [corpus.extract_task_corpus, dataset.build_instruction_dataset, refresh.refresh_training_data]
+)
 def test_a_missing_column_stops_the_job_before_any_write(spark, tmp_path, job):
     pq.write_table(arrow_table("corpus_rows", [corpus_row(1)]).drop_columns("output"), tmp_path / "corpus_rows.parquet")
     with pytest.raises(MissingColumnsError, match="output"):
@@ -86,7 +89,8 @@ def test_a_missing_column_stops_the_job_before_any_write(spark, tmp_path, job):
 
 
 def test_a_merge_treats_a_missing_base_as_empty_and_does_not_accumulate(spark, tmp_path):
-    data = write_tables(tmp_path / "data", {"corpus_rows": [corpus_row(1, other="feed"), corpus_row(2, task_name_in_eng="x")]})
+    rows = [corpus_row(1, other="feed"), corpus_row(2, task_name_in_eng="x")]
+    data = write_tables(tmp_path / "data", {"corpus_rows": rows})
     for _ in range(2):
         assert as_tuples(corpus.incremental_merge(spark, data, tmp_path).select("origin", "row_id")) == [("shard", 1)]
     assert as_tuples(pq.read_table(tmp_path / "counts")) == [(0, 2, 1, 1)]
@@ -100,7 +104,8 @@ def test_a_merge_without_usable_shards_returns_the_base_and_writes_nothing(spark
         path.mkdir()
     elif shards == "no task column":
         pq.write_table(arrow_table("corpus_rows", [corpus_row(1)]).drop_columns("task_name_in_eng"), path)
-    assert as_tuples(corpus.incremental_merge(spark, data, tmp_path / "out").select("origin", "row_id")) == [("base", 5)]
+    merged = corpus.incremental_merge(spark, data, tmp_path / "out")
+    assert as_tuples(merged.select("origin", "row_id")) == [("base", 5)]
     assert not (tmp_path / "out").exists()
 
 

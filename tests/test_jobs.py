@@ -36,7 +36,7 @@ def runs(*names, data=("sample", "awkward", "empty")):
 def test_job_equals_its_sql(result, folders, job, data):
     expected = run_sql(folders[data], sql_of(job))
     assert_same_rows(result, expected)
-    assert [(field.name, field.type) for field in result.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
     assert data == "empty" or result.num_rows
 
 

@@ -37,7 +37,14 @@ def test_white_space_is_what_python_strips():
 
 
 def test_an_answer_gets_the_first_format_that_fits(spark):
-    answers = {None: "failed", " \x1f": "blank", "{a:b} {{c:d}}": "marks", "{a: b}": "single_braces", "{{a：b}}": "broken", "a:b": "plain"}
+    answers = {
+        None: "failed",
+        " \x1f": "blank",
+        "{a:b} {{c:d}}": "marks",
+        "{a: b}": "single_braces",
+        "{{a：b}}": "broken",
+        "a:b": "plain",
+    }
     assert evaluate(spark, answer_format("text"), "text string", *answers) == list(answers.values())
 
 

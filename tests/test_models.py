@@ -18,7 +18,8 @@ from tests.helpers import as_tuples, corpus_row, write_tables
 @pytest.mark.parametrize("session", ["spark", "unfriendly_spark"], ids=["broadcast", "joined"])
 def test_the_lexicon_scan_goes_on_after_the_longest_entity(request, session):
     spark = request.getfixturevalue(session)
-    lexicon = spark.createDataFrame([(word, "t") for word in ("ab", "abc", "abcde", "cd", "😀d")], "entity string, type string")
+    words = ("ab", "abc", "abcde", "cd", "😀d")
+    lexicon = spark.createDataFrame([(word, "t") for word in words], "entity string, type string")
     passages = spark.createDataFrame([(1, "😀dabcdab"), (2, None), (3, "a")], "sample_id long, text string")
     assert as_tuples(tag_with_lexicon(passages, lexicon)) == [(1, 0, "t", "😀d"), (1, 2, "t", "abc"), (1, 6, "t", "ab")]
 
@@ -27,7 +28,8 @@ def test_the_lexicon_scan_goes_on_after_the_longest_entity(request, session):
 def labelled(spark):
     names = ["".join(letters) for letters in product("甲乙丙丁", repeat=2)]
     marked = ["请问{{person_name:%s}}先生住在{{location:%s}}附近吗" % pair for pair in product(names, repeat=2)]
-    return spark.createDataFrame([(output,) for output in [*marked, None, "", "{{time:}}", "{{odd:x}}"]], "output string")
+    useless = [None, "", "{{time:}}", "{{odd:x}}"]
+    return spark.createDataFrame([(output,) for output in marked + useless], "output string")
 
 
 def test_the_tagger_finds_new_names_by_their_surroundings_throughout_a_long_text(spark, labelled):
@@ -63,7 +65,8 @@ def test_the_adapters_loss_and_gradient_equal_a_direct_calculation(spark):
     ids, blocks = np.array([3, 5, 8, 13]), rng.integers(4, size=(6, 10))
     frozen, weights = rng.normal(size=(4, 4)).astype(np.float32), rng.normal(size=(4, 4))
     table = spark.createDataFrame(
-        [("train", n, ids[block].tolist()) for n, block in enumerate(blocks)], "split string, block_id long, input_ids array<int>"
+        [("train", n, ids[block].tolist()) for n, block in enumerate(blocks)],
+        "split string, block_id long, input_ids array<int>",
     )
     adapter = LowRankAdapter(adapter_examples(table, 2), ids, AdapterSettings(rank=2, alpha=4), base=frozen.__getitem__)
 
@@ -73,7 +76,8 @@ def test_the_adapters_loss_and_gradient_equal_a_direct_calculation(spark):
         return surprise[blocks[:, :-1], blocks[:, 1:]].mean()
 
     scored = run_pass(adapter.examples, weights, adapter.batch_loss)
-    slopes = [(direct_loss(weights + nudge) - direct_loss(weights - nudge)) / 2e-5 for nudge in 1e-5 * np.eye(16).reshape(16, 4, 4)]
+    nudges = 1e-5 * np.eye(16).reshape(16, 4, 4)
+    slopes = [(direct_loss(weights + nudge) - direct_loss(weights - nudge)) / 2e-5 for nudge in nudges]
     assert scored.losses == {"train": pytest.approx(direct_loss(weights), rel=1e-5), "validation": None}
     assert scored.gradient.ravel() == pytest.approx(slopes, abs=1e-4)
 

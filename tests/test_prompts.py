@@ -48,12 +48,20 @@ def test_a_late_system_turn_does_not_replace_the_default(spark):
 def test_a_long_conversation_is_rendered_in_bounded_segments(spark):
     turns = spark.range(5000).selectExpr("1 AS conv_id", "id AS turn", "'system' AS role", "string(id) AS content")
     assert conversation_segments(turns).count() == 5
-    assert render_conversations(turns).first().chat == "".join(f"<|im_start|>system\n{i}<|im_end|>\n" for i in range(5000))
+    expected = "".join(f"<|im_start|>system\n{i}<|im_end|>\n" for i in range(5000))
+    assert render_conversations(turns).first().chat == expected
 
 
 def test_tool_responses_share_a_turn_across_segments_until_another_role_ends_the_run(spark):
     call = {"name": "find", "arguments": '{"q": 1}'}
-    script = [(1, "assistant", ""), (1023, "tool", "a"), (1024, "tool", "b"), (1024, "tool", "b"), (3000, None, "x"), (9000, "tool", "c")]
+    script = [
+        (1, "assistant", ""),
+        (1023, "tool", "a"),
+        (1024, "tool", "b"),
+        (1024, "tool", "b"),
+        (3000, None, "x"),
+        (9000, "tool", "c"),
+    ]
     turns = table(
         spark,
         "chat_turns",

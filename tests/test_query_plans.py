@@ -53,7 +53,8 @@ def test_top_lists_are_cut_before_the_shuffle(plan):
 
 
 @pytest.mark.parametrize(
-    "job", ["tokenize_records", "token_model_loss", "generate_batch", "match_entities", "score_corpus", "type_confusion"]
+    "job",
+    ["tokenize_records", "token_model_loss", "generate_batch", "match_entities", "score_corpus", "type_confusion"],
 )
 def test_python_is_entered_once_and_over_arrow(plan, job):
     text = plan(job)

@@ -21,7 +21,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopped_at(fragment, nth=1):
-    """Expect the job to die with its data written, just before the nth marker or manifest whose path has ``fragment``."""
+    """Make the job die with its data written, just before the nth marker or manifest whose path has ``fragment``."""
     write_text, hits = storage.write_text, count(1)
 
     def write_or_die(spark, path, text):
@@ -59,7 +59,8 @@ def test_a_refresh_notices_lost_files_and_changed_input(spark, folders, tmp_path
     def train_records(rows=None):
         if rows:
             write_tables(tmp_path / "data", {"corpus_rows": rows, "vocab_tokens": []})
-        return refresh.refresh_training_data(spark, tmp_path / "data", tmp_path).where("split = 'train'").first().n_records
+        counts = refresh.refresh_training_data(spark, tmp_path / "data", tmp_path)
+        return counts.where("split = 'train'").first().n_records
 
     assert train_records([corpus_row(1)]) == 1
     parts(tmp_path / "records").pop().unlink()
@@ -99,7 +100,9 @@ def test_an_update_rewrites_only_its_buckets_and_may_empty_them(spark, tmp_path)
     assert obsolete and not any(folder in path for folder in obsolete for path in table.read().inputFiles())
 
 
-@pytest.mark.parametrize("job", ["stream_source_profile", "stream_loss_monitor", "stream_model_scores", "stream_completion_windows"])
+@pytest.mark.parametrize(
+    "job", ["stream_source_profile", "stream_loss_monitor", "stream_model_scores", "stream_completion_windows"]
+)
 def test_a_monitor_that_dies_while_publishing_counts_its_batch_once(spark, folders, tmp_path, job):
     data, run = folders["awkward"], getattr(streams, job)
     with stopped_at("published/manifests", nth=3):
@@ -123,5 +126,6 @@ def test_the_adapter_resumes_with_its_optimizer_state(spark, folders, tmp_path):
     settings = AdapterSettings(rank=4, alpha=8, epochs=2, steps_per_epoch=1)
     with stopped_at("epoch-002/_FINISHED"):
         training.finetune_adapter(spark, data, tmp_path, settings=settings)
-    resumed, unbroken = (as_tuples(training.finetune_adapter(spark, data, out, settings=settings)) for out in (tmp_path, None))
+    resumed = as_tuples(training.finetune_adapter(spark, data, tmp_path, settings=settings))
+    unbroken = as_tuples(training.finetune_adapter(spark, data, settings=settings))
     assert resumed == [pytest.approx(row, rel=1e-5) for row in unbroken]

@@ -29,7 +29,8 @@ def lines_of(spark, rows):
 @pytest.fixture(scope="module")
 def lines(spark):
     points = zip(range(20, 440, 20), EPOCHS.split(), TRAIN_LOSSES.split(), strict=True)
-    return lines_of(spark, [line(step, float(loss), EVAL_LOSSES.get(step), float(epoch)) for step, epoch, loss in points])
+    log = [line(step, float(loss), EVAL_LOSSES.get(step), float(epoch)) for step, epoch, loss in points]
+    return lines_of(spark, log)
 
 
 def test_summary_and_lowest_point(lines):

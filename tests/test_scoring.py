@@ -59,7 +59,8 @@ SCORE_TABLE = [
 def test_a_partial_match_earns_no_credit_but_is_no_error(spark):
     gold, pred = [], []
     for sample_id, length, _, _, exact, partial, spurious, missed, _, _ in SCORE_TABLE:
-        gold.append((sample_id, "字" * length, [("t", "same")] * exact + [("t", "whole")] * partial + [("t", "m")] * missed))
+        labels = [("t", "same")] * exact + [("t", "whole")] * partial + [("t", "m")] * missed
+        gold.append((sample_id, "字" * length, labels))
         pred.append((sample_id, [("t", "same")] * exact + [("t", "who")] * partial + [("t", "z")] * spurious))
     matches = match_entities(
         spark.createDataFrame(gold, f"sample_id long, text string, {ENTITIES}"),
@@ -72,7 +73,8 @@ def test_a_partial_match_earns_no_credit_but_is_no_error(spark):
 
 
 def test_bootstrap_bounds_do_not_depend_on_partitioning(spark):
-    scores = spark.range(500).selectExpr("'m' AS model", "id % 3 AS exact_matches", "2 + id % 5 AS true_entities", "3L AS pred_entities")
+    counts = ["id % 3 AS exact_matches", "2 + id % 5 AS true_entities", "3L AS pred_entities"]
+    scores = spark.range(500).selectExpr("'m' AS model", *counts)
     [first], [second] = (as_dicts(bootstrap_f1(scores.repartition(n))) for n in (1, 7))
     assert first == second
     assert first["f1_low"] < first["micro_f1"] < first["f1_high"]

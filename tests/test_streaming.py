@@ -57,7 +57,8 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, inbox,
 
 def test_a_running_monitor_takes_back_a_score_when_a_retry_arrives(spark, inbox, tmp_path):
     samples = table(spark, "eval_samples", [{"sample_id": 1, "entities": [{"type": "time", "entity": "9"}]}])
-    query = monitors.score_answers(watch(spark, inbox, TABLES["predictions"]), samples, tmp_path, every="100 milliseconds")
+    attempts = watch(spark, inbox, TABLES["predictions"])
+    query = monitors.score_answers(attempts, samples, tmp_path, every="100 milliseconds")
 
     def scores_after(minute, predicted):
         attempt = {"prediction_id": minute, "model": "m", "sample_id": 1, "predicted": predicted}

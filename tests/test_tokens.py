@@ -50,7 +50,8 @@ def test_encoding_takes_the_longest_token_and_decodes_to_the_text(words, batch):
     tokenizer = VocabularyTokenizer((word, code, False) for word, code in codes.items())
     encoded = tokenizer.encode(batch).to_pylist()
     pieces = [[piece for _, piece in longest_pieces(text, words)] for text in batch]
-    assert encoded == [[i for piece in own for i in ([codes[piece]] if piece in codes else piece.encode())] for own in pieces]
+    ids = [[[codes[piece]] if piece in codes else list(piece.encode()) for piece in own] for own in pieces]
+    assert encoded == [sum(own, []) for own in ids]
     assert tokenizer.decode(encoded) == batch
 
 
