@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spanloom.functions.scores import f1, precision, recall
 from spanloom.operators.answers import ANSWER_KEY
 from spanloom.operators.ordering import top_rows
-from spanloom.operators.pairing import UNPAIRED, pairing
+from spanloom.operators.pairing import pairing
 from spanloom.operators.scoring import EXACT, FALSE_NEGATIVE, FALSE_POSITIVE, PARTIAL, entity_pairs, sum_matches
 
 LENGTH_BANDS = (0, 25, 50, 100, 500)
@@ -45,9 +45,13 @@ def scores_by_length(matches: DataFrame, by: Sequence[str], bands: Sequence[int]
 def type_confusion(matches: DataFrame) -> DataFrame:
     """How often each model gives a gold type which type: exact pairs, and errors that agree in their text."""
     partners = F.posexplode(pairing("gold", "pred", across_types=True)["of_gold"]).alias("gold_pos", "pred_pos")
-    types = [F.get(side, f"{side}_pos")["type"].alias(f"{side}_type") for side in ("gold", "pred")]
-    pairs = matches.select("model", "gold", "pred", partners).where(F.col("pred_pos") != UNPAIRED)
-    return pairs.groupBy("model", *types).agg(F.count("*").alias("n"))
+    gold, pred = F.get("gold", "gold_pos"), F.get("pred", "pred_pos")
+    return (
+        matches.select("model", "gold", "pred", partners)
+        .where(gold["entity"] == pred["entity"])
+        .groupBy("model", gold["type"].alias("gold_type"), pred["type"].alias("pred_type"))
+        .agg(F.count("*").alias("n"))
+    )
 
 
 def top_errors(matches: DataFrame, k: int = 20) -> DataFrame:
