@@ -67,7 +67,24 @@ TOOL_RUN_END = "<|im_end|>\n"
 BYTE_IDS = 256
 PAD_ID = 151643
 END_ID = 151645
-CHAT_CONTROL_TOKENS = ("<|endoftext|>", "<|im_start|>", "<|im_end|>")
+
+# The chat model's special tokens, by id. They are no part of an answer.
+SPECIAL_TOKENS = (
+    "<|endoftext|>",
+    "<|im_start|>",
+    "<|im_end|>",
+    "<|object_ref_start|>",
+    "<|object_ref_end|>",
+    "<|box_start|>",
+    "<|box_end|>",
+    "<|quad_start|>",
+    "<|quad_end|>",
+    "<|vision_start|>",
+    "<|vision_end|>",
+    "<|vision_pad|>",
+    "<|image_pad|>",
+    "<|video_pad|>",
+)
 
 # Training and generation settings that shape the data.
 BLOCK_TOKENS = 2048

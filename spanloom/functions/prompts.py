@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spanloom.formats import ANNOTATION_PROMPT, ANSWER_MARKER, CHAT_CONTROL_TOKENS, CHAT_PROMPT, CHAT_REPLY, NULL_TEXT
+from spanloom.formats import ANNOTATION_PROMPT, ANSWER_MARKER, CHAT_PROMPT, CHAT_REPLY, NULL_TEXT, SPECIAL_TOKENS
 from spanloom.functions.basics import ColumnOrName, fill, printed, strip
 
 
@@ -30,7 +30,7 @@ def render_training_chat(
 
 
 def extract_answer(
-    response: ColumnOrName, special_tokens: Sequence[str] = CHAT_CONTROL_TOKENS, marker: str = ANSWER_MARKER
+    response: ColumnOrName, special_tokens: Sequence[str] = SPECIAL_TOKENS, marker: str = ANSWER_MARKER
 ) -> Column:
     """What follows the last ``marker`` (or the whole text), without special tokens and outer white space.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -18,16 +18,16 @@ _LEVEL_BITS = (16, 24)
 
 @dataclass(frozen=True)
 class Running:
-    """A value to accumulate in order: how to aggregate some rows, and how to combine two such results."""
+    """A value to accumulate in order. The aggregate must also be able to merge its own results."""
 
     value: Column
     aggregate: Callable[[str], Column]
-    combine: Callable[[Column, Column], Column]
+    initial: int | None = None
 
 
 def total(value: ColumnOrName) -> Running:
-    """The sum over the earlier rows, 0 for the first."""
-    return Running(as_column(value), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    """The sum of an integer over the earlier rows, 0 for the first."""
+    return Running(as_column(value).cast("long"), F.sum, initial=0)
 
 
 def position() -> Running:
@@ -37,12 +37,12 @@ def position() -> Running:
 
 def lowest(value: ColumnOrName) -> Running:
     """The least value among the earlier rows, null for the first."""
-    return Running(as_column(value), F.min, F.least)
+    return Running(as_column(value), F.min)
 
 
 def highest(value: ColumnOrName) -> Running:
     """The greatest value among the earlier rows, null for the first."""
-    return Running(as_column(value), F.max, F.greatest)
+    return Running(as_column(value), F.max)
 
 
 def with_preceding(
@@ -62,31 +62,27 @@ def with_preceding(
         df = materialize(df.orderBy(*order_by).withColumn("_order", F.monotonically_increasing_id()))
         # These numbers come in dense runs, so one level of buckets leaves few enough subtotals.
         sections, key, level_bits = [], "_order", _LEVEL_BITS[:1]
-    slot = F.struct(
-        F.struct(*group_by or [F.lit(0)]).alias("group"),
-        *(F.col(name).alias(f"section{index}") for index, name in enumerate(sections)),
-        F.col(key).cast("long").alias("key"),
-    )
-    values = df.withColumns({name: spec.value for name, spec in running.items()})
-    return _accumulate(values, slot, running, level_bits).drop("_order")
-
-
-def _accumulate(rows: DataFrame, slot: Column, running: Mapping[str, Running], level_bits: Sequence[int]) -> DataFrame:
-    """Replace each running column's own value by the aggregate of those in earlier slots of the same group."""
-    bucket = f"_bucket{len(level_bits)}"
-    if level_bits:
-        rows = rows.withColumn(bucket, slot.withField("key", F.shiftright(slot["key"], level_bits[0])))
-        subtotals = rows.groupBy(bucket).agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
-        carried = _accumulate(subtotals, F.col(bucket), running, level_bits[1:])
-        rows = rows.join(carried.select(bucket, F.struct(*running).alias("_carried")), bucket, "left")
-        carry = {name: F.col("_carried")[name] for name in running}
-    else:
-        rows = rows.withColumn(bucket, slot["group"])
-        carry = {name: F.lit(None) for name in running}
-    earlier = Window.partitionBy(bucket).orderBy(slot).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns(
-        {name: spec.combine(carry[name], spec.aggregate(name).over(earlier)) for name, spec in running.items()}
-    ).drop(bucket, "_carried")
+
+    def accumulate(rows: DataFrame, key: str, level: int) -> DataFrame:
+        """Replace each running column's own value by the aggregate of the earlier ones."""
+        if level == len(level_bits):
+            return over_earlier(rows, Window.partitionBy(*group_by).orderBy(*sections, key))
+        bucket = f"_bucket{level}"
+        cell = [*group_by, *sections, bucket]
+        rows = rows.withColumn(bucket, F.shiftright(F.col(key).cast("long"), level_bits[level]))
+        subtotals = rows.groupBy(cell).agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
+        # All that precedes a bucket enters its window as one extra row, sorted to the front.
+        carried = accumulate(subtotals, bucket, level + 1).withColumn("_own", F.lit(False))
+        both = rows.withColumn("_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+        return over_earlier(both, Window.partitionBy(cell).orderBy("_own", key)).where("_own").drop(bucket, "_own")
+
+    def over_earlier(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns(
+            {name: F.ifnull(spec.aggregate(name).over(earlier), F.lit(spec.initial)) for name, spec in running.items()}
+        )
+
+    return accumulate(df.withColumns({name: spec.value for name, spec in running.items()}), key, 0).drop("_order")
 
 
 def with_place(df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "place") -> DataFrame:
@@ -100,6 +96,8 @@ def head_rows(scan: DataFrame, n: int, order_by: Sequence[str], max_candidates:
     Each partition hands its own first ``n`` to one task. Where that would be too many, a first pass finds the
     ``n`` partitions that start lowest. The last of those starts bounds the answer, and the scan skips all beyond it.
     """
+    if not order_by:
+        raise ValueError("rows have no order of their own; name the columns to order by")
     if scan.rdd.getNumPartitions() * n > max_candidates:
         key = F.col(order_by[0])
         starts = scan.select(F.spark_partition_id().alias("part"), key).groupBy("part").agg(F.min(key).alias("start"))

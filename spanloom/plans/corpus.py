@@ -65,7 +65,7 @@ def incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = output_folder(spark, out_dir, "incremental_merge")
     merged = save_table(merge.merge_shards(base, shards), out_dir, "merged")
     log.info("merged: %s", save_table(merge.merge_counts(base, shards), out_dir, "counts").first().asDict())
-    save_table(value_distribution(merged.select(F.col("other").alias("source")), "source"), out_dir, "sources")
+    save_table(merged.groupBy(F.col("other").alias("source")).agg(F.count("*").alias("n")), out_dir, "sources")
     return merged
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spanloom.formats import SMALL_TRAIN_SPLIT, SPLITS, TRAIN
 from spanloom.operators import entities
-from spanloom.operators.ordering import head_rows, top_rows
+from spanloom.operators.ordering import top_rows
 from spanloom.operators.profiles import split_summary
 from spanloom.operators.records import RECORD_FIELDS, dataset_and_quarantine, repair_counts
 from spanloom.plans import inputs
@@ -32,7 +32,7 @@ def report_split_sizes(dataset: DataFrame, out_dir: str) -> None:
 
 def _export_sample(train: DataFrame, out_dir: str) -> str:
     path = storage.join(out_dir, "sample")
-    export_jsonl(head_rows(train, SAMPLE_RECORDS, ["row_id"]), path, RECORD_FIELDS)
+    export_jsonl(train, path, ["row_id"], SAMPLE_RECORDS, RECORD_FIELDS)
     return path
 
 

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.formats import TRAIN
 from spanloom.functions.markup import mentions
+from spanloom.models.predictors import Predictor, digit_tagger
 from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators import comparison, diagnostics, scoring
 from spanloom.operators.answers import ANSWER_KEY, latest_answers
 from spanloom.operators.distribution import join_lookup, spread
-from spanloom.operators.entities import absent_share, explode_mentions, locate_entities
+from spanloom.operators.entities import absent_share, explode_mentions, locate_entities, parse_entities
 from spanloom.operators.inference import distinct_completions, with_answers
 from spanloom.operators.runs import best_losses, current_lines
 from spanloom.plans import inputs
+from spanloom.plans.inference import batch_inference
 from spanloom.sources import storage
 from spanloom.sources.corpus import load
 from spanloom.sources.files import escape_folder_names, export_csv, read_csv, save_table, unescape_folder_names
 from spanloom.sources.workspace import output_folder
 
 
-def model_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Every model's counting answer to every test passage of a data folder, matched with the gold entities."""
-    return scoring.match_models(spread(load(spark, folder, "eval_samples")), load(spark, folder, "predictions"))
+def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model's counting answer to every test passage, matched with the gold entities."""
+    return scoring.match_models(spread(load(spark, data_dir, "eval_samples")), load(spark, data_dir, "predictions"))
 
 
 def _answer_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +39,7 @@ def _answer_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every model on every test passage and save each model's ten-column table under ``scores`` as CSV."""
-    scores = scoring.score_samples(model_matches(spark, data_dir), keep=["model"])
+    scores = scoring.score_samples(_matches(spark, data_dir), keep=["model"])
     path = storage.join(output_folder(spark, out_dir, "strict_evaluation"), "scores")
     export_csv(escape_folder_names(scores, "model"), path, partition_by=["model"])
     return unescape_folder_names(read_csv(spark, path, scores.schema), "model").select(scores.columns)
@@ -43,48 +47,48 @@ def strict_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def match_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show entity by entity how predictions pair with gold: exact, partial, false positive or false negative."""
-    return scoring.entity_pairs(model_matches(spark, data_dir), ANSWER_KEY)
+    return scoring.entity_pairs(_matches(spark, data_dir), ANSWER_KEY)
 
 
 def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model its totals and its micro and macro precision, recall and F1. Unanswered samples count."""
-    return scoring.score_corpus(model_matches(spark, data_dir), ["model"])
+    return scoring.score_corpus(_matches(spark, data_dir), ["model"])
 
 
 def scores_by_entity_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each model's strict precision, recall and F1 down by entity type."""
-    return diagnostics.scores_by_type(model_matches(spark, data_dir))
+    return diagnostics.scores_by_type(_matches(spark, data_dir))
 
 
 def scores_by_domain_and_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the domains and passage lengths on which each model is weak, with and without credit for partial matches."""
-    return diagnostics.scores_by_length(model_matches(spark, data_dir), ["model", "domain"])
+    return diagnostics.scores_by_length(_matches(spark, data_dir), ["model", "domain"])
 
 
 def type_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which entity types each model mistakes for which when it gets the text right."""
-    return diagnostics.type_confusion(model_matches(spark, data_dir))
+    return diagnostics.type_confusion(_matches(spark, data_dir))
 
 
 def top_entity_errors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """List the 20 entities that each model most often misses, and the 20 that it most often reports wrongly."""
-    return diagnostics.top_errors(model_matches(spark, data_dir), k)
+    return diagnostics.top_errors(_matches(spark, data_dir), k)
 
 
 def seen_unseen_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell memorizing from generalizing: recall on entities that the training labels hold, and on the others."""
     trained_on = explode_mentions(inputs.task_rows(spark, data_dir, TRAIN)).where(F.col("entity") != "")
-    return diagnostics.recall_by_exposure(model_matches(spark, data_dir), trained_on)
+    return diagnostics.recall_by_exposure(_matches(spark, data_dir), trained_on)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every two models sample by sample: how often each has the higher F1, and how often they tie."""
-    return comparison.head_to_head(model_matches(spark, data_dir))
+    return comparison.head_to_head(_matches(spark, data_dir))
 
 
 def f1_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% bootstrap interval around each model's strict F1, to tell real gains from noise."""
-    return comparison.bootstrap_f1(model_matches(spark, data_dir))
+    return comparison.bootstrap_f1(_matches(spark, data_dir))
 
 
 def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +121,22 @@ def evaluate_completions(
     scores = matches.select("completion_id", *ANSWER_KEY, *scoring.MATCH_COUNTS, *scoring.ERROR_COUNTS)
     saved = save_table(scores, output_folder(spark, out_dir, "evaluate_completions"), "scores")
     return scoring.sum_matches(saved, ["model"], count_as="n_completions")
+
+
+def evaluate_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    make_predictor: Callable[[], Predictor] = digit_tagger,
+    tokenizer: Tokenizer | None = None,
+) -> DataFrame:
+    """Check a freshly tuned model in one go: run it over the test passages, score its answers and give the totals.
+
+    What it says is saved as ``answers``, as by ``batch_inference``, and its ten-column table as ``scores`` in CSV.
+    """
+    out_dir = output_folder(spark, out_dir, "evaluate_model")
+    answers = batch_inference(spark, data_dir, out_dir, make_predictor, tokenizer)
+    matches = scoring.match_entities(load(spark, data_dir, "eval_samples"), parse_entities(answers, "answer"))
+    scores, path = scoring.score_samples(matches, "text"), storage.join(out_dir, "scores")
+    export_csv(scores, path)
+    return scoring.score_corpus(read_csv(spark, path, scores.schema)).fillna(0)

@@ -64,7 +64,7 @@ def export_jsonl(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Export all instruction records to ``records`` as JSON lines, for trainers that don't read Parquet."""
     dataset = inputs.records(spark, data_dir)
     path = storage.join(output_folder(spark, out_dir, "export_jsonl"), "records")
-    files.export_jsonl(dataset, path, RECORDS.names)
+    files.export_jsonl(dataset, path, columns=RECORDS.names)
     return files.read_jsonl(spark, path, RECORDS)
 
 

@@ -6,15 +6,20 @@ import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spanloom.formats import TRAIN, VALIDATION
 from spanloom.schemas import OPTIONAL_COLUMNS, TABLES, require_columns
 from spanloom.sources import storage
 
 Paths = str | os.PathLike | Sequence[str]
 
+# A publisher's shard is named like train-00003-of-00040-<hash>.parquet: its split, its number and the shard count.
+_SHARD_NAME = r"^([a-z]+)-(\d{1,6})-of-\d+"
+_FILE_SPLITS = {"train": TRAIN, "valid": VALIDATION, "validation": VALIDATION, "test": "test"}
+
 
 def _as_list(paths: Paths) -> list[str]:
     return [str(paths)] if isinstance(paths, (str, os.PathLike)) else [str(path) for path in paths]
@@ -67,11 +72,6 @@ def _scan(spark: SparkSession, paths: list[str], merge_schemas: bool) -> DataFra
         raise
 
 
-def with_shard_file(shards: DataFrame) -> DataFrame:
-    """Add the name of the file that each row of a scan comes from, and the row's place in that file."""
-    return shards.withColumns({"shard_file": F.col("_metadata.file_name"), "shard_row": F.col("_metadata.row_index")})
-
-
 def list_shards(spark: SparkSession, paths: Paths) -> DataFrame:
     """``shard_file``, ``size_bytes`` and ``arrived_at`` of every data file under the paths. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_as_list(paths))
@@ -82,12 +82,54 @@ def list_shards(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
+def _from_file_name() -> dict[str, Column]:
+    """A ``shard_file``'s split and the id of its first row; both are null if the name doesn't tell."""
+    prefix, number = (F.regexp_extract("shard_file", _SHARD_NAME, group) for group in (1, 2))
+    kind = F.nullif(F.array_position(F.lit(list(_FILE_SPLITS)), prefix), F.lit(0)) - 1
+    split = F.get(F.lit(list(_FILE_SPLITS.values())), kind.cast("int"))
+    return {"split": split, "first_row_id": (kind * 10**6 + number.try_cast("long")) * 10**10}
+
+
+def read_published_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shards as a publisher ships them, as ``corpus_rows``: split, file and row id come from where each row lies.
+
+    Ids follow the shard numbers and then the rows, and stay the same when more shards arrive. Nothing is copied.
+    """
+    listing = list_shards(spark, folder).withColumns(_from_file_name())
+    by_place = listing.groupBy("first_row_id").agg(F.count("*").alias("n"), F.min("shard_file").alias("name"))
+    if unplaced := by_place.where(F.col("first_row_id").isNull() | (F.col("n") > 1)).first():
+        raise ValueError(f"{unplaced.name} needs a name like train-00003-of-00040.parquet, with a number of its own")
+    placed = ("row_id", "split", "shard_file")
+    stored = StructType([field for field in TABLES["corpus_rows"] if field.name not in placed])
+    return (
+        read_corpus(spark, folder, stored, required=[name for name in _required("corpus_rows") if name not in placed])
+        .withColumns({"shard_file": F.col("_metadata.file_name"), "row_id": F.col("_metadata.row_index")})
+        .withColumns(_from_file_name())
+        .withColumn("row_id", F.col("first_row_id") + F.col("row_id"))
+        .select(TABLES["corpus_rows"].names)
+    )
+
+
 def table_path(data_dir: str, name: str) -> str:
     return storage.join(data_dir, f"{name}.parquet")
 
 
+def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table comes from. A folder ``shards`` stands in for an absent ``corpus_rows`` or ``shard_files``."""
+    own, shards = table_path(data_dir, name), storage.join(data_dir, "shards")
+    derivable = name in ("corpus_rows", "shard_files")
+    return shards if derivable and not storage.exists(spark, own) and storage.exists(spark, shards) else own
+
+
+def _required(name: str) -> list[str]:
+    return [column for column in TABLES[name].names if column not in OPTIONAL_COLUMNS.get(name, ())]
+
+
 def load(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet`` (a file or a folder of shards) with its declared schema."""
-    schema = TABLES[name]
-    required = [column for column in schema.names if column not in OPTIONAL_COLUMNS.get(name, ())]
-    return read_corpus(spark, table_path(data_dir, name), schema, missing_ok, required)
+    """The table ``<data_dir>/<name>.parquet`` (a file or a folder of files) with its declared schema."""
+    path = source_path(spark, data_dir, name)
+    if path == table_path(data_dir, name):
+        return read_corpus(spark, path, TABLES[name], missing_ok, _required(name))
+    if name == "corpus_rows":
+        return read_published_shards(spark, path)
+    return list_shards(spark, path).withColumns(_from_file_name()).select(TABLES[name].names)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom.formats import SPLITS
+from spanloom.operators.ordering import head_rows
 from spanloom.sources import storage
 
 # By default Spark trims values, reads backslash and NUL as escapes and guesses the line ending; all that alters text.
@@ -69,8 +70,18 @@ def read_splits(
     return {name: dataset.where(F.col("split") == name) for name in names}
 
 
-def export_jsonl(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
-    """Write UTF-8 JSON lines with non-ASCII text unescaped and null fields kept. Sorted input stays in order."""
+def export_jsonl(
+    df: DataFrame,
+    path: str,
+    order_by: Sequence[str] = (),
+    limit: int | None = None,
+    columns: Sequence[str] | None = None,
+) -> None:
+    """Write all rows, or the first ``limit``, as UTF-8 JSON lines with non-ASCII unescaped and null fields kept."""
+    if limit is not None:
+        df = head_rows(df, limit, order_by)
+    elif order_by:
+        df = df.orderBy(*order_by)
     replacing(df.select(*(columns or df.columns)), path).json(str(path), ignoreNullFields=False)
 
 

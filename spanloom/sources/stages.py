@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom.sources import storage
-from spanloom.sources.corpus import list_shards, table_path
+from spanloom.sources.corpus import list_shards, source_path
 from spanloom.sources.files import write_corpus
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ def digest(*parts: object) -> str:
 
 def tables_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Changes whenever a file of these tables is added, removed, resized or written again."""
-    paths = [table_path(data_dir, name) for name in names]
+    paths = [source_path(spark, data_dir, name) for name in names]
     files = list_shards(spark, [path for path in paths if storage.exists(spark, path)])
     return digest(*files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
 

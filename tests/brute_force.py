@@ -220,6 +220,24 @@ class Expected:
             answer = row.pop("response").rpartition("assistant")[2].strip()
             yield {**row, "answer": answer}
 
+    def evaluate_model(self):
+        answers = {row["sample_id"]: row["answer"] for row in self.batch_inference()}
+        counts = [match_counts(gold_of(sample), mentions(answers[sample["sample_id"]])) for sample in self.samples]
+        sums = {name: sum(own[name] for own in counts) for name in match_counts([], [])}
+        paired = sums["exact_matches"] + sums["partial_matches"]
+
+        def ratios(own):
+            n_gold, n_pred, exact, _ = own.values()
+            shares = exact / max(n_pred, 1), exact / max(n_gold, 1), 2 * exact / max(n_gold + n_pred, 1)
+            return dict(zip(["precision", "recall", "f1"], shares))
+
+        yield {
+            **{"n_samples": len(counts), **sums},
+            **{"false_positives": sums["pred_entities"] - paired, "false_negatives": sums["true_entities"] - paired},
+            **{f"micro_{name}": value for name, value in ratios(sums).items()},
+            **{f"macro_{name}": sum(ratios(c)[name] for c in counts) / max(len(counts), 1) for name in ratios(sums)},
+        }
+
     def detokenize_completions(self):
         for row in self.completions:
             ids, echoed = row["output_ids"], max(row["prompt_tokens"], 0)

@@ -65,11 +65,14 @@ def test_a_hot_key_is_spread_over_the_tasks(unfriendly_spark, hot_key):
     assert largest_share(salted_join(rows, lookup, "key", "id", "left", rows_per_lane=100)) < 0.5
 
 
-def test_only_a_lookup_that_measures_small_is_broadcast(spark):
-    wide = spark.range(10).selectExpr("id AS key", "repeat('x', 1000) AS value")
-    assert fits_broadcast(wide, 20_000)
-    assert not fits_broadcast(wide, 5_000)
-    assert "SortMergeJoin" not in plan_of(join_lookup(spark.range(9).selectExpr("id", "id AS key"), wide, "key", "id"))
+@pytest.mark.parametrize(("limit", "small"), [(20_000, True), (5_000, False)])
+def test_only_a_lookup_that_measures_small_is_broadcast(spark, limit, small):
+    session = spark.newSession()
+    session.conf.set("spark.spanloom.maxBroadcastBytes", limit)
+    wide = session.range(10).selectExpr("id AS key", "repeat('x', 1000) AS value")
+    joined = join_lookup(session.range(9).selectExpr("id", "id AS key"), wide, "key", "id")
+    assert fits_broadcast(wide) == small
+    assert ("SortMergeJoin" not in plan_of(joined)) == small
 
 
 @pytest.mark.parametrize("inline_limit", [2, 100])

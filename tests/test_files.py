@@ -9,12 +9,11 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from spanloom.operators.profiles import shard_inventory
 from spanloom.operators.scoring import SCORE_COLUMNS
 from spanloom.plans import corpus, dataset, evaluation, profiles, refresh, sequences
 from spanloom.schemas import MissingColumnsError
 from spanloom.sources import files
-from spanloom.sources.corpus import list_shards, load, read_corpus, with_shard_file
+from spanloom.sources.corpus import load
 from spanloom.sources.workspace import materialize, shared_root
 from tests.helpers import arrow_table, as_tuples, corpus_row, read_rows, write_tables
 
@@ -63,14 +62,31 @@ def test_a_sink_replaces_an_earlier_table_but_no_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
-def test_shards_are_inventoried_straight_from_their_files(spark, tmp_path):
-    shards = {"a.parquet": [corpus_row(1), corpus_row(2, task_name_in_eng="other")], "b.parquet": []}
-    for name, rows in shards.items():
-        pq.write_table(arrow_table("corpus_rows", rows).drop_columns("shard_file"), tmp_path / name)
-    rows = with_shard_file(read_corpus(spark, tmp_path / "*.parquet"))
-    inventory = shard_inventory(rows, list_shards(spark, tmp_path))
-    sizes = [(tmp_path / name).stat().st_size for name in shards]
-    assert as_tuples(inventory) == [("a.parquet", True, sizes[0], 2, 1), ("b.parquet", True, sizes[1], 0, 0)]
+def publish(data_dir, name, rows):
+    path = data_dir / "shards" / name
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(arrow_table("corpus_rows", rows).drop_columns(["row_id", "split", "shard_file"]), path)
+    return name, True, path.stat().st_size
+
+
+def test_jobs_run_straight_on_published_shards(spark, tmp_path):
+    late = publish(tmp_path, "train-00010-of-00011-aa.parquet", [corpus_row(0, input="third")])
+    early = publish(tmp_path, "train-00002-of-00011.parquet", [corpus_row(0, input=t) for t in ("first", "second")])
+    valid = publish(tmp_path, "valid-00002-of-00004-bb.parquet", [corpus_row(0), corpus_row(0, task_name_in_eng="x")])
+    empty = publish(tmp_path, "valid-00003-of-00004-cc.parquet", [])
+    assert [row[2] for row in as_tuples(dataset.sample_records_jsonl(spark, tmp_path))] == ["first", "second", "third"]
+    assert as_tuples(profiles.split_summary(spark, tmp_path).select("split", "n")) == [("train", 3), ("validation", 1)]
+    inventory = as_tuples(profiles.shard_inventory(spark, tmp_path))
+    assert inventory == [(*early, 2, 2), (*late, 1, 1), (*valid, 2, 1), (*empty, 0, 0)]
+    assert load(spark, tmp_path, "corpus_rows").select("row_id").distinct().count() == 5
+
+
+@pytest.mark.parametrize("name", ["extra.parquet", "train-00001-of-00002-again.parquet"])
+def test_a_shard_without_a_place_of_its_own_is_refused(spark, tmp_path, name):
+    publish(tmp_path, "train-00001-of-00002-first.parquet", [])
+    publish(tmp_path, name, [])
+    with pytest.raises(ValueError, match=name):
+        load(spark, tmp_path, "corpus_rows")
 
 
 def test_an_optional_column_reads_as_null(spark, tmp_path):
