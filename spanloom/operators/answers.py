@@ -13,7 +13,7 @@ ANSWER_KEY = ["model", "sample_id"]
 ATTEMPT_ORDER = ["predicted_at", "prediction_id"]
 
 # Inference sweeps the samples in order, so keeping neighbouring ids together leaves most of a stored table untouched.
-ANSWER_CLUSTERS = ["shiftright(sample_id, 12)"]
+SAMPLE_RANGE = "shiftright(sample_id, 12)"
 
 
 def latest_answers(attempts: DataFrame) -> DataFrame:

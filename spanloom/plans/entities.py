@@ -7,26 +7,31 @@ from pyspark.sql import functions as F
 
 from spanloom.formats import TRAIN
 from spanloom.operators import entities
+from spanloom.operators.distribution import spread
 from spanloom.plans import inputs
 
 
+def _labelled(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+    return spread(inputs.task_rows(spark, data_dir, *splits)).withColumnRenamed("other", "source")
+
+
 def _mentions(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
-    return entities.explode_mentions(inputs.task_rows(spark, data_dir, *splits).withColumnRenamed("other", "source"))
+    return entities.explode_mentions(_labelled(spark, data_dir, *splits))
 
 
 def parse_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the inline markup of all labelled passages into a table of typed mentions."""
-    return _mentions(spark, data_dir).select("row_id", "pos", "type", "entity")
+    return entities.explode_mentions(inputs.task_rows(spark, data_dir)).select("row_id", "pos", "type", "entity")
 
 
 def markup_defect_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sources whose labels have broken marks, unknown types, or entities that their passage lacks."""
-    return entities.markup_defects(inputs.task_rows(spark, data_dir).withColumnRenamed("other", "source"), ["source"])
+    return entities.markup_defects(_labelled(spark, data_dir), ["source"])
 
 
 def entity_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every training entity with its frequency and usual type, which exposes those labelled inconsistently."""
-    return entities.entity_catalog(inputs.task_rows(spark, data_dir, TRAIN))
+    return entities.entity_catalog(_labelled(spark, data_dir, TRAIN))
 
 
 def top_entities_per_type(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -60,7 +60,7 @@ def upsert_predictions(
     columns = [*answers.ANSWER_KEY, "prediction_id", "predicted", "predicted_at"]
     attempts = load(spark, data_dir, "predictions").select(columns)
     path = storage.join(output_folder(spark, out_dir, "upsert_predictions"), "current_answers")
-    table = VersionedTable.create_if_absent(spark, path, attempts.schema, answers.ANSWER_CLUSTERS)
+    table = VersionedTable.create_if_absent(spark, path, attempts.schema, [answers.SAMPLE_RANGE])
     for batch in cut_into_deliveries(attempts, fresh_folder(spark, "batches"), batches):
         table.update(spark.read.schema(attempts.schema).parquet(batch), answers.merge_answers)
     return table.read()

@@ -97,9 +97,9 @@ def finetune_adapter(
     )
     tokens = stages.table("tokens", chat_tokens(records, tokenizer, "row_id", "split"))
     blocks = pack_sequences(tokens, ["row_id"], tokenizer.end_id, group_by=["split"])
-    examples = stages.depending_on(settings.steps_per_epoch).table(
-        "examples", adapter_examples(blocks, settings.steps_per_epoch), ["split", "batch"]
-    )
+    # Dealt out once, so that at every step each core has a file of that step's batch.
+    examples = adapter_examples(blocks, settings.steps_per_epoch).repartition(spark.sparkContext.defaultParallelism)
+    examples = stages.depending_on(settings.steps_per_epoch).table("examples", examples, ["split", "batch"])
     adapter = LowRankAdapter(examples, [*tokenizer.known_ids(), tokenizer.end_id], settings)
     losses = descent.train(adapter, stages.depending_on(settings), settings.epochs)
     step = (F.col("epoch") * settings.steps_per_epoch).cast("long")

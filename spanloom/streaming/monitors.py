@@ -12,8 +12,8 @@ from spanloom.formats import END_ID, ENTITY_TASK
 from spanloom.functions.completions import CUT, FAILED, new_ids, outcome
 from spanloom.functions.markup import is_marked, marks, mentions
 from spanloom.functions.records import is_task
-from spanloom.operators.answers import ANSWER_CLUSTERS, ANSWER_KEY, ATTEMPT_ORDER, latest_answers, merge_answers
-from spanloom.operators.distribution import join_lookup
+from spanloom.functions.scores import f1
+from spanloom.operators.answers import ANSWER_KEY, ATTEMPT_ORDER, SAMPLE_RANGE, latest_answers, merge_answers
 from spanloom.operators.runs import current_lines, run_states
 from spanloom.operators.scoring import MATCH_COUNTS, sum_matches, with_matches
 from spanloom.sources import storage
@@ -44,6 +44,15 @@ def _replace_by(*keys: str) -> Merge:
     return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
 
 
+def _recomputed(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The merge for a summary that is bucketed like its source: changes made from whole buckets replace them."""
+    return changes
+
+
+def _summed(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return df.groupBy(*by).agg(*(F.sum(name).alias(name) for name in columns))
+
+
 def _for_each_batch(
     rows: DataFrame, mode: str, publish: Callable[[DataFrame], object], out_dir: str, every: str | None
 ) -> StreamingQuery:
@@ -80,8 +89,7 @@ def monitor_losses(logs: DataFrame, out_dir: str, every: str | None = None) -> S
 
     def publish(batch: DataFrame) -> None:
         touched = lines.update(current_lines(batch), lambda stored, new: current_lines(stored.unionByName(new)))
-        # Both tables are bucketed alike, so the new states cover every run of the buckets that they replace.
-        states.update(run_states(touched), lambda stored, new: new)
+        states.update(run_states(touched), _recomputed)
 
     return _for_each_batch(logs, "append", publish, out_dir, every)
 
@@ -89,21 +97,30 @@ def monitor_losses(logs: DataFrame, out_dir: str, every: str | None = None) -> S
 def score_answers(attempts: DataFrame, samples: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each model's strict F1 over the samples that it has attempted.
 
-    An answer is matched once, on arrival, and only its counts are stored. A later attempt replaces those counts.
+    An answer is matched once, on arrival, and only its counts are stored; a later attempt replaces them. Sums are
+    kept per range of samples, so a batch adds up again only the ranges that it touches.
     """
     gold = samples.select("sample_id", "entities")
 
-    def score(answers: DataFrame) -> DataFrame:
-        matches = with_matches(answers.withColumn("predicted", mentions("predicted")), "entities", "predicted")
-        return matches.select(*ANSWER_KEY, *ATTEMPT_ORDER, *MATCH_COUNTS)
+    def score(batch: DataFrame) -> DataFrame:
+        # Reduced first, a sample joins at most one answer per model.
+        answers = latest_answers(batch).withColumn("predicted", mentions("predicted")).join(gold, "sample_id")
+        return with_matches(answers, "entities", "predicted").select(*ANSWER_KEY, *ATTEMPT_ORDER, *MATCH_COUNTS)
+
+    def by_range(some_scores: DataFrame) -> DataFrame:
+        return sum_matches(some_scores.withColumn("id_range", F.expr(SAMPLE_RANGE)), ["model", "id_range"])
+
+    def by_model(some_ranges: DataFrame) -> DataFrame:
+        return _summed(some_ranges, ["model"], ["n_samples", *MATCH_COUNTS]).withColumn("micro_f1", f1())
 
-    no_scores = score(_no_rows(attempts).join(gold, "sample_id"))
-    scores = _table(no_scores, out_dir, "scores", ANSWER_CLUSTERS)
-    totals = _table(sum_matches(no_scores, ["model"]), out_dir)
+    no_scores = score(_no_rows(attempts))
+    scores = _table(no_scores, out_dir, "scores", [SAMPLE_RANGE])
+    ranges = _table(by_range(no_scores), out_dir, "ranges", ["id_range"])
+    totals = _table(by_model(by_range(no_scores)), out_dir)
 
     def publish(batch: DataFrame) -> None:
-        scores.update(score(join_lookup(latest_answers(batch), gold, "sample_id", salt_by="model")), merge_answers)
-        totals.overwrite(sum_matches(scores.read(), ["model"]))
+        ranges.update(by_range(scores.update(score(batch), merge_answers)), _recomputed)
+        totals.overwrite(by_model(ranges.read()))
 
     return _for_each_batch(attempts, "append", publish, out_dir, every)
 
@@ -157,16 +174,15 @@ def monitor_completions(
     growing; a ``max_lateness`` such as ``"7 days"`` frees the hours older than that and ignores rows for them.
     """
     changed_cells = _request_cells(completions, end_id, max_lateness)
-    figures = ("n_requests", "n_failed", "n_cut", "n_new_tokens")
 
     def by_hour(some_cells: DataFrame) -> DataFrame:
-        return some_cells.groupBy("model", "hour_start").agg(*(F.sum(name).alias(name) for name in figures))
+        return _summed(some_cells, ["model", "hour_start"], ["n_requests", "n_failed", "n_cut", "n_new_tokens"])
 
     cells = _table(changed_cells, out_dir, "cells", _DAY_CLUSTERS)
     hours = _table(by_hour(_no_rows(changed_cells)), out_dir, cluster_by=_DAY_CLUSTERS)
 
     def publish(batch: DataFrame) -> None:
         touched = cells.update(batch, _replace_by("model", "hour_start", "id_range"))
-        hours.update(by_hour(touched), lambda stored, new: new)
+        hours.update(by_hour(touched), _recomputed)
 
     return _for_each_batch(changed_cells, "update", publish, out_dir, every)

@@ -10,6 +10,13 @@ from spanloom.session import build_session
 from tests import awkward
 from tests.helpers import write_tables
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # Thousands of tiny queries finish before the JVM's optimizing compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 # Under these settings every join takes its path for large tables, and clocks change within the data's weeks.
 UNFRIENDLY_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -23,7 +30,7 @@ UNFRIENDLY_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -8,10 +8,15 @@ from spanloom.plans.catalog import jobs
 from tests.helpers import plan_of
 
 
-@pytest.fixture
-def plan(unfriendly_spark, folders):
-    """A job's plan as it is for large tables, where nothing is small enough to broadcast by itself."""
-    return lambda job: plan_of(jobs()[job](unfriendly_spark, folders["small"]))
+@pytest.fixture(scope="module")
+def plan(spark, folders):
+    """A job's plan as it is for large tables: scans have many partitions, and no side is small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.spanloom.maxBroadcastBytes", "0")
+    session.conf.set("spark.sql.files.maxPartitionNum", 2 * spark.sparkContext.defaultParallelism)
+    return lambda job: plan_of(jobs()[job](session, folders["small"]))
 
 
 def count_nodes(plan_text, name):

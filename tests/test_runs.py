@@ -8,11 +8,14 @@ from spanloom.operators import runs
 from tests.helpers import as_tuples, table
 
 # The run's log: epoch and training loss every 20 steps, and validation loss every 100.
-EPOCHS = "0.24 0.47 0.71 0.94 1.18 1.41 1.65 1.88 2.12 2.35 2.59 2.82 3.06 3.29 3.53 3.77 4.00 4.24 4.47 4.71 4.94"
-TRAIN_LOSSES = (
-    "0.9188 0.7053 0.6320 0.6538 0.5569 0.5291 0.5298 0.5377 0.4556 0.4088 0.3662 "
-    "0.3762 0.3404 0.2460 0.2658 0.2553 0.2495 0.2033 0.1796 0.1761 0.1713"
-)
+EPOCHS = [
+    0.24, 0.47, 0.71, 0.94, 1.18, 1.41, 1.65, 1.88, 2.12, 2.35, 2.59,
+    2.82, 3.06, 3.29, 3.53, 3.77, 4.00, 4.24, 4.47, 4.71, 4.94,
+]
+TRAIN_LOSSES = [
+    0.9188, 0.7053, 0.6320, 0.6538, 0.5569, 0.5291, 0.5298, 0.5377, 0.4556, 0.4088, 0.3662,
+    0.3762, 0.3404, 0.2460, 0.2658, 0.2553, 0.2495, 0.2033, 0.1796, 0.1761, 0.1713,
+]
 EVAL_LOSSES = {100: 1.0873, 200: 1.1693, 300: 1.2619, 400: 1.3314}
 START = datetime(2026, 1, 1)
 
@@ -28,9 +31,8 @@ def lines_of(spark, rows):
 
 @pytest.fixture(scope="module")
 def lines(spark):
-    points = zip(range(20, 440, 20), EPOCHS.split(), TRAIN_LOSSES.split(), strict=True)
-    log = [line(step, float(loss), EVAL_LOSSES.get(step), float(epoch)) for step, epoch, loss in points]
-    return lines_of(spark, log)
+    points = zip(range(20, 440, 20), EPOCHS, TRAIN_LOSSES, strict=True)
+    return lines_of(spark, [line(step, loss, EVAL_LOSSES.get(step), epoch) for step, epoch, loss in points])
 
 
 def test_summary_and_lowest_point(lines):
