@@ -162,4 +162,5 @@ def with_tags(df: DataFrame, model: DataFrame, text: str = "text", name: str = "
         tagged = pa.concat_arrays([tag(texts[chunk]) for chunk in in_chunks(texts, 1 << 18)])
         return tagged.take(pc.sort_indices(by_length))
 
-    return df.withColumn(name, tag_entities(text))
+    # Otherwise Spark tags twice when the result is exploded: once more, ahead of any shuffle, to drop empty lists.
+    return df.withColumn(name, tag_entities.asNondeterministic()(text))

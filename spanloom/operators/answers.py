@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,6 @@ from spanloom.operators.distribution import with_each
 ANSWER_KEY = ["model", "sample_id"]
 ATTEMPT_ORDER = ["predicted_at", "prediction_id"]
 
-# Inference sweeps the samples in order, so keeping neighbouring ids together leaves most of a stored table untouched.
-SAMPLE_RANGE = "shiftright(sample_id, 12)"
-
 
 def latest_answers(attempts: DataFrame) -> DataFrame:
     """Each model's last attempt at each sample: the latest ``predicted_at``, then the highest ``prediction_id``.
@@ -26,9 +25,14 @@ def latest_answers(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy(ANSWER_KEY).agg(last).select(*ANSWER_KEY, "last.*").select(attempts.columns)
 
 
-def merge_answers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Apply new attempts to stored ones. The order of batches doesn't matter, and neither does applying one twice."""
-    return latest_answers(stored.unionByName(incoming))
+def in_time_windows(attempts: DataFrame, windows: int) -> list[DataFrame]:
+    """Cut the attempts into equally long periods. Each scans only the files of its own, if they are stored by time."""
+    time = F.col("predicted_at")
+    starts = [F.min(time) + (F.max(time) - F.min(time)) / windows * index for index in range(windows)]
+    # As text, a time without a zone makes the round trip whatever the session's zone is.
+    found = attempts.agg(*(start.cast("string") for start in starts)).first()
+    begun = [time >= F.lit(start).cast("timestamp_ntz") for start in found]
+    return [attempts.where(this & ~following) for this, following in pairwise([*begun, F.lit(False)])]
 
 
 def unanswered(samples: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -50,7 +50,18 @@ def merge_counts(existing: DataFrame, shards: DataFrame, task: str = ENTITY_TASK
     return counts.withColumn("n_merged", F.col("n_existing") + F.col("n_selected"))
 
 
-def replace_shards(stored: DataFrame, files: DataFrame, delivered: DataFrame, task: str = ENTITY_TASK) -> DataFrame:
-    """Swap the stored rows of each distinct ``shard_file`` in ``files`` for the delivered rows of the task."""
-    untouched = join_lookup(stored, files, "shard_file", salt_by="row_id", how="left_anti")
-    return untouched.unionByName(with_origin(filter_task(delivered, task), SHARD).select(stored.columns))
+def as_delivery(shards: DataFrame, number: int, task: str = ENTITY_TASK) -> DataFrame:
+    """The shards' rows of the task under a ``delivery`` number, and a receipt for each file: a row without origin.
+
+    Through its receipt, a file replaces its earlier rows even if it no longer has any of the task.
+    """
+    receipts = shards.select("shard_file").distinct()
+    rows = with_origin(filter_task(shards, task), SHARD).unionByName(receipts, allowMissingColumns=True)
+    return rows.withColumn("delivery", F.lit(number).cast("long"))
+
+
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Drop the rows and receipts of every file that was delivered again later."""
+    receipts = deliveries.where(F.col("origin").isNull()).groupBy("shard_file").agg(F.max("delivery").alias("_latest"))
+    joined = join_lookup(deliveries, receipts, "shard_file", salt_by="row_id", how="left")
+    return joined.where(F.col("delivery") >= F.zeroifnull("_latest")).select(deliveries.columns)

@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.formats import SAVE_STEPS
@@ -18,6 +18,8 @@ from spanloom.operators.ordering import highest, lowest, position, with_precedin
 
 MAX_EPOCH = 1_000_000
 
+_STRETCH_BITS = 16
+
 
 def current_lines(log: DataFrame) -> DataFrame:
     """The latest line of each run and step, since a resumed run logs steps again. Diverged losses become null."""
@@ -129,17 +131,29 @@ def overfitting(lines: DataFrame) -> DataFrame:
 
 
 def run_states(lines: DataFrame) -> DataFrame:
-    """Where each run stands: its last step and loss, its best evaluation and the number of evaluations since."""
-    best = _at_lowest("eval_loss", "idx")
-    evaluated = eval_checkpoints(lines).groupBy("run_id").agg(
-        best["step"].alias("best_step"),
-        best["loss"].alias("best_eval_loss"),
-        (F.max("idx") - best["idx"]).cast("long").alias("evals_since_best"),
+    """Where each run stands: its last step and loss, its best evaluation and the number of evaluations since.
+
+    A run is first reduced to one row for every stretch of 65,536 steps, so a very long one is shared among tasks.
+    """
+    stretches = lines.groupBy("run_id", F.shiftright("step", _STRETCH_BITS)).agg(
+        F.max("step").alias("last_step"),
+        F.max_by("train_loss", "step").alias("last_train_loss"),
+        _at_lowest("eval_loss").alias("best"),
+        F.collect_list(F.when(F.col("eval_loss").isNotNull(), F.col("step"))).alias("evaluated"),
     )
-    ends = lines.groupBy("run_id").agg(
-        F.max("step").alias("last_step"), F.max_by("train_loss", "step").alias("last_train_loss")
+    later = Window.partitionBy("run_id").orderBy(F.desc("last_step")).rowsBetween(Window.unboundedPreceding, -1)
+    within_stretch = F.array_size(F.filter("evaluated", lambda step: step > F.col("best.step")))
+    return (
+        stretches.withColumn("since", within_stretch + F.zeroifnull(F.sum(F.array_size("evaluated")).over(later)))
+        .groupBy("run_id")
+        .agg(
+            F.max("last_step").alias("last_step"),
+            F.max_by("last_train_loss", "last_step").alias("last_train_loss"),
+            F.min("best")["step"].alias("best_step"),
+            F.min("best")["loss"].alias("best_eval_loss"),
+            F.zeroifnull(F.min_by("since", "best")).alias("evals_since_best"),
+        )
     )
-    return ends.join(evaluated, "run_id", "left").fillna({"evals_since_best": 0})
 
 
 def best_losses(lines: DataFrame) -> DataFrame:

@@ -85,16 +85,15 @@ def merged_source_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_redelivered_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge by file into the stored ``training_table``, so that a shard that comes again replaces its earlier rows.
 
-    The table starts as the base on the first run. Later runs rewrite only the buckets of the delivered files.
+    The table starts as the base on the first run. A run writes only the delivered rows, and doesn't shuffle them.
     """
-    base = merge.with_origin(load(spark, data_dir, "base_rows", missing_ok=True), merge.BASE).select(
-        "origin", "row_id", "shard_file", *RAW_FIELDS, TASK_COLUMN, "other"
-    )
+    columns = ["origin", "row_id", "shard_file", *RAW_FIELDS, TASK_COLUMN, "other"]
+    base = merge.with_origin(load(spark, data_dir, "base_rows", missing_ok=True), merge.BASE)
+    base = base.select(*columns, F.lit(0).cast("long").alias("delivery"))
     delivered = inputs.corpus(spark, data_dir, TRAIN)
     path = storage.join(output_folder(spark, out_dir, "replace_redelivered_shards"), "training_table")
-    table = VersionedTable.create_if_absent(spark, path, base.schema, cluster_by=["shard_file"])
+    table = VersionedTable.create_if_absent(spark, path, base.schema, merge.latest_deliveries)
     if table.version() == 0:
         table.overwrite(base)
-    files = delivered.select("shard_file").distinct()
-    table.update(files, lambda stored, names: merge.replace_shards(stored, names, delivered))
-    return table.read()
+    table.update(merge.as_delivery(delivered, table.version()))
+    return table.read().where(F.col("origin").isNotNull()).select(columns)

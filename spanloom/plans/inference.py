@@ -17,8 +17,7 @@ from spanloom.sources import storage
 from spanloom.sources.corpus import load
 from spanloom.sources.files import escape_folder_names, save_table, unescape_folder_names
 from spanloom.sources.versioned import VersionedTable
-from spanloom.sources.workspace import fresh_folder, output_folder
-from spanloom.streaming.folders import DELIVERIES, cut_into_deliveries
+from spanloom.sources.workspace import output_folder
 
 
 def batch_inference(
@@ -50,19 +49,19 @@ def pending_inference(spark: SparkSession, data_dir: str, out_dir: str | None =
     return unescape_folder_names(saved, "model")
 
 
-def upsert_predictions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DELIVERIES
-) -> DataFrame:
+def upsert_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Apply the predictions, batch by batch, to ``current_answers``: one row per model and sample, the latest.
 
     Each batch commits on its own, so a stop loses one batch's work at most and the table stays readable throughout.
+    The order of batches doesn't matter, and neither does applying one twice.
     """
     columns = [*answers.ANSWER_KEY, "prediction_id", "predicted", "predicted_at"]
     attempts = load(spark, data_dir, "predictions").select(columns)
     path = storage.join(output_folder(spark, out_dir, "upsert_predictions"), "current_answers")
-    table = VersionedTable.create_if_absent(spark, path, attempts.schema, [answers.SAMPLE_RANGE])
-    for batch in cut_into_deliveries(attempts, fresh_folder(spark, "batches"), batches):
-        table.update(spark.read.schema(attempts.schema).parquet(batch), answers.merge_answers)
+    table = VersionedTable.create_if_absent(spark, path, attempts.schema, answers.latest_answers)
+    for batch in answers.in_time_windows(attempts, batches):
+        table.update(answers.latest_answers(batch))
+    table.compact()
     return table.read()
 
 

@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.formats import TRAIN, VALIDATION
 from spanloom.functions import prompts
@@ -20,12 +21,12 @@ from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators import entities, inference, merge, ordering, profiles, records, runs, scoring, sequences, tokens
 from spanloom.operators.distribution import spread
 from spanloom.plans import inputs
-from spanloom.schemas import RECORDS
+from spanloom.schemas import RECORDS, TABLES
 from spanloom.sources import corpus, files, storage
 from spanloom.sources.corpus import load
 from spanloom.sources.workspace import materialize, output_folder
-from spanloom.streaming import ingest
-from spanloom.streaming.folders import backfill
+from spanloom.streaming.folders import catch_up
+from spanloom.streaming.ingest import ingest_task_rows
 
 _RAW_COLUMNS = ("row_id", *records.RAW_FIELDS)
 
@@ -113,11 +114,15 @@ def merge_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge without rewriting the base: stream the training shards into ``additions`` and read the two together."""
-    base, shards = load(spark, data_dir, "base_rows", missing_ok=True), inputs.corpus(spark, data_dir, TRAIN)
+    base = load(spark, data_dir, "base_rows", missing_ok=True)
     out_dir = output_folder(spark, out_dir, "ingest_shards")
     additions, checkpoint = storage.join(out_dir, "additions"), storage.join(out_dir, "checkpoint")
-    backfill(shards, out_dir, lambda inbox: [ingest.ingest_shards(spark, inbox, additions, checkpoint)])
-    return merge.merge_shards(base, spark.read.schema(shards.schema).parquet(additions))
+
+    def ingest_training_rows(shards: DataFrame) -> list[StreamingQuery]:
+        return [ingest_task_rows(shards.where(F.col("split") == TRAIN), additions, checkpoint)]
+
+    catch_up(spark, data_dir, "corpus_rows", out_dir, ingest_training_rows)
+    return merge.merge_shards(base, spark.read.schema(TABLES["corpus_rows"]).parquet(additions))
 
 
 def render_annotation_prompt(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,41 +1,40 @@
-"""Jobs that backfill a stream with a stored table, in several deliveries with a restart between them.
+"""Jobs that bring a stream up to date with a table of the data folder, and return what it has produced so far.
 
-Afterwards ``out_dir`` holds the stream's tables and checkpoint. Files that are put into ``<out_dir>/inbox`` are
-taken by the next call, or as they land by the same stream started from ``spanloom.streaming`` with ``every``.
+``out_dir`` holds the stream's tables and its checkpoint, so a later call takes only the files that are new. To
+follow a folder without pause, start the same stream from ``spanloom.streaming`` with ``every``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.operators.records import RECORD_FIELDS
-from spanloom.schemas import RECORDS
+from spanloom.schemas import RECORDS, TABLES
 from spanloom.sources import storage
 from spanloom.sources.corpus import load
 from spanloom.sources.workspace import output_folder
 from spanloom.streaming import monitors
-from spanloom.streaming.folders import backfill, watch
-from spanloom.streaming.ingest import ingest_records, ingest_shards
+from spanloom.streaming.folders import BATCHES, catch_up
+from spanloom.streaming.ingest import ingest_records, ingest_task_rows
 
 
-def stream_shard_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_shard_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Append each arriving shard's entity-recognition rows to ``task_rows``, exactly once."""
-    corpus = load(spark, data_dir, "corpus_rows")
     out_dir = output_folder(spark, out_dir, "stream_shard_ingest")
     table, checkpoint = storage.join(out_dir, "task_rows"), storage.join(out_dir, "checkpoint")
-    backfill(corpus, out_dir, lambda inbox: [ingest_shards(spark, inbox, table, checkpoint, corpus.schema)])
-    return spark.read.schema(corpus.schema).parquet(table)
+    catch_up(spark, data_dir, "corpus_rows", out_dir, lambda rows: [ingest_task_rows(rows, table, checkpoint)], batches)
+    return spark.read.schema(TABLES["corpus_rows"]).parquet(table)
 
 
-def stream_instruction_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_instruction_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Build records as shards arrive: good rows go to ``records`` and bad ones to ``rejected``, exactly once."""
-    corpus = load(spark, data_dir, "corpus_rows")
     out_dir = output_folder(spark, out_dir, "stream_instruction_records")
-    backfill(corpus, out_dir, lambda inbox: ingest_records(watch(spark, inbox, corpus.schema), out_dir))
+    catch_up(spark, data_dir, "corpus_rows", out_dir, lambda rows: ingest_records(rows, out_dir), batches)
 
     def read(name: str, status: str, *fields: str) -> DataFrame:
         rows = spark.read.schema(RECORDS).parquet(storage.join(out_dir, name))
@@ -44,33 +43,42 @@ def stream_instruction_records(spark: SparkSession, data_dir: str, out_dir: str
     return read("records", "kept", *RECORD_FIELDS).unionByName(read("rejected", "rejected"), allowMissingColumns=True)
 
 
-def _backfilled(
-    table: DataFrame, out_dir: str, monitor: Callable[..., StreamingQuery], *static: DataFrame
+def stream_source_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    spark = table.sparkSession
-    backfill(table, out_dir, lambda inbox: [monitor(watch(spark, inbox, table.schema), *static, out_dir)])
-    return monitors.published(spark, out_dir)
-
-
-def stream_source_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep running counts of rows, task rows, markup and mentions per source while shards arrive."""
     out_dir = output_folder(spark, out_dir, "stream_source_profile")
-    return _backfilled(load(spark, data_dir, "corpus_rows"), out_dir, monitors.profile_sources)
+    catch_up(spark, data_dir, "corpus_rows", out_dir, lambda rows: [monitors.profile_sources(rows, out_dir)], batches)
+    return monitors.published(spark, out_dir)
 
 
-def stream_loss_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_loss_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Follow the loss logs and keep each run's latest loss, best evaluation and evaluations since then."""
     out_dir = output_folder(spark, out_dir, "stream_loss_monitor")
-    return _backfilled(load(spark, data_dir, "loss_logs"), out_dir, monitors.monitor_losses)
+    catch_up(spark, data_dir, "loss_logs", out_dir, lambda rows: [monitors.monitor_losses(rows, out_dir)], batches)
+    return monitors.published(spark, out_dir)
 
 
-def stream_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_model_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Score answers as they arrive and keep each model's running strict F1; a retry replaces the earlier attempt."""
-    attempts, samples = load(spark, data_dir, "predictions"), load(spark, data_dir, "eval_samples")
-    return _backfilled(attempts, output_folder(spark, out_dir, "stream_model_scores"), monitors.score_answers, samples)
+    gold = load(spark, data_dir, "eval_samples")
+    out_dir = output_folder(spark, out_dir, "stream_model_scores")
+    catch_up(
+        spark, data_dir, "predictions", out_dir, lambda rows: [monitors.score_answers(rows, gold, out_dir)], batches
+    )
+    return monitors.published(spark, out_dir)
 
 
-def stream_completion_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_completion_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Count requests, failures, cut-off answers and new tokens per model and hour, despite late and repeated rows."""
     out_dir = output_folder(spark, out_dir, "stream_completion_windows")
-    return _backfilled(load(spark, data_dir, "completions"), out_dir, monitors.monitor_completions)
+    catch_up(
+        spark, data_dir, "completions", out_dir, lambda rows: [monitors.monitor_completions(rows, out_dir)], batches
+    )
+    return monitors.published(spark, out_dir)

@@ -86,6 +86,11 @@ TABLES = {
     "chat_tools": _struct(conv_id=_BIGINT, tools=ArrayType(_STRING)),
 }
 
+# What a shard holds as its publisher ships it. The other columns of the corpus follow from where a row lies.
+PUBLISHED_ROWS = StructType(
+    [field for field in TABLES["corpus_rows"] if field.name not in ("row_id", "split", "shard_file")]
+)
+
 # The saved instruction dataset.
 RECORDS = _struct(row_id=_BIGINT, split=_STRING, instruction=_STRING, input=_STRING, output=_STRING, text=_STRING)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom.formats import TRAIN, VALIDATION
-from spanloom.schemas import OPTIONAL_COLUMNS, TABLES, require_columns
+from spanloom.schemas import OPTIONAL_COLUMNS, PUBLISHED_ROWS, TABLES, require_columns
 from spanloom.sources import storage
 
 Paths = str | os.PathLike | Sequence[str]
@@ -90,26 +90,29 @@ def _from_file_name() -> dict[str, Column]:
     return {"split": split, "first_row_id": (kind * 10**6 + number.try_cast("long")) * 10**10}
 
 
-def read_published_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shards as a publisher ships them, as ``corpus_rows``: split, file and row id come from where each row lies.
+def placed_by_file(scan: DataFrame) -> DataFrame:
+    """A scan or stream of published shards as ``corpus_rows``: split, file and row id come from where each row lies.
 
-    Ids follow the shard numbers and then the rows, and stay the same when more shards arrive. Nothing is copied.
+    Ids follow the shard numbers and then the rows, and stay the same when more shards arrive.
     """
-    listing = list_shards(spark, folder).withColumns(_from_file_name())
-    by_place = listing.groupBy("first_row_id").agg(F.count("*").alias("n"), F.min("shard_file").alias("name"))
-    if unplaced := by_place.where(F.col("first_row_id").isNull() | (F.col("n") > 1)).first():
-        raise ValueError(f"{unplaced.name} needs a name like train-00003-of-00040.parquet, with a number of its own")
-    placed = ("row_id", "split", "shard_file")
-    stored = StructType([field for field in TABLES["corpus_rows"] if field.name not in placed])
     return (
-        read_corpus(spark, folder, stored, required=[name for name in _required("corpus_rows") if name not in placed])
-        .withColumns({"shard_file": F.col("_metadata.file_name"), "row_id": F.col("_metadata.row_index")})
+        scan.withColumns({"shard_file": F.col("_metadata.file_name"), "row_id": F.col("_metadata.row_index")})
         .withColumns(_from_file_name())
         .withColumn("row_id", F.col("first_row_id") + F.col("row_id"))
         .select(TABLES["corpus_rows"].names)
     )
 
 
+def read_published_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shards as a publisher ships them, as ``corpus_rows``. Nothing is copied."""
+    listing = list_shards(spark, folder).withColumns(_from_file_name())
+    by_place = listing.groupBy("first_row_id").agg(F.count("*").alias("n"), F.min("shard_file").alias("name"))
+    if unplaced := by_place.where(F.col("first_row_id").isNull() | (F.col("n") > 1)).first():
+        raise ValueError(f"{unplaced.name} needs a name like train-00003-of-00040.parquet, with a number of its own")
+    required = [name for name in _required("corpus_rows") if name in PUBLISHED_ROWS.names]
+    return placed_by_file(read_corpus(spark, folder, PUBLISHED_ROWS, required=required))
+
+
 def table_path(data_dir: str, name: str) -> str:
     return storage.join(data_dir, f"{name}.parquet")
 

@@ -23,9 +23,15 @@ def digest(*parts: object) -> str:
 
 def tables_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Changes whenever a file of these tables is added, removed, resized or written again."""
+
+    def stamp(path: str) -> tuple:
+        if not storage.is_folder(spark, path):
+            return storage.file_stamp(spark, path)
+        files = list_shards(spark, path)
+        return tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
     paths = [source_path(spark, data_dir, name) for name in names]
-    files = list_shards(spark, [path for path in paths if storage.exists(spark, path)])
-    return digest(*files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+    return digest(*(stamp(path) if storage.exists(spark, path) else None for path in paths))
 
 
 class Stages:

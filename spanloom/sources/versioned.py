@@ -1,112 +1,115 @@
-"""Parquet tables that are updated in place without a reader ever seeing half of an update."""
+"""Parquet tables that take updates without a reader ever seeing half of one."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spanloom.sources import storage
 from spanloom.sources.corpus import empty_table
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# Reduces stored rows and changes together to the rows that count, such as the latest of each key.
+Resolve = Callable[[DataFrame], DataFrame]
+
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# Changes are folded into a new snapshot once they are this many, or this many times as large as the old one.
+_MAX_BATCHES, _MAX_GROWTH = 100, 4
 
 
 class VersionedTable:
-    """Rows hashed into a fixed number of bucket folders, and numbered manifests that name each bucket's folder.
+    """Numbered Parquet folders: a snapshot of the whole table, and then the batches of changes made since.
 
-    An update writes new folders for just the buckets that it touches and then adds a manifest, so a job that stops
-    in between leaves the earlier table as it was. Nothing is removed; ``obsolete_folders`` tells a retention job
-    what may go. A table takes one writer at a time.
+    An update writes only its own rows, so its cost follows the batch and not the table. A folder counts once it is
+    marked as committed, so a job that stops while writing leaves the table as it was. Nothing is removed;
+    ``obsolete_folders`` tells a retention job what may go. A table takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, resolve: Resolve | None = None):
+        """Open a table. One that is only ever overwritten needs no ``resolve``."""
         self.spark = spark
         self.path = str(path)
+        self.resolve = resolve
+        if not storage.exists(spark, storage.join(self.path, "_SCHEMA")):
+            raise FileNotFoundError(f"no table at {self.path}")
+        self.schema = StructType.fromJson(json.loads(storage.read_text(spark, storage.join(self.path, "_SCHEMA"))))
 
     @classmethod
     def create_if_absent(
-        cls, spark: SparkSession, path: str, schema: StructType, cluster_by: Sequence[str] = (), buckets: int = 256
+        cls, spark: SparkSession, path: str, schema: StructType, resolve: Resolve | None = None
     ) -> VersionedTable:
-        """Open the table, starting it empty if it is new. Rows equal in the ``cluster_by`` SQL share a bucket."""
-        table = cls(spark, path)
-        if table.version() is None:
-            layout = {"schema": schema.jsonValue(), "cluster_by": list(cluster_by), "buckets": buckets}
-            table._commit({**layout, "version": 0, "folders": {}})
-        return table
-
-    def version(self) -> int | None:
-        """How many updates the table has had; None if there is no table."""
-        names = storage.list_names(self.spark, storage.join(self.path, "manifests"))
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=None)
+        """Open the table, starting it empty if it is new."""
+        if not storage.exists(spark, storage.join(path, "_SCHEMA")):
+            draft = storage.join(path, f"_draft-{uuid.uuid4().hex}")
+            storage.write_text(spark, draft, schema.json())
+            storage.move(spark, draft, storage.join(path, "_SCHEMA"))
+        return cls(spark, path, resolve)
+
+    def version(self) -> int:
+        """A number that grows with every committed write; 0 before the first."""
+        return max(map(_number, self._current()), default=0)
 
     def read(self) -> DataFrame:
-        manifest = self._manifest()
-        return self._read(manifest, manifest["folders"])
-
-    def update(self, changes: DataFrame, merge: Merge) -> DataFrame:
-        """Replace the buckets that ``changes`` fall into by ``merge(their rows, changes)``; return their new rows.
-
-        ``changes`` is computed once, and at most one number per bucket is collected.
-        """
-        manifest = self._manifest()
-        changes = changes.persist()
-        try:
-            touched = {str(row[0]) for row in changes.select(_bucket(manifest)).distinct().collect()}
-            if touched:
-                manifest = self._replace(manifest, touched, merge(self._read(manifest, touched), changes))
-        finally:
-            changes.unpersist()
-        return self._read(manifest, touched)
+        """The table as it is now. Later writes don't affect the result."""
+        folders = self._current()
+        if len(folders) <= 1:
+            return self._scan(folders)
+        if self.resolve is None:
+            raise ValueError(f"{self.path} has changes that aren't compacted; open it with its resolve function")
+        return self.resolve(self._scan(folders)).select(self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        manifest = self._manifest()
-        self._replace(manifest, set(manifest["folders"]), rows)
-
-    def obsolete_folders(self) -> list[str]:
-        """Data folders that the current version doesn't use: superseded ones, and those of unfinished updates."""
-        live = {folder.split("/")[0] for folder in self._manifest()["folders"].values()}
-        data = storage.join(self.path, "data")
-        return [storage.join(data, name) for name in storage.list_names(self.spark, data) if name not in live]
-
-    def _read(self, manifest: dict, buckets: Iterable[str]) -> DataFrame:
-        schema, folders = StructType.fromJson(manifest["schema"]), manifest["folders"]
-        paths = [storage.join(self.path, "data", folders[bucket]) for bucket in sorted(buckets) if bucket in folders]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
-
-    def _replace(self, manifest: dict, buckets: set[str], rows: DataFrame) -> dict:
-        name = uuid.uuid4().hex
-        target = storage.join(self.path, "data", name)
-        bucketed = rows.select(*StructType.fromJson(manifest["schema"]).names, _bucket(manifest).alias("bucket"))
-        # Rebalancing gathers a small bucket into one file and splits a large one over many tasks.
-        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(target)
-        folders = {bucket: folder for bucket, folder in manifest["folders"].items() if bucket not in buckets}
-        for written in storage.list_names(self.spark, target):
-            if written.startswith("bucket="):
-                folders[written.removeprefix("bucket=")] = f"{name}/{written}"
-        return self._commit({**manifest, "version": manifest["version"] + 1, "folders": folders})
-
-    def _manifest(self) -> dict:
-        version = self.version()
-        if version is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return json.loads(storage.read_text(self.spark, self._manifest_path(version)))
+        self._write(rows, _SNAPSHOT)
 
-    def _commit(self, manifest: dict) -> dict:
-        draft = storage.join(self.path, "manifests", f"{uuid.uuid4().hex}.draft")
-        storage.write_text(self.spark, draft, json.dumps(manifest))
-        storage.move(self.spark, draft, self._manifest_path(manifest["version"]))
-        return manifest
+    def update(self, changes: DataFrame) -> DataFrame:
+        """Add a batch of rows that don't conflict with each other, and return them as they were stored."""
+        if self._is_cluttered():
+            self.compact()
+        return self._scan([self._write(changes, _CHANGES if self._current() else _SNAPSHOT)])
 
-    def _manifest_path(self, version: int) -> str:
-        return storage.join(self.path, "manifests", f"{version:010d}.json")
+    def compact(self) -> None:
+        """Fold all changes into one snapshot, a plain Parquet table that any tool can read."""
+        if len(self._current()) > 1:
+            self.overwrite(self.read())
 
-
-def _bucket(manifest: dict) -> Column:
-    keys = [F.expr(key) for key in manifest["cluster_by"]]
-    return F.pmod(F.xxhash64(*keys), F.lit(manifest["buckets"])) if keys else F.lit(0)
+    def obsolete_folders(self) -> list[str]:
+        """Folders that the table no longer uses: superseded ones, and earlier writes that never finished."""
+        current, version = self._current(), self.version()
+        unused = [name for name in self._folders() if name not in current and _number(name) < version]
+        return [storage.join(self.path, name) for name in unused]
+
+    def _is_cluttered(self) -> bool:
+        sizes = [storage.total_bytes(self.spark, storage.join(self.path, name)) for name in self._current()]
+        return len(sizes) > _MAX_BATCHES or sum(sizes[1:]) > _MAX_GROWTH * sum(sizes[:1])
+
+    def _folders(self) -> list[str]:
+        return [name for name in storage.list_names(self.spark, self.path) if name.endswith((_SNAPSHOT, _CHANGES))]
+
+    def _current(self) -> list[str]:
+        """The last committed snapshot and the committed changes after it."""
+        current = []
+        for name in reversed(self._folders()):
+            if storage.exists(self.spark, storage.join(self.path, name, "_COMMITTED")):
+                current.insert(0, name)
+                if name.endswith(_SNAPSHOT):
+                    break
+        return current
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(storage.join(self.path, name) for name in folders))
+
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        name = f"{max(map(_number, self._folders()), default=0) + 1:010d}-{kind}"
+        rows.select(self.schema.names).write.parquet(storage.join(self.path, name))
+        storage.write_text(self.spark, storage.join(self.path, name, "_COMMITTED"), "")
+        return name
+
+
+def _number(folder: str) -> int:
+    return int(folder.partition("-")[0])

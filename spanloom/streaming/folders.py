@@ -1,7 +1,8 @@
-"""Watching a folder, starting a stream, and feeding a stored table through one as a backfill."""
+"""Watching a folder, starting a stream, and running streams over the tables of a data folder."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from spanloom.schemas import PUBLISHED_ROWS
 from spanloom.sources import storage
+from spanloom.sources.corpus import load, placed_by_file, source_path, table_path
 from spanloom.sources.files import write_corpus
+from spanloom.sources.stages import tables_fingerprint
 
-DELIVERIES = 3
+BATCHES = 3
+
+# Takes a stream of rows and starts the queries that work it off.
+StartStreams = Callable[[DataFrame], Sequence[StreamingQuery]]
 
 
 def watch(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of every Parquet file that lands anywhere under the folder, as a stream."""
+    """The rows of every Parquet file that lands in the folder, or in the folders that match a pattern, as a stream."""
     # By default Spark ignores a file that is a week older than the newest one, and shards do arrive that late.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))
@@ -39,31 +46,39 @@ def finish(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def cut_into_deliveries(table: DataFrame, folder: str, deliveries: int = DELIVERIES) -> list[str]:
-    """Deal all of a table's rows, unchanged, into some folders, unless that is done. Return those still there."""
-    spark = table.sparkSession
-    if not storage.exists(spark, storage.join(folder, "_SUCCESS")):
-        write_corpus(table.withColumn("delivery", F.floor(F.rand(0) * deliveries)), folder, ["delivery"])
-    return [storage.join(folder, name) for name in storage.list_names(spark, folder) if name.startswith("delivery=")]
-
-
-def backfill(
-    table: DataFrame,
-    folder: str,
-    start_streams: Callable[[str], Sequence[StreamingQuery]],
-    deliveries: int = DELIVERIES,
+def catch_up(
+    spark: SparkSession, data_dir: str, name: str, out_dir: str, start_streams: StartStreams, batches: int = BATCHES
 ) -> None:
-    """Feed a stored table through streams in several deliveries, the way that live data reaches them.
+    """Run streams over the rows of a table that they haven't seen yet. A stop loses one of the ``batches`` at most.
 
-    Each delivery lands in ``<folder>/inbox``. ``start_streams`` gets that path, and its streams work the delivery
-    off and stop, to resume from their checkpoints for the next. After an interruption, call this again. The table
-    is fed once per folder; from then on, new files can be put into the inbox directly.
+    A table that is a folder is read where it lies, and each call takes the files that have landed since the last.
+    A file source can't take less than a file at a time, so a table that is a single file goes in as parts.
     """
-    spark, inbox = table.sparkSession, storage.join(folder, "inbox")
+    table, path = load(spark, data_dir, name), source_path(spark, data_dir, name)
+    if not storage.is_folder(spark, path):
+        _feed_in_parts(table, tables_fingerprint(spark, data_dir, name), out_dir, start_streams, batches)
+        return
+    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    if path == table_path(data_dir, name):
+        rows = watch(spark, path, table.schema, files_per_batch).select(table.columns)
+    else:
+        rows = placed_by_file(watch(spark, path, PUBLISHED_ROWS, files_per_batch))
+    finish(start_streams(rows))
+
+
+def _feed_in_parts(table: DataFrame, fingerprint: str, out_dir: str, start_streams: StartStreams, parts: int) -> None:
+    """Split a file and hand its parts to an inbox one by one. The streams resume from their checkpoints for each."""
+    spark, inbox, split = table.sparkSession, storage.join(out_dir, "inbox"), storage.join(out_dir, "parts")
+    if set(storage.list_names(spark, split)) - {fingerprint}:
+        raise ValueError(f"the input file has changed since {out_dir} took it in; keep a growing table as a folder")
+    split = storage.join(split, fingerprint)
+    if not storage.exists(spark, storage.join(split, "_SUCCESS")):
+        write_corpus(table.withColumn("part", F.floor(F.rand(0) * parts)), split, ["part"])
+    waiting = [name for name in storage.list_names(spark, split) if name.startswith("part=")]
     storage.make_folder(spark, inbox)
-    waiting = cut_into_deliveries(table, storage.join(folder, "deliveries"), deliveries)
-    for delivery in waiting:
-        storage.move(spark, delivery, storage.join(inbox, "delivery-" + delivery.rpartition("=")[2]))
-        finish(start_streams(inbox))
+    rows = watch(spark, storage.join(inbox, "*"), table.schema)
+    for name in waiting:
+        storage.move(spark, storage.join(split, name), storage.join(inbox, name.removeprefix("part=")))
+        finish(start_streams(rows))
     if not waiting:
-        finish(start_streams(inbox))
+        finish(start_streams(rows))

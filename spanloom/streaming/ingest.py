@@ -23,6 +23,13 @@ def _append(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", str(path))
 
 
+def ingest_task_rows(
+    shards: DataFrame, dst: str, checkpoint: str, task: str = ENTITY_TASK, every: str | None = None
+) -> StreamingQuery:
+    """Append the task's rows of a stream of shards to the Parquet table ``dst``."""
+    return start(_append(filter_task(shards, task), dst), checkpoint, every)
+
+
 def ingest_shards(
     spark: SparkSession,
     src: str,
@@ -32,8 +39,8 @@ def ingest_shards(
     task: str = ENTITY_TASK,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the task's rows of each file that lands in ``src`` to the Parquet table ``dst``."""
-    return start(_append(filter_task(watch(spark, src, schema), task), dst), checkpoint, every)
+    """``ingest_task_rows`` for the files that land in the folder ``src``."""
+    return ingest_task_rows(watch(spark, src, schema), dst, checkpoint, task, every)
 
 
 def ingest_records(

@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.formats import END_ID, ENTITY_TASK
+from spanloom.functions.basics import ColumnOrName
 from spanloom.functions.completions import CUT, FAILED, new_ids, outcome
 from spanloom.functions.markup import is_marked, marks, mentions
 from spanloom.functions.records import is_task
 from spanloom.functions.scores import f1
-from spanloom.operators.answers import ANSWER_KEY, ATTEMPT_ORDER, SAMPLE_RANGE, latest_answers, merge_answers
+from spanloom.operators.answers import ANSWER_KEY, ATTEMPT_ORDER, latest_answers
 from spanloom.operators.runs import current_lines, run_states
 from spanloom.operators.scoring import MATCH_COUNTS, sum_matches, with_matches
 from spanloom.sources import storage
 from spanloom.sources.corpus import empty_table
-from spanloom.sources.versioned import Merge, VersionedTable
+from spanloom.sources.versioned import Resolve, VersionedTable
 from spanloom.streaming.folders import start
 
-_RUN_CLUSTERS = ["shiftright(run_id, 6)"]
-_DAY_CLUSTERS = ["to_date(hour_start)"]
-_CELL_BITS = 10
+# Scores are summed per range of 4,096 sample ids, and requests are kept per range of 1,024 completion ids.
+_SAMPLE_BITS = 12
+_REQUEST_BITS = 10
+_REQUEST_COUNTS = ("n_requests", "n_failed", "n_cut", "n_new_tokens")
 
 
 def published(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -31,8 +33,8 @@ def published(spark: SparkSession, out_dir: str) -> DataFrame:
     return VersionedTable(spark, storage.join(out_dir, "published")).read()
 
 
-def _table(like: DataFrame, out_dir: str, name: str = "published", cluster_by: Sequence[str] = ()) -> VersionedTable:
-    return VersionedTable.create_if_absent(like.sparkSession, storage.join(out_dir, name), like.schema, cluster_by)
+def _table(like: DataFrame, out_dir: str, name: str = "published", resolve: Resolve | None = None) -> VersionedTable:
+    return VersionedTable.create_if_absent(like.sparkSession, storage.join(out_dir, name), like.schema, resolve)
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:
@@ -40,13 +42,13 @@ def _no_rows(stream: DataFrame) -> DataFrame:
     return empty_table(stream.sparkSession, stream.schema)
 
 
-def _replace_by(*keys: str) -> Merge:
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
+def _span(changes: DataFrame, key: ColumnOrName) -> tuple:
+    """The least and the greatest key of a batch, or two nulls if it is empty."""
+    return tuple(changes.agg(F.min(key), F.max(key)).first())
 
 
-def _recomputed(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The merge for a summary that is bucketed like its source: changes made from whole buckets replace them."""
-    return changes
+def _replace_rows(summary: VersionedTable, stale: Column, recomputed: DataFrame) -> None:
+    summary.overwrite(summary.read().where(~stale.eqNullSafe(True)).unionByName(recomputed))
 
 
 def _summed(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -81,15 +83,15 @@ def profile_sources(
 def monitor_losses(logs: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each run's latest loss, best evaluation and the evaluations since.
 
-    A step that is logged again may take back a run's best loss, so the current lines are kept in a table. A batch
-    rewrites and summarizes only the buckets of the runs that it holds.
+    A step that is logged again may take back a run's best loss, so the lines are kept in a table. A batch adds its
+    own lines and summarizes the span of runs that it touches; the scan skips the files of older runs.
     """
-    lines = _table(current_lines(_no_rows(logs)), out_dir, "lines", _RUN_CLUSTERS)
-    states = _table(run_states(_no_rows(logs)), out_dir, cluster_by=_RUN_CLUSTERS)
+    lines = _table(current_lines(_no_rows(logs)), out_dir, "lines", current_lines)
+    states = _table(run_states(_no_rows(logs)), out_dir)
 
     def publish(batch: DataFrame) -> None:
-        touched = lines.update(current_lines(batch), lambda stored, new: current_lines(stored.unionByName(new)))
-        states.update(run_states(touched), _recomputed)
+        touched = F.col("run_id").between(*_span(lines.update(current_lines(batch)), "run_id"))
+        _replace_rows(states, touched, run_states(lines.read().where(touched)))
 
     return _for_each_batch(logs, "append", publish, out_dir, every)
 
@@ -98,28 +100,34 @@ def score_answers(attempts: DataFrame, samples: DataFrame, out_dir: str, every:
     """Keep each model's strict F1 over the samples that it has attempted.
 
     An answer is matched once, on arrival, and only its counts are stored; a later attempt replaces them. Sums are
-    kept per range of samples, so a batch adds up again only the ranges that it touches.
+    kept per range of samples, so a batch reads the gold labels and the stored counts of its own span only.
     """
-    gold = samples.select("sample_id", "entities")
+    id_range = F.shiftright("sample_id", _SAMPLE_BITS)
 
-    def score(batch: DataFrame) -> DataFrame:
+    def score(batch: DataFrame, some_samples: DataFrame) -> DataFrame:
+        gold = some_samples.select("sample_id", "entities")
         # Reduced first, a sample joins at most one answer per model.
-        answers = latest_answers(batch).withColumn("predicted", mentions("predicted")).join(gold, "sample_id")
+        answers = latest_answers(batch).join(gold, "sample_id").withColumn("predicted", mentions("predicted"))
         return with_matches(answers, "entities", "predicted").select(*ANSWER_KEY, *ATTEMPT_ORDER, *MATCH_COUNTS)
 
     def by_range(some_scores: DataFrame) -> DataFrame:
-        return sum_matches(some_scores.withColumn("id_range", F.expr(SAMPLE_RANGE)), ["model", "id_range"])
+        return sum_matches(some_scores.withColumn("id_range", id_range), ["model", "id_range"])
 
     def by_model(some_ranges: DataFrame) -> DataFrame:
         return _summed(some_ranges, ["model"], ["n_samples", *MATCH_COUNTS]).withColumn("micro_f1", f1())
 
-    no_scores = score(_no_rows(attempts))
-    scores = _table(no_scores, out_dir, "scores", [SAMPLE_RANGE])
-    ranges = _table(by_range(no_scores), out_dir, "ranges", ["id_range"])
+    no_scores = score(_no_rows(attempts), samples)
+    scores = _table(no_scores, out_dir, "scores", latest_answers)
+    ranges = _table(by_range(no_scores), out_dir, "ranges")
     totals = _table(by_model(by_range(no_scores)), out_dir)
 
     def publish(batch: DataFrame) -> None:
-        ranges.update(by_range(scores.update(score(batch), merge_answers)), _recomputed)
+        first, last = _span(batch, id_range)
+        if first is None:
+            return
+        touched = F.col("sample_id").between(first << _SAMPLE_BITS, ((last + 1) << _SAMPLE_BITS) - 1)
+        scores.update(score(batch, samples.where(touched)))
+        _replace_rows(ranges, F.col("id_range").between(first, last), by_range(scores.read().where(touched)))
         totals.overwrite(by_model(ranges.read()))
 
     return _for_each_batch(attempts, "append", publish, out_dir, every)
@@ -132,7 +140,7 @@ def _request_cells(completions: DataFrame, end_id: int, max_lateness: str | None
     requests = completions.withColumn("new_ids", new_ids()).select(
         "model",
         F.timestamp_seconds((F.col("completed_at") - epoch).cast("decimal(24,6)")).alias("event_time"),
-        F.shiftright("completion_id", _CELL_BITS).alias("id_range"),
+        F.shiftright("completion_id", _REQUEST_BITS).alias("id_range"),
         F.struct(
             "completion_id",
             outcome("new_ids", end_id).alias("outcome"),
@@ -176,13 +184,20 @@ def monitor_completions(
     changed_cells = _request_cells(completions, end_id, max_lateness)
 
     def by_hour(some_cells: DataFrame) -> DataFrame:
-        return _summed(some_cells, ["model", "hour_start"], ["n_requests", "n_failed", "n_cut", "n_new_tokens"])
+        return _summed(some_cells, ["model", "hour_start"], _REQUEST_COUNTS)
 
-    cells = _table(changed_cells, out_dir, "cells", _DAY_CLUSTERS)
-    hours = _table(by_hour(_no_rows(changed_cells)), out_dir, cluster_by=_DAY_CLUSTERS)
+    def newest(versions: DataFrame) -> DataFrame:
+        """A cell's counts only grow, so its newest version is its greatest."""
+        greatest = [F.max(name).alias(name) for name in _REQUEST_COUNTS]
+        return versions.groupBy("model", "hour_start", "id_range").agg(*greatest)
+
+    cells = _table(changed_cells, out_dir, "cells", newest)
+    hours = _table(by_hour(_no_rows(changed_cells)), out_dir)
 
     def publish(batch: DataFrame) -> None:
-        touched = cells.update(batch, _replace_by("model", "hour_start", "id_range"))
-        hours.update(by_hour(touched), _recomputed)
+        # As text, a time without a zone makes the round trip whatever the session's zone is.
+        first = cells.update(batch).agg(F.min("hour_start").cast("string")).first()[0]
+        touched = F.col("hour_start") >= F.lit(first).cast("timestamp_ntz")
+        _replace_rows(hours, touched, by_hour(cells.read().where(touched)))
 
     return _for_each_batch(changed_cells, "update", publish, out_dir, every)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spanloom.models.adapter import AdapterSettings
+from spanloom.operators.answers import latest_answers
 from spanloom.plans import corpus, corpus_sql, inference, inference_sql, refresh, streams, streams_sql, training
 from spanloom.sources import storage
 from spanloom.sources.versioned import VersionedTable
@@ -21,7 +22,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopped_at(fragment, nth=1):
-    """Make the job die with its data written, just before the nth marker or manifest whose path has ``fragment``."""
+    """Make the job die with its data written, just before the nth marker file whose path has ``fragment``."""
     write_text, hits = storage.write_text, count(1)
 
     def write_or_die(spark, path, text):
@@ -69,43 +70,68 @@ def test_a_refresh_notices_lost_files_and_changed_input(spark, folders, tmp_path
 
 
 def test_an_interrupted_upsert_leaves_the_earlier_table_readable(spark, folders, tmp_path):
-    data, table = folders["awkward"], VersionedTable(spark, tmp_path / "current_answers")
-    with stopped_at("manifests", nth=3):
+    data = folders["awkward"]
+    with stopped_at("_COMMITTED", nth=2):
         inference.upsert_predictions(spark, data, tmp_path)
+    table = VersionedTable(spark, tmp_path / "current_answers", latest_answers)
     expected = run_sql(data, inference_sql.UPSERT_PREDICTIONS)
     assert table.version() == 1
     assert 0 < table.read().count() == table.read().select("model", "sample_id").distinct().count() < expected.num_rows
     assert_same_rows(inference.upsert_predictions(spark, data, tmp_path, batches=2), expected)
 
 
-@pytest.mark.parametrize("nth", [2, 3], ids=["storing the base", "replacing the files"])
+@pytest.mark.parametrize("nth", [1, 2], ids=["storing the base", "replacing the files"])
 def test_delivering_shards_again_after_a_stop_doubles_no_row(spark, folders, tmp_path, nth):
     data = folders["awkward"]
-    with stopped_at("manifests", nth):
+    with stopped_at("_COMMITTED", nth):
         corpus.replace_redelivered_shards(spark, data, tmp_path)
     for _ in range(2):
         table = corpus.replace_redelivered_shards(spark, data, tmp_path)
         assert_same_rows(table, run_sql(data, corpus_sql.REPLACE_REDELIVERED_SHARDS))
 
 
-def test_an_update_rewrites_only_its_buckets_and_may_empty_them(spark, tmp_path):
-    table = VersionedTable.create_if_absent(spark, tmp_path, spark.range(1).schema, ["id"])
+def test_a_file_that_comes_again_replaces_only_its_own_rows(spark, tmp_path):
+    def deliver(*rows):
+        data = write_tables(tmp_path / "data", {"base_rows": [{"row_id": 1, "shard_file": "a"}], "corpus_rows": rows})
+        return as_tuples(corpus.replace_redelivered_shards(spark, data, tmp_path).select("shard_file", "row_id"))
+
+    assert deliver(corpus_row(2, shard_file="b"), corpus_row(3, shard_file="c")) == [("a", 1), ("b", 2), ("c", 3)]
+    assert deliver(corpus_row(4, shard_file="b"), corpus_row(5, shard_file="a")) == [("a", 5), ("b", 4), ("c", 3)]
+    assert deliver(corpus_row(6, shard_file="c", task_name_in_eng="other")) == [("a", 5), ("b", 4)]
+
+
+def test_an_update_writes_only_its_own_rows_and_disturbs_no_reader(spark, tmp_path):
+    table = VersionedTable.create_if_absent(spark, tmp_path, spark.range(1).schema, lambda rows: rows.distinct())
     table.overwrite(spark.range(3))
     earlier = table.read()
-    table.update(spark.range(1), lambda stored, changes: stored.subtract(changes))
-    assert as_tuples(table.read()) == [(1,), (2,)]
-    assert set(table.read().inputFiles()) < set(earlier.inputFiles())
+    assert as_tuples(table.update(spark.range(2, 4))) == [(2,), (3,)]
+    assert as_tuples(table.read()) == [(0,), (1,), (2,), (3,)]
+    assert set(earlier.inputFiles()) < set(table.read().inputFiles())
+    assert not table.obsolete_folders()
+    with pytest.raises(ValueError, match="resolve"):
+        VersionedTable(spark, tmp_path).read()
+
+    table.compact()
+    assert as_tuples(VersionedTable(spark, tmp_path).read()) == [(0,), (1,), (2,), (3,)]
     assert earlier.count() == 3
     obsolete = table.obsolete_folders()
     assert obsolete and not any(folder in path for folder in obsolete for path in table.read().inputFiles())
 
 
+def test_changes_are_folded_in_before_they_pile_up(spark, tmp_path):
+    table = VersionedTable.create_if_absent(spark, tmp_path, spark.range(1).schema, lambda rows: rows.distinct())
+    for n in range(8):
+        table.update(spark.range(n, n + 1, 1, 1))
+    assert len(table.read().inputFiles()) < 5
+    assert as_tuples(table.read()) == [(n,) for n in range(8)]
+
+
 @pytest.mark.parametrize(
     "job", ["stream_source_profile", "stream_loss_monitor", "stream_model_scores", "stream_completion_windows"]
 )
 def test_a_monitor_that_dies_while_publishing_counts_its_batch_once(spark, folders, tmp_path, job):
     data, run = folders["awkward"], getattr(streams, job)
-    with stopped_at("published/manifests", nth=3):
+    with stopped_at("published/0", nth=2):
         run(spark, data, tmp_path)
     assert_same_rows(run(spark, data, tmp_path), run_sql(data, getattr(streams_sql, job.upper())))
 

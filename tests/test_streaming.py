@@ -6,12 +6,13 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from spanloom.plans import streams, streams_sql
 from spanloom.schemas import TABLES
 from spanloom.sources.files import read_splits
 from spanloom.streaming import monitors
 from spanloom.streaming.folders import finish, watch
 from spanloom.streaming.ingest import ingest_records, ingest_shards
-from tests.helpers import arrow_table, as_tuples, corpus_row, table
+from tests.helpers import arrow_table, as_tuples, assert_same_rows, corpus_row, read_rows, run_sql, table, write_tables
 
 NOON = datetime(2026, 3, 1, 12)
 
@@ -40,6 +41,52 @@ def test_each_file_is_ingested_once_however_late_it_is(spark, inbox, tmp_path):
     assert stored_ids() == [(0,), (1,)]
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "key"),
+    [
+        ("stream_loss_monitor", "loss_logs", "run_id"),
+        ("stream_model_scores", "predictions", "sample_id"),
+        ("stream_completion_windows", "completions", "completed_at"),
+    ],
+)
+def test_a_folder_is_read_in_place_and_a_batch_leaves_other_keys_alone(spark, folders, tmp_path, job, name, key):
+    data = write_tables(tmp_path / "data", {"eval_samples": read_rows(folders["awkward"], "eval_samples")})
+    folder = tmp_path / "data" / f"{name}.parquet"
+    folder.mkdir()
+    rows = sorted(read_rows(folders["awkward"], name), key=lambda row: row[key])
+    third = len(rows) // 3
+    land(folder, name, *rows[third : 2 * third])
+    getattr(streams, job)(spark, data, tmp_path / "out")
+    land(folder, name, *rows[:third])
+    land(folder, name, *rows[2 * third :])
+    land(folder, name)
+    result = getattr(streams, job)(spark, data, tmp_path / "out", batches=4)
+    assert_same_rows(result, run_sql(folders["awkward"], getattr(streams_sql, job.upper())))
+    assert len(list((tmp_path / "out/checkpoint/commits").glob("[0-9]*"))) == 4
+    assert not (tmp_path / "out/inbox").exists()
+
+
+def test_published_shards_are_followed_as_they_land(spark, tmp_path):
+    def publish(name, *passages):
+        rows = arrow_table("corpus_rows", [corpus_row(0, input=passage) for passage in passages])
+        pq.write_table(rows.drop_columns(["row_id", "split", "shard_file"]), tmp_path / "shards" / name)
+        stored = streams.stream_shard_ingest(spark, tmp_path, tmp_path / "out")
+        return [row[1:] for row in as_tuples(stored.select("row_id", "split", "input"))]
+
+    (tmp_path / "shards").mkdir()
+    assert publish("train-00001-of-00002.parquet", "b", "c") == [("train", "b"), ("train", "c")]
+    assert publish("train-00000-of-00002.parquet", "a") == [("train", "a"), ("train", "b"), ("train", "c")]
+
+
+def test_a_single_file_is_taken_once_and_refused_if_it_changes(spark, tmp_path):
+    data = write_tables(tmp_path, {"corpus_rows": [corpus_row(n) for n in range(9)]})
+    for _ in range(2):
+        assert streams.stream_shard_ingest(spark, data, tmp_path / "out").count() == 9
+    write_tables(tmp_path, {"corpus_rows": [corpus_row(1)]})
+    with pytest.raises(ValueError, match="has changed"):
+        streams.stream_shard_ingest(spark, data, tmp_path / "out")
+
+
 def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, inbox, tmp_path):
     def ingest():
         finish(ingest_records(watch(spark, inbox, TABLES["corpus_rows"], files_per_batch=1), tmp_path))
