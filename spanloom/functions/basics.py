@@ -27,6 +27,11 @@ def printed(col: ColumnOrName, null_text: str = NULL_TEXT) -> Column:
     return F.coalesce(col, F.lit(null_text))
 
 
+def formatted(pattern: str, *values: ColumnOrName, missing: str = "n/a") -> Column:
+    """The values in a ``printf`` pattern, or ``missing`` if the first is null."""
+    return F.nvl2(values[0], F.format_string(pattern, *values), F.lit(missing))
+
+
 def fill(template: str, **values: ColumnOrName) -> Column:
     """The template with each ``${name}`` replaced by that column's text."""
     parts = re.split(r"\$\{(\w+)\}", template)

@@ -8,7 +8,7 @@ clipping, checkpoints, best model) on CPUs, which shows how learnable a set of b
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -123,13 +123,13 @@ class LowRankAdapter(Trainee):
         weights = np.hstack([down, np.zeros_like(down)])
         return {"weights": weights, "first_moment": np.zeros_like(weights), "second_moment": np.zeros_like(weights)}
 
-    def run_epoch(self, state: State, epoch: int) -> State:
+    def run_epoch(self, state: State, epoch: int) -> Iterator[tuple[State, float | None]]:
         steps = self.settings.steps_per_epoch
         for batch in range(steps):
             examples = self.examples.where((F.col("split") == TRAIN) & (F.col("batch") == batch))
-            gradient = run_pass(examples, state["weights"], self.batch_loss).gradient
-            state = self._adamw(state, gradient, (epoch - 1) * steps + batch + 1)
-        return state
+            scored = run_pass(examples, state["weights"], self.batch_loss)
+            state = self._adamw(state, scored.gradient, (epoch - 1) * steps + batch + 1)
+            yield state, scored.losses[TRAIN]
 
     def losses(self, state: State) -> dict[str, float | None]:
         return run_pass(self.examples, state["weights"], self.batch_loss, with_gradient=False).losses

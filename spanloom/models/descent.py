@@ -9,13 +9,14 @@ import json
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spanloom.formats import SPLITS, TRAIN, VALIDATION
 from spanloom.sources.stages import Stages
@@ -79,45 +80,84 @@ class Trainee(ABC):
         """The state before any training."""
 
     @abstractmethod
-    def run_epoch(self, state: State, epoch: int) -> State:
-        """The state after one more epoch; the first is number 1."""
+    def run_epoch(self, state: State, epoch: int) -> Iterator[tuple[State, float | None]]:
+        """For each step of an epoch (the first is number 1), the state after it and the loss of its batch."""
 
     @abstractmethod
     def losses(self, state: State) -> dict[str, float | None]:
         """Each split's mean loss."""
 
 
-def train(trainee: Trainee, stages: Stages, epochs: int) -> DataFrame:
-    """Train up to ``epochs`` and return ``epoch``, ``train_loss``, ``eval_loss`` and ``kept``; epoch 0 is untrained.
+@dataclass(frozen=True)
+class History:
+    """One record per epoch, from the untrained epoch 0 on: when it ``started_at``, its ``steps`` and its ``losses``."""
+
+    epochs: list[dict]
+
+    @property
+    def best_epoch(self) -> int:
+        """The epoch with the lowest validation loss, or the last one if there is no such loss."""
+        losses = {number: epoch["losses"][VALIDATION] for number, epoch in enumerate(self.epochs)}
+        return min((number for number in losses if losses[number] is not None), key=losses.get, default=max(losses))
+
+    @property
+    def started_at(self) -> datetime:
+        return datetime.fromisoformat(self.epochs[0]["started_at"])
+
+    def epoch_losses(self) -> pa.Table:
+        """``epoch``, ``train_loss`` and ``eval_loss``, both measured on the whole split after the epoch."""
+        curves = [pa.array([epoch["losses"][split] for epoch in self.epochs], pa.float64()) for split in SPLITS]
+        return pa.table([pa.array(range(len(self.epochs)), pa.int32()), *curves], ["epoch", "train_loss", "eval_loss"])
+
+    def log_lines(self) -> Iterator[dict]:
+        """One line per step as a trainer logs it. The last step of an epoch carries the validation loss."""
+        step = 0
+        for number, epoch in enumerate(self.epochs):
+            for done, line in enumerate(epoch["steps"], 1):
+                step += 1
+                yield {
+                    "step": step,
+                    "epoch": number - 1 + done / len(epoch["steps"]),
+                    "train_loss": line["loss"],
+                    "eval_loss": epoch["losses"][VALIDATION] if done == len(epoch["steps"]) else None,
+                    "logged_at": datetime.fromisoformat(line["ended_at"]),
+                }
+
+
+def train(trainee: Trainee, stages: Stages, epochs: int) -> History:
+    """Train up to ``epochs``, and keep the state after the best epoch as ``model``.
 
     The state is saved under ``checkpoints`` after every epoch, and a later call goes on from the last saved one.
-    The state with the lowest validation loss, or the last one if there is no such loss, is kept as ``model``.
     """
-    spark, state, history = stages.spark, trainee.initial_state(), []
+    spark, state, done = stages.spark, trainee.initial_state(), []
     schema = spark.createDataFrame(_as_table(trainee, state)[:0]).schema
     checkpoints = [f"checkpoints/epoch-{epoch:03d}" for epoch in range(epochs + 1)]
 
-    while len(history) <= epochs and stages.is_finished(checkpoints[len(history)]):
-        history.append(json.loads(stages.note(checkpoints[len(history)])))
-    if history:
-        log.info("resuming after epoch %d", len(history) - 1)
-        saved = stages.read(checkpoints[len(history) - 1], schema).toArrow().sort_by(trainee.key_name)
+    while len(done) <= epochs and stages.is_finished(checkpoints[len(done)]):
+        done.append(json.loads(stages.note(checkpoints[len(done)])))
+    if done:
+        log.info("resuming after epoch %d", len(done) - 1)
+        saved = stages.read(checkpoints[len(done) - 1], schema).toArrow().sort_by(trainee.key_name)
         state = {name: np.array(pc.list_flatten(saved[name])).reshape(matrix.shape) for name, matrix in state.items()}
 
-    for epoch in range(len(history), epochs + 1):
-        if epoch:
-            state = trainee.run_epoch(state, epoch)
-        history.append(trainee.losses(state))
-        log.info("epoch %d: %s", epoch, history[-1])
+    for epoch in range(len(done), epochs + 1):
+        started_at, steps = _now(), []
+        for stepped, loss in trainee.run_epoch(state, epoch) if epoch else ():
+            state = stepped
+            steps.append({"loss": loss, "ended_at": _now()})
+        done.append({"started_at": started_at, "steps": steps, "losses": trainee.losses(state)})
+        log.info("epoch %d: %s", epoch, done[-1]["losses"])
         table = spark.createDataFrame(_as_table(trainee, state)).coalesce(1)
-        stages.write(checkpoints[epoch], table, note=json.dumps(history[-1]))
+        stages.write(checkpoints[epoch], table, note=json.dumps(done[-1]))
 
-    evaluated = [(losses[VALIDATION], epoch) for epoch, losses in enumerate(history) if losses[VALIDATION] is not None]
-    best = min(evaluated)[1] if evaluated else epochs
+    history = History(done)
+    best = history.best_epoch
     stages.write("model", stages.read(checkpoints[best], schema), note=json.dumps({"epoch": best}))
-    curves = [pa.array([losses[split] for losses in history], pa.float64()) for split in (TRAIN, VALIDATION)]
-    loss_log = pa.table([pa.array(range(epochs + 1), pa.int32()), *curves], ["epoch", "train_loss", "eval_loss"])
-    return spark.createDataFrame(loss_log).withColumn("kept", F.col("epoch") == best)
+    return history
+
+
+def _now() -> str:
+    return datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
 
 
 def _as_table(trainee: Trainee, state: State) -> pa.Table:

@@ -33,6 +33,11 @@ def tag_with_lexicon(passages: DataFrame, lexicon: DataFrame, key: str = "sample
     return scan(passages, lexicon, key)
 
 
+def entity_lists(spans: DataFrame, key: str = "sample_id") -> DataFrame:
+    """The result of ``tag_with_lexicon`` as one ordered list of ``entities`` per passage, which is what gets scored."""
+    return spans.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "type", "entity"))).alias("entities"))
+
+
 def _scan_in_tasks(passages: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
     types, entities = (column.combine_chunks() for column in lexicon.select("type", "entity").toArrow().columns)
     loaded = per_worker(passages.sparkSession, lambda: (LongestMatcher(entities.to_pylist()), types, entities))

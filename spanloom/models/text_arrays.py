@@ -26,6 +26,19 @@ def in_chunks(texts: Sequence[str], characters: int = _CHUNK_CHARACTERS) -> Iter
             start, size = stop, 0
 
 
+def split_lines(texts: pa.StringArray, not_before: Sequence[int] = ()) -> pa.ListArray:
+    """Each text's lines with their line feeds, without copying them. No line starts with a byte in ``not_before``."""
+    texts = texts.cast(pa.string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
+    utf8 = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    starts = np.flatnonzero(utf8[:-1] == ord("\n")) + 1
+    starts = starts[~np.isin(utf8[starts], not_before)] + bounds[0]
+    cuts = np.sort(np.concatenate([bounds, starts])).astype(np.int32)
+    lines = pa.StringArray.from_buffers(cuts.size - 1, pa.py_buffer(cuts), data)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), lines)
+
+
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """All the texts' code points, with a separator after each, and the ``len(texts) + 1`` offsets between them."""
     points = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), np.uint32).astype(np.int64)

@@ -6,14 +6,16 @@ import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from spanloom.formats import BYTE_IDS, END_ID, PAD_ID
-from spanloom.models.text_arrays import LongestMatcher, code_points, in_chunks
+from spanloom.models.text_arrays import LongestMatcher, code_points, in_chunks, split_lines
 
 ID_LISTS = pa.list_(pa.int32())
 # A vocabulary belongs to a model and doesn't grow with the corpus; the largest in use are a tenth of this.
@@ -22,13 +24,16 @@ MAX_VOCABULARY_BYTES = 128 << 20
 
 
 class Tokenizer(ABC):
-    """Subclass this to use your own tokenizer. The instance is pickled once and then kept by each Python worker."""
+    """Subclass this to use your own tokenizer. The instance is pickled once and then kept by each Python worker.
+
+    Jobs call the two Arrow methods, which go through ``encode`` and ``decode`` unless a subclass has a faster way.
+    """
 
     end_id: int = END_ID
     pad_id: int = PAD_ID
 
     @abstractmethod
-    def encode(self, texts: list[str]) -> Sequence[Sequence[int]] | pa.ListArray:
+    def encode(self, texts: list[str]) -> Sequence[Sequence[int]]:
         """The ids of each text, without a start or end id."""
 
     @abstractmethod
@@ -39,6 +44,15 @@ class Tokenizer(ABC):
     def known_ids(self) -> Sequence[int]:
         """The id of every token."""
 
+    def encode_arrow(self, texts: pa.StringArray) -> pa.ListArray:
+        encoded = pa.array(self.encode(texts.to_pylist()), ID_LISTS)
+        if len(encoded) != len(texts):
+            raise ValueError(f"the tokenizer returned {len(encoded)} sequences for {len(texts)} texts")
+        return encoded
+
+    def decode_arrow(self, sequences: pa.ListArray, skip_special: bool = False) -> pa.StringArray:
+        return pa.array(self.decode(sequences.to_pylist(), skip_special), pa.string())
+
     def fingerprint(self) -> str:
         """Differs between tokenizers that encode differently; restartable jobs redo their token stages if it does."""
         return hashlib.sha256(cloudpickle.dumps((type(self).__qualname__, vars(self)))).hexdigest()
@@ -59,21 +73,34 @@ class VocabularyTokenizer(Tokenizer):
             raise ValueError("the vocabulary is too large to broadcast; pass a Tokenizer that loads it on the workers")
         return cls(zip(*entries.to_pydict().values()))
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        chunks = [self._encode_chunk(texts[chunk]) for chunk in in_chunks(texts)]
-        return pa.chunked_array(chunks, ID_LISTS).combine_chunks()
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self.encode_arrow(pa.array(texts, pa.string())).to_pylist()
 
     def decode(self, sequences: list[list[int]], skip_special: bool = False) -> list[str]:
-        piece = (self._plain_pieces if skip_special else self._pieces).__getitem__
-        return [b"".join(map(piece, ids)).decode(errors="replace") for ids in sequences]
+        return self.decode_arrow(pa.array(sequences, ID_LISTS), skip_special).to_pylist()
 
     def known_ids(self) -> list[int]:
         return [*range(BYTE_IDS), *(code for _, code, _ in self.entries)]
 
+    def encode_arrow(self, texts: pa.StringArray) -> pa.ListArray:
+        """Templates and instructions make up much of a batch, so each distinct line is encoded only once."""
+        lines = split_lines(texts, self._bytes_after_line_feed)
+        distinct = lines.values.dictionary_encode()
+        pieces = distinct.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.chunked_array([self._encode_chunk(pieces[chunk]) for chunk in in_chunks(pieces)], ID_LISTS)
+        per_line = encoded.combine_chunks().take(distinct.indices)
+        return pa.ListArray.from_arrays(per_line.offsets.take(lines.offsets), per_line.values)
+
+    def decode_arrow(self, sequences: pa.ListArray, skip_special: bool = False) -> pa.StringArray:
+        table = self._bytes_by_id
+        pieces = table["plain" if skip_special else "bytes"].take(pc.index_in(sequences.values, table["id"]))
+        joined = pc.binary_join(pa.ListArray.from_arrays(sequences.offsets, pieces), b"")
+        return pa.array([text.decode(errors="replace") for text in joined.to_numpy(zero_copy_only=False)], pa.string())
+
     def fingerprint(self) -> str:
         return hashlib.sha256(repr(self.entries).encode()).hexdigest()
 
-    def _encode_chunk(self, texts: list[str]) -> pa.ListArray:
+    def _encode_chunk(self, texts: Sequence[str]) -> pa.ListArray:
         points, offsets = code_points(texts)
         starts, words = self._matcher.segment(points)
         unmatched = words < 0
@@ -96,12 +123,20 @@ class VocabularyTokenizer(Tokenizer):
         return np.array([*(code for _, code, _ in self.entries), 0], np.int32)
 
     @cached_property
-    def _pieces(self) -> dict[int, bytes]:
-        return {code: token.encode() for token, code, _ in self.entries} | {i: bytes([i]) for i in range(BYTE_IDS)}
+    def _bytes_after_line_feed(self) -> list[int]:
+        """Before one of these bytes, a token may reach across a line feed."""
+        pairs = {pair for token, _, _ in self.entries for pair in pairwise(token.encode())}
+        return [second for first, second in pairs if first == ord("\n")]
 
     @cached_property
-    def _plain_pieces(self) -> dict[int, bytes]:
-        return self._pieces | {code: b"" for _, code, special in self.entries if special}
+    def _bytes_by_id(self) -> dict[str, pa.Array]:
+        """Every known ``id`` with its ``bytes``, and with its ``plain`` ones, which a special token lacks."""
+        singles = [bytes([byte]) for byte in range(BYTE_IDS)]
+        return {
+            "id": pa.array(self.known_ids(), pa.int32()),
+            "bytes": pa.array(singles + [token.encode() for token, _, _ in self.entries]),
+            "plain": pa.array(singles + [b"" if special else token.encode() for token, _, special in self.entries]),
+        }
 
 
 class JsonTokenizer(Tokenizer):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -14,10 +15,16 @@ from spanloom.functions.completions import CUT, FAILED, FINISHED, answer_tokens,
 from spanloom.functions.prompts import extract_answer
 from spanloom.models.predictors import Predictor
 from spanloom.models.tokenizers import Tokenizer
-from spanloom.operators.tokens import decoder, detokenize, encode_array, id_lists
+from spanloom.operators.tokens import decoder, detokenize
 from spanloom.operators.workers import per_worker
 
 
+def _concat_lists(first: pa.ListArray, second: pa.ListArray) -> pa.ListArray:
+    """Row by row, the first list followed by the second."""
+    alternating = pa.concat_arrays([first, second]).take(np.arange(2 * len(first)).reshape(2, -1).T.ravel())
+    return pa.ListArray.from_arrays(alternating.offsets[::2], alternating.values)
+
+
 def generate_batch(
     df: DataFrame,
     prompt_col: str,
@@ -43,9 +50,8 @@ def generate_batch(
             if len(answered) != len(asked) or not all(isinstance(reply, str) for reply in answered):
                 raise ValueError(f"the model must return one text for each of {len(asked)} prompts")
             replies += answered
-        kept = pc.list_slice(encode_array(worker_tokenizer, replies), 0, max_new_tokens)
-        outputs = [old + new for old, new in zip(id_lists(encode_array(worker_tokenizer, prompts)), id_lists(kept))]
-        responses = pa.array(worker_tokenizer.decode(outputs, True), pa.string())
+        kept = pc.list_slice(worker_tokenizer.encode_arrow(pa.array(replies, pa.string())), 0, max_new_tokens)
+        responses = worker_tokenizer.decode_arrow(_concat_lists(worker_tokenizer.encode_arrow(column), kept), True)
         return pa.StructArray.from_arrays([kept.value_lengths(), responses], ["n_new", "response"])
 
     # Spark may evaluate a deterministic function once per use; a model is too costly for that.

@@ -46,7 +46,11 @@ def highest(value: ColumnOrName) -> Running:
 
 
 def with_preceding(
-    df: DataFrame, order_by: Sequence[ColumnOrName], running: Mapping[str, Running], group_by: Sequence[str] = ()
+    df: DataFrame,
+    order_by: Sequence[ColumnOrName],
+    running: Mapping[str, Running],
+    group_by: Sequence[str] = (),
+    dense: bool = False,
 ) -> DataFrame:
     """Add aggregates over the rows that precede each row in its group. ``order_by`` must be unique in a group.
 
@@ -54,14 +58,14 @@ def with_preceding(
     the last order column, so a bucket's size is bounded however the keys are spread; what precedes a bucket comes
     from the same step applied to the buckets' subtotals. The rows themselves are shuffled once.
 
-    If the order doesn't end in an integer column, the rows are first sorted and numbered in a scratch table.
+    A ``dense`` key counts something, as a step does, and leaves so few buckets that theirs is a plain window. If the
+    order doesn't end in an integer column, the rows are first sorted and given such a key in a scratch table.
     """
     *sections, key = order_by
-    level_bits = _LEVEL_BITS
     if not (all(isinstance(col, str) for col in order_by) and isinstance(df.schema[key].dataType, IntegralType)):
         df = materialize(df.orderBy(*order_by).withColumn("_order", F.monotonically_increasing_id()))
-        # These numbers come in dense runs, so one level of buckets leaves few enough subtotals.
-        sections, key, level_bits = [], "_order", _LEVEL_BITS[:1]
+        sections, key, dense = [], "_order", True
+    level_bits = _LEVEL_BITS[:1] if dense else _LEVEL_BITS
 
     def accumulate(rows: DataFrame, key: str, level: int) -> DataFrame:
         """Replace each running column's own value by the aggregate of the earlier ones."""

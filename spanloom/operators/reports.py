@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.formats import ENTITY_TASK, TRAIN, VALIDATION
-from spanloom.functions.basics import ColumnOrName, percent
+from spanloom.functions.basics import formatted, percent
 from spanloom.functions.markup import is_marked
 from spanloom.functions.records import is_task
 from spanloom.operators.records import RAW_FIELDS
@@ -86,18 +86,15 @@ def split_figures(
 def report_lines(figures: DataFrame, files: DataFrame, title: str) -> DataFrame:
     """The results of ``split_figures`` as sorted lines for ``DataFrameWriter.text``."""
 
-    def one_decimal(pattern: str, number: ColumnOrName, otherwise: str) -> Column:
-        return F.nvl2(number, F.format_string(pattern, number), F.lit(otherwise))
-
     def lines(df: DataFrame, section: Column, item: str, *text: Column) -> DataFrame:
         return df.select(section.alias("section"), F.col(item).alias("item"), F.concat(*text).alias("line"))
 
     counts = F.format_string("  %s: %,d of %,d", "item", "n", "total")
-    megabytes = one_decimal(" (%.1f MB)", F.col("size_bytes") / (1 << 20), " (size unknown)")
+    megabytes = formatted(" (%.1f MB)", F.col("size_bytes") / (1 << 20), missing=" (size unknown)")
     headings = [("title", None, title), *((section, None, f"\n{text}") for section, text in _HEADINGS.items())]
     report = (
         figures.sparkSession.createDataFrame(headings, "section string, item string, line string")
-        .union(lines(figures, F.col("section"), "item", counts, one_decimal(" (%.1f%%)", "pct", "")))
+        .union(lines(figures, F.col("section"), "item", counts, formatted(" (%.1f%%)", "pct", missing="")))
         .union(lines(files, F.lit("listing"), "shard_file", F.lit("  "), F.col("shard_file"), megabytes))
     )
     return report.orderBy(F.array_position(F.lit(list(_HEADINGS)), F.col("section")), "item").select("line")

@@ -86,7 +86,7 @@ def curve_points(lines: DataFrame) -> DataFrame:
 
 def eval_checkpoints(lines: DataFrame) -> DataFrame:
     """The steps with a validation loss, numbered from 0 within their run as ``idx``, beside the training loss."""
-    numbered = with_preceding(_evaluations(lines), ["step"], {"idx": position()}, group_by=["run_id"])
+    numbered = with_preceding(_evaluations(lines), ["step"], {"idx": position()}, group_by=["run_id"], dense=True)
     return numbered.select("run_id", F.col("idx").cast("int"), "step", "epoch", "train_loss", "eval_loss")
 
 
@@ -115,7 +115,7 @@ def overfitting(lines: DataFrame) -> DataFrame:
     A run overfit if its last evaluation has a higher validation loss and a lower training loss than its best.
     """
     before = {"best": lowest(F.struct(F.col("eval_loss").alias("loss"), "step")), "previous_step": highest("step")}
-    history = with_preceding(_evaluations(lines), ["step"], before, group_by=["run_id"])
+    history = with_preceding(_evaluations(lines), ["step"], before, group_by=["run_id"], dense=True)
     # The previous evaluation improved exactly if it is the best so far.
     second_miss = (F.col("eval_loss") >= F.col("best.loss")) & (F.col("best.step") < F.col("previous_step"))
     best = _at_lowest("eval_loss", "train_loss")

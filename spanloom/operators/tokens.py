@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import pairwise
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,30 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.functions.basics import ColumnOrName
-from spanloom.models.tokenizers import ID_LISTS, Tokenizer
+from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators.workers import per_worker
 
 
-def encode_array(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.ListArray:
-    """``tokenizer.encode`` as an Arrow array, checked to have one sequence per text."""
-    encoded = pa.array(tokenizer.encode(list(texts)), ID_LISTS)
-    if len(encoded) != len(texts):
-        raise ValueError(f"the tokenizer returned {len(encoded)} sequences for {len(texts)} texts")
-    return encoded
-
-
-def id_lists(sequences: pa.ListArray, known: pa.Array | None = None) -> list[list[int]]:
-    """The sequences as Python lists without null ids and, if given, without the ids that aren't ``known``."""
+def _only_known(sequences: pa.ListArray, known: pa.Array) -> pa.ListArray:
+    """The sequences without null and unknown ids. A null sequence becomes an empty one."""
     ids = sequences.flatten()
-    keep = ids.is_valid() if known is None else pc.is_in(ids, known)
+    keep = pc.is_in(ids, known)
     kept_before = np.concatenate([[0], np.cumsum(keep.to_numpy(zero_copy_only=False))])
-    ends = np.cumsum(sequences.value_lengths().fill_null(0).to_numpy())
-    flat = ids.filter(keep).to_numpy().tolist()
-    return [flat[start:stop] for start, stop in pairwise([0, *kept_before[ends].tolist()])]
-
-
-def _texts(column: pa.Array) -> np.ndarray:
-    return column.fill_null("").to_numpy(zero_copy_only=False)
+    bounds = np.concatenate([[0], np.cumsum(sequences.value_lengths().fill_null(0).to_numpy())])
+    return pa.ListArray.from_arrays(kept_before[bounds].astype(np.int32), ids.filter(keep))
 
 
 def tokenize(df: DataFrame, col: ColumnOrName, tokenizer: Tokenizer) -> DataFrame:
@@ -44,7 +30,7 @@ def tokenize(df: DataFrame, col: ColumnOrName, tokenizer: Tokenizer) -> DataFram
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return encode_array(loaded(), _texts(texts))
+        return loaded().encode_arrow(texts.fill_null(""))
 
     return df.withColumn("input_ids", encode(col)).withColumn("n_tokens", F.array_size("input_ids"))
 
@@ -55,7 +41,7 @@ def count_tokens(df: DataFrame, col: ColumnOrName, tokenizer: Tokenizer) -> Data
 
     @F.arrow_udf("int")
     def token_count(texts: pa.Array) -> pa.Array:
-        return encode_array(loaded(), _texts(texts)).value_lengths()
+        return loaded().encode_arrow(texts.fill_null("")).value_lengths()
 
     return df.withColumn("n_tokens", token_count(col))
 
@@ -67,9 +53,9 @@ def decoder(spark: SparkSession, tokenizer: Tokenizer, skip_special: bool = Fals
     @F.arrow_udf("struct<text: string, n_unknown: int>")
     def decode(sequences: pa.Array) -> pa.Array:
         worker_tokenizer, known = loaded()
-        lists = id_lists(sequences, known)
-        texts = pa.array(worker_tokenizer.decode(lists, skip_special), pa.string())
-        unknown = pc.subtract(sequences.value_lengths(), pa.array(map(len, lists), pa.int32()))
+        kept = _only_known(sequences, known)
+        texts = worker_tokenizer.decode_arrow(kept, skip_special)
+        unknown = pc.subtract(sequences.value_lengths(), kept.value_lengths())
         return pa.StructArray.from_arrays([texts, unknown], ["text", "n_unknown"], mask=sequences.is_null())
 
     return decode

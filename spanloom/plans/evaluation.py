@@ -11,7 +11,7 @@ from spanloom.formats import TRAIN
 from spanloom.functions.markup import mentions
 from spanloom.models.predictors import Predictor, digit_tagger
 from spanloom.models.tokenizers import Tokenizer
-from spanloom.operators import comparison, diagnostics, scoring
+from spanloom.operators import comparison, diagnostics, pages, scoring
 from spanloom.operators.answers import ANSWER_KEY, latest_answers
 from spanloom.operators.distribution import join_lookup, spread
 from spanloom.operators.entities import absent_share, explode_mentions, locate_entities, parse_entities
@@ -21,7 +21,14 @@ from spanloom.plans import inputs
 from spanloom.plans.inference import batch_inference
 from spanloom.sources import storage
 from spanloom.sources.corpus import load
-from spanloom.sources.files import escape_folder_names, export_csv, read_csv, save_table, unescape_folder_names
+from spanloom.sources.files import (
+    escape_folder_names,
+    export_csv,
+    export_html,
+    read_csv,
+    save_table,
+    unescape_folder_names,
+)
 from spanloom.sources.workspace import output_folder
 
 
@@ -30,11 +37,14 @@ def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.match_models(spread(load(spark, data_dir, "eval_samples")), load(spark, data_dir, "predictions"))
 
 
-def _answer_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mentions in the counting answers, beside their passage. A sample joins at most one answer per model."""
+def _answered_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counting answers beside their passage. A sample joins at most one answer per model."""
     passages = load(spark, data_dir, "eval_samples").select("sample_id", "text")
-    answers = latest_answers(load(spark, data_dir, "predictions"))
-    return explode_mentions(answers.join(passages, "sample_id"), "predicted")
+    return latest_answers(load(spark, data_dir, "predictions")).join(passages, "sample_id")
+
+
+def _answer_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explode_mentions(_answered_passages(spark, data_dir), "predicted")
 
 
 def strict_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,6 +114,17 @@ def recognition_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return save_table(table, output_folder(spark, out_dir, "recognition_report"), "entities")
 
 
+def recognition_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, per_page: int = 5000
+) -> DataFrame:
+    """Show every answer's entities highlighted in its passage: HTML files in ``pages``, by answer in ``sections``."""
+    sections = pages.answer_sections(_answered_passages(spark, data_dir))
+    out_dir = output_folder(spark, out_dir, "recognition_pages")
+    sections = save_table(sections, out_dir, "sections")
+    export_html(sections, storage.join(out_dir, "pages"), pages.PAGE_HEAD, per_page, ANSWER_KEY)
+    return sections
+
+
 def ungrounded_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per type how often each model names entities that don't occur in the passage."""
     return absent_share(_answer_mentions(spark, data_dir).where(F.col("text").isNotNull()), ["model", "type"])

@@ -15,7 +15,7 @@ from spanloom.formats import TRAIN, VALIDATION
 from spanloom.functions import prompts
 from spanloom.functions import records as fields
 from spanloom.functions.markup import is_marked
-from spanloom.models.lexicon import learn_lexicon, tag_with_lexicon
+from spanloom.models.lexicon import entity_lists, learn_lexicon, tag_with_lexicon
 from spanloom.models.predictors import digit_tagger
 from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators import entities, inference, merge, ordering, profiles, records, runs, scoring, sequences, tokens
@@ -201,9 +201,7 @@ def score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the lexicon baseline the same ten-column score table that ``strict_evaluation`` gives the models."""
     samples = load(spark, data_dir, "eval_samples")
     hits = tag_with_lexicon(samples, materialize(learn_lexicon(inputs.task_rows(spark, data_dir, TRAIN))))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "type", "entity")))
-    predicted = hits.groupBy("sample_id").agg(in_order.alias("entities"))
-    return scoring.score_samples(scoring.match_entities(samples, predicted), "text")
+    return scoring.score_samples(scoring.match_entities(samples, entity_lists(hits)), "text")
 
 
 def min_loss_point(spark: SparkSession, data_dir: str) -> DataFrame:

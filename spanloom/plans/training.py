@@ -12,19 +12,28 @@ from spanloom.functions.markup import is_marked
 from spanloom.models import descent
 from spanloom.models.adapter import AdapterSettings, LowRankAdapter, adapter_examples
 from spanloom.models.bigram import bigram_losses
-from spanloom.models.lexicon import learn_lexicon, tag_with_lexicon
+from spanloom.models.lexicon import entity_lists, learn_lexicon, tag_with_lexicon
 from spanloom.models.tagger import train_tagger, with_tags
 from spanloom.models.tokenizers import Tokenizer
 from spanloom.models.type_classifier import TypeClassifier, type_examples
 from spanloom.operators.distribution import spread
 from spanloom.operators.entities import explode_mentions, parse_entities
 from spanloom.operators.records import build_instruction_records
-from spanloom.operators.scoring import sum_matches, with_matches
+from spanloom.operators.scoring import (
+    ERROR_COUNTS,
+    MATCH_COUNTS,
+    match_entities,
+    match_models,
+    score_corpus,
+    sum_matches,
+    with_matches,
+)
 from spanloom.operators.sequences import pack_sequences
 from spanloom.plans import inputs
 from spanloom.plans.sequences import chat_tokens
-from spanloom.sources.corpus import load
-from spanloom.sources.files import save_table
+from spanloom.schemas import TABLES
+from spanloom.sources.corpus import load, table_path
+from spanloom.sources.files import save_table, write_corpus
 from spanloom.sources.stages import Stages, tables_fingerprint
 from spanloom.sources.workspace import output_folder
 
@@ -54,6 +63,27 @@ def train_entity_tagger(spark: SparkSession, data_dir: str, out_dir: str | None
     return with_tags(passages, model).select("sample_id", F.inline("tagged"))
 
 
+def compare_with_baselines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Show whether tuning paid off: each model's strict scores beside those of the lexicon and the counting tagger.
+
+    Both baselines learn from the training split, and are saved as ``lexicon`` and ``tagger``.
+    """
+    labelled, samples = spread(inputs.task_rows(spark, data_dir, TRAIN)), spread(load(spark, data_dir, "eval_samples"))
+    models = match_models(samples, load(spark, data_dir, "predictions"))
+    out_dir = output_folder(spark, out_dir, "compare_with_baselines")
+    lexicon = save_table(learn_lexicon(labelled), out_dir, "lexicon")
+    tagger = save_table(train_tagger(labelled), out_dir, "tagger")
+    baselines = {
+        "lexicon": match_entities(samples, entity_lists(tag_with_lexicon(samples, lexicon))),
+        "tagger": with_matches(with_tags(samples, tagger), "entities", "tagged"),
+    }
+    counts = MATCH_COUNTS + ERROR_COUNTS
+    matches = models.select("model", F.lit(False).alias("is_baseline"), *counts)
+    for name, own in baselines.items():
+        matches = matches.union(own.select(F.lit(name), F.lit(True), *counts))
+    return score_corpus(matches, ["model", "is_baseline"])
+
+
 def type_classifier_epochs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = EPOCHS, learning_rate: float = 1.0
 ) -> DataFrame:
@@ -65,7 +95,7 @@ def type_classifier_epochs(
     out_dir = output_folder(spark, out_dir, "type_classifier_epochs")
     stages = Stages(spark, out_dir, tables_fingerprint(spark, data_dir, "corpus_rows"))
     classifier = TypeClassifier(stages.table("examples", type_examples(mentions)), learning_rate)
-    return descent.train(classifier, stages.depending_on(learning_rate), epochs).drop("kept")
+    return spark.createDataFrame(descent.train(classifier, stages.depending_on(learning_rate), epochs).epoch_losses())
 
 
 def token_model_loss(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
@@ -83,11 +113,15 @@ def finetune_adapter(
     out_dir: str | None = None,
     tokenizer: Tokenizer | None = None,
     settings: AdapterSettings = AdapterSettings(),
+    run_id: int = 1,
 ) -> DataFrame:
     """Tune a low-rank adapter of a small next-token model on the packed blocks, and return each epoch's losses.
 
     Every epoch is saved under ``checkpoints``, from which a second call resumes. The one with the lowest validation
     loss is ``kept`` as ``model``. See ``spanloom.models.adapter`` for what this model is and isn't.
+
+    The run and its steps are logged as ``training_runs`` and ``loss_logs``, so ``out_dir`` is a data folder for
+    ``training_report``, ``training_pages`` and the other jobs on runs.
     """
     records = inputs.records(spark, data_dir)
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
@@ -101,7 +135,24 @@ def finetune_adapter(
     examples = adapter_examples(blocks, settings.steps_per_epoch).repartition(spark.sparkContext.defaultParallelism)
     examples = stages.depending_on(settings.steps_per_epoch).table("examples", examples, ["split", "batch"])
     adapter = LowRankAdapter(examples, [*tokenizer.known_ids(), tokenizer.end_id], settings)
-    losses = descent.train(adapter, stages.depending_on(settings), settings.epochs)
-    step = (F.col("epoch") * settings.steps_per_epoch).cast("long")
-    loss_log = losses.select("epoch", step.alias("step"), "train_loss", "eval_loss", "kept")
-    return save_table(loss_log, out_dir, "loss_log")
+    history = descent.train(adapter, stages.depending_on(settings), settings.epochs)
+    _log_run(spark, out_dir, run_id, settings, history)
+    step, kept = (F.col("epoch") * settings.steps_per_epoch).cast("long"), F.col("epoch") == history.best_epoch
+    losses = spark.createDataFrame(history.epoch_losses())
+    return losses.select("epoch", step.alias("step"), "train_loss", "eval_loss", kept.alias("kept"))
+
+
+def _log_run(
+    spark: SparkSession, out_dir: str, run_id: int, settings: AdapterSettings, history: descent.History
+) -> None:
+    run = {
+        "lora_rank": settings.rank,
+        "learning_rate": settings.learning_rate,
+        "num_train_epochs": settings.epochs,
+        "eval_steps": settings.steps_per_epoch,
+        "save_steps": settings.steps_per_epoch,
+        "started_at": history.started_at,
+    }
+    for name, rows in {"training_runs": [run], "loss_logs": history.log_lines()}.items():
+        table = spark.createDataFrame([{"run_id": run_id, **row} for row in rows], TABLES[name])
+        write_corpus(table.repartition(1), table_path(out_dir, name))

@@ -1,4 +1,4 @@
-"""Sinks and their readers: Parquet tables, named splits, JSON lines and CSV. Text comes back as it was written."""
+"""Sinks and their readers: Parquet, named splits, JSON lines, CSV and HTML. Text comes back as it was written."""
 
 from __future__ import annotations
 
@@ -105,6 +105,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(str(path)).fillna("")
 
 
+def export_html(sections: DataFrame, path: str, head: str, per_page: int, order_by: Sequence[str] = ()) -> None:
+    """Write the column ``html`` as pages that a browser opens. Its values hold no line break, tab or double quote."""
+    # Unlike the text writer, the CSV writer can start every file with a line of its own and choose the extension.
+    lines = sections.sortWithinPartitions(*order_by) if order_by else sections
+    writer = replacing(lines.select(F.col("html").alias(head)), path)
+    writer.options(maxRecordsPerFile=per_page, extension="htm", sep="\t", header=True).csv(str(path))
+
+
 def escape_folder_names(df: DataFrame, column: str) -> DataFrame:
     """Percent-encode a free-text partition column, so that any value makes a folder name on any file system."""
     return df.withColumn(column, F.regexp_replace(F.url_encode(column), "^_", "%5F"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +44,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that outlives any executor, and later readers still scan only their columns.
     """
-    spark = df.sparkSession
-    path = fresh_folder(spark, "scratch")
+    return _written(df, fresh_folder(df.sparkSession, "scratch"))
+
+
+@contextmanager
+def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for a block that saves what it computes. The folder made here is removed when the block ends."""
+    path = fresh_folder(df.sparkSession, "scratch")
+    try:
+        yield _written(df, path)
+    finally:
+        storage.remove_folder(df.sparkSession, path)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

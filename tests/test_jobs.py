@@ -2,15 +2,21 @@
 
 import importlib
 import importlib.util
+import re
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import pairwise
+from xml.etree import ElementTree
 
 import numpy as np
 import pytest
 
+from spanloom.operators.pages import CHART_HEIGHT, CHART_WIDTH
 from spanloom.plans.catalog import jobs
-from spanloom.plans.evaluation_sql import STRICT_EVALUATION
+from spanloom.plans.evaluation_sql import SCORE_CORPUS, STRICT_EVALUATION
+from spanloom.plans.inference_sql import UPSERT_PREDICTIONS
+from spanloom.plans.inputs_sql import CURRENT_LINES
+from spanloom.plans.runs_sql import TRAINING_REPORT
 from tests.brute_force import TYPES, Expected, gold_of, mentions
 from tests.helpers import assert_same_rows, read_rows, run_sql
 
@@ -140,5 +146,71 @@ def test_adapter_without_blocks_has_no_losses(result, job, data):
     assert result["train_loss"].null_count == result["eval_loss"].null_count == 6
 
 
+@runs("compare_with_baselines")
+def test_baselines_are_scored_on_the_same_terms_as_the_models(result, folders, job, data):
+    rows = result.to_pylist()
+    baselines = {row["model"]: row for row in rows if row["is_baseline"]}
+    models = result.filter([not row["is_baseline"] for row in rows]) if rows else result
+    assert_same_rows(models.drop_columns("is_baseline"), run_sql(folders[data], SCORE_CORPUS))
+    looked_up = list(expected_for(folders[data]).score_samples())
+    assert baselines.keys() == ({"lexicon", "tagger"} if looked_up else set())
+    for name in ("true_entities", "pred_entities", "exact_matches", "partial_matches") if looked_up else ():
+        assert baselines["lexicon"][name] == sum(row[name] for row in looked_up)
+    assert len({(row["n_samples"], row["true_entities"]) for row in rows}) <= 1
+    assert data != "sample" or baselines["tagger"]["micro_f1"] > max(0.9, baselines["lexicon"]["micro_f1"])
+
+
+@runs("recognition_pages")
+def test_a_page_shows_the_whole_passage_with_its_entities_marked(result, folders, job, data):
+    passages = {sample["sample_id"]: sample["text"] or "" for sample in read_rows(folders[data], "eval_samples")}
+    answers = [row for row in run_sql(folders[data], UPSERT_PREDICTIONS).to_pylist() if row["sample_id"] in passages]
+    sections = {(row["model"], row["sample_id"]): row["html"] for row in result.to_pylist()}
+    assert result.num_rows == len(answers)
+    for answer in answers:
+        text, found = passages[answer["sample_id"]], mentions(answer["predicted"])
+        _, passage, said, listed = ElementTree.fromstring(as_xml(sections[answer["model"], answer["sample_id"]]))
+        assert ["".join(part.itertext()) for part in (passage, said)] == [as_xml(text), as_xml(answer["predicted"])]
+        assert marks_in(listed) == [(as_xml(kind), as_xml(entity)) for kind, entity in found]
+        marked, cursor = [], 0
+        for kind, entity in sorted(found, key=lambda mention: (text.find(mention[1]), -len(mention[1]))):
+            if entity and text.find(entity) >= cursor:
+                marked.append((as_xml(kind), as_xml(entity)))
+                cursor = text.find(entity) + len(entity)
+        assert marks_in(passage) == marked
+
+
+def as_xml(text):
+    """XML, unlike HTML, refuses most control characters."""
+    return re.sub(r"[\x00-\x08\x0b\x0c\x0e-\x1f]", "?", text or "")
+
+
+def marks_in(element):
+    return [(mark.get("title"), mark.text or "") for mark in element.iter("mark")]
+
+
+@runs("training_pages")
+def test_a_chart_spans_its_curves_losses_and_stands_beside_the_runs_figures(result, folders, job, data):
+    summaries = {row["run_id"]: row for row in run_sql(folders[data], TRAINING_REPORT).to_pylist()}
+    losses = defaultdict(lambda: defaultdict(list))
+    for line in run_sql(folders[data], f"FROM {CURRENT_LINES}").to_pylist():
+        for curve, loss in [("train", line["train_loss"]), ("validation", line["eval_loss"])]:
+            if loss is not None:
+                losses[line["run_id"]][curve].append(loss)
+    assert sorted(result["run_id"].to_pylist()) == sorted(summaries)
+    for row in result.to_pylist():
+        section, own, summary = ElementTree.fromstring(row["html"]), losses[row["run_id"]], summaries[row["run_id"]]
+        figures = {name.text: value.text for name, value in section.iter("tr")}
+        assert figures["Steps"] == f"{summary['total_steps']:,}"
+        assert figures["Final loss"] == ("n/a" if summary["final_loss"] is None else f"{summary['final_loss']:.4f}")
+        lines = {curve.get("class"): curve[0].get("points") for curve in section.iter("g")}
+        assert lines.keys() == own.keys()
+        for curve, points in lines.items():
+            xs, ys = zip(*(map(int, point.split(",")) for point in points.split()))
+            assert list(xs) == sorted(xs) and 0 <= xs[0] and xs[-1] <= CHART_WIDTH
+            low, high = min(0, *map(min, own.values())), max(map(max, own.values()))
+            drawn = [high - y / CHART_HEIGHT * (high - low) for y in (max(ys), min(ys))]
+            assert drawn == pytest.approx([min(own[curve]), max(own[curve])], abs=(high - low) / CHART_HEIGHT)
+
+
 def test_every_job_is_checked():
     assert checked == jobs().keys()

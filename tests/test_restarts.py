@@ -9,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from spanloom.models.adapter import AdapterSettings
 from spanloom.operators.answers import latest_answers
-from spanloom.plans import corpus, corpus_sql, inference, inference_sql, refresh, streams, streams_sql, training
+from spanloom.plans import corpus, corpus_sql, inference, inference_sql, refresh, runs, streams, streams_sql, training
 from spanloom.sources import storage
 from spanloom.sources.versioned import VersionedTable
 from tests.brute_force import Expected, cut
-from tests.helpers import as_tuples, assert_same_rows, corpus_row, read_rows, run_sql, write_tables
+from tests.helpers import as_dicts, as_tuples, assert_same_rows, corpus_row, read_rows, run_sql, write_tables
 
 
 class Stopped(Exception):
@@ -155,3 +155,9 @@ def test_the_adapter_resumes_with_its_optimizer_state(spark, folders, tmp_path):
     resumed = as_tuples(training.finetune_adapter(spark, data, tmp_path, settings=settings))
     unbroken = as_tuples(training.finetune_adapter(spark, data, settings=settings))
     assert resumed == [pytest.approx(row, rel=1e-5) for row in unbroken]
+
+    [summary] = as_dicts(runs.training_report(spark, tmp_path))
+    assert (summary["total_steps"], summary["n_evals"]) == (2, 2) and summary["training_seconds"] > 0
+    assert summary["initial_loss"] == pytest.approx(unbroken[0][2], rel=1e-5)
+    [kept_step] = [step for _, step, _, _, kept in resumed if kept]
+    assert runs.best_checkpoint(spark, tmp_path).first().saved_step == kept_step

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,7 +20,7 @@ from spanloom.sources.corpus import load
 from tests.brute_force import cut, longest_pieces
 from tests.helpers import as_tuples
 
-texts = st.text("ab\0é字😀", max_size=12)
+texts = st.text("ab\0\né字😀", max_size=12)
 
 
 def code_point_tokenizer():
@@ -44,20 +45,23 @@ def id_rows(spark, *sequences_in_order):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.sets(st.text("ab\0字", max_size=4), max_size=12), st.lists(texts, max_size=4))
+@given(st.sets(st.text("ab\0\n字", max_size=4), max_size=12), st.lists(texts, max_size=4))
 def test_encoding_takes_the_longest_token_and_decodes_to_the_text(words, batch):
     codes = {word: 256 + index for index, word in enumerate(words)}
     tokenizer = VocabularyTokenizer((word, code, False) for word, code in codes.items())
-    encoded = tokenizer.encode(batch).to_pylist()
+    encoded = tokenizer.encode(batch)
     pieces = [[piece for _, piece in longest_pieces(text, words)] for text in batch]
     ids = [[[codes[piece]] if piece in codes else list(piece.encode()) for piece in own] for own in pieces]
     assert encoded == [sum(own, []) for own in ids]
     assert tokenizer.decode(encoded) == batch
+    inner = tokenizer.encode_arrow(pa.array(["x\ny", *batch, "z"])[1:-1])
+    assert inner.to_pylist() == encoded
+    assert tokenizer.decode_arrow(inner[1:]).to_pylist() == batch[1:]
 
 
 def test_a_text_longer_than_a_chunk_is_encoded_whole():
     tokenizer = VocabularyTokenizer([("ab", 256, False)])
-    assert tokenizer.encode(["ab" * 200_000 + "a", "b"]).to_pylist() == [[256] * 200_000 + [97], [98]]
+    assert tokenizer.encode(["ab" * 200_000 + "a", "b"]) == [[256] * 200_000 + [97], [98]]
 
 
 def test_an_oversized_vocabulary_is_refused(spark, folders, monkeypatch):
