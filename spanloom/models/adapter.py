@@ -24,6 +24,8 @@ from spanloom.models.descent import State, Trainee, run_pass
 # Takes positions in the sorted vocabulary, and returns for each the logits of the next token.
 BaseModel = Callable[[np.ndarray], np.ndarray]
 
+EXAMPLES = "split string, batch int, context int, targets array<struct<target: int, n: bigint>>"
+
 _LOGITS_AT_ONCE = 1 << 20
 _BETAS, _EPSILON = (0.9, 0.999), 1e-8
 

@@ -1,8 +1,8 @@
 """Arranging tokenized records for a trainer: packed into fixed blocks, or padded in batches of similar length.
 
 The input has ``input_ids`` and ``n_tokens`` as ``tokenize`` makes them. It is read once for its lengths and once
-for its ids, so pass a written table and not a plan that would tokenize twice. ``order_by`` must be unique within a
-group, and no result depends on how the input is partitioned.
+for its ids, so pass a written or cached table and not a plan that would tokenize twice. ``order_by`` must be unique
+within a group, and no result depends on how the input is partitioned.
 """
 
 from __future__ import annotations

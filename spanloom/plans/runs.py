@@ -8,7 +8,7 @@ from spanloom.operators import pages, runs
 from spanloom.sources import storage
 from spanloom.sources.corpus import load
 from spanloom.sources.files import export_html, save_table
-from spanloom.sources.workspace import output_folder, scratch_table
+from spanloom.sources.workspace import computed_once, output_folder
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def training_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Summarize every run's losses, steps and duration as ``summaries``, and save its points to chart as ``curves``."""
     settings = load(spark, data_dir, "training_runs")
     out_dir = output_folder(spark, out_dir, "training_report")
-    with scratch_table(_lines(spark, data_dir)) as lines:
+    with computed_once(_lines(spark, data_dir)) as lines:
         save_table(runs.curve_points(lines), out_dir, "curves")
         return save_table(runs.run_summaries(lines, settings), out_dir, "summaries")
 
@@ -28,7 +28,7 @@ def training_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Show every run's figures and loss chart in a browser: HTML files in ``pages``, by run in ``sections``."""
     settings = load(spark, data_dir, "training_runs")
     out_dir = output_folder(spark, out_dir, "training_pages")
-    with scratch_table(_lines(spark, data_dir)) as lines:
+    with computed_once(_lines(spark, data_dir)) as lines:
         sections = pages.run_sections(runs.run_summaries(lines, settings), pages.loss_charts(runs.curve_points(lines)))
         sections = save_table(sections, out_dir, "sections")
     export_html(sections, storage.join(out_dir, "pages"), pages.PAGE_HEAD, per_page, ["run_id"])

@@ -20,7 +20,7 @@ from spanloom.plans.dataset import report_split_sizes
 from spanloom.schemas import RECORDS
 from spanloom.sources import storage
 from spanloom.sources.files import read_dataset, save_table, write_splits
-from spanloom.sources.workspace import materialize, output_folder, scratch_table
+from spanloom.sources.workspace import computed_once, materialize, output_folder
 
 
 def chat_tokens(records: DataFrame, tokenizer: Tokenizer, *keys: str) -> DataFrame:
@@ -60,7 +60,7 @@ def prepare_training_blocks(
         write_splits(inputs.records(spark, data_dir).select("row_id", "split", *RECORD_FIELDS), dataset_dir)
     dataset = read_dataset(spark, dataset_dir, RECORDS)
     report_split_sizes(dataset, out_dir)
-    with scratch_table(chat_tokens(dataset, tokenizer, "row_id", "split")) as tokens:
+    with computed_once(chat_tokens(dataset, tokenizer, "row_id", "split")) as tokens:
         blocks = sequences.pack_sequences(tokens, ["row_id"], tokenizer.end_id, block, group_by=["split"])
         return save_table(blocks, out_dir, "blocks", ["split"])
 
@@ -79,7 +79,7 @@ def length_grouped_batches(
 ) -> DataFrame:
     """Pair training chats of similar length, pad them on the right and save them as ``batches``, by split."""
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
-    with scratch_table(chat_tokens(inputs.records(spark, data_dir), tokenizer, "row_id", "split")) as tokens:
+    with computed_once(chat_tokens(inputs.records(spark, data_dir), tokenizer, "row_id", "split")) as tokens:
         batches = sequences.length_grouped_batches(tokens, ["row_id"], tokenizer.pad_id, group_by=["split"])
         return save_table(batches, output_folder(spark, out_dir, "length_grouped_batches"), "batches", ["split"])
 

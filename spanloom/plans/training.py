@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spanloom.formats import EPOCHS, MARK_PATTERN, SPLITS, TRAIN, VALIDATION
 from spanloom.functions.markup import is_marked
 from spanloom.models import descent
-from spanloom.models.adapter import AdapterSettings, LowRankAdapter, adapter_examples
+from spanloom.models.adapter import EXAMPLES, AdapterSettings, LowRankAdapter, adapter_examples
 from spanloom.models.bigram import bigram_losses
 from spanloom.models.lexicon import entity_lists, learn_lexicon, tag_with_lexicon
 from spanloom.models.tagger import train_tagger, with_tags
@@ -35,7 +35,7 @@ from spanloom.schemas import TABLES
 from spanloom.sources.corpus import load, table_path
 from spanloom.sources.files import save_table, write_corpus
 from spanloom.sources.stages import Stages, tables_fingerprint
-from spanloom.sources.workspace import output_folder
+from spanloom.sources.workspace import computed_once, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -127,13 +127,15 @@ def finetune_adapter(
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     out_dir = output_folder(spark, out_dir, "finetune_adapter")
     stages = Stages(spark, out_dir, tables_fingerprint(spark, data_dir, "corpus_rows")).depending_on(
-        tokenizer.fingerprint(), tokenizer.end_id
+        tokenizer.fingerprint(), tokenizer.end_id, settings.steps_per_epoch
     )
-    tokens = stages.table("tokens", chat_tokens(records, tokenizer, "row_id", "split"))
-    blocks = pack_sequences(tokens, ["row_id"], tokenizer.end_id, group_by=["split"])
-    # Dealt out once, so that at every step each core has a file of that step's batch.
-    examples = adapter_examples(blocks, settings.steps_per_epoch).repartition(spark.sparkContext.defaultParallelism)
-    examples = stages.depending_on(settings.steps_per_epoch).table("examples", examples, ["split", "batch"])
+    if not stages.is_finished("examples"):
+        with computed_once(chat_tokens(records, tokenizer, "row_id", "split")) as tokens:
+            blocks = pack_sequences(tokens, ["row_id"], tokenizer.end_id, group_by=["split"])
+            examples = adapter_examples(blocks, settings.steps_per_epoch)
+            # Dealt out once, so that at every step each core has a file of that step's batch.
+            stages.write("examples", examples.repartition(spark.sparkContext.defaultParallelism), ["split", "batch"])
+    examples = stages.read("examples", EXAMPLES)
     adapter = LowRankAdapter(examples, [*tokenizer.known_ids(), tokenizer.end_id], settings)
     history = descent.train(adapter, stages.depending_on(settings), settings.epochs)
     _log_run(spark, out_dir, run_id, settings, history)

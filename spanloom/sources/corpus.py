@@ -55,11 +55,8 @@ def read_corpus(
     if schema is not None and not set(required) <= set(shards.columns):
         shards = _scan(spark, found, merge_schemas=True)
     require_columns(shards.columns, required, ", ".join(found))
-    if schema is None:
-        return shards
-    if {(field.name, field.dataType.simpleString()) for field in schema} <= set(shards.dtypes):
-        return shards.select(schema.names)
-    return spark.read.schema(schema).parquet(*found)
+    # A reader puts partition columns last, wherever the schema has them.
+    return shards if schema is None else spark.read.schema(schema).parquet(*found).select(schema.names)
 
 
 def _scan(spark: SparkSession, paths: list[str], merge_schemas: bool) -> DataFrame | None:

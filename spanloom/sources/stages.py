@@ -66,7 +66,7 @@ class Stages:
     def note(self, name: str) -> str:
         return storage.read_text(self.spark, storage.join(self.folder, name, "_NOTE"))
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
+    def read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(storage.join(self.folder, name))
 
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

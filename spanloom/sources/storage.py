@@ -45,14 +45,14 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
+def count_files(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    return file_system.getContentSummary(location).getFileCount()
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
+    file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from spanloom.sources import storage
@@ -44,19 +45,22 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that outlives any executor, and later readers still scan only their columns.
     """
-    return _written(df, fresh_folder(df.sparkSession, "scratch"))
+    spark = df.sparkSession
+    path = fresh_folder(spark, "scratch")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for a block that saves what it computes. The folder made here is removed when the block ends."""
-    path = fresh_folder(df.sparkSession, "scratch")
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors' disks while a block reads it several times and saves the results.
+
+    This spares encoding a scratch table and leaves nothing behind. The lineage stays, so the share of a lost
+    executor is computed again.
+    """
+    kept = df.persist(StorageLevel.DISK_ONLY)
     try:
-        yield _written(df, path)
+        kept.count()
+        yield kept
     finally:
-        storage.remove_folder(df.sparkSession, path)
-
-
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+        kept.unpersist()

@@ -58,7 +58,7 @@ def catch_up(
     if not storage.is_folder(spark, path):
         _feed_in_parts(table, tables_fingerprint(spark, data_dir, name), out_dir, start_streams, batches)
         return
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    files_per_batch = math.ceil(storage.count_files(spark, path) / batches)
     if path == table_path(data_dir, name):
         rows = watch(spark, path, table.schema, files_per_batch).select(table.columns)
     else:

@@ -5,7 +5,6 @@ import json
 import random
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +14,7 @@ from spanloom.plans import corpus, dataset, evaluation, profiles, refresh, seque
 from spanloom.schemas import MissingColumnsError
 from spanloom.sources import files
 from spanloom.sources.corpus import load
-from spanloom.sources.workspace import materialize, scratch_table, shared_root
+from spanloom.sources.workspace import computed_once, materialize, shared_root
 from tests.helpers import arrow_table, as_tuples, corpus_row, read_rows, write_tables
 
 
@@ -168,12 +167,12 @@ def test_scratch_tables_go_to_the_shared_folder_of_the_session(spark):
     assert all(shared_root(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_scratch_table_is_removed_after_use_even_if_the_job_fails(spark):
-    with pytest.raises(ZeroDivisionError), scratch_table(spark.range(3)) as table:
-        folder = Path(urlparse(table.inputFiles()[0]).path).parent
-        assert table.count() == 3
+def test_a_table_that_is_computed_once_is_released_even_if_the_job_fails(spark):
+    with pytest.raises(ZeroDivisionError), computed_once(spark.range(3)) as table:
+        assert table.storageLevel.useDisk
         raise ZeroDivisionError
-    assert folder.parent.exists() and not folder.exists()
+    assert not table.storageLevel.useDisk
+    assert table.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
