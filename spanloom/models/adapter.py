@@ -1,6 +1,8 @@
 """A low-rank adapter (Hu et al. 2021) on a frozen next-token model that looks back one token.
 
-The logits after token ``a`` are ``base(a) + alpha / rank * down[a] @ up.T``, and only ``down`` and ``up`` learn.
+The base model is a smoothed bigram model, pretrained on general text and given as a table of pair counts. The logits
+after token ``a`` are ``base[a] + alpha / rank * down[a] @ up.T``, and only ``down`` and ``up`` learn.
+
 This is not a transformer. It runs the whole tuning recipe (packed blocks, AdamW, warm-up and cosine decay,
 clipping, checkpoints, best model) on CPUs, which shows how learnable a set of blocks is before GPU time is spent.
 """
@@ -8,7 +10,7 @@ clipping, checkpoints, best model) on CPUs, which shows how learnable a set of b
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,14 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.formats import EPOCHS, TRAIN
+from spanloom.functions.basics import or_empty
 from spanloom.models.bigram import count_pairs
 from spanloom.models.descent import State, Trainee, run_pass
 
-# Takes positions in the sorted vocabulary, and returns for each the logits of the next token.
-BaseModel = Callable[[np.ndarray], np.ndarray]
-
-EXAMPLES = "split string, batch int, context int, targets array<struct<target: int, n: bigint>>"
+_FOLLOWERS = "array<struct<target: int, n: bigint>>"
+EXAMPLES = f"split string, batch int, context int, targets {_FOLLOWERS}, base {_FOLLOWERS}"
 
+# The batch that holds a whole split, for measuring its loss.
+_WHOLE_SPLIT = -1
+# Weights are broadcast at every step: 256 MB at most, which is rank 32 for half a million tokens.
+MAX_WEIGHTS = 1 << 25
 _LOGITS_AT_ONCE = 1 << 20
 _BETAS, _EPSILON = (0.9, 0.999), 1e-8
 
@@ -51,53 +56,73 @@ class AdapterSettings:
         return self.learning_rate * (1 + math.cos(math.pi * (step - warmup) / (steps - warmup + 1))) / 2
 
 
-def adapter_examples(blocks: DataFrame, steps_per_epoch: int) -> DataFrame:
+def adapter_examples(blocks: DataFrame, base: DataFrame, steps_per_epoch: int) -> DataFrame:
     """Deal the training blocks into one ``batch`` per step, and count there the ``targets`` of every ``context``.
 
     These counts are all that the loss depends on. So the blocks are read once, and after that a step's cost is
-    bounded by the vocabulary.
+    bounded by the vocabulary. Each context brings along its row of the ``base`` model, which is never broadcast.
     """
-    batch = F.when(F.col("split") == TRAIN, F.pmod(F.hash("block_id"), F.lit(steps_per_epoch))).otherwise(0)
-    pairs = count_pairs(blocks.withColumn("batch", batch), ["split", "batch"])
-    return pairs.groupBy("split", "batch", "context").agg(F.collect_list(F.struct("target", "n")).alias("targets"))
-
-
-def unigram_base(examples: DataFrame, ids: np.ndarray) -> BaseModel:
-    """A base model that knows only how frequent each token is in the training blocks."""
-    totals = examples.where(F.col("split") == TRAIN).select(F.inline("targets")).groupBy("target").sum("n").toArrow()
+    followers = F.collect_list(F.struct("target", "n"))
+    step = F.when(F.col("split") == TRAIN, F.pmod(F.hash("block_id"), F.lit(steps_per_epoch)))
+    return (
+        count_pairs(blocks.withColumn("step", step), ["split", "step"])
+        .withColumn("batch", F.explode(F.array_compact(F.array("step", F.lit(_WHOLE_SPLIT)))))
+        .repartition("context")
+        .groupBy("split", "batch", "context", "target")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("split", "batch", "context")
+        .agg(followers.alias("targets"))
+        .join(base.groupBy("context").agg(followers.alias("base")).hint("merge"), "context", "left")
+        .withColumn("base", or_empty("base"))
+    )
+
+
+def token_shares(base: DataFrame, ids: np.ndarray) -> np.ndarray:
+    """Each token's add-one share of the base model's text. A context backs off to these with one pseudo-count."""
+    totals = base.groupBy("target").sum("n").toArrow()
     counts = np.ones(ids.size)
     counts[np.searchsorted(ids, totals.column(0))] += totals.column(1).to_numpy()
-    logits = np.log(counts).astype(np.float32)
-    return lambda contexts: logits
+    return counts / counts.sum()
+
+
+def _cells(followers: pa.ListArray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lists of ``(target, n)`` as the rows, columns and values of a sparse matrix."""
+    entries = followers.flatten()
+    rows = np.repeat(np.arange(len(followers)), followers.value_lengths())
+    return rows, np.searchsorted(ids, entries.field("target")), entries.field("n").to_numpy()
 
 
 def _batch_loss(
     ids: np.ndarray,
-    base: BaseModel,
+    shares: np.ndarray,
     scale: float,
     weights: np.ndarray,
     batch: pa.RecordBatch,
     gradient: np.ndarray | None,
 ) -> tuple[float, float]:
     down, up = np.hsplit(weights.astype(np.float32), 2)
+    back_off = np.log(shares).astype(np.float32)
     loss = tokens = 0.0
     rows_at_once = max(1, _LOGITS_AT_ONCE // ids.size)
     for start in range(0, len(batch), rows_at_once):
-        rows = batch.slice(start, rows_at_once)
-        contexts, targets = np.searchsorted(ids, rows.column("context")), rows.column("targets")
-        owner = np.repeat(np.arange(len(rows)), targets.value_lengths())
-        target, n = np.searchsorted(ids, targets.flatten().field("target")), targets.flatten().field("n").to_numpy()
-
+        examples = batch.slice(start, rows_at_once)
+        contexts = np.searchsorted(ids, examples.column("context"))
         hidden = scale * down[contexts]
-        logits = hidden @ up.T + base(contexts)
+        logits = hidden @ up.T
+        logits += back_off
+        row, target, n = _cells(examples.column("base"), ids)
+        logits[row, target] += np.log1p(n / shares[target])
         logits -= logits.max(axis=1, keepdims=True)
-        odds = np.exp(logits)
+
+        row, target, n = _cells(examples.column("targets"), ids)
+        wanted = logits[row, target]
+        odds = np.exp(logits, out=logits)
         normalizers = odds.sum(axis=1)
-        loss += n @ (np.log(normalizers)[owner] - logits[owner, target])
+        loss += n @ (np.log(normalizers)[row] - wanted)
         tokens += n.sum()
         if gradient is not None:
-            errors = odds * (np.bincount(owner, n) / normalizers).astype(np.float32)[:, None]
-            errors[owner, target] -= n
+            errors = np.multiply(odds, (np.bincount(row, n) / normalizers).astype(np.float32)[:, None], out=odds)
+            errors[row, target] -= n
             down_gradient, up_gradient = np.hsplit(gradient, 2)
             np.add.at(down_gradient, contexts, scale * (errors @ up))
             up_gradient += errors.T @ hidden
@@ -109,14 +134,14 @@ class LowRankAdapter(Trainee):
 
     key_name = "code"
 
-    def __init__(
-        self, examples: DataFrame, token_ids: Sequence[int], settings: AdapterSettings, base: BaseModel | None = None
-    ):
+    def __init__(self, examples: DataFrame, base: DataFrame, token_ids: Sequence[int], settings: AdapterSettings):
         ids = np.unique(token_ids)
+        if ids.size * 2 * settings.rank > MAX_WEIGHTS:
+            raise ValueError(f"an adapter of rank {settings.rank} for {ids.size} tokens is too large to broadcast")
         self.keys = pa.array(ids)
         self.examples = examples
         self.settings = settings
-        self.batch_loss = partial(_batch_loss, ids, base or unigram_base(examples, ids), settings.alpha / settings.rank)
+        self.batch_loss = partial(_batch_loss, ids, token_shares(base, ids), settings.alpha / settings.rank)
 
     def initial_state(self) -> State:
         """``up`` starts at 0, so the untrained model is the base model."""
@@ -128,13 +153,13 @@ class LowRankAdapter(Trainee):
     def run_epoch(self, state: State, epoch: int) -> Iterator[tuple[State, float | None]]:
         steps = self.settings.steps_per_epoch
         for batch in range(steps):
-            examples = self.examples.where((F.col("split") == TRAIN) & (F.col("batch") == batch))
-            scored = run_pass(examples, state["weights"], self.batch_loss)
+            scored = run_pass(self.examples.where(F.col("batch") == batch), state["weights"], self.batch_loss)
             state = self._adamw(state, scored.gradient, (epoch - 1) * steps + batch + 1)
             yield state, scored.losses[TRAIN]
 
     def losses(self, state: State) -> dict[str, float | None]:
-        return run_pass(self.examples, state["weights"], self.batch_loss, with_gradient=False).losses
+        whole_splits = self.examples.where(F.col("batch") == _WHOLE_SPLIT)
+        return run_pass(whole_splits, state["weights"], self.batch_loss, with_gradient=False).losses
 
     def _adamw(self, state: State, gradient: np.ndarray, step: int) -> State:
         settings, (beta1, beta2) = self.settings, _BETAS

@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 BatchLoss = Callable[[np.ndarray, pa.RecordBatch, np.ndarray | None], tuple[float, float]]
 State = dict[str, np.ndarray]
 
+_SLICE_VALUES = 1 << 17
+
 
 class Pass(NamedTuple):
     """Each split's mean loss (None without examples), and the gradient of the mean training loss."""
@@ -38,30 +40,48 @@ class Pass(NamedTuple):
 
 def run_pass(examples: DataFrame, weights: np.ndarray, batch_loss: BatchLoss, with_gradient: bool = True) -> Pass:
     """Score all ``examples``, which have a ``split`` column. They stay where they are; only sums are shuffled."""
-    shared = examples.sparkSession.sparkContext.broadcast(weights)
-    # Each task reports one matrix: the gradient, and below it a row per split that starts with loss and count.
-    height, width = weights.shape
-    columns = [f"c{index}" for index in range(width)]
+    shared, size = examples.sparkSession.sparkContext.broadcast(weights), weights.size
+
+    def parts_of(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A task reports one vector: the gradient, and then each split's loss and count."""
+        return sums[:size], sums[size:].reshape(len(SPLITS), 2)
+
+    def add_batch(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+        gradient, totals = parts_of(sums)
+        for total, split in zip(totals, SPLITS):
+            part = batch.filter(pc.equal(batch.column("split"), split))
+            if len(part):
+                learns = with_gradient and split == TRAIN
+                total += batch_loss(shared.value, part, gradient.reshape(shared.value.shape) if learns else None)
+
+    gradient, totals = parts_of(_sum_over_tasks(examples, add_batch, size + 2 * len(SPLITS)))
+    shared.destroy()
+    losses = {split: loss / n if n else None for split, (loss, n) in zip(SPLITS, totals.tolist())}
+    return Pass(losses, gradient.reshape(weights.shape) / max(totals[SPLITS.index(TRAIN), 1], 1))
+
+
+def _sum_over_tasks(df: DataFrame, add_batch: Callable[[np.ndarray, pa.RecordBatch], None], size: int) -> np.ndarray:
+    """Let every task add its batches to a vector of its own, and sum those vectors slice by slice in the cluster."""
+
+    def as_row(start: int, values: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([[start], [values.tobytes()]], ["start", "values"])
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((height + len(SPLITS), width))
+    def own_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
         for batch in batches:
-            for index, split in enumerate(SPLITS):
-                part = batch.filter(pc.equal(batch.column("split"), split))
-                if len(part):
-                    gradient = sums[:height] if with_gradient and split == TRAIN else None
-                    sums[height + index, :2] += batch_loss(shared.value, part, gradient)
-        rows = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch([rows, *sums[rows].T], ["row", *columns])
-
-    schema = ", ".join(["row long", *(f"{name} double" for name in columns)])
-    rows, *values = examples.mapInArrow(partial_sums, schema).groupBy("row").sum(*columns).toArrow().columns
-    shared.unpersist()
-    sums = np.zeros((height + len(SPLITS), width))
-    sums[rows.to_numpy()] = np.column_stack(values)
-    totals = dict(zip(SPLITS, sums[height:, :2].tolist()))
-    losses = {split: loss / n if n else None for split, (loss, n) in totals.items()}
-    return Pass(losses, sums[:height] / max(totals[TRAIN][1], 1))
+            add_batch(sums, batch)
+        for start in range(0, size, _SLICE_VALUES):
+            if (values := sums[start : start + _SLICE_VALUES]).any():
+                yield as_row(start, values)
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (np.frombuffer(values.as_buffer()) for batch in batches for values in batch.column("values"))
+        yield as_row(key[0].as_py(), sum(slices))
+
+    schema, total = "start long, values binary", np.zeros(size)
+    for start, values in df.mapInArrow(own_slices, schema).groupBy("start").applyInArrow(add_up, schema).collect():
+        total[start : start + _SLICE_VALUES] = np.frombuffer(values)
+    return total
 
 
 def log_softmax(scores: np.ndarray) -> np.ndarray:

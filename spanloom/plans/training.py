@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from spanloom.formats import EPOCHS, MARK_PATTERN, SPLITS, TRAIN, VALIDATION
 from spanloom.functions.markup import is_marked
+from spanloom.functions.records import is_task
 from spanloom.models import descent
 from spanloom.models.adapter import EXAMPLES, AdapterSettings, LowRankAdapter, adapter_examples
-from spanloom.models.bigram import bigram_losses
+from spanloom.models.bigram import bigram_losses, count_pairs
 from spanloom.models.lexicon import entity_lists, learn_lexicon, tag_with_lexicon
 from spanloom.models.tagger import train_tagger, with_tags
 from spanloom.models.tokenizers import Tokenizer
@@ -29,6 +30,7 @@ from spanloom.operators.scoring import (
     with_matches,
 )
 from spanloom.operators.sequences import pack_sequences
+from spanloom.operators.tokens import tokenize
 from spanloom.plans import inputs
 from spanloom.plans.sequences import chat_tokens
 from spanloom.schemas import TABLES
@@ -42,7 +44,7 @@ log = logging.getLogger(__name__)
 
 def lexicon_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag the test passages by looking up the training labels' entities, which are saved as ``lexicon``."""
-    labelled, passages = inputs.task_rows(spark, data_dir, TRAIN), load(spark, data_dir, "eval_samples")
+    labelled, passages = spread(inputs.task_rows(spark, data_dir, TRAIN)), spread(load(spark, data_dir, "eval_samples"))
     lexicon = save_table(learn_lexicon(labelled), output_folder(spark, out_dir, "lexicon_baseline"), "lexicon")
     return tag_with_lexicon(passages, lexicon)
 
@@ -117,8 +119,10 @@ def finetune_adapter(
 ) -> DataFrame:
     """Tune a low-rank adapter of a small next-token model on the packed blocks, and return each epoch's losses.
 
+    The frozen ``base`` is first pretrained on the training rows of the corpus's other tasks, so it knows the language
+    but neither the chat format nor this task. See ``spanloom.models.adapter`` for what this model is and isn't.
     Every epoch is saved under ``checkpoints``, from which a second call resumes. The one with the lowest validation
-    loss is ``kept`` as ``model``. See ``spanloom.models.adapter`` for what this model is and isn't.
+    loss is ``kept`` as ``model``.
 
     The run and its steps are logged as ``training_runs`` and ``loss_logs``, so ``out_dir`` is a data folder for
     ``training_report``, ``training_pages`` and the other jobs on runs.
@@ -129,14 +133,16 @@ def finetune_adapter(
     stages = Stages(spark, out_dir, tables_fingerprint(spark, data_dir, "corpus_rows")).depending_on(
         tokenizer.fingerprint(), tokenizer.end_id, settings.steps_per_epoch
     )
+    general = spread(inputs.corpus(spark, data_dir, TRAIN).where(~is_task().eqNullSafe(True)))
+    base = stages.table("base", count_pairs(tokenize(general, F.concat_ws("\n", "input", "output"), tokenizer), []))
     if not stages.is_finished("examples"):
         with computed_once(chat_tokens(records, tokenizer, "row_id", "split")) as tokens:
             blocks = pack_sequences(tokens, ["row_id"], tokenizer.end_id, group_by=["split"])
-            examples = adapter_examples(blocks, settings.steps_per_epoch)
+            examples = adapter_examples(blocks, base, settings.steps_per_epoch)
             # Dealt out once, so that at every step each core has a file of that step's batch.
-            stages.write("examples", examples.repartition(spark.sparkContext.defaultParallelism), ["split", "batch"])
-    examples = stages.read("examples", EXAMPLES)
-    adapter = LowRankAdapter(examples, [*tokenizer.known_ids(), tokenizer.end_id], settings)
+            stages.write("examples", examples.repartition(spark.sparkContext.defaultParallelism), ["batch"])
+    token_ids = [*tokenizer.known_ids(), tokenizer.end_id]
+    adapter = LowRankAdapter(stages.read("examples", EXAMPLES), base, token_ids, settings)
     history = descent.train(adapter, stages.depending_on(settings), settings.epochs)
     _log_run(spark, out_dir, run_id, settings, history)
     step, kept = (F.col("epoch") * settings.steps_per_epoch).cast("long"), F.col("epoch") == history.best_epoch

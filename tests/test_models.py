@@ -63,25 +63,35 @@ def test_the_kept_classifier_is_the_best_and_not_the_last(spark, tmp_path):
 def test_the_adapters_loss_and_gradient_equal_a_direct_calculation(spark):
     rng = np.random.default_rng(0)
     ids, blocks = np.array([3, 5, 8, 13]), rng.integers(4, size=(6, 10))
-    frozen, weights = rng.normal(size=(4, 4)).astype(np.float32), rng.normal(size=(4, 4))
+    seen, weights = rng.integers(3, size=(4, 4)) * [[1], [1], [1], [0]], rng.normal(size=(4, 4))
+    frozen = np.log(seen + (seen.sum(axis=0) + 1) / (seen.sum() + 4))
+    base = spark.createDataFrame(
+        [(*ids[pair].tolist(), int(seen[tuple(pair)])) for pair in np.argwhere(seen)], "context int, target int, n long"
+    )
     table = spark.createDataFrame(
         [("train", n, ids[block].tolist()) for n, block in enumerate(blocks)],
         "split string, block_id long, input_ids array<int>",
     )
-    adapter = LowRankAdapter(adapter_examples(table, 2), ids, AdapterSettings(rank=2, alpha=4), base=frozen.__getitem__)
+    adapter = LowRankAdapter(adapter_examples(table, base, 2), base, ids, AdapterSettings(rank=2, alpha=4))
 
     def direct_loss(at):
         logits = frozen + 2 * at[:, :2] @ at[:, 2:].T
         surprise = np.log(np.exp(logits).sum(axis=1, keepdims=True)) - logits
         return surprise[blocks[:, :-1], blocks[:, 1:]].mean()
 
-    scored = run_pass(adapter.examples, weights, adapter.batch_loss)
+    scored = run_pass(adapter.examples.where("batch IN (0, 1)"), weights, adapter.batch_loss)
     nudges = 1e-5 * np.eye(16).reshape(16, 4, 4)
     slopes = [(direct_loss(weights + nudge) - direct_loss(weights - nudge)) / 2e-5 for nudge in nudges]
-    assert scored.losses == {"train": pytest.approx(direct_loss(weights), rel=1e-5), "validation": None}
+    for losses in (scored.losses, adapter.losses({"weights": weights})):
+        assert losses == {"train": pytest.approx(direct_loss(weights), rel=1e-5), "validation": None}
     assert scored.gradient.ravel() == pytest.approx(slopes, abs=1e-4)
 
 
+def test_an_adapter_too_large_to_broadcast_is_refused():
+    with pytest.raises(ValueError, match="too large"):
+        LowRankAdapter(None, None, range(1 << 20), AdapterSettings())
+
+
 def test_the_learning_rate_warms_up_and_then_decays():
     settings = AdapterSettings(epochs=5, steps_per_epoch=20, learning_rate=1.0)
     rates = [settings.rate_at(step) for step in range(1, 101)]
