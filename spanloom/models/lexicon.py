@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def tag_with_lexicon(passages: DataFrame, lexicon: DataFrame, key: str = "sample
 
 
 def entity_lists(spans: DataFrame, key: str = "sample_id") -> DataFrame:
-    """The result of ``tag_with_lexicon`` as one ordered list of ``entities`` per passage, which is what gets scored."""
+    """Rows of ``start``, ``type`` and ``entity`` as one ordered list of ``entities`` per passage."""
     return spans.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "type", "entity"))).alias("entities"))
 
 
@@ -86,16 +88,23 @@ def _scan_by_joins(passages: DataFrame, lexicon: DataFrame, key: str) -> DataFra
         .select(key, "start", "length", cut(F.col("length")).alias("candidate"))
     )
     entries = lexicon.select(wide("entity").alias("candidate"), "type", "entity")
-    longest_first = F.sort_array(F.collect_list(F.struct("start", (-F.col("length")).alias("order"), "type", "entity")))
-
-    def take_if_free(taken: Column, hit: Column) -> Column:
-        last = F.try_element_at(taken, F.lit(-1))
-        overlaps = hit["start"] < last["start"] + F.length(last["entity"])
-        return F.when(overlaps, taken).otherwise(F.array_append(taken, hit.dropFields("order")))
-
-    return (
+    longest = F.max(F.struct("length", "type", "entity"))
+    hits = (
         join_lookup(materialize(candidates), entries, "candidate", salt_by=key)
-        .groupBy(key)
-        .agg(longest_first.alias("hits"))
-        .select(key, F.inline(F.aggregate("hits", F.array().cast(SPANS), take_if_free)))
+        .groupBy(key, "start")
+        .agg(longest["type"].alias("type"), longest["entity"].alias("entity"))
     )
+    return entity_lists(hits, key).select(key, F.inline(F.arrow_udf(_without_overlaps, SPANS)("entities")))
+
+
+def _without_overlaps(lists: pa.Array) -> pa.Array:
+    """Of each passage's ordered spans, those that start after the last kept one has ended."""
+    spans, passages = lists.flatten(), lists.value_parent_indices().to_numpy()
+    starts = spans.field("start").to_numpy()
+    stops = starts + pc.utf8_length(spans.field("entity")).to_numpy()
+    kept, cursor = np.zeros(len(spans), bool), (0, 0)
+    for index, (passage, start, stop) in enumerate(zip(passages.tolist(), starts.tolist(), stops.tolist())):
+        if (passage, start) >= cursor:
+            kept[index], cursor = True, (passage, stop)
+    offsets = np.searchsorted(passages[kept], np.arange(len(lists) + 1))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), spans.filter(kept))

@@ -12,8 +12,9 @@ from pyspark.sql.types import IntegralType
 from spanloom.functions.basics import ColumnOrName, as_column
 from spanloom.sources.workspace import materialize
 
-# A 64-bit key is read as 24 + 24 + 16 bits: a window spans at most 65,536 rows, or 2^24 small subtotals.
-_LEVEL_BITS = (16, 24)
+# A bucket spans 65,536 values of a key, and so holds no more rows than that.
+_BUCKET_BITS = 16
+_FEW_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -54,39 +55,51 @@ def with_preceding(
 ) -> DataFrame:
     """Add aggregates over the rows that precede each row in its group. ``order_by`` must be unique in a group.
 
-    This equals a window from the group's first row to the previous row. But rows are bucketed by the high bits of
-    the last order column, so a bucket's size is bounded however the keys are spread; what precedes a bucket comes
-    from the same step applied to the buckets' subtotals. The rows themselves are shuffled once.
+    This equals a window from the group's first row to the previous row, but is shared among tasks. Rows are bucketed
+    by the high bits of an integer key, each bucket is a window of its own, and what precedes a bucket comes from the
+    buckets' subtotals. The rows are shuffled once, but ``df`` is read several times.
 
-    A ``dense`` key counts something, as a step does, and leaves so few buckets that theirs is a plain window. If the
-    order doesn't end in an integer column, the rows are first sorted and given such a key in a scratch table.
+    A ``dense`` key counts something, as a step does, and leaves few subtotals. Otherwise they are counted, and if
+    they are many, they go through this same step. An order without an integer key is given a dense one first.
     """
+    rows = df.withColumns({name: spec.value for name, spec in running.items()})
+    if all(isinstance(col, str) for col in order_by) and isinstance(df.schema[order_by[-1]].dataType, IntegralType):
+        return _accumulate_in_buckets(rows, order_by, running, group_by, dense)
+    return _accumulate_renumbered(rows, order_by, running, group_by)
+
+
+def _accumulate(rows: DataFrame, window: WindowSpec, running: Mapping[str, Running]) -> DataFrame:
+    """Replace each running column's own value by the aggregate of the earlier ones in the window."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {name: F.ifnull(spec.aggregate(name).over(earlier), F.lit(spec.initial)) for name, spec in running.items()}
+    )
+
+
+def _accumulate_in_buckets(
+    rows: DataFrame, order_by: Sequence[str], running: Mapping[str, Running], group_by: Sequence[str], dense: bool
+) -> DataFrame:
     *sections, key = order_by
-    if not (all(isinstance(col, str) for col in order_by) and isinstance(df.schema[key].dataType, IntegralType)):
-        df = materialize(df.orderBy(*order_by).withColumn("_order", F.monotonically_increasing_id()))
-        sections, key, dense = [], "_order", True
-    level_bits = _LEVEL_BITS[:1] if dense else _LEVEL_BITS
-
-    def accumulate(rows: DataFrame, key: str, level: int) -> DataFrame:
-        """Replace each running column's own value by the aggregate of the earlier ones."""
-        if level == len(level_bits):
-            return over_earlier(rows, Window.partitionBy(*group_by).orderBy(*sections, key))
-        bucket = f"_bucket{level}"
-        cell = [*group_by, *sections, bucket]
-        rows = rows.withColumn(bucket, F.shiftright(F.col(key).cast("long"), level_bits[level]))
-        subtotals = rows.groupBy(cell).agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
-        # All that precedes a bucket enters its window as one extra row, sorted to the front.
-        carried = accumulate(subtotals, bucket, level + 1).withColumn("_own", F.lit(False))
-        both = rows.withColumn("_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
-        return over_earlier(both, Window.partitionBy(cell).orderBy("_own", key)).where("_own").drop(bucket, "_own")
-
-    def over_earlier(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumns(
-            {name: F.ifnull(spec.aggregate(name).over(earlier), F.lit(spec.initial)) for name, spec in running.items()}
-        )
-
-    return accumulate(df.withColumns({name: spec.value for name, spec in running.items()}), key, 0).drop("_order")
+    bucket = f"_bucket_of_{key}"
+    cell = [*group_by, *sections, bucket]
+    rows = rows.withColumn(bucket, F.shiftright(F.col(key).cast("long"), _BUCKET_BITS))
+    subtotals = rows.groupBy(cell).agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
+    if dense or subtotals.count() <= _FEW_BUCKETS:
+        carried = _accumulate(subtotals, Window.partitionBy(*group_by).orderBy(*sections, bucket), running)
+    else:
+        carried = _accumulate_renumbered(subtotals, [*sections, bucket], running, group_by)
+    # All that precedes a bucket enters its window as one extra row, sorted to the front.
+    carried = carried.withColumn("_own", F.lit(False))
+    both = rows.withColumn("_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    return _accumulate(both, Window.partitionBy(cell).orderBy("_own", key), running).where("_own").drop(bucket, "_own")
+
+
+def _accumulate_renumbered(
+    rows: DataFrame, order_by: Sequence[ColumnOrName], running: Mapping[str, Running], group_by: Sequence[str]
+) -> DataFrame:
+    """Sort and number the rows. The numbers depend on how Spark cut the sort, so they are fixed in a scratch table."""
+    numbered = materialize(rows.orderBy(*order_by, *group_by).withColumn("_order", F.monotonically_increasing_id()))
+    return _accumulate_in_buckets(numbered, ["_order"], running, group_by, dense=True).drop("_order")
 
 
 def with_place(df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "place") -> DataFrame:

@@ -44,7 +44,8 @@ log = logging.getLogger(__name__)
 
 def lexicon_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag the test passages by looking up the training labels' entities, which are saved as ``lexicon``."""
-    labelled, passages = spread(inputs.task_rows(spark, data_dir, TRAIN)), spread(load(spark, data_dir, "eval_samples"))
+    labelled = spread(inputs.task_rows(spark, data_dir, TRAIN))
+    passages = spread(load(spark, data_dir, "eval_samples"))
     lexicon = save_table(learn_lexicon(labelled), output_folder(spark, out_dir, "lexicon_baseline"), "lexicon")
     return tag_with_lexicon(passages, lexicon)
 

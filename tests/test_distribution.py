@@ -19,7 +19,9 @@ def largest_share(df):
 
 @pytest.mark.parametrize("order_by", [["key"], ["section", "key"], ["name"]])
 @pytest.mark.parametrize("group_by", [[], ["group"]])
-def test_running_aggregates_equal_a_plain_window(spark, order_by, group_by):
+@pytest.mark.parametrize("few_buckets", [10, 10_000])
+def test_running_aggregates_equal_a_plain_window(spark, monkeypatch, order_by, group_by, few_buckets):
+    monkeypatch.setattr(ordering, "_FEW_BUCKETS", few_buckets)
     rng = random.Random(0)
     keys = {-(2**63), 2**63 - 1, *(rng.choice([-1, 1]) * rng.getrandbits(rng.randint(1, 62)) for _ in range(400))}
     rows = spark.createDataFrame(
@@ -44,6 +46,20 @@ def test_one_large_group_is_numbered_by_many_tasks(unfriendly_spark):
     assert largest_share(right) < 0.5
 
 
+def test_sparse_keys_do_not_send_a_subtotal_per_row_to_one_task(unfriendly_spark, monkeypatch):
+    accumulate, largest_windows = ordering._accumulate, []
+
+    def measured(rows, window, running):
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        largest_windows.append(rows.select(F.count("*").over(whole).alias("n")).agg(F.max("n")).first()[0])
+        return accumulate(rows, window, running)
+
+    monkeypatch.setattr(ordering, "_accumulate", measured)
+    rows = unfriendly_spark.range(300_000).select("id", F.shiftleft("id", 42).alias("key"))
+    assert ordering.with_preceding(rows, ["key"], {"index": ordering.position()}).where("index = id").count() == 300_000
+    assert max(largest_windows) <= 2**16 + 1
+
+
 @pytest.mark.parametrize("partitions", [3, 40])
 def test_bounding_the_head_first_changes_no_row(spark, partitions):
     rows = spark.range(0, 400, 1, partitions).select(F.hash("id").alias("key"), "id")

@@ -24,6 +24,13 @@ def test_the_lexicon_scan_goes_on_after_the_longest_entity(request, session):
     assert as_tuples(tag_with_lexicon(passages, lexicon)) == [(1, 0, "t", "😀d"), (1, 2, "t", "abc"), (1, 6, "t", "ab")]
 
 
+def test_the_joined_lexicon_scan_takes_a_very_long_passage_whole(unfriendly_spark):
+    lexicon = unfriendly_spark.createDataFrame([("aa", "t"), ("aaa", "t")], "entity string, type string")
+    passages = unfriendly_spark.createDataFrame([(1, "a" * 150_002)], "sample_id long, text string")
+    found = as_tuples(tag_with_lexicon(passages, lexicon).select("start", "entity"))
+    assert found == [*((start, "aaa") for start in range(0, 150_000, 3)), (150_000, "aa")]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     names = ["".join(letters) for letters in product("甲乙丙丁", repeat=2)]
