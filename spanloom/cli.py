@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import json
 import logging
@@ -52,11 +53,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     job, options = jobs()[args.job], dict(args.set)
-    accepted = list(inspect.signature(job).parameters)[2:]
+    parameters = inspect.signature(job).parameters
+    accepted = list(parameters)[2:]
     loaded = {"tokenizer": args.tokenizer, "make_predictor": args.model}
     unknown = [name for name in [*options, *filter(loaded.get, loaded)] if name not in accepted]
     if unknown:
         parser.error(f"{args.job} takes no {', '.join(unknown)}; its parameters are: {', '.join(accepted) or 'none'}")
+    for name, value in options.items():
+        if dataclasses.is_dataclass(parameters[name].default):
+            options[name] = dataclasses.replace(parameters[name].default, **value)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spanloom").setLevel(logging.INFO)

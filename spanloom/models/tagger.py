@@ -9,7 +9,7 @@ Since most features describe the surroundings, it also finds entities that it ha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.formats import ENTITY_TYPES, MARK_PATTERN
+from spanloom.functions.basics import ColumnOrName
 from spanloom.functions.markup import mentions
 from spanloom.models.text_arrays import SEPARATOR, SPANS, code_points, in_chunks, spans_per_text
 from spanloom.operators.workers import per_worker
@@ -139,10 +140,10 @@ def _best_tags(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def with_tags(df: DataFrame, model: DataFrame, text: str = "text", name: str = "tagged") -> DataFrame:
-    """Add the entities that the model finds in a text, as non-overlapping ``array<struct<start, type, entity>>``."""
+def load_tagger(model: DataFrame) -> Callable[[ColumnOrName], Column]:
+    """A function from a text to the entities found in it, as non-overlapping ``array<struct<start, type, entity>>``."""
     counts = model.select("slot", F.col("counts").cast("array<float>")).toArrow()
-    loaded = per_worker(df.sparkSession, lambda: _log_odds(counts))
+    loaded = per_worker(model.sparkSession, lambda: _log_odds(counts))
 
     def tag(texts: list[str]) -> pa.ListArray:
         weights, log_prior = loaded()
@@ -163,4 +164,4 @@ def with_tags(df: DataFrame, model: DataFrame, text: str = "text", name: str = "
         return tagged.take(pc.sort_indices(by_length))
 
     # Otherwise Spark tags twice when the result is exploded: once more, ahead of any shuffle, to drop empty lists.
-    return df.withColumn(name, tag_entities.asNondeterministic()(text))
+    return tag_entities.asNondeterministic()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.spanloom.maxBroadcastBytes"
 BROADCAST_BYTES = 64 << 20
-ROWS_PER_LANE = 100_000
+ROWS_PER_LANE = 5_000
 MAX_HOT_KEYS = 10_000
 MAX_INLINE_VALUES = 1_000
 
@@ -35,6 +35,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, how:
     return salted_join(rows, lookup, key, salt_by, how)
 
 
+def _most_lanes(df: DataFrame) -> int:
+    """Lanes are hashed to partitions, so it takes several for each partition to load them evenly."""
+    return 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner", rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:
@@ -46,7 +51,8 @@ def salted_join(
     """
     # Null keys can be hot too, and inside a struct they compare equal.
     boxed = F.struct(key).alias("_key")
-    lanes_needed = rows.groupBy(boxed).agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+    enough = F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(_most_lanes(rows)))
+    lanes_needed = rows.groupBy(boxed).agg(enough.alias("_lanes"))
     hot = F.broadcast(lanes_needed.where(F.col("_lanes") > 1).orderBy(F.desc("_lanes"), "_key").limit(MAX_HOT_KEYS))
     lanes = F.coalesce("_lanes", F.lit(1))
 
@@ -69,7 +75,7 @@ def with_each(rows: DataFrame, values: DataFrame, row_key: str, inline_limit: in
     listed = [row[0] for row in values.limit(inline_limit + 1).collect()]
     if len(listed) <= inline_limit:
         return rows.withColumn(field.name, F.explode(F.lit(listed).cast(f"array<{field.dataType.simpleString()}>")))
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = _most_lanes(rows)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(row_key), F.lit(lanes)))
     copied = values.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return dealt.join(copied.hint("merge"), "_lane").drop("_lane")

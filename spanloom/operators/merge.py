@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spanloom.formats import ENTITY_TASK, TASK_COLUMN
 from spanloom.functions.records import is_task
 from spanloom.operators.distribution import join_lookup
-from spanloom.operators.ordering import total, with_preceding
+from spanloom.operators.ordering import position, total, with_preceding
 from spanloom.schemas import require_columns, require_same_types
 
 # The values of ``origin``. Their alphabetical order is also the order of the merged table.
@@ -35,6 +35,12 @@ def merge_shards(existing: DataFrame, shards: DataFrame, task: str = ENTITY_TASK
     return selected.unionByName(with_origin(existing, BASE), allowMissingColumns=True)
 
 
+def renumber(merged: DataFrame) -> DataFrame:
+    """Give a merged table one run of ids from 0, base rows first. Before that, both origins may use the same id."""
+    numbered = with_preceding(merged, ["origin", "row_id"], {"_position": position()})
+    return numbered.withColumn("row_id", F.col("_position")).drop("_position", "origin")
+
+
 def merge_counts(existing: DataFrame, shards: DataFrame, task: str = ENTITY_TASK, by: str | None = None) -> DataFrame:
     """Table size before, rows read, rows selected and size after a merge.
 

@@ -18,7 +18,7 @@ from spanloom.sources import storage
 from spanloom.sources.corpus import empty_table, load
 from spanloom.sources.files import export_csv, export_jsonl, read_csv, read_jsonl, save_table
 from spanloom.sources.versioned import VersionedTable
-from spanloom.sources.workspace import output_folder
+from spanloom.sources.workspace import new_data_folder, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +69,14 @@ def incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merged
 
 
+def next_base_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge and number the rows through, and save them as ``base_rows.parquet`` for the next merge to start from."""
+    out_dir = new_data_folder(spark, data_dir, out_dir, "next_base_table")
+    base = load(spark, data_dir, "base_rows", missing_ok=True)
+    rows = merge.renumber(merge.merge_shards(base, inputs.corpus(spark, data_dir, TRAIN)))
+    return save_table(rows.select(base.columns), out_dir, "base_rows.parquet")
+
+
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for merging the training shards one by one: size before, rows read, rows selected and size after."""
     base = load(spark, data_dir, "base_rows", missing_ok=True)

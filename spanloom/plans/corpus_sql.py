@@ -16,6 +16,12 @@ SELECT 'shard' AS origin, * FROM {TASK_ROWS} WHERE split = 'train'
 UNION ALL BY NAME SELECT 'base' AS origin, * FROM base_rows
 """
 
+NEXT_BASE_TABLE = f"""
+SELECT row_number() OVER (ORDER BY origin, row_id) - 1 AS row_id,
+       instruction, input, output, task_name_in_eng, other, shard_file, extracted_at
+FROM ({INCREMENTAL_MERGE})
+"""
+
 MERGE_COUNTS = f"""
 WITH files AS (
     SELECT shard_file, count(*) AS n_shard, count(*) FILTER ({IS_TASK}) AS n_selected

@@ -14,7 +14,7 @@ from spanloom.models import descent
 from spanloom.models.adapter import EXAMPLES, AdapterSettings, LowRankAdapter, adapter_examples
 from spanloom.models.bigram import bigram_losses, count_pairs
 from spanloom.models.lexicon import entity_lists, learn_lexicon, tag_with_lexicon
-from spanloom.models.tagger import train_tagger, with_tags
+from spanloom.models.tagger import load_tagger, train_tagger
 from spanloom.models.tokenizers import Tokenizer
 from spanloom.models.type_classifier import TypeClassifier, type_examples
 from spanloom.operators.distribution import spread
@@ -37,7 +37,7 @@ from spanloom.schemas import TABLES
 from spanloom.sources.corpus import load, table_path
 from spanloom.sources.files import save_table, write_corpus
 from spanloom.sources.stages import Stages, tables_fingerprint
-from spanloom.sources.workspace import computed_once, output_folder
+from spanloom.sources.workspace import computed_once, new_data_folder, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -57,13 +57,13 @@ def train_entity_tagger(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     rows, passages = spread(inputs.task_rows(spark, data_dir)), spread(load(spark, data_dir, "eval_samples"))
     out_dir = output_folder(spark, out_dir, "train_entity_tagger")
-    model = save_table(train_tagger(rows.where(F.col("split") == TRAIN)), out_dir, "model")
+    tag = load_tagger(save_table(train_tagger(rows.where(F.col("split") == TRAIN)), out_dir, "model"))
 
     held_out = rows.where((F.col("split") == VALIDATION) & (F.col("input") != "") & F.col("output").rlike(MARK_PATTERN))
-    matches = with_matches(with_tags(parse_entities(held_out), model, "input"), "entities", "tagged")
+    matches = with_matches(parse_entities(held_out).withColumn("tagged", tag("input")), "entities", "tagged")
     scores = save_table(sum_matches(matches, []).fillna(0), out_dir, "validation_scores").first()
     log.info("strict F1 on %d validation passages: %.3f", scores.n_samples, scores.micro_f1)
-    return with_tags(passages, model).select("sample_id", F.inline("tagged"))
+    return passages.withColumn("tagged", tag("text")).select("sample_id", F.inline("tagged"))
 
 
 def compare_with_baselines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,10 +75,10 @@ def compare_with_baselines(spark: SparkSession, data_dir: str, out_dir: str | No
     models = match_models(samples, load(spark, data_dir, "predictions"))
     out_dir = output_folder(spark, out_dir, "compare_with_baselines")
     lexicon = save_table(learn_lexicon(labelled), out_dir, "lexicon")
-    tagger = save_table(train_tagger(labelled), out_dir, "tagger")
+    tag = load_tagger(save_table(train_tagger(labelled), out_dir, "tagger"))
     baselines = {
         "lexicon": match_entities(samples, entity_lists(tag_with_lexicon(samples, lexicon))),
-        "tagger": with_matches(with_tags(samples, tagger), "entities", "tagged"),
+        "tagger": with_matches(samples.withColumn("tagged", tag("text")), "entities", "tagged"),
     }
     counts = MATCH_COUNTS + ERROR_COUNTS
     matches = models.select("model", F.lit(False).alias("is_baseline"), *counts)
@@ -130,7 +130,7 @@ def finetune_adapter(
     """
     records = inputs.records(spark, data_dir)
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
-    out_dir = output_folder(spark, out_dir, "finetune_adapter")
+    out_dir = new_data_folder(spark, data_dir, out_dir, "finetune_adapter")
     stages = Stages(spark, out_dir, tables_fingerprint(spark, data_dir, "corpus_rows")).depending_on(
         tokenizer.fingerprint(), tokenizer.end_id, settings.steps_per_epoch
     )

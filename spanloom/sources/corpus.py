@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom.formats import TRAIN, VALIDATION
-from spanloom.schemas import OPTIONAL_COLUMNS, PUBLISHED_ROWS, TABLES, require_columns
+from spanloom.schemas import OPTIONAL_COLUMNS, PUBLISHED_ROWS, TABLES, MissingColumnsError, require_columns
 from spanloom.sources import storage
 
 Paths = str | os.PathLike | Sequence[str]
@@ -125,9 +125,21 @@ def _required(name: str) -> list[str]:
     return [column for column in TABLES[name].names if column not in OPTIONAL_COLUMNS.get(name, ())]
 
 
+def _read_base(spark: SparkSession, path: str, missing_ok: bool) -> DataFrame:
+    """The base table. If it is one file without ids, as pandas leaves it, its rows are numbered as they lie."""
+    try:
+        return read_corpus(spark, path, TABLES["base_rows"], missing_ok, _required("base_rows"))
+    except MissingColumnsError as error:
+        if error.columns != ["row_id"] or storage.is_folder(spark, path):
+            raise
+    return read_corpus(spark, path, TABLES["base_rows"]).withColumn("row_id", F.col("_metadata.row_index"))
+
+
 def load(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet`` (a file or a folder of files) with its declared schema."""
     path = source_path(spark, data_dir, name)
+    if name == "base_rows":
+        return _read_base(spark, path, missing_ok)
     if path == table_path(data_dir, name):
         return read_corpus(spark, path, TABLES[name], missing_ok, _required(name))
     if name == "corpus_rows":

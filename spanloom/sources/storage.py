@@ -25,6 +25,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that two spellings of it compare equal."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def file_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
     """A file's size in bytes and the time of its last change."""
     file_system, location = _locate(spark, path)

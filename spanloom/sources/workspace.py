@@ -40,6 +40,13 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder
 
 
+def new_data_folder(spark: SparkSession, data_dir: str, out_dir: str | None, job: str) -> str:
+    """``output_folder`` for a job whose tables are named like input tables, and so must be kept apart from those."""
+    if out_dir and storage.qualified(spark, out_dir) == storage.qualified(spark, data_dir):
+        raise FileExistsError(f"{job} would overwrite input tables; give it an output folder of its own")
+    return output_folder(spark, out_dir, job)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared Parquet and read it from there.
 

@@ -30,7 +30,8 @@ UNFRIENDLY_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", TEST_SETTINGS)
+    """As on a cluster, a task that fails is tried again."""
+    session = build_session("local[*,2]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -20,6 +20,13 @@ def test_run_passes_parameters_and_saves_the_result(spark, folders, tmp_path, ca
     assert "entity_type" in capsys.readouterr().out
 
 
+def test_run_changes_single_training_settings(spark, folders, tmp_path):
+    settings = 'settings={"rank": 2, "epochs": 1, "steps_per_epoch": 1}'
+    main(["run", "finetune_adapter", "--data", folders["awkward"], "--out", str(tmp_path), "--set", settings])
+    [run] = pq.read_table(tmp_path / "training_runs.parquet").to_pylist()
+    assert (run["lora_rank"], run["num_train_epochs"]) == (2, 1)
+
+
 def test_run_loads_a_model_by_name(spark, folders, tmp_path):
     model = "spanloom.models.predictors:digit_tagger"
     main(["run", "batch_inference", "--data", folders["small"], "--out", str(tmp_path), "--model", model])

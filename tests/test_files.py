@@ -15,7 +15,7 @@ from spanloom.schemas import MissingColumnsError
 from spanloom.sources import files
 from spanloom.sources.corpus import load
 from spanloom.sources.workspace import computed_once, materialize, shared_root
-from tests.helpers import arrow_table, as_tuples, corpus_row, read_rows, write_tables
+from tests.helpers import arrow_table, as_tuples, corpus_row, read_rows, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -113,6 +113,24 @@ def test_a_merge_treats_a_missing_base_as_empty_and_does_not_accumulate(spark, t
     assert as_tuples(pq.read_table(tmp_path / "sources", columns=["source", "n"])) == [("feed", 1)]
 
 
+def test_merges_chain_from_a_base_file_without_ids(spark, tmp_path):
+    first = write_tables(tmp_path / "first", {"corpus_rows": [corpus_row(0, input="c")]})
+    base = arrow_table("base_rows", [{"input": "b"}, {"input": "a"}]).select(["instruction", "input", "output"])
+    pq.write_table(base, tmp_path / "first/base_rows.parquet")
+    corpus.next_base_table(spark, first, tmp_path / "second")
+    second = write_tables(tmp_path / "second", {"corpus_rows": [corpus_row(0, input="d")]})
+    merged = corpus.next_base_table(spark, second, tmp_path / "third")
+    assert as_tuples(merged.select("row_id", "input")) == list(enumerate("bacd"))
+
+
+def test_a_job_does_not_overwrite_its_own_input(spark, tmp_path):
+    data = write_tables(tmp_path, {"corpus_rows": [corpus_row(7)]})
+    files.save_table(table(spark, "base_rows", [{"row_id": 1}]), data, "base_rows.parquet")
+    with pytest.raises(FileExistsError, match="input"):
+        corpus.next_base_table(spark, data, f"file:{data}/")
+    assert len(read_rows(data, "base_rows")) == 1
+
+
 @pytest.mark.parametrize("shards", ["missing", "empty folder", "no task column"])
 def test_a_merge_without_usable_shards_returns_the_base_and_writes_nothing(spark, tmp_path, shards):
     data, path = write_tables(tmp_path, {"base_rows": [{"row_id": 5}]}), tmp_path / "corpus_rows.parquet"
@@ -168,11 +186,11 @@ def test_scratch_tables_go_to_the_shared_folder_of_the_session(spark):
 
 
 def test_a_table_that_is_computed_once_is_released_even_if_the_job_fails(spark):
-    with pytest.raises(ZeroDivisionError), computed_once(spark.range(3)) as table:
-        assert table.storageLevel.useDisk
+    with pytest.raises(ZeroDivisionError), computed_once(spark.range(3)) as rows:
+        assert rows.storageLevel.useDisk
         raise ZeroDivisionError
-    assert not table.storageLevel.useDisk
-    assert table.count() == 3
+    assert not rows.storageLevel.useDisk
+    assert rows.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

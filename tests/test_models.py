@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spanloom.models.adapter import AdapterSettings, LowRankAdapter, adapter_examples
 from spanloom.models.descent import run_pass
 from spanloom.models.lexicon import tag_with_lexicon
-from spanloom.models.tagger import train_tagger, with_tags
+from spanloom.models.tagger import load_tagger, train_tagger
 from spanloom.plans import training
 from tests.helpers import as_tuples, corpus_row, write_tables
 
@@ -42,7 +42,8 @@ def labelled(spark):
 def test_the_tagger_finds_new_names_by_their_surroundings_throughout_a_long_text(spark, labelled):
     sentence = "请问戊己先生住在庚辛附近吗"
     passages = spark.createDataFrame([(sentence * 2000,), (None,), ("",)], "text string")
-    assert as_tuples(with_tags(passages, train_tagger(labelled)).select(F.inline("tagged"))) == [
+    tag = load_tagger(train_tagger(labelled))
+    assert as_tuples(passages.select(F.inline(tag("text")))) == [
         (n * len(sentence) + start, kind, entity)
         for n in range(2000)
         for start, kind, entity in [(2, "person_name", "戊己"), (8, "location", "庚辛")]

@@ -26,7 +26,7 @@ def test_a_long_run_gets_a_bounded_chart_that_keeps_its_spike(spark):
     loss = F.when(F.col("id") == 123_457, 9.0).otherwise(1.0)
     points = spark.range(200_000).select(F.lit(1).alias("run_id"), F.lit("train").alias("curve"), "id", loss)
     chart = ElementTree.fromstring(loss_charts(points.toDF("run_id", "curve", "step", "loss")).first().chart)
-    line = chart.find("g/polyline").get("points").split()
+    line = chart.find("svg/g/polyline").get("points").split()
     assert len(line) == 2 * (CHART_WIDTH + 1)
     assert [point for point in line if point.endswith(",0")] == [f"{round(CHART_WIDTH * 123_457 / 199_999)},0"]
 

@@ -59,7 +59,19 @@ def test_top_lists_are_cut_before_the_shuffle(plan):
 
 @pytest.mark.parametrize(
     "job",
-    ["tokenize_records", "token_model_loss", "generate_batch", "match_entities", "score_corpus", "type_confusion"],
+    [
+        "tokenize_records",
+        "token_model_loss",
+        "generate_batch",
+        "extract_answers",
+        "detokenize_completions",
+        "match_entities",
+        "score_corpus",
+        "type_confusion",
+        "top_entity_errors",
+        "lexicon_baseline",
+        "train_entity_tagger",
+    ],
 )
 def test_python_is_entered_once_and_over_arrow(plan, job):
     text = plan(job)

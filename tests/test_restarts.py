@@ -1,16 +1,32 @@
 """Jobs that are stopped half way and started again end as if they had never stopped."""
 
+import os
+from collections import Counter
 from contextlib import contextmanager
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from spanloom.models.adapter import AdapterSettings
+from spanloom.models.tokenizers import VocabularyTokenizer
 from spanloom.operators.answers import latest_answers
-from spanloom.plans import corpus, corpus_sql, inference, inference_sql, refresh, runs, streams, streams_sql, training
+from spanloom.plans import (
+    corpus,
+    corpus_sql,
+    inference,
+    inference_sql,
+    refresh,
+    runs,
+    sequences,
+    streams,
+    streams_sql,
+    training,
+)
 from spanloom.sources import storage
+from spanloom.sources.corpus import load
 from spanloom.sources.versioned import VersionedTable
 from tests.brute_force import Expected, cut
 from tests.helpers import as_dicts, as_tuples, assert_same_rows, corpus_row, read_rows, run_sql, write_tables
@@ -40,6 +56,25 @@ def parts(folder):
     return set(folder.rglob("part-*"))
 
 
+@pytest.mark.parametrize("job", [sequences.prepare_training_blocks, inference.batch_inference])
+def test_tasks_that_die_half_way_change_no_row(unfriendly_spark, folders, tmp_path, job):
+    class DiesOnce(VocabularyTokenizer):
+        batches_seen = Counter()
+
+        def encode_arrow(self, texts):
+            task = TaskContext.get()
+            self.batches_seen[task.taskAttemptId()] += 1
+            if task.attemptNumber() == 0 and self.batches_seen[task.taskAttemptId()] == 2:
+                (tmp_path / "died").touch()
+                os._exit(1)
+            return super().encode_arrow(texts)
+
+    data = folders["awkward"]
+    result = job(unfriendly_spark, data, tokenizer=DiesOnce.from_table(load(unfriendly_spark, data, "vocab_tokens")))
+    assert_same_rows(result, getattr(Expected(data), job.__name__)())
+    assert (tmp_path / "died").exists()
+
+
 def test_a_refresh_keeps_finished_stages_and_redoes_the_unfinished_one(spark, folders, tmp_path):
     data = folders["awkward"]
     with stopped_at("tokens/_FINISHED"):
