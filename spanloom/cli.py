@@ -1,4 +1,4 @@
-"""The command line: ``spanloom list`` and ``spanloom run JOB --data FOLDER --out FOLDER``."""
+"""The command line: ``list``, ``describe JOB`` and ``run JOB --data FOLDER --out FOLDER``."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pkgutil
 from collections.abc import Sequence
 
 from spanloom.models.tokenizers import JsonTokenizer
-from spanloom.plans.catalog import jobs
+from spanloom.plans.catalog import Job, jobs
 from spanloom.session import build_session
 from spanloom.sources import storage
 from spanloom.sources.files import save_table
@@ -31,8 +31,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spanloom", description="Spark jobs for entity-recognition training data.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
+    describe = commands.add_parser("describe", help="explain one job, its result and its parameters")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs(), metavar="JOB", help="a name from 'spanloom list'")
+    for command in (describe, run):
+        command.add_argument("job", choices=jobs(), metavar="JOB", help="a name from 'spanloom list'")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--out", help="the folder for the job's tables; a job that has none saves its result there")
     run.add_argument("--tokenizer", metavar="FILE", help="a tokenizer.json to use instead of the vocabulary table")
@@ -44,24 +46,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
-        return
+def _help_text(job: Job) -> str:
+    return inspect.getdoc(job).replace("``", "")
+
+
+def _defaults(job: Job) -> dict[str, object]:
+    """The job's parameters after the session and the data folder."""
+    return {parameter.name: parameter.default for parameter in list(inspect.signature(job).parameters.values())[2:]}
+
 
+def _run(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
     job, options = jobs()[args.job], dict(args.set)
-    parameters = inspect.signature(job).parameters
-    accepted = list(parameters)[2:]
+    accepted = _defaults(job)
     loaded = {"tokenizer": args.tokenizer, "make_predictor": args.model}
     unknown = [name for name in [*options, *filter(loaded.get, loaded)] if name not in accepted]
     if unknown:
         parser.error(f"{args.job} takes no {', '.join(unknown)}; its parameters are: {', '.join(accepted) or 'none'}")
     for name, value in options.items():
-        if dataclasses.is_dataclass(parameters[name].default):
-            options[name] = dataclasses.replace(parameters[name].default, **value)
+        if dataclasses.is_dataclass(accepted[name]):
+            options[name] = dataclasses.replace(accepted[name], **value)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spanloom").setLevel(logging.INFO)
@@ -77,3 +80,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = save_table(result, args.out, args.job)
     if args.show:
         result.show(args.show, truncate=60)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "list":
+        for name, job in jobs().items():
+            print(f"{name:28} {_help_text(job).splitlines()[0]}")
+    elif args.command == "describe":
+        print(_help_text(jobs()[args.job]), end="\n\n")
+        for name, default in _defaults(jobs()[args.job]).items():
+            print(f"  {name} = {getattr(default, '__name__', default)}")
+    else:
+        _run(parser, args)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.scores import f1
-from spanloom.operators.ordering import with_place
+from spanloom.operators.ordering import position, with_preceding
 
 _DRAWS_AT_ONCE = 250
 
@@ -79,13 +79,14 @@ def bootstrap_f1(scores: DataFrame, confidence: float = 0.95, resamples: int = 1
 
 def rank_models(totals: DataFrame, runs: DataFrame, best_losses: DataFrame) -> DataFrame:
     """Each model's place by ``micro_f1`` beside its place by the best validation loss of its latest run."""
-    loss = F.col("best_eval_loss")
     models = (
         totals.select("model", "micro_f1")
         .join(runs.groupBy("model").agg(F.max("run_id").alias("run_id")), "model", "left")
         .join(best_losses, "run_id", "left")
     )
-    ranked = with_place(with_place(models, [F.desc("micro_f1"), "model"], "f1_place"), [loss.asc_nulls_last(), "model"])
-    loss_place = F.when(loss.isNotNull(), F.col("place").cast("int"))
-    places = [F.col("f1_place").cast("int"), loss_place.alias("loss_place")]
-    return ranked.select("model", "micro_f1", "run_id", loss, *places)
+    # Both rankings come from one sort, in which a lower value is better.
+    criteria = {"f1_place": -F.col("micro_f1"), "loss_place": F.col("best_eval_loss")}
+    entries = models.withColumns(criteria).unpivot(models.columns, list(criteria), "ranking", "value")
+    ranked = with_preceding(entries.dropna(subset="value"), ["value", "model"], {"ahead": position()}, ["ranking"])
+    places = [F.max(F.when(F.col("ranking") == name, F.col("ahead") + 1)).cast("int").alias(name) for name in criteria]
+    return ranked.groupBy("model", "micro_f1", "run_id", "best_eval_loss").agg(*places)

@@ -1,5 +1,9 @@
 """Scoring predicted entities against gold ones, per sample and in total.
 
+Each of a sample's ``true_entities`` pairs with at most one of its ``pred_entities``. ``exact_matches`` agree in type
+and text; ``partial_matches`` agree in type, and one text contains the other. Predictions that are left over are
+``false_positives``, and gold entities ``false_negatives``.
+
 Scores are strict: only exact matches earn credit. A partial match earns none, but it is not an error either.
 """
 

@@ -23,6 +23,8 @@ from spanloom.plans import (
     training,
 )
 
+Job = Callable[..., DataFrame]
+
 MODULES = (
     corpus,
     profiles,
@@ -40,7 +42,7 @@ MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> dict[str, Job]:
     """The public functions of the job modules whose first parameters are ``spark`` and ``data_dir``."""
     return {
         name: function

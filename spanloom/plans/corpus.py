@@ -24,13 +24,20 @@ log = logging.getLogger(__name__)
 
 
 def extract_task_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the training shards' entity-recognition rows, unchanged, as ``training_rows``. A rerun replaces them."""
+    """Save the training shards' entity-recognition rows, unchanged, as ``training_rows``. A rerun replaces them.
+
+    The corpus mixes many tasks, and only this one is trained on. Repeated content is kept. Returns the saved table.
+    """
     rows = inputs.task_rows(spark, data_dir, TRAIN)
     return save_table(rows, output_folder(spark, out_dir, "extract_task_corpus"), "training_rows")
 
 
 def extract_validation_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deliver the validation rows as ``parquet``, ``jsonl`` and a four-column ``csv``, and read all three back."""
+    """Deliver the validation rows as ``parquet``, ``jsonl`` and a four-column ``csv``, and read all three back.
+
+    Returns every row's id and texts once per ``format``, so that the three copies can be compared. CSV is the only one
+    that changes anything: it gives empty text for null.
+    """
     rows = inputs.task_rows(spark, data_dir, VALIDATION)
     simplified = rows.select("row_id", *RAW_FIELDS)
     out_dir = output_folder(spark, out_dir, "extract_validation_set")
@@ -53,6 +60,9 @@ def incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     The base is left untouched, so reruns don't accumulate, and a missing base counts as empty. The row counts go
     to ``counts`` and the rows per source to ``sources``. Without shards, or without their task column, the base
     is returned and nothing is written.
+
+    Returns the merged rows with the columns of both sides and their ``origin``. A ``row_id`` is unique only within an
+    origin.
     """
     base = load(spark, data_dir, "base_rows", missing_ok=True)
     try:
@@ -70,7 +80,11 @@ def incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def next_base_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge and number the rows through, and save them as ``base_rows.parquet`` for the next merge to start from."""
+    """Merge and number the rows through, and save them as ``base_rows.parquet`` for the next merge to start from.
+
+    Returns that table. Ids count from 0, over the old base and then the new rows. ``out_dir`` must differ from
+    ``data_dir``.
+    """
     out_dir = new_data_folder(spark, data_dir, out_dir, "next_base_table")
     base = load(spark, data_dir, "base_rows", missing_ok=True)
     rows = merge.renumber(merge.merge_shards(base, inputs.corpus(spark, data_dir, TRAIN)))
@@ -78,13 +92,21 @@ def next_base_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for merging the training shards one by one: size before, rows read, rows selected and size after."""
+    """Account for merging the training shards one by one: size before, rows read, rows selected and size after.
+
+    One row per ``shard_file``, taken in the order of the names. Nothing is written, so this can be run before a merge
+    to see what each shard would add.
+    """
     base = load(spark, data_dir, "base_rows", missing_ok=True)
     return merge.merge_counts(base, inputs.corpus(spark, data_dir, TRAIN), by="shard_file")
 
 
 def merged_source_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which sources make up the merged training table, largest first."""
+    """Show which sources make up the merged training table, largest first.
+
+    One row per ``source`` with its rows ``n``, their ``pct`` of the table and its ``place``. Rows without a source
+    count towards the total only.
+    """
     base = load(spark, data_dir, "base_rows", missing_ok=True)
     merged = merge.merge_shards(base, inputs.corpus(spark, data_dir, TRAIN))
     return value_distribution(merged.select(F.col("other").alias("source")), "source")
@@ -94,6 +116,9 @@ def replace_redelivered_shards(spark: SparkSession, data_dir: str, out_dir: str
     """Merge by file into the stored ``training_table``, so that a shard that comes again replaces its earlier rows.
 
     The table starts as the base on the first run. A run writes only the delivered rows, and doesn't shuffle them.
+
+    Returns the table's rows with their ``origin``. A file that comes again without any row of the task just removes
+    its earlier ones.
     """
     columns = ["origin", "row_id", "shard_file", *RAW_FIELDS, TASK_COLUMN, "other"]
     base = merge.with_origin(load(spark, data_dir, "base_rows", missing_ok=True), merge.BASE)

@@ -41,6 +41,9 @@ def build_instruction_dataset(spark: SparkSession, data_dir: str, out_dir: str |
 
     Rows that can't become records go to ``rejected``, the splits' sizes to ``split_sizes``, and the first ten
     training records to ``sample`` as JSON lines.
+
+    Returns the saved records: ``row_id``, ``split``, the repaired ``instruction``, ``input`` and ``output``, and the
+    ``text`` that joins those three.
     """
     records, rejected = dataset_and_quarantine(inputs.task_rows(spark, data_dir, *SPLITS))
     out_dir = output_folder(spark, out_dir, "build_instruction_dataset")
@@ -54,7 +57,11 @@ def build_instruction_dataset(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def sample_records_jsonl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the first ten training records to ``sample`` as one JSON lines file, and read its lines back."""
+    """Export the first ten training records to ``sample`` as one JSON lines file, and read its lines back.
+
+    This is for a person to look at before training. Returns the four fields of each line after its ``place`` in the
+    file.
+    """
     train = inputs.records(spark, data_dir, TRAIN)
     path = _export_sample(train, output_folder(spark, out_dir, "sample_records_jsonl"))
     line = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
@@ -63,22 +70,39 @@ def sample_records_jsonl(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine in ``rejected`` the rows that can't become records, with their origin and a reason."""
+    """Quarantine in ``rejected`` the rows that can't become records, with their origin and a reason.
+
+    These are the rows with neither entity markup nor a passage that a placeholder could quote. Together with the
+    dataset, they account for every entity-recognition row of the two splits.
+    """
     _, rejected = dataset_and_quarantine(inputs.task_rows(spark, data_dir, *SPLITS))
     return save_table(rejected, output_folder(spark, out_dir, "rejected_rows"), "rejected")
 
 
 def record_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per split and source how often a row is rejected, an instruction cut or a label replaced."""
+    """Show per split and source how often a row is rejected, an instruction cut or a label replaced.
+
+    Of the ``n_rows``, ``n_rejected`` give no record. Each of the others may count several times: as ``n_placeholder``
+    if it has no markup, ``n_shortened`` if its instruction loses lines, ``n_capped`` if that is still too long for its
+    column, and ``n_null_printed`` if ``None`` ends up in its text.
+    """
     rows = inputs.task_rows(spark, data_dir, *SPLITS).withColumnRenamed("other", "source")
     return repair_counts(rows, ["split", "source"])
 
 
 def top_entity_types(spark: SparkSession, data_dir: str, sample: int | None = 1000, k: int = 20) -> DataFrame:
-    """Check a fresh dataset at a glance: the 20 most frequent type labels in the first 1,000 training records."""
+    """Check a fresh dataset at a glance: the 20 most frequent type labels in the first 1,000 training records.
+
+    Returns ``place``, ``entity_type`` and its occurrences ``n``. Labels are read leniently and aren't trimmed, so
+    broken markup shows. ``sample=None`` counts all training records.
+    """
     return entities.top_entity_types(inputs.records(spark, data_dir, TRAIN), ["row_id"], sample, k)
 
 
 def entity_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the type labels of the whole instruction dataset, per split."""
+    """Count the type labels of the whole instruction dataset, per split.
+
+    One row per ``split`` and ``entity_type``: its occurrences ``n``, the ``n_records`` that have it, and its ``pct``
+    of the split's labels.
+    """
     return entities.type_distribution(inputs.records(spark, data_dir))

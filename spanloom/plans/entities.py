@@ -20,30 +20,52 @@ def _mentions(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
 
 
 def parse_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the inline markup of all labelled passages into a table of typed mentions."""
+    """Turn the inline markup of all labelled passages into a table of typed mentions.
+
+    One row per well-formed mark: the passage's ``row_id``, the mark's number ``pos`` from 0, and its trimmed ``type``
+    and ``entity``. Odd types and empty entities are kept for audits to find.
+    """
     return entities.explode_mentions(inputs.task_rows(spark, data_dir)).select("row_id", "pos", "type", "entity")
 
 
 def markup_defect_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sources whose labels have broken marks, unknown types, or entities that their passage lacks."""
+    """Find the sources whose labels have broken marks, unknown types, or entities that their passage lacks.
+
+    One row per ``source``. ``n_broken`` counts the ``{{`` that open no well-formed mark; ``n_unknown_type``,
+    ``n_empty`` and ``n_absent`` count among the ``n_mentions`` that are well-formed.
+    """
     return entities.markup_defects(_labelled(spark, data_dir), ["source"])
 
 
 def entity_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every training entity with its frequency and usual type, which exposes those labelled inconsistently."""
+    """List every training entity with its frequency and usual type, which exposes those labelled inconsistently.
+
+    One row per ``entity``: ``n`` mentions in ``n_rows`` rows under ``n_types`` types, of which ``top_type`` has the
+    share ``top_share``.
+    """
     return entities.entity_catalog(_labelled(spark, data_dir, TRAIN))
 
 
 def top_entities_per_type(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """Show the 20 most frequent entities of each supported type in each split."""
+    """Show the 20 most frequent entities of each supported type in each split.
+
+    Returns ``split``, ``type``, ``place``, ``entity`` and its mentions ``n``.
+    """
     return entities.top_entities(entities.supported(_mentions(spark, data_dir)), ["split", "type"], k)
 
 
 def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different entities each source contributes per type, without shuffling the entities."""
+    """Estimate how many different entities each source contributes per type, without shuffling the entities.
+
+    One row per ``source`` and supported ``type``. ``n_mentions`` is exact, and ``n_distinct`` is typically within 1%.
+    """
     return entities.approx_distinct_entities(entities.supported(_mentions(spark, data_dir)), ["source", "type"])
 
 
 def approx_frequent_entities(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Find the entities that make up at least a thousandth of the training mentions, with approximate counts."""
+    """Find the entities that make up at least a thousandth of the training mentions, with approximate counts.
+
+    A model may learn these by heart. One row per ``type`` and ``entity`` with ``n_estimate`` mentions out of exactly
+    ``n_total``. Some that fall a little short of the ``share`` may be listed too.
+    """
     return entities.approx_frequent_entities(_mentions(spark, data_dir, TRAIN).where(F.col("entity") != ""), share)

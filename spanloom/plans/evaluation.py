@@ -48,7 +48,11 @@ def _answer_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every model on every test passage and save each model's ten-column table under ``scores`` as CSV."""
+    """Score every model on every test passage and save each model's ten-column table under ``scores`` as CSV.
+
+    One row per ``model`` and ``sample_id``. The latest attempt counts, and a sample without an answer counts as one in
+    which nothing was found. ``spanloom.operators.scoring`` explains the counts.
+    """
     scores = scoring.score_samples(_matches(spark, data_dir), keep=["model"])
     path = storage.join(output_folder(spark, out_dir, "strict_evaluation"), "scores")
     export_csv(escape_folder_names(scores, "model"), path, partition_by=["model"])
@@ -56,59 +60,98 @@ def strict_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def match_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show entity by entity how predictions pair with gold: exact, partial, false positive or false negative."""
+    """Show entity by entity how predictions pair with gold: exact, partial, false positive or false negative.
+
+    One row per pair or leftover entity of a ``model`` and ``sample_id``. ``gold_pos`` and ``pred_pos`` number the two
+    sides from 0, and are -1 where a side is absent.
+    """
     return scoring.entity_pairs(_matches(spark, data_dir), ANSWER_KEY)
 
 
 def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model its totals and its micro and macro precision, recall and F1. Unanswered samples count."""
+    """Give each model its totals and its micro and macro precision, recall and F1. Unanswered samples count.
+
+    Micro scores weigh every entity the same, and macro scores every sample.
+    """
     return scoring.score_corpus(_matches(spark, data_dir), ["model"])
 
 
 def scores_by_entity_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each model's strict precision, recall and F1 down by entity type."""
+    """Break each model's strict precision, recall and F1 down by entity type.
+
+    One row per ``model`` and ``type`` that either the gold labels or its answers use, so invented types show too.
+    """
     return diagnostics.scores_by_type(_matches(spark, data_dir))
 
 
 def scores_by_domain_and_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the domains and passage lengths on which each model is weak, with and without credit for partial matches."""
+    """Find the domains and passage lengths on which each model is weak, with and without credit for partial matches.
+
+    One row per ``model``, ``domain`` and ``length_band``, which starts at 0, 25, 50, 100 or 500 characters. A wide gap
+    between ``f1_strict`` and ``f1_lenient`` means that the model finds entities but misplaces their ends.
+    """
     return diagnostics.scores_by_length(_matches(spark, data_dir), ["model", "domain"])
 
 
 def type_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which entity types each model mistakes for which when it gets the text right."""
+    """Show which entity types each model mistakes for which when it gets the text right.
+
+    One row per ``model``, ``gold_type`` and ``pred_type`` with the number ``n`` of pairs. Rows with equal types are
+    the exact matches.
+    """
     return diagnostics.type_confusion(_matches(spark, data_dir))
 
 
 def top_entity_errors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """List the 20 entities that each model most often misses, and the 20 that it most often reports wrongly."""
+    """List the 20 entities that each model most often misses, and the 20 that it most often reports wrongly.
+
+    Per ``model`` and ``outcome``: each entity's ``place``, its errors ``n`` and the ``n_samples`` that they occur in.
+    """
     return diagnostics.top_errors(_matches(spark, data_dir), k)
 
 
 def seen_unseen_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell memorizing from generalizing: recall on entities that the training labels hold, and on the others."""
+    """Tell memorizing from generalizing: recall on entities that the training labels hold, and on the others.
+
+    One row per ``model`` and value of ``seen``. An entity is seen if any training label marks its text, under whatever
+    type.
+    """
     trained_on = explode_mentions(inputs.task_rows(spark, data_dir, TRAIN)).where(F.col("entity") != "")
     return diagnostics.recall_by_exposure(_matches(spark, data_dir), trained_on)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every two models sample by sample: how often each has the higher F1, and how often they tie."""
+    """Compare every two models sample by sample: how often each has the higher F1, and how often they tie.
+
+    One row for each ``model_a`` and later ``model_b``. Its three counts add up to the number of samples.
+    """
     return comparison.head_to_head(_matches(spark, data_dir))
 
 
 def f1_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a 95% bootstrap interval around each model's strict F1, to tell real gains from noise."""
+    """Put a 95% bootstrap interval around each model's strict F1, to tell real gains from noise.
+
+    One row per ``model`` with its ``micro_f1`` and the bounds ``f1_low`` and ``f1_high``.
+    """
     return comparison.bootstrap_f1(_matches(spark, data_dir))
 
 
 def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the models by strict F1 and by their runs' best validation loss, to see whether loss picks the right one."""
+    """Rank the models by strict F1 and by their runs' best validation loss, to see whether loss picks the right one.
+
+    One row per ``model`` with its ``f1_place`` and ``loss_place``. Its loss is that of the last run saved under its
+    name; without one, it has no place by loss.
+    """
     losses = best_losses(current_lines(load(spark, data_dir, "loss_logs")))
     return comparison.rank_models(score_corpus(spark, data_dir), load(spark, data_dir, "training_runs"), losses)
 
 
 def recognition_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save as ``entities`` each answer's mentions with their place in the passage, ready for highlighting."""
+    """Save as ``entities`` each answer's mentions with their place in the passage, ready for highlighting.
+
+    One row per ``model``, ``sample_id`` and mention ``pos``. ``start`` is the offset of the entity's first occurrence
+    and ``rel_start`` that offset over the passage's length; both are null if the passage lacks the entity.
+    """
     located = locate_entities(_answer_mentions(spark, data_dir), keep_absent=True)
     table = located.select(*ANSWER_KEY, "pos", "type", "entity", "start", "rel_start")
     return save_table(table, output_folder(spark, out_dir, "recognition_report"), "entities")
@@ -117,7 +160,10 @@ def recognition_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 def recognition_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, per_page: int = 5000
 ) -> DataFrame:
-    """Show every answer's entities highlighted in its passage: HTML files in ``pages``, by answer in ``sections``."""
+    """Show every answer's entities highlighted in its passage: HTML files in ``pages``, by answer in ``sections``.
+
+    Returns ``model``, ``sample_id`` and the section's ``html``.
+    """
     sections = pages.answer_sections(_answered_passages(spark, data_dir))
     out_dir = output_folder(spark, out_dir, "recognition_pages")
     sections = save_table(sections, out_dir, "sections")
@@ -126,14 +172,21 @@ def recognition_pages(
 
 
 def ungrounded_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per type how often each model names entities that don't occur in the passage."""
+    """Measure per type how often each model names entities that don't occur in the passage.
+
+    This needs no gold labels. One row per ``model`` and ``type``: of its ``n_mentions``, ``n_absent`` are made up.
+    """
     return absent_share(_answer_mentions(spark, data_dir).where(F.col("text").isNotNull()), ["model", "type"])
 
 
 def evaluate_completions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer: Tokenizer | None = None
 ) -> DataFrame:
-    """Score models straight from their raw token outputs. Each completion's counts are saved as ``scores``."""
+    """Score models straight from their raw token outputs. Each completion's counts are saved as ``scores``.
+
+    One row per ``model`` with its totals and ``micro_f1``. Here every completion about a test passage counts, even a
+    repeated one, and passages that a model wasn't asked about don't.
+    """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     asked = distinct_completions(load(spark, data_dir, "completions").where(F.col("sample_id").isNotNull()))
     gold = load(spark, data_dir, "eval_samples").select("sample_id", "entities")

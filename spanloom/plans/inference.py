@@ -31,6 +31,8 @@ def batch_inference(
     """Prompt a model with every test passage and save what it says as ``answers``.
 
     ``make_predictor`` loads the model on each worker. The default is a rule-based stand-in for dry runs.
+
+    Returns ``sample_id``, the reply's length ``n_new`` in tokens, and the ``answer``.
     """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     samples = spread(load(spark, data_dir, "eval_samples"))
@@ -41,7 +43,11 @@ def batch_inference(
 
 
 def pending_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save as ``pending``, by model, the prompts that each model has yet to answer, so that only those run again."""
+    """Save as ``pending``, by model, the prompts that each model has yet to answer, so that only those run again.
+
+    One row per ``model`` and ``sample_id`` with the ``prompt`` and a ``reason``: ``missing`` without any attempt,
+    ``failed`` if the last one gave null. An empty answer is an answer.
+    """
     owed = answers.unanswered(load(spark, data_dir, "eval_samples"), load(spark, data_dir, "predictions"))
     prompts = owed.select("model", "sample_id", "reason", render_inference_prompt("text").alias("prompt"))
     out_dir = output_folder(spark, out_dir, "pending_inference")
@@ -66,7 +72,10 @@ def upsert_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def answer_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how each model formats its answers: prompts show single braces, but only double ones are scored."""
+    """Count how each model formats its answers: prompts show single braces, but only double ones are scored.
+
+    One row per ``model`` and ``format`` with the number ``n`` and ``pct`` of its latest answers.
+    """
     return answers.format_counts(load(spark, data_dir, "predictions"))
 
 
@@ -75,19 +84,31 @@ def _completions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detokenize_completions(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
-    """Decode raw model outputs into readable prompt and reply text, control tokens kept."""
+    """Decode raw model outputs into readable prompt and reply text, control tokens kept.
+
+    One row per ``completion_id``. Bytes that aren't valid UTF-8 print as U+FFFD, and ``n_unknown`` counts the ids that
+    the tokenizer lacks, which points to a wrong vocabulary.
+    """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     decoded = inference.decode_completions(_completions(spark, data_dir), tokenizer)
     return decoded.select("completion_id", "prompt", "reply", "n_unknown")
 
 
 def extract_answers(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
-    """Get the answer out of each raw model output: drop special tokens and keep what follows the assistant marker."""
+    """Get the answer out of each raw model output: drop special tokens and keep what follows the assistant marker.
+
+    One row per ``completion_id`` with its ``model``, ``sample_id`` and ``answer``, which is null if the request gave
+    no list of ids.
+    """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     answered = inference.with_answers(_completions(spark, data_dir), tokenizer)
     return answered.select("completion_id", "model", "sample_id", "answer")
 
 
 def generation_cutoff_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often the limit on new tokens cuts answers short, by model and prompt length."""
+    """Show how often the limit on new tokens cuts answers short, by model and prompt length.
+
+    One row per ``model`` and ``prompt_band`` of 32 tokens. A request finished if its new ids hold the end id, was cut
+    if they don't, and failed if it has none.
+    """
     return inference.cutoff_counts(load(spark, data_dir, "completions"))

@@ -19,6 +19,8 @@ def validation_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Report on the validation set's files, domains, completeness, markup and size.
 
     The numbers are saved as the table ``figures``, and as text with a list of the files in ``report``.
+
+    Returns the figures: for each ``section`` and ``item``, a count ``n`` out of a ``total``, and that as ``pct``.
     """
     figures, files = split_figures(inputs.corpus(spark, data_dir), load(spark, data_dir, "shard_files"))
     out_dir = output_folder(spark, out_dir, "validation_report")
@@ -29,29 +31,48 @@ def validation_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def shard_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every shard file with its size, rows and entity-recognition rows, empty and unlisted files included."""
+    """List every shard file with its size, rows and entity-recognition rows, empty and unlisted files included.
+
+    A file that is ``listed`` but has no rows may have failed to load, and one with rows that isn't listed has no known
+    size.
+    """
     return profiles.shard_inventory(inputs.corpus(spark, data_dir), load(spark, data_dir, "shard_files"))
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each split's number of records, its ratio to the training split, and a flag if that one is small."""
+    """Give each split's number of records, its ratio to the training split, and a flag if that one is small.
+
+    Always one row for train and one for validation. Rejected rows don't count, and ``is_small`` means under 10,000
+    training records.
+    """
     return profiles.split_summary(inputs.records(spark, data_dir))
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how completely each field is filled, for every split and task of the raw corpus."""
+    """Show how completely each field is filled, for every split and task of the raw corpus.
+
+    One row per ``split``, ``task`` and ``field``. Only null counts as missing; empty text is present.
+    """
     rows = inputs.corpus(spark, data_dir).withColumnRenamed(TASK_COLUMN, "task")
     return profiles.field_completeness(rows, [*RAW_FIELDS, "other", "domain"], by=["split", "task"])
 
 
 def markup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the splits and sources whose labels lack entity markup and would only train on placeholders."""
+    """Find the splits and sources whose labels lack entity markup and would only train on placeholders.
+
+    One row per ``split`` and ``source``: of its ``n_total`` entity-recognition rows, ``n_marked`` have both ``{{`` and
+    ``}}`` in their output.
+    """
     rows = inputs.task_rows(spark, data_dir).withColumnRenamed("other", "source")
     return profiles.markup_coverage(rows, by=["split", "source"])
 
 
 def split_domain_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the domain mix of the validation set with that of the training set."""
+    """Compare the domain mix of the validation set with that of the training set.
+
+    One row per ``domain`` with its entity-recognition rows and their share in each split. Where the shares differ
+    much, validation loss says little about the training data.
+    """
     return profiles.compare_splits(inputs.task_rows(spark, data_dir, *SPLITS), "domain")
 
 
@@ -59,6 +80,8 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each task's length quantiles of instructions, inputs and outputs, to weigh the character limits.
 
     Estimates would do, but lengths are small integers: their histogram is cheaper than a sketch and has no error.
+
+    One row per ``task`` and ``field``, in characters of the texts that aren't null.
     """
     rows = inputs.corpus(spark, data_dir).withColumnRenamed(TASK_COLUMN, "task")
     return profiles.text_length_percentiles(rows, RAW_FIELDS, by=["task"])

@@ -11,33 +11,53 @@ from spanloom.sources.corpus import load
 
 
 def annotation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the plain-text labelling prompt for every entity-recognition passage."""
+    """Build the plain-text labelling prompt for every entity-recognition passage.
+
+    Returns ``row_id`` and ``prompt``, for annotators or a model that isn't tuned for chat.
+    """
     return inputs.task_rows(spark, data_dir).select("row_id", render_annotation_prompt("input").alias("prompt"))
 
 
 def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render every instruction record as a chat of a system, a user and an assistant turn."""
+    """Render every instruction record as a chat of a system, a user and an assistant turn.
+
+    Returns ``row_id``, ``split`` and ``chat``: the text that the model is tuned on. The request is the same for all,
+    and a record's own instruction isn't used.
+    """
     chat = render_training_chat("input", "output")
     return inputs.records(spark, data_dir).select("row_id", "split", chat.alias("chat"))
 
 
 def inference_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render every test passage as a chat that ends at the open assistant turn, for a model that runs elsewhere."""
+    """Render every test passage as a chat that ends at the open assistant turn, for a model that runs elsewhere.
+
+    Returns ``sample_id`` and ``prompt``, which is how a training chat about the same passage begins.
+    """
     return load(spark, data_dir, "eval_samples").select("sample_id", render_inference_prompt("text").alias("prompt"))
 
 
 def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the turns of each conversation into one ChatML prompt that asks for the next assistant turn."""
+    """Fold the turns of each conversation into one ChatML prompt that asks for the next assistant turn.
+
+    Returns ``conv_id`` and ``chat``. Only system, user and assistant turns print, and a default system turn is put
+    first if the conversation doesn't open with one.
+    """
     turns = load(spark, data_dir, "conversations").withColumnRenamed("text", "content")
     return conversations.render_conversations(turns, add_generation_prompt=True)
 
 
 def tool_system_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each conversation's opening system turn, with the signatures of the tools on offer."""
+    """Build each conversation's opening system turn, with the signatures of the tools on offer.
+
+    Returns ``conv_id`` and ``header``. Many conversations share a header, so a model server can cache it.
+    """
     return conversations.system_headers(load(spark, data_dir, "chat_turns"), load(spark, data_dir, "chat_tools"))
 
 
 def render_tool_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each conversation in ChatML with its tool list, tool calls and grouped tool responses."""
+    """Render each conversation in ChatML with its tool list, tool calls and grouped tool responses.
+
+    Returns ``conv_id`` and ``chat``. Copies of a turn print once, and no assistant turn is left open at the end.
+    """
     turns, tools = load(spark, data_dir, "chat_turns"), load(spark, data_dir, "chat_tools")
     return conversations.render_tool_conversations(turns, tools)

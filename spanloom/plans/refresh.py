@@ -31,6 +31,9 @@ def refresh_training_data(
     The stages are saved as ``merged``, ``records``, ``rejected``, ``tokens`` and ``blocks``. Called again with the
     same ``out_dir``, the job skips those that are finished and whose inputs haven't changed. In the training split
     the base rows come before the new ones.
+
+    Returns one row per split, counted from the saved tables: ``n_rows`` is ``n_rejected`` plus ``n_records``, whose
+    ``n_tokens`` fill ``n_blocks``.
     """
     base = load(spark, data_dir, "base_rows", missing_ok=True).withColumn("split", F.lit(TRAIN))
     shards = inputs.corpus(spark, data_dir, *SPLITS)

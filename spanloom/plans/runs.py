@@ -1,4 +1,7 @@
-"""Jobs that summarize and compare training runs from their loss logs."""
+"""Jobs that summarize and compare training runs from their loss logs.
+
+A resumed run logs some steps again, and only a step's latest line counts. NaN and infinite losses count as missing.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Summarize every run's losses, steps and duration as ``summaries``, and save its points to chart as ``curves``."""
+    """Summarize every run's losses, steps and duration as ``summaries``, and save its points to chart as ``curves``.
+
+    Returns one row per ``run_id``: the first, last and lowest training loss, the ``reduction_pct`` from first to last,
+    and the ``training_seconds`` from the run's start to its last line.
+    """
     settings = load(spark, data_dir, "training_runs")
     out_dir = output_folder(spark, out_dir, "training_report")
     with computed_once(_lines(spark, data_dir)) as lines:
@@ -25,7 +32,10 @@ def training_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def training_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None, per_page: int = 500) -> DataFrame:
-    """Show every run's figures and loss chart in a browser: HTML files in ``pages``, by run in ``sections``."""
+    """Show every run's figures and loss chart in a browser: HTML files in ``pages``, by run in ``sections``.
+
+    Returns ``run_id`` and the section's ``html``.
+    """
     settings = load(spark, data_dir, "training_runs")
     out_dir = output_folder(spark, out_dir, "training_pages")
     with computed_once(_lines(spark, data_dir)) as lines:
@@ -36,31 +46,54 @@ def training_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def eval_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every run's evaluations in order, with the validation loss beside the training loss."""
+    """List every run's evaluations in order, with the validation loss beside the training loss.
+
+    One row per ``run_id`` and ``idx``, which numbers the run's evaluations from 0.
+    """
     return runs.eval_checkpoints(_lines(spark, data_dir))
 
 
 def best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each run's step with the lowest validation loss, overall and among the checkpoints that were saved."""
+    """Pick each run's step with the lowest validation loss, overall and among the checkpoints that were saved.
+
+    Runs evaluate more often than they save, so ``best_step`` may be gone and ``saved_step`` is the one to load. One
+    row per evaluated run.
+    """
     return runs.best_checkpoint(_lines(spark, data_dir), load(spark, data_dir, "training_runs"))
 
 
 def overfitting_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the runs that overfit, and show where early stopping would have ended each and how many steps that saves."""
+    """Flag the runs that overfit, and show where early stopping would have ended each and how many steps that saves.
+
+    One row per evaluated run. ``overfit`` means that since ``best_step`` the training loss fell while the validation
+    loss rose. ``stop_step`` is where two evaluations in a row first failed to improve, if they ever did.
+    """
     return runs.overfitting(_lines(spark, data_dir))
 
 
 def hyperparameter_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare adapter ranks, learning rates and epoch counts by the best validation loss that their runs reach."""
+    """Compare adapter ranks, learning rates and epoch counts by the best validation loss that their runs reach.
+
+    One row per combination in ``training_runs``. Of its ``n_runs``, ``n_scored`` were evaluated, and a run's score is
+    its lowest validation loss.
+    """
     settings = ["lora_rank", "learning_rate", "num_train_epochs"]
     return runs.leaderboard(_lines(spark, data_dir), load(spark, data_dir, "training_runs"), settings)
 
 
 def epoch_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each run's log to one point per epoch, so that runs of different lengths can be charted together."""
+    """Reduce each run's log to one point per epoch, so that runs of different lengths can be charted together.
+
+    One row per ``run_id`` and ``epoch_no``, counted from 1, with the epoch's mean training loss and its last
+    validation loss.
+    """
     return runs.epoch_curves(_lines(spark, data_dir))
 
 
 def loss_curve_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a power law to each run's training loss and forecast what training twice as long would reach."""
+    """Fit a power law to each run's training loss and forecast what training twice as long would reach.
+
+    One row per run with at least three positive losses: ``fitted_loss`` is the fit at ``last_step``, and
+    ``forecast_loss`` at twice that.
+    """
     return runs.forecast_losses(_lines(spark, data_dir))

@@ -34,7 +34,11 @@ def _chat_lengths(records: DataFrame, tokenizer: Tokenizer, *keys: str) -> DataF
 
 
 def tokenize_records(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
-    """Encode the three-section text of every instruction record."""
+    """Encode the three-section text of every instruction record.
+
+    Returns ``row_id``, ``split``, ``input_ids`` and ``n_tokens``. Nothing is added or cut, so the ids decode to the
+    text.
+    """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     encoded = tokenize(spread(inputs.records(spark, data_dir)), "text", tokenizer)
     return encoded.select("row_id", "split", "input_ids", "n_tokens")
@@ -52,6 +56,9 @@ def prepare_training_blocks(
 
     ``dataset_dir`` is the ``dataset`` that ``build_instruction_dataset`` saved; the job stops if it is missing or
     unfinished. Without one, the dataset is first built from the corpus.
+
+    Returns ``split``, ``block_id`` and ``input_ids``. Chats go in ``row_id`` order, each followed by an end id, and
+    run on across blocks, so no block needs padding. What is left after a split's last full block is dropped.
     """
     out_dir = output_folder(spark, out_dir, "prepare_training_blocks")
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
@@ -68,7 +75,11 @@ def prepare_training_blocks(
 def block_manifest(
     spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None, block: int = BLOCK_TOKENS
 ) -> DataFrame:
-    """Trace each packed block back to the records, and the stretches of them, that it holds."""
+    """Trace each packed block back to the records, and the stretches of them, that it holds.
+
+    This finds the rows behind a block on which the loss spikes. One row per block and record: ``n_tokens`` ids from
+    ``record_offset`` in the record lie at ``block_offset`` in the block.
+    """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     lengths = materialize(_chat_lengths(inputs.records(spark, data_dir), tokenizer, "row_id", "split"))
     return sequences.block_manifest(lengths, ["row_id"], block)
@@ -77,7 +88,12 @@ def block_manifest(
 def length_grouped_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer: Tokenizer | None = None
 ) -> DataFrame:
-    """Pair training chats of similar length, pad them on the right and save them as ``batches``, by split."""
+    """Pair training chats of similar length, pad them on the right and save them as ``batches``, by split.
+
+    This is the input for a trainer that doesn't pack. One row per record with its ``batch_id``, its ``slot`` there,
+    and its ``input_ids``, of which the last ``n_pad`` are padding. Records are sorted within pools of 800 only, so
+    that the overall order is kept.
+    """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     with computed_once(chat_tokens(inputs.records(spark, data_dir), tokenizer, "row_id", "split")) as tokens:
         batches = sequences.length_grouped_batches(tokens, ["row_id"], tokenizer.pad_id, group_by=["split"])
@@ -85,7 +101,10 @@ def length_grouped_batches(
 
 
 def token_length_profile(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
-    """Profile chat lengths in tokens by split and domain, to choose between sequence lengths of 512 and 2,048."""
+    """Profile chat lengths in tokens by split and domain, to choose between sequence lengths of 512 and 2,048.
+
+    One row per ``split`` and ``domain`` with exact percentiles, and the number of chats that each length would cut.
+    """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     lengths = _chat_lengths(inputs.records(spark, data_dir), tokenizer, "split", "domain")
     profile = length_percentiles(lengths, "n_tokens", ["split", "domain"], limits=(512, BLOCK_TOKENS))
@@ -93,7 +112,11 @@ def token_length_profile(spark: SparkSession, data_dir: str, tokenizer: Tokenize
 
 
 def batching_cost_comparison(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
-    """Compare padding, lost tokens and optimizer steps of plain batches, length-grouped batches and packed blocks."""
+    """Compare padding, lost tokens and optimizer steps of plain batches, length-grouped batches and packed blocks.
+
+    One row per ``method``, for the training split. ``n_lost`` counts the ids beyond the sequence length, or after the
+    last full block, and ``n_steps`` covers five epochs at 16 sequences per step.
+    """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     lengths = materialize(_chat_lengths(inputs.records(spark, data_dir, TRAIN), tokenizer, "row_id"))
     return sequences.batching_costs(lengths, ["row_id"])

@@ -43,7 +43,11 @@ log = logging.getLogger(__name__)
 
 
 def lexicon_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tag the test passages by looking up the training labels' entities, which are saved as ``lexicon``."""
+    """Tag the test passages by looking up the training labels' entities, which are saved as ``lexicon``.
+
+    This is what memorizing alone achieves. One row per entity found: ``sample_id``, ``start``, ``type`` and
+    ``entity``.
+    """
     labelled = spread(inputs.task_rows(spark, data_dir, TRAIN))
     passages = spread(load(spark, data_dir, "eval_samples"))
     lexicon = save_table(learn_lexicon(labelled), output_folder(spark, out_dir, "lexicon_baseline"), "lexicon")
@@ -54,6 +58,8 @@ def train_entity_tagger(spark: SparkSession, data_dir: str, out_dir: str | None
     """Train a tagger on the marked training passages, save it as ``model`` and tag the test passages with that.
 
     Its strict F1 on the marked passages of the validation split is saved as ``validation_scores``.
+
+    Returns one row per entity found in a test passage: ``sample_id``, ``start``, ``type`` and ``entity``.
     """
     rows, passages = spread(inputs.task_rows(spark, data_dir)), spread(load(spark, data_dir, "eval_samples"))
     out_dir = output_folder(spark, out_dir, "train_entity_tagger")
@@ -70,6 +76,8 @@ def compare_with_baselines(spark: SparkSession, data_dir: str, out_dir: str | No
     """Show whether tuning paid off: each model's strict scores beside those of the lexicon and the counting tagger.
 
     Both baselines learn from the training split, and are saved as ``lexicon`` and ``tagger``.
+
+    Returns the columns of ``score_corpus`` and ``is_baseline``.
     """
     labelled, samples = spread(inputs.task_rows(spark, data_dir, TRAIN)), spread(load(spark, data_dir, "eval_samples"))
     models = match_models(samples, load(spark, data_dir, "predictions"))
@@ -93,6 +101,8 @@ def type_classifier_epochs(
     """Train a classifier from an entity's characters to its type, and return each epoch's losses.
 
     Every epoch is saved under ``checkpoints``, from which a second call resumes, and the best is kept as ``model``.
+
+    One row per ``epoch``, from the untrained 0 on, with the mean cross-entropy of each split after it.
     """
     mentions = explode_mentions(inputs.task_rows(spark, data_dir, *SPLITS))
     out_dir = output_folder(spark, out_dir, "type_classifier_epochs")
@@ -102,7 +112,11 @@ def type_classifier_epochs(
 
 
 def token_model_loss(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
-    """Fit a bigram model on the training chats and give its loss per split, real labels apart from placeholders."""
+    """Fit a bigram model on the training chats and give its loss per split, real labels apart from placeholders.
+
+    Placeholders are easy to predict, so they can make a split's loss look better than it is. One row per ``split`` and
+    ``placeholder`` with the ``loss`` and ``perplexity`` over its ``n_pairs`` adjacent tokens.
+    """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     rows = inputs.task_rows(spark, data_dir, *SPLITS).withColumn("placeholder", ~is_marked("output"))
     groups = ["split", "placeholder"]

@@ -14,6 +14,12 @@ def test_list_describes_every_job(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_describe_explains_the_result_and_the_parameters(capsys):
+    main(["describe", "top_entity_types"])
+    text = capsys.readouterr().out
+    assert "Returns place, entity_type" in text and "  sample = 1000\n  k = 20\n" in text
+
+
 def test_run_passes_parameters_and_saves_the_result(spark, folders, tmp_path, capsys):
     main(["run", "top_entity_types", "--data", folders["small"], "--out", str(tmp_path), "--set", "k=3"])
     assert pq.read_table(tmp_path / "top_entity_types").num_rows == 3
