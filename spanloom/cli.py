@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from spanloom.models.tokenizers import JsonTokenizer
 from spanloom.plans.catalog import Job, jobs
+from spanloom.schemas import SchemaError
 from spanloom.session import build_session
 from spanloom.sources import storage
 from spanloom.sources.files import save_table
@@ -93,4 +94,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, default in _defaults(jobs()[args.job]).items():
             print(f"  {name} = {getattr(default, '__name__', default)}")
     else:
-        _run(parser, args)
+        try:
+            _run(parser, args)
+        except (FileNotFoundError, FileExistsError, SchemaError) as problem:
+            parser.exit(1, f"spanloom: {problem}\n")

@@ -110,17 +110,21 @@ def with_place(df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "pla
 def head_rows(scan: DataFrame, n: int, order_by: Sequence[str], max_candidates: int = 1_000_000) -> DataFrame:
     """The first ``n`` rows in ascending order of non-null columns, or all if there are fewer.
 
-    Each partition hands its own first ``n`` to one task. Where that would be too many, a first pass finds the
-    ``n`` partitions that start lowest. The last of those starts bounds the answer, and the scan skips all beyond it.
+    On a large scan, a first pass over the key alone finds how far those rows reach, so that the other columns are
+    read only from the files that hold them. If ``n`` keys from every partition would be too many for one task, each
+    offers just its lowest, which gives a looser bound.
     """
     if not order_by:
         raise ValueError("rows have no order of their own; name the columns to order by")
-    if scan.rdd.getNumPartitions() * n > max_candidates:
-        key = F.col(order_by[0])
-        starts = scan.select(F.spark_partition_id().alias("part"), key).groupBy("part").agg(F.min(key).alias("start"))
-        found, bound = starts.orderBy("start").limit(n).agg(F.count("start"), F.max("start")).first()
+    key, partitions = order_by[0], scan.rdd.getNumPartitions()
+    too_many = partitions * n > max_candidates
+    if too_many or partitions > scan.sparkSession.sparkContext.defaultParallelism:
+        keys = scan.select(key)
+        if too_many:
+            keys = keys.withColumn("_part", F.spark_partition_id()).groupBy("_part").agg(F.min(key).alias(key))
+        found, bound = keys.orderBy(key).limit(n).agg(F.count(key), F.max(key)).first()
         if found == n:
-            scan = scan.where(key <= bound)
+            scan = scan.where(F.col(key) <= bound)
     return scan.orderBy(*order_by).limit(n)
 
 

@@ -14,6 +14,7 @@ from spanloom.operators.records import dataset_and_quarantine
 from spanloom.operators.sequences import pack_sequences
 from spanloom.plans import inputs
 from spanloom.plans.sequences import chat_tokens
+from spanloom.schemas import BLOCKS
 from spanloom.sources.corpus import load
 from spanloom.sources.stages import Stages, tables_fingerprint
 from spanloom.sources.workspace import output_folder
@@ -41,6 +42,7 @@ def refresh_training_data(
     out_dir = output_folder(spark, out_dir, "refresh_training_data")
     text_stages = Stages(spark, out_dir, tables_fingerprint(spark, data_dir, "base_rows", "corpus_rows"))
     token_stages = text_stages.depending_on(tokenizer.fingerprint())
+    block_stages = token_stages.depending_on(block, tokenizer.end_id)
     order, by_split = ["origin", "row_id"], ["split"]
 
     merged = text_stages.table("merged", merge_shards(base, shards), by_split)
@@ -48,8 +50,11 @@ def refresh_training_data(
     records = text_stages.table("records", records, by_split)
     rejected = text_stages.table("rejected", rejected, by_split)
     tokens = token_stages.table("tokens", chat_tokens(records, tokenizer, *order, *by_split), by_split)
-    packed = pack_sequences(tokens, order, tokenizer.end_id, block, group_by=by_split)
-    blocks = token_stages.depending_on(block, tokenizer.end_id).table("blocks", packed, by_split)
+    # Even planning the packing reads the tokens, so it is left out as well once the blocks are there.
+    if not block_stages.is_finished("blocks"):
+        packed = pack_sequences(tokens, order, tokenizer.end_id, block, group_by=by_split)
+        block_stages.write("blocks", packed, by_split)
+    blocks = block_stages.read("blocks", BLOCKS)
 
     tallies = {
         "n_rows": (merged, F.lit(1)),

@@ -94,6 +94,9 @@ PUBLISHED_ROWS = StructType(
 # The saved instruction dataset.
 RECORDS = _struct(row_id=_BIGINT, split=_STRING, instruction=_STRING, input=_STRING, output=_STRING, text=_STRING)
 
+# The packed training blocks.
+BLOCKS = _struct(split=_STRING, block_id=_BIGINT, input_ids=ArrayType(_INT))
+
 # Descriptive columns that older deliveries lack. They read as null; every other column is required.
 OPTIONAL_COLUMNS = {
     "corpus_rows": ("other", "domain"),

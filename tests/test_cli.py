@@ -44,3 +44,9 @@ def test_a_parameter_that_the_job_lacks_is_refused(capsys, option):
     with pytest.raises(SystemExit):
         main(["run", "top_entity_types", "--data", "anywhere", *option])
     assert "its parameters are: sample, k" in capsys.readouterr().err
+
+
+def test_a_missing_table_is_named_without_a_traceback(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["run", "inference_prompts", "--data", str(tmp_path)])
+    assert capsys.readouterr().err == f"spanloom: no such input: {tmp_path}/eval_samples.parquet\n"

@@ -61,9 +61,10 @@ def test_sparse_keys_do_not_send_a_subtotal_per_row_to_one_task(unfriendly_spark
 
 
 @pytest.mark.parametrize("partitions", [3, 40])
-def test_bounding_the_head_first_changes_no_row(spark, partitions):
+@pytest.mark.parametrize("max_candidates", [1, 1000])
+def test_bounding_the_head_first_changes_no_row(spark, partitions, max_candidates):
     rows = spark.range(0, 400, 1, partitions).select(F.hash("id").alias("key"), "id")
-    assert as_tuples(ordering.head_rows(rows, 10, ["key"], max_candidates=1)) == as_tuples(rows)[:10]
+    assert as_tuples(ordering.head_rows(rows, 10, ["key"], max_candidates)) == as_tuples(rows)[:10]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
