@@ -23,6 +23,7 @@ from spanloom.formats import EPOCHS, TRAIN
 from spanloom.functions.basics import or_empty
 from spanloom.models.bigram import count_pairs
 from spanloom.models.descent import State, Trainee, run_pass
+from spanloom.operators.distribution import join_large
 
 _FOLLOWERS = "array<struct<target: int, n: bigint>>"
 EXAMPLES = f"split string, batch int, context int, targets {_FOLLOWERS}, base {_FOLLOWERS}"
@@ -64,7 +65,7 @@ def adapter_examples(blocks: DataFrame, base: DataFrame, steps_per_epoch: int) -
     """
     followers = F.collect_list(F.struct("target", "n"))
     step = F.when(F.col("split") == TRAIN, F.pmod(F.hash("block_id"), F.lit(steps_per_epoch)))
-    return (
+    examples = (
         count_pairs(blocks.withColumn("step", step), ["split", "step"])
         .withColumn("batch", F.explode(F.array_compact(F.array("step", F.lit(_WHOLE_SPLIT)))))
         .repartition("context")
@@ -72,9 +73,9 @@ def adapter_examples(blocks: DataFrame, base: DataFrame, steps_per_epoch: int) -
         .agg(F.sum("n").alias("n"))
         .groupBy("split", "batch", "context")
         .agg(followers.alias("targets"))
-        .join(base.groupBy("context").agg(followers.alias("base")).hint("merge"), "context", "left")
-        .withColumn("base", or_empty("base"))
     )
+    base_rows = base.groupBy("context").agg(followers.alias("base"))
+    return join_large(examples, base_rows, "context", "left").withColumn("base", or_empty("base"))
 
 
 def token_shares(base: DataFrame, ids: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.models.text_arrays import SPANS, LongestMatcher, code_points, in_chunks, spans_per_text
-from spanloom.operators.distribution import fits_broadcast, join_lookup
+from spanloom.operators.distribution import fits_broadcast, join_large, join_lookup
 from spanloom.operators.entities import entity_catalog
 from spanloom.operators.workers import per_worker
 from spanloom.sources.workspace import materialize
@@ -78,11 +78,13 @@ def _scan_by_joins(passages: DataFrame, lexicon: DataFrame, key: str) -> DataFra
         key, "start", cut(F.lit(MIN_LENGTH)).alias("opening")
     )
     # A passage's probes and hits are bounded by its own length, and its text is shuffled once, not once per probe.
-    candidates = (
+    probes = (
         join_lookup(openings, materialize(lengths_by_opening), "opening", salt_by=key)
         .groupBy(key)
         .agg(F.collect_list(F.struct("start", "lengths")).alias("probes"))
-        .join(texts, key)
+    )
+    candidates = (
+        join_large(probes, texts, key)
         .select(key, "wide", F.inline("probes"))
         .withColumn("length", F.explode("lengths"))
         .select(key, "start", "length", cut(F.col("length")).alias("candidate"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.basics import percent
 from spanloom.functions.markup import answer_format
-from spanloom.operators.distribution import with_each
+from spanloom.operators.distribution import join_large, with_each
 
 ANSWER_KEY = ["model", "sample_id"]
 ATTEMPT_ORDER = ["predicted_at", "prediction_id"]
@@ -43,8 +43,8 @@ def unanswered(samples: DataFrame, attempts: DataFrame) -> DataFrame:
     states = latest_answers(attempts.select(*ANSWER_KEY, *ATTEMPT_ORDER, F.col("predicted").isNull().alias("failed")))
     expected = with_each(samples.select("sample_id"), attempts.select("model"), "sample_id")
     reason = F.when(F.col("failed").isNull(), "missing").when(F.col("failed"), "failed")
-    owed = expected.join(states, ANSWER_KEY, "left").select(*ANSWER_KEY, reason.alias("reason")).dropna(subset="reason")
-    return owed.join(samples, "sample_id")
+    owed = join_large(expected, states, ANSWER_KEY, "left").select(*ANSWER_KEY, reason.alias("reason"))
+    return join_large(owed.dropna(subset="reason"), samples, "sample_id")
 
 
 def format_counts(attempts: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.scores import f1
+from spanloom.operators.distribution import join_large
 from spanloom.operators.ordering import position, with_preceding
 
 _DRAWS_AT_ONCE = 250
@@ -79,11 +80,9 @@ def bootstrap_f1(scores: DataFrame, confidence: float = 0.95, resamples: int = 1
 
 def rank_models(totals: DataFrame, runs: DataFrame, best_losses: DataFrame) -> DataFrame:
     """Each model's place by ``micro_f1`` beside its place by the best validation loss of its latest run."""
-    models = (
-        totals.select("model", "micro_f1")
-        .join(runs.groupBy("model").agg(F.max("run_id").alias("run_id")), "model", "left")
-        .join(best_losses, "run_id", "left")
-    )
+    last_runs = runs.groupBy("model").agg(F.max("run_id").alias("run_id"))
+    models = join_large(totals.select("model", "micro_f1"), last_runs, "model", "left")
+    models = join_large(models, best_losses, "run_id", "left")
     # Both rankings come from one sort, in which a lower value is better.
     criteria = {"f1_place": -F.col("micro_f1"), "loss_place": F.col("best_eval_loss")}
     entries = models.withColumns(criteria).unpivot(models.columns, list(criteria), "ranking", "value")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spanloom import formats
 from spanloom.functions.basics import ColumnOrName, fill, or_empty, printed
+from spanloom.operators.distribution import join_large
 
 _SEGMENT_BITS = 10
 _SPEAKERS = ("system", "user", "assistant")
@@ -81,7 +82,8 @@ def system_headers(
 ) -> DataFrame:
     """Each conversation's opening system turn as ``header``, extended by the signatures of its ``tools``."""
     openings = turns.groupBy(id_col).agg(F.min_by(_system_content(), order_col).alias("system"))
-    return openings.join(tools, id_col, "left").select(id_col, _header(default_system, tool_list).alias("header"))
+    header = _header(default_system, tool_list)
+    return join_large(openings, tools, id_col, "left").select(id_col, header.alias("header"))
 
 
 def _turn_with_tools() -> Column:
@@ -165,7 +167,7 @@ def render_tool_conversations(
     """
     segments = tool_conversation_segments(turns, id_col, order_col)
     stretches = F.sort_array(F.collect_list(_stretch("segment"))).alias("stretches")
-    whole = _join_stretches(segments.groupBy(id_col).agg(stretches)).join(tools, id_col, "left")
+    whole = join_large(_join_stretches(segments.groupBy(id_col).agg(stretches)), tools, id_col, "left")
     # The header takes the place of a leading system turn.
     replaced = F.zeroifnull(F.length(fill(formats.TURN, role=F.lit("system"), content="system")))
     chat = F.concat(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.scores import f1, precision, recall
 from spanloom.operators.answers import ANSWER_KEY
+from spanloom.operators.distribution import join_large
 from spanloom.operators.ordering import top_rows
 from spanloom.operators.pairing import pairing
 from spanloom.operators.scoring import EXACT, FALSE_NEGATIVE, FALSE_POSITIVE, PARTIAL, entity_pairs, sum_matches
@@ -82,10 +83,11 @@ def recall_by_exposure(matches: DataFrame, training_entities: DataFrame) -> Data
         .groupBy("model", "gold_entity")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
-    known = training_entities.select("entity").distinct()
+    known = training_entities.select(F.col("entity").alias("gold_entity"), F.lit(True).alias("seen")).distinct()
     return (
-        per_entity.join(known, F.col("gold_entity") == F.col("entity"), "left")
-        .groupBy("model", F.col("entity").isNotNull().alias("seen"))
+        join_large(per_entity, known, "gold_entity", "left")
+        .fillna({"seen": False})
+        .groupBy("model", "seen")
         .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumn("recall_strict", recall())
     )

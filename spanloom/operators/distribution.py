@@ -28,6 +28,14 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
 
 
+def join_large(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that grow with the data and have no hot key, always by shuffle.
+
+    Left to itself, Spark broadcasts a side whose files are small. But repetitive text compresses a hundredfold.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``lookup`` with one row per ``key``: by broadcast if it is small, or else salted."""
     if fits_broadcast(lookup):
@@ -61,7 +69,7 @@ def salted_join(
 
     dealt = in_lanes(rows, F.pmod(F.xxhash64(salt_by), lanes))
     copied = in_lanes(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied.hint("merge"), [key, "_lane"], how).drop("_lane")
+    return join_large(dealt, copied, [key, "_lane"], how).drop("_lane")
 
 
 def with_each(rows: DataFrame, values: DataFrame, row_key: str, inline_limit: int = MAX_INLINE_VALUES) -> DataFrame:
@@ -78,4 +86,4 @@ def with_each(rows: DataFrame, values: DataFrame, row_key: str, inline_limit: in
     lanes = _most_lanes(rows)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(row_key), F.lit(lanes)))
     copied = values.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return dealt.join(copied.hint("merge"), "_lane").drop("_lane")
+    return join_large(dealt, copied, "_lane").drop("_lane")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spanloom.functions.basics import fill, formatted, printed
 from spanloom.functions.html import entity_mark, escape, highlight
 from spanloom.operators.answers import ANSWER_KEY
-from spanloom.operators.distribution import join_lookup
+from spanloom.operators.distribution import join_large, join_lookup
 from spanloom.operators.entities import parse_entities
 from spanloom.sources.workspace import materialize
 
@@ -84,7 +84,7 @@ def loss_charts(points: DataFrame) -> DataFrame:
     )
     labels = {end: F.format_string("%d", end) for end in ("first", "last")}
     labels |= {end: F.format_string("%.4g", end) for end in ("low", "high")}
-    return curves.join(axes, "run_id").select("run_id", fill(_CHART, curves="curves", **labels).alias("chart"))
+    return join_large(curves, axes, "run_id").select("run_id", fill(_CHART, curves="curves", **labels).alias("chart"))
 
 
 def run_sections(summaries: DataFrame, charts: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def run_sections(summaries: DataFrame, charts: DataFrame) -> DataFrame:
     }
     table = F.concat(*(fill(_FIGURE, name=F.lit(name), value=value) for name, value in figures.items()))
     section = fill(_RUN, run=F.col("run_id").cast("string"), figures=table, chart=printed("chart", ""))
-    return summaries.join(charts, "run_id", "left").select("run_id", section.alias("html"))
+    return join_large(summaries, charts, "run_id", "left").select("run_id", section.alias("html"))
 
 
 def answer_sections(answers: DataFrame, text: str = "text", answer: str = "predicted") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spanloom.formats import SAVE_STEPS
 from spanloom.functions.basics import finite, percent
-from spanloom.operators.distribution import join_lookup
+from spanloom.operators.distribution import join_large, join_lookup
 from spanloom.operators.ordering import highest, lowest, position, with_preceding
 
 MAX_EPOCH = 1_000_000
@@ -74,7 +74,7 @@ def run_summaries(lines: DataFrame, runs: DataFrame) -> DataFrame:
         F.max("logged_at").alias("ended_at"),
     )
     seconds = (F.col("ended_at") - F.col("started_at")).cast("decimal(24,6)").cast("double")
-    timed = summaries.join(runs.select("run_id", "started_at"), "run_id", "left")
+    timed = join_large(summaries, runs.select("run_id", "started_at"), "run_id", "left")
     return timed.withColumn("training_seconds", seconds).drop("started_at", "ended_at")
 
 
@@ -127,7 +127,7 @@ def overfitting(lines: DataFrame) -> DataFrame:
     )
     ends = lines.groupBy("run_id").agg(F.max("step").alias("last_step"))
     saved = F.zeroifnull(F.col("last_step") - F.col("stop_step"))
-    return verdicts.join(ends, "run_id").select(*verdicts.columns, saved.alias("steps_saved"))
+    return join_large(verdicts, ends, "run_id").select(*verdicts.columns, saved.alias("steps_saved"))
 
 
 def run_states(lines: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def leaderboard(lines: DataFrame, runs: DataFrame, settings: Sequence[str]) -> D
     """Per combination of settings, the mean and the best of its runs' lowest validation losses."""
     score = F.col("best_eval_loss")
     return (
-        runs.join(best_losses(lines), "run_id", "left")
+        join_large(runs, best_losses(lines), "run_id", "left")
         .groupBy(*settings)
         .agg(
             F.count("*").alias("n_runs"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spanloom.functions.basics import or_empty
 from spanloom.functions.scores import f1, precision, recall
 from spanloom.operators.answers import ANSWER_KEY, latest_answers
-from spanloom.operators.distribution import with_each
+from spanloom.operators.distribution import join_large, with_each
 from spanloom.operators.entities import parse_entities
 from spanloom.operators.pairing import UNPAIRED, pairing
 
@@ -52,7 +52,7 @@ def match_entities(gold: DataFrame, pred: DataFrame, key: str | list[str] = "sam
     """
     keys = [key] if isinstance(key, str) else key
     predicted = pred.select(*keys, F.col("entities").alias("_predicted"))
-    return with_matches(gold.join(predicted, keys, "left"), "entities", "_predicted")
+    return with_matches(join_large(gold, predicted, keys, "left"), "entities", "_predicted")
 
 
 def match_models(samples: DataFrame, attempts: DataFrame) -> DataFrame:

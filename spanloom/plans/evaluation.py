@@ -13,7 +13,7 @@ from spanloom.models.predictors import Predictor, digit_tagger
 from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators import comparison, diagnostics, pages, scoring
 from spanloom.operators.answers import ANSWER_KEY, latest_answers
-from spanloom.operators.distribution import join_lookup, spread
+from spanloom.operators.distribution import join_large, join_lookup
 from spanloom.operators.entities import absent_share, explode_mentions, locate_entities, parse_entities
 from spanloom.operators.inference import distinct_completions, with_answers
 from spanloom.operators.runs import best_losses, current_lines
@@ -34,13 +34,13 @@ from spanloom.sources.workspace import output_folder
 
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's counting answer to every test passage, matched with the gold entities."""
-    return scoring.match_models(spread(load(spark, data_dir, "eval_samples")), load(spark, data_dir, "predictions"))
+    return scoring.match_models(load(spark, data_dir, "eval_samples"), load(spark, data_dir, "predictions"))
 
 
 def _answered_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counting answers beside their passage. A sample joins at most one answer per model."""
     passages = load(spark, data_dir, "eval_samples").select("sample_id", "text")
-    return latest_answers(load(spark, data_dir, "predictions")).join(passages, "sample_id")
+    return join_large(latest_answers(load(spark, data_dir, "predictions")), passages, "sample_id")
 
 
 def _answer_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from spanloom.functions.markup import is_marked, marks, mentions
 from spanloom.functions.records import is_task
 from spanloom.functions.scores import f1
 from spanloom.operators.answers import ANSWER_KEY, ATTEMPT_ORDER, latest_answers
+from spanloom.operators.distribution import join_large
 from spanloom.operators.runs import current_lines, run_states
 from spanloom.operators.scoring import MATCH_COUNTS, sum_matches, with_matches
 from spanloom.sources import storage
@@ -107,7 +108,7 @@ def score_answers(attempts: DataFrame, samples: DataFrame, out_dir: str, every:
     def score(batch: DataFrame, some_samples: DataFrame) -> DataFrame:
         gold = some_samples.select("sample_id", "entities")
         # Reduced first, a sample joins at most one answer per model.
-        answers = latest_answers(batch).join(gold, "sample_id").withColumn("predicted", mentions("predicted"))
+        answers = join_large(latest_answers(batch), gold, "sample_id").withColumn("predicted", mentions("predicted"))
         return with_matches(answers, "entities", "predicted").select(*ANSWER_KEY, *ATTEMPT_ORDER, *MATCH_COUNTS)
 
     def by_range(some_scores: DataFrame) -> DataFrame:

@@ -83,3 +83,19 @@ def test_python_is_entered_once_and_over_arrow(plan, job):
 )
 def test_no_product_of_tables_and_no_single_task(plan, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan(job))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "score_corpus",
+        "seen_unseen_recall",
+        "ungrounded_entities",
+        "overfitting_report",
+        "hyperparameter_leaderboard",
+        "tool_system_headers",
+        "render_tool_conversations",
+    ],
+)
+def test_a_growing_table_is_not_broadcast_just_because_its_files_are_small(spark, folders, job):
+    assert "Broadcast" not in plan_of(jobs()[job](spark, folders["small"]))
