@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="the folder for the job's tables; a job that has none saves its result there")
     run.add_argument("--tokenizer", metavar="FILE", help="a tokenizer.json to use instead of the vocabulary table")
     run.add_argument("--end-token", default="<|im_end|>", help="the token of that file that ends a sequence")
-    run.add_argument("--model", metavar="MODULE:FUNCTION", help="loads the predictor for batch_inference")
+    run.add_argument("--model", metavar="MODULE:FUNCTION", help="loads the predictor for the inference jobs")
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
     run.add_argument("--master", help="the Spark master, unless spark-submit names it")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spanloom.formats import END_ID, MAX_NEW_TOKENS
 from spanloom.functions.completions import CUT, FAILED, FINISHED, answer_tokens, new_ids, outcome, prompt_ids
-from spanloom.functions.prompts import extract_answer
+from spanloom.functions.prompts import extract_answer, render_inference_prompt
 from spanloom.models.predictors import Predictor
 from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators.tokens import decoder, detokenize
@@ -59,6 +59,18 @@ def generate_batch(
     return generated.select(*df.columns, "_generated.*")
 
 
+def answer_passages(
+    samples: DataFrame,
+    make_predictor: Callable[[], Predictor],
+    tokenizer: Tokenizer,
+    max_new_tokens: int = MAX_NEW_TOKENS,
+) -> DataFrame:
+    """Ask the model about each ``text``, in a table or a stream, and give ``sample_id``, ``n_new`` and ``answer``."""
+    prompts = samples.select("sample_id", render_inference_prompt("text").alias("prompt"))
+    generated = generate_batch(prompts, "prompt", make_predictor, tokenizer, max_new_tokens)
+    return generated.select("sample_id", "n_new", extract_answer("response", special_tokens=()).alias("answer"))
+
+
 def distinct_completions(completions: DataFrame) -> DataFrame:
     """One row per request. Rows that share a ``completion_id`` are copies, and collapse before the shuffle."""
     return completions.dropDuplicates(["completion_id"])

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from spanloom.formats import MAX_NEW_TOKENS
-from spanloom.functions.prompts import extract_answer, render_inference_prompt
+from spanloom.functions.prompts import render_inference_prompt
 from spanloom.models.predictors import Predictor, digit_tagger
 from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators import answers, inference
@@ -36,9 +36,7 @@ def batch_inference(
     """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     samples = spread(load(spark, data_dir, "eval_samples"))
-    prompts = samples.select("sample_id", render_inference_prompt("text").alias("prompt"))
-    generated = inference.generate_batch(prompts, "prompt", make_predictor, tokenizer, max_new_tokens)
-    table = generated.select("sample_id", "n_new", extract_answer("response", special_tokens=()).alias("answer"))
+    table = inference.answer_passages(samples, make_predictor, tokenizer, max_new_tokens)
     return save_table(table, output_folder(spark, out_dir, "batch_inference"), "answers")
 
 

@@ -1,9 +1,13 @@
-"""Jobs that render passages and conversations as the text that a model or an annotator reads."""
+"""Jobs that render passages and conversations as the text that a model or an annotator reads.
+
+Many chat models have a ``default_system`` message of their own; pass it to get the text that they were trained on.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanloom.formats import DEFAULT_SYSTEM
 from spanloom.functions.prompts import render_annotation_prompt, render_inference_prompt, render_training_chat
 from spanloom.operators import conversations
 from spanloom.plans import inputs
@@ -36,28 +40,29 @@ def inference_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "eval_samples").select("sample_id", render_inference_prompt("text").alias("prompt"))
 
 
-def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+def render_conversations(spark: SparkSession, data_dir: str, default_system: str = DEFAULT_SYSTEM) -> DataFrame:
     """Fold the turns of each conversation into one ChatML prompt that asks for the next assistant turn.
 
     Returns ``conv_id`` and ``chat``. Only system, user and assistant turns print, and a default system turn is put
     first if the conversation doesn't open with one.
     """
     turns = load(spark, data_dir, "conversations").withColumnRenamed("text", "content")
-    return conversations.render_conversations(turns, add_generation_prompt=True)
+    return conversations.render_conversations(turns, default_system=default_system, add_generation_prompt=True)
 
 
-def tool_system_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def tool_system_headers(spark: SparkSession, data_dir: str, default_system: str = DEFAULT_SYSTEM) -> DataFrame:
     """Build each conversation's opening system turn, with the signatures of the tools on offer.
 
     Returns ``conv_id`` and ``header``. Many conversations share a header, so a model server can cache it.
     """
-    return conversations.system_headers(load(spark, data_dir, "chat_turns"), load(spark, data_dir, "chat_tools"))
+    turns, tools = load(spark, data_dir, "chat_turns"), load(spark, data_dir, "chat_tools")
+    return conversations.system_headers(turns, tools, default_system=default_system)
 
 
-def render_tool_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+def render_tool_conversations(spark: SparkSession, data_dir: str, default_system: str = DEFAULT_SYSTEM) -> DataFrame:
     """Render each conversation in ChatML with its tool list, tool calls and grouped tool responses.
 
     Returns ``conv_id`` and ``chat``. Copies of a turn print once, and no assistant turn is left open at the end.
     """
     turns, tools = load(spark, data_dir, "chat_turns"), load(spark, data_dir, "chat_tools")
-    return conversations.render_tool_conversations(turns, tools)
+    return conversations.render_tool_conversations(turns, tools, default_system=default_system)

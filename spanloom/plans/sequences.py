@@ -86,7 +86,11 @@ def block_manifest(
 
 
 def length_grouped_batches(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer: Tokenizer | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tokenizer: Tokenizer | None = None,
+    max_length: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """Pair training chats of similar length, pad them on the right and save them as ``batches``, by split.
 
@@ -96,7 +100,9 @@ def length_grouped_batches(
     """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     with computed_once(chat_tokens(inputs.records(spark, data_dir), tokenizer, "row_id", "split")) as tokens:
-        batches = sequences.length_grouped_batches(tokens, ["row_id"], tokenizer.pad_id, group_by=["split"])
+        batches = sequences.length_grouped_batches(
+            tokens, ["row_id"], tokenizer.pad_id, max_length=max_length, group_by=["split"]
+        )
         return save_table(batches, output_folder(spark, out_dir, "length_grouped_batches"), "batches", ["split"])
 
 
@@ -111,7 +117,9 @@ def token_length_profile(spark: SparkSession, data_dir: str, tokenizer: Tokenize
     return profile.withColumnsRenamed({"n": "n_records", "total": "n_tokens", "max_length": "max_tokens"})
 
 
-def batching_cost_comparison(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
+def batching_cost_comparison(
+    spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None, max_length: int = BLOCK_TOKENS
+) -> DataFrame:
     """Compare padding, lost tokens and optimizer steps of plain batches, length-grouped batches and packed blocks.
 
     One row per ``method``, for the training split. ``n_lost`` counts the ids beyond the sequence length, or after the
@@ -119,4 +127,4 @@ def batching_cost_comparison(spark: SparkSession, data_dir: str, tokenizer: Toke
     """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     lengths = materialize(_chat_lengths(inputs.records(spark, data_dir, TRAIN), tokenizer, "row_id"))
-    return sequences.batching_costs(lengths, ["row_id"])
+    return sequences.batching_costs(lengths, ["row_id"], max_length=max_length)

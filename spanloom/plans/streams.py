@@ -6,17 +6,24 @@ follow a folder without pause, start the same stream from ``spanloom.streaming``
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from spanloom.models.predictors import Predictor, digit_tagger
+from spanloom.models.tokenizers import Tokenizer
+from spanloom.operators.inference import answer_passages
 from spanloom.operators.records import RECORD_FIELDS
+from spanloom.plans import inputs
 from spanloom.schemas import RECORDS, TABLES
 from spanloom.sources import storage
 from spanloom.sources.corpus import load
 from spanloom.sources.workspace import output_folder
 from spanloom.streaming import monitors
 from spanloom.streaming.folders import BATCHES, catch_up
-from spanloom.streaming.ingest import ingest_records, ingest_task_rows
+from spanloom.streaming.ingest import append_rows, ingest_records, ingest_task_rows
 
 
 def stream_shard_ingest(
@@ -61,6 +68,31 @@ def stream_loss_monitor(
     return monitors.published(spark, out_dir)
 
 
+def stream_inference(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    make_predictor: Callable[[], Predictor] = digit_tagger,
+    tokenizer: Tokenizer | None = None,
+    batches: int = BATCHES,
+) -> DataFrame:
+    """Append a model's ``answers`` batch by batch, so that days of inference resume after a stop and aren't redone.
+
+    Takes the model, and returns the rows, of ``batch_inference``. Give each model an ``out_dir`` of its own.
+    """
+    tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
+    out_dir = output_folder(spark, out_dir, "stream_inference")
+    table, checkpoint = storage.join(out_dir, "answers"), storage.join(out_dir, "checkpoint")
+
+    def answer(samples: DataFrame) -> list[StreamingQuery]:
+        # A batch may be one small file, and a model is slow enough to be worth a shuffle.
+        dealt = samples.repartition(spark.sparkContext.defaultParallelism, "sample_id")
+        return [append_rows(answer_passages(dealt, make_predictor, tokenizer), table, checkpoint)]
+
+    catch_up(spark, data_dir, "eval_samples", out_dir, answer, batches)
+    return spark.read.schema("sample_id long, n_new int, answer string").parquet(table)
+
+
 def stream_model_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:

@@ -23,11 +23,16 @@ def _append(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", str(path))
 
 
+def append_rows(rows: DataFrame, dst: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Append a stream to the Parquet table ``dst``."""
+    return start(_append(rows, dst), checkpoint, every)
+
+
 def ingest_task_rows(
     shards: DataFrame, dst: str, checkpoint: str, task: str = ENTITY_TASK, every: str | None = None
 ) -> StreamingQuery:
     """Append the task's rows of a stream of shards to the Parquet table ``dst``."""
-    return start(_append(filter_task(shards, task), dst), checkpoint, every)
+    return append_rows(filter_task(shards, task), dst, checkpoint, every)
 
 
 def ingest_shards(

@@ -220,6 +220,8 @@ class Expected:
             answer = row.pop("response").rpartition("assistant")[2].strip()
             yield {**row, "answer": answer}
 
+    stream_inference = batch_inference
+
     def evaluate_model(self):
         answers = {row["sample_id"]: row["answer"] for row in self.batch_inference()}
         counts = [match_counts(gold_of(sample), mentions(answers[sample["sample_id"]])) for sample in self.samples]

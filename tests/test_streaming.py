@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from spanloom.plans import streams, streams_sql
 from spanloom.schemas import TABLES
@@ -78,6 +79,24 @@ def test_published_shards_are_followed_as_they_land(spark, tmp_path):
     assert publish("train-00000-of-00002.parquet", "a") == [("train", "a"), ("train", "b"), ("train", "c")]
 
 
+def test_inference_that_failed_on_a_later_file_keeps_its_earlier_answers(spark, tmp_path):
+    def run(reply):
+        def make_predictor():
+            return lambda prompts, max_new_tokens: [reply] * len(prompts)
+
+        answers = streams.stream_inference(spark, data, tmp_path / "out", make_predictor)
+        return as_tuples(answers.select("sample_id", "answer"))
+
+    data, folder = write_tables(tmp_path, {"vocab_tokens": []}), tmp_path / "eval_samples.parquet"
+    folder.mkdir()
+    land(folder, "eval_samples", {"sample_id": 1})
+    assert run("first") == [(1, "first")]
+    land(folder, "eval_samples", {"sample_id": 2})
+    with pytest.raises(StreamingQueryException, match="one text for each"):
+        run(None)
+    assert run("resumed") == [(1, "first"), (2, "resumed")]
+
+
 def test_a_single_file_is_taken_once_and_refused_if_it_changes(spark, tmp_path):
     data = write_tables(tmp_path, {"corpus_rows": [corpus_row(n) for n in range(9)]})
     for _ in range(2):

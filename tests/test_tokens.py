@@ -110,6 +110,14 @@ def test_blocks_are_made_with_the_callers_tokenizer_and_its_end_id(spark, folder
     assert [ids for _, _, ids in as_tuples(blocks.where("split = 'train'"))] == cut(stream, 100)[: len(stream) // 100]
 
 
+def test_the_cost_comparison_foretells_the_batches_of_a_shorter_length(spark, folders):
+    costs = sequences.batching_cost_comparison(spark, folders["small"], max_length=128)
+    batches = sequences.length_grouped_batches(spark, folders["small"], max_length=128).where("split = 'train'")
+    made = batches.agg(F.count("*"), F.sum(F.size("input_ids") - F.col("n_pad")), F.sum("n_pad"))
+    foretold = costs.where("method = 'length_grouped' AND n_lost > 0").select("n_sequences", "n_tokens", "n_pad")
+    assert as_tuples(foretold) == as_tuples(made)
+
+
 def test_inference_runs_the_callers_model_and_cuts_its_reply(spark, folders):
     def make_predictor():
         return lambda prompts, max_new_tokens: [f" limit {max_new_tokens}!" for _ in prompts]
