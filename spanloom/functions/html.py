@@ -25,8 +25,8 @@ _ENTITY = "<mark class='type${number}' title='${type}'>${entity}</mark>"
 def escape(col: ColumnOrName) -> Column:
     """The text made safe for an element or an attribute; null gives the empty text."""
     text = printed(col, "")
-    for character, reference in _ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(reference))
+    for character, escaped in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escaped))
     return text
 
 

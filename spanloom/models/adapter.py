@@ -32,6 +32,7 @@ EXAMPLES = f"split string, batch int, context int, targets {_FOLLOWERS}, base {_
 _WHOLE_SPLIT = -1
 # Weights are broadcast at every step: 256 MB at most, which is rank 32 for half a million tokens.
 MAX_WEIGHTS = 1 << 25
+_CONTEXTS_PER_TASK = 1024
 _LOGITS_AT_ONCE = 1 << 20
 _BETAS, _EPSILON = (0.9, 0.999), 1e-8
 
@@ -78,6 +79,11 @@ def adapter_examples(blocks: DataFrame, base: DataFrame, steps_per_epoch: int) -
     return join_large(examples, base_rows, "context", "left").withColumn("base", or_empty("base"))
 
 
+def tasks_per_step(vocabulary_size: int, cores: int) -> int:
+    """Every task sends a gradient as large as the weights, which only pays off for some hundreds of contexts."""
+    return min(cores, math.ceil(vocabulary_size / _CONTEXTS_PER_TASK))
+
+
 def token_shares(base: DataFrame, ids: np.ndarray) -> np.ndarray:
     """Each token's add-one share of the base model's text. A context backs off to these with one pseudo-count."""
     totals = base.groupBy("target").sum("n").toArrow()

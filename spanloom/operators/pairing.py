@@ -8,6 +8,7 @@ takes several times as long as this one function over Arrow batches.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -49,31 +50,37 @@ def _overlapping_pairs(gold: np.ndarray, pred: np.ndarray, groups: np.ndarray, t
     return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
 
 
+def _subdivided(groups: np.ndarray, strings: pa.Array) -> np.ndarray:
+    """Group numbers that are equal exactly where both the given group and the string are."""
+    combined = groups * groups.size + strings.dictionary_encode().indices.to_numpy()
+    return pa.array(combined).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def pair_batch(gold: pa.ListArray, pred: pa.ListArray, across_types: bool = False) -> pa.StructArray:
-    """``pairing`` for a batch of samples. All their entities are numbered through, the gold ones first."""
+    """``pairing`` for a batch of samples."""
     entities = [side.flatten() for side in (gold, pred)]
     sizes = [side.value_lengths().to_numpy() for side in (gold, pred)]
     offsets = [np.concatenate([[0], np.cumsum(size)]).astype(np.int32) for size in sizes]
+
+    # Each of these has one element per entity of the batch: first all gold ones, then all predicted ones.
     types, texts = (pa.concat_arrays([side.field(name) for side in entities]) for name in ("type", "entity"))
     sample = np.concatenate([np.repeat(np.arange(len(gold)), size) for size in sizes])
     position = np.concatenate([np.arange(at[-1]) - np.repeat(at[:-1], size) for at, size in zip(offsets, sizes)])
-    is_gold, partner = np.arange(sample.size) < len(entities[0]), np.full(sample.size, UNPAIRED, np.int32)
-
-    def combined(keys: np.ndarray, strings: pa.Array) -> np.ndarray:
-        wide = keys * sample.size + strings.dictionary_encode().indices.to_numpy()
-        return pa.array(wide).dictionary_encode().indices.to_numpy().astype(np.int64)
+    is_gold = np.arange(sample.size) < len(entities[0])
+    partner = np.full(sample.size, UNPAIRED, np.int32)
 
-    def settle(rule, *arguments) -> np.ndarray:
+    def pair_free_entities(rule: Callable[..., Pairs], *arguments: object) -> np.ndarray:
+        """Record the pairs that the rule finds among the entities without a partner, and count them per sample."""
         free = partner == UNPAIRED
         left, right = rule(np.flatnonzero(free & is_gold), np.flatnonzero(free & ~is_gold), *arguments)
         partner[left], partner[right] = position[right], position[left]
         return np.bincount(sample[left], minlength=len(gold))
 
-    sample_and_type = combined(sample, types)
-    exact = settle(_equal_pairs, combined(sample_and_type, texts))
-    partial = settle(_overlapping_pairs, sample_and_type, texts)
+    sample_and_type = _subdivided(sample, types)
+    exact = pair_free_entities(_equal_pairs, _subdivided(sample_and_type, texts))
+    partial = pair_free_entities(_overlapping_pairs, sample_and_type, texts)
     if across_types:
-        settle(_equal_pairs, combined(sample, texts))
+        pair_free_entities(_equal_pairs, _subdivided(sample, texts))
     partners = [pa.ListArray.from_arrays(at, partner[side]) for at, side in zip(offsets, (is_gold, ~is_gold))]
     return pa.StructArray.from_arrays([exact, partial, *partners], ["exact", "partial", "of_gold", "of_pred"])
 

@@ -11,7 +11,7 @@ from spanloom.formats import EPOCHS, MARK_PATTERN, SPLITS, TRAIN, VALIDATION
 from spanloom.functions.markup import is_marked
 from spanloom.functions.records import is_task
 from spanloom.models import descent
-from spanloom.models.adapter import EXAMPLES, AdapterSettings, LowRankAdapter, adapter_examples
+from spanloom.models.adapter import EXAMPLES, AdapterSettings, LowRankAdapter, adapter_examples, tasks_per_step
 from spanloom.models.bigram import bigram_losses, count_pairs
 from spanloom.models.lexicon import entity_lists, learn_lexicon, tag_with_lexicon
 from spanloom.models.tagger import load_tagger, train_tagger
@@ -150,13 +150,14 @@ def finetune_adapter(
     )
     general = spread(inputs.corpus(spark, data_dir, TRAIN).where(~is_task().eqNullSafe(True)))
     base = stages.table("base", count_pairs(tokenize(general, F.concat_ws("\n", "input", "output"), tokenizer), []))
+    token_ids = [*tokenizer.known_ids(), tokenizer.end_id]
     if not stages.is_finished("examples"):
         with computed_once(chat_tokens(records, tokenizer, "row_id", "split")) as tokens:
             blocks = pack_sequences(tokens, ["row_id"], tokenizer.end_id, group_by=["split"])
             examples = adapter_examples(blocks, base, settings.steps_per_epoch)
-            # Dealt out once, so that at every step each core has a file of that step's batch.
-            stages.write("examples", examples.repartition(spark.sparkContext.defaultParallelism), ["batch"])
-    token_ids = [*tokenizer.known_ids(), tokenizer.end_id]
+            # Dealt out once, so that at every step each task has a file of that step's batch.
+            tasks = tasks_per_step(len(token_ids), spark.sparkContext.defaultParallelism)
+            stages.write("examples", examples.repartition(tasks), ["batch"])
     adapter = LowRankAdapter(stages.read("examples", EXAMPLES), base, token_ids, settings)
     history = descent.train(adapter, stages.depending_on(settings), settings.epochs)
     _log_run(spark, out_dir, run_id, settings, history)

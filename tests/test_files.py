@@ -12,7 +12,7 @@ import pytest
 from spanloom.operators.scoring import SCORE_COLUMNS
 from spanloom.plans import corpus, dataset, evaluation, profiles, refresh, sequences
 from spanloom.schemas import MissingColumnsError
-from spanloom.sources import files
+from spanloom.sources import files, storage
 from spanloom.sources.corpus import load
 from spanloom.sources.workspace import computed_once, materialize, shared_root
 from tests.helpers import arrow_table, as_tuples, corpus_row, read_rows, table, write_tables
@@ -62,6 +62,14 @@ def test_a_sink_replaces_an_earlier_table_but_no_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_a_listing_has_every_name_however_odd(spark, tmp_path):
+    assert storage.list_names(spark, tmp_path) == storage.list_names(spark, tmp_path / "missing") == []
+    names = ["_mark", "a, b", "k=%41", "x y"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert storage.list_names(spark, tmp_path) == names
+
+
 def publish(data_dir, name, rows):
     path = data_dir / "shards" / name
     path.parent.mkdir(exist_ok=True)
