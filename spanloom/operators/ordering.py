@@ -12,9 +12,10 @@ from pyspark.sql.types import IntegralType
 from spanloom.functions.basics import ColumnOrName, as_column
 from spanloom.sources.workspace import materialize
 
-# A bucket spans 65,536 values of a key, and so holds no more rows than that.
-_BUCKET_BITS = 16
-_FEW_BUCKETS = 4096
+# A bucket spans 4,096 values of a key, which loads the tasks evenly. For a dense key it spans 65,536, to leave
+# fewer subtotals. No bucket holds more rows than it spans values.
+_BUCKET_BITS, _DENSE_BUCKET_BITS = 12, 16
+_FEW_BUCKETS = 10_000
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def _accumulate_in_buckets(
     *sections, key = order_by
     bucket = f"_bucket_of_{key}"
     cell = [*group_by, *sections, bucket]
-    rows = rows.withColumn(bucket, F.shiftright(F.col(key).cast("long"), _BUCKET_BITS))
+    rows = rows.withColumn(bucket, F.shiftright(F.col(key).cast("long"), _DENSE_BUCKET_BITS if dense else _BUCKET_BITS))
     subtotals = rows.groupBy(cell).agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
     if dense or subtotals.count() <= _FEW_BUCKETS:
         carried = _accumulate(subtotals, Window.partitionBy(*group_by).orderBy(*sections, bucket), running)
