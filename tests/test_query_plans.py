@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from spanloom.operators.runs import current_lines, run_states
 from spanloom.plans.catalog import jobs
+from spanloom.sources.corpus import load
+from spanloom.sources.versioned import VersionedTable
 from tests.helpers import plan_of
 
 
@@ -29,6 +32,16 @@ def test_filters_and_columns_reach_the_scan(plan):
     assert "ReadSchema: struct<output:string,task_name_in_eng:string,split:string>" in text
 
 
+def test_a_span_of_keys_reaches_the_scan_of_a_table_with_pending_changes(spark, folders, tmp_path):
+    lines = current_lines(load(spark, folders["small"], "loss_logs"))
+    table = VersionedTable.create_if_absent(spark, tmp_path, lines.schema, current_lines)
+    for _ in range(2):
+        table.update(lines)
+    text = plan_of(run_states(table.read().where("run_id BETWEEN 3 AND 5")))
+    assert "GreaterThanOrEqual(run_id,3), LessThanOrEqual(run_id,5)" in text
+    assert count_nodes(text, "Scan") == 1 and "Join" not in text
+
+
 @pytest.mark.parametrize("job", ["training_chats", "annotation_prompts", "parse_entities", "build_instruction_records"])
 def test_row_by_row_jobs_use_neither_a_shuffle_nor_python(plan, job):
     assert not re.search("Exchange|Python|InArrow", plan(job))
