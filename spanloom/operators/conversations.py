@@ -3,6 +3,7 @@
 Turns are rendered row by row, sorted and joined in *segments* of 1,024 turn numbers, and the segments are then
 joined per conversation. A very long conversation is thus sorted by many tasks, and the last step gathers no more
 than the text of its one result value. For conversations beyond Spark's 2 GB limit on a value, use the segments.
+Rows that share a turn number always share a segment.
 """
 
 from __future__ import annotations
