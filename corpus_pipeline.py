@@ -11,9 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.llm import jaccard, jobs, packing, quality, substrings, toxicity
+from spanloom.llm import inputs, jaccard, packing, quality, substrings, toxicity
 from spanloom.llm.tables import settle
 from spanloom.llm.vocabulary import tokenizer_path
+from spanloom.operators.distribution import spread
 
 
 def _on_columns(docs: DataFrame, needed: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -24,8 +25,9 @@ def _on_columns(docs: DataFrame, needed: list[str], step: Callable[[DataFrame],
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels finds toxic. Those without a text stay."""
-    model = jobs.toxicity_model(spark, sf_dir)
-    return _on_columns(docs, ["text"], lambda rows: toxicity.score_toxicity(rows, model).where(F.col("score") < toxicity.CUTOFF))
+    model = inputs.toxicity_model(spark, sf_dir)
+    is_clean = F.col("score") < toxicity.CUTOFF
+    return _on_columns(docs, ["text"], lambda rows: toxicity.score_toxicity(rows, model).where(is_clean))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +42,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document holds, and update ``n_chars``. A document that loses every word goes."""
-    updated = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
-    updated = {name: F.when(F.col("n_removed") > 0, new).otherwise(F.col(name)) for name, new in updated.items() if name in docs.columns}
+    """Cut the passages that an earlier document holds, and update ``n_chars``. One that loses every word goes."""
+    updated = {
+        name: F.when(F.col("n_removed") > 0, new).otherwise(F.col(name))
+        for name, new in (("text", F.col("kept_text")), ("n_chars", F.length("kept_text")))
+        if name in docs.columns
+    }
 
     def cut(rows: DataFrame) -> DataFrame:
         return substrings.remove_repeats(rows).where("n_removed = 0 or n_removed < n_words").withColumns(updated)
@@ -52,7 +57,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of at most 1,024 tokens: a row for each, with its ids and its documents."""
-    return packing.build_sequences(packing.cut_documents(docs, tokenizer_path(jobs.BYTE_TOKENIZER), jobs.END_ID))
+    pieces = packing.cut_documents(docs, tokenizer_path(inputs.BYTE_TOKENIZER), inputs.END_ID)
+    return packing.build_sequences(pieces)
 
 
 STAGES = [
@@ -66,8 +72,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result but the last is written to the shared folder."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = inputs.read_table(spark, sf_dir, "documents")
     *filters, (_, pack) = STAGES
     for _, stage in filters:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = settle(stage(spark, spread(docs), sf_dir))
     return pack(spark, docs, sf_dir)

@@ -19,19 +19,28 @@ from spanloom.llm.batches import annotate, whole_text
 from spanloom.llm.html_tree import HEADINGS, Element, Page
 
 # Elements, ARIA roles and words of a class or id that mark a page's furniture, and words that mark its content.
-_FURNITURE_TAGS = set("aside audio button canvas dialog footer form label menu nav object select svg template video".split())
-_FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
-_FURNITURE_WORDS = set(
-    "ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disclaimer disqus foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+_FURNITURE_TAGS = set(
+    "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
+)
+_FURNITURE_ROLES = set(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
+_COMMENT_WORDS = set("comment comments disqus replies reply".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | set(
+    "ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs consent cookie "
+    "cookies copyright disclaimer foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo recommended related share sharing sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 _CONTENT_WORDS = set("article blog body content entry main post story text".split())
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _CONTENT_TAGS = {"article", "main"}
-# Text directly in these is the element's own paragraph, and in these the paragraphs of whatever is around them.
+# Classes such as "has-sidebar" or "tag-social" say nothing of what an element is.
+_QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
+# Elements that are a paragraph, and those that only group the paragraphs of the container around them.
 _PARAGRAPH_TAGS = {"p", "pre", "li", "dd", "dt", "figcaption", "caption", "address", *HEADINGS}
 _GROUPING_TAGS = {"ul", "ol", "dl", "blockquote", "figure", "hgroup"}
+_CELL_TAGS = {"td", "th", "tr"}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -66,11 +75,15 @@ class _Block(NamedTuple):
 
 def main_text(markup: str) -> str:
     page = Page(markup)
-    blocks = _blocks(page, _furniture(page, trust_names=True)) or _blocks(page, _furniture(page, trust_names=False))
-    if not blocks:
-        return ""
+    furniture = _furniture(page, trust_names=True)
+    blocks = _blocks(page, furniture)
+    own_chars = sum(len(block.text) - block.link_chars for block in blocks)
+    if own_chars < _LONG_PARAGRAPH and furniture.issuperset(filter(_is_content, page.elements)):
+        blocks = _blocks(page, _furniture(page, trust_names=False))
     scores = _Scores(page, blocks)
     best = scores.best_container()
+    if best is None:
+        return ""
     kept = set()
     for element in page.elements:
         if element is best or (element.parent is best.parent and scores.belongs_with(best, element)):
@@ -81,32 +94,39 @@ def main_text(markup: str) -> str:
 
 
 def _name_words(element: Element) -> set[str]:
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    return set(map(str.lower, _NAME_WORD.findall(names)))
+    if not element.attributes or element.tag in ("html", "body"):
+        return set()
+    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
+    return {word.lower() for name in names if not name.startswith(_QUALIFIERS) for word in _NAME_WORD.findall(name)}
 
 
 def _furniture(page: Page, trust_names: bool) -> set[Element]:
     """The elements that are no part of any article.
 
-    Some sites wrap everything in a form or in a class like ``has-sidebar``. Without ``trust_names``, which is for
+    Some sites wrap everything in a form or in a class like ``sidebar-layout``. Without ``trust_names``, which is for
     pages that would have no text left, such an element stays if it holds something that is marked as content.
     """
     wrappers = set()
     for element in () if trust_names else reversed(page.elements):
-        if element in wrappers or _is_content(element):
-            wrappers.update((element, element.parent))
+        if _COMMENT_WORDS & _name_words(element):
+            wrappers.discard(element)
+        elif element in wrappers or (_is_content(element) and not _is_furniture(element, in_article=False)):
+            wrappers.add(element.parent)
 
     furniture, in_article = set(), set()
     for element in page.elements:
-        if element.tag in _CONTENT_TAGS or element.parent in in_article:
+        if element.parent in furniture:
+            furniture.add(element)
+            continue
+        if element.parent in in_article or element.tag in _CONTENT_TAGS or _ARTICLE_WORDS & _name_words(element):
             in_article.add(element)
-        if element.parent in furniture or (element not in wrappers and _is_furniture(element, element in in_article)):
+        if element not in wrappers and _is_furniture(element, element in in_article):
             furniture.add(element)
     return furniture
 
 
 def _is_content(element: Element) -> bool:
-    return element.tag in _CONTENT_TAGS or bool(element.attributes and _CONTENT_WORDS & _name_words(element))
+    return element.tag in _CONTENT_TAGS or bool(_CONTENT_WORDS & _name_words(element))
 
 
 def _is_furniture(element: Element, in_article: bool) -> bool:
@@ -116,10 +136,12 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(attributes.get("style", "")):
+    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
+        return True
+    if _INVISIBLE.search(attributes.get("style", "")) or attributes.get("role") in _FURNITURE_ROLES:
         return True
     named = _FURNITURE_WORDS & _name_words(element)
-    return attributes.get("role") in _FURNITURE_ROLES or bool(named - {"header"} if in_article else named)
+    return bool(named - {"header"} if in_article else named)
 
 
 def _blocks(page: Page, furniture: set[Element]) -> list[_Block]:
@@ -137,12 +159,15 @@ class _Scores:
     """The points, characters and linked characters that every element of a page holds."""
 
     def __init__(self, page: Page, blocks: list[_Block]):
-        self._chars, self._link_chars, self._ends_sentence, points = Counter(), Counter(), set(), Counter()
+        self._chars, self._link_chars, points = Counter(), Counter(), Counter()
+        self._ends_sentence, self._headlined, self._has_prose = set(), set(), set()
         for element, text, link_chars in blocks:
             self._chars[element] += len(text)
             self._link_chars[element] += link_chars
             if text.endswith(_SENTENCE_ENDS):
                 self._ends_sentence.add(element)
+            if len(text) - link_chars > _LONG_PARAGRAPH:
+                self._has_prose.add(element)
             earned = min(len(text) / _SHORT_PARAGRAPH, 1) ** 2 + sum(map(text.count, _COMMAS)) + min(len(text) / 100, 3)
             container = element.parent.block if element.tag in _PARAGRAPH_TAGS else element
             if container.tag in _GROUPING_TAGS:
@@ -156,37 +181,45 @@ class _Scores:
             if element in self._chars:
                 self._chars[element.parent] += self._chars[element]
                 self._link_chars[element.parent] += self._link_chars[element]
+                if element in self._has_prose:
+                    self._has_prose.add(element.parent)
+                if element.tag == "h1" or element in self._headlined:
+                    self._headlined.update((element, element.parent))
         self._scores = {
             element: (earned + _CONTENT_BONUS * _is_content(element)) * (1 - self._link_density(element))
             for element, earned in points.items()
         }
 
-    def best_container(self) -> Element:
+    def best_container(self) -> Element | None:
         """The highest score, or the article around it, or the wrapper that holds nothing else and has its siblings."""
-        best = ancestor = max(self._scores, key=self._scores.get)
-        while ancestor.parent and ancestor.tag != "article":
+        best = ancestor = max(self._scores, key=self._scores.get, default=None)
+        while ancestor and ancestor.tag not in _CONTENT_TAGS:
             ancestor = ancestor.parent
-        if ancestor.parent:
+        if ancestor or best is None or self.is_link_list(best):
             return ancestor
-        while best.parent and self._chars[best.parent] == self._chars[best] and best.tag != "main":
+        while best.parent and self._chars[best.parent] == self._chars[best]:
             self._scores[best.parent], best = self._scores[best], best.parent
         return best
 
     def belongs_with(self, best: Element, sibling: Element) -> bool:
-        """Markup that names the article says where it ends, so then only siblings of the same kind can continue it."""
+        """Markup that names the article says where it ends, so then only its headline or its like can join it."""
         if sibling not in self._chars or self._link_density(sibling) >= _PROSE_LINKS:
             return False
+        if sibling in self._headlined and best not in self._headlined:
+            return True
         if best.tag in _CONTENT_TAGS and sibling.tag != best.tag:
-            return sibling.tag == "h1"
+            return False
         if sibling.tag in _PARAGRAPH_TAGS or sibling.tag in _GROUPING_TAGS:
-            return sibling.tag in HEADINGS or sibling in self._ends_sentence or self._chars[sibling] > _LONG_PARAGRAPH
+            return sibling.tag in HEADINGS or sibling in self._ends_sentence or sibling in self._has_prose
         if best.attributes.get("class") and sibling.attributes.get("class") == best.attributes["class"]:
-            return self._chars[sibling] > _LONG_PARAGRAPH
-        return self._scores.get(sibling, 0) >= max(_MIN_SIBLING_SCORE, _SIBLING_SHARE * self._scores.get(best, 0))
+            return sibling in self._has_prose
+        least = 0 if sibling in self._has_prose else _MIN_SIBLING_SCORE
+        return self._scores.get(sibling, 0) >= max(least, _SIBLING_SHARE * self._scores.get(best, 0))
 
     def is_link_list(self, element: Element) -> bool:
-        is_container = element.block is element and element.tag not in _PARAGRAPH_TAGS and element.tag not in ("td", "th")
-        return is_container and element in self._chars and self._link_density(element) > _MENU_LINKS
+        if element.block is not element or element.tag in _PARAGRAPH_TAGS or element.tag in _CELL_TAGS:
+            return False
+        return element in self._chars and element not in self._has_prose and self._link_density(element) > _MENU_LINKS
 
     def _link_density(self, element: Element) -> float:
         return self._link_chars[element] / self._chars[element]

@@ -1,301 +1,81 @@
 """An exact Jaccard self-join on word shingles that skips work by the relations between sets.
 
-After Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact Set Similarity Join" (VLDB 2017):
-
-* Sets that link share a shingle early in a rare-first order, so only their prefixes are indexed. A shingle's list is
-  kept in blocks by set size, each sorted by position. A probe skips a block at the first entry that stands too late.
-* Highly similar sets form a family, which has one entry per list however many members it has. One member's
-  overlaps are computed, and those of the others follow from the few shingles by which they differ from it.
-
-Pairs exist only as a bounded matrix inside a task, which passes on link counts and a spanning forest.
+After Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact Set Similarity Join" (VLDB 2017). Equal sets
+collapse into one, and highly similar ones form a family. ``set_index`` finds the families that might link, skipping
+blocks of its lists by position. ``set_overlaps`` computes one member's answers and derives those of the others from
+them. Pairs exist only as a bounded matrix inside a task, which passes on link counts and a spanning forest.
 """
 
 from __future__ import annotations
 
-import hashlib
-import math
-from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import groupby, pairwise
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.llm.batches import batch_maker, bounds_of, map_slices, slices, unused_name, whole_text
+from spanloom.llm.batches import unused_name, whole_text
 from spanloom.llm.components import smallest_reachable
-from spanloom.llm.tables import ROW_KEY, row_key, settle
-from spanloom.llm.words import Words, window_hashes
+from spanloom.llm.set_index import Similarity, describe_sets, related_families
+from spanloom.llm.set_overlaps import SETS_PER_CHUNK, Verifier
+from spanloom.llm.tables import row_key, settle
 from spanloom.operators.distribution import join_large
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-SETS_PER_CHUNK = 512
-
-# So many of the most frequent shingles (16 MiB) go last in the order. The order decides the cost, never the result.
-_RANKED_SHINGLES = 1 << 20
-_SHINGLES_PER_CHUNK = 1 << 20
-_MATRIX_COLUMNS = 2048
 
 
 def jaccard_join(
-    docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS, sets_per_chunk: int = SETS_PER_CHUNK
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    width: int = SHINGLE_WORDS,
+    count_links: bool = True,
+    sets_per_chunk: int = SETS_PER_CHUNK,
 ) -> DataFrame:
     """For every row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     A row's set holds its distinct runs of ``width`` words, A-Z lower-cased and compared by 64-bit fingerprints; a
     shorter text is one shingle. Rows link if their sets' Jaccard similarity is ``threshold`` or more. ``n_links``
-    counts a row's partners, copies included, and ``component_id`` is the smallest id that links lead to.
+    counts a row's partners, copies included, and ``component_id`` is the smallest id that links lead to. Counting
+    has to compare all different texts of a group; without ``count_links``, those already connected are skipped.
 
     A null, empty or blank text and a null id link with nothing and keep their own id. Rows that share an id are
     documents of their own, and repeated rows are copies. Other columns are ignored.
     """
-    groups = _link_rows(docs, threshold, width, sets_per_chunk)
-    return groups.select("row.doc_id", "n_shingles", F.col("root.doc_id").alias("component_id"), "n_links")
+    groups = _link_rows(docs, threshold, width, count_links, sets_per_chunk)
+    size, component = F.col("size").cast("long").alias("n_shingles"), F.col("root.doc_id").alias("component_id")
+    return groups.select("row.doc_id", size, component, *["n_links"] * count_links)
 
 
-def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS, sets_per_chunk: int = SETS_PER_CHUNK
+) -> DataFrame:
     """Keep one row of each component of ``jaccard_join``, that with the smallest id, with all its columns."""
-    key = unused_name()
-    linked = settle(_link_rows(docs, threshold, width, SETS_PER_CHUNK).where("n_links > 0").select("row", "root"))
+    groups, key = _link_rows(docs, threshold, width, False, sets_per_chunk), unused_name()
+    linked = settle(groups.where("n_links > 0").select(F.col("row").alias(key), "root"))
     keyed = docs.withColumn(key, row_key())
-    alone = join_large(keyed, linked.select(F.col("row").alias(key)), key, "left_anti")
-    firsts = join_large(keyed, linked.where("row = root").select(F.col("row").alias(key)), key, "left_semi")
+    alone = join_large(keyed, linked.select(key), key, "left_anti")
+    firsts = join_large(keyed, linked.where(F.col(key) == F.col("root")).select(key), key, "left_semi")
     return alone.union(firsts.dropDuplicates([key])).drop(key)
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """Each text's distinct shingle fingerprints, ascending."""
-    words = Words.of(pc.ascii_lower(texts))
-    hashes = words.hashes()
-    shingles = window_hashes(hashes, width).view(np.int64)
-    for start, end in pairwise(words.bounds.tolist()):
-        if end - start < width:
-            yield window_hashes(hashes[start:end], max(end - start, 1)).view(np.int64)
-        else:
-            ordered = np.sort(shingles[start : end - width + 1])
-            yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
-
-
-def _link_rows(docs: DataFrame, threshold: float, width: int, sets_per_chunk: int) -> DataFrame:
-    """Every row's key ``row``, ``n_shingles``, ``n_links`` and the key ``root`` of its component's first row."""
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("threshold must lie in (0, 1] and width be 1 or more")
-    similarity = Fraction(threshold).limit_denominator(10**6)
+def _link_rows(docs: DataFrame, threshold: float, width: int, count_links: bool, sets_per_chunk: int) -> DataFrame:
+    """Every row's key ``row``, its ``size``, the key ``root`` of its component, and the ``n_links`` that were seen."""
+    similarity = Similarity(Fraction(threshold).limit_denominator(10**6), width)
     texts = docs.select(whole_text().alias("text"), row_key().alias("row"))
-    rows = settle(_describe(texts, similarity, width))
+    rows = settle(describe_sets(texts, similarity))
     linkable = rows.where(F.col("digest").isNotNull())
-    sets = settle(linkable.groupBy("digest", "family", "size").agg(F.min("row").alias("node"), F.count("*").alias("copies")))
+    by_set = linkable.groupBy("digest", "family", "size")
+    sets = settle(by_set.agg(F.min("row").alias("node"), F.count("*").alias("copies")))
 
-    related = _related_families(settle(_index_blocks(linkable)), similarity)
-    links = settle(_verify(texts, settle(_seat_in_tiles(sets, related, sets_per_chunk)), similarity, width))
+    verifier, related = Verifier(texts, similarity, sets_per_chunk), related_families(linkable, similarity)
+    links = verifier.all_links(sets, related) if count_links else verifier.connecting_links(sets, related)
+    rooted = join_large(sets, smallest_reachable(links.select("node", "first")), "node", "left")
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
-    sets = join_large(sets, smallest_reachable(links.select("node", "first")), "node", "left")
-    outcomes = join_large(sets, partners, "node", "left").select(
+    outcomes = join_large(rooted, partners, "node", "left").select(
         "digest",
         F.coalesce("root", "node").alias("root"),
         (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links"),
     )
 
-    linked = join_large(linkable, settle(outcomes), "digest").select("row", "size", "root", "n_links")
     apart = rows.where(F.col("digest").isNull()).select("row", "size", F.col("row").alias("root"), F.lit(0))
-    return linked.union(apart).withColumn("n_shingles", F.col("size").cast("long"))
-
-
-def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles, ascending, and their counts. Those that are alone in a slice aren't shuffled."""
-
-    def repeated(text: pa.Array) -> Sequence:
-        shingles, counts = np.unique(np.concatenate(list(shingle_sets(text, width))), return_counts=True)
-        return shingles[counts > 1], counts[counts > 1]
-
-    counted = map_slices(texts.select("text"), repeated, "shingle long, n long", size=4 << 20)
-    totals = settle(counted.groupBy("shingle").agg(F.sum("n").alias("n")))
-    ranked = totals.orderBy(F.desc("n"), "shingle").limit(_RANKED_SHINGLES).toArrow().sort_by("shingle")
-    # The closing entry gives every search a place to end at.
-    return np.append(ranked["shingle"], np.iinfo(np.int64).max), np.append(ranked["n"], 0)
-
-
-def _describe(texts: DataFrame, similarity: Fraction, width: int) -> DataFrame:
-    """Each row's set as its ``size``, its ``digest`` (null if it can't link), its ``prefix`` and its ``family``.
-
-    A family is named by a min-hash, which highly similar sets share. It is taken over the rare shingles, so that a
-    common line unites nothing, unless the set is ``common``: too few of its shingles are rare to fill the prefix.
-    """
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, width))
-
-    def describe(text: pa.Array, row: pa.Array) -> Sequence:
-        ranked, counts = frequent.value
-        described = []
-        for shingles, has_id in zip(shingle_sets(text, width), row.field("doc_id").is_valid().to_pylist()):
-            size = len(shingles)
-            if not (size and has_id):
-                described.append((size, None, None, False, shingles[:0]))
-                continue
-            places = np.searchsorted(ranked, shingles)
-            frequency = counts[places] * (ranked[places] == shingles)
-            prefix = np.argsort(frequency, kind="stable")[: size - math.ceil(similarity * size) + 1]
-            common = bool(frequency[prefix[-1]])
-            family = shingles[np.argmax(frequency > 0) if common else prefix[0]]
-            described.append((size, hashlib.sha256(shingles).digest()[:16], family, common, shingles[prefix]))
-        *columns, prefixes = zip(*described)
-        return row, *columns, pa.LargeListArray.from_arrays(bounds_of(list(map(len, prefixes))), np.concatenate(prefixes))
-
-    schema = f"row {ROW_KEY}, size int, digest binary, family long, common boolean, prefix array<long>"
-    return map_slices(texts, describe, schema)
-
-
-def _index_blocks(rows: DataFrame) -> DataFrame:
-    """The inverted index of the prefixes: a row per ``shingle`` and ``size``, with ``families`` and their ``rests``.
-
-    An entry's rest is the number of shingles from its position on, so the greatest comes first. A family enters with
-    its members' least size and greatest rest, which passes any filter that a member passes. Lists of one family are
-    left out. A block never spans Arrow batches, which bounds it however long the list is.
-    """
-    entries = rows.select("family", "size", "common", F.posexplode("prefix").alias("position", "shingle"))
-    entries = entries.select("shingle", "family", "size", (F.col("size") - F.col("position")).alias("rest"), "common")
-    # Only common sets can crowd a list, so only their entries are worth reducing before the shuffle.
-    crowded = entries.where("common").groupBy("shingle", "family").agg(F.min("size"), F.max("rest"))
-    lists = entries.where("not common").drop("common").union(crowded).repartition("shingle").sortWithinPartitions("shingle")
-    schema = "shingle long, size int, families array<long>, rests array<int>"
-    make = batch_maker(schema)
-
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            shingle, family = batch["shingle"].to_numpy(), batch["family"].to_numpy()
-            continues = shingle[1:] == shingle[:-1]
-            list_number = bounds_of(~continues)
-            wanted = np.zeros(list_number[-1] + 1, bool)
-            wanted[list_number[1:][continues & (family[1:] != family[:-1])]] = True
-            wanted[[0, -1]] = True  # These two lists may go on in another batch.
-            shared = pa.table(batch.filter(wanted[list_number])).group_by(["shingle", "family"], use_threads=False)
-            merged = shared.aggregate([("size", "min"), ("rest", "max")]).sort_by([("rest_max", "descending")])
-            by_block = merged.group_by(["shingle", "size_min"], use_threads=False)
-            blocks = by_block.aggregate([("family", "list"), ("rest_max", "list")])
-            yield make([column.combine_chunks() for column in blocks.columns])
-
-    return lists.mapInArrow(to_blocks, schema)
-
-
-def _related_families(blocks: DataFrame, similarity: Fraction) -> DataFrame:
-    """``family`` and ``other``, both ways round, for the different families whose members might link."""
-    probing = blocks.toDF("shingle", "probe_size", "probe_families", "probe_rests")
-    share = similarity / (1 + similarity)
-    scaled_overlap = (F.col("size").cast("long") + F.col("probe_size")) * share.numerator
-
-    def early_enough(rest: Column) -> Column:
-        return rest.cast("long") * share.denominator >= scaled_overlap
-
-    def leading(families: str, rests: str) -> Column:
-        return F.slice(families, 1, F.array_size(F.filter(rests, early_enough)))
-
-    opened = join_large(probing, blocks, "shingle").where(
-        (F.col("size") <= F.col("probe_size")) & early_enough(F.col("rests")[0]) & early_enough(F.col("probe_rests")[0])
-    )
-    pairs = (
-        opened.select(leading("families", "rests").alias("found"), leading("probe_families", "probe_rests").alias("probes"))
-        .select("found", F.explode("probes").alias("probe"))
-        .select("probe", F.explode(F.array_remove("found", F.col("probe"))).alias("match"))
-        .select(F.least("probe", "match").alias("family"), F.greatest("probe", "match").alias("other"))
-        .distinct()
-    )
-    mirrored = F.struct(F.col("other").alias("family"), F.col("family").alias("other"))
-    return pairs.select(F.inline(F.array(F.struct("family", "other"), mirrored)))
-
-
-def _seat_in_tiles(sets: DataFrame, related: DataFrame, sets_per_chunk: int) -> DataFrame:
-    """Every distinct set's ``tile``s and its ``side`` in each. A tile is two bounded chunks of related families."""
-    needed = F.ceil(F.greatest(F.count("*") / sets_per_chunk, F.sum("size") / _SHINGLES_PER_CHUNK))
-    families = settle(sets.groupBy("family").agg(F.count("*").alias("n_sets"), F.least(needed, F.count("*")).alias("chunks")))
-    related = related.union(families.where("n_sets > 1").select("family", "family"))
-    opposite = join_large(related, families.select(F.col("family").alias("other"), "chunks"), "other").select(
-        "family", "other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other_chunk")
-    )
-    seats = join_large(sets, settle(join_large(opposite, families, "family")), "family")
-    own = F.array("family", F.pmod(F.xxhash64("digest"), F.col("chunks")))
-    other = F.array("other", "other_chunk")
-    tile = F.concat(F.least(own, other), F.greatest(own, other))
-    side = F.when(own < other, -1).when(own > other, 1).otherwise(0)
-    return seats.select(F.col("node").alias("row"), tile.alias("tile"), side.alias("side"), "copies")
-
-
-class _Seat(NamedTuple):
-    shingles: np.ndarray
-    tile: list[int]
-    doc_id: int
-    variant: int
-    side: int
-    copies: int
-
-
-def _verify(texts: DataFrame, seats: DataFrame, similarity: Fraction, width: int) -> DataFrame:
-    """Per tile and linked ``node``: the ``first`` node that it reaches there, and the rows that are its ``partners``."""
-    seated = join_large(texts, seats, "row").select("text", "tile", "row.*", "side", "copies")
-    schema = f"node {ROW_KEY}, first {ROW_KEY}, partners long"
-    make = batch_maker(schema)
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arriving = (
-            _Seat(*values)
-            for text, *others in (part.columns for part in slices(batches))
-            for values in zip(shingle_sets(text, width), *(column.to_pylist() for column in others))
-        )
-        found = []
-        for _, members in groupby(arriving, lambda seat: seat.tile):
-            found += _tile_links({(seat.doc_id, seat.variant): seat for seat in members}, similarity)
-            if len(found) >= 10_000:
-                yield make(list(zip(*found)))
-                found = []
-        if found:
-            yield make(list(zip(*found)))
-
-    return seated.repartition("tile").sortWithinPartitions("tile", "doc_id", "variant").mapInArrow(verify, schema)
-
-
-def _tile_links(seats: dict[tuple, _Seat], similarity: Fraction) -> list[tuple]:
-    nodes = list(seats)
-    sizes, sides, copies = np.array([(len(seat.shingles), seat.side, seat.copies) for seat in seats.values()]).T
-    overlap = pairwise_overlaps([seat.shingles for seat in seats.values()])
-    linked = overlap * similarity.denominator >= (sizes[:, None] + sizes - overlap) * similarity.numerator
-    # Two sets of one chunk are counted in the tile of that chunk with itself, where the side is 0.
-    counted = linked & (sides[:, None] + sides == 0)
-    np.fill_diagonal(counted, False)
-    partners = counted @ copies
-    first = np.arange(len(nodes))
-    while not np.array_equal(lower := np.where(linked, first, len(nodes)).min(axis=1), first):
-        first = lower[lower]
-    return [(nodes[index], nodes[first[index]], partners[index]) for index in np.flatnonzero(partners)]
-
-
-def pairwise_overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """The size of every two sets' intersection, derived from one pivot's answers.
-
-    A set's overlap with another is the pivot's, less what the set lacks of the pivot, plus the shingles in which both
-    differ from the pivot. The work follows these differences, not the sets.
-    """
-    sizes = np.array([len(shingles) for shingles in sets])
-    pivot = sets[np.argsort(sizes)[len(sets) // 2]]
-    differences = [np.setxor1d(shingles, pivot, assume_unique=True) for shingles in sets]
-    distances = np.array([len(difference) for difference in differences])
-    pivot_overlaps = (sizes + len(pivot) - distances) // 2
-    overlaps = pivot_overlaps - (len(pivot) - pivot_overlaps)[:, None] + _shared_counts(differences)
-    np.fill_diagonal(overlaps, sizes)
-    return overlaps
-
-
-def _shared_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """How many elements each two different sets share, as products of narrow incidence matrices."""
-    owners = np.repeat(np.arange(len(sets)), [len(elements) for elements in sets])
-    _, element, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    is_shared = holders > 1
-    owners, columns = owners[is_shared[element]], bounds_of(is_shared)[element[is_shared[element]]]
-    counts, n_columns = np.zeros((len(sets), len(sets)), np.int64), int(is_shared.sum())
-    for start in range(0, n_columns, _MATRIX_COLUMNS):
-        inside = (start <= columns) & (columns < start + _MATRIX_COLUMNS)
-        incidence = np.zeros((len(sets), min(_MATRIX_COLUMNS, n_columns - start)), np.float32)
-        incidence[owners[inside], columns[inside] - start] = 1
-        counts += (incidence @ incidence.T).astype(np.int64)
-    return counts
+    return join_large(linkable, settle(outcomes), "digest").select("row", "size", "root", "n_links").union(apart)

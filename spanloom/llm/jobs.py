@@ -1,4 +1,4 @@
-"""The corpus operators applied to the whole tables of a data folder: ``documents``, ``labels``, ``embeddings``, ``pages``.
+"""The corpus operators applied to a data folder's whole ``documents``, ``labels``, ``embeddings`` and ``pages``.
 
 Each job returns a compact report with a row per document, piece, neighbour or page. Where the operator's real output
 is a text or a list of ids, the report holds its checksum.
@@ -6,41 +6,24 @@ is a text or a list of ids, the report holds its checksum.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.llm import bpe, extraction, jaccard, licenses, packing, quality, search, substrings, toxicity, transducer
+from spanloom.llm.inputs import BYTE_TOKENIZER, END_ID, WORD_TOKENIZER, is_held_out, read_table, toxicity_model
 from spanloom.llm.vocabulary import tokenizer_path
 from spanloom.operators.distribution import spread
-from spanloom.sources.corpus import table_path
-
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-WORD_TOKENIZER = "word_bpe_49k.json"
-END_ID = 2
-FOLDS = 5
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
-
-
-def toxicity_model(spark: SparkSession, data_dir: str, max_examples: int = toxicity.MAX_EXAMPLES) -> toxicity.ToxicityModel:
-    """The model of the folder's labels. A fifth of the ids is held out, so that it can be tested."""
-    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
-    return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels, max_examples)
-
-
-def jaccard_join(spark: SparkSession, data_dir: str, threshold: float = jaccard.THRESHOLD) -> DataFrame:
+def jaccard_join(
+    spark: SparkSession, data_dir: str, threshold: float = jaccard.THRESHOLD, count_links: bool = True
+) -> DataFrame:
     """Group the documents whose 5-word shingles have a Jaccard similarity of 0.8 or more, and count their links."""
-    return jaccard.jaccard_join(_texts(spark, data_dir), threshold)
+    return jaccard.jaccard_join(_texts(spark, data_dir), threshold, count_links=count_links)
 
 
 def best_fit_packing(
@@ -56,14 +39,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = toxi
     """Score every document for toxicity and quote its offending sentences. Held-out labels are never learned."""
     scored = toxicity.score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir, max_examples))
     predicted = (F.col("score") >= toxicity.CUTOFF).cast("int")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "offending")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "offending")
 
 
 def quality_rules(spark: SparkSession, data_dir: str, ranges: float = quality.FENCE_RANGES) -> DataFrame:
     """Judge every document by base rules and by cutoffs that adapt to its language and source."""
-    measured = quality.measure_texts(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", *quality.GROUPS)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality.judge_quality(measured.drop("text"), ranges=ranges)
+    judged = quality.judge_quality(quality.measure_texts(docs).drop("text"), ranges=ranges)
     return judged.select("doc_id", *counts, "base_failed", "kept", "outliers")
 
 
@@ -76,7 +59,7 @@ def substring_dedup(spark: SparkSession, data_dir: str, window: int = substrings
 
 def top_k_search(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, scale: int = 256) -> DataFrame:
     """Find the 5 greatest inner products, among all quantized embeddings, of those whose id is divisible by 50."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", search.quantize("embedding", scale).alias("vector"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", search.quantize("embedding", scale))
     return search.top_k_search(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
@@ -114,5 +97,6 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every page's main text, without its menus, adverts, comments and markup."""
-    extracted = extraction.extract_main_text(spread(read_table(spark, data_dir, "pages").select("page_id", "url", "html")))
+    pages = spread(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    extracted = extraction.extract_main_text(pages)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -81,24 +81,27 @@ def build_sequences(pieces: DataFrame, capacity: Capacity = Capacity(), pool_siz
     Returns a row per sequence: ``sequence_id``, ``n_tokens``, ``token_ids``, and for its pieces in order their
     ``doc_ids``, their ``starts`` in those documents and their ``lengths``, from which a trainer builds the mask.
     """
-    schema = (
-        "sequence_id long, n_tokens long, token_ids binary, doc_ids array<long>, starts array<long>, lengths array<long>"
-    )
+    lists = ", ".join(f"{name} array<long>" for name in ("doc_ids", "starts", "lengths"))
+    schema = f"sequence_id long, n_tokens long, token_ids binary, {lists}"
     make = batch_maker(schema)
 
     def join(placed: pa.Table) -> pa.Table:
         (rows,) = placed.combine_chunks().to_batches()
         edges = np.flatnonzero(np.diff(rows["sequence_id"], prepend=-1, append=-1))
         bounds, data = unpack(rows["token_ids"])
-        lists = [pa.LargeListArray.from_arrays(edges, rows[name]) for name in ("doc_id", "start", "length")]
+        listed = [pa.LargeListArray.from_arrays(edges, rows[name]) for name in ("doc_id", "start", "length")]
         n_tokens = np.add.reduceat(rows["length"].to_numpy(), edges[:-1])
-        return pa.table(make([rows["sequence_id"].take(edges[:-1]), n_tokens, pack(bounds[edges], data), *lists]))
+        return pa.table(make([rows["sequence_id"].take(edges[:-1]), n_tokens, pack(bounds[edges], data), *listed]))
 
     return _pack_pools(pieces.select("doc_id", "start", "length", "token_ids"), capacity, pool_size, join, schema)
 
 
 def _pack_pools(
-    pieces: DataFrame, capacity: Capacity, pool_size: int, finish: Callable[[pa.Table], pa.Table], schema: StructType | str
+    pieces: DataFrame,
+    capacity: Capacity,
+    pool_size: int,
+    finish: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
 ) -> DataFrame:
     """Deal the pieces into pools, pack each, and hand it to ``finish`` ordered by sequence and offset.
 

@@ -7,8 +7,9 @@ rows and the shuffle merges, so a huge source costs no more than its scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 FENCE_RANGES = 6.0
+GROUPS = ("lang", "source")
 MIN_GROUP = 50
 SKETCH_ACCURACY = 1000
 
@@ -88,12 +90,17 @@ def _counts(text: Column, lines: Column, words: Column) -> Column:
     )
 
 
+def _windows(words: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Every run of 8 words as one value, by doubling. Slicing inside a lambda would copy the whole text each time."""
+
+    def doubled(runs: Column, width: int) -> Column:
+        return let(runs, lambda runs: F.zip_with(runs, F.slice(runs, width + 1, F.size(runs)), combine))
+
+    return F.slice(reduce(doubled, (1, 2, 4), words), 1, F.size(words) - REPEAT_WINDOW + 1)
+
+
 def _repeated_words(words: Column) -> Column:
     """The words in windows that occur twice. Most texts have none, which hashes show without any sorting."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
 
     def beside_an_equal(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
@@ -101,16 +108,15 @@ def _repeated_words(words: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def covered(repeats: Column) -> Column:
-        gains = F.transform(repeats, lambda start, index: F.least(F.get(repeats, index + 1) - start, F.lit(REPEAT_WINDOW)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
-
-    def spelled_out(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window(start)).alias("window"), start.alias("start"))
+    def covered(starts: Column) -> Column:
+        gaps = F.transform(starts, lambda start, index: F.get(starts, index + 1) - start)
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW)))
 
-    n_distinct = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start)))))
-    exactly = let(let(F.sort_array(F.transform(starts, spelled_out)), beside_an_equal), covered)
-    return F.when(n_distinct > F.size(words) - REPEAT_WINDOW, 0).otherwise(exactly)
+    hashed = _windows(words, lambda left, right: F.xxhash64(left, right))
+    spelled = _windows(words, lambda left, right: F.concat_ws(" ", left, right))
+    numbered = F.transform(spelled, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
+    exactly = let(let(F.sort_array(numbered), beside_an_equal), covered)
+    return F.when(F.size(F.array_distinct(hashed)) > F.size(words) - REPEAT_WINDOW, 0).otherwise(exactly)
 
 
 def _group_key(by: Sequence[str]) -> Column:
@@ -118,7 +124,7 @@ def _group_key(by: Sequence[str]) -> Column:
 
 
 def adaptive_fences(
-    measured: DataFrame, by: Sequence[str] = ("lang", "source"), ranges: float = FENCE_RANGES, min_group: int = MIN_GROUP
+    measured: DataFrame, by: Sequence[str] = GROUPS, ranges: float = FENCE_RANGES, min_group: int = MIN_GROUP
 ) -> DataFrame:
     """A row per ``group``, the array of its values of ``by``, with ``fences``: ``low`` and ``high`` for each signal.
 
@@ -145,7 +151,7 @@ def adaptive_fences(
 
 
 def judge_quality(
-    measured: DataFrame, by: Sequence[str] = ("lang", "source"), ranges: float = FENCE_RANGES, min_group: int = MIN_GROUP
+    measured: DataFrame, by: Sequence[str] = GROUPS, ranges: float = FENCE_RANGES, min_group: int = MIN_GROUP
 ) -> DataFrame:
     """Add to rows of ``measure_texts`` their ``outliers``, the signals beyond their group's fences, and ``kept``.
 

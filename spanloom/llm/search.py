@@ -14,7 +14,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from spanloom.functions.basics import ColumnOrName
@@ -37,7 +37,9 @@ def quantize(vector: ColumnOrName, scale: int) -> Column:
     return F.when(F.forall(scaled, lambda x: F.abs(x) < 2.0**62), F.transform(scaled, lambda x: F.floor(x)))
 
 
-def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS) -> DataFrame:
+def top_k_search(
+    queries: DataFrame, candidates: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS
+) -> DataFrame:
     """Each query's ``k`` best candidates as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and an integer ``vector``. A query skips the candidates with its own id, and ties go to
@@ -50,8 +52,9 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_compon
     queries, query_blocks = _in_blocks(queries, "query_block", block_components)
     candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", block_components)
 
-    def for_every(side: DataFrame, name: str, n_blocks: int):
-        return side.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).groupBy("query_block", "candidate_block")
+    def for_every(side: DataFrame, name: str, n_blocks: int) -> GroupedData:
+        copied = side.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        return copied.groupBy("query_block", "candidate_block")
 
     schema = "query_id long, variant long, vec_id long, score long"
     make = batch_maker(schema)
@@ -65,7 +68,8 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_compon
         rows, _ = found = np.nonzero(scores != _NO_SCORE)
         return pa.table(make([query_ids[rows], asking["variant"].to_numpy()[rows], ids[best[found]], scores[found]]))
 
-    tiles = for_every(queries, "candidate_block", candidate_blocks).cogroup(for_every(candidates, "query_block", query_blocks))
+    asked = for_every(queries, "candidate_block", candidate_blocks)
+    tiles = asked.cogroup(for_every(candidates, "query_block", query_blocks))
     rank = F.row_number().over(Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id"))
     ranked = tiles.applyInArrow(search, schema).select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

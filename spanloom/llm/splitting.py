@@ -19,7 +19,7 @@ from spanloom.llm.batches import bounds_of
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _BLANK = range(5)
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 # Characters below U+0300 are already in NFC, and their lower case is the same in every version of Unicode.
-_UNCOMMON = re.compile(r"[^\x00-˿]+")
+_UNCOMMON = re.compile(r"[^\x00-\u02ff]+")
 
 # The settings of a tokenizer that works on lower-case words and single digits, and drops white space.
 _WORD_NORMALIZERS = [

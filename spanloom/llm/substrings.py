@@ -52,9 +52,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, group_bytes: int
     suffixes = settle(_anchored_suffixes(texts, window))
     grouped = join_large(suffixes, settle(_prefix_groups(suffixes, group_bytes)), "seed")
     lane = F.pmod(F.xxhash64("doc_id", "variant", "first"), F.col("lanes"))
-    leaf = F.struct(
-        "offset", "bytes", "first", "lead", F.xxhash64("prefix", lane).alias("group"), (F.col("lanes") > 1).alias("dealt")
-    )
+    group, dealt = F.xxhash64("prefix", lane).alias("group"), (F.col("lanes") > 1).alias("dealt")
+    leaf = F.struct("offset", "bytes", "first", "lead", group, dealt)
     row = F.struct("doc_id", "variant").alias("row")
     leaves = _cut_leaves(texts, settle(grouped.groupBy(row).agg(F.collect_set(leaf).alias("leaves"))))
     repeats = _merge_lanes(settle(_search_subtrees(leaves, window, group_bytes)))
@@ -76,7 +75,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchored_suffixes(texts: DataFrame, window: int) -> DataFrame:
-    """A row per anchor, with the place of its stretch: the ``first`` window, ``lead`` words before it, and the bytes."""
+    """A row per anchor with its stretch: the ``first`` window, the ``lead`` words before the anchor, and the bytes."""
     seed_words = max(1, round(_SEED_SHARE * window))
 
     def anchor(text: pa.Array, row: pa.Array) -> Sequence:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.llm.batches import annotate, batch_maker, bounds_of, expand, map_slices, pack, unpack, whole_text
+from spanloom.llm.batches import annotate, batch_maker, bounds_of, map_slices, pack, unpack, whole_text
 from spanloom.llm.lookup import MISSING, IntegerMap
 from spanloom.llm.tables import settle
 from spanloom.llm.words import NOT_ALPHANUMERIC, Words
@@ -51,7 +51,8 @@ def train_toxicity(
     ignored, a document with both labels is toxic, and equal texts count once. Without examples of both kinds the
     model finds nothing toxic.
     """
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
+    by_id = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    known = by_id.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
     one_per_id = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
@@ -102,9 +103,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "text")
 
 
 def split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All sentences, and the first of each text. One ends at a line break, or at a blank after ``.``, ``!`` or ``?``."""
+    """All sentences, and the first of each text. One ends at a line break, or at a blank after one of ``.!?``."""
     offsets, data = unpack(texts)
-    closing = np.frombuffer(data.tobytes().translate(_SENTENCE_ENDS), bool)
+    closing = np.frombuffer(bytearray(data).translate(_SENTENCE_ENDS), bool)
+    closing[offsets[offsets > 0] - 1] = False
     begins = np.zeros(len(data) + 1, bool)
     begins[2:] = (data[1:] == ord("\n")) | (closing[:-1] & (data[1:] <= ord(" ")))
     begins[offsets] = True

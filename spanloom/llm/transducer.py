@@ -28,7 +28,7 @@ _OPENS, _PAD, _SYMBOL_BITS = 256, 512, 10
 # A transition is the next state, shifted to leave room for a symbol, plus _NO_CHANGE and the tokens that it adds.
 _LOW_BITS, _NO_CHANGE = (1 << _SYMBOL_BITS) - 1, 1 << _SYMBOL_BITS - 1
 _START, _UNUSED = 0, -1
-_CHUNKS_PER_BLOCK = 4096
+_CHUNKS_PER_BLOCK = 8192
 _LOOKBACK = 24
 
 
@@ -158,7 +158,8 @@ class Transducer:
         while len(rows := np.flatnonzero(wanted != _UNUSED)):
             taken = self._run(chunks[rows], wanted[rows])
             reached, emitted = np.full(len(chunks), _UNUSED), np.zeros(len(chunks), np.int64)
-            reached[rows], emitted[rows] = taken[-1] & ~_LOW_BITS, (taken & _LOW_BITS).sum(axis=0) - _NO_CHANGE * len(taken)
+            reached[rows] = taken[-1] & ~_LOW_BITS
+            emitted[rows] = (taken & _LOW_BITS).sum(axis=0) - _NO_CHANGE * len(taken)
             entries, exits, counts = map(np.column_stack, [(entries, wanted), (exits, reached), (counts, emitted)])
 
             has_slot = (exits[:-1, :, None] == entries[1:, None, :]).any(axis=2)
