@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -79,9 +78,11 @@ def map_slices(df: DataFrame, compute: Compute, schema: str, size: int = SLICE_B
     return df.mapInArrow(lambda batches: (make(compute(*part.columns)) for part in slices(batches, size)), schema)
 
 
-def unused_name() -> str:
-    """A name for a working column that clashes with none of the caller's."""
-    return f"_{uuid.uuid4().hex}"
+def unused_name(df: DataFrame, name: str) -> str:
+    """A lower-case name for a working column, changed if it clashes with one of the caller's."""
+    while name in map(str.lower, df.columns):
+        name += "_"
+    return name
 
 
 def annotate(df: DataFrame, inputs: Sequence[Column], compute: Compute, schema: str) -> DataFrame:
@@ -89,7 +90,7 @@ def annotate(df: DataFrame, inputs: Sequence[Column], compute: Compute, schema:
 
     Other columns never leave the JVM. Those named like a new one are replaced.
     """
-    make, fields, result = batch_maker(schema), StructType.fromDDL(schema), unused_name()
+    make, fields, result = batch_maker(schema), StructType.fromDDL(schema), unused_name(df, "derived")
 
     def derive(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in slices(map(pa.RecordBatch.from_struct_array, rows)):

@@ -50,7 +50,7 @@ def drop_near_copies(
     docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS, sets_per_chunk: int = SETS_PER_CHUNK
 ) -> DataFrame:
     """Keep one row of each component of ``jaccard_join``, that with the smallest id, with all its columns."""
-    groups, key = _link_rows(docs, threshold, width, False, sets_per_chunk), unused_name()
+    groups, key = _link_rows(docs, threshold, width, False, sets_per_chunk), unused_name(docs, "row")
     linked = settle(groups.where("n_links > 0").select(F.col("row").alias(key), "root"))
     keyed = docs.withColumn(key, row_key())
     alone = join_large(keyed, linked.select(key), key, "left_anti")

@@ -27,7 +27,10 @@ def jaccard_join(
 
 
 def best_fit_packing(
-    spark: SparkSession, data_dir: str, capacity: packing.Capacity = packing.Capacity(), tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    capacity: packing.Capacity = packing.Capacity(),
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Pack all documents into few sequences of 1,024 tokens, and give each piece its place and a checksum."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)

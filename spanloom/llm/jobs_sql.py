@@ -7,7 +7,8 @@ JACCARD_JOIN = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORDS}) AS words FROM documents),
 sets AS MATERIALIZED (
     SELECT doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 4, least(len(words), 1))), i -> array_to_string(words[i + 1 : i + 5], ' '))) AS set
+        range(greatest(len(words) - 4, least(len(words), 1))),
+        lambda i: array_to_string(words[i + 1 : i + 5], ' '))) AS set
     FROM texts),
 shingles AS MATERIALIZED (SELECT doc_id, len(set) AS size, unnest(set) AS shingle FROM sets),
 links AS MATERIALIZED (
@@ -24,8 +25,8 @@ FROM sets
 
 TOP_K_SEARCH = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
-    FROM embeddings WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)),
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
 scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)

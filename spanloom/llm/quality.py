@@ -70,7 +70,7 @@ def measure_texts(docs: DataFrame, column: str = "text") -> DataFrame:
         return let(lines, lambda lines: let(words, lambda words: _counts(text, lines, words)))
 
     # As a generator's output the counts are computed once, whatever filters and projections follow.
-    measured = unused_name()
+    measured = unused_name(docs, "counts")
     rows = docs.withColumn(measured, F.explode_outer(F.transform(F.array(whole_text(column)), counts)))
     rows = rows.withColumns({name: F.col(measured)[name].cast("long") for name in COUNTS}).drop(measured)
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -158,7 +158,7 @@ def judge_quality(
     A row is kept if it passes the base rules and has no outlier; a value on a fence is inside. Repeated rows all count.
     The rows are stored once, so leave out the columns that you don't need.
     """
-    measured, group, fences = settle(measured), unused_name(), unused_name()
+    measured, group, fences = settle(measured), unused_name(measured, "group"), unused_name(measured, "fences")
     limits = adaptive_fences(measured, by, ranges, min_group).toDF(group, fences)
     joined = join_lookup(measured.withColumn(group, _group_key(by)), limits, group, "word_chars", "left")
 

@@ -58,7 +58,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, group_bytes: int
     leaves = _cut_leaves(texts, settle(grouped.groupBy(row).agg(F.collect_set(leaf).alias("leaves"))))
     repeats = _merge_lanes(settle(_search_subtrees(leaves, window, group_bytes)))
 
-    key, found = unused_name(), unused_name()
+    key, found = unused_name(docs, "row"), unused_name(docs, "found")
     by_row = settle(repeats.groupBy(row).agg(F.collect_list(F.struct("start", "end")).alias("found"))).toDF(key, found)
     marked = join_large(docs.withColumn(key, row_key()), by_row, key, "left")
     schema = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_text string"

@@ -82,7 +82,8 @@ def top_k(queries, candidates, k):
     """``(query_id, rank, vec_id, score)`` from lists of ``(id, integer vector)``."""
     results = []
     for query_id, query in queries:
-        scored = [(-sum(x * y for x, y in zip(query, vector)), other) for other, vector in candidates if other != query_id]
+        others = [candidate for candidate in candidates if candidate[0] != query_id]
+        scored = [(-sum(x * y for x, y in zip(query, vector)), other) for other, vector in others]
         results += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(sorted(scored)[:k], 1)]
     return results
 

@@ -18,7 +18,10 @@ def same_partition(left, right):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a", "\0", "é\xa0", "12345678", " ", "\n\v"])).map("".join)), st.integers(1, 7))
+@given(
+    texts=st.lists(st.lists(st.sampled_from(["a", "\0", "é\xa0", "12345678", " ", "\n\v"])).map("".join)),
+    width=st.integers(1, 7),
+)
 def test_fingerprints_are_equal_exactly_where_the_words_are(texts, width):
     found = Words.of(pa.array(["skipped", *texts])[1:])
     words = [word for text in texts for word in brute_force.words(text)]

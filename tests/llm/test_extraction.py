@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from spanloom.llm.extraction import extract_main_text, main_text
 from tests.helpers import as_tuples
 
-A, B, C = (f"{name} paragraph runs on, with commas, for long enough to count as a piece of real prose." for name in "ABC")
+A, B, C = (f"{n} paragraph runs on, with commas, for long enough to count as a piece of real prose." for n in "ABC")
 NOISE = "Noise that is wordy, and long, and full of commas, so that it would win, if only it were part of the article."
 LINKS = "<ul>" + "<li><a href='/x'>Another story that you might like</a></li>" * 6 + "</ul>"
 
@@ -30,11 +30,13 @@ PAGES = {
         ["Title", A, B, C, "End."],
     ),
     "sections of an article": (
-        f"<article><h1>Title</h1><section>{f'<p>{A}</p>' * 9}</section><section><p>Last</p></section></article><p>{NOISE}",
+        f"<article><h1>Title</h1><section>{f'<p>{A}</p>' * 9}</section><section><p>Last</p></section></article>"
+        f"<p>{NOISE}",
         ["Title", *[A] * 9, "Last"],
     ),
     "headline above the body": (
-        f"<div class='post'><div class='post-header'><h1>Title</h1></div><div class='post-body'>{f'<p>{A}</p>' * 9}</div>"
+        "<div class='post'><div class='post-header'><h1>Title</h1></div>"
+        f"<div class='post-body'>{f'<p>{A}</p>' * 9}</div>"
         f"</div><div class='commentList'>{NOISE}</div>",
         ["Title", *[A] * 9],
     ),
@@ -58,7 +60,10 @@ PAGES = {
         f"<svg><title>no</title><path d='M0'/><text>no</text></svg>!<p hidden>{NOISE}<p style='display: none'>{NOISE}",
         ["kept too!"],
     ),
-    "unclosed tags": ("<body><article><h1>T</h2><p><b>one<br><p>two</i></div><p>three <a href='", ["T", "one", "two", "three"]),
+    "unclosed tags": (
+        "<body><article><h1>T</h2><p><b>one<br><p>two</i></div><p>three <a href='",
+        ["T", "one", "two", "three"],
+    ),
     "no article": (f"<nav>{LINKS}</nav><div class='ad'>{NOISE}</div><article></article><footer>{NOISE}</footer>", []),
     "nothing but links": (f"<div>{LINKS}</div>", []),
     "no markup": (" just\ttext ", ["just text"]),
@@ -72,7 +77,8 @@ def test_the_article_is_kept_and_nothing_else(name):
 
 
 TAGS = "p div a li ul td table h1 article main header b br svg select script body".split()
-pieces = st.sampled_from([*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), A, "<a href=x>", *"<>&x '", "<!--"])
+MARKUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
+pieces = st.sampled_from([*MARKUP, A, "<a href=x>", "<div class=post>", "<form>", *"<>&x '", "<!--"])
 
 
 @settings(max_examples=500, deadline=None)
@@ -81,7 +87,9 @@ def test_any_tag_soup_gives_clean_lines(markup):
     assert all(line and line == " ".join(line.split()) for line in main_text(markup).splitlines())
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>", "<a ", "<!--", "</p>", "<a b='", '<a b="c>', "&#99999999", "9", "<", " <br>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<b>", "<a ", "<!--", "</p>", "<a b='", '<a b="c>', "&#99999999", "9", "<", " <br>"]
+)
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
     main_text("&#" + unit * 30_000)

@@ -57,7 +57,9 @@ def sha256(value):
 
 
 @pytest.mark.parametrize(
-    ("job", "statement"), [(jobs.jaccard_join, jobs_sql.JACCARD_JOIN), (jobs.top_k_search, jobs_sql.TOP_K_SEARCH)], ids=["join", "search"]
+    ("job", "statement"),
+    [(jobs.jaccard_join, jobs_sql.JACCARD_JOIN), (jobs.top_k_search, jobs_sql.TOP_K_SEARCH)],
+    ids=["join", "search"],
 )
 def test_job_equals_its_sql(rows_of, data, job, statement):
     with duckdb.connect(config={"threads": 2}) as connection:
@@ -71,7 +73,8 @@ def test_packing_places_every_id_in_almost_the_fewest_sequences(rows_of, texts):
     filled, taken = defaultdict(int), defaultdict(int)
     for row in sorted(rows_of(jobs.best_fit_packing), key=lambda row: row["offset"]):
         own, end = ids[row["doc_id"]], row["start"] + row["length"]
-        assert (row["offset"], row["ids_crc32"]) == (filled[row["sequence_id"]], zlib.crc32(packed(own[row["start"] : end])))
+        assert row["offset"] == filled[row["sequence_id"]]
+        assert row["ids_crc32"] == zlib.crc32(packed(own[row["start"] : end]))
         assert (len(own) - end) % 1024 == 0 and row["piece"] == (end - 1) // 1024
         filled[row["sequence_id"]] += row["length"]
         taken[row["doc_id"]] += row["length"]
@@ -82,7 +85,8 @@ def test_packing_places_every_id_in_almost_the_fewest_sequences(rows_of, texts):
 def test_toxicity_is_accurate_on_the_held_out_labels(rows_of, texts, labels):
     rows = rows_of(jobs.toxicity_scores)
     assert {row["doc_id"]: row["held_out"] for row in rows} == {n: zlib.crc32(b"%d" % n) % 5 == 0 for n in texts}
-    tested = [(labels[row["doc_id"]]["toxic"], row["predicted"]) for row in rows if row["held_out"] and row["doc_id"] in labels]
+    held_out = [row for row in rows if row["held_out"] and row["doc_id"] in labels]
+    tested = [(labels[row["doc_id"]]["toxic"], row["predicted"]) for row in held_out]
     assert np.mean([predicted for toxic, predicted in tested if toxic]) >= 0.6
     assert np.mean([predicted for toxic, predicted in tested if not toxic]) <= 0.03
 
@@ -91,13 +95,14 @@ def test_quality_rules_count_exactly_and_agree_with_the_labels(rows_of, texts, l
     rows = rows_of(jobs.quality_rules)
     assert len(rows) == len(texts)
     for row in rows:
-        assert all(row.get(name, value) == value for name, value in brute_force.text_counts(texts[row["doc_id"]]).items())
+        counts = brute_force.text_counts(texts[row["doc_id"]])
+        assert all(row[name] == counts[name] for name in row.keys() - {"doc_id", "kept", "outliers"})
     judged = [row for row in rows if row["doc_id"] in labels and not row["base_failed"]]
     assert np.mean([row["kept"] == labels[row["doc_id"]]["quality"] for row in judged]) >= 0.99
 
 
 def test_substring_dedup_equals_looking_up_every_window(rows_of, texts):
-    found = [(row["doc_id"], row["n_words"], row["n_removed"], row["kept_sha256"]) for row in rows_of(jobs.substring_dedup)]
+    found = [tuple(row.values())[:4] for row in rows_of(jobs.substring_dedup)]
     expected = [(*counts, sha256(kept.encode())) for *counts, kept in brute_force.remove_repeats(list(texts.items()))]
     assert sorted(found) == sorted(expected)
 
@@ -109,7 +114,8 @@ def test_round_trips_and_counts_equal_the_librarys(rows_of, texts):
         decoded = library_tokenizer(WORD_TOKENIZER).decode(ids, skip_special_tokens=False)
         checksums = {"ids_sha256": sha256(packed(ids)), "decoded_sha256": sha256(decoded.encode())}
         trips.append({"doc_id": doc_id, "n_tokens": len(ids), **checksums})
-        counts.append({"doc_id": doc_id, "n_bytes": len(text.encode()), "n_tokens": n_tokens, "over_limit": n_tokens > 512})
+        sizes = {"n_bytes": len(text.encode()), "n_tokens": n_tokens}
+        counts.append({"doc_id": doc_id, **sizes, "over_limit": n_tokens > 512})
     assert_same_rows(rows_of(jobs.bpe_round_trip), trips)
     assert_same_rows(rows_of(jobs.token_counts), counts)
 
@@ -128,7 +134,8 @@ def test_extraction_gives_each_pages_article(rows_of, data):
     expected = []
     for page in read_rows(data, "pages"):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page.pop("html"), re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = [" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks]
+        text = "\n".join(filter(None, lines))
         expected.append({**page, "text": text, "n_chars": len(text)})
     assert_same_rows(rows_of(jobs.html_extraction), expected)
 
@@ -166,7 +173,8 @@ SURVIVORS = {
 def test_a_stage_takes_odd_rows_and_returns_the_columns_it_was_given(spark, data, name, stage):
     def table(rows):
         others = {name: F.lit(None).cast("string") for name in ("lang", "source", "score", "kept", "n_words", "a.b")}
-        return spark.createDataFrame(rows, "doc_id long, text string").withColumns({"n_chars": F.length("text"), **others})
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        return docs.withColumns({"n_chars": F.length("text"), **others})
 
     kept = stage(spark, table(ODD_ROWS), data)
     assert kept.dtypes == table([]).dtypes

@@ -46,7 +46,8 @@ def test_an_expression_restricts_as_its_best_choice_does(text, labels, restricti
 def test_places_equal_comparing_every_run_of_words(spark):
     rng = random.Random(0)
     parts = ["cc by", "CC-BY-NC", "nc", "Under the", "MIT\nlicense", "Apache License, Version 2", "é", "_", "\xa0", "0"]
-    texts = ["".join(part + rng.choice([" ", " ", ". ", ""]) for part in rng.choices(parts, k=n % 12)) for n in range(600)]
+    gaps = [" ", " ", ". ", ""]
+    texts = ["".join(part + rng.choice(gaps) for part in rng.choices(parts, k=n % 12)) for n in range(600)]
     texts += [None, "cc", "by nc", "filler " * 100_000 + "cc by nc"]
     for row in as_dicts(scan_licenses(documents(spark, enumerate(texts)), CORE_NOTICES)):
         places = [(mention["word"], mention["phrase"]) for mention in row["mentions"]]

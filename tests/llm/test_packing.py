@@ -41,9 +41,10 @@ def test_the_weights_decide_between_bins_that_both_have_room():
 def test_pools_pack_nearly_as_tightly_as_one_packer_even_if_all_rows_share_an_id(spark):
     rng = random.Random(0)
     sizes = [min(1024, int(rng.lognormvariate(5.5, 1)) + 1) for _ in range(6000)]
-    pieces = spark.createDataFrame([(7, size, "clash") for size in [*sizes, None]], "doc_id long, length int, offset string")
+    rows = [(7, size, "clash") for size in [*sizes, None]]
+    placed = place_pieces(spark.createDataFrame(rows, "doc_id long, length int, offset string"), pool_size=1000)
     filled = defaultdict(int)
-    for sequence, offset, length in as_tuples(place_pieces(pieces, pool_size=1000).select("sequence_id", "offset", "length")):
+    for sequence, offset, length in as_tuples(placed.select("sequence_id", "offset", "length")):
         assert offset == filled[sequence]
         filled[sequence] += length or 0
     assert sum(filled.values()) == sum(sizes) and max(filled.values()) <= 1024

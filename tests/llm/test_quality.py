@@ -17,7 +17,7 @@ def test_counts_equal_plain_python(spark):
     rng = random.Random(0)
     parts = ["a ", "a ", "a ", "a ", "b ", "a\n", "\n", " \r\n", "#|😀", "\x0b", "\xa0", "\x1c", " ", "\0"]
     texts = ["".join(rng.choices(parts[: rng.randint(4, 14)], k=rng.randrange(70))) for _ in range(500)]
-    texts += [None, "", "a " * 8, "a " * 9, " ".join(prose(0, 60_000) + prose(0, 8)), " ".join(prose(0, 51) + prose(0, 9))]
+    texts += [None, "", "a " * 8, "a " * 9, *(" ".join(prose(0, n) + prose(0, 9)) for n in (50, 51, 60_000))]
     measured = measure_texts(documents(spark, enumerate(texts)).withColumn("n_words", F.lit("clash")))
     for row in as_dicts(measured.drop("text")):
         expected = brute_force.text_counts(texts[row.pop("doc_id")])
@@ -41,7 +41,8 @@ def test_cutoffs_follow_each_group_and_small_groups_borrow_theirs(unfriendly_spa
         (7, "too short", "only", "junk"),
         (None, None, "en", "news"),
     ]
-    docs = unfriendly_spark.createDataFrame(usual + probes, SCHEMA).withColumns({"group": F.lit(1), "kept": F.lit("clash")})
+    clashing = {"group": F.lit(1), "kept": F.lit("clash")}
+    docs = unfriendly_spark.createDataFrame(usual + probes, SCHEMA).withColumns(clashing)
     judged = judge_quality(measure_texts(docs))
     assert as_tuples(judged.select("doc_id", "kept", "outliers")) == [
         (None, False, ["word_length"]),

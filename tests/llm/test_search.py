@@ -29,10 +29,12 @@ def test_clustered_vectors_are_mostly_ruled_out_without_an_exact_score(monkeypat
 @pytest.mark.parametrize(("spread", "block_components"), [(2, 500), (10**8, 10**6)], ids=["ties", "huge"])
 def test_the_result_equals_scoring_all_pairs(spark, spread, block_components):
     rng = np.random.default_rng(1)
-    rows = [(int(n) - 20, rng.integers(-spread, spread, size=rng.choice([0, 3, 7, 7])).tolist()) for n in rng.permutation(200)]
+    vectors = [rng.integers(-spread, spread, size=width).tolist() for width in rng.choice([0, 3, 7, 7], 200)]
+    rows = list(zip((rng.permutation(200) - 20).tolist(), vectors))
     queries, candidates = rows[::3], rows + [rows[0]] * 9 + [(rows[1][0], [spread] * 7)]
     unusable = [(None, [9]), (900, None), (901, [1, None]), (902, [2**40])]
-    tables = [spark.createDataFrame(side + unusable, SCHEMA).withColumn("score", F.lit("")) for side in (queries * 2, candidates)]
+    sides = queries * 2 + unusable, candidates + unusable
+    tables = [spark.createDataFrame(side, SCHEMA).withColumn("score", F.lit("clash")) for side in sides]
     found = search.top_k_search(*tables, k=4, block_components=block_components)
     assert as_tuples(found) == sorted(brute_force.top_k(queries, candidates, 4))
 
@@ -42,7 +44,8 @@ def test_the_result_equals_scoring_all_pairs(spark, spread, block_components):
     [([], [(1, [1])], []), ([(1, [1])], [], []), ([(1, [2])], [(1, [2]), (2, [-3])], [(1, 1, 2, -6)])],
 )
 def test_a_query_gets_as_many_neighbours_as_there_are(spark, queries, candidates, expected):
-    assert as_tuples(search.top_k_search(*(spark.createDataFrame(rows, SCHEMA) for rows in (queries, candidates)), 5)) == expected
+    tables = [spark.createDataFrame(rows, SCHEMA).coalesce(1) for rows in (queries, candidates)]
+    assert as_tuples(search.top_k_search(*tables, k=5)) == expected
 
 
 def test_quantizing_rounds_down_and_voids_unusable_vectors(spark):

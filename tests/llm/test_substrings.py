@@ -49,7 +49,8 @@ def test_groups_that_overflow_are_split_without_changing_the_result(unfriendly_s
 
 
 def test_what_is_kept_has_its_white_space_and_other_columns(spark):
-    docs = documents(spark, [(1, "a b c"), (2, "é\t\ta\nb  c\ny a b c")]).withColumns({"n_words": F.lit("old"), "row": F.lit(7)})
+    clashing = {"n_words": F.lit("old"), "row": F.lit(7)}
+    docs = documents(spark, [(1, "a b c"), (2, "é\t\ta\nb  c\ny a b c")]).withColumns(clashing)
     [row] = as_dicts(remove_repeats(docs, window=3).where("doc_id = 2").drop("doc_id", "text"))
     spans = [{"start": 1, "end": 4}, {"start": 5, "end": 8}]
     assert row == {"n_words": 8, "row": 7, "n_removed": 6, "removed_spans": spans, "kept_text": "é\t\ty "}

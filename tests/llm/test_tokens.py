@@ -24,7 +24,8 @@ FRAGMENTS = [
     *map(chr, [0x0301, 0x0323, 0x1100, 0x1161, 0x180E, 0x2028, 0x212B, 0x3000]),
     *["'ll", "'re", "'S", "  ", "the", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
-texts = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=30).map("".join), max_size=6)
+fragments = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+texts = st.lists(st.lists(fragments, max_size=30).map("".join), max_size=6)
 ODD_TEXTS = [None, "", " ", "It's 中文 <|endoftext|>\n\n x", "word " * 50_000]
 
 
@@ -51,7 +52,8 @@ def test_encoding_and_decoding_equal_the_librarys(name, batch):
 @settings(max_examples=200, deadline=None)
 @given(batch=texts)
 def test_the_transducer_is_exact_wherever_chunks_are_cut(batch):
-    machine, expected = built(Transducer, BYTE_TOKENIZER, chunk_bytes=3), [library_ids(BYTE_TOKENIZER, t) for t in batch]
+    machine = built(Transducer, BYTE_TOKENIZER, chunk_bytes=3)
+    expected = [library_ids(BYTE_TOKENIZER, text) for text in batch]
     assert machine.count(pa.array(batch, pa.string())).tolist() == list(map(len, expected))
     assert as_lists(*machine.encode(pa.array(batch, pa.string()))) == expected
 
@@ -59,7 +61,8 @@ def test_the_transducer_is_exact_wherever_chunks_are_cut(batch):
 def test_enormous_words_are_exact_even_when_the_machine_keeps_forgetting():
     rng = random.Random(0)
     batch = ["x" + "a" * 1_200_001, "=" * 50_003, "abc" * 30_000, "".join(rng.choices("etaoinshr中文", k=60_000))]
-    expected, machine = [library_ids(BYTE_TOKENIZER, text) for text in batch], built(Transducer, BYTE_TOKENIZER, max_states=1)
+    machine = built(Transducer, BYTE_TOKENIZER, max_states=1)
+    expected = [library_ids(BYTE_TOKENIZER, text) for text in batch]
     assert machine.count(pa.array(batch)).tolist() == list(map(len, expected))
     assert as_lists(*machine.encode(pa.array(batch))) == expected
     assert as_lists(*built(BacktrackingEncoder, BYTE_TOKENIZER).encode(pa.array(batch))) == expected
@@ -86,7 +89,8 @@ def test_odd_rows_survive_a_round_trip_and_are_counted(spark):
     docs = documents(spark, [(None, text) for text in ODD_TEXTS * 2]).withColumn("n_tokens", F.lit("clash"))
     file, texts = tokenizer_path(BYTE_TOKENIZER), sorted(text or "" for text in ODD_TEXTS * 2)
     counts = [len(library_ids(BYTE_TOKENIZER, text)) for text in texts]
-    assert as_tuples(decode_ids(encode_texts(docs, file), file).select("decoded", "n_tokens")) == list(zip(texts, counts))
+    decoded = decode_ids(encode_texts(docs, file), file)
+    assert as_tuples(decoded.select("decoded", "n_tokens")) == list(zip(texts, counts))
     sizes = sorted(zip((len(text.encode()) for text in texts), counts))
     assert as_tuples(count_tokens(docs, file).select("n_bytes", "n_tokens")) == sizes
 
