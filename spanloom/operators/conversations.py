@@ -3,7 +3,7 @@
 Turns are rendered row by row, sorted and joined in *segments* of 1,024 turn numbers, and the segments are then
 joined per conversation. A very long conversation is thus sorted by many tasks, and the last step gathers no more
 than the text of its one result value. For conversations beyond Spark's 2 GB limit on a value, use the segments.
-Rows that share a turn number always share a segment.
+Equal rows are counted first, so a turn that is repeated very often travels as one row.
 """
 
 from __future__ import annotations
@@ -34,10 +34,11 @@ def _generation_prompt(wanted: bool) -> Column:
 def conversation_segments(turns: DataFrame, id_col: str = "conv_id", order_col: str = "turn") -> DataFrame:
     """The rendered ``text`` and ``first_role`` of each ``segment``. Turns that tie go by role, then content."""
     role = F.col("role")
-    spoken = F.when(role.isin(*_SPEAKERS), F.struct(order_col, "role", "content"))
+    counted = turns.groupBy(id_col, order_col, "role", "content").agg(F.count("*").cast("int").alias("times"))
+    spoken = F.when(role.isin(*_SPEAKERS), F.struct(order_col, "role", "content", "times"))
     in_order = F.sort_array(F.collect_list(spoken))
-    rendered = F.transform(in_order, lambda turn: _plain_turn(turn["role"], turn["content"]))
-    return turns.groupBy(id_col, _segment(order_col)).agg(
+    rendered = F.transform(in_order, lambda turn: F.repeat(_plain_turn(turn["role"], turn["content"]), turn["times"]))
+    return counted.groupBy(id_col, _segment(order_col)).agg(
         F.min(F.struct(order_col, "role"))["role"].alias("first_role"), F.array_join(rendered, "").alias("text")
     )
 

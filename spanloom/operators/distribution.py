@@ -23,9 +23,8 @@ def spread(scan: DataFrame) -> DataFrame:
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the table's measured size, not its estimated one, is within ``spark.spanloom.maxBroadcastBytes``."""
     limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    if df.count() * _MIN_ROW_BYTES > limit:
-        return False
-    return (df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+    row_bytes = F.greatest(F.octet_length(F.to_json(F.struct("*"))), F.lit(_MIN_ROW_BYTES))
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def join_large(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -58,15 +58,30 @@ def with_preceding(
 
     This equals a window from the group's first row to the previous row, but is shared among tasks. Rows are bucketed
     by the high bits of an integer key, each bucket is a window of its own, and what precedes a bucket comes from the
-    buckets' subtotals. The rows are shuffled once, but ``df`` is read several times.
+    buckets' subtotals. The rows are shuffled once, but ``df`` is read twice.
 
     A ``dense`` key counts something, as a step does, and leaves few subtotals. Otherwise they are counted, and if
     they are many, they go through this same step. An order without an integer key is given a dense one first.
     """
-    rows = df.withColumns({name: spec.value for name, spec in running.items()})
-    if all(isinstance(col, str) for col in order_by) and isinstance(df.schema[order_by[-1]].dataType, IntegralType):
-        return _accumulate_in_buckets(rows, order_by, running, group_by, dense)
-    return _accumulate_renumbered(rows, order_by, running, group_by)
+    rows, cell, key = _in_buckets(df, order_by, running, group_by, dense)
+    accumulated = _accumulate(rows, Window.partitionBy(cell).orderBy("_own", key), running)
+    return accumulated.where("_own").drop(cell[-1], "_own", "_order")
+
+
+def laid_end_to_end(
+    df: DataFrame, order_by: Sequence[ColumnOrName], length: Column, group_by: Sequence[str] = ()
+) -> tuple[DataFrame, list[str]]:
+    """Add each row's ``_start``, the total ``length`` before it, and the ``_from`` and ``_to`` of its whole bucket.
+
+    Also returns the columns that name a bucket. The rows are partitioned by them, so that grouping within a bucket
+    needs no further shuffle.
+    """
+    running = {"_start": total(length)}
+    rows, cell, key = _in_buckets(df, order_by, running, group_by, dense=False)
+    in_order = Window.partitionBy(cell).orderBy("_own", key)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bounded = rows.withColumns({"_from": F.first("_start").over(whole), "_to": F.sum("_start").over(whole)})
+    return _accumulate(bounded, in_order, running).where("_own"), cell
 
 
 def _accumulate(rows: DataFrame, window: WindowSpec, running: Mapping[str, Running]) -> DataFrame:
@@ -77,30 +92,35 @@ def _accumulate(rows: DataFrame, window: WindowSpec, running: Mapping[str, Runni
     )
 
 
-def _accumulate_in_buckets(
-    rows: DataFrame, order_by: Sequence[str], running: Mapping[str, Running], group_by: Sequence[str], dense: bool
-) -> DataFrame:
+def _in_buckets(
+    df: DataFrame,
+    order_by: Sequence[ColumnOrName],
+    running: Mapping[str, Running],
+    group_by: Sequence[str],
+    dense: bool,
+) -> tuple[DataFrame, list[str], str]:
+    """The rows with their own running values, the columns that name a bucket, and the key that orders one.
+
+    All that precedes a bucket enters it as one extra row, in which ``_own`` is false.
+    """
+    rows = df.withColumns({name: spec.value for name, spec in running.items()})
+    by_names = all(isinstance(col, str) for col in order_by)
+    if not (by_names and isinstance(df.schema[order_by[-1]].dataType, IntegralType)):
+        # These numbers depend on how Spark cut the sort, so they are fixed in a scratch table.
+        rows = materialize(rows.orderBy(*order_by, *group_by).withColumn("_order", F.monotonically_increasing_id()))
+        order_by, dense = ["_order"], True
     *sections, key = order_by
     bucket = f"_bucket_of_{key}"
     cell = [*group_by, *sections, bucket]
     rows = rows.withColumn(bucket, F.shiftright(F.col(key).cast("long"), _DENSE_BUCKET_BITS if dense else _BUCKET_BITS))
     subtotals = rows.groupBy(cell).agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
-    if dense or subtotals.count() <= _FEW_BUCKETS:
+    if dense or (subtotals := materialize(subtotals)).count() <= _FEW_BUCKETS:
         carried = _accumulate(subtotals, Window.partitionBy(*group_by).orderBy(*sections, bucket), running)
     else:
-        carried = _accumulate_renumbered(subtotals, [*sections, bucket], running, group_by)
-    # All that precedes a bucket enters its window as one extra row, sorted to the front.
+        merged = {name: Running(F.col(name), spec.aggregate, spec.initial) for name, spec in running.items()}
+        carried = with_preceding(subtotals, [F.col(name) for name in (*sections, bucket)], merged, group_by)
     carried = carried.withColumn("_own", F.lit(False))
-    both = rows.withColumn("_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
-    return _accumulate(both, Window.partitionBy(cell).orderBy("_own", key), running).where("_own").drop(bucket, "_own")
-
-
-def _accumulate_renumbered(
-    rows: DataFrame, order_by: Sequence[ColumnOrName], running: Mapping[str, Running], group_by: Sequence[str]
-) -> DataFrame:
-    """Sort and number the rows. The numbers depend on how Spark cut the sort, so they are fixed in a scratch table."""
-    numbered = materialize(rows.orderBy(*order_by, *group_by).withColumn("_order", F.monotonically_increasing_id()))
-    return _accumulate_in_buckets(numbered, ["_order"], running, group_by, dense=True).drop("_order")
+    return rows.withColumn("_own", F.lit(True)).unionByName(carried, allowMissingColumns=True), cell, key
 
 
 def with_place(df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "place") -> DataFrame:

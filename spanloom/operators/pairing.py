@@ -7,8 +7,9 @@ takes several times as long as this one function over Arrow batches.
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,22 +32,52 @@ def _equal_pairs(gold: np.ndarray, pred: np.ndarray, keys: np.ndarray) -> Pairs:
     return gold[place[found]], pred[found]
 
 
+def _contained(parts: Collection[str], wholes: Collection[str]) -> Iterator[tuple[str, str]]:
+    """Every part and whole that contains it. A whole's substrings are looked up, unless they outnumber the parts."""
+    lengths = set(map(len, parts))
+    for whole in wholes:
+        if len(parts) <= len(whole) * len(lengths):
+            inside = [part for part in parts if part in whole]
+        else:
+            substrings = {whole[start : start + n] for n in lengths for start in range(len(whole) - n + 1)}
+            inside = [part for part in substrings if part in parts]
+        for part in inside:
+            yield part, whole
+
+
+def _overlaps_in_group(gold: list[tuple[int, str]], pred: list[tuple[int, str]]) -> Iterator[tuple[int, int]]:
+    """Each distinct predicted text has a heap of the gold texts that overlap it, by their first free entity."""
+    free, offers = defaultdict(list), {text: [] for _, text in pred}
+    for index, text in reversed(gold):
+        free[text].append(index)
+    for other, text in _contained(free, offers):
+        heapq.heappush(offers[text], (free[other][-1], other))
+    for text, other in _contained(offers, free):
+        heapq.heappush(offers[text], (free[other][-1], other))
+    for index, text in pred:
+        while heap := offers[text]:
+            first, other = heap[0]
+            if not free[other]:
+                heapq.heappop(heap)
+            elif free[other][-1] != first:
+                heapq.heapreplace(heap, (free[other][-1], other))
+            else:
+                yield free[other].pop(), index
+                break
+
+
 def _overlapping_pairs(gold: np.ndarray, pred: np.ndarray, groups: np.ndarray, texts: pa.Array) -> Pairs:
     """Each prediction in turn takes its group's first free gold entity where one non-empty text contains the other."""
 
-    def entries(side: np.ndarray):
-        return zip(side.tolist(), groups[side].tolist(), texts.take(side).to_numpy(zero_copy_only=False))
-
-    free, pairs = defaultdict(dict), []
-    for index, group, text in entries(gold):
-        if text:
-            free[group][index] = text
-    for index, group, text in entries(pred):
-        for candidate, other in free[group].items():
-            if text and (text in other or other in text):
-                pairs.append((candidate, index))
-                del free[group][candidate]
-                break
+    def by_group(side: np.ndarray, other_side: np.ndarray) -> dict[int, list[tuple[int, str]]]:
+        side, entries = side[np.isin(groups[side], groups[other_side])], defaultdict(list)
+        for index, group, text in zip(side.tolist(), groups[side].tolist(), texts.take(side).to_pylist()):
+            if text:
+                entries[group].append((index, text))
+        return entries
+
+    offered, asking = by_group(gold, pred), by_group(pred, gold)
+    pairs = [pair for group, entries in asking.items() for pair in _overlaps_in_group(offered[group], entries)]
     return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
 
 
@@ -56,7 +87,9 @@ def _subdivided(groups: np.ndarray, strings: pa.Array) -> np.ndarray:
     return pa.array(combined).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def pair_batch(gold: pa.ListArray, pred: pa.ListArray, across_types: bool = False) -> pa.StructArray:
+def pair_batch(
+    gold: pa.ListArray, pred: pa.ListArray, across_types: bool = False, exact_only: bool = False
+) -> pa.StructArray:
     """``pairing`` for a batch of samples."""
     entities = [side.flatten() for side in (gold, pred)]
     sizes = [side.value_lengths().to_numpy() for side in (gold, pred)]
@@ -78,18 +111,19 @@ def pair_batch(gold: pa.ListArray, pred: pa.ListArray, across_types: bool = Fals
 
     sample_and_type = _subdivided(sample, types)
     exact = pair_free_entities(_equal_pairs, _subdivided(sample_and_type, texts))
-    partial = pair_free_entities(_overlapping_pairs, sample_and_type, texts)
+    partial = np.zeros_like(exact) if exact_only else pair_free_entities(_overlapping_pairs, sample_and_type, texts)
     if across_types:
         pair_free_entities(_equal_pairs, _subdivided(sample, texts))
     partners = [pa.ListArray.from_arrays(at, partner[side]) for at, side in zip(offsets, (is_gold, ~is_gold))]
     return pa.StructArray.from_arrays([exact, partial, *partners], ["exact", "partial", "of_gold", "of_pred"])
 
 
-def pairing(gold: ColumnOrName, pred: ColumnOrName, across_types: bool = False) -> Column:
+def pairing(gold: ColumnOrName, pred: ColumnOrName, across_types: bool = False, exact_only: bool = False) -> Column:
     """Pair two ``array<struct<type, entity>>`` that hold no nulls.
 
     Exact pairs agree in type and text, earliest first. Of the rest, partial pairs agree in type and one text
-    contains the other. With ``across_types``, entities that are still free then pair by their text alone.
+    contains the other; ``exact_only`` skips these. With ``across_types``, entities that are still free then pair by
+    their text alone.
 
     The result has the counts ``exact`` and ``partial``, and in ``of_gold`` and ``of_pred`` the position of each
     entity's partner on the other side, or -1.
@@ -97,6 +131,6 @@ def pairing(gold: ColumnOrName, pred: ColumnOrName, across_types: bool = False)
 
     @F.arrow_udf("struct<exact: bigint, partial: bigint, of_gold: array<int>, of_pred: array<int>>")
     def pair_entities(gold_lists: pa.Array, pred_lists: pa.Array) -> pa.Array:
-        return pair_batch(gold_lists, pred_lists, across_types)
+        return pair_batch(gold_lists, pred_lists, across_types, exact_only)
 
     return pair_entities(gold, pred)

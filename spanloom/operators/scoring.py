@@ -22,7 +22,8 @@ from spanloom.operators.entities import parse_entities
 from spanloom.operators.pairing import UNPAIRED, pairing
 
 EXACT, PARTIAL, FALSE_POSITIVE, FALSE_NEGATIVE = "exact", "partial", "false_positive", "false_negative"
-MATCH_COUNTS = ("true_entities", "pred_entities", "exact_matches", "partial_matches")
+EXACT_COUNTS = ("true_entities", "pred_entities", "exact_matches")
+MATCH_COUNTS = (*EXACT_COUNTS, "partial_matches")
 ERROR_COUNTS = ("false_positives", "false_negatives")
 SCORE_COLUMNS = ("sample_id", "text_length", *MATCH_COUNTS, *ERROR_COUNTS, "precision_strict", "recall_strict")
 
@@ -31,38 +32,41 @@ def _usable(entities: str) -> Column:
     return F.filter(or_empty(entities), lambda entity: entity["type"].isNotNull() & entity["entity"].isNotNull())
 
 
-def with_matches(df: DataFrame, gold: str, pred: str) -> DataFrame:
+def with_matches(df: DataFrame, gold: str, pred: str, exact_only: bool = False) -> DataFrame:
     """Pair two columns of entity lists and add the ``pairing`` and its six counts.
 
     The lists stay as ``gold`` and ``pred``, less the entities that lack a type or a text. A null list is empty.
+    Strict scores need no partial pairs: ``exact_only`` skips them, and adds only the three ``EXACT_COUNTS``.
     """
     others = [name for name in df.columns if name not in (gold, pred)]
     lists = df.select(*others, _usable(gold).alias("gold"), _usable(pred).alias("pred"))
     n_gold, n_pred = (F.array_size(side).cast("long") for side in ("gold", "pred"))
     exact, partial = F.col("pairing.exact"), F.col("pairing.partial")
     counts = (n_gold, n_pred, exact, partial, n_pred - exact - partial, n_gold - exact - partial)
-    paired = lists.withColumn("pairing", pairing("gold", "pred"))
-    return paired.withColumns(dict(zip(MATCH_COUNTS + ERROR_COUNTS, counts)))
+    paired = lists.withColumn("pairing", pairing("gold", "pred", exact_only=exact_only))
+    return paired.withColumns(dict(zip(EXACT_COUNTS if exact_only else MATCH_COUNTS + ERROR_COUNTS, counts)))
 
 
-def match_entities(gold: DataFrame, pred: DataFrame, key: str | list[str] = "sample_id") -> DataFrame:
+def match_entities(
+    gold: DataFrame, pred: DataFrame, key: str | list[str] = "sample_id", exact_only: bool = False
+) -> DataFrame:
     """``with_matches`` for two tables that each have ``entities`` and one row per key.
 
     The gold table defines the samples: one without a prediction predicts nothing, and other predictions are ignored.
     """
     keys = [key] if isinstance(key, str) else key
     predicted = pred.select(*keys, F.col("entities").alias("_predicted"))
-    return with_matches(join_large(gold, predicted, keys, "left"), "entities", "_predicted")
+    return with_matches(join_large(gold, predicted, keys, "left"), "entities", "_predicted", exact_only)
 
 
-def match_models(samples: DataFrame, attempts: DataFrame) -> DataFrame:
+def match_models(samples: DataFrame, attempts: DataFrame, exact_only: bool = False) -> DataFrame:
     """``match_entities`` of every model's counting answer to every sample, whether it answered or not.
 
     Both sides of the join are unique in model and sample, and the passage is reduced to its length beforehand.
     """
     measured = samples.withColumn("text_length", F.length("text").cast("long")).drop("text")
     gold = with_each(measured, attempts.select("model"), "sample_id")
-    return match_entities(gold, parse_entities(latest_answers(attempts), "predicted"), ANSWER_KEY)
+    return match_entities(gold, parse_entities(latest_answers(attempts), "predicted"), ANSWER_KEY, exact_only)
 
 
 def entity_pairs(matches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.formats import BATCH_SIZE, BATCHES_PER_STEP, BLOCK_TOKENS, END_ID, EPOCHS, PAD_ID, POOL_SIZE, SPLITS
-from spanloom.operators.ordering import position, total, with_preceding
+from spanloom.operators.ordering import laid_end_to_end, position, with_preceding
 
 
 def _div(dividend: Column, divisor: int) -> Column:
@@ -21,20 +21,21 @@ def _div(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _stretches(df: DataFrame, order_by: Sequence[str], block: int, group_by: Sequence[str]) -> DataFrame:
-    """One row for each record and block that share positions, when every record is followed by an end id."""
+def _stretches(
+    df: DataFrame, order_by: Sequence[str], block: int, group_by: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """A row for each record, followed by an end id, and block that share positions; and the columns of its bucket."""
     start, length = F.col("_start"), F.col("n_tokens") + 1
-    placed = with_preceding(df, order_by, {"_start": total(length)}, group_by)
+    placed, bucket = laid_end_to_end(df, order_by, length, group_by)
     touched = placed.withColumn("block_id", F.explode(F.sequence(_div(start, block), _div(start + length - 1, block))))
     block_start = F.col("block_id") * block
     first, stop = F.greatest(start, block_start), F.least(start + length, block_start + block)
-    return touched.withColumns(
-        {
-            "block_offset": (first - block_start).cast("int"),
-            "record_offset": (first - start).cast("int"),
-            "n_tokens": (stop - first).cast("int"),
-        }
-    )
+    extent = {
+        "block_offset": (first - block_start).cast("int"),
+        "record_offset": (first - start).cast("int"),
+        "n_tokens": (stop - first).cast("int"),
+    }
+    return touched.withColumns(extent), bucket
 
 
 def pack_sequences(
@@ -48,16 +49,19 @@ def pack_sequences(
     """Join each group's records in order, each followed by ``eos_id``, and cut the stream every ``block`` ids.
 
     A record's place in the stream comes from a running total of the lengths. It is then sliced into the blocks
-    that it touches, so no single id becomes a row and a group never gathers more than one block.
+    that it touches, so no single id becomes a row and a group never gathers more than one block. The ids cross one
+    shuffle, into buckets of neighbouring records; only the pieces of blocks that straddle buckets cross a second.
     """
+    stretches, bucket = _stretches(df.select(*group_by, *order_by, "input_ids", "n_tokens"), order_by, block, group_by)
     ids = F.slice(F.array_append("input_ids", eos_id), F.col("record_offset") + 1, F.col("n_tokens"))
-    pieces = F.sort_array(F.collect_list(F.struct("block_offset", "ids")))
-    blocks = (
-        _stretches(df.select(*group_by, *order_by, "input_ids", "n_tokens"), order_by, block, group_by)
-        .select(*group_by, "block_id", "block_offset", "n_tokens", ids.alias("ids"))
-        .groupBy(*group_by, "block_id")
-        .agg(F.flatten(pieces["ids"]).alias("input_ids"), F.sum("n_tokens").alias("_filled"))
-    )
+    pieces = F.sort_array(F.collect_list(F.struct("block_offset", ids.alias("ids"))))
+
+    def joined(some: DataFrame, by: Sequence[str]) -> DataFrame:
+        contents = F.flatten(pieces["ids"]).alias("input_ids"), F.sum("n_tokens").alias("_filled")
+        return some.groupBy(*by, "block_id").agg(*contents).select(*group_by, "block_id", "input_ids", "_filled")
+
+    inner = (F.col("_from") <= F.col("block_id") * block) & ((F.col("block_id") + 1) * block <= F.col("_to"))
+    blocks = joined(stretches.where(inner), bucket).union(joined(stretches.where(~inner), group_by))
     return (blocks.where(F.col("_filled") == block) if drop_last else blocks).drop("_filled")
 
 
@@ -67,9 +71,9 @@ def block_manifest(
     """Which stretch of which record lies where in each split's full blocks. Needs only ``n_tokens``, not the ids."""
     lengths = df.where(F.col("split").isin(*splits)).select("split", *order_by, "n_tokens")
     one_row_per_split = lengths.groupBy("split").agg(_div(F.sum(F.col("n_tokens") + 1), block).alias("n_blocks"))
+    stretches, _ = _stretches(lengths, order_by, block, ["split"])
     return (
-        _stretches(lengths, order_by, block, ["split"])
-        .join(F.broadcast(one_row_per_split), "split")
+        stretches.join(F.broadcast(one_row_per_split), "split")
         .where(F.col("block_id") < F.col("n_blocks"))
         .select("split", "block_id", *order_by, "block_offset", "record_offset", "n_tokens")
     )

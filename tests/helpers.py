@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -89,3 +90,18 @@ def assert_same_rows(actual, expected):
 def plan_of(df):
     """The physical plan as text, with nothing abbreviated."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def rows_moved(spark):
+    """A dict that afterwards holds the rows that the block has ``read`` from files, ``shuffled`` and ``written``."""
+    context, moved = spark.sparkContext._jsc.sc(), {"read": 0, "shuffled": 0, "written": 0}
+    first_job = context.dagScheduler().numTotalJobs()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = filter(None, map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs())))
+    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        moved["read"] += stage.inputRecords()
+        moved["shuffled"] += stage.shuffleWriteRecords()
+        moved["written"] += stage.outputRecords()

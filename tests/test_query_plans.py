@@ -5,10 +5,11 @@ import re
 import pytest
 
 from spanloom.operators.runs import current_lines, run_states
+from spanloom.operators.sequences import pack_sequences
 from spanloom.plans.catalog import jobs
 from spanloom.sources.corpus import load
 from spanloom.sources.versioned import VersionedTable
-from tests.helpers import plan_of
+from tests.helpers import plan_of, rows_moved
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,7 @@ def test_row_by_row_jobs_use_neither_a_shuffle_nor_python(plan, job):
         ("approx_distinct_entities", 1),
         ("approx_length_quantiles", 2),
         ("entity_catalog", 2),
-        ("render_conversations", 2),
+        ("render_conversations", 3),
         ("epoch_loss_curves", 2),
     ],
 )
@@ -66,6 +67,13 @@ def test_aggregates_scan_once_and_reduce_before_they_shuffle(plan, job, shuffles
     assert "partial_" in text and "Python" not in text
 
 
+def test_packing_shuffles_few_records_twice(spark):
+    records = spark.range(100_000).selectExpr("id", "array_repeat(1, 20) AS input_ids", "20 AS n_tokens")
+    with rows_moved(spark) as moved:
+        assert pack_sequences(records, ["id"], block=256).toArrow().num_rows == 100_000 * 21 // 256
+    assert 100_000 < moved["shuffled"] < 101_000
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 20, Partial", plan("top_entities_per_type"))
 

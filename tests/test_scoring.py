@@ -1,5 +1,7 @@
 """Pairing entities and turning the pairs into scores."""
 
+import time
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -12,14 +14,14 @@ from tests.brute_force import pair_up
 from tests.helpers import as_dicts, as_tuples
 
 ENTITIES = "entities array<struct<type: string, entity: string>>"
+ENTITY_LIST = pa.list_(pa.struct({"type": pa.string(), "entity": pa.string()}))
 entity_lists = st.lists(st.tuples(st.sampled_from("st"), st.text("ab", max_size=3)), max_size=9)
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.tuples(entity_lists, entity_lists), min_size=1, max_size=4))
 def test_pairing_a_batch_equals_a_plain_loop_over_each_sample(samples):
-    kind = pa.list_(pa.struct({"type": pa.string(), "entity": pa.string()}))
-    paired = pair_batch(*(pa.array(side, kind) for side in zip(*samples))).to_pylist()
+    paired = pair_batch(*(pa.array(side, ENTITY_LIST) for side in zip(*samples))).to_pylist()
     for (gold, pred), pairing in zip(samples, paired, strict=True):
         exact, partial = pair_up(gold, pred)
         assert (pairing["exact"], pairing["partial"]) == (len(exact), len(partial))
@@ -27,6 +29,15 @@ def test_pairing_a_batch_equals_a_plain_loop_over_each_sample(samples):
         assert pairing["of_pred"] == [{p: g for g, p in exact + partial}.get(p, -1) for p in range(len(pred))]
 
 
+@pytest.mark.parametrize(("predicted", "n_partial"), [("p%05d", 0), ("%05d", 20_000), ("g%.0s", 20_000)])
+def test_a_sample_with_twenty_thousand_unmatched_entities_pairs_quickly(predicted, n_partial):
+    gold, pred = (pa.array([[("t", text % n) for n in range(20_000)]], ENTITY_LIST) for text in ("g%05d", predicted))
+    started = time.process_time()
+    assert pair_batch(gold, pred).field("partial").to_pylist() == [n_partial]
+    assert time.process_time() - started < 3
+    assert pair_batch(gold, pred, exact_only=True).field("partial").to_pylist() == [0]
+
+
 def test_no_entity_is_used_twice_and_the_gold_table_defines_the_samples(spark):
     x, y, xy = ("t", "x"), ("t", "y"), ("t", "xy")
     gold = spark.createDataFrame([(1, [x, x]), (2, [xy]), (3, [x]), (4, [x]), (5, None)], f"sample_id long, {ENTITIES}")
