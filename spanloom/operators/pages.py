@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.functions.basics import fill, formatted, printed
+from spanloom.functions.basics import ColumnOrName, as_column, fill, formatted, printed
 from spanloom.functions.html import entity_mark, escape, highlight
 from spanloom.operators.answers import ANSWER_KEY
 from spanloom.operators.distribution import join_large, join_lookup
@@ -44,13 +44,14 @@ _ANSWER = (
 _LISTED_ENTITY = "<li><small>${type}</small> ${mark}</li>"
 
 
-def _pixel(value: str, low: str, high: str, size: int) -> Column:
+def pixel(value: ColumnOrName, low: str, high: str, size: int) -> Column:
     """Where a value lies on an axis of ``size`` pixels; in the middle if the axis has no extent."""
-    share = F.try_divide(F.col(value).cast("double") - F.col(low), F.col(high).cast("double") - F.col(low))
+    share = F.try_divide(as_column(value).cast("double") - F.col(low), F.col(high).cast("double") - F.col(low))
     return F.coalesce(F.round(share * size).try_cast("int"), F.lit(size // 2))
 
 
-def _joined(order: str, text: Column, separator: str = "") -> Column:
+def joined(order: str, text: Column, separator: str = "") -> Column:
+    """An aggregate: a group's texts in order, as one."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], separator)
 
 
@@ -68,19 +69,19 @@ def loss_charts(points: DataFrame) -> DataFrame:
             F.max("loss").alias("high"),
         )
     )
-    y = CHART_HEIGHT - _pixel("loss", "low", "high", CHART_HEIGHT)
+    y = CHART_HEIGHT - pixel("loss", "low", "high", CHART_HEIGHT)
     columns = (
         join_lookup(points, axes, "run_id", salt_by="step")
-        .groupBy("run_id", "curve", _pixel("step", "first", "last", CHART_WIDTH).alias("x"))
+        .groupBy("run_id", "curve", pixel("step", "first", "last", CHART_WIDTH).alias("x"))
         .agg(F.min(y).alias("top"), F.max(y).alias("bottom"), F.min(F.struct("loss", "step")).alias("lowest"))
     )
-    line = _joined("x", F.format_string("%d,%d %d,%d", "x", "top", "x", "bottom"), " ")
-    dots = _joined("x", F.format_string(_DOT, "x", "bottom", "lowest.step", "lowest.loss"))
+    line = joined("x", F.format_string("%d,%d %d,%d", "x", "top", "x", "bottom"), " ")
+    dots = joined("x", F.format_string(_DOT, "x", "bottom", "lowest.step", "lowest.loss"))
     curves = (
         columns.groupBy("run_id", "curve")
         .agg(fill(_CURVE, curve="curve", line=line, dots=dots).alias("svg"))
         .groupBy("run_id")
-        .agg(_joined("curve", F.col("svg")).alias("curves"))
+        .agg(joined("curve", F.col("svg")).alias("curves"))
     )
     labels = {end: F.format_string("%d", end) for end in ("first", "last")}
     labels |= {end: F.format_string("%.4g", end) for end in ("low", "high")}

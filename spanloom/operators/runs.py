@@ -18,6 +18,9 @@ from spanloom.operators.ordering import highest, lowest, position, with_precedin
 
 MAX_EPOCH = 1_000_000
 
+TRAIN_CURVE, EVAL_CURVE, LOWEST = "train_curve", "eval_curve", "lowest"
+TRAIN_BAR, EVAL_BAR = "train_bar", "eval_bar"
+
 _STRETCH_BITS = 16
 
 
@@ -90,6 +93,28 @@ def eval_checkpoints(lines: DataFrame) -> DataFrame:
     return numbered.select("run_id", F.col("idx").cast("int"), "step", "epoch", "train_loss", "eval_loss")
 
 
+def chart_marks(lines: DataFrame) -> DataFrame:
+    """All that a run's charts show, a row for each mark: its ``series``, ``step``, ``x``, ``loss`` and ``epoch``.
+
+    The two curves and the ``lowest`` training point stand at their epoch, and need one. The two bars of a checkpoint
+    stand at its number.
+    """
+    lines = lines.withColumn("epoch", finite("epoch"))
+    timed = lines.where(F.col("epoch").isNotNull())
+
+    def marks(rows: DataFrame, x: str, losses: dict[str, str]) -> DataFrame:
+        place = ["run_id", "step", F.col(x).cast("double").alias("x"), "epoch"]
+        by_series = [F.col(loss).alias(series) for series, loss in losses.items()]
+        long_form = rows.unpivot(place, by_series, "series", "loss")
+        return long_form.where(F.col("loss").isNotNull()).select("run_id", "series", "step", "x", "loss", "epoch")
+
+    return (
+        marks(timed, "epoch", {TRAIN_CURVE: "train_loss", EVAL_CURVE: "eval_loss"})
+        .union(marks(min_loss_point(timed), "epoch", {LOWEST: "train_loss"}))
+        .union(marks(eval_checkpoints(lines), "idx", {TRAIN_BAR: "train_loss", EVAL_BAR: "eval_loss"}))
+    )
+
+
 def best_checkpoint(lines: DataFrame, runs: DataFrame | None = None, save_every: int = SAVE_STEPS) -> DataFrame:
     """Each evaluated run's step with the lowest validation loss, overall and among the steps that were saved.
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanloom.operators import pages, runs
+from spanloom.operators import charts, pages, runs
 from spanloom.sources import storage
 from spanloom.sources.corpus import load
 from spanloom.sources.files import export_html, save_table
@@ -45,6 +45,23 @@ def training_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return sections
 
 
+def training_charts(spark: SparkSession, data_dir: str, out_dir: str | None = None, per_page: int = 600) -> DataFrame:
+    """Draw every run's training loss with its lowest point, its validation loss, and the two at each checkpoint.
+
+    The pictures are saved as SVG in the table ``pictures``, and for a browser as HTML files in ``pages``.
+
+    Returns what they show, which is saved as ``marks``: a row per ``run_id``, ``series`` and ``step`` with its ``loss``
+    and its ``x``, the epoch on a curve and the checkpoint's number for a bar.
+    """
+    out_dir = output_folder(spark, out_dir, "training_charts")
+    with computed_once(_lines(spark, data_dir)) as lines:
+        marks = save_table(runs.chart_marks(lines), out_dir, "marks")
+    pictures = save_table(charts.draw_charts(marks), out_dir, "pictures").withColumnRenamed("svg", "html")
+    in_order = pictures.orderBy("run_id", "chart", "part")
+    export_html(in_order, storage.join(out_dir, "pages"), pages.PAGE_HEAD, per_page)
+    return marks.drop("epoch")
+
+
 def eval_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every run's evaluations in order, with the validation loss beside the training loss.
 

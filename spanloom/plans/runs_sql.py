@@ -22,6 +22,18 @@ SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY step) - 1)::INT
 FROM {_EVALUATIONS}
 """
 
+TRAINING_CHARTS = f"""
+WITH timed AS (SELECT * FROM {CURRENT_LINES} WHERE isfinite(epoch)),
+checkpoints AS ({EVAL_CHECKPOINTS}),
+trained AS (SELECT run_id, step, epoch, train_loss FROM timed WHERE train_loss IS NOT NULL)
+SELECT run_id, 'train_curve' AS series, step, epoch AS x, train_loss AS loss FROM trained
+UNION ALL SELECT run_id, 'eval_curve', step, epoch, eval_loss FROM timed WHERE eval_loss IS NOT NULL
+UNION ALL SELECT run_id, 'eval_bar', step, idx, eval_loss FROM checkpoints
+UNION ALL SELECT run_id, 'train_bar', step, idx, train_loss FROM checkpoints WHERE train_loss IS NOT NULL
+UNION ALL SELECT run_id, 'lowest', step, epoch, train_loss FROM trained
+          QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY train_loss, step) = 1
+"""
+
 BEST_CHECKPOINT = f"""
 SELECT run_id, first(step ORDER BY eval_loss, step) AS best_step, min(eval_loss) AS best_eval_loss,
        first(step ORDER BY eval_loss, step) FILTER (saved) AS saved_step,

@@ -3,12 +3,14 @@
 from datetime import datetime
 from xml.etree import ElementTree
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from spanloom.functions.html import highlight
 from spanloom.functions.markup import mentions
 from spanloom.operators.pages import CHART_WIDTH, PAGE_HEAD, loss_charts
 from spanloom.plans.evaluation import recognition_pages
+from spanloom.plans.runs import training_charts
 from tests.helpers import evaluate, write_tables
 
 
@@ -31,6 +33,24 @@ def test_a_long_run_gets_a_bounded_chart_that_keeps_its_spike(spark):
     assert [point for point in line if point.endswith(",0")] == [f"{round(CHART_WIDTH * 123_457 / 199_999)},0"]
 
 
+def test_a_runs_three_charts_mark_its_lowest_loss_and_label_every_checkpoint(spark, tmp_path):
+    line = {"run_id": 7, "eval_loss": 2.0, "logged_at": datetime(2026, 1, 1)}
+    log = [{**line, "step": n, "epoch": n / 4 if n else None, "train_loss": 1 + abs(n - 9) / 3} for n in range(20)]
+    training_charts(spark, write_tables(tmp_path, {"loss_logs": log}), tmp_path / "out")
+    saved = pq.read_table(tmp_path / "out/pictures").to_pylist()
+    pictures = {(row["chart"], row["part"]): ElementTree.fromstring(row["svg"]) for row in saved}
+
+    def texts(tag, *keys):
+        return [element.text for key in keys for element in pictures[key].findall(f".//{{*}}{tag}")]
+
+    bars = [("checkpoints", 0), ("checkpoints", 1)]
+    assert pictures.keys() == {("training", 0), ("validation", 0), *bars}
+    assert "lowest: 1.0000" in texts("text", ("training", 0))
+    assert len(texts("title", ("validation", 0))) == 19 and len(texts("title", *bars)) == 40
+    assert {f"{n / 4:.2f}" for n in range(1, 20)} < set(texts("text", *bars))
+    assert sum(page.read_text().count("<svg") for page in (tmp_path / "out/pages").glob("*.htm")) == 4
+
+
 def test_pages_are_files_for_a_browser_in_which_no_text_becomes_markup(spark, tmp_path):
     hostile = "<script>alert(\"1\")</script>\t'\\\r\n"
     attempt = {"model": hostile, "predicted": "{{' onclick='x:<script>}}", "predicted_at": datetime(2026, 1, 1)}
