@@ -8,7 +8,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from spanloom.models.tokenizers import JsonTokenizer
 from spanloom.plans.catalog import Job, jobs
@@ -28,16 +28,17 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spanloom", description="Spark jobs for entity-recognition training data.")
+def _parser(catalog: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="spanloom", description="Spark jobs for a language model's training data.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
     describe = commands.add_parser("describe", help="explain one job, its result and its parameters")
     run = commands.add_parser("run", help="run one job")
     for command in (describe, run):
-        command.add_argument("job", choices=jobs(), metavar="JOB", help="a name from 'spanloom list'")
+        command.add_argument("job", choices=catalog, metavar="JOB", help="a name from the list command")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--out", help="the folder for the job's tables; a job that has none saves its result there")
+    run.add_argument("--scratch", help="a folder that all executors share, unless spark.checkpoint.dir names one")
     run.add_argument("--tokenizer", metavar="FILE", help="a tokenizer.json to use instead of the vocabulary table")
     run.add_argument("--end-token", default="<|im_end|>", help="the token of that file that ends a sequence")
     run.add_argument("--model", metavar="MODULE:FUNCTION", help="loads the predictor for the inference jobs")
@@ -56,9 +57,8 @@ def _defaults(job: Job) -> dict[str, object]:
     return {parameter.name: parameter.default for parameter in list(inspect.signature(job).parameters.values())[2:]}
 
 
-def _run(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
-    job, options = jobs()[args.job], dict(args.set)
-    accepted = _defaults(job)
+def _run(parser: argparse.ArgumentParser, args: argparse.Namespace, job: Job) -> None:
+    options, accepted = dict(args.set), _defaults(job)
     loaded = {"tokenizer": args.tokenizer, "make_predictor": args.model}
     unknown = [name for name in [*options, *filter(loaded.get, loaded)] if name not in accepted]
     if unknown:
@@ -69,7 +69,7 @@ def _run(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spanloom").setLevel(logging.INFO)
-    spark = build_session(args.master)
+    spark = build_session(args.master, {"spark.checkpoint.dir": args.scratch} if args.scratch else None)
     if args.tokenizer:
         options["tokenizer"] = JsonTokenizer(storage.read_text(spark, args.tokenizer), args.end_token)
     if args.model:
@@ -83,18 +83,19 @@ def _run(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
         result.show(args.show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, catalog: Mapping[str, Job] | None = None) -> None:
+    catalog = catalog or jobs()
+    parser = _parser(catalog)
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in jobs().items():
+        for name, job in catalog.items():
             print(f"{name:28} {_help_text(job).splitlines()[0]}")
     elif args.command == "describe":
-        print(_help_text(jobs()[args.job]), end="\n\n")
-        for name, default in _defaults(jobs()[args.job]).items():
+        print(_help_text(catalog[args.job]), end="\n\n")
+        for name, default in _defaults(catalog[args.job]).items():
             print(f"  {name} = {getattr(default, '__name__', default)}")
     else:
         try:
-            _run(parser, args)
+            _run(parser, args, catalog[args.job])
         except (FileNotFoundError, FileExistsError, SchemaError) as problem:
             parser.exit(1, f"spanloom: {problem}\n")

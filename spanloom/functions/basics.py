@@ -17,6 +17,11 @@ def as_column(col: ColumnOrName) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even one that has a dot in it."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def strip(col: ColumnOrName) -> Column:
     """Remove all Unicode white space from both ends; ``trim`` removes only spaces."""
     return F.btrim(col, F.lit(WHITE_SPACE))

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from spanloom.formats import END_ID
 
 
-def count_pairs(sequences: DataFrame, by: Sequence[str], end_id: int | None = None) -> DataFrame:
+def count_pairs(sequences: DataFrame, by: Sequence[str], end_id: int) -> DataFrame:
     """Per group, how often (``n``) each ``target`` id follows each ``context`` id within ``input_ids``.
 
-    ``n_first`` counts the pairs that open their sequence. With an ``end_id``, that follows every sequence.
+    ``n_first`` counts the pairs that open their sequence. ``end_id`` follows every sequence.
     """
-    following = F.get("input_ids", F.col("pos") + 1)
-    target = following if end_id is None else F.coalesce(following, F.lit(end_id))
+    target = F.coalesce(F.get("input_ids", F.col("pos") + 1), F.lit(end_id))
     return (
         sequences.select(*by, "input_ids", F.posexplode_outer("input_ids").alias("pos", "context"))
         .select(*by, "pos", "context", target.alias("target"))

@@ -1,6 +1,6 @@
 """Data-parallel gradient descent: weights are broadcast, tasks score their examples, and Spark sums the gradients.
 
-The weights have one row per character or token, so their size is bounded by an alphabet and not by the corpus.
+The weights have one row per character, so their size is bounded by an alphabet and not by the corpus.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from typing import NamedTuple
 
 import numpy as np
@@ -100,8 +99,8 @@ class Trainee(ABC):
         """The state before any training."""
 
     @abstractmethod
-    def run_epoch(self, state: State, epoch: int) -> Iterator[tuple[State, float | None]]:
-        """For each step of an epoch (the first is number 1), the state after it and the loss of its batch."""
+    def run_epoch(self, state: State) -> State:
+        """The state after one more epoch."""
 
     @abstractmethod
     def losses(self, state: State) -> dict[str, float | None]:
@@ -110,39 +109,21 @@ class Trainee(ABC):
 
 @dataclass(frozen=True)
 class History:
-    """One record per epoch, from the untrained epoch 0 on: when it ``started_at``, its ``steps`` and its ``losses``."""
+    """Each split's loss after every epoch, from the untrained epoch 0 on."""
 
-    epochs: list[dict]
+    epochs: list[dict[str, float | None]]
 
     @property
     def best_epoch(self) -> int:
         """The epoch with the lowest validation loss, or the last one if there is no such loss."""
-        losses = {number: epoch["losses"][VALIDATION] for number, epoch in enumerate(self.epochs)}
+        losses = {number: epoch[VALIDATION] for number, epoch in enumerate(self.epochs)}
         return min((number for number in losses if losses[number] is not None), key=losses.get, default=max(losses))
 
-    @property
-    def started_at(self) -> datetime:
-        return datetime.fromisoformat(self.epochs[0]["started_at"])
-
     def epoch_losses(self) -> pa.Table:
         """``epoch``, ``train_loss`` and ``eval_loss``, both measured on the whole split after the epoch."""
-        curves = [pa.array([epoch["losses"][split] for epoch in self.epochs], pa.float64()) for split in SPLITS]
+        curves = [pa.array([epoch[split] for epoch in self.epochs], pa.float64()) for split in SPLITS]
         return pa.table([pa.array(range(len(self.epochs)), pa.int32()), *curves], ["epoch", "train_loss", "eval_loss"])
 
-    def log_lines(self) -> Iterator[dict]:
-        """One line per step as a trainer logs it. The last step of an epoch carries the validation loss."""
-        step = 0
-        for number, epoch in enumerate(self.epochs):
-            for done, line in enumerate(epoch["steps"], 1):
-                step += 1
-                yield {
-                    "step": step,
-                    "epoch": number - 1 + done / len(epoch["steps"]),
-                    "train_loss": line["loss"],
-                    "eval_loss": epoch["losses"][VALIDATION] if done == len(epoch["steps"]) else None,
-                    "logged_at": datetime.fromisoformat(line["ended_at"]),
-                }
-
 
 def train(trainee: Trainee, stages: Stages, epochs: int) -> History:
     """Train up to ``epochs``, and keep the state after the best epoch as ``model``.
@@ -161,12 +142,9 @@ def train(trainee: Trainee, stages: Stages, epochs: int) -> History:
         state = {name: np.array(pc.list_flatten(saved[name])).reshape(matrix.shape) for name, matrix in state.items()}
 
     for epoch in range(len(done), epochs + 1):
-        started_at, steps = _now(), []
-        for stepped, loss in trainee.run_epoch(state, epoch) if epoch else ():
-            state = stepped
-            steps.append({"loss": loss, "ended_at": _now()})
-        done.append({"started_at": started_at, "steps": steps, "losses": trainee.losses(state)})
-        log.info("epoch %d: %s", epoch, done[-1]["losses"])
+        state = trainee.run_epoch(state) if epoch else state
+        done.append(trainee.losses(state))
+        log.info("epoch %d: %s", epoch, done[-1])
         table = spark.createDataFrame(_as_table(trainee, state)).coalesce(1)
         stages.write(checkpoints[epoch], table, note=json.dumps(done[-1]))
 
@@ -176,10 +154,6 @@ def train(trainee: Trainee, stages: Stages, epochs: int) -> History:
     return history
 
 
-def _now() -> str:
-    return datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
-
-
 def _as_table(trainee: Trainee, state: State) -> pa.Table:
     def as_rows(matrix: np.ndarray) -> pa.Array:
         return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from spanloom.formats import CHAT_PROMPT
 
-# Takes a batch of prompts and the limit on new tokens, and returns one reply per prompt, without the prompt.
-Predictor = Callable[[list[str], int], Sequence[str]]
+# Takes a batch of prompts and the limit on new tokens, if any, and returns one reply per prompt, without the prompt.
+Predictor = Callable[[list[str], int | None], Sequence[str]]
+
+
+def predictor_name(make_predictor: Callable[[], Predictor]) -> str:
+    """A name for the function that loads a model, which stays the same from run to run."""
+    if isinstance(make_predictor, partial):
+        return f"{predictor_name(make_predictor.func)}{make_predictor.args}{make_predictor.keywords}"
+    function = make_predictor if hasattr(make_predictor, "__qualname__") else type(make_predictor)
+    return f"{function.__module__}:{function.__qualname__}"
 
 
 def digit_tagger() -> Predictor:
@@ -16,7 +25,7 @@ def digit_tagger() -> Predictor:
     before, after = CHAT_PROMPT.split("${passage}")
     digits = re.compile("[0-9]+")
 
-    def predict(prompts: list[str], max_new_tokens: int) -> list[str]:
+    def predict(prompts: list[str], max_new_tokens: int | None) -> list[str]:
         return [digits.sub(r"{{time:\g<0>}}", prompt.removeprefix(before).removesuffix(after)) for prompt in prompts]
 
     return predict

@@ -1,7 +1,7 @@
 """A character-level entity tagger that is trained by counting.
 
 Every character is outside any entity, or begins, continues, ends or alone makes up an entity of some type. Its
-features are the characters and character pairs around it, hashed into a fixed number of slots. Training is one
+features are the characters and character pairs around it, hashed into a chosen number of slots. Training is one
 distributed count of feature and tag, so it doesn't depend on partitioning, and the model's size is bounded by the
 slots however large the corpus is. Tagging scores with naive Bayes and picks the best well-formed tag sequence.
 Since most features describe the surroundings, it also finds entities that it has never seen.
@@ -10,6 +10,7 @@ Since most features describe the surroundings, it also finds entities that it ha
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from spanloom.functions.markup import mentions
 from spanloom.models.text_arrays import SEPARATOR, SPANS, code_points, in_chunks, spans_per_text
 from spanloom.operators.workers import per_worker
 
-# 2^19 slots of 25 four-byte weights: the model that is broadcast never exceeds 53 MB.
+# A slot takes 100 bytes in the model that is broadcast, which makes 53 MB for 2^19 of them.
 SLOT_BITS = 19
 # Each feature joins the characters at these offsets from the one being tagged.
 WINDOWS = ((0,), (-1,), (1,), (-3, -2), (-2, -1), (-1, 0), (0, 1), (1, 2), (2, 3))
@@ -33,10 +34,12 @@ _BEGIN, _INSIDE, _END, _SINGLE = range(4)
 _OUTSIDE = 4 * len(ENTITY_TYPES)
 _TAGS = _OUTSIDE + 1
 _UNKNOWN = -1
+# A slot and a tag are counted as one 32-bit number.
+_MAX_SLOT_BITS = 26
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _feature_slots(points: np.ndarray) -> np.ndarray:
+def _feature_slots(points: np.ndarray, slot_bits: int) -> np.ndarray:
     """One slot per window and character. Digits count as alike, and no window sees into a neighbouring text."""
     shifted = {0: np.where((points >= ord("0")) & (points <= ord("9")), ord("0"), points).astype(np.uint64)}
     for offset in (1, 2, 3, -1, -2, -3):
@@ -47,7 +50,7 @@ def _feature_slots(points: np.ndarray) -> np.ndarray:
         mixed = np.uint64(index << 32)
         for offset in window:
             mixed = (mixed + shifted[offset]) * _MIXER
-        slots[index] = mixed >> np.uint64(64 - SLOT_BITS)
+        slots[index] = mixed >> np.uint64(64 - slot_bits)
     return slots
 
 
@@ -67,7 +70,7 @@ def _pieces(col: str) -> Column:
     return F.filter(alternating, lambda piece: piece["text"] != "")
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(slot_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text").to_pylist()
         for chunk in in_chunks(texts, 1 << 19):
@@ -81,34 +84,42 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             known = tags != _UNKNOWN
             tags = np.where(tags == _OUTSIDE, tags, tags + roles)
             points, _ = code_points(texts[chunk])
-            slots = _feature_slots(points)[:, np.flatnonzero(points != SEPARATOR)[known]]
+            slots = _feature_slots(points, slot_bits)[:, np.flatnonzero(points != SEPARATOR)[known]]
             cells, counts = np.unique(slots * _TAGS + tags[known], return_counts=True)
             yield pa.record_batch([cells // _TAGS, cells % _TAGS, counts], ["slot", "tag", "n"])
 
 
-def train_tagger(labelled: DataFrame, col: str = "output") -> DataFrame:
-    """The model as a table: each feature ``slot`` that occurs, with its ``counts`` per tag.
+def train_tagger(labelled: DataFrame, col: str = "output", slot_bits: int = SLOT_BITS) -> DataFrame:
+    """The model as a table: each of the ``2 ** slot_bits`` slots that is taken, with its ``counts`` per tag.
 
-    Rows without any mark are left out, since their entities are unlabelled and not absent.
+    Features that share a slot are counted as one, so raise ``slot_bits`` as ``slot_occupancy`` nears 1. Rows without
+    any mark are left out, since their entities are unlabelled and not absent.
     """
+    if not 1 <= slot_bits <= _MAX_SLOT_BITS:
+        raise ValueError(f"slot_bits must lie between 1 and {_MAX_SLOT_BITS}")
     per_tag = [F.sum(F.when(F.col("tag") == tag, F.col("n")).otherwise(0)) for tag in range(_TAGS)]
     return (
         labelled.where(F.col(col).rlike(MARK_PATTERN))
         .select(_pieces(col).alias("pieces"))
         .withColumn("text", F.array_join("pieces.text", ""))
-        .mapInArrow(_count_features, "slot int, tag int, n long")
+        .mapInArrow(partial(_count_features, slot_bits), "slot int, tag int, n long")
         .groupBy("slot")
-        .agg(F.array(*per_tag).alias("counts"))
+        .agg(F.array(*per_tag).alias("counts"), F.lit(slot_bits).alias("slot_bits"))
     )
 
 
-def _log_odds(model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def slot_occupancy(model: DataFrame) -> float:
+    """The share of a model's slots that are taken."""
+    return model.agg(F.zeroifnull(F.sum(F.pow(0.5, "slot_bits")))).first()[0]
+
+
+def _log_odds(model: pa.Table, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Each slot's evidence for each tag, smoothed by one pseudo-count and 0 if unseen, and the tags' log priors."""
     counts = model["counts"].combine_chunks().flatten().to_numpy().reshape(-1, _TAGS)
     totals = counts.sum(axis=0, dtype=np.float64) + 1
     totals[_OUTSIDE] += 1
     prior = totals / totals.sum()
-    weights = np.zeros((1 << SLOT_BITS, _TAGS), np.float32)
+    weights = np.zeros((1 << slot_bits, _TAGS), np.float32)
     weights[model["slot"].to_numpy()] = np.log((counts / prior + 1) / (counts.sum(axis=1, keepdims=True) + 1))
     return weights, np.log(prior)
 
@@ -142,13 +153,15 @@ def _best_tags(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def load_tagger(model: DataFrame) -> Callable[[ColumnOrName], Column]:
     """A function from a text to the entities found in it, as non-overlapping ``array<struct<start, type, entity>>``."""
-    counts = model.select("slot", F.col("counts").cast("array<float>")).toArrow()
-    loaded = per_worker(model.sparkSession, lambda: _log_odds(counts))
+    table = model.select("slot", F.col("counts").cast("array<float>"), "slot_bits").toArrow()
+    slot_bits, counts = pc.max(table["slot_bits"]).as_py() or 1, table.drop_columns("slot_bits")
+    loaded = per_worker(model.sparkSession, lambda: _log_odds(counts, slot_bits))
 
     def tag(texts: list[str]) -> pa.ListArray:
         weights, log_prior = loaded()
         points, offsets = code_points(texts)
-        tags = _best_tags(sum(weights.take(slots, axis=0) for slots in _feature_slots(points)) + log_prior, offsets)
+        evidence = sum(weights.take(slots, axis=0) for slots in _feature_slots(points, slot_bits))
+        tags = _best_tags(evidence + log_prior, offsets)
         starts = np.flatnonzero(np.isin(tags % 4, (_BEGIN, _SINGLE)) & (tags != _OUTSIDE))
         joined = "\0".join(texts)
         entities = [joined[start : last + 1] for start, last in zip(starts, np.flatnonzero(tags % 4 >= _END))]

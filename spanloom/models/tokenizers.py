@@ -19,8 +19,9 @@ from spanloom.models.text_arrays import LongestMatcher, code_points, in_chunks,
 
 ID_LISTS = pa.list_(pa.int32())
 # A vocabulary belongs to a model and doesn't grow with the corpus; the largest in use are a tenth of this.
-MAX_VOCABULARY_TOKENS = 1 << 21
-MAX_VOCABULARY_BYTES = 128 << 20
+VOCABULARY_BYTES_SETTING = "spark.spanloom.maxVocabularyBytes"
+VOCABULARY_BYTES = 128 << 20
+_MIN_ENTRY_BYTES = 12
 
 
 class Tokenizer(ABC):
@@ -67,10 +68,12 @@ class VocabularyTokenizer(Tokenizer):
 
     @classmethod
     def from_table(cls, vocabulary: DataFrame) -> VocabularyTokenizer:
-        """Build the tokenizer from a table of ``token``, ``code`` and ``special``, unless that is oversized."""
-        entries = vocabulary.select("token", "code", "special").limit(MAX_VOCABULARY_TOKENS + 1).toArrow()
-        if entries.num_rows > MAX_VOCABULARY_TOKENS or entries.nbytes > MAX_VOCABULARY_BYTES:
-            raise ValueError("the vocabulary is too large to broadcast; pass a Tokenizer that loads it on the workers")
+        """Build it from a table of ``token``, ``code`` and ``special`` within ``spark.spanloom.maxVocabularyBytes``."""
+        limit = int(vocabulary.sparkSession.conf.get(VOCABULARY_BYTES_SETTING, str(VOCABULARY_BYTES)))
+        too_many = min(limit // _MIN_ENTRY_BYTES + 1, 2**31 - 1)
+        entries = vocabulary.select("token", "code", "special").limit(too_many).toArrow()
+        if entries.num_rows == too_many or entries.nbytes > limit:
+            raise ValueError(f"the vocabulary is too large to broadcast; raise {VOCABULARY_BYTES_SETTING}")
         return cls(zip(*entries.to_pydict().values()))
 
     def encode(self, texts: list[str]) -> list[list[int]]:

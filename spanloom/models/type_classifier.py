@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -11,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.formats import ENTITY_TYPES, TRAIN
+from spanloom.formats import ENTITY_TYPES
 from spanloom.models.descent import Pass, State, Trainee, log_softmax, run_pass
 from spanloom.operators.entities import supported
 
@@ -56,9 +55,8 @@ class TypeClassifier(Trainee):
     def initial_state(self) -> State:
         return {"weights": np.zeros((len(self.keys), len(ENTITY_TYPES)))}
 
-    def run_epoch(self, state: State, epoch: int) -> Iterator[tuple[State, float | None]]:
-        scored = self._pass(state)
-        yield {"weights": state["weights"] - self.learning_rate * scored.gradient}, scored.losses[TRAIN]
+    def run_epoch(self, state: State) -> State:
+        return {"weights": state["weights"] - self.learning_rate * self._pass(state).gradient}
 
     def losses(self, state: State) -> dict[str, float | None]:
         return self._pass(state).losses

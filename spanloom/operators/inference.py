@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.formats import END_ID, MAX_NEW_TOKENS
+from spanloom.formats import END_ID
 from spanloom.functions.completions import CUT, FAILED, FINISHED, answer_tokens, new_ids, outcome, prompt_ids
 from spanloom.functions.prompts import extract_answer, render_inference_prompt
 from spanloom.models.predictors import Predictor
@@ -30,17 +30,20 @@ def generate_batch(
     prompt_col: str,
     make_predictor: Callable[[], Predictor],
     tokenizer: Tokenizer,
-    max_new_tokens: int = MAX_NEW_TOKENS,
+    max_new_tokens: int | None = None,
     batch_size: int = 64,
 ) -> DataFrame:
     """Add ``n_new``, the tokens kept of the model's reply, and ``response``: prompt and reply without special tokens.
 
+    A reply is kept whole unless ``max_new_tokens`` is set. One that reaches that limit left the model no room to end,
+    and is flagged as ``cut``.
+
     ``make_predictor`` runs once per Python worker, so the model is loaded where it is used. It gets at most
     ``batch_size`` prompts at a time, and the job fails unless each of them gets exactly one reply.
     """
     loaded = per_worker(df.sparkSession, lambda: (make_predictor(), tokenizer))
 
-    @F.arrow_udf("struct<n_new: int, response: string>")
+    @F.arrow_udf("struct<n_new: int, cut: boolean, response: string>")
     def generate(column: pa.Array) -> pa.Array:
         predict, worker_tokenizer = loaded()
         prompts, replies = column.to_pylist(), []
@@ -50,9 +53,12 @@ def generate_batch(
             if len(answered) != len(asked) or not all(isinstance(reply, str) for reply in answered):
                 raise ValueError(f"the model must return one text for each of {len(asked)} prompts")
             replies += answered
-        kept = pc.list_slice(worker_tokenizer.encode_arrow(pa.array(replies, pa.string())), 0, max_new_tokens)
+        kept = worker_tokenizer.encode_arrow(pa.array(replies, pa.string()))
+        cut = np.zeros(len(kept), bool)
+        if max_new_tokens is not None:
+            cut, kept = kept.value_lengths().to_numpy() >= max_new_tokens, pc.list_slice(kept, 0, max_new_tokens)
         responses = worker_tokenizer.decode_arrow(_concat_lists(worker_tokenizer.encode_arrow(column), kept), True)
-        return pa.StructArray.from_arrays([kept.value_lengths(), responses], ["n_new", "response"])
+        return pa.StructArray.from_arrays([kept.value_lengths(), cut, responses], ["n_new", "cut", "response"])
 
     # Spark may evaluate a deterministic function once per use; a model is too costly for that.
     generated = df.withColumn("_generated", generate.asNondeterministic()(prompt_col))
@@ -63,12 +69,12 @@ def answer_passages(
     samples: DataFrame,
     make_predictor: Callable[[], Predictor],
     tokenizer: Tokenizer,
-    max_new_tokens: int = MAX_NEW_TOKENS,
+    max_new_tokens: int | None = None,
 ) -> DataFrame:
-    """Ask the model about each ``text``, in a table or a stream, and give ``sample_id``, ``n_new`` and ``answer``."""
+    """Ask the model about each ``text``, in a table or a stream: ``sample_id``, ``n_new``, ``answer``, ``cut``."""
     prompts = samples.select("sample_id", render_inference_prompt("text").alias("prompt"))
     generated = generate_batch(prompts, "prompt", make_predictor, tokenizer, max_new_tokens)
-    return generated.select("sample_id", "n_new", extract_answer("response", special_tokens=()).alias("answer"))
+    return generated.select("sample_id", "n_new", extract_answer("response", special_tokens=()).alias("answer"), "cut")
 
 
 def distinct_completions(completions: DataFrame) -> DataFrame:

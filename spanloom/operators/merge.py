@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.formats import ENTITY_TASK, TASK_COLUMN
+from spanloom.functions.basics import named
 from spanloom.functions.records import is_task
 from spanloom.operators.distribution import join_lookup
 from spanloom.operators.ordering import position, total, with_preceding
@@ -22,7 +23,7 @@ def filter_task(df: DataFrame, task: str = ENTITY_TASK, col: str = TASK_COLUMN)
 
 
 def with_origin(df: DataFrame, origin: str) -> DataFrame:
-    return df.select(F.lit(origin).alias("origin"), *(name for name in df.columns if name != "origin"))
+    return df.select(F.lit(origin).alias("origin"), *(named(name) for name in df.columns if name != "origin"))
 
 
 def merge_shards(existing: DataFrame, shards: DataFrame, task: str = ENTITY_TASK) -> DataFrame:

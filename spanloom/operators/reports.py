@@ -18,6 +18,7 @@ _HEADINGS = {
     "field": "Rows in which a field is present",
     "markup": "Rows with entity markup",
     "ratio": "Size against the training split",
+    "holders": "Rows of the task by file",
     "listing": "Files",
 }
 
@@ -25,7 +26,7 @@ _HEADINGS = {
 def split_figures(
     corpus: DataFrame, listing: DataFrame, split: str = VALIDATION, task: str = ENTITY_TASK
 ) -> tuple[DataFrame, DataFrame]:
-    """The split's figures (``section, item, n, total, pct``) and its files (``shard_file, size_bytes``).
+    """The split's figures (``section, item, n, total, pct``) and its files (``shard_file, size_bytes, rows``).
 
     The corpus is scanned once into counts per file and domain, and every section is a sum of those counts.
     """
@@ -40,10 +41,11 @@ def split_figures(
         )
     )
     listed = listing.select("shard_file", "size_bytes", (F.col("split") == split).alias("in_split"))
+    filled = cells.select("shard_file", "rows", F.lit(True).alias("in_split"))
     files = (
-        listed.unionByName(cells.select("shard_file", F.lit(True).alias("in_split")), allowMissingColumns=True)
+        listed.unionByName(filled, allowMissingColumns=True)
         .groupBy("shard_file")
-        .agg(F.max("size_bytes").alias("size_bytes"), F.max("in_split").alias("in_split"))
+        .agg(F.max("size_bytes").alias("size_bytes"), F.max("in_split").alias("in_split"), F.sum("rows").alias("rows"))
         .where("in_split")
         .drop("in_split")
     )
@@ -90,11 +92,13 @@ def report_lines(figures: DataFrame, files: DataFrame, title: str) -> DataFrame:
         return df.select(section.alias("section"), F.col(item).alias("item"), F.concat(*text).alias("line"))
 
     counts = F.format_string("  %s: %,d of %,d", "item", "n", "total")
+    held = F.format_string("  %s: %,d", "shard_file", "rows")
     megabytes = formatted(" (%.1f MB)", F.col("size_bytes") / (1 << 20), missing=" (size unknown)")
     headings = [("title", None, title), *((section, None, f"\n{text}") for section, text in _HEADINGS.items())]
     report = (
         figures.sparkSession.createDataFrame(headings, "section string, item string, line string")
         .union(lines(figures, F.col("section"), "item", counts, formatted(" (%.1f%%)", "pct", missing="")))
+        .union(lines(files.where("rows > 0"), F.lit("holders"), "shard_file", held))
         .union(lines(files, F.lit("listing"), "shard_file", F.lit("  "), F.col("shard_file"), megabytes))
     )
     return report.orderBy(F.array_position(F.lit(list(_HEADINGS)), F.col("section")), "item").select("line")

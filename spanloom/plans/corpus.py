@@ -3,33 +3,68 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.formats import TASK_COLUMN, TRAIN, VALIDATION
+from spanloom.functions.basics import named
 from spanloom.operators import merge
+from spanloom.operators.distribution import join_large
 from spanloom.operators.profiles import value_distribution
 from spanloom.operators.records import RAW_FIELDS
 from spanloom.plans import inputs
 from spanloom.schemas import TABLES, MissingColumnsError
-from spanloom.sources import storage
-from spanloom.sources.corpus import empty_table, load
-from spanloom.sources.files import export_csv, export_jsonl, read_csv, read_jsonl, save_table
+from spanloom.sources import delivery, storage
+from spanloom.sources.corpus import empty_table, load, source_path
+from spanloom.sources.files import export_csv, export_jsonl, read_csv, read_jsonl, replacing, save_table
 from spanloom.sources.versioned import VersionedTable
 from spanloom.sources.workspace import new_data_folder, output_folder
 
 log = logging.getLogger(__name__)
 
+_MERGED_COLUMNS = list(dict.fromkeys(["origin", *TABLES["corpus_rows"].names, *TABLES["base_rows"].names]))
+
 
 def extract_task_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the training shards' entity-recognition rows, unchanged, as ``training_rows``. A rerun replaces them.
 
-    The corpus mixes many tasks, and only this one is trained on. Repeated content is kept. Returns the saved table.
+    The corpus mixes many tasks, and only this one is trained on. Repeated content is kept, and so is every column.
+    Returns the declared columns of the saved table.
+    """
+    rows = inputs.task_rows(spark, data_dir, TRAIN, extra_columns=True)
+    saved = save_table(rows, output_folder(spark, out_dir, "extract_task_corpus"), "training_rows")
+    return saved.select(TABLES["corpus_rows"].names)
+
+
+def screen_shard_delivery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, counted: Sequence[str] = ()
+) -> DataFrame:
+    """Check every shard's own columns, save the sound shards' task rows as ``task_rows``, and ``report`` the rest.
+
+    Other jobs stop at a shard that lacks a required column; this one takes in what it can, extra columns included.
+
+    One row per ``shard_file``: the columns ``missing`` from it, whether it was ``accepted``, its ``n_rows`` and
+    ``n_task_rows``, the ``n_taken`` into the table, and as ``n_<column>`` those of them with a value in each
+    ``counted`` column.
     """
-    rows = inputs.task_rows(spark, data_dir, TRAIN)
-    return save_table(rows, output_folder(spark, out_dir, "extract_task_corpus"), "training_rows")
+    path = source_path(spark, data_dir, "corpus_rows")
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"no such input: {path}")
+    out_dir = output_folder(spark, out_dir, "screen_shard_delivery")
+    verdicts = save_table(delivery.screen_shards(spark, path), out_dir, "verdicts")
+    taken = save_table(merge.filter_task(delivery.read_accepted(spark, path, verdicts)), out_dir, "task_rows")
+    report = storage.join(out_dir, "report")
+    replacing(delivery.delivery_report(verdicts), report).text(report)
+
+    values = {"n_taken": F.lit(1)}
+    values |= {f"n_{name}": named(name) if name in taken.columns else F.lit(None) for name in counted}
+    counts = taken.groupBy(F.col("delivered_in").alias("shard_file")).agg(
+        *(F.count(value).alias(name) for name, value in values.items())
+    )
+    return join_large(verdicts.drop("task_splits"), counts, "shard_file", "left").fillna(0, list(values))
 
 
 def extract_validation_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,7 +73,7 @@ def extract_validation_set(spark: SparkSession, data_dir: str, out_dir: str | No
     Returns every row's id and texts once per ``format``, so that the three copies can be compared. CSV is the only one
     that changes anything: it gives empty text for null.
     """
-    rows = inputs.task_rows(spark, data_dir, VALIDATION)
+    rows = inputs.task_rows(spark, data_dir, VALIDATION, extra_columns=True)
     simplified = rows.select("row_id", *RAW_FIELDS)
     out_dir = output_folder(spark, out_dir, "extract_validation_set")
     jsonl, csv = storage.join(out_dir, "jsonl"), storage.join(out_dir, "csv")
@@ -61,34 +96,34 @@ def incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     to ``counts`` and the rows per source to ``sources``. Without shards, or without their task column, the base
     is returned and nothing is written.
 
-    Returns the merged rows with the columns of both sides and their ``origin``. A ``row_id`` is unique only within an
-    origin.
+    The table keeps every column of both sides. Returns its declared columns and each row's ``origin``; a ``row_id`` is
+    unique only within an origin.
     """
-    base = load(spark, data_dir, "base_rows", missing_ok=True)
+    base = inputs.whole_base(spark, data_dir)
     try:
-        shards = inputs.corpus(spark, data_dir, TRAIN)
+        shards = inputs.corpus(spark, data_dir, TRAIN, extra_columns=True)
     except (FileNotFoundError, MissingColumnsError) as problem:
         if isinstance(problem, MissingColumnsError) and TASK_COLUMN not in problem.columns:
             raise
         log.warning("nothing to merge: %s", problem)
-        return merge.merge_shards(base, empty_table(spark, TABLES["corpus_rows"]))
+        return merge.merge_shards(base, empty_table(spark, TABLES["corpus_rows"])).select(_MERGED_COLUMNS)
     out_dir = output_folder(spark, out_dir, "incremental_merge")
     merged = save_table(merge.merge_shards(base, shards), out_dir, "merged")
     log.info("merged: %s", save_table(merge.merge_counts(base, shards), out_dir, "counts").first().asDict())
     save_table(merged.groupBy(F.col("other").alias("source")).agg(F.count("*").alias("n")), out_dir, "sources")
-    return merged
+    return merged.select(_MERGED_COLUMNS)
 
 
 def next_base_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge and number the rows through, and save them as ``base_rows.parquet`` for the next merge to start from.
 
-    Returns that table. Ids count from 0, over the old base and then the new rows. ``out_dir`` must differ from
-    ``data_dir``.
+    Returns that table, which has every column of both sides. Ids count from 0, over the old base and then the new
+    rows. ``out_dir`` must differ from ``data_dir``.
     """
     out_dir = new_data_folder(spark, data_dir, out_dir, "next_base_table")
-    base = load(spark, data_dir, "base_rows", missing_ok=True)
-    rows = merge.renumber(merge.merge_shards(base, inputs.corpus(spark, data_dir, TRAIN)))
-    return save_table(rows.select(base.columns), out_dir, "base_rows.parquet")
+    shards = inputs.corpus(spark, data_dir, TRAIN, extra_columns=True)
+    rows = merge.renumber(merge.merge_shards(inputs.whole_base(spark, data_dir), shards))
+    return save_table(rows, out_dir, "base_rows.parquet")
 
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ UNION ALL BY NAME SELECT 'base' AS origin, * FROM base_rows
 
 NEXT_BASE_TABLE = f"""
 SELECT row_number() OVER (ORDER BY origin, row_id) - 1 AS row_id,
-       instruction, input, output, task_name_in_eng, other, shard_file, extracted_at
+       instruction, input, output, task_name_in_eng, other, domain, split, shard_file, extracted_at
 FROM ({INCREMENTAL_MERGE})
 """
 

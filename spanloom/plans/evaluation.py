@@ -9,32 +9,25 @@ from pyspark.sql import functions as F
 
 from spanloom.formats import TRAIN
 from spanloom.functions.markup import mentions
+from spanloom.functions.scores import f1
 from spanloom.models.predictors import Predictor, digit_tagger
 from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators import comparison, diagnostics, pages, scoring
 from spanloom.operators.answers import ANSWER_KEY, latest_answers
-from spanloom.operators.distribution import join_large, join_lookup
+from spanloom.operators.distribution import join_large, join_lookup, spread
 from spanloom.operators.entities import absent_share, explode_mentions, locate_entities, parse_entities
-from spanloom.operators.inference import distinct_completions, with_answers
+from spanloom.operators.inference import answer_passages, distinct_completions, with_answers
 from spanloom.operators.runs import best_losses, current_lines
 from spanloom.plans import inputs
-from spanloom.plans.inference import batch_inference
 from spanloom.sources import storage
 from spanloom.sources.corpus import load
-from spanloom.sources.files import (
-    escape_folder_names,
-    export_csv,
-    export_html,
-    read_csv,
-    save_table,
-    unescape_folder_names,
-)
+from spanloom.sources.files import export_csv, export_html, folder_name, read_csv, save_table
 from spanloom.sources.workspace import output_folder
 
 
-def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def _matches(spark: SparkSession, data_dir: str, exact_only: bool = False) -> DataFrame:
     """Every model's counting answer to every test passage, matched with the gold entities."""
-    return scoring.match_models(load(spark, data_dir, "eval_samples"), load(spark, data_dir, "predictions"))
+    return scoring.match_models(load(spark, data_dir, "eval_samples"), load(spark, data_dir, "predictions"), exact_only)
 
 
 def _answered_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +44,18 @@ def strict_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Score every model on every test passage and save each model's ten-column table under ``scores`` as CSV.
 
     One row per ``model`` and ``sample_id``. The latest attempt counts, and a sample without an answer counts as one in
-    which nothing was found. ``spanloom.operators.scoring`` explains the counts.
+    which nothing was found. ``spanloom.operators.scoring`` explains the counts, and the table ``models`` gives each
+    model's folder.
     """
-    scores = scoring.score_samples(_matches(spark, data_dir), keep=["model"])
-    path = storage.join(output_folder(spark, out_dir, "strict_evaluation"), "scores")
-    export_csv(escape_folder_names(scores, "model"), path, partition_by=["model"])
-    return unescape_folder_names(read_csv(spark, path, scores.schema), "model").select(scores.columns)
+    folder = folder_name("model")
+    scores = scoring.score_samples(_matches(spark, data_dir).withColumn("folder", folder), keep=["folder"])
+    models = load(spark, data_dir, "predictions").select("model").distinct().withColumn("folder", folder)
+    out_dir = output_folder(spark, out_dir, "strict_evaluation")
+    path = storage.join(out_dir, "scores")
+    export_csv(scores, path, partition_by=["folder"])
+    saved = read_csv(spark, path, scores.schema, partition_by=["folder"])
+    named = join_lookup(saved, save_table(models, out_dir, "models"), "folder", salt_by="sample_id")
+    return named.select("model", *scoring.SCORE_COLUMNS)
 
 
 def match_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +80,7 @@ def scores_by_entity_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per ``model`` and ``type`` that either the gold labels or its answers use, so invented types show too.
     """
-    return diagnostics.scores_by_type(_matches(spark, data_dir))
+    return diagnostics.scores_by_type(_matches(spark, data_dir, exact_only=True))
 
 
 def scores_by_domain_and_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +124,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row for each ``model_a`` and later ``model_b``. Its three counts add up to the number of samples.
     """
-    return comparison.head_to_head(_matches(spark, data_dir))
+    return comparison.head_to_head(_matches(spark, data_dir, exact_only=True))
 
 
 def f1_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +132,7 @@ def f1_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per ``model`` with its ``micro_f1`` and the bounds ``f1_low`` and ``f1_high``.
     """
-    return comparison.bootstrap_f1(_matches(spark, data_dir))
+    return comparison.bootstrap_f1(_matches(spark, data_dir, exact_only=True))
 
 
 def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +142,9 @@ def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     name; without one, it has no place by loss.
     """
     losses = best_losses(current_lines(load(spark, data_dir, "loss_logs")))
-    return comparison.rank_models(score_corpus(spark, data_dir), load(spark, data_dir, "training_runs"), losses)
+    sums = [F.sum(name).alias(name) for name in scoring.EXACT_COUNTS]
+    totals = _matches(spark, data_dir, exact_only=True).groupBy("model").agg(*sums).withColumn("micro_f1", f1())
+    return comparison.rank_models(totals, load(spark, data_dir, "training_runs"), losses)
 
 
 def recognition_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -203,14 +204,19 @@ def evaluate_model(
     out_dir: str | None = None,
     make_predictor: Callable[[], Predictor] = digit_tagger,
     tokenizer: Tokenizer | None = None,
+    max_new_tokens: int | None = None,
 ) -> DataFrame:
     """Check a freshly tuned model in one go: run it over the test passages, score its answers and give the totals.
 
     What it says is saved as ``answers``, as by ``batch_inference``, and its ten-column table as ``scores`` in CSV.
+    Replies are scored whole unless ``max_new_tokens`` is set, and ``n_cut`` counts those that reach it.
     """
+    tokenizer, samples = inputs.tokenizer_or_default(spark, data_dir, tokenizer), load(spark, data_dir, "eval_samples")
     out_dir = output_folder(spark, out_dir, "evaluate_model")
-    answers = batch_inference(spark, data_dir, out_dir, make_predictor, tokenizer)
-    matches = scoring.match_entities(load(spark, data_dir, "eval_samples"), parse_entities(answers, "answer"))
+    answers = answer_passages(spread(samples), make_predictor, tokenizer, max_new_tokens)
+    answers = save_table(answers, out_dir, "answers")
+    matches = scoring.match_entities(samples, parse_entities(answers, "answer"))
     scores, path = scoring.score_samples(matches, "text"), storage.join(out_dir, "scores")
     export_csv(scores, path)
-    return scoring.score_corpus(read_csv(spark, path, scores.schema)).fillna(0)
+    totals = scoring.score_corpus(read_csv(spark, path, scores.schema)).fillna(0)
+    return totals.withColumn("n_cut", answers.agg(F.count_if("cut")).scalar())

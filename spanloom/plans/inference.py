@@ -15,7 +15,7 @@ from spanloom.operators.distribution import spread
 from spanloom.plans import inputs
 from spanloom.sources import storage
 from spanloom.sources.corpus import load
-from spanloom.sources.files import escape_folder_names, save_table, unescape_folder_names
+from spanloom.sources.files import folder_name, save_table
 from spanloom.sources.versioned import VersionedTable
 from spanloom.sources.workspace import output_folder
 
@@ -26,18 +26,19 @@ def batch_inference(
     out_dir: str | None = None,
     make_predictor: Callable[[], Predictor] = digit_tagger,
     tokenizer: Tokenizer | None = None,
-    max_new_tokens: int = MAX_NEW_TOKENS,
+    max_new_tokens: int | None = MAX_NEW_TOKENS,
 ) -> DataFrame:
     """Prompt a model with every test passage and save what it says as ``answers``.
 
     ``make_predictor`` loads the model on each worker. The default is a rule-based stand-in for dry runs.
 
-    Returns ``sample_id``, the reply's length ``n_new`` in tokens, and the ``answer``.
+    Returns ``sample_id``, the reply's length ``n_new`` in tokens, and the ``answer``. The saved table also flags as
+    ``cut`` the replies that reached ``max_new_tokens``; None lifts that limit.
     """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     samples = spread(load(spark, data_dir, "eval_samples"))
     table = inference.answer_passages(samples, make_predictor, tokenizer, max_new_tokens)
-    return save_table(table, output_folder(spark, out_dir, "batch_inference"), "answers")
+    return save_table(table, output_folder(spark, out_dir, "batch_inference"), "answers").drop("cut")
 
 
 def pending_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,8 +50,7 @@ def pending_inference(spark: SparkSession, data_dir: str, out_dir: str | None =
     owed = answers.unanswered(load(spark, data_dir, "eval_samples"), load(spark, data_dir, "predictions"))
     prompts = owed.select("model", "sample_id", "reason", render_inference_prompt("text").alias("prompt"))
     out_dir = output_folder(spark, out_dir, "pending_inference")
-    saved = save_table(escape_folder_names(prompts, "model"), out_dir, "pending", ["model"])
-    return unescape_folder_names(saved, "model")
+    return save_table(prompts.withColumn("folder", folder_name("model")), out_dir, "pending", ["folder"]).drop("folder")
 
 
 def upsert_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:

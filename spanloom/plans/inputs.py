@@ -12,15 +12,20 @@ from spanloom.operators.records import build_instruction_records
 from spanloom.sources.corpus import load
 
 
-def corpus(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+def corpus(spark: SparkSession, data_dir: str, *splits: str, extra_columns: bool = False) -> DataFrame:
     """The raw rows of the named splits, or of all."""
-    rows = load(spark, data_dir, "corpus_rows")
+    rows = load(spark, data_dir, "corpus_rows", extra_columns=extra_columns)
     return rows.where(F.col("split").isin(*splits)) if splits else rows
 
 
-def task_rows(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+def task_rows(spark: SparkSession, data_dir: str, *splits: str, extra_columns: bool = False) -> DataFrame:
     """The raw entity-recognition rows of the named splits, or of all."""
-    return filter_task(corpus(spark, data_dir, *splits))
+    return filter_task(corpus(spark, data_dir, *splits, extra_columns=extra_columns))
+
+
+def whole_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base table with every column that it has. A missing one is empty."""
+    return load(spark, data_dir, "base_rows", missing_ok=True, extra_columns=True)
 
 
 def records(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:

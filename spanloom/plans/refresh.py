@@ -15,7 +15,6 @@ from spanloom.operators.sequences import pack_sequences
 from spanloom.plans import inputs
 from spanloom.plans.sequences import chat_tokens
 from spanloom.schemas import BLOCKS
-from spanloom.sources.corpus import load
 from spanloom.sources.stages import Stages, tables_fingerprint
 from spanloom.sources.workspace import output_folder
 
@@ -36,8 +35,8 @@ def refresh_training_data(
     Returns one row per split, counted from the saved tables: ``n_rows`` is ``n_rejected`` plus ``n_records``, whose
     ``n_tokens`` fill ``n_blocks``.
     """
-    base = load(spark, data_dir, "base_rows", missing_ok=True).withColumn("split", F.lit(TRAIN))
-    shards = inputs.corpus(spark, data_dir, *SPLITS)
+    base = inputs.whole_base(spark, data_dir).withColumn("split", F.lit(TRAIN))
+    shards = inputs.corpus(spark, data_dir, *SPLITS, extra_columns=True)
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     out_dir = output_folder(spark, out_dir, "refresh_training_data")
     text_stages = Stages(spark, out_dir, tables_fingerprint(spark, data_dir, "base_rows", "corpus_rows"))

@@ -5,18 +5,18 @@ Each is named after its operator. Most work on data that the larger jobs leave a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.formats import TRAIN, VALIDATION
 from spanloom.functions import prompts
 from spanloom.functions import records as fields
 from spanloom.functions.markup import is_marked
 from spanloom.models.lexicon import entity_lists, learn_lexicon, tag_with_lexicon
-from spanloom.models.predictors import digit_tagger
+from spanloom.models.predictors import Predictor, digit_tagger
 from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators import entities, inference, merge, ordering, profiles, records, runs, scoring, sequences, tokens
 from spanloom.operators.distribution import spread
@@ -25,7 +25,7 @@ from spanloom.schemas import RECORDS, TABLES
 from spanloom.sources import corpus, files, storage
 from spanloom.sources.corpus import load
 from spanloom.sources.workspace import materialize, output_folder
-from spanloom.streaming.folders import catch_up
+from spanloom.streaming.folders import arrivals, finish
 from spanloom.streaming.ingest import ingest_task_rows
 
 _RAW_COLUMNS = ("row_id", *records.RAW_FIELDS)
@@ -90,9 +90,13 @@ def shorten_instruction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guard_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the label that each entity-recognition row would train on, and whether it is a placeholder."""
+    """Show the label that each entity-recognition row would train on, and whether it is a placeholder.
+
+    Rows that can't become records train on nothing, and are left out.
+    """
+    kept, _ = records.reject_malformed(inputs.task_rows(spark, data_dir))
     label, placeholder = fields.guard_output("output", "input"), ~is_marked("output")
-    return inputs.task_rows(spark, data_dir).select("row_id", label.alias("label"), placeholder.alias("placeholder"))
+    return kept.select("row_id", label.alias("label"), placeholder.alias("placeholder"))
 
 
 def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,11 +121,8 @@ def ingest_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None
     base = load(spark, data_dir, "base_rows", missing_ok=True)
     out_dir = output_folder(spark, out_dir, "ingest_shards")
     additions, checkpoint = storage.join(out_dir, "additions"), storage.join(out_dir, "checkpoint")
-
-    def ingest_training_rows(shards: DataFrame) -> list[StreamingQuery]:
-        return [ingest_task_rows(shards.where(F.col("split") == TRAIN), additions, checkpoint)]
-
-    catch_up(spark, data_dir, "corpus_rows", out_dir, ingest_training_rows)
+    shards = arrivals(spark, data_dir, "corpus_rows", out_dir)
+    finish([ingest_task_rows(shards.where(F.col("split") == TRAIN), additions, checkpoint)])
     return merge.merge_shards(base, spark.read.schema(TABLES["corpus_rows"]).parquet(additions))
 
 
@@ -181,10 +182,19 @@ def pack_sequences(
     return sequences.pack_sequences(encoded, ["row_id"], tokenizer.end_id, block, drop_last=False, group_by=["split"])
 
 
-def generate_batch(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
-    """Show the stand-in model's whole decoded response to every test passage, before its answer is cut out."""
-    tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
-    return inference.generate_batch(_test_prompts(spark, data_dir), "prompt", digit_tagger, tokenizer).drop("prompt")
+def generate_batch(
+    spark: SparkSession,
+    data_dir: str,
+    make_predictor: Callable[[], Predictor] = digit_tagger,
+    tokenizer: Tokenizer | None = None,
+    max_new_tokens: int | None = None,
+) -> DataFrame:
+    """Show a model's whole decoded response to every test passage, before its answer is cut out.
+
+    Replies are whole unless ``max_new_tokens`` is set, and ``cut`` flags those that reach it.
+    """
+    tokenizer, asked = inputs.tokenizer_or_default(spark, data_dir, tokenizer), _test_prompts(spark, data_dir)
+    return inference.generate_batch(asked, "prompt", make_predictor, tokenizer, max_new_tokens).drop("prompt")
 
 
 def extract_answer(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:

@@ -38,7 +38,10 @@ SHORTEN_INSTRUCTION = f"""
 SELECT row_id, {SHORTENED} AS shortened, (length(instruction) - length(shortened))::INT AS n_dropped FROM {TASK_ROWS}
 """
 
-GUARD_OUTPUT = f"SELECT row_id, {GUARDED} AS label, NOT {IS_MARKED} AS placeholder FROM {TASK_ROWS}"
+GUARD_OUTPUT = f"""
+SELECT row_id, {GUARDED} AS label, NOT {IS_MARKED} AS placeholder
+FROM {TASK_ROWS} WHERE input IS NOT NULL OR {IS_MARKED}
+"""
 
 REJECT_MALFORMED = f"SELECT row_id, shard_file, {REJECTION_REASON} AS reason FROM base_rows"
 

@@ -1,7 +1,8 @@
 """Jobs that bring a stream up to date with a table of the data folder, and return what it has produced so far.
 
-``out_dir`` holds the stream's tables and its checkpoint, so a later call takes only the files that are new. To
-follow a folder without pause, start the same stream from ``spanloom.streaming`` with ``every``.
+``out_dir`` holds the stream's tables and its checkpoint, so a later call takes only the files that are new. They are
+taken ``batch_bytes`` at a time, from the table's own folder or from an ``inbox`` elsewhere. To follow a folder without
+pause, start the same stream from ``spanloom.streaming`` with ``every``.
 """
 
 from __future__ import annotations
@@ -10,9 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from spanloom.models.predictors import Predictor, digit_tagger
+from spanloom.models.predictors import Predictor, digit_tagger, predictor_name
 from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators.inference import answer_passages
 from spanloom.operators.records import RECORD_FIELDS
@@ -22,26 +22,38 @@ from spanloom.sources import storage
 from spanloom.sources.corpus import load
 from spanloom.sources.workspace import output_folder
 from spanloom.streaming import monitors
-from spanloom.streaming.folders import BATCHES, catch_up
+from spanloom.streaming.folders import BATCH_BYTES, arrivals, finish, pin
 from spanloom.streaming.ingest import append_rows, ingest_records, ingest_task_rows
 
+# A model is thousands of times slower than a scan, so its batches are smaller.
+INFERENCE_BATCH_BYTES = 128 << 20
+
 
 def stream_shard_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Append each arriving shard's entity-recognition rows to ``task_rows``, exactly once."""
     out_dir = output_folder(spark, out_dir, "stream_shard_ingest")
-    table, checkpoint = storage.join(out_dir, "task_rows"), storage.join(out_dir, "checkpoint")
-    catch_up(spark, data_dir, "corpus_rows", out_dir, lambda rows: [ingest_task_rows(rows, table, checkpoint)], batches)
+    shards = arrivals(spark, data_dir, "corpus_rows", out_dir, inbox, batch_bytes)
+    table = storage.join(out_dir, "task_rows")
+    finish([ingest_task_rows(shards, table, storage.join(out_dir, "checkpoint"))])
     return spark.read.schema(TABLES["corpus_rows"]).parquet(table)
 
 
 def stream_instruction_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Build records as shards arrive: good rows go to ``records`` and bad ones to ``rejected``, exactly once."""
     out_dir = output_folder(spark, out_dir, "stream_instruction_records")
-    catch_up(spark, data_dir, "corpus_rows", out_dir, lambda rows: ingest_records(rows, out_dir), batches)
+    finish(ingest_records(arrivals(spark, data_dir, "corpus_rows", out_dir, inbox, batch_bytes), out_dir))
 
     def read(name: str, status: str, *fields: str) -> DataFrame:
         rows = spark.read.schema(RECORDS).parquet(storage.join(out_dir, name))
@@ -51,20 +63,28 @@ def stream_instruction_records(
 
 
 def stream_source_profile(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep running counts of rows, task rows, markup and mentions per source while shards arrive."""
     out_dir = output_folder(spark, out_dir, "stream_source_profile")
-    catch_up(spark, data_dir, "corpus_rows", out_dir, lambda rows: [monitors.profile_sources(rows, out_dir)], batches)
+    finish([monitors.profile_sources(arrivals(spark, data_dir, "corpus_rows", out_dir, inbox, batch_bytes), out_dir)])
     return monitors.published(spark, out_dir)
 
 
 def stream_loss_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Follow the loss logs and keep each run's latest loss, best evaluation and evaluations since then."""
     out_dir = output_folder(spark, out_dir, "stream_loss_monitor")
-    catch_up(spark, data_dir, "loss_logs", out_dir, lambda rows: [monitors.monitor_losses(rows, out_dir)], batches)
+    finish([monitors.monitor_losses(arrivals(spark, data_dir, "loss_logs", out_dir, inbox, batch_bytes), out_dir)])
     return monitors.published(spark, out_dir)
 
 
@@ -74,43 +94,52 @@ def stream_inference(
     out_dir: str | None = None,
     make_predictor: Callable[[], Predictor] = digit_tagger,
     tokenizer: Tokenizer | None = None,
-    batches: int = BATCHES,
+    max_new_tokens: int | None = None,
+    model_name: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = INFERENCE_BATCH_BYTES,
 ) -> DataFrame:
     """Append a model's ``answers`` batch by batch, so that days of inference resume after a stop and aren't redone.
 
-    Takes the model, and returns the rows, of ``batch_inference``. Give each model an ``out_dir`` of its own.
+    Returns the rows of ``batch_inference``. Replies are whole unless ``max_new_tokens`` is set, and ``cut`` flags those
+    that reach it. The job refuses to resume with another tokenizer, limit or ``model_name``. That defaults to the name
+    of ``make_predictor``, so set it if one function loads different weights.
     """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     out_dir = output_folder(spark, out_dir, "stream_inference")
-    table, checkpoint = storage.join(out_dir, "answers"), storage.join(out_dir, "checkpoint")
-
-    def answer(samples: DataFrame) -> list[StreamingQuery]:
-        # A batch may be one small file, and a model is slow enough to be worth a shuffle.
-        dealt = samples.repartition(spark.sparkContext.defaultParallelism, "sample_id")
-        return [append_rows(answer_passages(dealt, make_predictor, tokenizer), table, checkpoint)]
-
-    catch_up(spark, data_dir, "eval_samples", out_dir, answer, batches)
-    return spark.read.schema("sample_id long, n_new int, answer string").parquet(table)
+    samples = arrivals(spark, data_dir, "eval_samples", out_dir, inbox, batch_bytes)
+    pin(spark, out_dir, "model", model_name or predictor_name(make_predictor), tokenizer.fingerprint(), max_new_tokens)
+    # A batch may be one small file, and a model is slow enough to be worth a shuffle.
+    dealt = samples.repartition(spark.sparkContext.defaultParallelism, "sample_id")
+    answers, table = answer_passages(dealt, make_predictor, tokenizer, max_new_tokens), storage.join(out_dir, "answers")
+    finish([append_rows(answers, table, storage.join(out_dir, "checkpoint"))])
+    return spark.read.schema(answers.schema).parquet(table)
 
 
 def stream_model_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Score answers as they arrive and keep each model's running strict F1; a retry replaces the earlier attempt."""
     gold = load(spark, data_dir, "eval_samples")
     out_dir = output_folder(spark, out_dir, "stream_model_scores")
-    catch_up(
-        spark, data_dir, "predictions", out_dir, lambda rows: [monitors.score_answers(rows, gold, out_dir)], batches
-    )
+    attempts = arrivals(spark, data_dir, "predictions", out_dir, inbox, batch_bytes)
+    finish([monitors.score_answers(attempts, gold, out_dir)])
     return monitors.published(spark, out_dir)
 
 
 def stream_completion_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Count requests, failures, cut-off answers and new tokens per model and hour, despite late and repeated rows."""
     out_dir = output_folder(spark, out_dir, "stream_completion_windows")
-    catch_up(
-        spark, data_dir, "completions", out_dir, lambda rows: [monitors.monitor_completions(rows, out_dir)], batches
-    )
+    completions = arrivals(spark, data_dir, "completions", out_dir, inbox, batch_bytes)
+    finish([monitors.monitor_completions(completions, out_dir)])
     return monitors.published(spark, out_dir)

@@ -1,4 +1,4 @@
-"""Jobs that fit models on the training split: baselines to beat, a tagger, a type classifier and an adapter."""
+"""Jobs that fit models on the training split: baselines to beat, a tagger and a type classifier."""
 
 from __future__ import annotations
 
@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from spanloom.formats import EPOCHS, MARK_PATTERN, SPLITS, TRAIN, VALIDATION
 from spanloom.functions.markup import is_marked
-from spanloom.functions.records import is_task
 from spanloom.models import descent
-from spanloom.models.adapter import EXAMPLES, AdapterSettings, LowRankAdapter, adapter_examples, tasks_per_step
-from spanloom.models.bigram import bigram_losses, count_pairs
+from spanloom.models.bigram import bigram_losses
 from spanloom.models.lexicon import entity_lists, learn_lexicon, tag_with_lexicon
-from spanloom.models.tagger import load_tagger, train_tagger
+from spanloom.models.tagger import SLOT_BITS, load_tagger, slot_occupancy, train_tagger
 from spanloom.models.tokenizers import Tokenizer
 from spanloom.models.type_classifier import TypeClassifier, type_examples
 from spanloom.operators.distribution import spread
@@ -29,19 +27,23 @@ from spanloom.operators.scoring import (
     sum_matches,
     with_matches,
 )
-from spanloom.operators.sequences import pack_sequences
-from spanloom.operators.tokens import tokenize
 from spanloom.plans import inputs
 from spanloom.plans.sequences import chat_tokens
-from spanloom.schemas import TABLES
-from spanloom.sources.corpus import load, table_path
-from spanloom.sources.files import save_table, write_corpus
+from spanloom.sources.corpus import load
+from spanloom.sources.files import save_table
 from spanloom.sources.stages import Stages, tables_fingerprint
-from spanloom.sources.workspace import computed_once, new_data_folder, output_folder
+from spanloom.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
 
+def _logged_occupancy(tagger_model: DataFrame) -> float:
+    occupancy = slot_occupancy(tagger_model)
+    level = logging.WARNING if occupancy > 0.9 else logging.INFO
+    log.log(level, "%.0f%% of the tagger's feature slots are taken; slot_bits sets their number", 100 * occupancy)
+    return occupancy
+
+
 def lexicon_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag the test passages by looking up the training labels' entities, which are saved as ``lexicon``.
 
@@ -54,25 +56,32 @@ def lexicon_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return tag_with_lexicon(passages, lexicon)
 
 
-def train_entity_tagger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_entity_tagger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slot_bits: int = SLOT_BITS
+) -> DataFrame:
     """Train a tagger on the marked training passages, save it as ``model`` and tag the test passages with that.
 
-    Its strict F1 on the marked passages of the validation split is saved as ``validation_scores``.
+    Its strict F1 on the marked passages of the validation split is saved as ``validation_scores``, beside the
+    ``slot_occupancy`` of its ``2 ** slot_bits`` feature slots. Raise ``slot_bits`` as that nears 1.
 
     Returns one row per entity found in a test passage: ``sample_id``, ``start``, ``type`` and ``entity``.
     """
     rows, passages = spread(inputs.task_rows(spark, data_dir)), spread(load(spark, data_dir, "eval_samples"))
     out_dir = output_folder(spark, out_dir, "train_entity_tagger")
-    tag = load_tagger(save_table(train_tagger(rows.where(F.col("split") == TRAIN)), out_dir, "model"))
+    model = save_table(train_tagger(rows.where(F.col("split") == TRAIN), slot_bits=slot_bits), out_dir, "model")
+    tag = load_tagger(model)
 
     held_out = rows.where((F.col("split") == VALIDATION) & (F.col("input") != "") & F.col("output").rlike(MARK_PATTERN))
     matches = with_matches(parse_entities(held_out).withColumn("tagged", tag("input")), "entities", "tagged")
-    scores = save_table(sum_matches(matches, []).fillna(0), out_dir, "validation_scores").first()
+    totals = sum_matches(matches, []).fillna(0).withColumn("slot_occupancy", F.lit(_logged_occupancy(model)))
+    scores = save_table(totals, out_dir, "validation_scores").first()
     log.info("strict F1 on %d validation passages: %.3f", scores.n_samples, scores.micro_f1)
     return passages.withColumn("tagged", tag("text")).select("sample_id", F.inline("tagged"))
 
 
-def compare_with_baselines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compare_with_baselines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slot_bits: int = SLOT_BITS
+) -> DataFrame:
     """Show whether tuning paid off: each model's strict scores beside those of the lexicon and the counting tagger.
 
     Both baselines learn from the training split, and are saved as ``lexicon`` and ``tagger``.
@@ -83,7 +92,9 @@ def compare_with_baselines(spark: SparkSession, data_dir: str, out_dir: str | No
     models = match_models(samples, load(spark, data_dir, "predictions"))
     out_dir = output_folder(spark, out_dir, "compare_with_baselines")
     lexicon = save_table(learn_lexicon(labelled), out_dir, "lexicon")
-    tag = load_tagger(save_table(train_tagger(labelled), out_dir, "tagger"))
+    model = save_table(train_tagger(labelled, slot_bits=slot_bits), out_dir, "tagger")
+    _logged_occupancy(model)
+    tag = load_tagger(model)
     baselines = {
         "lexicon": match_entities(samples, entity_lists(tag_with_lexicon(samples, lexicon))),
         "tagger": with_matches(samples.withColumn("tagged", tag("text")), "entities", "tagged"),
@@ -122,61 +133,3 @@ def token_model_loss(spark: SparkSession, data_dir: str, tokenizer: Tokenizer |
     groups = ["split", "placeholder"]
     tokens = chat_tokens(build_instruction_records(rows), tokenizer, *groups)
     return bigram_losses(tokens, groups, F.col("split") == TRAIN, len(tokenizer.known_ids()), tokenizer.end_id)
-
-
-def finetune_adapter(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    tokenizer: Tokenizer | None = None,
-    settings: AdapterSettings = AdapterSettings(),
-    run_id: int = 1,
-) -> DataFrame:
-    """Tune a low-rank adapter of a small next-token model on the packed blocks, and return each epoch's losses.
-
-    The frozen ``base`` is first pretrained on the training rows of the corpus's other tasks, so it knows the language
-    but neither the chat format nor this task. See ``spanloom.models.adapter`` for what this model is and isn't.
-    Every epoch is saved under ``checkpoints``, from which a second call resumes. The one with the lowest validation
-    loss is ``kept`` as ``model``.
-
-    The run and its steps are logged as ``training_runs`` and ``loss_logs``, so ``out_dir`` is a data folder for
-    ``training_report``, ``training_pages`` and the other jobs on runs.
-    """
-    records = inputs.records(spark, data_dir)
-    tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
-    out_dir = new_data_folder(spark, data_dir, out_dir, "finetune_adapter")
-    stages = Stages(spark, out_dir, tables_fingerprint(spark, data_dir, "corpus_rows")).depending_on(
-        tokenizer.fingerprint(), tokenizer.end_id, settings.steps_per_epoch
-    )
-    general = spread(inputs.corpus(spark, data_dir, TRAIN).where(~is_task().eqNullSafe(True)))
-    base = stages.table("base", count_pairs(tokenize(general, F.concat_ws("\n", "input", "output"), tokenizer), []))
-    token_ids = [*tokenizer.known_ids(), tokenizer.end_id]
-    if not stages.is_finished("examples"):
-        with computed_once(chat_tokens(records, tokenizer, "row_id", "split")) as tokens:
-            blocks = pack_sequences(tokens, ["row_id"], tokenizer.end_id, group_by=["split"])
-            examples = adapter_examples(blocks, base, settings.steps_per_epoch)
-            # Dealt out once, so that at every step each task has a file of that step's batch.
-            tasks = tasks_per_step(len(token_ids), spark.sparkContext.defaultParallelism)
-            stages.write("examples", examples.repartition(tasks), ["batch"])
-    adapter = LowRankAdapter(stages.read("examples", EXAMPLES), base, token_ids, settings)
-    history = descent.train(adapter, stages.depending_on(settings), settings.epochs)
-    _log_run(spark, out_dir, run_id, settings, history)
-    step, kept = (F.col("epoch") * settings.steps_per_epoch).cast("long"), F.col("epoch") == history.best_epoch
-    losses = spark.createDataFrame(history.epoch_losses())
-    return losses.select("epoch", step.alias("step"), "train_loss", "eval_loss", kept.alias("kept"))
-
-
-def _log_run(
-    spark: SparkSession, out_dir: str, run_id: int, settings: AdapterSettings, history: descent.History
-) -> None:
-    run = {
-        "lora_rank": settings.rank,
-        "learning_rate": settings.learning_rate,
-        "num_train_epochs": settings.epochs,
-        "eval_steps": settings.steps_per_epoch,
-        "save_steps": settings.steps_per_epoch,
-        "started_at": history.started_at,
-    }
-    for name, rows in {"training_runs": [run], "loss_logs": history.log_lines()}.items():
-        table = spark.createDataFrame([{"run_id": run_id, **row} for row in rows], TABLES[name])
-        write_corpus(table.repartition(1), table_path(out_dir, name))

@@ -105,6 +105,10 @@ OPTIONAL_COLUMNS = {
 }
 
 
+def required_columns(table: str) -> list[str]:
+    return [name for name in TABLES[table].names if name not in OPTIONAL_COLUMNS.get(table, ())]
+
+
 class SchemaError(ValueError):
     """A table's columns don't fit the job."""
 

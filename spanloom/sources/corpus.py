@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom.formats import TRAIN, VALIDATION
-from spanloom.schemas import OPTIONAL_COLUMNS, PUBLISHED_ROWS, TABLES, MissingColumnsError, require_columns
+from spanloom.functions.basics import named
+from spanloom.schemas import PUBLISHED_ROWS, TABLES, MissingColumnsError, require_columns, required_columns
 from spanloom.sources import storage
+from spanloom.sources.layouts import require_in_every_file
 
 Paths = str | os.PathLike | Sequence[str]
 
@@ -36,27 +38,41 @@ def read_corpus(
     schema: StructType | None = None,
     missing_ok: bool = False,
     required: Sequence[str] = (),
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Scan Parquet shards as one table.
 
-    Without a ``schema`` the shards' own are merged by name. A declared schema reads an absent column as null,
-    so the ``required`` ones are looked up in the files first. ``missing_ok`` reads absent paths as empty.
+    Without a ``schema`` the shards' own are merged by name. A declared schema reads an absent column as null, so
+    every file is first checked for the ``required`` ones; with ``extra_columns``, those that any file has beyond it
+    follow. ``missing_ok`` reads absent paths as empty.
     """
     wanted = _as_list(paths)
     found = [path for path in wanted if storage.exists(spark, path)]
     if len(found) < len(wanted) and not missing_ok:
         raise FileNotFoundError(f"no such input: {', '.join(path for path in wanted if path not in found)}")
-    shards = _scan(spark, found, merge_schemas=schema is None)
+    shards = _scan(spark, found, merge_schemas=schema is None or extra_columns)
     if shards is None:
         if not missing_ok:
             raise FileNotFoundError(f"no Parquet files in {', '.join(wanted)}")
         return empty_table(spark, schema or StructType())
-    # One footer usually settles it; all of them are opened only before refusing.
-    if schema is not None and not set(required) <= set(shards.columns):
-        shards = _scan(spark, found, merge_schemas=True)
-    require_columns(shards.columns, required, ", ".join(found))
+    if schema is not None and required and not _is_one_file(spark, found):
+        require_in_every_file(spark, found, schema, required)
+    else:
+        require_columns(shards.columns, required, ", ".join(found))
+    if schema is None:
+        return shards
+    if extra_columns:
+        schema = StructType([*schema, *(field for field in shards.schema if field.name.lower() not in schema.names)])
     # A reader puts partition columns last, wherever the schema has them.
-    return shards if schema is None else spark.read.schema(schema).parquet(*found).select(schema.names)
+    return _in_order(spark.read.schema(schema).parquet(*found), schema.names)
+
+
+def _is_one_file(spark: SparkSession, paths: list[str]) -> bool:
+    return len(paths) == 1 and storage.is_file(spark, paths[0])
+
+
+def _in_order(df: DataFrame, first: list[str]) -> DataFrame:
+    return df.select([named(name) for name in dict.fromkeys([*first, *df.columns])])
 
 
 def _scan(spark: SparkSession, paths: list[str], merge_schemas: bool) -> DataFrame | None:
@@ -79,7 +95,7 @@ def list_shards(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
-def _from_file_name() -> dict[str, Column]:
+def from_file_name() -> dict[str, Column]:
     """A ``shard_file``'s split and the id of its first row; both are null if the name doesn't tell."""
     prefix, number = (F.regexp_extract("shard_file", _SHARD_NAME, group) for group in (1, 2))
     kind = F.nullif(F.array_position(F.lit(list(_FILE_SPLITS)), prefix), F.lit(0)) - 1
@@ -92,22 +108,25 @@ def placed_by_file(scan: DataFrame) -> DataFrame:
 
     Ids follow the shard numbers and then the rows, and stay the same when more shards arrive.
     """
-    return (
-        scan.withColumns({"shard_file": F.col("_metadata.file_name"), "row_id": F.col("_metadata.row_index")})
-        .withColumns(_from_file_name())
-        .withColumn("row_id", F.col("first_row_id") + F.col("row_id"))
-        .select(TABLES["corpus_rows"].names)
-    )
+    places = {"shard_file": F.col("_metadata.file_name"), "row_id": F.col("_metadata.row_index")}
+    placed = scan.withColumns(places).withColumns(from_file_name())
+    numbered = placed.withColumn("row_id", F.col("first_row_id") + F.col("row_id")).drop("first_row_id")
+    return _in_order(numbered, TABLES["corpus_rows"].names)
 
 
-def read_published_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shards as a publisher ships them, as ``corpus_rows``. Nothing is copied."""
-    listing = list_shards(spark, folder).withColumns(_from_file_name())
+def check_shard_names(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder in which some file's name doesn't give its rows a place of their own."""
+    listing = list_shards(spark, folder).withColumns(from_file_name())
     by_place = listing.groupBy("first_row_id").agg(F.count("*").alias("n"), F.min("shard_file").alias("name"))
     if unplaced := by_place.where(F.col("first_row_id").isNull() | (F.col("n") > 1)).first():
         raise ValueError(f"{unplaced.name} needs a name like train-00003-of-00040.parquet, with a number of its own")
-    required = [name for name in _required("corpus_rows") if name in PUBLISHED_ROWS.names]
-    return placed_by_file(read_corpus(spark, folder, PUBLISHED_ROWS, required=required))
+
+
+def read_published_shards(spark: SparkSession, folder: str, extra_columns: bool = False) -> DataFrame:
+    """Shards as a publisher ships them, as ``corpus_rows``. Nothing is copied."""
+    check_shard_names(spark, folder)
+    required = [name for name in required_columns("corpus_rows") if name in PUBLISHED_ROWS.names]
+    return placed_by_file(read_corpus(spark, folder, PUBLISHED_ROWS, required=required, extra_columns=extra_columns))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -121,27 +140,29 @@ def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return shards if derivable and not storage.exists(spark, own) and storage.exists(spark, shards) else own
 
 
-def _required(name: str) -> list[str]:
-    return [column for column in TABLES[name].names if column not in OPTIONAL_COLUMNS.get(name, ())]
-
-
-def _read_base(spark: SparkSession, path: str, missing_ok: bool) -> DataFrame:
+def _read_base(spark: SparkSession, path: str, missing_ok: bool, extra_columns: bool) -> DataFrame:
     """The base table. If it is one file without ids, as pandas leaves it, its rows are numbered as they lie."""
     try:
-        return read_corpus(spark, path, TABLES["base_rows"], missing_ok, _required("base_rows"))
+        return read_corpus(spark, path, TABLES["base_rows"], missing_ok, required_columns("base_rows"), extra_columns)
     except MissingColumnsError as error:
         if error.columns != ["row_id"] or storage.is_folder(spark, path):
             raise
-    return read_corpus(spark, path, TABLES["base_rows"]).withColumn("row_id", F.col("_metadata.row_index"))
+    unnumbered = read_corpus(spark, path, TABLES["base_rows"], extra_columns=extra_columns)
+    return unnumbered.withColumn("row_id", F.col("_metadata.row_index"))
 
 
-def load(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet`` (a file or a folder of files) with its declared schema."""
+def load(
+    spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False, extra_columns: bool = False
+) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet`` (a file or a folder of files) with its declared schema.
+
+    Jobs that pass rows on unchanged ask for the ``extra_columns`` too, which takes a look at every file's footer.
+    """
     path = source_path(spark, data_dir, name)
     if name == "base_rows":
-        return _read_base(spark, path, missing_ok)
+        return _read_base(spark, path, missing_ok, extra_columns)
     if path == table_path(data_dir, name):
-        return read_corpus(spark, path, TABLES[name], missing_ok, _required(name))
+        return read_corpus(spark, path, TABLES[name], missing_ok, required_columns(name), extra_columns)
     if name == "corpus_rows":
-        return read_published_shards(spark, path)
-    return list_shards(spark, path).withColumns(_from_file_name()).select(TABLES[name].names)
+        return read_published_shards(spark, path, extra_columns)
+    return list_shards(spark, path).withColumns(from_file_name()).select(TABLES[name].names)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from spanloom.formats import SPLITS
+from spanloom.functions.basics import named
 from spanloom.operators.ordering import head_rows
 from spanloom.sources import storage
 
@@ -23,16 +24,22 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_SPARK_OUTPUT = re.compile(r"part-\d|_temporary$|_NOTE$|_FINISHED-|\.spark-staging-|\..*\.crc$|\w+=")
+_SPARK_OUTPUT = re.compile(r"part-\d|_temporary$|_SUCCESS$|_NOTE$|_FINISHED-|\.spark-staging-|\..*\.crc$")
+_PARTITION = re.compile(r"\w+=")
+
+
+def _foreign_files(spark: SparkSession, path: str) -> Iterator[str]:
+    for name in storage.list_names(spark, path):
+        if _PARTITION.match(name) and not storage.is_file(spark, storage.join(path, name)):
+            yield from (storage.join(name, inner) for inner in _foreign_files(spark, storage.join(path, name)))
+        elif not _SPARK_OUTPUT.match(name):
+            yield name
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that may take the place of an earlier table at ``path``, but of nothing that Spark didn't write."""
-    spark = df.sparkSession
-    if not storage.exists(spark, storage.join(path, "_SUCCESS")):
-        foreign = [name for name in storage.list_names(spark, path) if not _SPARK_OUTPUT.match(name)]
-        if foreign:
-            raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of a table; it won't be overwritten")
+    if foreign := next(_foreign_files(df.sparkSession, path), None):
+        raise FileExistsError(f"{path} holds {foreign}, which is no part of a table; it won't be overwritten")
     return df.write.mode("overwrite")
 
 
@@ -45,7 +52,7 @@ def save_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str
     """Write ``df`` as the table ``<folder>/<name>`` and return what was written, read back."""
     path = storage.join(folder, name)
     write_corpus(df, path, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(named, df.columns))
 
 
 def write_splits(splits: DataFrame | Mapping[str, DataFrame], path: str) -> None:
@@ -82,7 +89,7 @@ def export_jsonl(
         df = head_rows(df, limit, order_by)
     elif order_by:
         df = df.orderBy(*order_by)
-    replacing(df.select(*(columns or df.columns)), path).json(str(path), ignoreNullFields=False)
+    replacing(df.select(*(columns or ["*"])), path).json(str(path), ignoreNullFields=False)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -93,16 +100,21 @@ def export_csv(
     df: DataFrame, path: str, columns: Sequence[str] | None = None, partition_by: Sequence[str] = ()
 ) -> None:
     """Write CSV with a header and RFC 4180 quoting."""
-    table = df.select(*(columns or df.columns))
+    table = df.select(*(columns or ["*"]))
     # A lone carriage return or a leading # is only safe inside quotes; files of plain numbers need none.
-    has_text = any(kind == "string" and name not in partition_by for name, kind in table.dtypes)
-    replacing(table, path).options(quoteAll=has_text, **_CSV_OPTIONS).partitionBy(*partition_by).csv(str(path))
+    writer = replacing(table, path).options(quoteAll=_has_text(table.schema, partition_by), **_CSV_OPTIONS)
+    writer.partitionBy(*partition_by).csv(str(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> DataFrame:
     """Read what ``export_csv`` wrote. CSV can't tell a null text from an empty one; both come back empty."""
-    reader = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **_CSV_OPTIONS)
-    return reader.csv(str(path)).fillna("")
+    # Only text can hold a line break. Without any, Spark may split a large file among tasks.
+    reader = spark.read.schema(schema).options(multiLine=_has_text(schema, partition_by), **_CSV_OPTIONS)
+    return reader.csv(str(path), mode="FAILFAST").fillna("")
+
+
+def _has_text(schema: StructType, partition_by: Sequence[str]) -> bool:
+    return any(isinstance(field.dataType, StringType) and field.name not in partition_by for field in schema)
 
 
 def export_html(sections: DataFrame, path: str, head: str, per_page: int, order_by: Sequence[str] = ()) -> None:
@@ -113,11 +125,7 @@ def export_html(sections: DataFrame, path: str, head: str, per_page: int, order_
     writer.options(maxRecordsPerFile=per_page, extension="htm", sep="\t", header=True).csv(str(path))
 
 
-def escape_folder_names(df: DataFrame, column: str) -> DataFrame:
-    """Percent-encode a free-text partition column, so that any value makes a folder name on any file system."""
-    return df.withColumn(column, F.regexp_replace(F.url_encode(column), "^_", "%5F"))
-
-
-def unescape_folder_names(df: DataFrame, column: str) -> DataFrame:
-    """Undo ``escape_folder_names``. Spark reads the folder of the empty name as null."""
-    return df.withColumn(column, F.url_decode(F.coalesce(column, F.lit(""))))
+def folder_name(column: str) -> Column:
+    """A short name that any file system takes and that differs for every value: a readable hint, and a digest."""
+    hint = F.substring(F.regexp_replace(F.lower(column), "[^a-z0-9]+", "-"), 1, 40)
+    return F.concat(hint, F.lit("-"), F.substring(F.sha2(column, 256), 1, 20))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def escape_glob(name: str) -> str:
+    """A file name as a pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -25,6 +32,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names one file, and not a folder or a pattern."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, so that two spellings of it compare equal."""
     file_system, location = _locate(spark, path)
@@ -51,11 +64,6 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getFileCount()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

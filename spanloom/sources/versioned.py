@@ -18,6 +18,8 @@ Resolve = Callable[[DataFrame], DataFrame]
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 # Changes are folded into a new snapshot once they are this many, or this many times as large as the old one.
 _MAX_BATCHES, _MAX_GROWTH = 100, 4
+# A reader that wants few keys skips all other pages of a sorted file.
+_PAGE_OPTIONS = {"parquet.page.row.count.limit": 2000}
 
 
 class VersionedTable:
@@ -28,38 +30,45 @@ class VersionedTable:
     ``obsolete_folders`` tells a retention job what may go. A table takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, resolve: Resolve | None = None):
-        """Open a table. One that is only ever overwritten needs no ``resolve``."""
+    def __init__(self, spark: SparkSession, path: str, resolve: Resolve | None = None, sort_by: str | None = None):
+        """Open a table. One that is only ever overwritten needs no ``resolve``. Files are ordered by ``sort_by``."""
         self.spark = spark
         self.path = str(path)
         self.resolve = resolve
+        self.sort_by = sort_by
         if not storage.exists(spark, storage.join(self.path, "_SCHEMA")):
             raise FileNotFoundError(f"no table at {self.path}")
         self.schema = StructType.fromJson(json.loads(storage.read_text(spark, storage.join(self.path, "_SCHEMA"))))
 
     @classmethod
     def create_if_absent(
-        cls, spark: SparkSession, path: str, schema: StructType, resolve: Resolve | None = None
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        resolve: Resolve | None = None,
+        sort_by: str | None = None,
     ) -> VersionedTable:
         """Open the table, starting it empty if it is new."""
         if not storage.exists(spark, storage.join(path, "_SCHEMA")):
             draft = storage.join(path, f"_draft-{uuid.uuid4().hex}")
             storage.write_text(spark, draft, schema.json())
             storage.move(spark, draft, storage.join(path, "_SCHEMA"))
-        return cls(spark, path, resolve)
+        return cls(spark, path, resolve, sort_by)
 
     def version(self) -> int:
         """A number that grows with every committed write; 0 before the first."""
         return max(map(_number, self._current()), default=0)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't affect the result."""
+    def read(self, narrow: Resolve | None = None) -> DataFrame:
+        """The table as it is now, or the keys that ``narrow`` selects. Later writes don't affect the result."""
         folders = self._current()
+        rows = narrow(self._scan(folders)) if narrow else self._scan(folders)
         if len(folders) <= 1:
-            return self._scan(folders)
+            return rows
         if self.resolve is None:
             raise ValueError(f"{self.path} has changes that aren't compacted; open it with its resolve function")
-        return self.resolve(self._scan(folders)).select(self.schema.names)
+        return self.resolve(rows).select(self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -74,7 +83,7 @@ class VersionedTable:
     def compact(self) -> None:
         """Fold all changes into one snapshot, a plain Parquet table that any tool can read."""
         if len(self._current()) > 1:
-            self.overwrite(self.read())
+            self.overwrite(self.read().repartitionByRange(self.sort_by) if self.sort_by else self.read())
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the table no longer uses: superseded ones, and earlier writes that never finished."""
@@ -106,7 +115,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         name = f"{max(map(_number, self._folders()), default=0) + 1:010d}-{kind}"
-        rows.select(self.schema.names).write.parquet(storage.join(self.path, name))
+        ordered = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
+        ordered.select(self.schema.names).write.options(**_PAGE_OPTIONS).parquet(storage.join(self.path, name))
         storage.write_text(self.spark, storage.join(self.path, name, "_COMMITTED"), "")
         return name
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,14 @@ log = logging.getLogger(__name__)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may fall back to a temporary one."""
+    """The folder that every executor can reach. Only a session within one process may do without the setting."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spanloom-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -67,7 +67,6 @@ def computed_once(df: DataFrame) -> Iterator[DataFrame]:
     """
     kept = df.persist(StorageLevel.DISK_ONLY)
     try:
-        kept.count()
         yield kept
     finally:
         kept.unpersist()

@@ -2,33 +2,32 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from spanloom.schemas import PUBLISHED_ROWS
+from spanloom.schemas import PUBLISHED_ROWS, TABLES, required_columns
 from spanloom.sources import storage
-from spanloom.sources.corpus import load, placed_by_file, source_path, table_path
-from spanloom.sources.files import write_corpus
-from spanloom.sources.stages import tables_fingerprint
+from spanloom.sources.corpus import check_shard_names, placed_by_file, source_path, table_path
+from spanloom.sources.layouts import marking_absent, refuse_absent
+from spanloom.sources.stages import digest
 
-BATCHES = 3
+# The most input that one batch takes, and so the most that a stop can waste. A batch is never less than a file.
+BATCH_BYTES = 64 << 30
 
-# Takes a stream of rows and starts the queries that work it off.
-StartStreams = Callable[[DataFrame], Sequence[StreamingQuery]]
 
+def watch(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES, required: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of every Parquet file that lands in the folder, or in the folders that match a pattern, as a stream.
 
-def watch(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of every Parquet file that lands in the folder, or in the folders that match a pattern, as a stream."""
+    A file that lacks a ``required`` column fails its batch. The stream goes on once the file is mended or removed.
+    """
     # By default Spark ignores a file that is a week older than the newest one, and shards do arrive that late.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+    return refuse_absent(reader.schema(marking_absent(schema, required)).parquet(str(folder)), required)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -46,39 +45,37 @@ def finish(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def catch_up(
-    spark: SparkSession, data_dir: str, name: str, out_dir: str, start_streams: StartStreams, batches: int = BATCHES
-) -> None:
-    """Run streams over the rows of a table that they haven't seen yet. A stop loses one of the ``batches`` at most.
+def pin(spark: SparkSession, out_dir: str, what: str, *values: object) -> None:
+    """Note beside a checkpoint what its stream depends on, and refuse to resume it with anything else."""
+    folder, stamp = storage.join(out_dir, "pinned", what.replace(" ", "_")), digest(*values)
+    noted = storage.list_names(spark, folder)
+    if not noted:
+        storage.write_text(spark, storage.join(folder, stamp), repr(values))
+    elif noted != [stamp]:
+        raise ValueError(f"the {what} has changed since the stream in {out_dir} began; give it a new output folder")
+
+
+def arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    out_dir: str,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """A table of the data folder, or the files of that table that land in ``inbox``, as a stream. Nothing is copied.
 
-    A table that is a folder is read where it lies, and each call takes the files that have landed since the last.
-    A file source can't take less than a file at a time, so a table that is a single file goes in as parts.
+    A table that is a single file is one batch, and must not change afterwards, as no stream would see that.
     """
-    table, path = load(spark, data_dir, name), source_path(spark, data_dir, name)
-    if not storage.is_folder(spark, path):
-        _feed_in_parts(table, tables_fingerprint(spark, data_dir, name), out_dir, start_streams, batches)
-        return
-    files_per_batch = math.ceil(storage.count_files(spark, path) / batches)
-    if path == table_path(data_dir, name):
-        rows = watch(spark, path, table.schema, files_per_batch).select(table.columns)
-    else:
-        rows = placed_by_file(watch(spark, path, PUBLISHED_ROWS, files_per_batch))
-    finish(start_streams(rows))
-
-
-def _feed_in_parts(table: DataFrame, fingerprint: str, out_dir: str, start_streams: StartStreams, parts: int) -> None:
-    """Split a file and hand its parts to an inbox one by one. The streams resume from their checkpoints for each."""
-    spark, inbox, split = table.sparkSession, storage.join(out_dir, "inbox"), storage.join(out_dir, "parts")
-    if set(storage.list_names(spark, split)) - {fingerprint}:
-        raise ValueError(f"the input file has changed since {out_dir} took it in; keep a growing table as a folder")
-    split = storage.join(split, fingerprint)
-    if not storage.exists(spark, storage.join(split, "_SUCCESS")):
-        write_corpus(table.withColumn("part", F.floor(F.rand(0) * parts)), split, ["part"])
-    waiting = [name for name in storage.list_names(spark, split) if name.startswith("part=")]
-    storage.make_folder(spark, inbox)
-    rows = watch(spark, storage.join(inbox, "*"), table.schema)
-    for name in waiting:
-        storage.move(spark, storage.join(split, name), storage.join(inbox, name.removeprefix("part=")))
-        finish(start_streams(rows))
-    if not waiting:
-        finish(start_streams(rows))
+    path, required = str(inbox or source_path(spark, data_dir, name)), required_columns(name)
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"no such input: {path}")
+    if not inbox and path != table_path(data_dir, name):
+        check_shard_names(spark, path)
+        stored = [column for column in required if column in PUBLISHED_ROWS.names]
+        return placed_by_file(watch(spark, path, PUBLISHED_ROWS, batch_bytes, stored))
+    if not inbox and not storage.is_folder(spark, path):
+        pin(spark, out_dir, "input file", storage.file_stamp(spark, path))
+        # A file source takes a folder or a pattern, but not the plain name of a file.
+        path = storage.join(data_dir, f"{{{name}}}.parquet")
+    return watch(spark, path, TABLES[name], batch_bytes, required).select(TABLES[name].names)

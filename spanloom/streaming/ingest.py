@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from spanloom.formats import ENTITY_TASK, SPLITS
 from spanloom.operators.merge import filter_task
 from spanloom.operators.records import dataset_and_quarantine
-from spanloom.schemas import TABLES
+from spanloom.schemas import TABLES, required_columns
 from spanloom.sources import storage
 from spanloom.streaming.folders import start, watch
 
@@ -45,7 +45,8 @@ def ingest_shards(
     every: str | None = None,
 ) -> StreamingQuery:
     """``ingest_task_rows`` for the files that land in the folder ``src``."""
-    return ingest_task_rows(watch(spark, src, schema), dst, checkpoint, task, every)
+    required = [name for name in required_columns("corpus_rows") if name in schema.names]
+    return ingest_task_rows(watch(spark, src, schema, required=required), dst, checkpoint, task, every)
 
 
 def ingest_records(

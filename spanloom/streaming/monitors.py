@@ -1,4 +1,8 @@
-"""Running figures over live data. Each monitor publishes a table after every batch; ``published`` reads it."""
+"""Running figures over live data. Each monitor publishes a table after every batch; ``published`` reads it.
+
+What a monitor must remember of the past lies in tables sorted by key, not in the executors' memory, so no row is ever
+too late. A batch reads only the pages around its own keys, and writes only the rows that it changes.
+"""
 
 from __future__ import annotations
 
@@ -9,33 +13,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.formats import END_ID, ENTITY_TASK
-from spanloom.functions.basics import ColumnOrName
 from spanloom.functions.completions import CUT, FAILED, new_ids, outcome
 from spanloom.functions.markup import is_marked, marks, mentions
 from spanloom.functions.records import is_task
 from spanloom.functions.scores import f1
 from spanloom.operators.answers import ANSWER_KEY, ATTEMPT_ORDER, latest_answers
-from spanloom.operators.distribution import join_large
+from spanloom.operators.distribution import join_large, join_lookup
 from spanloom.operators.runs import current_lines, run_states
-from spanloom.operators.scoring import MATCH_COUNTS, sum_matches, with_matches
+from spanloom.operators.scoring import MATCH_COUNTS, with_matches
 from spanloom.sources import storage
 from spanloom.sources.corpus import empty_table
 from spanloom.sources.versioned import Resolve, VersionedTable
+from spanloom.sources.workspace import computed_once
 from spanloom.streaming.folders import start
 
-# Scores are summed per range of 4,096 sample ids, and requests are kept per range of 1,024 completion ids.
-_SAMPLE_BITS = 12
-_REQUEST_BITS = 10
-_REQUEST_COUNTS = ("n_requests", "n_failed", "n_cut", "n_new_tokens")
+# A published row has its key, then the number of the batch that wrote it, then its figures.
+_BATCH = "_batch"
+_MAX_KEY_RANGES = 128
 
 
 def published(spark: SparkSession, out_dir: str) -> DataFrame:
     """A monitor's figures as of its last finished batch. This is safe to call while the monitor runs."""
-    return VersionedTable(spark, storage.join(out_dir, "published")).read()
+    rows = VersionedTable(spark, storage.join(out_dir, "published"), _newest).read()
+    return rows.select([name for name in rows.columns if not name.startswith("_")])
+
+
+def _key_of(columns: Sequence[str]) -> Sequence[str]:
+    return columns[: columns.index(_BATCH)]
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    key = _key_of(versions.columns)
+    newest = F.max_by(F.struct(*versions.columns[len(key) :]), _BATCH)
+    return versions.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")
+
 
+def _table(like: DataFrame, out_dir: str, name: str, resolve: Resolve | None, sort_by: str | None) -> VersionedTable:
+    path = storage.join(out_dir, name)
+    return VersionedTable.create_if_absent(like.sparkSession, path, like.schema, resolve, sort_by)
 
-def _table(like: DataFrame, out_dir: str, name: str = "published", resolve: Resolve | None = None) -> VersionedTable:
-    return VersionedTable.create_if_absent(like.sparkSession, storage.join(out_dir, name), like.schema, resolve)
+
+def _summary(like: DataFrame, out_dir: str, key: Sequence[str]) -> VersionedTable:
+    """The published table, which is sorted by the last column of its key."""
+    figures = [name for name in like.columns if name not in key]
+    return _table(_stamped(like, 0).select(*key, _BATCH, *figures), out_dir, "published", _newest, key[-1])
+
+
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:
@@ -43,28 +68,35 @@ def _no_rows(stream: DataFrame) -> DataFrame:
     return empty_table(stream.sparkSession, stream.schema)
 
 
-def _span(changes: DataFrame, key: ColumnOrName) -> tuple:
-    """The least and the greatest key of a batch, or two nulls if it is empty."""
-    return tuple(changes.agg(F.min(key), F.max(key)).first())
+def _near_keys(batch: DataFrame, key: str) -> Column:
+    """A filter that scans can apply to their page statistics: a few tight ranges around a batch's integer keys."""
+    for bits in range(6, 64, 4):
+        ranges = batch.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key)).take(_MAX_KEY_RANGES + 1)
+        if len(ranges) <= _MAX_KEY_RANGES:
+            break
+    return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in ranges) or "false")
 
 
-def _replace_rows(summary: VersionedTable, stale: Column, recomputed: DataFrame) -> None:
-    summary.overwrite(summary.read().where(~stale.eqNullSafe(True)).unionByName(recomputed))
+def _own_keys(batch: DataFrame, key: str, salt_by: str) -> Resolve:
+    """Narrows a table to the keys of a batch."""
+    near, keys = _near_keys(batch, key), batch.select(key).distinct()
+    return lambda rows: join_lookup(rows.where(near), keys, key, salt_by, "left_semi")
 
 
-def _summed(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return df.groupBy(*by).agg(*(F.sum(name).alias(name) for name in columns))
+def _added_up(stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+    """The published rows that ``changes`` add to. One that has this batch already, from before a stop, is skipped."""
+    key = _key_of(stored.columns)
+    sums = [F.sum(name).alias(name) for name in changes.columns if name not in key]
+    is_due = F.bool_or(F.col(_BATCH).isNull()) & ~F.max(_BATCH).eqNullSafe(batch_id)
+    totals = stored.unionByName(changes, allowMissingColumns=True).groupBy(*key).agg(is_due.alias("is_due"), *sums)
+    return _stamped(totals.where("is_due"), batch_id)
 
 
 def _for_each_batch(
-    rows: DataFrame, mode: str, publish: Callable[[DataFrame], object], out_dir: str, every: str | None
+    rows: DataFrame, mode: str, publish: Callable[[DataFrame, int], None], out_dir: str, every: str | None
 ) -> StreamingQuery:
     """Start a stream whose ``publish`` may see a batch again after a failure, and so must be idempotent."""
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(batch)
-
-    return start(rows.writeStream.outputMode(mode).foreachBatch(on_batch), storage.join(out_dir, "checkpoint"), every)
+    return start(rows.writeStream.outputMode(mode).foreachBatch(publish), storage.join(out_dir, "checkpoint"), every)
 
 
 def profile_sources(
@@ -78,127 +110,103 @@ def profile_sources(
         F.count_if(selected & is_marked("output")).alias("n_marked"),
         F.sum(F.when(selected, F.array_size(marks("output"))).otherwise(0)).alias("n_mentions"),
     )
-    return _for_each_batch(counts, "complete", _table(counts, out_dir).overwrite, out_dir, every)
+    table = _table(counts, out_dir, "published", None, None)
+    return _for_each_batch(counts, "complete", lambda batch, _: table.overwrite(batch), out_dir, every)
 
 
 def monitor_losses(logs: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each run's latest loss, best evaluation and the evaluations since.
 
     A step that is logged again may take back a run's best loss, so the lines are kept in a table. A batch adds its
-    own lines and summarizes the span of runs that it touches; the scan skips the files of older runs.
+    own lines and summarizes the runs that they belong to.
     """
-    lines = _table(current_lines(_no_rows(logs)), out_dir, "lines", current_lines)
-    states = _table(run_states(_no_rows(logs)), out_dir)
+    lines = _table(current_lines(_no_rows(logs)), out_dir, "lines", current_lines, "run_id")
+    states = _summary(run_states(_no_rows(logs)), out_dir, ["run_id"])
 
-    def publish(batch: DataFrame) -> None:
-        touched = F.col("run_id").between(*_span(lines.update(current_lines(batch)), "run_id"))
-        _replace_rows(states, touched, run_states(lines.read().where(touched)))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        own_runs = _own_keys(lines.update(current_lines(batch)), "run_id", salt_by="step")
+        states.update(_stamped(run_states(lines.read(own_runs)), batch_id))
 
     return _for_each_batch(logs, "append", publish, out_dir, every)
 
 
+def _score_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per model, how the totals change when the scored answers that ``arrived`` join or replace ``earlier`` ones."""
+    attempt = F.struct(*ATTEMPT_ORDER, *MATCH_COUNTS)
+    both = earlier.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+    answers = both.groupBy(ANSWER_KEY).agg(
+        F.max(F.when(~F.col("is_new"), attempt)).alias("before"), F.max(attempt).alias("after")
+    )
+    gains = [F.sum(F.col("after")[name] - F.zeroifnull(F.col("before")[name])).alias(name) for name in MATCH_COUNTS]
+    changed = answers.where(~F.col("before").eqNullSafe(F.col("after")))
+    return changed.groupBy("model").agg(F.count_if(F.col("before").isNull()).alias("n_samples"), *gains)
+
+
 def score_answers(attempts: DataFrame, samples: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each model's strict F1 over the samples that it has attempted.
 
-    An answer is matched once, on arrival, and only its counts are stored; a later attempt replaces them. Sums are
-    kept per range of samples, so a batch reads the gold labels and the stored counts of its own span only.
+    An answer is matched once, on arrival, and only its counts are stored; a later attempt takes them back. Store
+    ``samples`` in the order of their ids, and a batch reads only the gold labels around its own.
     """
-    id_range = F.shiftright("sample_id", _SAMPLE_BITS)
 
-    def score(batch: DataFrame, some_samples: DataFrame) -> DataFrame:
-        gold = some_samples.select("sample_id", "entities")
+    def score(answers: DataFrame, some_samples: DataFrame) -> DataFrame:
         # Reduced first, a sample joins at most one answer per model.
-        answers = join_large(latest_answers(batch), gold, "sample_id").withColumn("predicted", mentions("predicted"))
-        return with_matches(answers, "entities", "predicted").select(*ANSWER_KEY, *ATTEMPT_ORDER, *MATCH_COUNTS)
-
-    def by_range(some_scores: DataFrame) -> DataFrame:
-        return sum_matches(some_scores.withColumn("id_range", id_range), ["model", "id_range"])
-
-    def by_model(some_ranges: DataFrame) -> DataFrame:
-        return _summed(some_ranges, ["model"], ["n_samples", *MATCH_COUNTS]).withColumn("micro_f1", f1())
+        labelled = join_large(latest_answers(answers), some_samples.select("sample_id", "entities"), "sample_id")
+        matches = with_matches(labelled.withColumn("predicted", mentions("predicted")), "entities", "predicted")
+        return matches.select(*ANSWER_KEY, *ATTEMPT_ORDER, *MATCH_COUNTS)
 
     no_scores = score(_no_rows(attempts), samples)
-    scores = _table(no_scores, out_dir, "scores", latest_answers)
-    ranges = _table(by_range(no_scores), out_dir, "ranges")
-    totals = _table(by_model(by_range(no_scores)), out_dir)
-
-    def publish(batch: DataFrame) -> None:
-        first, last = _span(batch, id_range)
-        if first is None:
-            return
-        touched = F.col("sample_id").between(first << _SAMPLE_BITS, ((last + 1) << _SAMPLE_BITS) - 1)
-        scores.update(score(batch, samples.where(touched)))
-        _replace_rows(ranges, F.col("id_range").between(first, last), by_range(scores.read().where(touched)))
-        totals.overwrite(by_model(ranges.read()))
+    scores = _table(no_scores, out_dir, "scores", latest_answers, "sample_id")
+    totals = _summary(_score_changes(no_scores, no_scores).withColumn("micro_f1", f1()), out_dir, ["model"])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        own_samples = _own_keys(batch, "sample_id", salt_by="sample_id")
+        with computed_once(score(batch, own_samples(samples))) as arrived:
+            changes = _score_changes(scores.read(own_samples), arrived)
+            # The totals go first: once the scores are stored, a repeated batch would find nothing to change.
+            totals.update(_added_up(totals.read(), changes, batch_id).withColumn("micro_f1", f1()))
+            scores.update(arrived)
 
     return _for_each_batch(attempts, "append", publish, out_dir, every)
 
 
-def _request_cells(completions: DataFrame, end_id: int, max_lateness: str | None) -> DataFrame:
-    """The figures of each model, hour and range of 1,024 ids, from the set of that cell's requests."""
-    # A watermark needs a zoned timestamp. Counting from the epoch keeps the session's time zone out of it.
+def _requests(completions: DataFrame, end_id: int) -> DataFrame:
+    """One small row per request, so that a flood of copies collapses before the shuffle."""
+    # Counting from the epoch keeps the session's time zone out of it.
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    hour = F.floor((F.col("completed_at") - epoch).cast("decimal(24,6)") / 3600).cast("long")
+    ending = outcome("new_ids", end_id)
     requests = completions.withColumn("new_ids", new_ids()).select(
+        "completion_id",
         "model",
-        F.timestamp_seconds((F.col("completed_at") - epoch).cast("decimal(24,6)")).alias("event_time"),
-        F.shiftright("completion_id", _REQUEST_BITS).alias("id_range"),
-        F.struct(
-            "completion_id",
-            outcome("new_ids", end_id).alias("outcome"),
-            F.zeroifnull(F.array_size("new_ids")).alias("n_new"),
-        ).alias("request"),
-    )
-    if max_lateness:
-        requests = requests.withWatermark("event_time", max_lateness)
-
-    def with_outcome(name: str) -> Column:
-        return F.array_size(F.filter("requests", lambda request: request["outcome"] == name))
-
-    return (
-        requests.groupBy("model", F.window("event_time", "1 hour"), "id_range")
-        .agg(F.collect_set("request").alias("requests"))
-        .select(
-            "model",
-            F.timestamp_add("SECOND", F.unix_seconds("window.start"), epoch).alias("hour_start"),
-            "id_range",
-            F.array_size("requests").alias("n_requests"),
-            with_outcome(FAILED).alias("n_failed"),
-            with_outcome(CUT).alias("n_cut"),
-            F.aggregate("requests.n_new", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_new_tokens"),
-        )
+        F.timestamp_add("HOUR", hour, epoch).alias("hour_start"),
+        hour.alias("_hour"),
+        F.lit(1).cast("long").alias("n_requests"),
+        (ending == FAILED).cast("long").alias("n_failed"),
+        (ending == CUT).cast("long").alias("n_cut"),
+        F.zeroifnull(F.array_size("new_ids")).cast("long").alias("n_new_tokens"),
     )
+    return requests.distinct()
 
 
 def monitor_completions(
-    completions: DataFrame,
-    out_dir: str,
-    end_id: int = END_ID,
-    max_lateness: str | None = None,
-    every: str | None = None,
+    completions: DataFrame, out_dir: str, end_id: int = END_ID, every: str | None = None
 ) -> StreamingQuery:
     """Count requests, failures, cut-off answers and new tokens per model and hour, each request once.
 
-    The state holds a set of small request summaries for every hour and range of 1,024 ids. Sets merge before the
-    shuffle, so a flood of copies never meets in one task. No row is too late by default, and the state keeps
-    growing; a ``max_lateness`` such as ``"7 days"`` frees the hours older than that and ignores rows for them.
+    The ids that have been counted are kept in a table, and a batch adds only the requests that aren't in it.
     """
-    changed_cells = _request_cells(completions, end_id, max_lateness)
-
-    def by_hour(some_cells: DataFrame) -> DataFrame:
-        return _summed(some_cells, ["model", "hour_start"], _REQUEST_COUNTS)
-
-    def newest(versions: DataFrame) -> DataFrame:
-        """A cell's counts only grow, so its newest version is its greatest."""
-        greatest = [F.max(name).alias(name) for name in _REQUEST_COUNTS]
-        return versions.groupBy("model", "hour_start", "id_range").agg(*greatest)
-
-    cells = _table(changed_cells, out_dir, "cells", newest)
-    hours = _table(by_hour(_no_rows(changed_cells)), out_dir)
-
-    def publish(batch: DataFrame) -> None:
-        # As text, a time without a zone makes the round trip whatever the session's zone is.
-        first = cells.update(batch).agg(F.min("hour_start").cast("string")).first()[0]
-        touched = F.col("hour_start") >= F.lit(first).cast("timestamp_ntz")
-        _replace_rows(hours, touched, by_hour(cells.read().where(touched)))
-
-    return _for_each_batch(changed_cells, "update", publish, out_dir, every)
+    no_requests = _requests(_no_rows(completions), end_id)
+    seen = _table(no_requests.select("completion_id"), out_dir, "seen", DataFrame.distinct, "completion_id")
+    hours = _summary(no_requests.drop("completion_id"), out_dir, ["model", "hour_start", "_hour"])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(_requests(batch, end_id)) as requests:
+            counted = seen.read(_own_keys(requests, "completion_id", salt_by="completion_id"))
+            new = join_large(requests, counted, "completion_id", "left_anti").drop("completion_id")
+            own_hours = hours.read().where(_near_keys(requests, "_hour"))
+            # The figures go first: once the ids are stored, a repeated batch would find nothing new.
+            hours.update(_added_up(own_hours, new, batch_id))
+            seen.update(requests)
+
+    return _for_each_batch(completions, "append", publish, out_dir, every)

@@ -209,21 +209,23 @@ class Expected:
             sizes = {"n_records": len(records), "n_pairs": len(pairs)}
             yield {"split": split, "placeholder": placeholder, **sizes, "loss": loss, "perplexity": math.exp(loss)}
 
-    def generate_batch(self):
+    def generate_batch(self, limit=None):
         for sample in self.samples:
-            reply = self._encode(re.sub("([0-9]+)", r"{{time:\1}}", str(sample["text"])))[:100]
+            reply = self._encode(re.sub("([0-9]+)", r"{{time:\1}}", str(sample["text"])))[:limit]
             response = self._decode(self._encode(prompt(sample["text"])) + reply, self.special)
-            yield {"sample_id": sample["sample_id"], "n_new": len(reply), "response": response}
+            yield {"sample_id": sample["sample_id"], "n_new": len(reply), "cut": False, "response": response}
 
-    def batch_inference(self):
-        for row in self.generate_batch():
+    def stream_inference(self, limit=None):
+        for row in self.generate_batch(limit):
             answer = row.pop("response").rpartition("assistant")[2].strip()
             yield {**row, "answer": answer}
 
-    stream_inference = batch_inference
+    def batch_inference(self):
+        for row in self.stream_inference(100):
+            yield {name: value for name, value in row.items() if name != "cut"}
 
     def evaluate_model(self):
-        answers = {row["sample_id"]: row["answer"] for row in self.batch_inference()}
+        answers = {row["sample_id"]: row["answer"] for row in self.stream_inference()}
         counts = [match_counts(gold_of(sample), mentions(answers[sample["sample_id"]])) for sample in self.samples]
         sums = {name: sum(own[name] for own in counts) for name in match_counts([], [])}
         paired = sums["exact_matches"] + sums["partial_matches"]
@@ -234,7 +236,7 @@ class Expected:
             return dict(zip(["precision", "recall", "f1"], shares))
 
         yield {
-            **{"n_samples": len(counts), **sums},
+            **{"n_samples": len(counts), "n_cut": 0, **sums},
             **{"false_positives": sums["pred_entities"] - paired, "false_negatives": sums["true_entities"] - paired},
             **{f"micro_{name}": value for name, value in ratios(sums).items()},
             **{f"macro_{name}": sum(ratios(c)[name] for c in counts) / max(len(counts), 1) for name in ratios(sums)},

@@ -29,9 +29,10 @@ UNFRIENDLY_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """As on a cluster, a task that fails is tried again."""
-    session = build_session("local[*,2]", TEST_SETTINGS)
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("local[*,2]", TEST_SETTINGS | shared)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -45,12 +46,18 @@ def unfriendly_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory):
+def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def folders(sample_tables, tmp_path_factory):
     """The data folders by name: two sizes of the sample tables, tables of odd rows, and tables without rows."""
-    root = Path(os.environ["TEST_DATA_DIR"])
     return {
-        "small": str(root / "sf0.001"),
-        "sample": str(root / "sf0.01"),
+        "small": str(sample_tables / "sf0.001"),
+        "sample": str(sample_tables / "sf0.01"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in TABLES}),
     }

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from dataclasses import dataclass
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -26,11 +29,17 @@ def test_run_passes_parameters_and_saves_the_result(spark, folders, tmp_path, ca
     assert "entity_type" in capsys.readouterr().out
 
 
-def test_run_changes_single_training_settings(spark, folders, tmp_path):
-    settings = 'settings={"rank": 2, "epochs": 1, "steps_per_epoch": 1}'
-    main(["run", "finetune_adapter", "--data", folders["awkward"], "--out", str(tmp_path), "--set", settings])
-    [run] = pq.read_table(tmp_path / "training_runs.parquet").to_pylist()
-    assert (run["lora_rank"], run["num_train_epochs"]) == (2, 1)
+def test_run_changes_single_fields_of_a_jobs_settings(spark, capsys):
+    @dataclass(frozen=True)
+    class Span:
+        start: int = 70
+        end: int = 99
+
+    def count_up(spark, data_dir, span=Span()):
+        return spark.range(span.start, span.end)
+
+    main(["run", "count_up", "--data", "anywhere", "--set", 'span={"end": 72}'], {"count_up": count_up})
+    assert re.findall(r"\d+", capsys.readouterr().out) == ["70", "71"]
 
 
 def test_run_loads_a_model_by_name(spark, folders, tmp_path):

@@ -3,6 +3,7 @@
 import csv
 import json
 import random
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spanloom.operators.scoring import SCORE_COLUMNS
-from spanloom.plans import corpus, dataset, evaluation, profiles, refresh, sequences
+from spanloom.plans import corpus, dataset, evaluation, inference, profiles, refresh, sequences
 from spanloom.schemas import MissingColumnsError
 from spanloom.sources import files, storage
 from spanloom.sources.corpus import load
@@ -62,6 +63,16 @@ def test_a_sink_replaces_an_earlier_table_but_no_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+@pytest.mark.parametrize("place", ["notes.txt", "part=0/notes.txt", "a=b.txt"])
+def test_a_file_that_someone_put_into_a_finished_table_survives(spark, tmp_path, place):
+    rows = spark.range(2).selectExpr("id", "id AS part")
+    files.write_corpus(rows, tmp_path, ["part"])
+    (tmp_path / place).write_text("mine")
+    with pytest.raises(FileExistsError, match=place):
+        files.write_corpus(rows, tmp_path, ["part"])
+    assert (tmp_path / place).read_text() == "mine"
+
+
 def test_a_listing_has_every_name_however_odd(spark, tmp_path):
     assert storage.list_names(spark, tmp_path) == storage.list_names(spark, tmp_path / "missing") == []
     names = ["_mark", "a, b", "k=%41", "x y"]
@@ -175,8 +186,20 @@ def test_packing_stops_clearly_without_a_finished_dataset(spark, folders, tmp_pa
 
 def test_each_model_gets_its_ten_column_csv(spark, folders, tmp_path):
     evaluation.strict_evaluation(spark, folders["small"], tmp_path)
-    for model in {row["model"] for row in read_rows(folders["small"], "predictions")}:
-        assert lines_in(tmp_path / f"scores/model={model}", "*.csv")[0] == ",".join(SCORE_COLUMNS)
+    models = dict(as_tuples(pq.read_table(tmp_path / "models")))
+    assert models.keys() == {row["model"] for row in read_rows(folders["small"], "predictions")}
+    for folder in models.values():
+        assert lines_in(tmp_path / f"scores/folder={folder}", "*.csv")[0] == ",".join(SCORE_COLUMNS)
+
+
+@pytest.mark.parametrize("job", [evaluation.strict_evaluation, inference.pending_inference])
+def test_any_model_name_gets_a_folder_and_comes_back_unchanged(spark, tmp_path, job):
+    names = ["", "../x", "M", "m", "模型" * 100]
+    attempt = {"prediction_id": 1, "sample_id": 1, "predicted_at": datetime(2026, 1, 1)}
+    attempts = [{**attempt, "model": name} for name in names]
+    data = write_tables(tmp_path, {"eval_samples": [{"sample_id": 1}], "predictions": attempts})
+    assert as_tuples(job(spark, data, tmp_path / "out").select("model")) == [(name,) for name in names]
+    assert len({folder.name.lower() for folder in tmp_path.glob("out/*/folder=*")}) == len(names)
 
 
 def test_the_validation_report_reads_as_text(spark, tmp_path):
@@ -186,7 +209,7 @@ def test_the_validation_report_reads_as_text(spark, tmp_path):
     report = lines_in(tmp_path / "report", "*.txt")
     assert report[:4] == ["Validation set report", "", "Files that hold the task", "  with_task: 1 of 2 (50.0%)"]
     assert {"  体育: 1 of 1 (100.0%)", "  output: 0 of 1 (0.0%)", "  train: 1 of 2 (50.0%)"} <= set(report)
-    assert report[-3:] == ["Files", "  v0 (1.5 MB)", "  v1 (size unknown)"]
+    assert report[-5:] == ["  v1: 1", "", "Files", "  v0 (1.5 MB)", "  v1 (size unknown)"]
 
 
 def test_scratch_tables_go_to_the_shared_folder_of_the_session(spark):
@@ -201,7 +224,8 @@ def test_a_table_that_is_computed_once_is_released_even_if_the_job_fails(spark):
     assert rows.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))

@@ -18,7 +18,7 @@ from spanloom.plans.inference_sql import UPSERT_PREDICTIONS
 from spanloom.plans.inputs_sql import CURRENT_LINES
 from spanloom.plans.runs_sql import TRAINING_REPORT
 from tests.brute_force import TYPES, Expected, gold_of, mentions
-from tests.helpers import assert_same_rows, read_rows, run_sql
+from tests.helpers import as_tuples, assert_same_rows, read_rows, run_sql
 
 expected_for = cache(Expected)
 
@@ -132,18 +132,10 @@ def test_tagger_is_accurate_on_held_out_passages_and_unseen_entities(result, fol
     assert (unseen & tagged).total() / unseen.total() >= 0.8
 
 
-@runs("finetune_adapter", data=("small", "awkward"))
-def test_adapter_lowers_the_held_out_loss_and_keeps_its_best_epoch(result, job, data):
-    log = result.sort_by("epoch").to_pydict()
-    assert log["epoch"] == [0, 1, 2, 3, 4, 5]
-    assert log["train_loss"][-1] < 0.7 * log["train_loss"][0]
-    assert min(log["eval_loss"]) < 0.8 * log["eval_loss"][0]
-    assert log["kept"] == [loss == min(log["eval_loss"]) for loss in log["eval_loss"]]
-
-
-@runs("finetune_adapter", data=("empty",))
-def test_adapter_without_blocks_has_no_losses(result, job, data):
-    assert result["train_loss"].null_count == result["eval_loss"].null_count == 6
+@runs("screen_shard_delivery")
+def test_a_sound_file_is_taken_in_whole(result, folders, job, data):
+    n_rows, n_task_rows = len(read_rows(folders[data], "corpus_rows")), len(expected_for(folders[data]).task_rows)
+    assert as_tuples(result) == [("corpus_rows.parquet", "", True, n_rows, n_task_rows, n_task_rows)]
 
 
 @runs("compare_with_baselines")

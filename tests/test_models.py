@@ -2,15 +2,12 @@
 
 from itertools import product
 
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spanloom.models.adapter import AdapterSettings, LowRankAdapter, adapter_examples
-from spanloom.models.descent import run_pass
 from spanloom.models.lexicon import tag_with_lexicon
-from spanloom.models.tagger import load_tagger, train_tagger
+from spanloom.models.tagger import load_tagger, slot_occupancy, train_tagger
 from spanloom.plans import training
 from tests.helpers import as_tuples, corpus_row, write_tables
 
@@ -54,10 +51,17 @@ def test_the_tagger_does_not_depend_on_partitioning(labelled):
     assert as_tuples(train_tagger(labelled.coalesce(1))) == as_tuples(train_tagger(labelled.repartition(5)))
 
 
+def test_the_tagger_keeps_its_number_of_slots_with_the_model(spark, labelled):
+    crowded, roomy = (train_tagger(labelled, slot_bits=bits) for bits in (2, 14))
+    assert slot_occupancy(crowded) == 1 and slot_occupancy(roomy) < 0.1
+    passage = spark.createDataFrame([("请问甲乙先生住在丙丁附近吗",)], "text string")
+    assert [row[2] for row in as_tuples(passage.select(F.inline(load_tagger(roomy)("text"))))] == ["甲乙", "丙丁"]
+
+
 def test_the_tagger_reports_its_validation_score(spark, folders, tmp_path):
     training.train_entity_tagger(spark, folders["small"], tmp_path)
     [scores] = pq.read_table(tmp_path / "validation_scores").to_pylist()
-    assert scores["n_samples"] > 0 and scores["micro_f1"] > 0.65
+    assert scores["n_samples"] > 0 and scores["micro_f1"] > 0.65 and 0 < scores["slot_occupancy"] < 0.5
 
 
 def test_the_kept_classifier_is_the_best_and_not_the_last(spark, tmp_path):
@@ -66,43 +70,3 @@ def test_the_kept_classifier_is_the_best_and_not_the_last(spark, tmp_path):
     eval_losses = [loss for _, _, loss in as_tuples(losses)]
     assert eval_losses == sorted(set(eval_losses))
     assert as_tuples(pq.read_table(tmp_path / "model")) == [("a", [0.0] * 6)]
-
-
-def test_the_adapters_loss_and_gradient_equal_a_direct_calculation(spark):
-    rng = np.random.default_rng(0)
-    ids, blocks = np.array([3, 5, 8, 13]), rng.integers(4, size=(6, 10))
-    seen, weights = rng.integers(3, size=(4, 4)) * [[1], [1], [1], [0]], rng.normal(size=(4, 4))
-    frozen = np.log(seen + (seen.sum(axis=0) + 1) / (seen.sum() + 4))
-    base = spark.createDataFrame(
-        [(*ids[pair].tolist(), int(seen[tuple(pair)])) for pair in np.argwhere(seen)], "context int, target int, n long"
-    )
-    table = spark.createDataFrame(
-        [("train", n, ids[block].tolist()) for n, block in enumerate(blocks)],
-        "split string, block_id long, input_ids array<int>",
-    )
-    adapter = LowRankAdapter(adapter_examples(table, base, 2), base, ids, AdapterSettings(rank=2, alpha=4))
-
-    def direct_loss(at):
-        logits = frozen + 2 * at[:, :2] @ at[:, 2:].T
-        surprise = np.log(np.exp(logits).sum(axis=1, keepdims=True)) - logits
-        return surprise[blocks[:, :-1], blocks[:, 1:]].mean()
-
-    scored = run_pass(adapter.examples.where("batch IN (0, 1)"), weights, adapter.batch_loss)
-    nudges = 1e-5 * np.eye(16).reshape(16, 4, 4)
-    slopes = [(direct_loss(weights + nudge) - direct_loss(weights - nudge)) / 2e-5 for nudge in nudges]
-    for losses in (scored.losses, adapter.losses({"weights": weights})):
-        assert losses == {"train": pytest.approx(direct_loss(weights), rel=1e-5), "validation": None}
-    assert scored.gradient.ravel() == pytest.approx(slopes, abs=1e-4)
-
-
-def test_an_adapter_too_large_to_broadcast_is_refused():
-    with pytest.raises(ValueError, match="too large"):
-        LowRankAdapter(None, None, range(1 << 20), AdapterSettings())
-
-
-def test_the_learning_rate_warms_up_and_then_decays():
-    settings = AdapterSettings(epochs=5, steps_per_epoch=20, learning_rate=1.0)
-    rates = [settings.rate_at(step) for step in range(1, 101)]
-    assert rates[:3] == pytest.approx([1 / 3, 2 / 3, 1])
-    assert rates[2:] == sorted(rates[2:], reverse=True)
-    assert 0 < rates[-1] < 0.01

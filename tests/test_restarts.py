@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from contextlib import contextmanager
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -10,7 +11,6 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
-from spanloom.models.adapter import AdapterSettings
 from spanloom.models.tokenizers import VocabularyTokenizer
 from spanloom.operators.answers import latest_answers
 from spanloom.plans import (
@@ -19,7 +19,6 @@ from spanloom.plans import (
     inference,
     inference_sql,
     refresh,
-    runs,
     sequences,
     streams,
     streams_sql,
@@ -29,7 +28,7 @@ from spanloom.sources import storage
 from spanloom.sources.corpus import load
 from spanloom.sources.versioned import VersionedTable
 from tests.brute_force import Expected, cut
-from tests.helpers import as_dicts, as_tuples, assert_same_rows, corpus_row, read_rows, run_sql, write_tables
+from tests.helpers import arrow_table, as_tuples, assert_same_rows, corpus_row, read_rows, run_sql, write_tables
 
 
 class Stopped(Exception):
@@ -162,13 +161,24 @@ def test_changes_are_folded_in_before_they_pile_up(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", ["stream_source_profile", "stream_loss_monitor", "stream_model_scores", "stream_completion_windows"]
+    ("job", "name", "table"),
+    [
+        ("stream_source_profile", "corpus_rows", "published"),
+        ("stream_loss_monitor", "loss_logs", "published"),
+        ("stream_model_scores", "predictions", "published"),
+        ("stream_model_scores", "predictions", "scores"),
+        ("stream_completion_windows", "completions", "seen"),
+    ],
 )
-def test_a_monitor_that_dies_while_publishing_counts_its_batch_once(spark, folders, tmp_path, job):
-    data, run = folders["awkward"], getattr(streams, job)
-    with stopped_at("published/0", nth=2):
-        run(spark, data, tmp_path)
-    assert_same_rows(run(spark, data, tmp_path), run_sql(data, getattr(streams_sql, job.upper())))
+def test_a_monitor_that_dies_between_its_writes_counts_its_batch_once(spark, folders, tmp_path, job, name, table):
+    data, inbox = folders["awkward"], tmp_path / "inbox"
+    inbox.mkdir()
+    for part in range(2):
+        pq.write_table(arrow_table(name, read_rows(data, name)[part::2]), inbox / f"{part}.parquet")
+    run = partial(getattr(streams, job), spark, data, tmp_path / "out", inbox=inbox, batch_bytes=1)
+    with stopped_at(f"{table}/0", nth=2):
+        run()
+    assert_same_rows(run(), run_sql(data, getattr(streams_sql, job.upper())))
 
 
 def test_the_classifier_resumes_after_its_last_saved_epoch(spark, folders, tmp_path):
@@ -179,20 +189,3 @@ def test_the_classifier_resumes_after_its_last_saved_epoch(spark, folders, tmp_p
     assert_same_rows(training.type_classifier_epochs(spark, data, tmp_path), Expected(data).type_classifier_epochs())
     assert parts(tmp_path / "checkpoints/epoch-002") == saved
     assert_same_rows(pq.read_table(tmp_path / "model"), pq.read_table(tmp_path / "checkpoints/epoch-005"))
-
-
-def test_the_adapter_resumes_with_its_optimizer_state(spark, folders, tmp_path):
-    rows = read_rows(folders["small"], "corpus_rows")
-    data = write_tables(tmp_path / "data", {"corpus_rows": rows, "vocab_tokens": []})
-    settings = AdapterSettings(rank=4, alpha=8, epochs=2, steps_per_epoch=1)
-    with stopped_at("epoch-002/_FINISHED"):
-        training.finetune_adapter(spark, data, tmp_path, settings=settings)
-    resumed = as_tuples(training.finetune_adapter(spark, data, tmp_path, settings=settings))
-    unbroken = as_tuples(training.finetune_adapter(spark, data, settings=settings))
-    assert resumed == [pytest.approx(row, rel=1e-5) for row in unbroken]
-
-    [summary] = as_dicts(runs.training_report(spark, tmp_path))
-    assert (summary["total_steps"], summary["n_evals"]) == (2, 2) and summary["training_seconds"] > 0
-    assert summary["initial_loss"] == pytest.approx(unbroken[0][2], rel=1e-5)
-    [kept_step] = [step for _, step, _, _, kept in resumed if kept]
-    assert runs.best_checkpoint(spark, tmp_path).first().saved_step == kept_step

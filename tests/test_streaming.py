@@ -13,7 +13,17 @@ from spanloom.sources.files import read_splits
 from spanloom.streaming import monitors
 from spanloom.streaming.folders import finish, watch
 from spanloom.streaming.ingest import ingest_records, ingest_shards
-from tests.helpers import arrow_table, as_tuples, assert_same_rows, corpus_row, read_rows, run_sql, table, write_tables
+from tests.helpers import (
+    arrow_table,
+    as_tuples,
+    assert_same_rows,
+    corpus_row,
+    read_rows,
+    rows_moved,
+    run_sql,
+    table,
+    write_tables,
+)
 
 NOON = datetime(2026, 3, 1, 12)
 
@@ -61,10 +71,9 @@ def test_a_folder_is_read_in_place_and_a_batch_leaves_other_keys_alone(spark, fo
     land(folder, name, *rows[:third])
     land(folder, name, *rows[2 * third :])
     land(folder, name)
-    result = getattr(streams, job)(spark, data, tmp_path / "out", batches=4)
+    result = getattr(streams, job)(spark, data, tmp_path / "out", batch_bytes=1)
     assert_same_rows(result, run_sql(folders["awkward"], getattr(streams_sql, job.upper())))
     assert len(list((tmp_path / "out/checkpoint/commits").glob("[0-9]*"))) == 4
-    assert not (tmp_path / "out/inbox").exists()
 
 
 def test_published_shards_are_followed_as_they_land(spark, tmp_path):
@@ -97,6 +106,14 @@ def test_inference_that_failed_on_a_later_file_keeps_its_earlier_answers(spark,
     assert run("resumed") == [(1, "first"), (2, "resumed")]
 
 
+def test_inference_refuses_to_resume_with_another_model(spark, tmp_path):
+    data = write_tables(tmp_path, {"vocab_tokens": [], "eval_samples": [{"sample_id": 1}]})
+    streams.stream_inference(spark, data, tmp_path / "out")
+    for change in ({"model_name": "v2"}, {"make_predictor": lambda: None}, {"max_new_tokens": 5}):
+        with pytest.raises(ValueError, match="model has changed"):
+            streams.stream_inference(spark, data, tmp_path / "out", **change)
+
+
 def test_a_single_file_is_taken_once_and_refused_if_it_changes(spark, tmp_path):
     data = write_tables(tmp_path, {"corpus_rows": [corpus_row(n) for n in range(9)]})
     for _ in range(2):
@@ -108,7 +125,7 @@ def test_a_single_file_is_taken_once_and_refused_if_it_changes(spark, tmp_path):
 
 def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, inbox, tmp_path):
     def ingest():
-        finish(ingest_records(watch(spark, inbox, TABLES["corpus_rows"], files_per_batch=1), tmp_path))
+        finish(ingest_records(watch(spark, inbox, TABLES["corpus_rows"], batch_bytes=1), tmp_path))
 
     land(inbox, "corpus_rows", corpus_row(1), corpus_row(2, input=None, output=None))
     ingest()
@@ -141,16 +158,46 @@ def test_a_running_monitor_takes_back_a_score_when_a_retry_arrives(spark, inbox,
         query.stop()
 
 
-@pytest.mark.parametrize(("max_lateness", "at_noon"), [(None, 2), ("1 day", 1)])
-def test_late_requests_count_unless_a_limit_is_set(spark, inbox, tmp_path, max_lateness, at_noon):
+def test_a_request_counts_once_however_late_it_comes_and_no_state_is_kept(spark, inbox, tmp_path):
     def deliver(*requests):
         rows = [{"completion_id": i, "model": "m", "prompt_tokens": 0, "completed_at": at} for i, at in requests]
         land(inbox, "completions", *rows)
-        stream = watch(spark, inbox, TABLES["completions"])
-        finish([monitors.monitor_completions(stream, tmp_path, max_lateness=max_lateness)])
+        finish([monitors.monitor_completions(watch(spark, inbox, TABLES["completions"]), tmp_path)])
 
     later = NOON + timedelta(days=20)
     deliver((1, NOON), (2, later))
+    for commit in tmp_path.glob("checkpoint/commits/*0*"):
+        commit.unlink()
     deliver((1, NOON), (2, later), (3, NOON))
     hours = monitors.published(spark, tmp_path).select("hour_start", "n_requests")
-    assert as_tuples(hours) == [(NOON, at_noon), (later, 1)]
+    assert as_tuples(hours) == [(NOON, 2), (later, 1)]
+    assert not (tmp_path / "checkpoint/state").exists()
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        ("stream_loss_monitor", "loss_logs"),
+        ("stream_model_scores", "predictions"),
+        ("stream_completion_windows", "completions"),
+    ],
+)
+def test_two_rows_at_the_ends_of_a_long_history_cost_little(spark, inbox, tmp_path, job, name):
+    def row(key, attempt=0):
+        times = dict.fromkeys(["logged_at", "predicted_at", "completed_at"], NOON + timedelta(hours=key))
+        ids = {"run_id": key, "sample_id": key, "prediction_id": 2 * key + attempt, "completion_id": 2 * key + attempt}
+        return {**times, **ids, "step": attempt, "model": "m", "predicted": "{{a:b}}" * attempt, "prompt_tokens": 0}
+
+    history = 200_000
+    spark.range(0, history, 1, 1).selectExpr(
+        "id AS sample_id", "'' AS text", "array(named_struct('type', 'a', 'entity', 'b')) AS entities"
+    ).write.option("parquet.page.row.count.limit", 1000).parquet(str(tmp_path / "gold"))
+    next((tmp_path / "gold").glob("part-*")).rename(tmp_path / "eval_samples.parquet")
+    land(inbox, name, *map(row, range(history)))
+    getattr(streams, job)(spark, tmp_path, tmp_path / "out", inbox)
+
+    land(inbox, name, row(0, attempt=1), row(history - 1, attempt=1))
+    with rows_moved(spark) as moved:
+        getattr(streams, job)(spark, tmp_path, tmp_path / "out", inbox)
+    assert 0 < moved["read"] < history / 10
+    assert 0 < moved["written"] <= 4

@@ -15,10 +15,11 @@ from spanloom.operators.inference import generate_batch
 from spanloom.operators.sequences import length_grouped_batches, pack_sequences
 from spanloom.operators.tokens import detokenize, tokenize
 from spanloom.plans import inference, sequences
+from spanloom.plans.evaluation import evaluate_model
 from spanloom.plans.prompts import training_chats
 from spanloom.sources.corpus import load
 from tests.brute_force import cut, longest_pieces
-from tests.helpers import as_tuples
+from tests.helpers import as_tuples, write_tables
 
 texts = st.text("ab\0\né字😀", max_size=12)
 
@@ -64,10 +65,11 @@ def test_a_text_longer_than_a_chunk_is_encoded_whole():
     assert tokenizer.encode(["ab" * 200_000 + "a", "b"]) == [[256] * 200_000 + [97], [98]]
 
 
-def test_an_oversized_vocabulary_is_refused(spark, folders, monkeypatch):
-    monkeypatch.setattr(tokenizers, "MAX_VOCABULARY_TOKENS", 3)
+def test_an_oversized_vocabulary_is_refused(spark, folders):
+    session = spark.newSession()
+    session.conf.set(tokenizers.VOCABULARY_BYTES_SETTING, "1000")
     with pytest.raises(ValueError, match="too large"):
-        VocabularyTokenizer.from_table(load(spark, folders["awkward"], "vocab_tokens"))
+        sequences.tokenize_records(session, folders["small"])
 
 
 def test_a_tokenizer_file_runs_on_the_workers(spark):
@@ -128,6 +130,14 @@ def test_inference_runs_the_callers_model_and_cuts_its_reply(spark, folders):
     assert as_tuples(answers.select("n_new", "answer").distinct()) == [(8, "limit 8")]
 
 
+@pytest.mark.parametrize(("limit", "found", "n_cut"), [(None, 1, 0), (100, 0, 1)])
+def test_evaluation_scores_whole_replies_or_says_how_many_were_cut(spark, tmp_path, limit, found, n_cut):
+    sample = {"sample_id": 1, "text": "字" * 150 + "9", "entities": [{"type": "time", "entity": "9"}]}
+    data = write_tables(tmp_path, {"eval_samples": [sample]})
+    totals = evaluate_model(spark, data, tokenizer=code_point_tokenizer(), max_new_tokens=limit)
+    assert as_tuples(totals.select("exact_matches", "n_cut")) == [(found, n_cut)]
+
+
 def test_a_worker_loads_the_model_once_and_gets_bounded_batches(spark):
     def make_predictor():
         instance = os.urandom(8).hex()
