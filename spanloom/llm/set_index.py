@@ -1,6 +1,6 @@
 """The index of the Jaccard join: which families of shingle sets might link.
 
-Sets that link share a shingle early in a rare-first order, so only their prefixes are indexed. A shingle's list is
+Sets that link share shingles early in a rare-first order, so only their prefixes are indexed. A shingle's list is
 kept in blocks by set size, each sorted by position, and a probe skips a block from the first entry that stands too
 late. A family of highly similar sets has one entry per list, however many members it has.
 """
@@ -27,6 +27,9 @@ from spanloom.operators.distribution import join_large
 
 # So many of the most frequent shingles (16 MiB) go last in the order. The order decides the cost, never the result.
 _RANKED_SHINGLES = 1 << 20
+# A prefix is longer than the least by this part of the needed overlap, and must then hold as many more matches. That
+# rules out texts that only share a passage before they are fetched (Wang, Li and Feng, SIGMOD 2012).
+_SPARE_PART = 16
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,8 @@ class Similarity:
                 yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
     def prefix_length(self, size: int) -> int:
-        return size - math.ceil(self.threshold * size) + 1
+        overlap = math.ceil(self.threshold * size)
+        return size - overlap + 1 + overlap // _SPARE_PART
 
 
 def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -61,6 +65,7 @@ def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     A family is named by a min-hash, which highly similar sets share. It is taken over the rare shingles, so that a
     common line unites nothing, unless the set is ``common``: too few of its shingles are rare to fill the prefix.
+    Then it is taken over the typical ones, so that an edit that a few copies share parts nothing.
     """
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, similarity))
 
@@ -74,9 +79,10 @@ def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 continue
             places = np.searchsorted(ranked, shingles)
             frequency = counts[places] * (ranked[places] == shingles)
-            prefix = np.argsort(frequency, kind="stable")[: similarity.prefix_length(size)]
+            order = np.argsort(frequency, kind="stable")
+            prefix = order[: similarity.prefix_length(size)]
             common = bool(frequency[prefix[-1]])
-            family = shingles[np.argmax(frequency > 0) if common else prefix[0]]
+            family = shingles[np.argmax(2 * frequency > frequency[order[size // 2]]) if common else prefix[0]]
             described.append((size, hashlib.sha256(shingles).digest()[:16], family, common, shingles[prefix]))
         *columns, prefixes = zip(*described)
         bounds = bounds_of(list(map(len, prefixes)))
@@ -139,9 +145,10 @@ def related_families(rows: DataFrame, similarity: Similarity) -> DataFrame:
     share = similarity.threshold / (1 + similarity.threshold)
     scaled = (F.col("size").cast("long") + F.col("probe_size")) * share.numerator
     overlap = F.call_function("div", scaled + share.denominator - 1, F.lit(share.denominator))
+    spare = F.floor(overlap / _SPARE_PART)
 
     def early_enough(rest: Column) -> Column:
-        return rest >= overlap
+        return rest >= overlap - spare
 
     def leading(families: str, rests: str) -> Column:
         return F.slice(families, 1, F.array_size(F.filter(rests, early_enough))).alias(families)
@@ -149,11 +156,12 @@ def related_families(rows: DataFrame, similarity: Similarity) -> DataFrame:
     both_open = early_enough(F.col("rests")[0]) & early_enough(F.col("probe_rests")[0])
     opened = join_large(probing, blocks, "shingle").where((F.col("size") <= F.col("probe_size")) & both_open)
     pairs = (
-        opened.select(leading("families", "rests"), leading("probe_families", "probe_rests"))
+        opened.select(leading("families", "rests"), leading("probe_families", "probe_rests"), spare.alias("spare"))
         .withColumn("probe", F.explode("probe_families"))
         .withColumn("match", F.explode(F.array_remove("families", F.col("probe"))))
-        .select(F.least("probe", "match").alias("family"), F.greatest("probe", "match").alias("other"))
-        .distinct()
+        .groupBy(F.least("probe", "match").alias("family"), F.greatest("probe", "match").alias("other"))
+        .agg((F.count("*") > F.min("spare")).alias("enough"))
+        .where("enough")
     )
     mirrored = F.struct(F.col("other").alias("family"), F.col("family").alias("other"))
     return pairs.select(F.inline(F.array(F.struct("family", "other"), mirrored)))
