@@ -12,17 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spanloom.llm.tables import unused_name
+
 SLICE_BYTES = 2 << 20
 
 # Takes one Arrow array per input column and returns one array or list per output column.
 Compute = Callable[..., Sequence]
 
 
-def whole_text(column: str = "text") -> Column:
-    """The text as valid UTF-8. Null reads as empty, and a broken byte sequence as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
-
-
 def unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A string or binary array as ``bounds`` and ``data``: value ``i`` is ``data[bounds[i]:bounds[i + 1]]``."""
     values = values.cast(pa.large_binary())
@@ -78,13 +75,6 @@ def map_slices(df: DataFrame, compute: Compute, schema: str, size: int = SLICE_B
     return df.mapInArrow(lambda batches: (make(compute(*part.columns)) for part in slices(batches, size)), schema)
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """A lower-case name for a working column, changed if it clashes with one of the caller's."""
-    while name in map(str.lower, df.columns):
-        name += "_"
-    return name
-
-
 def annotate(df: DataFrame, inputs: Sequence[Column], compute: Compute, schema: str) -> DataFrame:
     """Add the columns that ``compute`` derives row for row from ``inputs``, the first of which is the large one.
 

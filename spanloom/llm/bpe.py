@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.llm.batches import annotate, pack, unpack, whole_text
+from spanloom.llm.batches import annotate, pack, unpack
 from spanloom.llm.splitting import Pieces
+from spanloom.llm.tables import whole_text
 from spanloom.llm.vocabulary import NO_TOKEN, WORD_END, Vocabulary, byte_spellings, compiled
 
 ID_TYPE = np.dtype("<u4")

@@ -15,8 +15,9 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spanloom.llm.batches import annotate, whole_text
+from spanloom.llm.batches import annotate
 from spanloom.llm.html_tree import HEADINGS, Element, Page
+from spanloom.llm.tables import whole_text
 
 # Elements, ARIA roles and words of a class or id that mark a page's furniture, and words that mark its content.
 _FURNITURE_TAGS = set(
@@ -50,7 +51,7 @@ _SENTENCE_ENDS = tuple(".!?。！？")
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
 _SHORT_PARAGRAPH, _LONG_PARAGRAPH = 25, 80
-_SIBLING_SHARE, _MIN_SIBLING_SCORE = 0.2, 10
+_FAIR_SHARE, _MIN_SIBLING_SCORE = 0.2, 10
 _PROSE_LINKS, _MENU_LINKS = 0.25, 0.5
 
 
@@ -94,9 +95,11 @@ def main_text(markup: str) -> str:
 
 
 def _name_words(element: Element) -> set[str]:
-    if not element.attributes or element.tag in ("html", "body"):
+    """The words of its classes and id. A heading's id repeats its text, and classes in code only colour it."""
+    if not element.attributes or element.tag in ("html", "body") or element.in_code:
         return set()
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
+    own_id = "" if element.tag in HEADINGS else element.attributes.get("id", "")
+    names = [*element.attributes.get("class", "").split(), own_id]
     return {word.lower() for name in names if not name.startswith(_QUALIFIERS) for word in _NAME_WORD.findall(name)}
 
 
@@ -191,8 +194,14 @@ class _Scores:
         }
 
     def best_container(self) -> Element | None:
-        """The highest score, or the article around it, or the wrapper that holds nothing else and has its siblings."""
-        best = ancestor = max(self._scores, key=self._scores.get, default=None)
+        """The highest score, or the article around it, or the wrapper that holds nothing else and has its siblings.
+
+        An article with a headline needs only a fair score, since unmarked discussions can be wordier than it is.
+        """
+        fair = _FAIR_SHARE * max(self._scores.values(), default=0)
+        articles = [one for one in self._scores if one.tag == "article" and one in self._headlined]
+        favoured = [one for one in articles if self._scores[one] >= fair]
+        best = ancestor = max(favoured or self._scores, key=self._scores.get, default=None)
         while ancestor and ancestor.tag not in _CONTENT_TAGS:
             ancestor = ancestor.parent
         if ancestor or best is None or self.is_link_list(best):
@@ -214,7 +223,7 @@ class _Scores:
         if best.attributes.get("class") and sibling.attributes.get("class") == best.attributes["class"]:
             return sibling in self._has_prose
         least = 0 if sibling in self._has_prose else _MIN_SIBLING_SCORE
-        return self._scores.get(sibling, 0) >= max(least, _SIBLING_SHARE * self._scores.get(best, 0))
+        return self._scores.get(sibling, 0) >= max(least, _FAIR_SHARE * self._scores.get(best, 0))
 
     def is_link_list(self, element: Element) -> bool:
         if element.block is not element or element.tag in _PARAGRAPH_TAGS or element.tag in _CELL_TAGS:

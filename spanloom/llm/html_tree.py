@@ -52,6 +52,7 @@ class Element:
     def __post_init__(self) -> None:
         self.block = self.parent.block if self.tag in _INLINE else self
         self.in_link = (self.tag == "a" and "href" in self.attributes) or bool(self.parent and self.parent.in_link)
+        self.in_code = bool(self.parent and (self.parent.in_code or self.parent.tag in ("code", "pre")))
 
 
 class Page:

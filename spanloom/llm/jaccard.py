@@ -13,11 +13,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.llm.batches import unused_name, whole_text
 from spanloom.llm.components import smallest_reachable
 from spanloom.llm.set_index import Similarity, describe_sets, related_families
 from spanloom.llm.set_overlaps import SETS_PER_CHUNK, Verifier
-from spanloom.llm.tables import row_key, settle
+from spanloom.llm.tables import row_key, settle, unused_name, whole_text
 from spanloom.operators.distribution import join_large
 
 SHINGLE_WORDS = 5

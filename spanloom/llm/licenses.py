@@ -10,8 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from spanloom.llm.batches import annotate, whole_text
+from spanloom.llm.batches import annotate
 from spanloom.llm.license_expressions import UNKNOWN_RESTRICTION, Terms, evaluate, restriction_of, to_postfix
+from spanloom.llm.tables import whole_text
 from spanloom.llm.words import NOT_ALPHANUMERIC, Words
 
 # Notices as lower-case words without punctuation, and the licence that each names.

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanloom.llm.batches import batch_maker, expand, map_slices, pack, unpack, whole_text
-from spanloom.llm.tables import settle
+from spanloom.llm.batches import batch_maker, expand, map_slices, pack, unpack
+from spanloom.llm.tables import settle, whole_text
 from spanloom.llm.transducer import Transducer
 from spanloom.llm.vocabulary import compiled
 

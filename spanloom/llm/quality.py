@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.basics import let, ratio
-from spanloom.llm.batches import unused_name, whole_text
-from spanloom.llm.tables import settle
+from spanloom.llm.tables import settle, unused_name, whole_text
 from spanloom.operators.distribution import join_lookup
 
 MIN_WORDS = 20

@@ -23,9 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.llm.batches import annotate, batch_maker, expand, map_slices, slices, unpack, unused_name, whole_text
+from spanloom.llm.batches import annotate, batch_maker, expand, map_slices, slices, unpack
 from spanloom.llm.suffix_tree import repeated_windows
-from spanloom.llm.tables import row_key, settle
+from spanloom.llm.tables import row_key, settle, unused_name, whole_text
 from spanloom.llm.words import Words, mix, window_hashes
 from spanloom.operators.distribution import join_large, join_lookup
 

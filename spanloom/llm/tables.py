@@ -1,4 +1,4 @@
-"""Row keys and intermediate tables of the operators that take several passes."""
+"""The columns that operators derive from their caller's table, and the tables that they leave between passes."""
 
 from __future__ import annotations
 
@@ -12,6 +12,18 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROW_KEY = "struct<doc_id: long, variant: int>"
 
 
+def whole_text(column: str = "text") -> Column:
+    """The text as valid UTF-8. Null reads as empty, and a broken byte sequence as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A lower-case name for a working column, changed if it clashes with one of the caller's."""
+    while name in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def row_key() -> Column:
     """A document's id with a hash of its text, which keeps apart different texts under one id. It orders by id."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("variant"))

@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.llm.batches import annotate, batch_maker, bounds_of, map_slices, pack, unpack, whole_text
+from spanloom.llm.batches import annotate, batch_maker, bounds_of, map_slices, pack, unpack
 from spanloom.llm.lookup import MISSING, IntegerMap
-from spanloom.llm.tables import settle
+from spanloom.llm.tables import settle, whole_text
 from spanloom.llm.words import NOT_ALPHANUMERIC, Words
 
 MAX_EXAMPLES = 20_000

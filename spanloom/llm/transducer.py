@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spanloom.llm.batches import annotate, bounds_of, pack, unpack, whole_text
+from spanloom.llm.batches import annotate, bounds_of, pack, unpack
 from spanloom.llm.bpe import ID_TYPE, encode_distinct
 from spanloom.llm.lookup import MISSING, IntegerMap
+from spanloom.llm.tables import whole_text
 from spanloom.llm.vocabulary import NO_TOKEN, Vocabulary, compiled
 
 CHUNK_BYTES = 128

@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spanloom.llm.batches import annotate, slices, unpack, whole_text
+from spanloom.llm.batches import annotate, slices, unpack
 from spanloom.llm.lookup import MISSING, IntegerMap
+from spanloom.llm.tables import whole_text
 from spanloom.llm.words import Words, window_hashes
 from tests.helpers import as_tuples
 from tests.llm import brute_force

@@ -40,6 +40,14 @@ PAGES = {
         f"</div><div class='commentList'>{NOISE}</div>",
         ["Title", *[A] * 9],
     ),
+    "unmarked discussion": (
+        f"<main><article><h1>Title</h1><p>{A}</p></article><div>{f'<p>{NOISE}</p>' * 12}</div></main>",
+        ["Title", A],
+    ),
+    "names that only look like furniture": (
+        "<article class='tag-ads'><h2 id='cookies'>Cookies</h2><pre>x <span class='comment'># why</span></pre>",
+        ["Cookies", "x # why"],
+    ),
     "layout table": (f"<table><tr><td>{LINKS}<td>{A}<br>\n<br>{B}<br>more</table>", [A, f"{B} more"]),
     "wrapper with a misleading name": (
         f"<a href='#x'>Skip</a><form><div class='sidebar-layout'><div id='content'><p>{A}</p></div>"
