@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.llm.components import smallest_reachable
-from spanloom.llm.set_index import Similarity, describe_sets, related_families
+from spanloom.llm.set_index import Similarity, build_index, related_families
 from spanloom.llm.set_overlaps import SETS_PER_CHUNK, Verifier
 from spanloom.llm.tables import row_key, settle, unused_name, whole_text
 from spanloom.operators.distribution import join_large
@@ -61,12 +61,12 @@ def _link_rows(docs: DataFrame, threshold: float, width: int, count_links: bool,
     """Every row's key ``row``, its ``size``, the key ``root`` of its component, and the ``n_links`` that were seen."""
     similarity = Similarity(Fraction(threshold).limit_denominator(10**6), width)
     texts = docs.select(whole_text().alias("text"), row_key().alias("row"))
-    rows = settle(describe_sets(texts, similarity))
+    rows, blocks = build_index(texts, similarity)
     linkable = rows.where(F.col("digest").isNotNull())
     by_set = linkable.groupBy("digest", "family", "size")
     sets = settle(by_set.agg(F.min("row").alias("node"), F.count("*").alias("copies")))
 
-    verifier, related = Verifier(texts, similarity, sets_per_chunk), related_families(linkable, similarity)
+    verifier, related = Verifier(texts, similarity, sets_per_chunk), related_families(blocks, similarity)
     links = verifier.all_links(sets, related) if count_links else verifier.connecting_links(sets, related)
     rooted = join_large(sets, smallest_reachable(links.select("node", "first")), "node", "left")
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))

@@ -130,6 +130,7 @@ def adaptive_fences(
     The quartiles are those of all rows that pass the base rules. A group with fewer than ``min_group`` of them takes
     the fences of the next wider one: its language's, or else the corpus's. Null is a value like any other.
     """
+    cores = measured.sparkSession.sparkContext.defaultParallelism
     passing = measured.where(~F.col("base_failed")).select(
         _group_key(by).alias("group"), *(signal.value().alias(signal.name) for signal in SIGNALS)
     )
@@ -141,7 +142,8 @@ def adaptive_fences(
         low = quartiles[0] - margin if signal.two_sided else F.lit(0.0)
         return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high")).alias(signal.name)
 
-    by_scope = passing.select("*", scopes).groupBy("scope")
+    # One sketch per core, not per file, bounds what the task of the widest scope has to merge.
+    by_scope = passing.coalesce(cores).select("*", scopes).groupBy("scope")
     sketched = settle(by_scope.agg(F.count("*").alias("n_rows"), F.struct(*map(fence, SIGNALS)).alias("fences")))
     groups = sketched.where(F.size("scope") == len(by)).select(F.col("scope").alias("group"))
     reliable = sketched.where((F.col("n_rows") >= min_group) | (F.size("scope") == 0))

@@ -12,21 +12,27 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanloom.functions.basics import or_empty
 from spanloom.llm.batches import batch_maker, bounds_of, map_slices
 from spanloom.llm.tables import ROW_KEY, settle
 from spanloom.llm.words import Words, window_hashes
 from spanloom.operators.distribution import join_large
 
-# So many of the most frequent shingles (16 MiB) go last in the order. The order decides the cost, never the result.
+# The order of the shingles decides the cost, never the result. At first, so many frequent ones (16 MiB) go last.
 _RANKED_SHINGLES = 1 << 20
+# If the index then holds more pairs than this for every shingle of the corpus, all shingles are counted exactly, and
+# those in more than a few rows go last.
+_PAIRS_PER_SHINGLE, _FEW_ROWS = 4, 8
+_LAST_SHINGLE = np.iinfo(np.int64).max
 # A prefix is longer than the least by this part of the needed overlap, and must then hold as many more matches. That
 # rules out texts that only share a passage before they are fetched (Wang, Li and Feng, SIGMOD 2012).
 _SPARE_PART = 16
@@ -60,19 +66,38 @@ class Similarity:
         return size - overlap + 1 + overlap // _SPARE_PART
 
 
-def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def build_index(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The stored description of every row's set, and the blocks of their index."""
+    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, similarity))
+    rows = settle(_describe(texts, similarity, frequent))
+    blocks = settle(_index_blocks(rows))
+    if _is_crowded(rows, blocks):
+        rows = settle(_describe(_with_exact_counts(texts, similarity), similarity))
+        blocks = settle(_index_blocks(rows))
+    return rows, blocks
+
+
+def _is_crowded(rows: DataFrame, blocks: DataFrame) -> bool:
+    """Whether shingles that passed for rare make too many pairs, in the lists or in the families that they name."""
+    listed = blocks.select("shingle", F.array_size("families").alias("n"))
+    groups = listed.union(rows.where("NOT common").select("family", F.lit(1))).dropna().groupBy("shingle")
+    pairs = groups.agg((F.pow(F.sum("n"), 2) / 2).alias("pairs")).agg(F.sum("pairs").alias("pairs"))
+    return bool(pairs.select(F.col("pairs") > rows.agg(_PAIRS_PER_SHINGLE * F.sum("size")).scalar()).first()[0])
+
+
+def _describe(texts: DataFrame, similarity: Similarity, frequent: Broadcast | None = None) -> DataFrame:
     """Each row's set as its ``size``, its ``digest`` (null if it can't link), its ``prefix`` and its ``family``.
 
     A family is named by a min-hash, which highly similar sets share. It is taken over the rare shingles, so that a
     common line unites nothing, unless the set is ``common``: too few of its shingles are rare to fill the prefix.
-    Then it is taken over the typical ones, so that an edit that a few copies share parts nothing.
+    Then it is taken over the typical ones, so that an edit that a few copies share parts nothing. Without
+    ``frequent`` shingles for all, each row brings its own.
     """
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, similarity))
 
-    def describe(text: pa.Array, row: pa.Array) -> Sequence:
-        ranked, counts = frequent.value
-        described = []
-        for shingles, has_id in zip(similarity.sets(text), row.field("doc_id").is_valid().to_pylist()):
+    def describe(text: pa.Array, row: pa.Array, counted: pa.Array | None = None) -> Sequence:
+        tables = repeat(frequent.value) if frequent else (map(np.asarray, own.values.flatten()) for own in counted)
+        has_ids, described = row.field("doc_id").is_valid().to_pylist(), []
+        for shingles, has_id, (ranked, counts) in zip(similarity.sets(text), has_ids, tables):
             size = len(shingles)
             if not (size and has_id):
                 described.append((size, None, None, False, shingles[:0]))
@@ -101,9 +126,28 @@ def _frequent_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.nda
 
     counted = map_slices(texts.select("text"), repeated, "shingle long, n long", size=4 << 20)
     totals = settle(counted.groupBy("shingle").agg(F.sum("n").alias("n")))
-    ranked = totals.orderBy(F.desc("n"), "shingle").limit(_RANKED_SHINGLES).toArrow().sort_by("shingle")
+    levels = sorted(totals.groupBy(F.floor(F.log2("n"))).count().collect())
+    while sum(n_shingles for _, n_shingles in levels) > _RANKED_SHINGLES:
+        del levels[0]
+    ranked = totals.where(F.floor(F.log2("n")).isin([level for level, _ in levels])).toArrow().sort_by("shingle")
     # The closing entry gives every search a place to end at.
-    return np.append(ranked["shingle"], np.iinfo(np.int64).max), np.append(ranked["n"], 0)
+    return np.append(ranked["shingle"], _LAST_SHINGLE), np.append(ranked["n"], 0)
+
+
+def _with_exact_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``counted``, what ``_frequent_shingles`` gives but for the row's own shingles. All shingles are shuffled."""
+
+    def list_shingles(text: pa.Array, row: pa.Array) -> Sequence:
+        sets = list(similarity.sets(text))
+        return np.concatenate(sets), row.take(np.repeat(np.arange(len(row)), list(map(len, sets))))
+
+    shingles = map_slices(texts, list_shingles, f"shingle long, row {ROW_KEY}")
+    totals = settle(shingles.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > _FEW_ROWS))
+    by_row = join_large(shingles, totals, "shingle").groupBy("row")
+    own = settle(by_row.agg(F.sort_array(F.collect_set(F.struct("shingle", "n"))).alias("counted")))
+    closing = F.struct(F.lit(_LAST_SHINGLE).alias("shingle"), F.lit(0).cast("long").alias("n"))
+    counted = F.concat(or_empty("counted"), F.array(closing)).alias("counted")
+    return join_large(texts, own, "row", "left").select("text", "row", counted)
 
 
 def _index_blocks(rows: DataFrame) -> DataFrame:
@@ -138,9 +182,8 @@ def _index_blocks(rows: DataFrame) -> DataFrame:
     return entries.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(to_blocks, schema)
 
 
-def related_families(rows: DataFrame, similarity: Similarity) -> DataFrame:
+def related_families(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """``family`` and ``other``, both ways round, for the different families whose members might link."""
-    blocks = settle(_index_blocks(rows))
     probing = blocks.toDF("shingle", "probe_size", "probe_families", "probe_rests")
     share = similarity.threshold / (1 + similarity.threshold)
     scaled = (F.col("size").cast("long") + F.col("probe_size")) * share.numerator

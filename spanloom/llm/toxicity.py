@@ -53,7 +53,9 @@ def train_toxicity(
     """
     by_id = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = by_id.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
-    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    # Only ids that can be among the first go on to the one task that picks them.
+    lot, n_known = F.xxhash64("doc_id") / 2.0**64 + 0.5, known.count()
+    chosen = F.broadcast(known.where(lot * n_known <= 2 * max_examples).orderBy(lot).limit(max_examples))
     texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
     one_per_id = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = settle(one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic")))

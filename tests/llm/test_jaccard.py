@@ -1,6 +1,7 @@
 """The Jaccard join and connected components, on made-up texts."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from spanloom.llm import set_index
 from spanloom.llm.components import smallest_reachable
 from spanloom.llm.jaccard import drop_near_copies, jaccard_join
 from spanloom.llm.set_overlaps import pairwise_overlaps
@@ -47,6 +49,15 @@ def test_tiny_chunks_and_batches_lose_and_double_no_link(unfriendly_spark):
     assert as_tuples(joined) == in_order(brute_force.jaccard_join(corpus(), 0.6, 3))
 
 
+def test_lists_that_the_quick_order_leaves_too_long_are_avoided_by_exact_counts(spark, monkeypatch):
+    texts = [prose("common", 40) + prose(n // 2, 16) + [f"own{n}"] for n in range(1500)] + [prose("alone", 9), []]
+    docs, recounted = list(enumerate(map(" ".join, texts))), Mock(wraps=set_index._with_exact_counts)
+    monkeypatch.setattr(set_index, "_RANKED_SHINGLES", 0)
+    monkeypatch.setattr(set_index, "_with_exact_counts", recounted)
+    assert as_tuples(jaccard_join(documents(spark, docs))) == brute_force.jaccard_join(docs)
+    assert recounted.called
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = corpus()[:-5]
     table = documents(spark, [*docs, docs[0], (None, "a"), (None, "a")]).withColumn("root", F.lit("mine"))
