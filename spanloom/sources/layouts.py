@@ -64,7 +64,7 @@ def lacking_columns(
     """``file_path`` and ``column`` for each ``required`` column that a file with rows lacks.
 
     For text and numbers a sound file costs only its footer, whose statistics rule the marker out. Spark skips nothing
-    by times or lists, so those columns get a scan of their own.
+    by a filter that also has times, lists or partition columns, so each of those gets a scan of its own.
     """
     scan = spark.read.schema(marking_absent(schema, required)).parquet(*paths)
     fields = [schema[name] for name in required]
@@ -74,9 +74,11 @@ def lacking_columns(
         rows = scan.where(reduce(lambda left, right: left | right, map(_is_absent, some)))
         return rows.select("_metadata.file_path", F.explode(names).alias("column"))
 
-    by_footer = [field for field in fields if isinstance(field.dataType, (StringType, NumericType))]
-    by_scan = [field for field in fields if field not in by_footer]
-    return reduce(DataFrame.union, map(search, filter(None, [by_footer, by_scan]))).distinct()
+    some_file = next(iter(scan._jdf.inputFiles()), "")
+    flat = [field for field in fields if isinstance(field.dataType, (StringType, NumericType))]
+    by_footer = [field for field in flat if f"/{field.name}=" not in some_file]
+    scans = [by_footer, *([field] for field in fields if field not in by_footer)]
+    return reduce(DataFrame.union, map(search, filter(None, scans))).distinct()
 
 
 def require_in_every_file(

@@ -60,10 +60,13 @@ def test_an_absent_column_of_any_type_differs_from_one_of_nulls(spark, tmp_path,
     assert [(path.rpartition("/")[2], column) for path, column in found] == [(name, name) for name in sorted(required)]
 
 
-def test_checking_sound_shards_reads_no_row(spark, folders):
-    path, required = f"{folders['sample']}/corpus_rows.parquet", required_columns("corpus_rows")
+def test_checking_sound_shards_reads_no_row(spark, folders, tmp_path):
+    corpus_rows = spark.read.parquet(f"{folders['small']}/corpus_rows.parquet")
+    path, required = str(tmp_path / "by_split"), required_columns("corpus_rows")
+    corpus_rows.write.partitionBy("split").parquet(path)
     with rows_moved(spark) as moved:
         assert lacking_columns(spark, [path], TABLES["corpus_rows"], required).count() == 0
+        assert lacking_columns(spark, corpus_rows.inputFiles(), TABLES["corpus_rows"], required).count() == 0
     assert moved["read"] == 0
 
 

@@ -17,7 +17,6 @@ from spanloom.operators.tokens import detokenize, tokenize
 from spanloom.plans import inference, sequences
 from spanloom.plans.evaluation import evaluate_model
 from spanloom.plans.prompts import training_chats
-from spanloom.sources.corpus import load
 from tests.brute_force import cut, longest_pieces
 from tests.helpers import as_tuples, write_tables
 
