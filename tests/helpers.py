@@ -37,9 +37,9 @@ def read_rows(folder, name):
 
 def run_sql(folder, statement):
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in TABLES:
-            if (path := Path(folder) / f"{name}.parquet").exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
