@@ -7,9 +7,7 @@ import zlib
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from spanloom.llm import jobs, jobs_sql
 from spanloom.llm.inputs import BYTE_TOKENIZER, WORD_TOKENIZER
 from spanloom.llm.licenses import CORE_NOTICES
 from spanloom.plans import catalog
-from tests.helpers import as_dicts, assert_same_rows, read_rows
+from tests.helpers import as_dicts, assert_same_rows, read_rows, run_sql
 from tests.llm import brute_force
 from tests.llm.helpers import library_ids, library_tokenizer, prose
 
@@ -62,10 +60,7 @@ def sha256(value):
     ids=["join", "search"],
 )
 def test_job_equals_its_sql(rows_of, data, job, statement):
-    with duckdb.connect(config={"threads": 2}) as connection:
-        for name in ("documents", "embeddings"):
-            connection.read_parquet(f"{data}/{name}.parquet").create_view(name)
-        assert_same_rows(rows_of(job), pa.table(connection.sql(statement)))
+    assert_same_rows(rows_of(job), run_sql(data, statement))
 
 
 def test_packing_places_every_id_in_almost_the_fewest_sequences(rows_of, texts):
