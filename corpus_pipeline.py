@@ -32,8 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, null ones included, or repetitive, or outliers among their kind."""
-    needed = ["text", "lang", "source"]
-    return _on_columns(docs, needed, lambda rows: quality.judge_quality(quality.measure_texts(rows)).where("kept"))
+    return quality.drop_low_quality(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

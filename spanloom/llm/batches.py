@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from spanloom.llm.tables import unused_name
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 # Takes one Arrow array per input column and returns one array or list per output column.
 Compute = Callable[..., Sequence]
 
@@ -53,6 +55,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         starts = unpack(batch.column(0))[0][:-1]
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(starts // size)) + 1), len(batch)]):
             yield batch.slice(start, end - start)
+            # Arrow would hold on to what a slice has freed, and workers outlive their tasks.
+            pa.default_memory_pool().release_unused()
 
 
 def batch_maker(schema: str) -> Callable[[Sequence], pa.RecordBatch]:
@@ -69,8 +73,15 @@ def batch_maker(schema: str) -> Callable[[Sequence], pa.RecordBatch]:
     return make
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size. Spark's 64 MB take several times that, outside the heap, for each core."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_slices(df: DataFrame, compute: Compute, schema: str, size: int = SLICE_BYTES) -> DataFrame:
     """The rows, however many, that ``compute`` makes of each slice. The first column of ``df`` is the large one."""
+    _prefer_small_batches(df.sparkSession)
     make = batch_maker(schema)
     return df.mapInArrow(lambda batches: (make(compute(*part.columns)) for part in slices(batches, size)), schema)
 
@@ -80,11 +91,13 @@ def annotate(df: DataFrame, inputs: Sequence[Column], compute: Compute, schema:
 
     Other columns never leave the JVM. Those named like a new one are replaced.
     """
+    _prefer_small_batches(df.sparkSession)
     make, fields, result = batch_maker(schema), StructType.fromDDL(schema), unused_name(df, "derived")
 
     def derive(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in slices(map(pa.RecordBatch.from_struct_array, rows)):
             yield make(compute(*part.columns)).to_struct_array()
 
-    derived = df.withColumn(result, F.arrow_udf(derive, fields)(F.struct(*inputs)))
+    # Otherwise a filter on one new column makes Spark compute all of them twice, in two workers at once.
+    derived = df.withColumn(result, F.arrow_udf(derive, fields).asNondeterministic()(F.struct(*inputs)))
     return derived.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)

@@ -24,7 +24,7 @@ from spanloom.llm.transducer import Transducer
 from spanloom.llm.vocabulary import compiled
 
 SEQUENCE_TOKENS = 1024
-PIECES_PER_POOL = 8192
+PIECES_PER_POOL = 4096
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
         return doc_id.take(owner), piece, edges[:-1] - bounds[owner], np.diff(edges), pack(edges, ids)
 
     texts = docs.select(whole_text(), F.col("doc_id").cast("long"))
-    return map_slices(texts, cut, "doc_id long, piece int, start long, length long, token_ids binary", size=4 << 20)
+    return map_slices(texts, cut, "doc_id long, piece int, start long, length long, token_ids binary")
 
 
 def place_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: int = PIECES_PER_POOL) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.basics import let, ratio
-from spanloom.llm.tables import settle, unused_name, whole_text
-from spanloom.operators.distribution import join_lookup
+from spanloom.llm.tables import row_key, settle, unused_name, whole_text
+from spanloom.operators.distribution import join_large, join_lookup
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -169,3 +169,11 @@ def judge_quality(
 
     judged = joined.withColumn("outliers", F.array_compact(F.array(*map(outlier, SIGNALS))))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0)).drop(group, fences)
+
+
+def drop_low_quality(docs: DataFrame, by: Sequence[str] = GROUPS, ranges: float = FENCE_RANGES) -> DataFrame:
+    """The rows of ``doc_id`` and ``text`` that ``judge_quality`` keeps, with all their columns. No text is stored."""
+    key = unused_name(docs, "row")
+    keyed = docs.withColumn(key, F.struct(row_key().alias("row"), _group_key(by).alias("group")))
+    judged = judge_quality(measure_texts(keyed.select(key, "text", *by)).drop("text"), by, ranges)
+    return join_large(keyed, judged.where(~F.col("kept")).select(key), key, "left_anti").drop(key)

@@ -156,7 +156,7 @@ def _telling_features(examples: DataFrame, max_features: int) -> tuple[int, ...]
         counts = held.group_by("feature").aggregate([("toxic", "sum"), ("toxic", "count")])
         return [column.combine_chunks() for column in counts.columns]
 
-    counts = map_slices(examples.select("text", "toxic"), count, "feature long, in_toxic int, in_all int", size=4 << 20)
+    counts = map_slices(examples.select("text", "toxic"), count, "feature long, in_toxic int, in_all int")
     totals = counts.groupBy("feature").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_all").alias("in_all"))
     share = n_toxic / (n_toxic + n_clean)
     excess = F.col("in_toxic") - share * F.col("in_all")

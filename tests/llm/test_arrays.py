@@ -51,3 +51,11 @@ def test_annotating_replaces_clashing_columns_and_mends_broken_text(spark):
     rows = spark.sql("SELECT cast(x'61ff' AS string) AS text, 'old' AS Size, 1 AS `a.b` UNION ALL SELECT NULL, '', 2")
     sized = annotate(rows, [whole_text()], lambda text: [np.diff(unpack(text)[0])], "size long")
     assert as_tuples(sized.drop(F.col("text"))) == [(0, 2), (4, 1)]
+
+
+def test_batches_are_made_small_unless_the_session_has_chosen_a_size(spark):
+    setting, unset, chosen = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession(), spark.newSession()
+    chosen.conf.set(setting, "32m")
+    for session in (unset, chosen):
+        annotate(session.sql("SELECT '' AS text"), [whole_text()], lambda text: [text], "copy string")
+    assert (unset.conf.get(setting), chosen.conf.get(setting)) == (str(4 << 20), "32m")
