@@ -183,7 +183,7 @@ def _index_blocks(rows: DataFrame) -> DataFrame:
 
 
 def related_families(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """``family`` and ``other``, both ways round, for the different families whose members might link."""
+    """``family`` and ``other`` for every two different families whose members might link."""
     probing = blocks.toDF("shingle", "probe_size", "probe_families", "probe_rests")
     share = similarity.threshold / (1 + similarity.threshold)
     scaled = (F.col("size").cast("long") + F.col("probe_size")) * share.numerator
@@ -198,13 +198,12 @@ def related_families(blocks: DataFrame, similarity: Similarity) -> DataFrame:
 
     both_open = early_enough(F.col("rests")[0]) & early_enough(F.col("probe_rests")[0])
     opened = join_large(probing, blocks, "shingle").where((F.col("size") <= F.col("probe_size")) & both_open)
-    pairs = (
+    return (
         opened.select(leading("families", "rests"), leading("probe_families", "probe_rests"), spare.alias("spare"))
         .withColumn("probe", F.explode("probe_families"))
         .withColumn("match", F.explode(F.array_remove("families", F.col("probe"))))
         .groupBy(F.least("probe", "match").alias("family"), F.greatest("probe", "match").alias("other"))
         .agg((F.count("*") > F.min("spare")).alias("enough"))
         .where("enough")
+        .drop("enough")
     )
-    mirrored = F.struct(F.col("other").alias("family"), F.col("family").alias("other"))
-    return pairs.select(F.inline(F.array(F.struct("family", "other"), mirrored)))

@@ -1,7 +1,8 @@
 """The verification of the Jaccard join: exact overlaps between the members of related families.
 
-Families are cut into bounded chunks, and a tile of two chunks is one task's unit of work. In a tile, one set's
-overlaps are computed, and those of the others follow from the few shingles by which they differ from it.
+A family is cut into bounded chunks. The members of all smaller families that are related to it visit it together, as
+further chunks, and a tile of two chunks is one task's unit of work. In a tile, one set's overlaps are computed, and
+those of the others follow from the few shingles by which they differ from it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.llm.batches import batch_maker, bounds_of, slices
@@ -43,8 +44,7 @@ class Verifier:
 
     def all_links(self, sets: DataFrame, related: DataFrame) -> DataFrame:
         """Every link within a family and between ``related`` ones, counted once at each end."""
-        families = self._families(sets)
-        return self._links(sets, families, related.union(_with_themselves(families)))
+        return self._links(sets, self._families(sets), related)
 
     def connecting_links(self, sets: DataFrame, related: DataFrame) -> DataFrame:
         """Enough links to give the same components, in linear time for a huge family that hangs together.
@@ -53,43 +53,67 @@ class Verifier:
         whose members need no further comparing with each other.
         """
         families = self._families(sets)
-        related, crowded = related.union(_with_themselves(families)), families.where("chunks > 1")
+        crowded = families.where("chunks > 1")
         if not crowded.count():
             return self._links(sets, families, related)
-        wanted = F.when(F.col("chunk") == 0, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array(F.lit(0)))
-        members = _in_chunks(sets, crowded).withColumn("other", F.col("family"))
-        early = self._verify(members.withColumn("other_chunk", F.explode(wanted)))
+        members = join_large(sets, crowded, "family").withColumns({"host": F.col("family"), "chunk": _dealt("chunks")})
+        last_wanted = F.when(F.col("chunk") == 0, F.col("chunks") - 1).otherwise(0)
+        early = self._verify(members.withColumn("opposite", F.sequence(F.lit(0), last_wanted)))
 
         reached = join_large(early, sets, "node").groupBy("family", "first").count()
         hubs = settle(reached.groupBy("family").agg(F.max_by("first", "count").alias("first")))
         cores = join_large(early, hubs, "first").select("node", F.bitwise_not("family").alias("core")).distinct()
         sets = settle(join_large(sets, cores, "node", "left").withColumn("family", F.coalesce("core", "family")))
 
-        # A core now stands for a family of its own, which inherits all relations except that with itself.
+        # A core is now a family of its own, related to the rest of its old one and to all that that was related to.
         for side in ("family", "other"):
-            related = related.withColumn(f"{side}_part", F.explode(F.array(side, F.bitwise_not(side))))
-        related = related.where("family_part != other_part OR family_part = family")
-        parts = related.select("family_part", "other_part").toDF("family", "other")
-        return early.union(self._links(sets, self._families(sets), parts))
-
-    def _families(self, sets: DataFrame) -> DataFrame:
-        n_sets = F.count("*")
-        needed = F.ceil(F.greatest(n_sets / self.sets_per_chunk, F.sum("size") / _SHINGLES_PER_CHUNK))
-        return settle(sets.groupBy("family").agg(n_sets.alias("n_sets"), F.least(needed, n_sets).alias("chunks")))
+            related = related.withColumn(side, F.explode(F.array(side, F.bitwise_not(side))))
+        related = related.union(hubs.select("family", F.bitwise_not("family")))
+        return early.union(self._links(sets, self._families(sets, is_connected=F.count("core") > 0), related))
+
+    def _n_chunks(self, n_sets: Column, n_shingles: Column) -> Column:
+        return F.least(F.ceil(F.greatest(n_sets / self.sets_per_chunk, n_shingles / _SHINGLES_PER_CHUNK)), n_sets)
+
+    def _families(self, sets: DataFrame, is_connected: Column | bool = False) -> DataFrame:
+        """Each family's size, its number of ``chunks``, and whether links within it are still ``open``."""
+        n_sets, n_shingles = F.count("*"), F.sum("size")
+        families = sets.groupBy("family").agg(
+            F.struct(n_sets.alias("n_sets"), n_shingles.alias("n_shingles"), "family").alias("extent"),
+            self._n_chunks(n_sets, n_shingles).alias("chunks"),
+            ((n_sets > 1) & ~F.lit(is_connected)).alias("open"),
+        )
+        return settle(families)
 
     def _links(self, sets: DataFrame, families: DataFrame, related: DataFrame) -> DataFrame:
-        opposite = join_large(related, families.select(F.col("family").alias("other"), "chunks"), "other").select(
-            "family", "other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other_chunk")
+        """The larger of two related families is the ``host``, and is fetched once for a whole chunk of visitors."""
+        extents = families.select("family", "extent")
+        pairs = join_large(join_large(related, extents, "family"), extents.toDF("other", "other_extent"), "other")
+        larger, smaller = F.greatest("extent", "other_extent"), F.least("extent", "other_extent")
+        visits = settle(pairs.select(larger["family"].alias("host"), smaller.alias("visitor")))
+        needed = self._n_chunks(F.sum("visitor.n_sets"), F.sum("visitor.n_shingles"))
+        visited = visits.groupBy("host").agg(needed.alias("further"))
+        hosts = join_large(families.withColumnRenamed("family", "host"), visited, "host", "left")
+        hosts = hosts.fillna({"further": 0}).where("open OR further > 0")
+
+        chunks = F.col("chunks")
+        first_opposite, last_opposite = F.when(F.col("open"), 0).otherwise(chunks), chunks + F.col("further") - 1
+        at_home = hosts.select("host", "host", F.lit(0), chunks, F.sequence(first_opposite, last_opposite))
+        visiting = join_large(visits, hosts, "host").select(
+            "visitor.family", "host", chunks, "further", F.sequence(F.lit(0), chunks - 1)
         )
-        return self._verify(_in_chunks(sets, settle(join_large(opposite, families, "family"))))
+        places = settle(visiting.union(at_home).toDF("family", "host", "first_chunk", "n_chunks", "opposite"))
+        members = join_large(sets, places, "family")
+        return self._verify(members.withColumn("chunk", F.col("first_chunk") + _dealt("n_chunks")))
 
     def _verify(self, members: DataFrame) -> DataFrame:
-        """Compare each set, given its ``chunk``, with the ``other_chunk`` of the ``other`` family."""
-        own, other = F.array("family", "chunk"), F.array("other", "other_chunk")
-        tile = F.concat(F.least(own, other), F.greatest(own, other))
-        side = F.when(own < other, -1).when(own > other, 1).otherwise(0)
-        seats = settle(members.select(F.col("node").alias("row"), tile.alias("tile"), side.alias("side"), "copies"))
-        seated = join_large(self.texts, seats, "row").select("text", "tile", "row.*", "side", "copies")
+        """Compare each set, given its ``host`` and its ``chunk`` there, with the ``opposite`` chunks of that host."""
+        seats = members.withColumn("other", F.explode("opposite")).select(
+            F.col("node").alias("row"),
+            F.array("host", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("tile"),
+            F.sign(F.col("chunk") - F.col("other")).cast("int").alias("side"),
+            "copies",
+        )
+        seated = join_large(self.texts, settle(seats), "row").select("text", "tile", "row.*", "side", "copies")
         schema = f"node {ROW_KEY}, first {ROW_KEY}, partners long"
         make, similarity = batch_maker(schema), self.similarity
 
@@ -108,12 +132,8 @@ class Verifier:
         return settle(in_order.mapInArrow(verify, schema))
 
 
-def _with_themselves(families: DataFrame) -> DataFrame:
-    return families.where("n_sets > 1").select("family", F.col("family").alias("other"))
-
-
-def _in_chunks(sets: DataFrame, families: DataFrame) -> DataFrame:
-    return join_large(sets, families, "family").withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")))
+def _dealt(n_chunks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(n_chunks))
 
 
 class _Seat(NamedTuple):
