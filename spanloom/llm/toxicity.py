@@ -29,8 +29,10 @@ _STEM_BYTES = (4, 5, 6)
 _SENTENCE_ENDS = bytes(code in b".!?" for code in range(256))
 # A sentence without any evidence is toxic once in a million, so length alone condemns no document.
 _BIAS = -14.0
-# The least chi-square of a feature's excess in toxic documents, and the L1 penalty on a weight, in nats.
-_MIN_ASSOCIATION, _PENALTY = 12.0, 0.5
+# A feature needs this chi-square, and must be this many times as common in toxic documents as in clean ones.
+_MIN_ASSOCIATION, _MIN_LIFT = 12.0, 3.0
+# The L1 penalty on a weight, in nats.
+_PENALTY = 0.5
 _STEPS, _STEP_SIZE = 400, 0.3
 
 
@@ -66,14 +68,18 @@ def train_toxicity(
     def evidence(text: pa.Array, bag: pa.Array, toxic: pa.Array) -> Sequence:
         sentences = _Sentences(text)
         sentence, feature = sentences.matches(features)
-        return bag.take(sentences.owners[sentence]), toxic.take(sentences.owners[sentence]), sentence, feature
+        bounds = np.searchsorted(sentence, sentences.bounds)
+        return bag, toxic, *(pa.LargeListArray.from_arrays(bounds, values) for values in (sentence, feature))
 
     bags = examples.select("text", F.xxhash64("text"), "toxic")
-    found = map_slices(bags, evidence, "bag long, toxic boolean, sentence long, feature int")
+    found = map_slices(bags, evidence, "bag long, toxic boolean, sentences array<int>, features array<int>")
     make = batch_maker("weights array<double>")
 
     def fit(table: pa.Table) -> pa.Table:
-        return pa.table(make([[fit_noisy_or(*(column.to_numpy() for column in table.columns), len(features))]]))
+        _, toxic, sentence, feature = (column.combine_chunks() for column in table.sort_by("bag").columns)
+        bag = sentence.value_parent_indices()
+        pairs = map(np.asarray, (bag, toxic.take(bag), sentence.flatten(), feature.flatten()))
+        return pa.table(make([[fit_noisy_or(*pairs, len(features))]]))
 
     return ToxicityModel(features, tuple(found.groupBy().applyInArrow(fit, "weights array<double>").first()[0]))
 
@@ -161,20 +167,19 @@ def _telling_features(examples: DataFrame, max_features: int) -> tuple[int, ...]
     share = n_toxic / (n_toxic + n_clean)
     excess = F.col("in_toxic") - share * F.col("in_all")
     association = excess * F.abs(excess) / (F.col("in_all") * share * (1 - share))
-    telling = totals.where((F.col("in_toxic") > 1) & (association >= _MIN_ASSOCIATION))
+    is_lifted = F.col("in_toxic") / n_toxic >= _MIN_LIFT * (F.col("in_all") - F.col("in_toxic")) / n_clean
+    telling = totals.where((F.col("in_toxic") > 1) & is_lifted & (association >= _MIN_ASSOCIATION))
     return tuple(row.feature for row in telling.orderBy(association.desc(), "feature").take(max_features))
 
 
 def fit_noisy_or(
     bag: np.ndarray, toxic: np.ndarray, sentence: np.ndarray, feature: np.ndarray, n_features: int
 ) -> np.ndarray:
-    """The non-negative weights of greatest penalized likelihood, from a row per sentence and feature in it.
+    """The non-negative weights of greatest penalized likelihood, from each sentence's features, in order.
 
     The penalty lets a few words that explain many documents crowd out those that merely occur in them. The descent
     is projected RMSProp with a shrinking step.
     """
-    order = np.lexsort([feature, sentence, bag])
-    bag, toxic, sentence, feature = bag[order], toxic[order], sentence[order], feature[order]
     next_bag = bag[1:] != bag[:-1]
     next_instance = next_bag | (sentence[1:] != sentence[:-1])
     instance = bounds_of(next_instance)
