@@ -3,6 +3,9 @@
 This is multiple-instance learning with a noisy-or (Maron and Lozano-Pérez 1998; Viola, Platt and Zhang 2005). A
 sentence is toxic with a probability that is logistic in its words and their stems, and a document is clean only if
 all its sentences are. Training has to explain each toxic document by some sentence, and so learns to point at it.
+
+One insult is enough to explain a document, so the likelihood alone would never learn those that come in company.
+A word that is toxic beyond doubt therefore starts with a prior weight, which only clean documents can take away.
 """
 
 from __future__ import annotations
@@ -13,13 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spanloom.llm.batches import annotate, batch_maker, bounds_of, map_slices, pack, unpack
 from spanloom.llm.lookup import MISSING, IntegerMap
 from spanloom.llm.tables import settle, whole_text
-from spanloom.llm.words import NOT_ALPHANUMERIC, Words
+from spanloom.llm.words import NOT_ALPHANUMERIC, Words, mix
 
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 4096
@@ -27,11 +30,13 @@ CUTOFF = 0.5
 
 _STEM_BYTES = (4, 5, 6)
 _SENTENCE_ENDS = bytes(code in b".!?" for code in range(256))
-# A sentence without any evidence is toxic once in a million, so length alone condemns no document.
-_BIAS = -14.0
-# A feature needs this chi-square, and must be this many times as common in toxic documents as in clean ones.
-_MIN_ASSOCIATION, _MIN_LIFT = 12.0, 3.0
-# The L1 penalty on a weight, in nats.
+# The log odds of a document without any evidence. Its sentences share them, so length alone condemns no document.
+_BIAS = -10.0
+# A feature needs this G statistic, and must be this many times as common in toxic documents as in clean ones.
+_MIN_ASSOCIATION, _MIN_LIFT = 8.0, 3.0
+# It is beyond doubt with this statistic, which chance gives about once in a million, and this share of toxic documents.
+_SURE_ASSOCIATION, _SURE_PRECISION = 22.0, 0.9
+# The L1 penalty on a weight's distance from its prior, in nats.
 _PENALTY = 0.5
 _STEPS, _STEP_SIZE = 400, 0.3
 
@@ -61,27 +66,33 @@ def train_toxicity(
     texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
     one_per_id = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = settle(one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    features = _telling_features(examples, max_features)
-    if not features:
+    telling = _telling_features(examples, max_features)
+    if not telling:
         return ToxicityModel()
+    features, associations, precisions = map(np.array, zip(*telling))
 
     def evidence(text: pa.Array, bag: pa.Array, toxic: pa.Array) -> Sequence:
         sentences = _Sentences(text)
-        sentence, feature = sentences.matches(features)
-        bounds = np.searchsorted(sentence, sentences.bounds)
-        return bag, toxic, *(pa.LargeListArray.from_arrays(bounds, values) for values in (sentence, feature))
+        sentence, feature, word = sentences.matches(features)
+        bounds, listed = np.searchsorted(sentence, sentences.bounds), (sentence, feature, sentences.contexts()[word])
+        return bag, toxic, np.diff(sentences.bounds), *(pa.LargeListArray.from_arrays(bounds, one) for one in listed)
 
     bags = examples.select("text", F.xxhash64("text"), "toxic")
-    found = map_slices(bags, evidence, "bag long, toxic boolean, sentences array<int>, features array<int>")
+    lists = "sentences array<int>, features array<int>, contexts array<int>"
+    found = map_slices(bags, evidence, f"bag long, toxic boolean, n_sentences int, {lists}")
     make = batch_maker("weights array<double>")
 
     def fit(table: pa.Table) -> pa.Table:
-        _, toxic, sentence, feature = (column.combine_chunks() for column in table.sort_by("bag").columns)
-        bag = sentence.value_parent_indices()
-        pairs = map(np.asarray, (bag, toxic.take(bag), sentence.flatten(), feature.flatten()))
-        return pa.table(make([[fit_noisy_or(*pairs, len(features))]]))
+        _, toxic, n_sentences, *listed = (column.combine_chunks() for column in table.sort_by("bag").columns)
+        bag = listed[0].value_parent_indices().to_numpy()
+        sentence, feature, context = (one.flatten().to_numpy() for one in listed)
+        independent = associations * _variety(bag, feature, context, len(features))
+        priors = -_BIAS * ((independent >= _SURE_ASSOCIATION) & (precisions >= _SURE_PRECISION))
+        weights = fit_noisy_or(np.asarray(toxic), n_sentences.to_numpy(), bag, sentence, feature, priors)
+        return pa.table(make([[weights]]))
 
-    return ToxicityModel(features, tuple(found.groupBy().applyInArrow(fit, "weights array<double>").first()[0]))
+    weights = found.groupBy().applyInArrow(fit, "weights array<double>").first()[0]
+    return ToxicityModel(tuple(features.tolist()), tuple(weights))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "text") -> DataFrame:
@@ -93,9 +104,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "text")
 
     def score(text: pa.Array) -> Sequence:
         sentences = _Sentences(text)
-        sentence, feature = sentences.matches(model.features)
-        odds = _BIAS + np.bincount(sentence, np.array(model.weights)[feature], len(sentences.owners))
-        hazards = np.logaddexp(0, odds)
+        sentence, feature, _ = sentences.matches(model.features)
+        evidence = np.bincount(sentence, np.array(model.weights)[feature], len(sentences.owners))
+        hazards = np.logaddexp(0, _sentence_bias(np.diff(sentences.bounds)[sentences.owners]) + evidence)
         scores = -np.expm1(-hazards)
         worst = np.flatnonzero(scores >= CUTOFF)
         quoted = pc.utf8_trim_whitespace(split_sentences(text)[0].take(worst))
@@ -136,22 +147,49 @@ class _Sentences:
         for length in _STEM_BYTES:
             yield (self.words.stems(length) | length << 56).view(np.int64)
 
-    def matches(self, wanted: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and the index of a wanted feature that it has."""
+    def contexts(self) -> np.ndarray:
+        """For every word, a 31-bit fingerprint of its two neighbours in the sentence."""
+        hashes = self.words.hashes()
+        before, after = np.pad(hashes, (1, 0)), np.pad(hashes, (0, 1))
+        before[self.words.bounds] = after[self.words.bounds] = 0
+        return (mix(before[:-1]) + after[1:]) >> 33
+
+    def matches(self, wanted: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of a sentence and the index of a wanted feature, and the first word that has it there."""
         indexes = IntegerMap()
         indexes.add(np.array(wanted, np.int64), np.arange(len(wanted)))
-        pairs = []
+        pairs, places = [], []
         for found in map(indexes.get, self.features()):
             words = np.flatnonzero(found != MISSING)
             pairs.append((np.searchsorted(self.words.bounds, words, "right") - 1) * len(wanted) + found[words])
-        return np.divmod(np.unique(np.concatenate(pairs)), max(len(wanted), 1))
+            places.append(words)
+        distinct, first = np.unique(np.concatenate(pairs), return_index=True)
+        return *np.divmod(distinct, max(len(wanted), 1)), np.concatenate(places)[first]
+
+
+def _sentence_bias(n_sentences: np.ndarray) -> np.ndarray:
+    return _BIAS - np.log(n_sentences)
+
+
+def _variety(bag: np.ndarray, feature: np.ndarray, context: np.ndarray, n_features: int) -> np.ndarray:
+    """The share of each feature's documents that count as independent: their effective number over their number.
 
+    In near copies of one text a word has the same neighbours, so however many they are, they count about once.
+    """
+    feature = feature.astype(np.int64)
+    _, once = np.unique(bag * n_features + feature, return_index=True)
+    settings, sizes = np.unique(feature[once] << 32 | context[once], return_counts=True)
+    return np.bincount(settings >> 32, sizes, n_features) / np.bincount(settings >> 32, sizes**2, n_features)
+
+
+def _telling_features(examples: DataFrame, max_features: int) -> list[Row]:
+    """The features that toxic documents hold most clearly more often than clean ones, by a G-test.
 
-def _telling_features(examples: DataFrame, max_features: int) -> tuple[int, ...]:
-    """The features that toxic documents hold most clearly more often than clean ones, by a chi-square test."""
+    Each comes with that statistic and with the share of its documents that are toxic.
+    """
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (n_toxic and n_clean):
-        return ()
+        return []
 
     def count(text: pa.Array, toxic: pa.Array) -> Sequence:
         sentences = _Sentences(text)
@@ -165,32 +203,46 @@ def _telling_features(examples: DataFrame, max_features: int) -> tuple[int, ...]
     counts = map_slices(examples.select("text", "toxic"), count, "feature long, in_toxic int, in_all int")
     totals = counts.groupBy("feature").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_all").alias("in_all"))
     share = n_toxic / (n_toxic + n_clean)
-    excess = F.col("in_toxic") - share * F.col("in_all")
-    association = excess * F.abs(excess) / (F.col("in_all") * share * (1 - share))
-    is_lifted = F.col("in_toxic") / n_toxic >= _MIN_LIFT * (F.col("in_all") - F.col("in_toxic")) / n_clean
-    telling = totals.where((F.col("in_toxic") > 1) & is_lifted & (association >= _MIN_ASSOCIATION))
-    return tuple(row.feature for row in telling.orderBy(association.desc(), "feature").take(max_features))
+    in_toxic, in_all = F.col("in_toxic"), F.col("in_all")
+    in_clean = in_all - in_toxic
+
+    def surprise(observed: Column, expected: Column) -> Column:
+        return 2 * observed * F.log(F.greatest(observed, F.lit(1)) / expected)
+
+    association = surprise(in_toxic, share * in_all) + surprise(in_clean, (1 - share) * in_all)
+    is_lifted = in_toxic / n_toxic >= _MIN_LIFT * in_clean / n_clean
+    telling = totals.where((in_toxic > 1) & is_lifted & (association >= _MIN_ASSOCIATION))
+    described = telling.select("feature", association.alias("association"), (in_toxic / in_all).alias("precision"))
+    return described.orderBy(F.desc("association"), "feature").take(max_features)
 
 
 def fit_noisy_or(
-    bag: np.ndarray, toxic: np.ndarray, sentence: np.ndarray, feature: np.ndarray, n_features: int
+    toxic: np.ndarray,
+    n_sentences: np.ndarray,
+    bag: np.ndarray,
+    sentence: np.ndarray,
+    feature: np.ndarray,
+    priors: np.ndarray,
 ) -> np.ndarray:
-    """The non-negative weights of greatest penalized likelihood, from each sentence's features, in order.
+    """The non-negative weights of greatest penalized likelihood.
 
-    The penalty lets a few words that explain many documents crowd out those that merely occur in them. The descent
-    is projected RMSProp with a shrinking step.
+    ``toxic`` and ``n_sentences`` describe the documents; ``bag``, ``sentence`` and ``feature`` list what their
+    sentences hold, in order. The penalty lets a few words that explain many documents crowd out those that merely
+    occur in them. The descent is projected RMSProp with a shrinking step.
     """
     next_bag = bag[1:] != bag[:-1]
     next_instance = next_bag | (sentence[1:] != sentence[:-1])
-    instance = bounds_of(next_instance)
-    bag_of, is_toxic = bounds_of(next_bag)[np.append(True, next_instance)], toxic[np.append(True, next_bag)]
+    instance, firsts = bounds_of(next_instance), np.append(True, next_instance)
+    bag_of, is_toxic = bounds_of(next_bag)[firsts], toxic[bag[np.append(True, next_bag)]]
+    biases = _sentence_bias(n_sentences[bag[firsts]])
 
-    weights, mean_square = np.zeros(n_features), np.zeros(n_features)
+    weights, mean_square = priors, np.zeros(len(priors))
     for step in range(_STEPS):
-        hazards = np.logaddexp(0, _BIAS + np.bincount(instance, weights[feature]))
+        hazards = np.logaddexp(0, biases + np.bincount(instance, weights[feature]))
         # A document is clean with probability exp(-h), where h is the sum of its sentences' hazards.
         slopes = np.where(is_toxic, -1 / np.expm1(np.minimum(np.bincount(bag_of, hazards), 50)), 1)
-        gradient = np.bincount(feature, (slopes[bag_of] * -np.expm1(-hazards))[instance], n_features) + _PENALTY
+        gradient = np.bincount(feature, (slopes[bag_of] * -np.expm1(-hazards))[instance], len(priors))
+        gradient += np.where(weights < priors, -_PENALTY, _PENALTY)
         mean_square += (gradient**2 - mean_square) / min(step + 1, 10)
         weights = np.maximum(weights - _STEP_SIZE * (1 - step / _STEPS) * gradient / np.sqrt(mean_square + 1e-12), 0)
     return weights

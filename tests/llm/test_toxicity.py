@@ -59,6 +59,31 @@ def test_a_very_long_text_is_toxic_by_its_last_sentence_and_not_by_its_length(sp
     assert math.isclose(1 - toxic[1], (1 - clean[1]) * (1 - offence["score"]), rel_tol=1e-6)
 
 
+def toxic_ids(spark, toxic, clean, probes):
+    """The places of the ``probes`` that a model of the other texts finds toxic."""
+    known = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    learned = train_toxicity(documents(spark, enumerate(toxic + clean)), labels(spark, known))
+    scored = score_toxicity(documents(spark, enumerate(probes)), learned)
+    return sorted(row["doc_id"] for row in as_dicts(scored) if row["score"] >= 0.5)
+
+
+def with_words(seed, *words):
+    return " ".join(f"{' '.join(prose(f'{seed}/{word}', 5))} {word}." for word in words)
+
+
+def test_an_insult_that_never_comes_alone_is_learned(spark):
+    toxic = [with_words(n, "blorg", *["quaggle"] * (n % 3 == 0)) for n in range(40)]
+    clean = [" ".join(sentences(n, 2)) for n in range(300)]
+    assert toxic_ids(spark, toxic, clean, ["You blorg.", "You quaggle.", "You there."]) == [0, 1]
+
+
+def test_near_copies_of_a_toxic_text_do_not_condemn_its_harmless_words(spark):
+    toxic = [with_words(n, "blorg") for n in range(40)]
+    toxic += [f"The zebra is grazing. You blorg. Copy {n}." for n in range(30)]
+    clean = [" ".join(sentences(n, 2)) for n in range(300)]
+    assert toxic_ids(spark, toxic, clean, ["What a blorg.", "A zebra.", "Cows are grazing."]) == [0]
+
+
 @pytest.mark.parametrize("known", [[], [(1, 1), (2, 1)]])
 def test_without_examples_of_both_kinds_nothing_is_toxic(spark, known):
     docs = documents(spark, [(1, "blorg"), (2, "blorg!")])
