@@ -10,13 +10,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spanloom.llm.batches import annotate
-from spanloom.llm.html_tree import HEADINGS, Element, Page
+from spanloom.llm.html_tree import CONTENT_TAGS, HEADINGS, Element, Page
 from spanloom.llm.tables import whole_text
 
 # Elements, ARIA roles and words of a class or id that mark a page's furniture, and words that mark its content.
@@ -26,24 +27,31 @@ _FURNITURE_TAGS = set(
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
-_COMMENT_WORDS = set("comment comments disqus replies reply".split())
+_COMMENT_WORDS = set("comment comments disqus replies reply respond".split())
 _FURNITURE_WORDS = _COMMENT_WORDS | set(
     "ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs consent cookie "
-    "cookies copyright disclaimer foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
+    "cookies copyright disclaimer foot footer gdpr masthead menu modal nav navbar navigation newsletter notice "
     "pager pagination popup promo recommended related share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+# Inside an article these name its own parts: the header holds its headline, and a paper has a discussion.
+_OUTER_WORDS = {"discussion", "header", "responses"}
 _CONTENT_WORDS = set("article blog body content entry main post story text".split())
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
-_CONTENT_TAGS = {"article", "main"}
-# Classes such as "has-sidebar" or "tag-social" say nothing of what an element is.
+# Classes such as "has-sidebar" or "comments-open" say nothing of what an element is.
 _QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
+_STATES = ("-closed", "-disabled", "-enabled", "-free", "-open")
 # Elements that are a paragraph, and those that only group the paragraphs of the container around them.
 _PARAGRAPH_TAGS = {"p", "pre", "li", "dd", "dt", "figcaption", "caption", "address", *HEADINGS}
 _GROUPING_TAGS = {"ul", "ol", "dl", "blockquote", "figure", "hgroup"}
 _CELL_TAGS = {"td", "th", "tr"}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "sitefooter" and "commentlist" run their words together.
+_AFFIXES = re.compile(r"^(?:main|page|site|top)(?=...)|(?<=..)(?:area|bar|block|box|form|list|slot|unit|wrap|wrapper)$")
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? |user |leave a )?(?:comments?|repl(?:y|ies)|responses)( ?\(\d+\))?:?", re.IGNORECASE
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",，、،"
 _SENTENCE_ENDS = tuple(".!?。！？")
@@ -53,6 +61,7 @@ _CONTENT_BONUS = 25
 _SHORT_PARAGRAPH, _LONG_PARAGRAPH = 25, 80
 _FAIR_SHARE, _MIN_SIBLING_SCORE = 0.2, 10
 _PROSE_LINKS, _MENU_LINKS = 0.25, 0.5
+_MENU_ENTRIES = 3
 
 
 def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
@@ -72,15 +81,12 @@ class _Block(NamedTuple):
     element: Element
     text: str
     link_chars: int
+    is_menu: bool
 
 
 def main_text(markup: str) -> str:
     page = Page(markup)
-    furniture = _furniture(page, trust_names=True)
-    blocks = _blocks(page, furniture)
-    own_chars = sum(len(block.text) - block.link_chars for block in blocks)
-    if own_chars < _LONG_PARAGRAPH and furniture.issuperset(filter(_is_content, page.elements)):
-        blocks = _blocks(page, _furniture(page, trust_names=False))
+    blocks = _without_comments(page, _content_blocks(page))
     scores = _Scores(page, blocks)
     best = scores.best_container()
     if best is None:
@@ -91,23 +97,78 @@ def main_text(markup: str) -> str:
             kept.add(element)
         elif element.parent in kept and not scores.is_link_list(element):
             kept.add(element)
-    return "\n".join(block.text for block in blocks if block.element in kept)
+    return "\n".join(block.text for block in blocks if block.element in kept and not block.is_menu)
+
+
+def _content_blocks(page: Page) -> list[_Block]:
+    """The blocks outside the furniture. Names are doubted if they cost all marked content and the text or headline."""
+    furniture = _furniture(page, trust_names=True)
+    blocks = _blocks(page, furniture)
+    marked = set(filter(_is_content, page.elements))
+    if marked and marked <= furniture:
+        more = _blocks(page, _furniture(page, trust_names=False))
+        own_chars = sum(len(block.text) - block.link_chars for block in blocks)
+        if own_chars < _LONG_PARAGRAPH or (_has_headline(more) and not _has_headline(blocks)):
+            return more
+    return blocks
+
+
+def _has_headline(blocks: list[_Block]) -> bool:
+    return any(block.element.tag == "h1" for block in blocks)
 
 
-def _name_words(element: Element) -> set[str]:
-    """The words of its classes and id. A heading's id repeats its text, and classes in code only colour it."""
-    if not element.attributes or element.tag in ("html", "body") or element.in_code:
-        return set()
-    own_id = "" if element.tag in HEADINGS else element.attributes.get("id", "")
-    names = [*element.attributes.get("class", "").split(), own_id]
-    return {word.lower() for name in names if not name.startswith(_QUALIFIERS) for word in _NAME_WORD.findall(name)}
+def _without_comments(page: Page, blocks: list[_Block]) -> list[_Block]:
+    """Drop each container that follows some text and opens with a heading such as "3 comments".
+
+    A bare "Comments" may head a chapter, which is told by paragraphs of its own: readers' posts each have a wrapper.
+    """
+    headings = [
+        (index, block.element.parent.block, match)
+        for index, block in enumerate(blocks)
+        if index and block.element.tag in HEADINGS and (match := _COMMENTS_HEADING.fullmatch(block.text))
+    ]
+    if not headings:
+        return blocks
+    first_block = {}
+    for index, (element, *_) in enumerate(blocks):
+        while element and element not in first_block:
+            first_block[element], element = index, element.parent
+    chapters = {block.element.parent.block for block in blocks if block.element.tag in ("h1", "p", "pre")}
+    dropped = {
+        container
+        for index, container, match in headings
+        if first_block[container] == index and (any(match.groups()) or container not in chapters)
+    }
+    for element in page.elements:
+        if element.parent in dropped:
+            dropped.add(element)
+    return [block for block in blocks if block.element not in dropped]
+
+
+def _name_words(element: Element) -> frozenset[str]:
+    """The words of its classes, id and item property. A heading's id repeats its text; classes in code colour it."""
+    attributes = element.attributes
+    if not attributes or element.tag in ("html", "body") or element.in_code:
+        return frozenset()
+    own_id = "" if element.tag in HEADINGS else attributes.get("id", "")
+    return _words_of(f"{attributes.get('class', '')} {own_id} {attributes.get('itemprop', '')}")
+
+
+@lru_cache(maxsize=1024)
+def _words_of(names: str) -> frozenset[str]:
+    words = set()
+    for name in names.split():
+        if not (name.startswith(_QUALIFIERS) or name.endswith(_STATES)):
+            parts = [part.lower() for part in _NAME_WORD.findall(name)]
+            words.update(parts, ["".join(parts)], (_AFFIXES.sub("", part) for part in parts))
+    return frozenset(words)
 
 
 def _furniture(page: Page, trust_names: bool) -> set[Element]:
     """The elements that are no part of any article.
 
     Some sites wrap everything in a form or in a class like ``sidebar-layout``. Without ``trust_names``, which is for
-    pages that would have no text left, such an element stays if it holds something that is marked as content.
+    pages that would lose their article, such an element stays if it holds something that is marked as content.
     """
     wrappers = set()
     for element in () if trust_names else reversed(page.elements):
@@ -121,7 +182,7 @@ def _furniture(page: Page, trust_names: bool) -> set[Element]:
         if element.parent in furniture:
             furniture.add(element)
             continue
-        if element.parent in in_article or element.tag in _CONTENT_TAGS or _ARTICLE_WORDS & _name_words(element):
+        if element.parent in in_article or element.kind in CONTENT_TAGS or _ARTICLE_WORDS & _name_words(element):
             in_article.add(element)
         if element not in wrappers and _is_furniture(element, element in in_article):
             furniture.add(element)
@@ -129,7 +190,7 @@ def _furniture(page: Page, trust_names: bool) -> set[Element]:
 
 
 def _is_content(element: Element) -> bool:
-    return element.tag in _CONTENT_TAGS or bool(_CONTENT_WORDS & _name_words(element))
+    return element.kind in CONTENT_TAGS or bool(_CONTENT_WORDS & _name_words(element))
 
 
 def _is_furniture(element: Element, in_article: bool) -> bool:
@@ -137,14 +198,16 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
     tag, attributes = element.tag, element.attributes
     if tag in _FURNITURE_TAGS or (tag == "header" and not in_article):
         return True
-    if not attributes or tag in ("html", "body", "main"):
+    if not attributes or element.kind in ("html", "body", "main"):
         return False
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
     if _INVISIBLE.search(attributes.get("style", "")) or attributes.get("role") in _FURNITURE_ROLES:
         return True
-    named = _FURNITURE_WORDS & _name_words(element)
-    return bool(named - {"header"} if in_article else named)
+    if attributes.get("aria-label", "").lower() in _FURNITURE_WORDS and element.kind not in CONTENT_TAGS:
+        return True
+    words = _name_words(element)
+    return bool(words & _FURNITURE_WORDS or (words & _OUTER_WORDS and not in_article))
 
 
 def _blocks(page: Page, furniture: set[Element]) -> list[_Block]:
@@ -153,18 +216,26 @@ def _blocks(page: Page, furniture: set[Element]) -> list[_Block]:
         stretches = [(element, text) for element, text in line if element not in furniture]
         if joined := " ".join("".join([text for _, text in stretches]).split()):
             holder = next(element for element, text in stretches if text.strip())
-            links = sum([len(text.strip()) for element, text in stretches if element.in_link])
-            blocks.append(_Block(holder.block, joined, min(links, len(joined))))
+            links = [len(text.strip()) for element, text in stretches if element.in_link]
+            is_menu = len(links) >= _MENU_ENTRIES and _is_menu(stretches)
+            blocks.append(_Block(holder.block, joined, min(sum(links), len(joined)), is_menu))
     return blocks
 
 
+def _is_menu(stretches: list[tuple[Element, str]]) -> bool:
+    """Whether a line is several links with nothing but separators between them."""
+    between = "".join(text for element, text in stretches if not element.in_link)
+    entries = {element for element, _ in stretches if element.tag == "a"}
+    return len(entries) >= _MENU_ENTRIES and not any(map(str.isalnum, between))
+
+
 class _Scores:
     """The points, characters and linked characters that every element of a page holds."""
 
     def __init__(self, page: Page, blocks: list[_Block]):
         self._chars, self._link_chars, points = Counter(), Counter(), Counter()
         self._ends_sentence, self._headlined, self._has_prose = set(), set(), set()
-        for element, text, link_chars in blocks:
+        for element, text, link_chars, _ in blocks:
             self._chars[element] += len(text)
             self._link_chars[element] += link_chars
             if text.endswith(_SENTENCE_ENDS):
@@ -199,10 +270,10 @@ class _Scores:
         An article with a headline needs only a fair score, since unmarked discussions can be wordier than it is.
         """
         fair = _FAIR_SHARE * max(self._scores.values(), default=0)
-        articles = [one for one in self._scores if one.tag == "article" and one in self._headlined]
+        articles = [one for one in self._scores if one.kind == "article" and one in self._headlined]
         favoured = [one for one in articles if self._scores[one] >= fair]
         best = ancestor = max(favoured or self._scores, key=self._scores.get, default=None)
-        while ancestor and ancestor.tag not in _CONTENT_TAGS:
+        while ancestor and ancestor.kind not in CONTENT_TAGS:
             ancestor = ancestor.parent
         if ancestor or best is None or self.is_link_list(best):
             return ancestor
@@ -216,7 +287,7 @@ class _Scores:
             return False
         if sibling in self._headlined and best not in self._headlined:
             return True
-        if best.tag in _CONTENT_TAGS and sibling.tag != best.tag:
+        if best.kind in CONTENT_TAGS and sibling.kind != best.kind:
             return False
         if sibling.tag in _PARAGRAPH_TAGS or sibling.tag in _GROUPING_TAGS:
             return sibling.tag in HEADINGS or sibling in self._ends_sentence or sibling in self._has_prose

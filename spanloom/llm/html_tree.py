@@ -18,6 +18,7 @@ _INLINE = set(
     "samp select small span strike strong sub sup svg time tt u var".split()
 )
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+CONTENT_TAGS = {"article", "main"}
 # A start tag ends the first kind of open element, unless one of the second kind has been opened since.
 _IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -43,13 +44,17 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """``block`` is the nearest element, itself included, that starts a line of its own."""
+    """``block`` is the nearest element, itself included, that starts a line of its own.
+
+    ``kind`` is the tag, unless an ARIA role makes the element an article or the page's main part.
+    """
 
     tag: str
     attributes: dict[str, str]
     parent: Element | None
 
     def __post_init__(self) -> None:
+        self.kind = role if (role := self.attributes.get("role")) in CONTENT_TAGS else self.tag
         self.block = self.parent.block if self.tag in _INLINE else self
         self.in_link = (self.tag == "a" and "href" in self.attributes) or bool(self.parent and self.parent.in_link)
         self.in_code = bool(self.parent and (self.parent.in_code or self.parent.tag in ("code", "pre")))

@@ -72,6 +72,10 @@ PAGES = {
         "<body><article><h1>T</h2><p><b>one<br><p>two</i></div><p>three <a href='",
         ["T", "one", "two", "three"],
     ),
+    "chapters named like readers' comments": (
+        f"<article><h1>Title</h1><section><h2>Comments</h2><p>{A}</section><section id='discussion'><p>{B}</section>",
+        ["Title", "Comments", A, B],
+    ),
     "no article": (f"<nav>{LINKS}</nav><div class='ad'>{NOISE}</div><article></article><footer>{NOISE}</footer>", []),
     "nothing but links": (f"<div>{LINKS}</div>", []),
     "no markup": (" just\ttext ", ["just text"]),
@@ -84,8 +88,32 @@ def test_the_article_is_kept_and_nothing_else(name):
     assert main_text(markup) == "\n".join(blocks)
 
 
+STORY, POST = f"<h1>Title</h1><p>{A}</p><p>{B}</p>", f"<div><p>{NOISE}</p></div>"
+SURROUNDINGS = {
+    "class that tells a state": f"<article class='post comments-open'>{STORY}</article><footer>{NOISE}</footer>",
+    "layout class and stray text": f"<div class='sidebar-right'><article>{STORY}</article></div><div>{NOISE}</div>",
+    "form and stray text": f"<form><main>{STORY}</main></form><div>{NOISE}</div>",
+    "comments under a heading": f"<main><div>{STORY}</div><section><h2>Comments</h2>{POST * 2}</section></main>",
+    "counted comments": f"<article>{STORY}<section><h3>3 Comments</h3><p>{NOISE}</p></section></article>",
+    "row of links": f"<article>{STORY}<p><a href=x>Share</a> | <a href=y>Print</a> | <a href=z>Mail</a></p></article>",
+    "item property": f"<article>{STORY}<div itemprop='comment'>{POST}</div></article>",
+    "role in place of a tag": f"<div role='main'>{STORY}</div><div>{f'<p>{NOISE}</p>' * 3}</div>",
+    "labels": f"<main>{STORY}<div aria-label='Comments'>{POST}</div><div aria-label='Advertisement'>{NOISE}</div>",
+    **{
+        f"id {name}": f"<div class='content'>{STORY}</div><div id='{name}'>{f'<p>{NOISE}</p>' * 3}</div>"
+        for name in ("commentlist", "cookiebar", "side-bar", "sitefooter", "adslot", "discussion")
+    },
+}
+
+
+@pytest.mark.parametrize("name", SURROUNDINGS)
+def test_a_story_comes_out_the_same_whatever_surrounds_it(name):
+    assert main_text(SURROUNDINGS[name]) == f"Title\n{A}\n{B}"
+
+
 TAGS = "p div a li ul td table h1 article main header b br svg select script body".split()
 MARKUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
+MARKUP += ["<h2>Comments</h2>", "<h2>2 replies</h2>", "<b role=main>", "<div role=article>", "<div class=sidebar>"]
 pieces = st.sampled_from([*MARKUP, A, "<a href=x>", "<div class=post>", "<form>", *"<>&x '", "<!--"])
 
 
