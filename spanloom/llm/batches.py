@@ -57,6 +57,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(start, end - start)
             # Arrow would hold on to what a slice has freed, and workers outlive their tasks.
             pa.default_memory_pool().release_unused()
+    # So would the C heap, where numpy's arrays lie. The next slice reuses that, but an idle worker doesn't.
+    pa.system_memory_pool().release_unused()
 
 
 def batch_maker(schema: str) -> Callable[[Sequence], pa.RecordBatch]:
