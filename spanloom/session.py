@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,8 +22,37 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lock = threading.Lock()
+_holders: Counter[tuple[str, str]] = Counter()
+_replaced: dict[tuple[str, str], str | None] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("spanloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting that Spark offers only for a whole session while a block runs.
+
+    Blocks in several threads may overlap if they want the same value. The last one to end restores the earlier one.
+    """
+    key = spark._jsparkSession.sessionUUID(), name
+    with _lock:
+        if not _holders[key]:
+            _replaced[key] = spark.conf.get(name, None)
+            spark.conf.set(name, value)
+        _holders[key] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _holders[key] -= 1
+            if not _holders[key]:
+                del _holders[key]
+                if (earlier := _replaced.pop(key)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, earlier)
