@@ -13,6 +13,9 @@ from tests.helpers import write_tables
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
+    # Tests read the row counts of their stages, and a full store evicts skipped stages first, however new they are.
+    "spark.ui.retainedStages": "1000000",
+    "spark.sql.ui.retainedExecutions": "20",
     # Thousands of tiny queries finish before the JVM's optimizing compiler would pay off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }

@@ -96,12 +96,10 @@ def plan_of(df):
 def rows_moved(spark):
     """A dict that afterwards holds the rows that the block has ``read`` from files, ``shuffled`` and ``written``."""
     context, moved = spark.sparkContext._jsc.sc(), {"read": 0, "shuffled": 0, "written": 0}
-    first_job = context.dagScheduler().numTotalJobs()
+    first_stage = context.dagScheduler().nextStageId()
     yield moved
     context.listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    jobs = filter(None, map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs())))
-    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    for stage in map(context.statusStore().lastStageAttempt, range(first_stage, context.dagScheduler().nextStageId())):
         moved["read"] += stage.inputRecords()
         moved["shuffled"] += stage.shuffleWriteRecords()
         moved["written"] += stage.outputRecords()
