@@ -8,12 +8,12 @@ from typing import NamedTuple
 
 # How far a family of licences restricts reuse, from 0 (not at all) to 1 (no reuse). The longest matching name counts.
 RESTRICTIONS = {
-    **dict.fromkeys(["0bsd", "cc0", "public-domain", "unlicense"], 0.0),
-    **dict.fromkeys(["apache", "bsd", "bsl", "cc-by", "isc", "mit", "zlib"], 0.2),
+    **dict.fromkeys(["0bsd", "cc0", "public-domain", "unlicense", "wtfpl"], 0.0),
+    **dict.fromkeys(["apache", "bsd", "bsl", "cc-by", "curl", "isc", "mit", "ncsa", "postgresql", "zlib"], 0.2),
     **dict.fromkeys(["cddl", "epl", "lgpl", "mpl"], 0.4),
     **dict.fromkeys(["agpl", "cc-by-sa", "eupl", "gfdl", "gpl"], 0.6),
     **dict.fromkeys(["busl", "cc-by-nc", "cc-by-nd"], 0.8),
-    "all-rights-reserved": 1.0,
+    **dict.fromkeys(["all-rights-reserved", "proprietary", "unlicensed"], 1.0),
 }
 UNKNOWN_RESTRICTION = 0.8
 # An exception grants more than its licence does, but never everything.
@@ -21,6 +21,9 @@ EXCEPTION_FACTOR = 0.75
 
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[ \t]*([()]|[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?)")
+# Beyond the known families, an identifier has a version, or is one of SPDX's own forms for exceptions and the rest.
+_UNKNOWN_IDENTIFIER = re.compile(r"[a-z].*-\d.*|(?:license|document|addition)ref-.+|.+-(?:exception|note)|noassertion")
+_FAMILY_END = re.compile(r"$|[-+]|v?\d")
 _VERSION_NOISE = re.compile(r"(?<=\d)\.0(?![.\d])|-only$|-or-later$|\+$")
 
 
@@ -31,18 +34,27 @@ class Terms(NamedTuple):
     restriction: float
 
 
+def _families(label: str) -> list[str]:
+    return [family for family in RESTRICTIONS if label.startswith(family) and _FAMILY_END.match(label, len(family))]
+
+
 def restriction_of(label: str) -> float:
-    families = [family for family in RESTRICTIONS if f"{label}-".startswith(f"{family}-")]
-    return RESTRICTIONS[max(families, key=len)] if families else UNKNOWN_RESTRICTION
+    return RESTRICTIONS.get(max(_families(label), key=len, default=None), UNKNOWN_RESTRICTION)
+
+
+def is_identifier(token: str) -> bool:
+    """Whether a word names a licence or an exception, and isn't prose such as "later" or "the"."""
+    return bool(_families(token) or _UNKNOWN_IDENTIFIER.fullmatch(token))
 
 
 def to_postfix(text: str, position: int = 0, end: int = sys.maxsize) -> list[str]:
     """The expression at ``position`` of a lower-case text, in reverse Polish order, by Dijkstra's shunting yard.
 
-    It ends at the first token that can't continue it, such as prose or the end of a comment. If an operand or a
-    closing parenthesis is still due there, it is malformed and the result is empty.
+    It ends at the first token that can't continue it, such as the end of a comment. If an operand or a closing
+    parenthesis is still due there, it is malformed and the result is empty. Prose in an operand's place, as in
+    "GPL-2.0 or later", shows that the operator was prose too, and the last complete expression before it counts.
     """
-    output, waiting, depth, wants_operand = [], [], 0, True
+    output, waiting, depth, wants_operand, complete = [], [], 0, True, (0, [])
     while match := _TOKEN.match(text, position, end):
         token, position = match[1], match.end()
         if wants_operand == (token in _PRECEDENCE or token == ")") or (token == ")" and not depth):
@@ -55,13 +67,16 @@ def to_postfix(text: str, position: int = 0, end: int = sys.maxsize) -> list[str
                 output.append(operator)
             depth -= 1
         elif token in _PRECEDENCE:
+            complete = complete if depth else (len(output), waiting[::-1])
             while waiting and _PRECEDENCE.get(waiting[-1], 0) >= _PRECEDENCE[token]:
                 output.append(waiting.pop())
             waiting.append(token)
             wants_operand = True
-        else:
+        elif is_identifier(token):
             output.append(token)
             wants_operand = False
+        else:
+            return output[: complete[0]] + complete[1]
     return [] if wants_operand or depth else output + waiting[::-1]
 
 

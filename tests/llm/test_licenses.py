@@ -1,11 +1,12 @@
 """Licence notices and expressions, in made-up texts."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from spanloom.llm.license_expressions import evaluate, to_postfix
+from spanloom.llm.license_expressions import evaluate, restriction_of, to_postfix
 from spanloom.llm.licenses import CORE_NOTICES, scan_licenses
 from tests.helpers import as_dicts, as_tuples
 from tests.llm import brute_force
@@ -19,16 +20,49 @@ from tests.llm.helpers import documents
         ("(a or b) and c */ more", "a b or c and"),
         ("a and b and c. or d", "a b and c and"),
         ("gpl-2.0+) prose", "gpl-2.0+"),
+        ("a or later", "a"),
+        ("a or b and the rest", "a b or"),
+        ("(a or b) and (c or anything-else)", "a b or"),
         ("a\nor b", "a"),
         ("(" * 5000 + "a" + ")" * 5000, "a"),
-        *[(malformed, "") for malformed in ("", "a or", "(a", "and a", "()")],
+        *[(malformed, "") for malformed in ("", "a or", "(a", "and a", "()", "see below")],
     ],
     ids=lambda value: value[:20],
 )
 def test_the_shunting_yard_respects_precedence_and_stops_at_prose(text, postfix):
+    text, postfix = (re.sub(r"\b[a-d]\b", r"\g<0>-1", letters) for letters in (text, postfix))
     assert to_postfix(text) == postfix.split()
 
 
+def by_recursive_descent(tokens, operators=("or", "and", "with")):
+    """The labels and the restriction of the expression that the tokens start with, which is taken off them."""
+    if not operators:
+        if (token := tokens.pop(0)) != "(":
+            return {token}, restriction_of(token)
+        inner, _ = by_recursive_descent(tokens), tokens.pop(0)
+        return inner
+    labels, restriction = by_recursive_descent(tokens, operators[1:])
+    while tokens and tokens[0] == operators[0]:
+        operator, (others, other) = tokens.pop(0), by_recursive_descent(tokens, operators[1:])
+        outcomes = {"or": min(restriction, other), "and": max(restriction, other), "with": 0.75 * restriction}
+        labels, restriction = labels if operator == "with" else labels | others, outcomes[operator]
+    return labels, restriction
+
+
+def test_random_expressions_evaluate_as_a_recursive_parser_has_them():
+    rng = random.Random(0)
+
+    def expression(depth):
+        if not depth or rng.random() < 0.2:
+            return [rng.choice(["mit", "gpl-3", "mpl-2", "cc0-1", "other-1"]), *rng.choice([[], ["with", "x-note"]])]
+        joined = [*expression(depth - 1), rng.choice(["and", "or"]), *expression(depth - 1)]
+        return rng.choice([joined, ["(", *joined, ")"]])
+
+    for tokens in (expression(5) for _ in range(500)):
+        text = " ".join(tokens) + rng.choice(["", " or later", " and the rest", " */"])
+        assert evaluate(to_postfix(text)) == by_recursive_descent(tokens)
+
+
 @pytest.mark.parametrize(
     ("text", "labels", "restriction"),
     [
@@ -60,14 +94,18 @@ def test_tags_and_notices_together_decide_a_texts_restriction(spark):
         "SPDX-License-Identifier: MIT\nAll rights reserved.",
         "SPDX-License-Identifier:",
         "mit",
+        "SPDX-License-Identifier: GPL-2.0 or later",
+        "SPDX-License-Identifier: MIT and the rest is yours",
     ]
-    docs = documents(spark, [*enumerate(texts), (None, None)]).withColumn("labels", F.lit(0))
+    docs = documents(spark, [*enumerate(texts), (5, texts[5]), (None, None)]).withColumn("labels", F.lit(0))
     assert as_tuples(scan_licenses(docs.coalesce(1)).select("doc_id", "labels", "restriction")) == [
         (None, [], 0.0),
         (0, ["apache-2", "mit"], 0.2),
         (1, ["all-rights-reserved", "mit"], 1.0),
         (2, ["malformed-tag"], 0.8),
         (3, [], 0.0),
+        (4, ["gpl-2"], 0.6),
+        *[(5, ["mit"], 0.2)] * 2,
     ]
 
 
