@@ -3,6 +3,7 @@
 This is multiple-instance learning with a noisy-or (Maron and Lozano-Pérez 1998; Viola, Platt and Zhang 2005). A
 sentence is toxic with a probability that is logistic in its words and their stems, and a document is clean only if
 all its sentences are. Training has to explain each toxic document by some sentence, and so learns to point at it.
+In a script without spaces, each character is a word, and the short runs that it starts stand in for its stems.
 
 One insult is enough to explain a document, so the likelihood alone would never learn those that come in company.
 A word that is toxic beyond doubt therefore starts with a prior weight, which only clean documents can take away.
@@ -10,6 +11,7 @@ A word that is toxic beyond doubt therefore starts with a prior weight, which on
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,11 +27,14 @@ from spanloom.llm.tables import settle, whole_text
 from spanloom.llm.words import NOT_ALPHANUMERIC, Words, mix
 
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 4096
 CUTOFF = 0.5
 
 _STEM_BYTES = (4, 5, 6)
 _SENTENCE_ENDS = bytes(code in b".!?" for code in range(256))
+_WIDE_SENTENCE_ENDS = re.compile("(?:。|！|？)+(?:”|’|」|』|）)*".encode())
+# Thai, Lao, Myanmar and Khmer, the Chinese and Japanese scripts with their punctuation, and full-width forms.
+_UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u9fff\uff00-\uffef\U00020000-\U0003ffff]"
+_WIDE_LEAD_BYTE = 0xE0
 # The log odds of a document without any evidence. Its sentences share them, so length alone condemns no document.
 _BIAS = -10.0
 # A feature needs this G statistic, and must be this many times as common in toxic documents as in clean ones.
@@ -49,14 +54,12 @@ class ToxicityModel:
     weights: tuple[float, ...] = ()
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_features: int = MAX_FEATURES
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from ``doc_id`` and ``text`` of ``docs``, and ``doc_id`` and ``toxic`` (0 or 1) of ``labels``.
 
-    The sample is the whole texts of at most ``max_examples`` labelled ids, chosen by hash. Null labels and ids are
-    ignored, a document with both labels is toxic, and equal texts count once. Without examples of both kinds the
-    model finds nothing toxic.
+    The sample is the whole texts of at most ``max_examples`` labelled ids, chosen by hash. It alone bounds the model:
+    every feature that is telling there is kept. Null labels and ids are ignored, a document with both labels is toxic,
+    and equal texts count once. Without examples of both kinds, as from an empty table, the model finds nothing toxic.
     """
     by_id = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = by_id.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -66,7 +69,7 @@ def train_toxicity(
     texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
     one_per_id = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = settle(one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    telling = _telling_features(examples, max_features)
+    telling = _telling_features(examples)
     if not telling:
         return ToxicityModel()
     features, associations, precisions = map(np.array, zip(*telling))
@@ -88,8 +91,8 @@ def train_toxicity(
         sentence, feature, context = (one.flatten().to_numpy() for one in listed)
         independent = associations * _variety(bag, feature, context, len(features))
         priors = -_BIAS * ((independent >= _SURE_ASSOCIATION) & (precisions >= _SURE_PRECISION))
-        weights = fit_noisy_or(np.asarray(toxic), n_sentences.to_numpy(), bag, sentence, feature, priors)
-        return pa.table(make([[weights]]))
+        likelihood = NoisyOr(np.asarray(toxic), n_sentences.to_numpy(), bag, sentence, feature)
+        return pa.table(make([[likelihood.fit(priors)]]))
 
     weights = found.groupBy().applyInArrow(fit, "weights array<double>").first()[0]
     return ToxicityModel(tuple(features.tolist()), tuple(weights))
@@ -99,7 +102,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "text")
     """Add ``score``, the probability that any sentence is toxic, and ``offending``, those that probably are.
 
     Each of these has its ``sentence`` number (from 0), its ``score`` and its ``text``. A null or empty text scores 0,
-    and rows are independent of each other. Other columns pass through, unless they are named like a new one.
+    and a very long one is read whole without its length counting against it. Rows are independent of each other, so an
+    empty table gives an empty result. Other columns pass through, unless they are named like a new one.
     """
 
     def score(text: pa.Array) -> Sequence:
@@ -122,13 +126,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "text")
 
 
 def split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All sentences, and the first of each text. One ends at a line break, or at a blank after one of ``.!?``."""
+    """All sentences, and the first of each text.
+
+    One ends at a line break, at a blank after one of ``.!?``, or right after ``。！？`` and any closing quotes.
+    """
     offsets, data = unpack(texts)
     closing = np.frombuffer(bytearray(data).translate(_SENTENCE_ENDS), bool)
     closing[offsets[offsets > 0] - 1] = False
     begins = np.zeros(len(data) + 1, bool)
     begins[2:] = (data[1:] == ord("\n")) | (closing[:-1] & (data[1:] <= ord(" ")))
     begins[offsets] = True
+    for row in np.flatnonzero(pc.match_substring_regex(texts, "[。！？]")):
+        ends = np.array([match.end() for match in _WIDE_SENTENCE_ENDS.finditer(data, *offsets[row : row + 2])])
+        begins[ends[data.take(ends, mode="clip") != ord("\n")]] = True
     edges = np.flatnonzero(begins)
     return pack(edges, data).view(pa.large_string()), np.searchsorted(edges, offsets)
 
@@ -139,13 +149,21 @@ class _Sentences:
     def __init__(self, texts: pa.Array):
         sentences, self.bounds = split_sentences(texts)
         self.owners = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
+        if pc.any(pc.match_substring_regex(texts, _UNSPACED)).as_py():
+            sentences = pc.replace_substring_regex(sentences, _UNSPACED, r" \0 ")
         self.words = Words.of(pc.utf8_lower(sentences), NOT_ALPHANUMERIC)
 
     def features(self) -> Iterator[np.ndarray]:
         """One array per kind of feature, with a value for every word."""
-        yield self.words.hashes().view(np.int64)
-        for length in _STEM_BYTES:
-            yield (self.words.stems(length) | length << 56).view(np.int64)
+        words, hashes = self.words, self.words.hashes()
+        yield hashes.view(np.int64)
+        characters = np.flatnonzero((words.data[words.starts] >= _WIDE_LEAD_BYTE) & (words.ends - words.starts <= 4))
+        runs, lasts = hashes[characters], words.bounds[np.searchsorted(words.bounds, characters, "right")] - 1
+        for ahead, length in enumerate(_STEM_BYTES, 1):
+            stems, fits = words.stems(length) | length << 56, characters + ahead <= lasts
+            runs[fits] = mix(runs[fits]) + hashes[characters[fits] + ahead]
+            stems[characters] = runs
+            yield stems.view(np.int64)
 
     def contexts(self) -> np.ndarray:
         """For every word, a 31-bit fingerprint of its two neighbours in the sentence."""
@@ -182,7 +200,7 @@ def _variety(bag: np.ndarray, feature: np.ndarray, context: np.ndarray, n_featur
     return np.bincount(settings >> 32, sizes, n_features) / np.bincount(settings >> 32, sizes**2, n_features)
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> list[Row]:
+def _telling_features(examples: DataFrame) -> list[Row]:
     """The features that toxic documents hold most clearly more often than clean ones, by a G-test.
 
     Each comes with that statistic and with the share of its documents that are toxic.
@@ -213,36 +231,42 @@ def _telling_features(examples: DataFrame, max_features: int) -> list[Row]:
     is_lifted = in_toxic / n_toxic >= _MIN_LIFT * in_clean / n_clean
     telling = totals.where((in_toxic > 1) & is_lifted & (association >= _MIN_ASSOCIATION))
     described = telling.select("feature", association.alias("association"), (in_toxic / in_all).alias("precision"))
-    return described.orderBy(F.desc("association"), "feature").take(max_features)
+    return sorted(described.collect())
 
 
-def fit_noisy_or(
-    toxic: np.ndarray,
-    n_sentences: np.ndarray,
-    bag: np.ndarray,
-    sentence: np.ndarray,
-    feature: np.ndarray,
-    priors: np.ndarray,
-) -> np.ndarray:
-    """The non-negative weights of greatest penalized likelihood.
+class NoisyOr:
+    """The likelihood of the documents' labels, as far as the weights can change it.
 
     ``toxic`` and ``n_sentences`` describe the documents; ``bag``, ``sentence`` and ``feature`` list what their
-    sentences hold, in order. The penalty lets a few words that explain many documents crowd out those that merely
-    occur in them. The descent is projected RMSProp with a shrinking step.
+    sentences hold, in order.
     """
-    next_bag = bag[1:] != bag[:-1]
-    next_instance = next_bag | (sentence[1:] != sentence[:-1])
-    instance, firsts = bounds_of(next_instance), np.append(True, next_instance)
-    bag_of, is_toxic = bounds_of(next_bag)[firsts], toxic[bag[np.append(True, next_bag)]]
-    biases = _sentence_bias(n_sentences[bag[firsts]])
-
-    weights, mean_square = priors, np.zeros(len(priors))
-    for step in range(_STEPS):
-        hazards = np.logaddexp(0, biases + np.bincount(instance, weights[feature]))
+
+    def __init__(
+        self, toxic: np.ndarray, n_sentences: np.ndarray, bag: np.ndarray, sentence: np.ndarray, feature: np.ndarray
+    ):
+        next_bag = bag[1:] != bag[:-1]
+        next_instance = next_bag | (sentence[1:] != sentence[:-1])
+        self._feature, self._instance, firsts = feature, bounds_of(next_instance), np.append(True, next_instance)
+        self._bag, self._is_toxic = bounds_of(next_bag)[firsts], toxic[bag[np.append(True, next_bag)]]
+        self._biases = _sentence_bias(n_sentences[bag[firsts]])
+
+    def gradient(self, weights: np.ndarray) -> np.ndarray:
+        """That of the negative log likelihood."""
+        hazards = np.logaddexp(0, self._biases + np.bincount(self._instance, weights[self._feature]))
         # A document is clean with probability exp(-h), where h is the sum of its sentences' hazards.
-        slopes = np.where(is_toxic, -1 / np.expm1(np.minimum(np.bincount(bag_of, hazards), 50)), 1)
-        gradient = np.bincount(feature, (slopes[bag_of] * -np.expm1(-hazards))[instance], len(priors))
-        gradient += np.where(weights < priors, -_PENALTY, _PENALTY)
-        mean_square += (gradient**2 - mean_square) / min(step + 1, 10)
-        weights = np.maximum(weights - _STEP_SIZE * (1 - step / _STEPS) * gradient / np.sqrt(mean_square + 1e-12), 0)
-    return weights
+        slopes = np.where(self._is_toxic, -1 / np.expm1(np.minimum(np.bincount(self._bag, hazards), 50)), 1)
+        return np.bincount(self._feature, (slopes[self._bag] * -np.expm1(-hazards))[self._instance], len(weights))
+
+    def fit(self, priors: np.ndarray) -> np.ndarray:
+        """The non-negative weights of greatest penalized likelihood.
+
+        The penalty lets a few words that explain many documents crowd out those that merely occur in them. The
+        descent is projected RMSProp with a shrinking step.
+        """
+        weights, mean_square = priors, np.zeros(len(priors))
+        for step in range(_STEPS):
+            gradient = self.gradient(weights) + np.where(weights < priors, -_PENALTY, _PENALTY)
+            mean_square += (gradient**2 - mean_square) / min(step + 1, 10)
+            step_size = _STEP_SIZE * (1 - step / _STEPS)
+            weights = np.maximum(weights - step_size * gradient / np.sqrt(mean_square + 1e-12), 0)
+        return weights

@@ -2,12 +2,15 @@
 
 import math
 import random
+import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spanloom.llm.toxicity import ToxicityModel, score_toxicity, split_sentences, train_toxicity
+from spanloom.llm.toxicity import NoisyOr, ToxicityModel, score_toxicity, split_sentences, train_toxicity
+from spanloom.llm.words import Words
 from tests.helpers import as_dicts, as_tuples
 from tests.llm.helpers import documents, prose
 
@@ -42,6 +45,62 @@ def test_sentences_end_at_line_breaks_and_after_closing_marks():
     assert (found.to_pylist(), bounds.tolist()) == (["A. ", "B! ", "3.5\n", "C?", " D."], [0, 4, 4, 5])
 
 
+def test_full_width_marks_end_a_sentence_without_a_blank():
+    found, bounds = split_sentences(pa.array(["好。“真的？！”对。\n是", "。"]))
+    assert (found.to_pylist(), bounds.tolist()) == (["好。", "“真的？！”", "对。\n", "是", "。"], [0, 4, 5])
+
+
+def test_scores_equal_a_plain_noisy_or(spark):
+    weights, rng = {"blorg": 11.0, "snärf": 6.5, "you": 2.0}, random.Random(0)
+    fingerprints = Words.of(pa.array(list(weights))).hashes().view(np.int64)
+    parts = ["Blorg ", "snärf, ", "you ", "calm ", "so. ", "no! ", "end\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(200)]
+    model = ToxicityModel(tuple(fingerprints.tolist()), tuple(weights.values()))
+    for row in as_dicts(score_toxicity(documents(spark, enumerate(texts)), model)):
+        own = [one for one in re.split(r"(?<=[.!] )|(?<=\n)", row["text"].lower()) if one]
+        odds = [math.exp(sum(w for word, w in weights.items() if word in one) - 10) / len(own) for one in own]
+        assert row["score"] == pytest.approx(1 - math.prod(1 / (1 + one) for one in odds))
+        assert [found["sentence"] for found in row["offending"]] == [n for n, one in enumerate(odds) if one >= 1]
+
+
+def test_the_gradient_equals_finite_differences_of_the_plain_likelihood():
+    rng = np.random.default_rng(0)
+    holds, toxic, weights = rng.random((12, 4, 6)) < 0.3, rng.random(12) < 0.5, rng.uniform(2, 6, 6)
+
+    def loss(weights):
+        is_clean = np.where(holds.any(axis=2), 1 / (1 + np.exp(holds @ weights - 10) / 4), 1).prod(axis=1)
+        return -np.log(np.where(toxic, 1 - is_clean, is_clean)).sum()
+
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-5 for step in 1e-5 * np.eye(6)]
+    assert NoisyOr(toxic, np.full(12, 4), *np.nonzero(holds)).gradient(weights) == pytest.approx(slopes, rel=1e-5)
+
+
+def test_an_insult_in_text_without_spaces_is_learned_and_located(spark):
+    insult = "呆瓜萝卜"
+
+    def chinese(doc_id):
+        """Every character of the insult is also common on its own."""
+        rng, alphabet = random.Random(doc_id), [*map(chr, range(0x4E00, 0x4E80)), *insult]
+        own = ["".join(rng.choices(alphabet, k=12)) for _ in range(6)]
+        own[doc_id % 6] += insult * (doc_id % 5 == 0) + rng.choice(alphabet)
+        return doc_id, "。".join(own) + "！"
+
+    known = labels(spark, [(n, int(n % 5 == 0)) for n in range(500)])
+    learned = train_toxicity(documents(spark, map(chinese, range(500))), known)
+    scored = as_dicts(score_toxicity(documents(spark, map(chinese, range(500, 1000))), learned))
+    assert sum(row["score"] >= 0.5 for row in scored if row["doc_id"] % 5) <= 4
+    for row in (row for row in scored if row["doc_id"] % 5 == 0):
+        assert [(one["sentence"], insult in one["text"]) for one in row["offending"]] == [(row["doc_id"] % 6, True)]
+
+
+def test_every_one_of_thousands_of_telling_features_is_kept(spark):
+    rng = random.Random(0)
+    insults = ["".join(rng.choices("bcdfghjklmnpqrstvxz", k=8)) for _ in range(1200)]
+    texts = [f"{insult} {n}." for insult in insults for n in range(4)] + [f"calm{n} {n % 4}." for n in range(15_000)]
+    known = labels(spark, [(n, int(n < 4800)) for n in range(len(texts))])
+    assert len(train_toxicity(documents(spark, enumerate(texts)), known).features) > 4700
+
+
 def test_unseen_documents_are_classified_and_their_sentences_located(spark, model):
     scored = as_dicts(score_toxicity(documents(spark, [(n, text_of(n)) for n in range(1000, 1300)]), model))
     assert sum((row["score"] >= 0.5) == (row["doc_id"] % 5 == 0) for row in scored) >= 297
