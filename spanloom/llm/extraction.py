@@ -1,8 +1,9 @@
 """Extracting a web page's main text by scoring its tree.
 
 Every paragraph earns points for its length and its commas and passes them to its ancestors, less with each level. A
-container's score is discounted by the share of its text that is links. The best container is kept, with those of its
-siblings that score well too or read like prose.
+container's score is discounted by the share of its text that is links. Tags and names only weigh on these points, so
+an article in a misnamed wrapper still wins, and nothing around the best container is ever removed. That container is
+kept, less the furniture inside it, with those of its siblings that score well too or read like prose.
 """
 
 from __future__ import annotations
@@ -10,65 +11,38 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Sequence
-from functools import lru_cache
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spanloom.llm.batches import annotate
+from spanloom.llm.html_hints import COMMENTS, CONTENT_BOOST, SURE, Hint, hints_of, is_unread
+from spanloom.llm.html_scores import GROUPING_TAGS, PARAGRAPH_TAGS, Block, Scores, around, within
 from spanloom.llm.html_tree import CONTENT_TAGS, HEADINGS, Element, Page
 from spanloom.llm.tables import whole_text
 
-# Elements, ARIA roles and words of a class or id that mark a page's furniture, and words that mark its content.
-_FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
-)
-_FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
-)
-_COMMENT_WORDS = set("comment comments disqus replies reply respond".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | set(
-    "ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs consent cookie "
-    "cookies copyright disclaimer foot footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo recommended related share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-# Inside an article these name its own parts: the header holds its headline, and a paper has a discussion.
-_OUTER_WORDS = {"discussion", "header", "responses"}
-_CONTENT_WORDS = set("article blog body content entry main post story text".split())
-_ARTICLE_WORDS = {"article", "entry", "post", "story"}
-# Classes such as "has-sidebar" or "comments-open" say nothing of what an element is.
-_QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
-_STATES = ("-closed", "-disabled", "-enabled", "-free", "-open")
-# Elements that are a paragraph, and those that only group the paragraphs of the container around them.
-_PARAGRAPH_TAGS = {"p", "pre", "li", "dd", "dt", "figcaption", "caption", "address", *HEADINGS}
-_GROUPING_TAGS = {"ul", "ol", "dl", "blockquote", "figure", "hgroup"}
 _CELL_TAGS = {"td", "th", "tr"}
-
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Names such as "sitefooter" and "commentlist" run their words together.
-_AFFIXES = re.compile(r"^(?:main|page|site|top)(?=...)|(?<=..)(?:area|bar|block|box|form|list|slot|unit|wrap|wrapper)$")
 _COMMENTS_HEADING = re.compile(
     r"(\d+ |readers?'? |user |leave a )?(?:comments?|repl(?:y|ies)|responses)( ?\(\d+\))?:?", re.IGNORECASE
 )
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_COMMAS = ",，、،"
+_COPYRIGHT = re.compile(r"©|\(c\) ?\d{4}|copyright (?:©|\(c\)|\d{4})", re.IGNORECASE)
 _SENTENCE_ENDS = tuple(".!?。！？")
 
-_ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_CONTENT_BONUS = 25
-_SHORT_PARAGRAPH, _LONG_PARAGRAPH = 25, 80
-_FAIR_SHARE, _MIN_SIBLING_SCORE = 0.2, 10
+# An unmarked discussion can be many times as wordy as the article under whose headline it stands.
+_HEADLINED_BOOST = 32 * CONTENT_BOOST
+# The HTML standard has an article within another, which has prose of its own, stand for a comment on it.
+_NESTED_ARTICLE = Hint("<article>", COMMENTS)
+_FAIR_SHARE, _LAYOUT_SHARE, _SOLID_SCORE = 0.2, 0.5, 10
 _PROSE_LINKS, _MENU_LINKS = 0.25, 0.5
-_MENU_ENTRIES = 3
+_MENU_ENTRIES, _STORY_PARAGRAPHS = 3, 2
 
 
 def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
     """Add ``text``: the blocks of the page's article in order, a line each, with references decoded.
 
-    White space inside a block becomes one space. A null page, or one without text, gives an empty text, and rows
-    are independent of each other. Other columns pass through, unless they are named ``text``.
+    White space inside a block becomes one space. A null page, or one without text, gives an empty text. A very long
+    page is read whole, in linear time. Rows are independent of each other, so repeated ones stay and an empty table
+    gives an empty result. Other columns pass through, unless they are named ``text``.
     """
 
     def extract(markup: pa.Array) -> Sequence:
@@ -77,229 +51,192 @@ def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
     return annotate(pages, [whole_text(column)], extract, "text string")
 
 
-class _Block(NamedTuple):
-    element: Element
-    text: str
-    link_chars: int
-    is_menu: bool
-
-
 def main_text(markup: str) -> str:
     page = Page(markup)
-    blocks = _without_comments(page, _content_blocks(page))
-    scores = _Scores(page, blocks)
-    best = scores.best_container()
+    blocks = _without_comments(_blocks(page))
+    evidence = _Evidence(page, blocks)
+    weighted = Scores(page, blocks, evidence.weights())
+    best = max(weighted.score, key=weighted.score.get, default=None)
     if best is None:
         return ""
-    kept = set()
-    for element in page.elements:
-        if element is best or (element.parent is best.parent and scores.belongs_with(best, element)):
-            kept.add(element)
-        elif element.parent in kept and not scores.is_link_list(element):
-            kept.add(element)
-    return "\n".join(block.text for block in blocks if block.element in kept and not block.is_menu)
-
-
-def _content_blocks(page: Page) -> list[_Block]:
-    """The blocks outside the furniture. Names are doubted if they cost all marked content and the text or headline."""
-    furniture = _furniture(page, trust_names=True)
-    blocks = _blocks(page, furniture)
-    marked = set(filter(_is_content, page.elements))
-    if marked and marked <= furniture:
-        more = _blocks(page, _furniture(page, trust_names=False))
-        own_chars = sum(len(block.text) - block.link_chars for block in blocks)
-        if own_chars < _LONG_PARAGRAPH or (_has_headline(more) and not _has_headline(blocks)):
-            return more
-    return blocks
-
-
-def _has_headline(blocks: list[_Block]) -> bool:
-    return any(block.element.tag == "h1" for block in blocks)
+    furniture = evidence.furniture_beside(best)
+    blocks = [block for block in blocks if block.holder not in furniture]
+    kept = _Selection(page, blocks).starting_from(best)
+    return "\n".join(block.text for block in blocks if block.holder in kept)
 
 
-def _without_comments(page: Page, blocks: list[_Block]) -> list[_Block]:
-    """Drop each container that follows some text and opens with a heading such as "3 comments".
-
-    A bare "Comments" may head a chapter, which is told by paragraphs of its own: readers' posts each have a wrapper.
-    """
-    headings = [
-        (index, block.element.parent.block, match)
-        for index, block in enumerate(blocks)
-        if index and block.element.tag in HEADINGS and (match := _COMMENTS_HEADING.fullmatch(block.text))
-    ]
-    if not headings:
-        return blocks
-    first_block = {}
-    for index, (element, *_) in enumerate(blocks):
-        while element and element not in first_block:
-            first_block[element], element = index, element.parent
-    chapters = {block.element.parent.block for block in blocks if block.element.tag in ("h1", "p", "pre")}
-    dropped = {
-        container
-        for index, container, match in headings
-        if first_block[container] == index and (any(match.groups()) or container not in chapters)
-    }
-    for element in page.elements:
-        if element.parent in dropped:
-            dropped.add(element)
-    return [block for block in blocks if block.element not in dropped]
-
-
-def _name_words(element: Element) -> frozenset[str]:
-    """The words of its classes, id and item property. A heading's id repeats its text; classes in code colour it."""
-    attributes = element.attributes
-    if not attributes or element.tag in ("html", "body") or element.in_code:
-        return frozenset()
-    own_id = "" if element.tag in HEADINGS else attributes.get("id", "")
-    return _words_of(f"{attributes.get('class', '')} {own_id} {attributes.get('itemprop', '')}")
-
-
-@lru_cache(maxsize=1024)
-def _words_of(names: str) -> frozenset[str]:
-    words = set()
-    for name in names.split():
-        if not (name.startswith(_QUALIFIERS) or name.endswith(_STATES)):
-            parts = [part.lower() for part in _NAME_WORD.findall(name)]
-            words.update(parts, ["".join(parts)], (_AFFIXES.sub("", part) for part in parts))
-    return frozenset(words)
-
-
-def _furniture(page: Page, trust_names: bool) -> set[Element]:
-    """The elements that are no part of any article.
-
-    Some sites wrap everything in a form or in a class like ``sidebar-layout``. Without ``trust_names``, which is for
-    pages that would lose their article, such an element stays if it holds something that is marked as content.
-    """
-    wrappers = set()
-    for element in () if trust_names else reversed(page.elements):
-        if _COMMENT_WORDS & _name_words(element):
-            wrappers.discard(element)
-        elif element in wrappers or (_is_content(element) and not _is_furniture(element, in_article=False)):
-            wrappers.add(element.parent)
-
-    furniture, in_article = set(), set()
-    for element in page.elements:
-        if element.parent in furniture:
-            furniture.add(element)
-            continue
-        if element.parent in in_article or element.kind in CONTENT_TAGS or _ARTICLE_WORDS & _name_words(element):
-            in_article.add(element)
-        if element not in wrappers and _is_furniture(element, element in in_article):
-            furniture.add(element)
-    return furniture
-
-
-def _is_content(element: Element) -> bool:
-    return element.kind in CONTENT_TAGS or bool(_CONTENT_WORDS & _name_words(element))
-
-
-def _is_furniture(element: Element, in_article: bool) -> bool:
-    """An article's own header holds its headline, and stays."""
-    tag, attributes = element.tag, element.attributes
-    if tag in _FURNITURE_TAGS or (tag == "header" and not in_article):
-        return True
-    if not attributes or element.kind in ("html", "body", "main"):
-        return False
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    if _INVISIBLE.search(attributes.get("style", "")) or attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    if attributes.get("aria-label", "").lower() in _FURNITURE_WORDS and element.kind not in CONTENT_TAGS:
-        return True
-    words = _name_words(element)
-    return bool(words & _FURNITURE_WORDS or (words & _OUTER_WORDS and not in_article))
-
-
-def _blocks(page: Page, furniture: set[Element]) -> list[_Block]:
-    blocks = []
+def _blocks(page: Page) -> list[Block]:
+    """The lines that a reader sees, but for those that are several links with nothing but separators between them."""
+    unread, blocks = within(page, set(filter(is_unread, page.elements))), []
     for line in page.lines:
-        stretches = [(element, text) for element, text in line if element not in furniture]
-        if joined := " ".join("".join([text for _, text in stretches]).split()):
-            holder = next(element for element, text in stretches if text.strip())
-            links = [len(text.strip()) for element, text in stretches if element.in_link]
-            is_menu = len(links) >= _MENU_ENTRIES and _is_menu(stretches)
-            blocks.append(_Block(holder.block, joined, min(sum(links), len(joined)), is_menu))
+        stretches = [(element, text) for element, text in line if element not in unread]
+        if not (joined := " ".join("".join([text for _, text in stretches]).split())):
+            continue
+        holders = list(dict.fromkeys(element for element, text in stretches if text.strip()))
+        between = "".join(text for element, text in stretches if not element.in_link)
+        if sum(element.tag == "a" for element in holders) < _MENU_ENTRIES or any(map(str.isalnum, between)):
+            link_chars = sum(len(text.strip()) for element, text in stretches if element.in_link)
+            is_loose = len(holders) == 1 and holders[0].block.tag not in PARAGRAPH_TAGS | _CELL_TAGS
+            blocks.append(Block.of(holders[0] if is_loose else holders[0].block, joined, link_chars))
     return blocks
 
 
-def _is_menu(stretches: list[tuple[Element, str]]) -> bool:
-    """Whether a line is several links with nothing but separators between them."""
-    between = "".join(text for element, text in stretches if not element.in_link)
-    entries = {element for element, _ in stretches if element.tag == "a"}
-    return len(entries) >= _MENU_ENTRIES and not any(map(str.isalnum, between))
-
-
-class _Scores:
-    """The points, characters and linked characters that every element of a page holds."""
-
-    def __init__(self, page: Page, blocks: list[_Block]):
-        self._chars, self._link_chars, points = Counter(), Counter(), Counter()
-        self._ends_sentence, self._headlined, self._has_prose = set(), set(), set()
-        for element, text, link_chars, _ in blocks:
-            self._chars[element] += len(text)
-            self._link_chars[element] += link_chars
-            if text.endswith(_SENTENCE_ENDS):
-                self._ends_sentence.add(element)
-            if len(text) - link_chars > _LONG_PARAGRAPH:
-                self._has_prose.add(element)
-            earned = min(len(text) / _SHORT_PARAGRAPH, 1) ** 2 + sum(map(text.count, _COMMAS)) + min(len(text) / 100, 3)
-            container = element.parent.block if element.tag in _PARAGRAPH_TAGS else element
-            if container.tag in _GROUPING_TAGS:
-                container = container.parent.block
-            for share in _ANCESTOR_SHARES:
-                points[container] += earned * share
-                if not container.parent:
-                    break
-                container = container.parent.block
-        for element in reversed(page.elements[1:]):
-            if element in self._chars:
-                self._chars[element.parent] += self._chars[element]
-                self._link_chars[element.parent] += self._link_chars[element]
-                if element in self._has_prose:
-                    self._has_prose.add(element.parent)
-                if element.tag == "h1" or element in self._headlined:
-                    self._headlined.update((element, element.parent))
-        self._scores = {
-            element: (earned + _CONTENT_BONUS * _is_content(element)) * (1 - self._link_density(element))
-            for element, earned in points.items()
-        }
-
-    def best_container(self) -> Element | None:
-        """The highest score, or the article around it, or the wrapper that holds nothing else and has its siblings.
-
-        An article with a headline needs only a fair score, since unmarked discussions can be wordier than it is.
+def _without_comments(blocks: list[Block]) -> list[Block]:
+    """Drop each heading such as "3 comments" that follows some prose, and what it heads within its container.
+
+    A bare "Comments" may head a chapter, which is told by a paragraph beside it: readers' posts each have a wrapper.
+    """
+    kept, has_prose, heading = [], False, None
+    for block, following in zip(blocks, [*blocks[1:], None]):
+        if heading and heading.container.holds(block.holder):
+            if not (block.container is heading.container and block.tag in HEADINGS and block.tag <= heading.tag):
+                continue
+        match = has_prose and block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text)
+        heads_chapter = following and following.container is block.container and following.tag in ("p", "pre")
+        heading = block if match and (any(match.groups()) or not heads_chapter) else None
+        if not heading:
+            has_prose = has_prose or block.tag not in HEADINGS and (block.is_prose or block.text.endswith(_SENTENCE_ENDS))
+            kept.append(block)
+    return kept
+
+
+class _Evidence:
+    """The hints of a page's elements, in the light of the text that they hold."""
+
+    def __init__(self, page: Page, blocks: list[Block]):
+        self._page, self._blocks, self._hints = page, blocks, {}
+        self._headlined = around(block.holder for block in blocks if block.tag == "h1" and not block.link_chars)
+        self._paragraphs = Counter(block.container for block in blocks if block.tag in ("p", "pre"))
+        openings = {block.container: block.tag for block in reversed(blocks)}
+        article_of, in_article = {None: None}, set()
+        for element in page.elements:
+            article_of[element] = element if element.kind == "article" else article_of[element.parent]
+        with_prose = {article_of[block.holder] for block in blocks if block.is_prose} - {None}
+        for element in page.elements:
+            is_chapter = element in self._paragraphs and (element.tag == "section" or openings[element] in HEADINGS)
+            hints = hints_of(element, element.parent in in_article, is_chapter)
+            if element.kind == "article" and element in self._headlined:
+                hints.append(Hint("<h1>", boost=_HEADLINED_BOOST))
+            elif element.kind == "article" and article_of[element.parent] in with_prose:
+                hints.append(_NESTED_ARTICLE)
+            elif element in self._headlined and element in self._paragraphs and element.tag in ("div", "section"):
+                hints.append(Hint("<h1>", boost=CONTENT_BOOST, is_article=True))
+            if element.parent in in_article or any(hint.is_article for hint in hints):
+                in_article.add(element)
+            if hints:
+                self._hints[element] = hints
+
+    def weights(self) -> dict[Element, float]:
+        """What a paragraph's points are multiplied by in each element: the greatest boost and the least trust above it.
+
+        A wrapper around the page's main part is trusted whatever its name. Text in sure furniture counts only if
+        there is enough of it to be a story.
         """
-        fair = _FAIR_SHARE * max(self._scores.values(), default=0)
-        articles = [one for one in self._scores if one.kind == "article" and one in self._headlined]
-        favoured = [one for one in articles if self._scores[one] >= fair]
-        best = ancestor = max(favoured or self._scores, key=self._scores.get, default=None)
-        while ancestor and ancestor.kind not in CONTENT_TAGS:
-            ancestor = ancestor.parent
-        if ancestor or best is None or self.is_link_list(best):
-            return ancestor
-        while best.parent and self._chars[best.parent] == self._chars[best]:
-            self._scores[best.parent], best = self._scores[best], best.parent
-        return best
-
-    def belongs_with(self, best: Element, sibling: Element) -> bool:
-        """Markup that names the article says where it ends, so then only its headline or its like can join it."""
-        if sibling not in self._chars or self._link_density(sibling) >= _PROSE_LINKS:
-            return False
-        if sibling in self._headlined and best not in self._headlined:
-            return True
-        if best.kind in CONTENT_TAGS and sibling.kind != best.kind:
-            return False
-        if sibling.tag in _PARAGRAPH_TAGS or sibling.tag in _GROUPING_TAGS:
-            return sibling.tag in HEADINGS or sibling in self._ends_sentence or sibling in self._has_prose
-        if best.attributes.get("class") and sibling.attributes.get("class") == best.attributes["class"]:
-            return sibling in self._has_prose
-        least = 0 if sibling in self._has_prose else _MIN_SIBLING_SCORE
-        return self._scores.get(sibling, 0) >= max(least, _FAIR_SHARE * self._scores.get(best, 0))
-
-    def is_link_list(self, element: Element) -> bool:
-        if element.block is not element or element.tag in _PARAGRAPH_TAGS or element.tag in _CELL_TAGS:
+        prose = [block for block in self._blocks if block.is_prose]
+        stories = around(one for one, n in Counter(block.container for block in prose).items() if n >= _STORY_PARAGRAPHS)
+        articles = (one for one in self._headlined if one.kind == "article")
+        wrappers = around([*articles, *(one for one in self._hints if one.kind == "main")])
+        titled = self._headlined & around(block.holder for block in prose)
+        trust, boost, weights = {None: 1.0}, {None: 1.0}, {}
+        for element in self._page.elements:
+            trust[element], boost[element] = trust[element.parent], boost[element.parent]
+            for hint in self._hints.get(element, ()):
+                boost[element] = max(boost[element], hint.boost)
+                if element not in wrappers and not (element in titled and hint.doubt < SURE):
+                    doubt = COMMENTS if hint.doubt == SURE and element not in stories else hint.doubt
+                    trust[element] = min(trust[element], 1 - (min(doubt, SURE) if element in titled else doubt))
+            weights[element] = trust[element] * boost[element]
+        return weights
+
+    def furniture_beside(self, best: Element) -> set[Element]:
+        """The doubted elements and all that they hold, but never the best container or anything around it.
+
+        Where the doubt isn't sure, a name belongs to the site's layout and casts none if one of those has it too, or
+        if the text under it scores well against the rest of the best container.
+        """
+        path = around([best])
+        doubted = [(element, hint) for element, hints in self._hints.items() for hint in hints if hint.doubt]
+        unsure = [(element, hint) for element, hint in doubted if hint.doubt < SURE and element.tag != "form"]
+        layout = {hint for element, hint in unsure if element in path}
+
+        def furniture() -> set[Element]:
+            return within(self._page, {element for element, hint in doubted if hint not in layout} - path)
+
+        if unsure:
+            inside, plain, pooled = within(self._page, {best}), Scores(self._page, self._blocks), Counter()
+            for element, hint in unsure:
+                if element in inside and element in plain.chars:
+                    pooled[hint] += plain.points[element] * (1 - plain.link_density(element)) * (1 - hint.doubt)
+            undoubted = inside - furniture()
+            rest = sum(block.points for block in self._blocks if block.holder in undoubted and block.tag != "h1")
+            layout.update(hint for hint, points in pooled.items() if points >= _LAYOUT_SHARE * rest)
+        return furniture()
+
+
+class _Selection:
+    """Judges the neighbours of the best container by their plain scores."""
+
+    def __init__(self, page: Page, blocks: list[Block]):
+        self._page, self._scores = page, Scores(page, blocks)
+        self._headlined = around(block.holder for block in blocks if block.tag == "h1")
+        running = [block for block in blocks if not _COPYRIGHT.match(block.text)]
+        self._has_prose = around(block.holder for block in running if block.is_prose)
+        self._has_sentence = around(block.holder for block in running if block.text.endswith(_SENTENCE_ENDS))
+        self._children = {}
+        for element in page.elements:
+            if element in self._scores.chars:
+                self._children.setdefault(element.parent, []).append(element)
+
+    def starting_from(self, best: Element) -> set[Element]:
+        """The elements to keep: the best container and the siblings that belong with it, less their lists of links.
+
+        If that is all of the parent, or the parent lies in an article, the parent's siblings are judged in turn.
+        """
+        if best not in self._scores.chars or self._is_link_list(best) and best not in self._headlined:
+            return set()
+        enclosing = best
+        while enclosing and enclosing.kind not in CONTENT_TAGS:
+            enclosing = enclosing.parent
+        chosen, level, bar = {best}, best, _FAIR_SHARE * self._scores.score.get(best, 0)
+        while level.parent:
+            joined = self._with_siblings(level, bar, enclosing is not None and enclosing.kind == "article")
+            chosen.update(one for one in joined if one is not level)
+            is_whole = sum(map(self._scores.chars.get, joined)) == self._scores.chars[level.parent]
+            if level is enclosing or not (is_whole or enclosing):
+                break
+            level = level.parent
+        for element in self._page.elements:
+            if element.parent in chosen and not self._is_link_list(element):
+                chosen.add(element)
+        return chosen
+
+    def _with_siblings(self, own: Element, bar: float, in_article: bool) -> list[Element]:
+        """A headline before a container that has none joins it, with all that stands between them."""
+        siblings = self._children[own.parent]
+        headlines = [one.number for one in siblings if one in self._headlined and one.number <= own.number]
+        lead = range(max(headlines, default=own.number), own.number)
+
+        def belongs(one: Element) -> bool:
+            if self._scores.link_density(one) >= _PROSE_LINKS:
+                return False
+            if one.number in lead:
+                return True
+            if own.kind in CONTENT_TAGS and one.kind != own.kind:
+                return False
+            if one.tag in PARAGRAPH_TAGS or one.tag in GROUPING_TAGS or one.tag == "table":
+                is_worded = one in self._has_sentence or one in self._has_prose
+                return one.tag in HEADINGS or is_worded or (in_article and one.tag != "p")
+            if one.tag == own.tag == "section" and (in_article or one in self._has_sentence):
+                return True
+            is_alike = own.attributes.get("class") and one.attributes.get("class") == own.attributes["class"]
+            if one in self._has_prose:
+                return bool(is_alike) or in_article or self._scores.points[one] >= bar
+            return self._scores.score.get(one, 0) >= max(bar, _SOLID_SCORE)
+
+        return [one for one in siblings if one is own or belongs(one)]
+
+    def _is_link_list(self, element: Element) -> bool:
+        if element.block is not element or element.tag in PARAGRAPH_TAGS or element.tag in _CELL_TAGS:
             return False
-        return element in self._chars and element not in self._has_prose and self._link_density(element) > _MENU_LINKS
-
-    def _link_density(self, element: Element) -> float:
-        return self._link_chars[element] / self._chars[element]
+        is_bare = element in self._scores.chars and element not in self._has_prose
+        return is_bare and self._scores.link_density(element) > _MENU_LINKS

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import html
 import re
+import sys
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -46,12 +47,15 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Element:
     """``block`` is the nearest element, itself included, that starts a line of its own.
 
-    ``kind`` is the tag, unless an ARIA role makes the element an article or the page's main part.
+    ``kind`` is the tag, unless an ARIA role makes the element an article or the page's main part. ``number``
+    counts in document order, and its descendants have the numbers that follow, up to ``last``.
     """
 
     tag: str
     attributes: dict[str, str]
     parent: Element | None
+    number: int = 0
+    last: int = sys.maxsize
 
     def __post_init__(self) -> None:
         self.kind = role if (role := self.attributes.get("role")) in CONTENT_TAGS else self.tag
@@ -59,6 +63,9 @@ class Element:
         self.in_link = (self.tag == "a" and "href" in self.attributes) or bool(self.parent and self.parent.in_link)
         self.in_code = bool(self.parent and (self.parent.in_code or self.parent.tag in ("code", "pre")))
 
+    def holds(self, other: Element) -> bool:
+        return self.number <= other.number <= self.last
+
 
 class Page:
     """``elements`` in document order, the root first, and ``lines``: the runs of text between block boundaries.
@@ -102,7 +109,7 @@ class Page:
         if line and line[-1][0].tag == "br":
             self._new_line()
         else:
-            self.elements.append(Element("br", {}, self._open[-1]))
+            self.elements.append(Element("br", {}, self._open[-1], len(self.elements), len(self.elements)))
             line.append((self.elements[-1], " "))
 
     def _new_line(self) -> None:
@@ -119,7 +126,7 @@ class Page:
             return
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append(Element(tag, values, self._open[-1]))
+        self._open.append(Element(tag, values, self._open[-1], len(self.elements)))
         self.elements.append(self._open[-1])
 
     def _end(self, tag: str) -> None:
@@ -139,6 +146,7 @@ class Page:
     def _close_from(self, depth: int) -> None:
         block = self._open[-1].block
         while len(self._open) > depth:
+            self._open[-1].last = len(self.elements) - 1
             self._depths[self._open.pop().tag].pop()
         if self._open[-1].block is not block:
             self._new_line()

@@ -1,5 +1,6 @@
 """Extracting the main text of made-up pages, some of them broken on purpose."""
 
+import random
 import time
 
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spanloom.llm.extraction import extract_main_text, main_text
-from tests.helpers import as_tuples
+from tests.helpers import as_tuples, read_rows
 
 A, B, C = (f"{n} paragraph runs on, with commas, for long enough to count as a piece of real prose." for n in "ABC")
 NOISE = "Noise that is wordy, and long, and full of commas, so that it would win, if only it were part of the article."
@@ -76,6 +77,21 @@ PAGES = {
         f"<article><h1>Title</h1><section><h2>Comments</h2><p>{A}</section><section id='discussion'><p>{B}</section>",
         ["Title", "Comments", A, B],
     ),
+    "chapters and phrases named like furniture": (
+        f"<article><h1>Title</h1>{f'<p>{A}</p>' * 9}<section id=related-work><h2>Related work</h2><p>{B}</p></section>"
+        f"<section id=social-impact><p>{C}</p></section><div id=cookie-recipes><h2>Baking</h2><p>{C}</p></div>"
+        "<p>It closed at <span class=share-price>12 euros</span> today.<span class=ad>Buy!</span></p></article>",
+        ["Title", *[A] * 9, "Related work", B, C, "Baking", C, "It closed at 12 euros today."],
+    ),
+    "chapter after the comments": (
+        f"<article><p>{A}</p><h2>2 replies</h2><div><h2>Ann</h2><p>{NOISE}</p></div><h2>Update</h2><p>{B}</article>",
+        [A, "Update", B],
+    ),
+    "story made of articles": (
+        f"<article><h1>Live</h1><article><p>{A}</p></article><article><p>{B}</p></article></article>",
+        ["Live", A, B],
+    ),
+    "no headline in a misnamed wrapper": (f"<form><div class=ad-wrapper><p>{A}<p>{B}</div></form><div>Hi</div>", [A, B]),
     "no article": (f"<nav>{LINKS}</nav><div class='ad'>{NOISE}</div><article></article><footer>{NOISE}</footer>", []),
     "nothing but links": (f"<div>{LINKS}</div>", []),
     "no markup": (" just\ttext ", ["just text"]),
@@ -99,6 +115,24 @@ SURROUNDINGS = {
     "item property": f"<article>{STORY}<div itemprop='comment'>{POST}</div></article>",
     "role in place of a tag": f"<div role='main'>{STORY}</div><div>{f'<p>{NOISE}</p>' * 3}</div>",
     "labels": f"<main>{STORY}<div aria-label='Comments'>{POST}</div><div aria-label='Advertisement'>{NOISE}</div>",
+    "form in a named part": f"<div id=main><form><article>{STORY}</article></form></div>",
+    "widget in a named part": f"<div class=main-outer><div class='widget Blog'><div class=post-body>{STORY}",
+    "stray name for content": f"<div class=content-sidebar-wrap><div>{STORY}</div></div><div class=text-center>Hello",
+    "page builder": "<main><h1>Title</h1>"
+    + "".join(f"<div class=elementor-widget><div class=elementor-widget-container><p>{p}</div></div>" for p in (A, B)),
+    "lead before a widget": f"<main><h1>Title</h1><p>{A}</p><div class=elementor-widget-container><p>{B}",
+    **{
+        f"unnamed sidebar in a {tag}": f"<{tag}><div>{STORY}</div><div><h3>About</h3><p>We write.</p>{LINKS}</div>"
+        f"<div><p>Follow us</p></div><p>© 2020 Nobody. All rights reserved.</p></{tag}>"
+        for tag in ("div", "main", "article")
+    },
+    "comments heading in the article": f"<article>{STORY}<h2>3 Comments</h2>{POST * 3}</article>",
+    "nested articles": f"<article>{STORY}<section>{f'<article><p>{NOISE}</p></article>' * 40}</section></article>",
+    "unclosed menu": f"<nav>{LINKS}<article>{STORY}</article>",
+    **{
+        f"{name} in the story": f"<article>{STORY}<div class='{name}'>{NOISE}</div></article>"
+        for name in ("share-buttons", "google-ad", "post-comments", "related", "newsletter-cta", "sidebar-right")
+    },
     **{
         f"id {name}": f"<div class='content'>{STORY}</div><div id='{name}'>{f'<p>{NOISE}</p>' * 3}</div>"
         for name in ("commentlist", "cookiebar", "side-bar", "sitefooter", "adslot", "discussion")
@@ -111,6 +145,77 @@ def test_a_story_comes_out_the_same_whatever_surrounds_it(name):
     assert main_text(SURROUNDINGS[name]) == f"Title\n{A}\n{B}"
 
 
+def random_tree(rng, depth):
+    """Nested lists for divisions, and for each paragraph its plain and its linked text."""
+    if depth and (depth > 3 or rng.random() < 0.6):
+        return [random_tree(rng, depth - 1) for _ in range(rng.randint(1, 4))]
+    words = [f"w{rng.randrange(10**6)}{rng.choice(['', '', ','])}" for _ in range(rng.choice([1, 5, 20, 60]))]
+    cut = rng.choice([len(words)] * 3 + [rng.randint(1, len(words))])
+    return " ".join(words[:cut]), " ".join(words[cut:])
+
+
+def markup_of(node):
+    if isinstance(node, tuple):
+        return f"<p>{node[0]} <a href=x>{node[1]}</a></p>"
+    return f"<div>{''.join(map(markup_of, node))}</div>"
+
+
+def by_plain_tree_scoring(root):
+    def paragraphs(node, level=-1):
+        if isinstance(node, tuple):
+            return [(" ".join(node).strip(), len(node[1]), level)]
+        return [found for child in node for found in paragraphs(child, level + 1)]
+
+    def points(text):
+        return min(len(text) / 25, 1) ** 2 + text.count(",") + min(len(text) / 100, 3)
+
+    def links(node):
+        return sum(linked for _, linked, _ in paragraphs(node)) / sum(len(text) for text, *_ in paragraphs(node))
+
+    def score(node):
+        return (1 - links(node)) * sum(points(text) / (1, 2, 6, 9, 12)[level] for text, _, level in paragraphs(node))
+
+    def has_prose(node):
+        return any(len(text) - linked > 80 for text, linked, _ in paragraphs(node))
+
+    def is_link_list(node):
+        return isinstance(node, list) and links(node) > 0.5 and not has_prose(node)
+
+    def lines(node):
+        if isinstance(node, tuple):
+            return [paragraphs(node)[0][0]]
+        return [line for child in node if not is_link_list(child) for line in lines(child)]
+
+    def paths(node):
+        inner = [path + [node] for child in node if isinstance(child, list) for path in paths(child)]
+        return [[node], *inner]
+
+    def belongs(node):
+        if links(node) >= 0.25 or isinstance(node, tuple):
+            return links(node) < 0.25 and has_prose(node)
+        total = sum(points(text) for text, *_ in paragraphs(node))
+        return total >= score(path[0]) / 5 if has_prose(node) else score(node) >= max(score(path[0]) / 5, 10)
+
+    path = max(paths(root), key=lambda path: score(path[0]))
+    kept = lines(path[0])
+    for own, parent in zip(path, path[1:]):
+        kept = [line for node in parent for line in (kept if node is own else lines(node) * belongs(node))]
+        if not all(node is own or belongs(node) for node in parent):
+            break
+    return "" if is_link_list(path[0]) else "\n".join(kept)
+
+
+def test_unnamed_trees_come_out_as_a_plain_recursive_scorer_has_them():
+    for seed in range(400):
+        tree = random_tree(random.Random(seed), 4)
+        assert main_text(markup_of(tree)) == by_plain_tree_scoring(tree), seed
+
+
+def test_the_sample_pages_do_not_depend_on_their_article_tag(sample_tables):
+    for page in read_rows(sample_tables / "sf0.01", "pages"):
+        assert main_text(page["html"].replace("article>", "div>")) == main_text(page["html"]) != ""
+
+
 TAGS = "p div a li ul td table h1 article main header b br svg select script body".split()
 MARKUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
 MARKUP += ["<h2>Comments</h2>", "<h2>2 replies</h2>", "<b role=main>", "<div role=article>", "<div class=sidebar>"]
