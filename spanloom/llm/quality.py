@@ -15,15 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.basics import let, ratio
-from spanloom.llm.tables import row_key, settle, unused_name, whole_text
-from spanloom.operators.distribution import join_large, join_lookup
+from spanloom.llm.tables import busy_partitions, on_columns, settle, unused_name, whole_text
+from spanloom.operators.distribution import join_lookup
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 FENCE_RANGES = 6.0
 GROUPS = ("lang", "source")
-MIN_GROUP = 50
+HALF_ROWS = 10
 SKETCH_ACCURACY = 1000
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_echo_words")
@@ -60,7 +60,8 @@ def measure_texts(docs: DataFrame, column: str = "text") -> DataFrame:
     Words are separated by ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the characters
     ``#*$%&|<>``, ``n_lines`` the lines with a word, ``n_dup_lines`` those equal to an earlier one, ``n_repeat_words``
     the words in a run of 8 that the text has twice or more, and ``n_echo_words`` those equal to the word before.
-    A null text counts as empty, and so fails. Other columns pass through, unless they are named like a new one.
+    A null text counts as empty, and so fails. A very long one is counted whole, and an empty table gives an empty
+    result. Other columns pass through, unless they are named like a new one.
     """
 
     def counts(text: Column) -> Column:
@@ -123,14 +124,14 @@ def _group_key(by: Sequence[str]) -> Column:
 
 
 def adaptive_fences(
-    measured: DataFrame, by: Sequence[str] = GROUPS, ranges: float = FENCE_RANGES, min_group: int = MIN_GROUP
+    measured: DataFrame, by: Sequence[str] = GROUPS, ranges: float = FENCE_RANGES, half_rows: float = HALF_ROWS
 ) -> DataFrame:
     """A row per ``group``, the array of its values of ``by``, with ``fences``: ``low`` and ``high`` for each signal.
 
-    The quartiles are those of all rows that pass the base rules. A group with fewer than ``min_group`` of them takes
-    the fences of the next wider one: its language's, or else the corpus's. Null is a value like any other.
+    The quartiles are those of all rows that pass the base rules. A few rows say little, so a group's fences are
+    blended with those of the next wider one, its language's and then the corpus's, whose share halves with every
+    ``half_rows`` rows of the group. Null is a value like any other.
     """
-    cores = measured.sparkSession.sparkContext.defaultParallelism
     passing = measured.where(~F.col("base_failed")).select(
         _group_key(by).alias("group"), *(signal.value().alias(signal.name) for signal in SIGNALS)
     )
@@ -142,25 +143,32 @@ def adaptive_fences(
         low = quartiles[0] - margin if signal.two_sided else F.lit(0.0)
         return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high")).alias(signal.name)
 
-    # One sketch per core, not per file, bounds what the task of the widest scope has to merge.
-    by_scope = passing.coalesce(cores).select("*", scopes).groupBy("scope")
+    def blended(wider: Column, own: Column) -> Column:
+        def side(signal: Signal, name: str) -> Column:
+            value = own["fences"][signal.name][name]
+            return (value + F.pow(0.5, own["n_rows"] / half_rows) * (wider[signal.name][name] - value)).alias(name)
+
+        return F.struct(*(F.struct(side(signal, "low"), side(signal, "high")).alias(signal.name) for signal in SIGNALS))
+
+    # One sketch per shuffle partition, not per file, bounds what the task of the widest scope has to merge.
+    by_scope = passing.coalesce(busy_partitions(passing)).select("*", scopes).groupBy("scope")
     sketched = settle(by_scope.agg(F.count("*").alias("n_rows"), F.struct(*map(fence, SIGNALS)).alias("fences")))
     groups = sketched.where(F.size("scope") == len(by)).select(F.col("scope").alias("group"))
-    reliable = sketched.where((F.col("n_rows") >= min_group) | (F.size("scope") == 0))
-    options = join_lookup(groups.select("group", scopes), reliable, "scope", "group")
-    return settle(options.groupBy("group").agg(F.max_by("fences", F.size("scope")).alias("fences")))
+    levels = F.sort_array(F.collect_list(F.struct(F.size("scope").alias("depth"), "n_rows", "fences"))).alias("levels")
+    nested = join_lookup(groups.select("group", scopes), sketched, "scope", "group").groupBy("group").agg(levels)
+    return settle(nested.select("group", F.aggregate("levels", F.col("levels")[0]["fences"], blended).alias("fences")))
 
 
 def judge_quality(
-    measured: DataFrame, by: Sequence[str] = GROUPS, ranges: float = FENCE_RANGES, min_group: int = MIN_GROUP
+    measured: DataFrame, by: Sequence[str] = GROUPS, ranges: float = FENCE_RANGES, half_rows: float = HALF_ROWS
 ) -> DataFrame:
     """Add to rows of ``measure_texts`` their ``outliers``, the signals beyond their group's fences, and ``kept``.
 
     A row is kept if it passes the base rules and has no outlier; a value on a fence is inside. Repeated rows all count.
-    The rows are stored once, so leave out the columns that you don't need.
+    An empty table gives an empty result. The rows are stored once, so leave out the columns that you don't need.
     """
     measured, group, fences = settle(measured), unused_name(measured, "group"), unused_name(measured, "fences")
-    limits = adaptive_fences(measured, by, ranges, min_group).toDF(group, fences)
+    limits = adaptive_fences(measured, by, ranges, half_rows).toDF(group, fences)
     joined = join_lookup(measured.withColumn(group, _group_key(by)), limits, group, "word_chars", "left")
 
     def outlier(signal: Signal) -> Column:
@@ -171,9 +179,10 @@ def judge_quality(
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0)).drop(group, fences)
 
 
-def drop_low_quality(docs: DataFrame, by: Sequence[str] = GROUPS, ranges: float = FENCE_RANGES) -> DataFrame:
-    """The rows of ``doc_id`` and ``text`` that ``judge_quality`` keeps, with all their columns. No text is stored."""
-    key = unused_name(docs, "row")
-    keyed = docs.withColumn(key, F.struct(row_key().alias("row"), _group_key(by).alias("group")))
-    judged = judge_quality(measure_texts(keyed.select(key, "text", *by)).drop("text"), by, ranges)
-    return join_large(keyed, judged.where(~F.col("kept")).select(key), key, "left_anti").drop(key)
+def drop_low_quality(
+    docs: DataFrame, by: Sequence[str] = GROUPS, ranges: float = FENCE_RANGES, half_rows: float = HALF_ROWS
+) -> DataFrame:
+    """The rows that ``judge_quality`` keeps for their ``text``, with all their columns. The fences come to the texts."""
+    return on_columns(
+        docs, ["text", *by], lambda rows: judge_quality(measure_texts(rows), by, ranges, half_rows).where("kept")
+    )

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanloom.operators.distribution import fits_broadcast, join_large
+from spanloom.session import session_setting
 from spanloom.sources.workspace import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -24,6 +28,12 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def on_columns(docs: DataFrame, needed: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` with all but the ``needed`` columns out of its way, and return the columns of ``docs``."""
+    names = [name if name in needed else f"_passed_{index}" for index, name in enumerate(docs.columns)]
+    return step(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
 def row_key() -> Column:
     """A document's id with a hash of its text, which keeps apart different texts under one id. It orders by id."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("variant"))
@@ -33,11 +43,18 @@ def settle(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder, read it from there, and have Spark release the shuffles that led to it.
 
     A job's disk use is then that of its largest step, not the sum of all, and a lost executor costs one step at most.
+    Queries that other threads start on the session meanwhile release their shuffles too, once they have ended.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with session_setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
         return materialize(df)
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+
+
+def join_narrow(texts: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join texts to a stored table of notes on some of them. If its measured size allows, the texts stay in place."""
+    return texts.join(F.broadcast(narrow), on, how) if fits_broadcast(narrow) else join_large(texts, narrow, on, how)
+
+
+def busy_partitions(df: DataFrame) -> int:
+    """A partition count for small rows that make much work, which Spark would otherwise gather into a few tasks."""
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from spanloom.llm.quality import judge_quality, measure_texts
+from spanloom.llm.quality import COUNTS, SIGNALS, adaptive_fences, judge_quality, measure_texts
 from tests.helpers import as_dicts, as_tuples, plan_of
 from tests.llm import brute_force
 from tests.llm.helpers import documents, prose
@@ -22,6 +24,7 @@ def test_counts_equal_plain_python(spark):
     for row in as_dicts(measured.drop("text")):
         expected = brute_force.text_counts(texts[row.pop("doc_id")])
         assert row == expected
+    assert not re.search("Python|Arrow", plan_of(measure_texts(spark.range(9).selectExpr("string(id) AS text"))))
 
 
 def test_cutoffs_follow_each_group_and_small_groups_borrow_theirs(unfriendly_spark):
@@ -58,5 +61,39 @@ def test_cutoffs_follow_each_group_and_small_groups_borrow_theirs(unfriendly_spa
     assert not re.search("Python|Arrow", plan_of(judged))
 
 
+def measured_rows(spark, groups):
+    """Counts of 100-word texts, from ``(lang, source)`` and the number of symbols in each of its texts."""
+    rows = [(*group, 400 + 7 * int(n) % 90, int(n)) for group, symbols in groups.items() for n in symbols]
+    counts = spark.createDataFrame(rows, "lang string, source string, word_chars long, n_symbols long")
+    others = {name: F.lit(100 * (name == "n_words")) for name in COUNTS if name not in counts.columns}
+    return counts.withColumns({**others, "base_failed": F.lit(False)})
+
+
+def test_fences_equal_those_from_exact_quartiles(spark):
+    rng = np.random.default_rng(0)
+    sizes = {("en", "huge"): 20_000, ("en", "small"): 13, ("fr", "one"): 1, ("fr", None): 301}
+    groups = {group: rng.poisson(3 + 20 * n, size) for n, (group, size) in enumerate(sizes.items())}
+    rows = as_dicts(measured := measured_rows(spark, groups))
+    for found in as_dicts(adaptive_fences(measured)):
+        for signal in SIGNALS[:2]:
+            high = None
+            for depth in range(3):
+                own = [row for row in rows if [row["lang"], row["source"]][:depth] == found["group"][:depth]]
+                lower, upper = np.quantile([row[signal.part] / 100 for row in own], [0.25, 0.75], method="inverted_cdf")
+                fence = upper + 6 * max(upper - lower, signal.least_range)
+                high = fence if high is None else fence + (high - fence) * 0.5 ** (len(own) / 10)
+            assert found["fences"][signal.name]["high"] == pytest.approx(high, rel=0.02)
+
+
+def test_one_more_row_moves_a_groups_fences_only_a_little(spark):
+    groups = {("en", "news"): [0] * 5000, **{("en", str(size)): [50] * size for size in range(1, 51)}}
+    measured = measured_rows(spark, groups)
+    highs = {row["group"][1]: row["fences"]["symbols"]["high"] for row in as_dicts(adaptive_fences(measured))}
+    steps = np.diff([highs["news"], *(highs[str(size)] for size in range(1, 51))])
+    assert (steps > 0).all() and (np.diff(steps) < 0).all() and steps[0] < 0.1 * steps.sum()
+    verdicts = judge_quality(measured).where("source IN ('1', '49', '50')").select("source", "kept").distinct()
+    assert as_tuples(verdicts) == [("1", False), ("49", True), ("50", True)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert as_tuples(judge_quality(measure_texts(spark.createDataFrame([], SCHEMA)))) == []
