@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from spanloom.llm.batches import annotate, batch_maker, expand, map_slices, slices, unpack
 from spanloom.llm.suffix_tree import repeated_windows
-from spanloom.llm.tables import row_key, settle, unused_name, whole_text
+from spanloom.llm.tables import join_narrow, row_key, settle, unused_name, whole_text
 from spanloom.llm.words import Words, mix, window_hashes
-from spanloom.operators.distribution import join_large, join_lookup
+from spanloom.operators.distribution import join_large, join_lookup, salted_join
 
 WINDOW_WORDS = 50
 GROUP_BYTES = 4 << 20
@@ -44,13 +44,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, group_bytes: int
     ``kept_text``, which has its white space as it was. All windows are judged on the input.
 
     A null text counts as empty. A row with a null id neither loses nor takes a word, and rows that share an id take
-    none from each other. Other columns pass through, unless they are named like a new one.
+    none from each other. A very long text is searched whole, and an empty table gives an empty result. Other columns
+    pass through, unless they are named like a new one.
     """
     if window < 1:
         raise ValueError("window must be 1 or more")
     texts = docs.where(F.col("doc_id").isNotNull()).select(whole_text().alias("text"), row_key().alias("row"))
     suffixes = settle(_anchored_suffixes(texts, window))
-    grouped = join_large(suffixes, settle(_prefix_groups(suffixes, group_bytes)), "seed")
+    grouped = salted_join(suffixes, settle(_prefix_groups(suffixes, group_bytes)), "seed", "doc_id")
     lane = F.pmod(F.xxhash64("doc_id", "variant", "first"), F.col("lanes"))
     group, dealt = F.xxhash64("prefix", lane).alias("group"), (F.col("lanes") > 1).alias("dealt")
     leaf = F.struct("offset", "bytes", "first", "lead", group, dealt)
@@ -60,7 +61,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, group_bytes: int
 
     key, found = unused_name(docs, "row"), unused_name(docs, "found")
     by_row = settle(repeats.groupBy(row).agg(F.collect_list(F.struct("start", "end")).alias("found"))).toDF(key, found)
-    marked = join_large(docs.withColumn(key, row_key()), by_row, key, "left")
+    marked = join_narrow(docs.withColumn(key, row_key()), by_row, key, "left")
     schema = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_text string"
     cut = annotate(marked, [whole_text(), F.col(found)], lambda text, ranges: _cut_out(text, ranges, window), schema)
     return cut.drop(key, found)
@@ -136,7 +137,7 @@ def _cut_leaves(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         stretches = [raw[start:end] for start, end in zip(begin.tolist(), (begin + size.to_numpy()).tolist())]
         return stretches, *row.take(owner).flatten(), *described
 
-    holders = join_large(texts, wanted, "row").dropDuplicates(["row"]).select("text", "row", "leaves")
+    holders = join_narrow(texts, wanted, "row").dropDuplicates(["row"]).select("text", "row", "leaves")
     schema = "stretch binary, doc_id long, variant int, first int, lead int, group long, dealt boolean"
     return map_slices(holders, cut, schema)
 
