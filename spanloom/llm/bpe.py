@@ -32,8 +32,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, column: str = "text", rou
     """Add ``token_ids`` and ``n_tokens`` as the tokenizer gives them, with no token added and none cut.
 
     A special token's string in a text becomes that token. ``round_trip`` adds ``decoded`` too, what a model would
-    see, in the same pass. A null text counts as empty, and rows are independent of each other. Other columns pass
-    through, unless they are named like a new one.
+    see, in the same pass. A null text counts as empty, and a very long one is encoded whole. Rows are independent
+    of each other, so an empty table gives an empty result. Other columns pass through, unless named like a new one.
     """
     encoder = compiled(docs.sparkSession, tokenizer_file, BacktrackingEncoder)
     decoder = compiled(docs.sparkSession, tokenizer_file, Decoder) if round_trip else None

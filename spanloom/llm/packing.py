@@ -49,7 +49,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``token_ids``
     (little-endian, 32 bits each). A null or empty text is one piece of just the end id. Every row is cut, whether or
-    not its id is null or repeated. Other columns are ignored.
+    not its id is null or repeated, and a very long text just makes more pieces. An empty table gives no pieces. Other
+    columns are ignored.
     """
     machine = compiled(docs.sparkSession, tokenizer_file, Transducer)
 
@@ -68,8 +69,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
 def place_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: int = PIECES_PER_POOL) -> DataFrame:
     """Add to every row with a ``length`` its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    A null length counts as 0, and a piece longer than a sequence stands alone. Other columns pass through, unless
-    they are named like a new one.
+    A null length counts as 0, a piece longer than a sequence stands alone, and an empty table gives an empty result.
+    Other columns pass through, unless they are named like a new one.
     """
     schema = pieces.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(None).cast("long"))).schema
     return _pack_pools(pieces, capacity, pool_size, lambda placed: placed, schema)
@@ -80,6 +81,7 @@ def build_sequences(pieces: DataFrame, capacity: Capacity = Capacity(), pool_siz
 
     Returns a row per sequence: ``sequence_id``, ``n_tokens``, ``token_ids``, and for its pieces in order their
     ``doc_ids``, their ``starts`` in those documents and their ``lengths``, from which a trainer builds the mask.
+    No pieces give no sequences. Other columns are ignored.
     """
     lists = ", ".join(f"{name} array<long>" for name in ("doc_ids", "starts", "lengths"))
     schema = f"sequence_id long, n_tokens long, token_ids binary, {lists}"

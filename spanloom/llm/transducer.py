@@ -36,8 +36,9 @@ _LOOKBACK = 24
 def count_tokens(docs: DataFrame, tokenizer_file: str, column: str = "text") -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, the size of the text in UTF-8 and under a byte-level ``tokenizer.json``.
 
-    No token is added, and a special token's string counts as one. A null text counts as empty, and rows are
-    independent of each other. Other columns pass through, unless they are named like a new one.
+    No token is added, and a special token's string counts as one. A null text counts as empty, and a very long
+    one is counted whole. Rows are independent of each other, so an empty table gives an empty result. Other columns
+    pass through, unless they are named like a new one.
     """
     machine = compiled(docs.sparkSession, tokenizer_file, Transducer)
 

@@ -72,12 +72,6 @@ def text_counts(text):
     }
 
 
-def quantize(vector, scale=256):
-    if vector is not None and all(x is not None and math.isfinite(x) for x in vector):
-        return [math.floor(scale * x) for x in vector]
-    return None
-
-
 def top_k(queries, candidates, k):
     """``(query_id, rank, vec_id, score)`` from lists of ``(id, integer vector)``."""
     results = []
@@ -108,3 +102,54 @@ def best_fit_decreasing(lengths, capacity):
         bins_by_room[room] -= room < capacity
         bins_by_room[room - length] += 1
     return bins_by_room.total()
+
+
+def vector_best_fit(lengths, tokens, documents, attention, weights):
+    """Each piece's bin: of those that it fits in all three respects, the oldest with the least weighted residual."""
+    full, bins, chosen = (tokens, documents, Fraction(attention) * tokens**2), [], []
+    for length in lengths:
+        options = []
+        for number, held in enumerate(bins):
+            used = sum(held) + length, len(held) + 1, sum(one**2 for one in [*held, length])
+            if all(part <= whole for part, whole in zip(used, full)):
+                shares = [Fraction(weight) * (whole - part) / whole for weight, part, whole in zip(weights, used, full)]
+                options.append((sum(share**2 for share in shares), number))
+        if not options:
+            bins.append([])
+        chosen.append(min(options)[1] if options else len(bins) - 1)
+        bins[chosen[-1]].append(length)
+    return chosen
+
+
+def hard_negatives(anchors, rows, n_positives=5, n_negatives=10, percents=(30, 90)):
+    """``(anchor, positive, rank, negative, positive score, negative score)`` from lists of ``(id, label, vector)``."""
+    results = []
+    for anchor_id, label, anchor in anchors:
+        scored = [(sum(x * y for x, y in zip(anchor, vector)), n, kind) for n, kind, vector in rows if n != anchor_id]
+        scored.sort(key=lambda row: (-row[0], row[1]))
+        for top, positive, _ in [row for row in scored if row[2] == label][:n_positives]:
+            inside = [row for row in scored if row[2] != label and percents[0] * top <= 100 * row[0] <= percents[1] * top]
+            ranked = enumerate(inside[:n_negatives], 1)
+            results += [(anchor_id, positive, rank, negative, top, score) for rank, (score, negative, _) in ranked]
+    return results
+
+
+def lexical_search(queries, docs, k):
+    """``(item_id, rank, doc_id, score)`` by BM25 in whole numbers, from lists of ``(id, text)``."""
+
+    def terms(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(_LOWER))
+
+    counted = [(doc_id, Counter(terms(text))) for doc_id, text in docs if doc_id is not None and terms(text)]
+    n_docs, n_terms = len(counted), sum(counts.total() for _, counts in counted)
+    holders = Counter(term for _, counts in counted for term in counts)
+    weights = {term: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * n + 1))) for term, n in holders.items()}
+    results = []
+    for item_id, text in queries:
+        scored, asked = [], terms(text)
+        for doc_id, counts in counted:
+            damper = 12 * (75 + 25 * counts.total() * n_docs // n_terms)
+            parts = [weights[t] * (10**9 * counts[t] // (1000 * counts[t] + damper)) for t in asked if t in counts]
+            scored += [(-sum(parts), doc_id)] * any(parts)
+        results += [(item_id, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(sorted(scored)[:k], 1)]
+    return results

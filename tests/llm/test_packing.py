@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from spanloom.llm.inputs import BYTE_TOKENIZER
 from spanloom.llm.packing import Capacity, best_fit, build_sequences, cut_documents, place_pieces
@@ -32,6 +33,13 @@ def test_with_tokens_alone_it_is_best_fit_decreasing(lengths):
     assert len(set(bins)) == brute_force.best_fit_decreasing(lengths.tolist(), 16)
 
 
+@settings(max_examples=300, deadline=None)
+@given(lengths, st.sampled_from([2, 4, 8]), st.sampled_from([0.25, 0.5, 1]), st.tuples(*[st.integers(0, 3)] * 3))
+def test_every_choice_equals_trying_all_bins_in_exact_arithmetic(lengths, documents, attention, weights):
+    expected = brute_force.vector_best_fit(lengths.tolist(), 16, documents, attention, weights)
+    assert best_fit(lengths, Capacity(16, documents, attention, weights)).tolist() == expected
+
+
 def test_the_weights_decide_between_bins_that_both_have_room():
     lengths = np.array([13, 6, 6, 1])  # The first bin has fewer tokens left, the second fewer documents.
     assert best_fit(lengths, Capacity(16, 3, weights=(1, 0, 0))).tolist() == [0, 1, 1, 0]
@@ -54,7 +62,9 @@ def test_pools_pack_nearly_as_tightly_as_one_packer_even_if_all_rows_share_an_id
 def test_sequences_give_back_every_documents_ids(spark):
     texts = [None, "", "a" + " a" * 30, "a" + " a" * 31, *(" ".join(prose(n, n**2)) for n in range(30))]
     docs = [*enumerate(texts), (None, "no id")]
-    pieces = cut_documents(documents(spark, docs), tokenizer_path(BYTE_TOKENIZER), end_id=2, max_tokens=32)
+    clashing = documents(spark, docs).withColumns(dict.fromkeys(["piece", "length", "token_ids"], F.lit("clash")))
+    pieces = cut_documents(clashing, tokenizer_path(BYTE_TOKENIZER), end_id=2, max_tokens=32)
+    pieces = pieces.withColumns(dict.fromkeys(["sequence_id", "offset", "n_tokens"], F.lit("clash")))
     found = defaultdict(dict)
     for row in as_dicts(build_sequences(pieces, Capacity(tokens=32), pool_size=200)):
         ids = np.frombuffer(row["token_ids"], "<u4")
