@@ -75,7 +75,7 @@ def batch_maker(schema: str) -> Callable[[Sequence], pa.RecordBatch]:
     return make
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
+def prefer_small_batches(spark: SparkSession) -> None:
     """Unless the session has chosen a size. Spark's 64 MB take several times that, outside the heap, for each core."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
@@ -83,7 +83,7 @@ def _prefer_small_batches(spark: SparkSession) -> None:
 
 def map_slices(df: DataFrame, compute: Compute, schema: str, size: int = SLICE_BYTES) -> DataFrame:
     """The rows, however many, that ``compute`` makes of each slice. The first column of ``df`` is the large one."""
-    _prefer_small_batches(df.sparkSession)
+    prefer_small_batches(df.sparkSession)
     make = batch_maker(schema)
     return df.mapInArrow(lambda batches: (make(compute(*part.columns)) for part in slices(batches, size)), schema)
 
@@ -93,7 +93,7 @@ def annotate(df: DataFrame, inputs: Sequence[Column], compute: Compute, schema:
 
     Other columns never leave the JVM. Those named like a new one are replaced.
     """
-    _prefer_small_batches(df.sparkSession)
+    prefer_small_batches(df.sparkSession)
     make, fields, result = batch_maker(schema), StructType.fromDDL(schema), unused_name(df, "derived")
 
     def derive(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.llm.tables import settle
-from spanloom.operators.distribution import join_large
+from spanloom.operators.distribution import join_large, salted_join
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node that is connected to a smaller one; ``root`` is the smallest of them.
 
-    ``edges`` has two columns of one ordered type. Every pass hangs a node's smaller neighbours under the smallest of
-    them and lets each edge skip a generation, so paths halve and the edges never multiply. The joins are between
-    stored tables, which lets Spark split the partition of a very large component.
+    ``edges`` is a stored table with two columns of one ordered type. Every pass hangs a node's smaller neighbours
+    under the smallest of them and lets each edge skip a generation, so paths halve and the edges never multiply. The
+    edges into the root of a very large component are dealt over many tasks.
     """
     first, second = edges.columns
     edges = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("target"))
@@ -27,11 +27,16 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
             F.col("root").alias("target"),
             moves.alias("changed"),
         )
-        skipped = join_large(hung, roots.toDF("target", "above"), "target", "left").select(
+        skipped = salted_join(hung, roots.toDF("target", "above"), "target", "node", "left").select(
             "node",
             F.coalesce("above", "target").alias("target"),
             (F.col("changed") | F.col("above").isNotNull()).alias("changed"),
         )
         edges = settle(skipped)
-        if not edges.where("changed").count():
+        if edges.where("changed").isEmpty():
             return roots
+
+
+def with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each ``node``'s ``root`` from ``smallest_reachable``, which is itself if it reaches no smaller one."""
+    return join_large(nodes, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

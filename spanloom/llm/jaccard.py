@@ -3,78 +3,67 @@
 After Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact Set Similarity Join" (VLDB 2017). Equal sets
 collapse into one, and highly similar ones form a family. ``set_index`` finds the families that might link, skipping
 blocks of its lists by position. ``set_overlaps`` computes one member's answers and derives those of the others from
-them. Pairs exist only as a bounded matrix inside a task, which passes on link counts and a spanning forest.
+them.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.llm.components import smallest_reachable
-from spanloom.llm.set_index import Similarity, build_index, related_families
-from spanloom.llm.set_overlaps import SETS_PER_CHUNK, Verifier
-from spanloom.llm.tables import row_key, settle, unused_name, whole_text
+from spanloom.llm.components import smallest_reachable, with_roots
+from spanloom.llm.copies import keep_roots, rows_with_roots
+from spanloom.llm.set_index import build_index, related_families
+from spanloom.llm.set_overlaps import derived_overlaps, gatherings
+from spanloom.llm.set_tiles import SETS_PER_CHUNK, Tiles, texts_of
+from spanloom.llm.shingles import SHINGLE_WORDS, THRESHOLD, Similarity
+from spanloom.llm.tables import row_key, settle, whole_text
 from spanloom.operators.distribution import join_large
 
-SHINGLE_WORDS = 5
-THRESHOLD = 0.8
-
 
 def jaccard_join(
     docs: DataFrame,
     threshold: float = THRESHOLD,
     width: int = SHINGLE_WORDS,
-    count_links: bool = True,
+    count_links: bool = False,
     sets_per_chunk: int = SETS_PER_CHUNK,
 ) -> DataFrame:
-    """For every row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For every row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     A row's set holds its distinct runs of ``width`` words, A-Z lower-cased and compared by 64-bit fingerprints; a
-    shorter text is one shingle. Rows link if their sets' Jaccard similarity is ``threshold`` or more. ``n_links``
-    counts a row's partners, copies included, and ``component_id`` is the smallest id that links lead to. Counting
-    has to compare all different texts of a group; without ``count_links``, those already connected are skipped.
+    shorter text is one shingle. Rows link if their sets' Jaccard similarity is ``threshold`` or more, and
+    ``component_id`` is the smallest id that links lead to. ``count_links`` adds ``n_links``, a row's partners with
+    copies included. That has to compare all different texts of a group, even those that are already connected.
 
     A null, empty or blank text and a null id link with nothing and keep their own id. Rows that share an id are
-    documents of their own, and repeated rows are copies. Other columns are ignored.
+    documents of their own, and repeated rows are copies. A very long text is compared whole, and an empty table gives
+    an empty result. Other columns are ignored.
     """
-    groups = _link_rows(docs, threshold, width, count_links, sets_per_chunk)
+    rows = _link_rows(docs, Similarity.of(threshold, width), count_links, sets_per_chunk)
     size, component = F.col("size").cast("long").alias("n_shingles"), F.col("root.doc_id").alias("component_id")
-    return groups.select("row.doc_id", size, component, *["n_links"] * count_links)
+    return rows.select("row.doc_id", size, component, *[F.zeroifnull("n_links").alias("n_links")] * count_links)
 
 
 def drop_near_copies(
     docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS, sets_per_chunk: int = SETS_PER_CHUNK
 ) -> DataFrame:
     """Keep one row of each component of ``jaccard_join``, that with the smallest id, with all its columns."""
-    groups, key = _link_rows(docs, threshold, width, False, sets_per_chunk), unused_name(docs, "row")
-    linked = settle(groups.where("n_links > 0").select(F.col("row").alias(key), "root"))
-    keyed = docs.withColumn(key, row_key())
-    alone = join_large(keyed, linked.select(key), key, "left_anti")
-    firsts = join_large(keyed, linked.where(F.col(key) == F.col("root")).select(key), key, "left_semi")
-    return alone.union(firsts.dropDuplicates([key])).drop(key)
+    return keep_roots(docs, _link_rows(docs, Similarity.of(threshold, width), False, sets_per_chunk))
 
 
-def _link_rows(docs: DataFrame, threshold: float, width: int, count_links: bool, sets_per_chunk: int) -> DataFrame:
-    """Every row's key ``row``, its ``size``, the key ``root`` of its component, and the ``n_links`` that were seen."""
-    similarity = Similarity(Fraction(threshold).limit_denominator(10**6), width)
+def _link_rows(docs: DataFrame, similarity: Similarity, count_links: bool, sets_per_chunk: int) -> DataFrame:
+    """Every row's key ``row``, its ``size``, the key ``root`` of its component, and if wanted its ``n_links``."""
     texts = docs.select(whole_text().alias("text"), row_key().alias("row"))
     rows, blocks = build_index(texts, similarity)
-    linkable = rows.where(F.col("digest").isNotNull())
-    by_set = linkable.groupBy("digest", "family", "size")
+    by_set = rows.where(F.col("digest").isNotNull()).groupBy("digest", "family", "size", "typical")
     sets = settle(by_set.agg(F.min("row").alias("node"), F.count("*").alias("copies")))
 
-    verifier, related = Verifier(texts, similarity, sets_per_chunk), related_families(blocks, similarity)
-    links = verifier.all_links(sets, related) if count_links else verifier.connecting_links(sets, related)
-    rooted = join_large(sets, smallest_reachable(links.select("node", "first")), "node", "left")
-    partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
-    outcomes = join_large(rooted, partners, "node", "left").select(
-        "digest",
-        F.coalesce("root", "node").alias("root"),
-        (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links"),
-    )
-
-    apart = rows.where(F.col("digest").isNull()).select("row", "size", F.col("row").alias("root"), F.lit(0))
-    return join_large(linkable, settle(outcomes), "digest").select("row", "size", "root", "n_links").union(apart)
+    members = gatherings(sets, related_families(blocks, similarity))
+    tiles = Tiles(texts_of(texts, members), similarity, derived_overlaps, sets_per_chunk)
+    links = tiles.all_links(members) if count_links else tiles.connecting_links(members)
+    rooted = with_roots(sets, smallest_reachable(links.select("node", "first")))
+    if not count_links:
+        return rows_with_roots(rows, rooted.where("root <> node OR copies > 1").select("digest", "root"))
+    counted = join_large(rooted, links.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
+    n_links = (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links")
+    return rows_with_roots(rows, counted.select("digest", "root", n_links).where("n_links > 0"))

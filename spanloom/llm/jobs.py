@@ -1,4 +1,4 @@
-"""The corpus operators applied to a data folder's whole ``documents``, ``labels``, ``embeddings`` and ``pages``.
+"""The corpus operators applied to the whole tables of a data folder.
 
 Each job returns a compact report with a row per document, piece, neighbour or page. Where the operator's real output
 is a text or a list of ids, the report holds its checksum.
@@ -9,8 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.llm import bpe, extraction, jaccard, licenses, packing, quality, search, substrings, toxicity, transducer
+from spanloom.llm import (
+    bpe,
+    extraction,
+    jaccard,
+    lexical,
+    licenses,
+    minhash,
+    negatives,
+    packing,
+    quality,
+    search,
+    substrings,
+    toxicity,
+    transducer,
+)
 from spanloom.llm.inputs import BYTE_TOKENIZER, END_ID, WORD_TOKENIZER, is_held_out, read_table, toxicity_model
+from spanloom.llm.shingles import THRESHOLD
+from spanloom.llm.vectors import quantize
 from spanloom.llm.vocabulary import tokenizer_path
 from spanloom.operators.distribution import spread
 
@@ -20,9 +36,9 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(
-    spark: SparkSession, data_dir: str, threshold: float = jaccard.THRESHOLD, count_links: bool = True
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, count_links: bool = False
 ) -> DataFrame:
-    """Group the documents whose 5-word shingles have a Jaccard similarity of 0.8 or more, and count their links."""
+    """Group the documents whose 5-word shingles have a Jaccard similarity of 0.8 or more, exactly."""
     return jaccard.jaccard_join(_texts(spark, data_dir), threshold, count_links=count_links)
 
 
@@ -62,7 +78,7 @@ def substring_dedup(spark: SparkSession, data_dir: str, window: int = substrings
 
 def top_k_search(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, scale: int = 256) -> DataFrame:
     """Find the 5 greatest inner products, among all quantized embeddings, of those whose id is divisible by 50."""
-    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", search.quantize("embedding", scale))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", quantize("embedding", scale))
     return search.top_k_search(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
@@ -103,3 +119,18 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spread(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     extracted = extraction.extract_main_text(pages)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 100, scale: int = 256) -> DataFrame:
+    """Mine training triples: for each embedding whose id is divisible by 100, 5 positives with 10 negatives each."""
+    return negatives.mine_embeddings(read_table(spark, data_dir, "embeddings"), anchor_every, scale)
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+    """Group the documents whose 5-word shingles have a similarity of 0.85 or more, and flag the first of each."""
+    return minhash.minhash_groups(_texts(spark, data_dir), threshold)
+
+
+def lexical_search(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Rank the 20 documents that best match each benchmark item by BM25, to see where the item has leaked."""
+    return lexical.rank_documents(read_table(spark, data_dir, "benchmark"), _texts(spark, data_dir), k)

@@ -1,162 +1,221 @@
 """Exact top-k search by integer inner product, pruned with segment statistics from coarse to fine.
 
-Cut two vectors into equal segments of length ``m``. Their squared distance is at least ``m`` times the squared
-distance between their segments' means and standard deviations (Hwang, Han and Ahn, "A Fast Nearest Neighbor Search
-Algorithm by Nonlinear Embedding", CVPR 2012). These statistics keep a vector's norm, so the lower bound on the
-distance is an upper bound on the inner product. Each finer cut tightens it for the pairs that are left, and only
-pairs that could still beat a query's k-th best are scored exactly.
+Cut two vectors into the same segments. The squared distance within a segment of length ``m`` is at least ``m`` times
+that between its means and standard deviations (Hwang, Han and Ahn, "A Fast Nearest Neighbor Search Algorithm by
+Nonlinear Embedding", CVPR 2012). These statistics keep a vector's norm, so the lower bound on the distance is an upper
+bound on the inner product. They are taken along the principal axes, in short segments where the energy is and long
+ones after that. Each finer cut tightens the bound for the pairs that are left, and only those that could still beat a
+query's k-th best are scored exactly.
+
+Before that, candidates are sorted into cells around centres. A query takes a bar from its most promising cell, and is
+then sent only to the cells whose centre and radius allow a score that reaches it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.functions.basics import ColumnOrName
-from spanloom.llm.batches import batch_maker, expand
+from spanloom.llm.batches import bounds_of, expand
 from spanloom.llm.tables import settle
-
-# A task compares two blocks of this many vector components (16 MiB each).
-BLOCK_COMPONENTS = 1 << 21
-
-# Below this squared norm, no inner product overflows 64 bits.
-_MAX_SQUARED_NORM = 2.0**62
-_QUERIES_PER_STEP, _CANDIDATES_PER_STEP, _COMPONENTS_PER_STEP = 256, 2048, 1 << 18
-_ROUNDING = 1e-9
-_NO_SCORE = -np.iinfo(np.int64).max
-
-
-def quantize(vector: ColumnOrName, scale: int) -> Column:
-    """``floor(scale * x)`` of every component; null if the vector is, or holds a null, a NaN or a huge number."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.when(F.forall(scaled, lambda x: F.abs(x) < 2.0**62), F.transform(scaled, lambda x: F.floor(x)))
+from spanloom.llm.vectors import (
+    BLOCK_COMPONENTS,
+    MAX_GROUPS,
+    OVERFLOW,
+    QUERIES_PER_STEP,
+    ROWS_PER_STEP,
+    BestLists,
+    Vectors,
+    as_bound,
+    checked_score,
+    distinct_vectors,
+    map_tiles,
+)
+from spanloom.operators.distribution import join_large
+
+# Axes and centres are fitted on this many components (8 MiB). They decide the cost, never the result.
+SAMPLE_COMPONENTS = 1 << 20
+
+_MAX_ROTATED, _CELLS_PER_CORE, _CENTRE_STEPS = 1024, 4, 3
+# At each level, this part of the axes are segments of their own.
+_LEVEL_PARTS = (16, 4)
 
 
 def top_k_search(
-    queries: DataFrame, candidates: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    block_components: int = BLOCK_COMPONENTS,
+    sample_components: int = SAMPLE_COMPONENTS,
 ) -> DataFrame:
     """Each query's ``k`` best candidates as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and an integer ``vector``. A query skips the candidates with its own id, and ties go to
-    the smaller id. Shorter vectors are padded with zeros. A row takes no part if its id, its vector or a component is
-    null, or if its norm is 2^31 or more. A repeated candidate is listed as often as it occurs, a repeated query is
-    answered once, and different queries under one id each get their own ranks. Other columns are ignored.
+    Both tables have ``vec_id`` and a ``vector`` of whole numbers, of any size and length; shorter ones are padded with
+    zeros. A query skips the candidates with its own id, and ties go to the smaller id. The search fails only if a
+    score to be returned doesn't fit 64 bits.
+
+    A row takes no part if its id, its vector or a component is null or not finite. A repeated candidate is listed as
+    often as it occurs, a repeated query is answered once, and different queries under one id each get their own
+    ranks. If either table is empty, so is the result. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be 1 or more")
-    queries, query_blocks = _in_blocks(queries, "query_block", block_components)
-    candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", block_components)
-
-    def for_every(side: DataFrame, name: str, n_blocks: int) -> GroupedData:
-        copied = side.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        return copied.groupBy("query_block", "candidate_block")
-
-    schema = "query_id long, variant long, vec_id long, score long"
-    make = batch_maker(schema)
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by("vec_id")
-        offered = offered.take(expand(np.minimum(offered["copies"].to_numpy(), k))[0])
-        query_ids, ids = asking["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
-        vectors = _matrix(pa.concat_tables([asking, offered], promote_options="default")["vector"].combine_chunks())
-        best, scores = best_products(vectors[: len(asking)], query_ids, vectors[len(asking) :], ids, k)
-        rows, _ = found = np.nonzero(scores != _NO_SCORE)
-        return pa.table(make([query_ids[rows], asking["variant"].to_numpy()[rows], ids[best[found]], scores[found]]))
-
-    asked = for_every(queries, "candidate_block", candidate_blocks)
-    tiles = asked.cogroup(for_every(candidates, "query_block", query_blocks))
-    rank = F.row_number().over(Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id"))
-    ranked = tiles.applyInArrow(search, schema).select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
-
-
-def _in_blocks(rows: DataFrame, name: str, block_components: int) -> tuple[DataFrame, int]:
-    """The distinct usable rows with their ``copies`` and a block number, and the number of blocks."""
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
-    distinct = usable.groupBy("vec_id", "vector").agg(F.count("*").alias("copies"))
-    distinct = settle(distinct.withColumns({"variant": F.xxhash64("vec_id", "vector"), "width": F.size("vector")}))
-    components = distinct.agg(F.count("*") * F.greatest(F.max("width"), F.lit(1))).first()[0]
-    n_blocks = max(1, math.ceil(components / block_components))
-    return distinct.withColumn(name, F.pmod("variant", F.lit(n_blocks)).cast("int")).drop("width"), n_blocks
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """The vectors as rows, padded to a width that is a power of two."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), 1 << int(lengths.max(initial=2) - 1).bit_length()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
-
-
-def segment_statistics(vectors: np.ndarray) -> list[np.ndarray]:
-    """Per resolution, coarsest first, every vector's segment means and deviations, times the root of the length."""
-    levels, length = [], 2
-    while length <= vectors.shape[1]:
-        segments = vectors.reshape(len(vectors), vectors.shape[1] // length, length)
-        levels.insert(0, math.sqrt(length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)]))
-        length *= 4
-    return levels
-
-
-def best_products(
-    queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For every query, the places and the scores of its ``k`` best candidates. Of equals, the earlier one wins.
-
-    Candidates come in runs that grow, so that the first few set a bar and most of the others fall at a coarse level.
-    """
-    query_levels, levels = segment_statistics(queries), segment_statistics(candidates)
-    slack = _ROUNDING * np.linalg.norm(queries, axis=1) * np.linalg.norm(candidates, axis=1).max(initial=0)
-    best, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
-    for first in range(0, len(queries), _QUERIES_PER_STEP):
-        some, start = slice(first, first + _QUERIES_PER_STEP), 0
-        while start < len(candidates):
-            run = slice(start, start + min(max(start, 4 * k), _CANDIDATES_PER_STEP))
-            rows, columns = _survivors(
-                [(asking[some], offered[run]) for asking, offered in zip(query_levels, levels)],
-                query_ids[some, None] != ids[run],
-                scores[some, -1] + 1 - slack[some],
-            )
-            exact = _paired_products(queries[some], rows, candidates[run], columns)
-            better = exact > scores[some, -1][rows]
-            _admit(best[some], scores[some], rows[better], start + columns[better], exact[better])
-            start = run.stop
-    return best, scores
-
-
-def _survivors(
-    levels: list[tuple[np.ndarray, np.ndarray]], alive: np.ndarray, needed: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose bound reaches the query's needed score at every level. A level sees only what is left."""
-    rows, columns = np.arange(alive.shape[0]), np.arange(alive.shape[1])
-    for asking, offered in levels:
-        alive &= asking[rows] @ offered[columns].T >= needed[rows, None]
-        open_rows, open_columns = alive.any(axis=1), alive.any(axis=0)
-        rows, columns, alive = rows[open_rows], columns[open_columns], alive[open_rows][:, open_columns]
-    in_rows, in_columns = np.nonzero(alive)
-    return rows[in_rows], columns[in_columns]
-
-
-def _paired_products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    products, step = np.empty(len(rows), np.int64), max(1, _COMPONENTS_PER_STEP // left.shape[1])
-    for start in range(0, len(rows), step):
-        part = slice(start, start + step)
-        products[part] = np.einsum("ij,ij->i", left[rows[part]], right[columns[part]])
-    return products
-
-
-def _admit(best: np.ndarray, scores: np.ndarray, rows: np.ndarray, places: np.ndarray, new_scores: np.ndarray) -> None:
-    """Merge new candidates into the lists of their queries, in place."""
-    n_queries, k = best.shape
-    rows = np.append(np.repeat(np.arange(n_queries), k), rows)
-    places, new_scores = np.append(best, places), np.append(scores, new_scores)
-    order = np.lexsort([places, -new_scores, rows])
-    kept = order[np.searchsorted(rows[order], np.arange(n_queries))[:, None] + np.arange(k)]
-    best[:], scores[:] = places[kept], new_scores[kept]
+    queries, _, query_width = distinct_vectors(queries)
+    candidates, n_candidates, width = distinct_vectors(candidates)
+    width = max(width, query_width)
+    cells = _Cells(candidates, n_candidates, width, max(block_components // width, 1), sample_components)
+
+    seeds = cells.search(cells.at_home(queries.withColumn("bar", F.lit(-OVERFLOW))), cells.first_blocks(), k)
+    bars = seeds.where(F.col("rank") == k).select("serial", F.col("score").alias("bar"))
+    barred = join_large(queries, bars, "serial", "left").withColumn("bar", F.coalesce("bar", F.lit(-OVERFLOW)))
+    found = cells.search(cells.within_reach(barred), cells.candidates, k)
+    return found.select("query_id", "rank", "vec_id", checked_score("score"))
+
+
+@dataclass(frozen=True)
+class Geometry:
+    """The principal ``axes`` of the leading components, strongest first, and the ``centres`` of the cells."""
+
+    axes: np.ndarray
+    centres: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: Vectors, n_cells: int) -> Geometry:
+        """Centres start as far apart as possible, which keeps every radius small, and then move to their means."""
+        sample = sample[(0 < sample.norms) & (sample.norms < OVERFLOW)]
+        directions = sample.values[:, :_MAX_ROTATED] / sample.norms[:, None]
+        axes = np.linalg.eigh(directions.T @ directions)[1][:, ::-1].copy()
+        centres, gaps = [np.zeros(sample.values.shape[1])], sample.norms**2
+        while len(centres) < n_cells and gaps.max(initial=0) >= 1:
+            centres.append(centre := sample.values[gaps.argmax()])
+            gaps = np.minimum(gaps, sample.norms**2 - 2 * (sample.values @ centre) + centre @ centre)
+        fitted = cls(axes, np.array(centres))
+        for _ in range(_CENTRE_STEPS):
+            cells = fitted.nearest(sample)
+            for cell in np.unique(cells):
+                fitted.centres[cell] = sample.values[cells == cell].mean(axis=0)
+        return fitted
+
+    def nearest(self, vectors: Vectors) -> np.ndarray:
+        return np.argmax(2 * (vectors.values @ self.centres.T) - np.vecdot(self.centres, self.centres), axis=1)
+
+    def statistics(self, vectors: Vectors) -> list[np.ndarray]:
+        """Per level, coarsest first, the segments' means and deviations, each times the root of its length."""
+        turned = np.hstack([vectors.values[:, : len(self.axes)] @ self.axes, vectors.values[:, len(self.axes) :]])
+        levels, width = [], turned.shape[1]
+        for part in _LEVEL_PARTS:
+            start = math.ceil(width / part)
+            columns = [turned[:, :start]]
+            while start < width:
+                segment, start = turned[:, start : 4 * start], 4 * start
+                columns.append(math.sqrt(segment.shape[1]) * np.column_stack([segment.mean(1), segment.std(1)]))
+            levels.append(np.hstack(columns))
+        return levels
+
+
+class _Cells:
+    """The stored ``candidates`` with their cell as ``group``, and the size and radius of each of these few cells."""
+
+    def __init__(self, candidates: DataFrame, n_rows: int, width: int, per_block: int, sample_components: int):
+        context, n_sampled = candidates.sparkSession.sparkContext, max(sample_components // width, 1)
+        drawn = candidates.where(F.pmod(F.xxhash64("serial"), F.lit(max(n_rows, 1))) < n_sampled)
+        sample = Vectors.of(drawn.select("vector").limit(n_sampled).toArrow()["vector"], width)
+        n_cells = min(max(_CELLS_PER_CORE * context.defaultParallelism, n_rows // per_block), MAX_GROUPS)
+        geometry = context.broadcast(Geometry.fit(sample, n_cells))
+
+        def place(lists: pa.Array) -> pa.Array:
+            vectors = Vectors.of(lists, width)
+            cells = geometry.value.nearest(vectors)
+            distances = np.linalg.norm(vectors.values - geometry.value.centres[cells], axis=1)
+            return pa.StructArray.from_arrays([cells, distances], ["group", "distance"])
+
+        placed = candidates.withColumn("place", F.arrow_udf(place, "group long, distance double")("vector"))
+        self.candidates = settle(placed.select(*candidates.columns, "place.*"))
+        self._geometry, self._width, self._per_block = geometry, width, per_block
+        self._sizes, self._radii = np.zeros((2, len(geometry.value.centres)))
+        for cell, size, radius in self.candidates.groupBy("group").agg(F.count("*"), F.max("distance")).collect():
+            self._sizes[cell], self._radii[cell] = size, radius
+
+    def first_blocks(self) -> DataFrame:
+        """About one block of each cell."""
+        size = F.lit(self._sizes.astype(np.int64))[F.col("group").cast("int")]
+        return self.candidates.where(F.pmod(F.hash("serial"), size) < self._per_block)
+
+    def at_home(self, queries: DataFrame) -> DataFrame:
+        """Each query with the cell whose centre scores best."""
+        geometry, width, sizes = self._geometry, self._width, self._sizes
+
+        def home(lists: pa.Array) -> pa.Array:
+            scores = Vectors.of(lists, width).values @ geometry.value.centres.T
+            return pa.array(np.where(sizes > 0, scores, -np.inf).argmax(axis=1))
+
+        return settle(queries.withColumn("group", F.arrow_udf(home, "long")("vector")))
+
+    def within_reach(self, queries: DataFrame) -> DataFrame:
+        """Each query with every cell that could hold a score at its ``bar``."""
+        geometry, width, sizes, radii = self._geometry, self._width, self._sizes, self._radii
+
+        def reach(lists: pa.Array, bars: pa.Array) -> pa.Array:
+            vectors, centres = Vectors.of(lists, width), geometry.value.centres
+            bounds = vectors.values @ centres.T + np.outer(vectors.norms, radii)
+            bounds += vectors.slack(np.linalg.norm(centres, axis=1) + radii)
+            is_open = ~(bounds < as_bound(np.asarray(bars))[:, None]) & (sizes > 0)
+            return pa.ListArray.from_arrays(bounds_of(is_open.sum(axis=1)), np.nonzero(is_open)[1])
+
+        routed = settle(queries.withColumn("group", F.arrow_udf(reach, "array<long>")("vector", "bar")))
+        return routed.withColumn("group", F.explode("group"))
+
+    def search(self, queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+        """The ranked best of each query among the candidates of its cells that reach its ``bar``."""
+        geometry, width = self._geometry, self._width
+
+        def search_tile(asking: pa.Table, offered: pa.Table) -> Sequence:
+            offered = offered.take(expand(np.minimum(offered["copies"].to_numpy(), k))[0])
+            query_ids, ids = asking["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
+            best = BestLists(asking["bar"].to_numpy(), k)
+            left, right = Vectors.of(asking["vector"], width), Vectors.of(offered["vector"], width)
+            scan(left, query_ids, right, ids, geometry.value, best)
+            rows, places, scores = best.entries()
+            return asking["serial"].to_numpy()[rows], query_ids[rows], ids[places], scores
+
+        schema = "serial long, query_id long, vec_id long, score long"
+        rank = F.row_number().over(Window.partitionBy("serial").orderBy(F.desc("score"), "vec_id"))
+        ranked = map_tiles(queries, candidates, self._per_block, search_tile, schema).withColumn("rank", rank)
+        return ranked.where(F.col("rank") <= k)
+
+
+def scan(
+    queries: Vectors, query_ids: np.ndarray, candidates: Vectors, ids: np.ndarray, geometry: Geometry, best: BestLists
+) -> np.ndarray:
+    """Offer ``best`` the candidates that no level rules out. Returns the number of pairs that passed each level."""
+    levels = list(zip(geometry.statistics(queries), geometry.statistics(candidates)))
+    passed = np.zeros(len(levels), np.int64)
+    for first in range(0, len(queries), QUERIES_PER_STEP):
+        some = np.arange(first, min(first + QUERIES_PER_STEP, len(queries)))
+        for columns in _growing_runs(len(candidates)):
+            rows, alive = some, query_ids[some, None] != ids[columns]
+            needed = as_bound(best.needed()) - queries.slack(candidates.norms[columns].max())
+            for level, (asking, offered) in enumerate(levels):
+                alive &= ~(asking[rows] @ offered[columns].T < needed[rows, None])
+                passed[level] += np.count_nonzero(alive)
+                open_rows, open_columns = alive.any(axis=1), alive.any(axis=0)
+                rows, columns, alive = rows[open_rows], columns[open_columns], alive[open_rows][:, open_columns]
+            in_rows, in_columns = np.nonzero(alive)
+            exact = queries[rows].products(in_rows, candidates[columns], in_columns)
+            best.offer(rows[in_rows], columns[in_columns], exact)
+    return passed
+
+
+def _growing_runs(n_places: int) -> Iterator[np.ndarray]:
+    """The first few candidates raise the bars, so that most of the others fall at a coarse level."""
+    start = 0
+    while start < n_places:
+        end = min(start + min(max(start, 32), ROWS_PER_STEP), n_places)
+        yield np.arange(start, end)
+        start = end

@@ -7,25 +7,22 @@ late. A family of highly similar sets has one entry per list, however many membe
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.basics import or_empty
 from spanloom.llm.batches import batch_maker, bounds_of, map_slices
+from spanloom.llm.shingles import Similarity, set_digest
 from spanloom.llm.tables import ROW_KEY, settle
-from spanloom.llm.words import Words, window_hashes
-from spanloom.operators.distribution import join_large
+from spanloom.operators.distribution import join_large, salted_join
 
 # The order of the shingles decides the cost, never the result. At first, so many frequent ones (16 MiB) go last.
 _RANKED_SHINGLES = 1 << 20
@@ -36,34 +33,7 @@ _LAST_SHINGLE = np.iinfo(np.int64).max
 # A prefix is longer than the least by this part of the needed overlap, and must then hold as many more matches. That
 # rules out texts that only share a passage before they are fetched (Wang, Li and Feng, SIGMOD 2012).
 _SPARE_PART = 16
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Texts link if their sets of ``width``-word shingles have at least this Jaccard similarity."""
-
-    threshold: Fraction
-    width: int
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.width < 1:
-            raise ValueError("threshold must lie in (0, 1] and width be 1 or more")
-
-    def sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Each text's distinct shingle fingerprints, ascending."""
-        words = Words.of(pc.ascii_lower(texts))
-        hashes = words.hashes()
-        shingles = window_hashes(hashes, self.width).view(np.int64)
-        for start, end in pairwise(words.bounds.tolist()):
-            if end - start < self.width:
-                yield window_hashes(hashes[start:end], max(end - start, 1)).view(np.int64)
-            else:
-                ordered = np.sort(shingles[start : end - self.width + 1])
-                yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
-
-    def prefix_length(self, size: int) -> int:
-        overlap = math.ceil(self.threshold * size)
-        return size - overlap + 1 + overlap // _SPARE_PART
+_BLOCKS_PER_LANE = 256
 
 
 def build_index(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -79,42 +49,50 @@ def build_index(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
 
 def _is_crowded(rows: DataFrame, blocks: DataFrame) -> bool:
     """Whether shingles that passed for rare make too many pairs, in the lists or in the families that they name."""
-    listed = blocks.select("shingle", F.array_size("families").alias("n"))
+    listed = blocks.where("rare").select("shingle", F.array_size("families").alias("n"))
     groups = listed.union(rows.where("NOT common").select("family", F.lit(1))).dropna().groupBy("shingle")
     pairs = groups.agg((F.pow(F.sum("n"), 2) / 2).alias("pairs")).agg(F.sum("pairs").alias("pairs"))
     return bool(pairs.select(F.col("pairs") > rows.agg(_PAIRS_PER_SHINGLE * F.sum("size")).scalar()).first()[0])
 
 
 def _describe(texts: DataFrame, similarity: Similarity, frequent: Broadcast | None = None) -> DataFrame:
-    """Each row's set as its ``size``, its ``digest`` (null if it can't link), its ``prefix`` and its ``family``.
+    """Each row's set as its ``size``, its ``digest`` (null if it can't link), and what ``_profile`` makes of it.
 
-    A family is named by a min-hash, which highly similar sets share. It is taken over the rare shingles, so that a
-    common line unites nothing, unless the set is ``common``: too few of its shingles are rare to fill the prefix.
-    Then it is taken over the typical ones, so that an edit that a few copies share parts nothing. Without
-    ``frequent`` shingles for all, each row brings its own.
+    Without ``frequent`` shingles for all, each row brings its own.
     """
 
     def describe(text: pa.Array, row: pa.Array, counted: pa.Array | None = None) -> Sequence:
         tables = repeat(frequent.value) if frequent else (map(np.asarray, own.values.flatten()) for own in counted)
         has_ids, described = row.field("doc_id").is_valid().to_pylist(), []
         for shingles, has_id, (ranked, counts) in zip(similarity.sets(text), has_ids, tables):
-            size = len(shingles)
-            if not (size and has_id):
-                described.append((size, None, None, False, shingles[:0]))
-                continue
-            places = np.searchsorted(ranked, shingles)
-            frequency = counts[places] * (ranked[places] == shingles)
-            order = np.argsort(frequency, kind="stable")
-            prefix = order[: similarity.prefix_length(size)]
-            common = bool(frequency[prefix[-1]])
-            family = shingles[np.argmax(2 * frequency > frequency[order[size // 2]]) if common else prefix[0]]
-            described.append((size, hashlib.sha256(shingles).digest()[:16], family, common, shingles[prefix]))
+            if len(shingles) and has_id:
+                places = np.searchsorted(ranked, shingles)
+                profile = _profile(shingles, counts[places] * (ranked[places] == shingles), similarity.threshold)
+                described.append((len(shingles), set_digest(shingles), *profile))
+            else:
+                described.append((len(shingles), None, None, None, False, 0, shingles[:0]))
         *columns, prefixes = zip(*described)
         bounds = bounds_of(list(map(len, prefixes)))
         return row, *columns, pa.LargeListArray.from_arrays(bounds, np.concatenate(prefixes))
 
-    schema = f"row {ROW_KEY}, size int, digest binary, family long, common boolean, prefix array<long>"
-    return map_slices(texts, describe, schema)
+    profile = "family long, typical double, common boolean, n_rare int, prefix array<long>"
+    return map_slices(texts, describe, f"row {ROW_KEY}, size int, digest binary, {profile}")
+
+
+def _profile(shingles: np.ndarray, frequency: np.ndarray, threshold: Fraction) -> tuple:
+    """A set's family, how typical it is, whether its prefix has frequent shingles, its rare ones, and that prefix.
+
+    A family is named by a min-hash, which highly similar sets share. It is taken over the shingles about as frequent
+    as the last one at which the set could first meet a partner of its own size. So a small edit parts no near copies,
+    and a template unites no pages that have too much of their own to link through it.
+    """
+    size, order = len(shingles), np.argsort(frequency, kind="stable")
+    least_overlap = math.ceil(threshold * size)
+    prefix = order[: size - least_overlap + 1 + least_overlap // _SPARE_PART]
+    decisive = frequency[order[size - math.ceil(2 * threshold / (1 + threshold) * size)]]
+    family = shingles[np.argmax((decisive <= 2 * frequency) & (frequency <= 2 * decisive))]
+    n_rare = size - np.count_nonzero(frequency)
+    return family, np.log1p(frequency).mean(), n_rare < len(prefix), n_rare, shingles[prefix]
 
 
 def _frequent_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -141,9 +119,9 @@ def _with_exact_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
         sets = list(similarity.sets(text))
         return np.concatenate(sets), row.take(np.repeat(np.arange(len(row)), list(map(len, sets))))
 
-    shingles = map_slices(texts, list_shingles, f"shingle long, row {ROW_KEY}")
+    shingles = settle(map_slices(texts, list_shingles, f"shingle long, row {ROW_KEY}"))
     totals = settle(shingles.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > _FEW_ROWS))
-    by_row = join_large(shingles, totals, "shingle").groupBy("row")
+    by_row = salted_join(shingles, totals, "shingle", "row").groupBy("row")
     own = settle(by_row.agg(F.sort_array(F.collect_set(F.struct("shingle", "n"))).alias("counted")))
     closing = F.struct(F.lit(_LAST_SHINGLE).alias("shingle"), F.lit(0).cast("long").alias("n"))
     counted = F.concat(or_empty("counted"), F.array(closing)).alias("counted")
@@ -151,18 +129,18 @@ def _with_exact_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _index_blocks(rows: DataFrame) -> DataFrame:
-    """The inverted index of the prefixes: a row per ``shingle`` and ``size``, with ``families`` and their ``rests``.
+    """The inverted index of the prefixes: blocks of one ``shingle`` and ``size``, with ``families`` and ``rests``.
 
     An entry's rest is the number of shingles from its position on, so the greatest comes first. A family enters with
-    its members' least size and greatest rest, which passes any filter that a member passes. Lists of one family are
-    left out. A block never spans Arrow batches, which bounds it however long the list is.
+    its members' least size and greatest rest, which passes any filter that a member passes. A block never spans Arrow
+    batches, which bounds it however long the list is.
+
+    A ``rare`` shingle's list meets in one task, and is left out if it has one family. A frequent one's stays spread.
     """
-    entries = rows.select("common", "family", "size", F.posexplode("prefix").alias("position", "shingle"))
-    entries = entries.select("common", "shingle", "family", "size", (F.col("size") - F.col("position")).alias("rest"))
-    # Only common sets can crowd a list, so only their entries are worth reducing before the shuffle.
-    crowded = entries.where("common").groupBy("shingle", "family").agg(F.min("size"), F.max("rest"))
-    entries = entries.where("NOT common").drop("common").union(crowded)
-    schema = "shingle long, size int, families array<long>, rests array<int>"
+    entries = rows.select("*", F.posexplode("prefix").alias("position", "shingle"))
+    rest, rare = (F.col("size") - F.col("position")).alias("rest"), (F.col("position") < F.col("n_rare")).alias("rare")
+    entries, key = entries.select("shingle", rare, "common", "family", "size", rest), ["shingle", "rare", "common"]
+    schema = "shingle long, rare boolean, common boolean, size int, families array<long>, rests array<int>"
     make = batch_maker(schema)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,22 +151,27 @@ def _index_blocks(rows: DataFrame) -> DataFrame:
             wanted = np.zeros(list_number[-1] + 1, bool)
             wanted[list_number[1:][continues & (family[1:] != family[:-1])]] = True
             wanted[[0, -1]] = True  # These two lists may go on in another batch.
-            shared = pa.table(batch.filter(wanted[list_number])).group_by(["shingle", "family"], use_threads=False)
-            merged = shared.aggregate([("size", "min"), ("rest", "max")]).sort_by([("rest_max", "descending")])
-            by_block = merged.group_by(["shingle", "size_min"], use_threads=False)
+            shared = pa.table(batch.filter(wanted[list_number] | ~np.asarray(batch["rare"])))
+            merged = shared.group_by([*key, "family"], use_threads=False).aggregate([("size", "min"), ("rest", "max")])
+            by_block = merged.sort_by([("rest_max", "descending")]).group_by([*key, "size_min"], use_threads=False)
             blocks = by_block.aggregate([("family", "list"), ("rest_max", "list")])
             yield make([column.combine_chunks() for column in blocks.columns])
 
-    return entries.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(to_blocks, schema)
+    spread_out = entries.where("NOT rare").groupBy(*key, "family").agg(F.min("size"), F.max("rest"))
+    dealt = entries.where("rare").repartition("shingle").union(spread_out)
+    return dealt.sortWithinPartitions("shingle").mapInArrow(to_blocks, schema)
 
 
 def related_families(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """``family`` and ``other`` for every two different families whose members might link."""
-    probing = blocks.toDF("shingle", "probe_size", "probe_families", "probe_rests")
-    share = similarity.threshold / (1 + similarity.threshold)
-    scaled = (F.col("size").cast("long") + F.col("probe_size")) * share.numerator
-    overlap = F.call_function("div", scaled + share.denominator - 1, F.lit(share.denominator))
-    spare = F.floor(overlap / _SPARE_PART)
+    """``family`` and ``other`` for every two different families whose members might link.
+
+    Two ``common`` sets may meet in a long list, so they must match within the least prefix, and once is enough.
+    """
+    probing = blocks.drop("rare").toDF("shingle", "probe_common", "probe_size", "probe_families", "probe_rests")
+    among_equals, overlap = (similarity.needed_overlap("size", other) for other in ("size", "probe_size"))
+    most_spare = F.when(F.col("rare"), F.floor(among_equals / _SPARE_PART)).otherwise(0)
+    indexed = blocks.where(F.col("rests")[0] >= among_equals - most_spare)
+    spare = F.when(F.col("common") & F.col("probe_common"), 0).otherwise(F.floor(overlap / _SPARE_PART))
 
     def early_enough(rest: Column) -> Column:
         return rest >= overlap - spare
@@ -197,9 +180,10 @@ def related_families(blocks: DataFrame, similarity: Similarity) -> DataFrame:
         return F.slice(families, 1, F.array_size(F.filter(rests, early_enough))).alias(families)
 
     both_open = early_enough(F.col("rests")[0]) & early_enough(F.col("probe_rests")[0])
-    opened = join_large(probing, blocks, "shingle").where((F.col("size") <= F.col("probe_size")) & both_open)
+    met = salted_join(probing, indexed, "shingle", "probe_families", rows_per_lane=_BLOCKS_PER_LANE)
     return (
-        opened.select(leading("families", "rests"), leading("probe_families", "probe_rests"), spare.alias("spare"))
+        met.where((F.col("size") <= F.col("probe_size")) & both_open)
+        .select(leading("families", "rests"), leading("probe_families", "probe_rests"), spare.alias("spare"))
         .withColumn("probe", F.explode("probe_families"))
         .withColumn("match", F.explode(F.array_remove("families", F.col("probe"))))
         .groupBy(F.least("probe", "match").alias("family"), F.greatest("probe", "match").alias("other"))

@@ -1,168 +1,38 @@
 """The verification of the Jaccard join: exact overlaps between the members of related families.
 
-A family is cut into bounded chunks. The members of all smaller families that are related to it visit it together, as
-further chunks, and a tile of two chunks is one task's unit of work. In a tile, one set's overlaps are computed, and
-those of the others follow from the few shingles by which they differ from it.
+The members of all smaller families that are related to a larger one visit it together. Among the sets that meet, one
+set's overlaps are computed, and those of the others follow from the few shingles by which they differ from it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import groupby, islice
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.llm.batches import batch_maker, bounds_of, slices
-from spanloom.llm.set_index import Similarity
-from spanloom.llm.tables import ROW_KEY, settle
-from spanloom.operators.distribution import join_large
+from spanloom.llm.shingles import shared_counts
+from spanloom.llm.tables import settle
+from spanloom.operators.distribution import salted_join
 
-SETS_PER_CHUNK = 512
 
-_SHINGLES_PER_CHUNK = 1 << 20
-_MATRIX_COLUMNS = 2048
-_ROWS_PER_BATCH = 10_000
+def gatherings(sets: DataFrame, related: DataFrame) -> DataFrame:
+    """The members for ``Tiles``: a group per family that has several sets or any visitor, led by its own sets."""
+    extent = F.struct(F.count("*").alias("n_sets"), F.sum("size").alias("n_shingles"), "family")
+    extents = settle(sets.groupBy("family").agg(extent.alias("extent")))
+    ends = settle(related).select(F.struct("*").alias("pair"), F.explode(F.array("family", "other")).alias("family"))
+    by_pair = salted_join(ends, extents, "family", "pair").groupBy("pair")
+    visits = settle(by_pair.agg(F.min("extent")["family"].alias("family"), F.max("extent")["family"].alias("group")))
+    hosts = visits.select("group").union(extents.where("extent.n_sets > 1").select("family")).distinct()
+    places = visits.drop("pair").union(hosts.select("group", "group"))
+    members = salted_join(sets, places, "family", "node")
+    leads, mutual = (F.col("family") == F.col("group")).alias("leads"), F.lit(True).alias("mutual")
+    return settle(members.select("group", "node", "size", "copies", "typical", leads, mutual))
 
 
-@dataclass(frozen=True)
-class Verifier:
-    """Finds the links among distinct sets, each a row with its ``node``, ``family``, ``size`` and ``copies``.
-
-    The result has a row per tile and linked ``node``: the ``first`` node that it reaches there, and the number of
-    rows that are its ``partners`` there.
-    """
-
-    texts: DataFrame
-    similarity: Similarity
-    sets_per_chunk: int = SETS_PER_CHUNK
-
-    def all_links(self, sets: DataFrame, related: DataFrame) -> DataFrame:
-        """Every link within a family and between ``related`` ones, counted once at each end."""
-        return self._links(sets, self._families(sets), related)
-
-    def connecting_links(self, sets: DataFrame, related: DataFrame) -> DataFrame:
-        """Enough links to give the same components, in linear time for a huge family that hangs together.
-
-        Each of its chunks is first compared with chunk 0 only. The largest group so connected is the family's core,
-        whose members need no further comparing with each other.
-        """
-        families = self._families(sets)
-        crowded = families.where("chunks > 1")
-        if not crowded.count():
-            return self._links(sets, families, related)
-        members = join_large(sets, crowded, "family").withColumns({"host": F.col("family"), "chunk": _dealt("chunks")})
-        last_wanted = F.when(F.col("chunk") == 0, F.col("chunks") - 1).otherwise(0)
-        early = self._verify(members.withColumn("opposite", F.sequence(F.lit(0), last_wanted)))
-
-        reached = join_large(early, sets, "node").groupBy("family", "first").count()
-        hubs = settle(reached.groupBy("family").agg(F.max_by("first", "count").alias("first")))
-        cores = join_large(early, hubs, "first").select("node", F.bitwise_not("family").alias("core")).distinct()
-        sets = settle(join_large(sets, cores, "node", "left").withColumn("family", F.coalesce("core", "family")))
-
-        # A core is now a family of its own, related to the rest of its old one and to all that that was related to.
-        for side in ("family", "other"):
-            related = related.withColumn(side, F.explode(F.array(side, F.bitwise_not(side))))
-        related = related.union(hubs.select("family", F.bitwise_not("family")))
-        return early.union(self._links(sets, self._families(sets, is_connected=F.count("core") > 0), related))
-
-    def _n_chunks(self, n_sets: Column, n_shingles: Column) -> Column:
-        return F.least(F.ceil(F.greatest(n_sets / self.sets_per_chunk, n_shingles / _SHINGLES_PER_CHUNK)), n_sets)
-
-    def _families(self, sets: DataFrame, is_connected: Column | bool = False) -> DataFrame:
-        """Each family's size, its number of ``chunks``, and whether links within it are still ``open``."""
-        n_sets, n_shingles = F.count("*"), F.sum("size")
-        families = sets.groupBy("family").agg(
-            F.struct(n_sets.alias("n_sets"), n_shingles.alias("n_shingles"), "family").alias("extent"),
-            self._n_chunks(n_sets, n_shingles).alias("chunks"),
-            ((n_sets > 1) & ~F.lit(is_connected)).alias("open"),
-        )
-        return settle(families)
-
-    def _links(self, sets: DataFrame, families: DataFrame, related: DataFrame) -> DataFrame:
-        """The larger of two related families is the ``host``, and is fetched once for a whole chunk of visitors."""
-        extents = families.select("family", "extent")
-        pairs = join_large(join_large(related, extents, "family"), extents.toDF("other", "other_extent"), "other")
-        larger, smaller = F.greatest("extent", "other_extent"), F.least("extent", "other_extent")
-        visits = settle(pairs.select(larger["family"].alias("host"), smaller.alias("visitor")))
-        needed = self._n_chunks(F.sum("visitor.n_sets"), F.sum("visitor.n_shingles"))
-        visited = visits.groupBy("host").agg(needed.alias("further"))
-        hosts = join_large(families.withColumnRenamed("family", "host"), visited, "host", "left")
-        hosts = hosts.fillna({"further": 0}).where("open OR further > 0")
-
-        chunks = F.col("chunks")
-        first_opposite, last_opposite = F.when(F.col("open"), 0).otherwise(chunks), chunks + F.col("further") - 1
-        at_home = hosts.select("host", "host", F.lit(0), chunks, F.sequence(first_opposite, last_opposite))
-        visiting = join_large(visits, hosts, "host").select(
-            "visitor.family", "host", chunks, "further", F.sequence(F.lit(0), chunks - 1)
-        )
-        places = settle(visiting.union(at_home).toDF("family", "host", "first_chunk", "n_chunks", "opposite"))
-        members = join_large(sets, places, "family")
-        return self._verify(members.withColumn("chunk", F.col("first_chunk") + _dealt("n_chunks")))
-
-    def _verify(self, members: DataFrame) -> DataFrame:
-        """Compare each set, given its ``host`` and its ``chunk`` there, with the ``opposite`` chunks of that host."""
-        seats = members.withColumn("other", F.explode("opposite")).select(
-            F.col("node").alias("row"),
-            F.array("host", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("tile"),
-            F.sign(F.col("chunk") - F.col("other")).cast("int").alias("side"),
-            "copies",
-        )
-        seated = join_large(self.texts, settle(seats), "row").select("text", "tile", "row.*", "side", "copies")
-        schema = f"node {ROW_KEY}, first {ROW_KEY}, partners long"
-        make, similarity = batch_maker(schema), self.similarity
-
-        def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            arriving = (
-                _Seat(*values)
-                for text, *others in (part.columns for part in slices(batches))
-                for values in zip(similarity.sets(text), *(column.to_pylist() for column in others))
-            )
-            tiles = groupby(arriving, lambda seat: seat.tile)
-            links = (link for _, own_seats in tiles for link in _tile_links(own_seats, similarity.threshold))
-            while found := list(islice(links, _ROWS_PER_BATCH)):
-                yield make(list(zip(*found)))
-
-        in_order = seated.repartition("tile").sortWithinPartitions("tile", "side", "doc_id", "variant")
-        return settle(in_order.mapInArrow(verify, schema))
-
-
-def _dealt(n_chunks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(n_chunks))
-
-
-class _Seat(NamedTuple):
-    shingles: np.ndarray
-    tile: list[int]
-    doc_id: int
-    variant: int
-    side: int
-    copies: int
-
-
-def _tile_links(arriving: Iterator[_Seat], threshold: Fraction) -> list[tuple]:
-    seats = {(seat.doc_id, seat.variant): seat for seat in arriving}
-    nodes = list(seats)
-    sizes, sides, copies = np.array([(len(seat.shingles), seat.side, seat.copies) for seat in seats.values()]).T
-    overlap = pairwise_overlaps([seat.shingles for seat in seats.values()])
-    linked = overlap * threshold.denominator >= (sizes[:, None] + sizes - overlap) * threshold.numerator
-    # Two sets of one chunk are counted in the tile of that chunk with itself, where the side is 0.
-    counted = linked & (sides[:, None] + sides == 0)
-    np.fill_diagonal(counted, False)
-    partners = counted @ copies
-    first = np.arange(len(nodes))
-    while not np.array_equal(lower := np.where(linked, first, len(nodes)).min(axis=1), first):
-        first = lower[lower]
-    return [(nodes[index], nodes[first[index]], partners[index]) for index in np.flatnonzero(partners)]
-
-
-def pairwise_overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """The size of every two sets' intersection, derived from one pivot's answers.
+def derived_overlaps(sets: Sequence[np.ndarray], rows: slice, columns: slice) -> np.ndarray:
+    """The intersection size of each of ``sets[rows]`` with each other one of ``sets[columns]``, from one pivot's.
 
     A set's overlap with another is the pivot's, less what the set lacks of the pivot, plus the shingles in which both
     differ from the pivot. The work follows these differences, not the sets.
@@ -172,21 +42,5 @@ def pairwise_overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
     differences = [np.setxor1d(shingles, pivot, assume_unique=True) for shingles in sets]
     distances = np.array([len(difference) for difference in differences])
     pivot_overlaps = (sizes + len(pivot) - distances) // 2
-    overlaps = pivot_overlaps - (len(pivot) - pivot_overlaps)[:, None] + _shared_counts(differences)
-    np.fill_diagonal(overlaps, sizes)
-    return overlaps
-
-
-def _shared_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """How many elements each two different sets share, as products of narrow incidence matrices."""
-    owners = np.repeat(np.arange(len(sets)), [len(elements) for elements in sets])
-    _, element, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    is_shared = holders > 1
-    owners, columns = owners[is_shared[element]], bounds_of(is_shared)[element[is_shared[element]]]
-    counts, n_columns = np.zeros((len(sets), len(sets)), np.int64), int(is_shared.sum())
-    for start in range(0, n_columns, _MATRIX_COLUMNS):
-        inside = (start <= columns) & (columns < start + _MATRIX_COLUMNS)
-        incidence = np.zeros((len(sets), min(_MATRIX_COLUMNS, n_columns - start)), np.float32)
-        incidence[owners[inside], columns[inside] - start] = 1
-        counts += (incidence @ incidence.T).astype(np.int64)
-    return counts
+    lacking = len(pivot) - pivot_overlaps
+    return pivot_overlaps[columns] - lacking[rows, None] + shared_counts(differences, rows, columns)

@@ -62,14 +62,15 @@ class Words:
 
     def symbols(self) -> np.ndarray:
         """Numbers from 1 that are equal exactly for equal words. They mean nothing outside these texts."""
-        return self._listed().dictionary_encode().indices.to_numpy() + 1
+        return self.listed().dictionary_encode().indices.to_numpy() + 1
 
     def spaced(self) -> tuple[np.ndarray, bytes]:
         """Where each word starts once every word is followed by one space, and the bytes so written."""
-        bounds, data = unpack(self._listed())
+        bounds, data = unpack(self.listed())
         return bounds + np.arange(len(bounds)), np.insert(data, bounds[1:], ord(" ")).tobytes()
 
-    def _listed(self) -> pa.Array:
+    def listed(self) -> pa.Array:
+        """The words themselves, as a binary array."""
         with_gaps = pack(np.append(np.column_stack([self.starts, self.ends]), len(self.data)), self.data)
         return with_gaps.take(np.arange(0, len(with_gaps), 2))
 

@@ -25,6 +25,33 @@ def edited(words, seed, n_edits):
     return words
 
 
+def near_copy_corpus():
+    """Near copies at every distance, a drifting chain, a common passage, and odd rows."""
+    rng, common = random.Random(0), prose("common", 60)
+    texts = [edited(prose(group, 40 + 30 * group), copy, copy % 5) for group in range(6) for copy in range(25)]
+    texts += [prose("chain", 300)[start : start + 100] for start in range(0, 200, 8)]
+    texts += [common + prose(f"own{n}", n) for n in range(30)]
+    texts += [prose("exact", n) for n in (11, 12, 14, 15)]  # 8 of 10 shingles is just enough, 8 of 11 is not.
+    texts += [prose("long", 30_000), edited(prose("long", 30_000), 0, 100)]
+    rng.shuffle(texts)
+    docs = [(10 * n - 50, rng.choice(" \n\t").join(words)) for n, words in enumerate(texts)]
+    odd = [(1, None), (2, ""), (3, " \n"), (4, "a B"), (5, "A\x0bb "), (6, "a"), (7, "É"), (8, "é"), (9, "a\xa0b")]
+    return docs + odd + [docs[0], docs[0], (None, docs[1][1]), (docs[2][0], docs[3][1]), (4, "unrelated")]
+
+
+def crowd(n_each):
+    """Near copies of one text, pages on one template that don't link, and such pages in pairs of near copies.
+
+    Returns the documents and each one's component.
+    """
+    original, template = prose("original", 200), prose("template", 100)
+    texts = [edited(original, n, 2) + [f"copy{n}"] for n in range(n_each)]
+    texts += [template + prose(f"page{n}", 15 + n % 6) for n in range(n_each)]
+    texts += [template + prose(f"pair{n // 2}", 20) + [f"own{n}"] for n in range(n_each)]
+    components = [0] * n_each + list(range(n_each, 2 * n_each)) + [2 * n_each + n // 2 * 2 for n in range(n_each)]
+    return list(enumerate(map(" ".join, texts))), components
+
+
 def documents(spark, docs):
     """A table from ``(doc_id, text)`` pairs."""
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(DOCUMENT.names, doc)) for doc in docs], DOCUMENT))

@@ -12,41 +12,29 @@ from pyspark.sql import functions as F
 from spanloom.llm import set_index
 from spanloom.llm.components import smallest_reachable
 from spanloom.llm.jaccard import drop_near_copies, jaccard_join
-from spanloom.llm.set_overlaps import pairwise_overlaps
-from tests.helpers import as_tuples
+from spanloom.llm.set_overlaps import derived_overlaps
+from tests.helpers import as_tuples, rows_moved
 from tests.llm import brute_force
-from tests.llm.helpers import documents, edited, in_order, prose
-
-
-def corpus():
-    """Near copies at every distance, a drifting chain, a common passage, and odd rows."""
-    rng, common = random.Random(0), prose("common", 60)
-    texts = [edited(prose(group, 40 + 30 * group), copy, copy % 5) for group in range(6) for copy in range(25)]
-    texts += [prose("chain", 300)[start : start + 100] for start in range(0, 200, 8)]
-    texts += [common + prose(f"own{n}", n) for n in range(30)]
-    texts += [prose("exact", n) for n in (11, 12, 14, 15)]  # 8 of 10 shingles is just enough, 8 of 11 is not.
-    texts += [prose("long", 30_000), edited(prose("long", 30_000), 0, 100)]
-    rng.shuffle(texts)
-    docs = [(10 * n - 50, rng.choice(" \n\t").join(words)) for n, words in enumerate(texts)]
-    odd = [(1, None), (2, ""), (3, " \n"), (4, "a B"), (5, "A\x0bb "), (6, "a"), (7, "É"), (8, "é"), (9, "a\xa0b")]
-    return docs + odd + [docs[0], docs[0], (None, docs[1][1]), (docs[2][0], docs[3][1]), (4, "unrelated")]
+from tests.llm.helpers import crowd, documents, in_order, near_copy_corpus, prose
 
 
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sets(st.integers(-8, 8), min_size=1), min_size=1, max_size=8))
 def test_overlaps_derived_from_a_pivot_are_exact(sets):
-    overlaps = pairwise_overlaps([np.array(sorted(elements)) for elements in sets])
-    assert overlaps.tolist() == [[len(left & right) for right in sets] for left in sets]
+    rows, columns = slice(len(sets) // 2), slice(len(sets) // 2, None)
+    overlaps = derived_overlaps([np.array(sorted(elements)) for elements in sets], rows, columns)
+    assert overlaps.tolist() == [[len(left & right) for right in sets[columns]] for left in sets[rows]]
 
 
 def test_the_join_equals_comparing_all_pairs(spark):
-    docs = documents(spark, corpus()).withColumns({"size": F.lit("clash"), "row": F.lit(0)})
-    assert as_tuples(jaccard_join(docs)) == in_order(brute_force.jaccard_join(corpus()))
+    docs = documents(spark, near_copy_corpus()).withColumns({"size": F.lit("clash"), "row": F.lit(0)})
+    assert as_tuples(jaccard_join(docs, count_links=True)) == in_order(brute_force.jaccard_join(near_copy_corpus()))
 
 
 def test_tiny_chunks_and_batches_lose_and_double_no_link(unfriendly_spark):
-    joined = jaccard_join(documents(unfriendly_spark, corpus()), threshold=0.6, width=3, sets_per_chunk=4)
-    assert as_tuples(joined) == in_order(brute_force.jaccard_join(corpus(), 0.6, 3))
+    docs = documents(unfriendly_spark, near_copy_corpus())
+    joined = jaccard_join(docs, threshold=0.6, width=3, count_links=True, sets_per_chunk=4)
+    assert as_tuples(joined) == in_order(brute_force.jaccard_join(near_copy_corpus(), 0.6, 3))
 
 
 def test_lists_that_the_quick_order_leaves_too_long_are_avoided_by_exact_counts(spark, monkeypatch):
@@ -54,18 +42,27 @@ def test_lists_that_the_quick_order_leaves_too_long_are_avoided_by_exact_counts(
     docs, recounted = list(enumerate(map(" ".join, texts))), Mock(wraps=set_index._with_exact_counts)
     monkeypatch.setattr(set_index, "_RANKED_SHINGLES", 0)
     monkeypatch.setattr(set_index, "_with_exact_counts", recounted)
-    assert as_tuples(jaccard_join(documents(spark, docs))) == brute_force.jaccard_join(docs)
+    assert as_tuples(jaccard_join(documents(spark, docs), count_links=True)) == brute_force.jaccard_join(docs)
     assert recounted.called
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    docs = corpus()[:-5]
+    docs = near_copy_corpus()[:-5]
     table = documents(spark, [*docs, docs[0], (None, "a"), (None, "a")]).withColumn("root", F.lit("mine"))
     firsts = [(doc_id, "mine") for doc_id, _, first, _ in brute_force.jaccard_join(docs) if doc_id == first]
     kept = drop_near_copies(table, sets_per_chunk=4)
     assert as_tuples(kept.drop("text")) == in_order([*firsts, (None, "mine"), (None, "mine")])
 
 
+def test_four_times_the_near_copies_and_templated_pages_cost_at_most_five_times_as_much(spark):
+    costs = []
+    for docs, components in map(crowd, (2000, 8000)):
+        with rows_moved(spark) as moved:
+            assert [component for *_, component in as_tuples(jaccard_join(documents(spark, docs)))] == components
+        costs.append(moved)
+    assert all(costs[1][kind] <= 5 * costs[0][kind] for kind in ("shuffled", "written"))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert as_tuples(jaccard_join(documents(spark, []))) == []
 

@@ -18,7 +18,7 @@ from spanloom.llm.licenses import CORE_NOTICES
 from spanloom.plans import catalog
 from tests.helpers import as_dicts, assert_same_rows, read_rows, run_sql
 from tests.llm import brute_force
-from tests.llm.helpers import library_ids, library_tokenizer, prose
+from tests.llm.helpers import in_order, library_ids, library_tokenizer, prose
 
 
 @pytest.fixture(scope="module")
@@ -56,8 +56,14 @@ def sha256(value):
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(jobs.jaccard_join, jobs_sql.JACCARD_JOIN), (jobs.top_k_search, jobs_sql.TOP_K_SEARCH)],
-    ids=["join", "search"],
+    [
+        (jobs.jaccard_join, jobs_sql.JACCARD_JOIN),
+        (jobs.top_k_search, jobs_sql.TOP_K_SEARCH),
+        (jobs.hard_negatives, jobs_sql.HARD_NEGATIVES),
+        (jobs.minhash_dedup, jobs_sql.MINHASH_DEDUP),
+        (jobs.lexical_search, jobs_sql.LEXICAL_SEARCH),
+    ],
+    ids=["join", "search", "negatives", "minhash", "lexical"],
 )
 def test_job_equals_its_sql(rows_of, data, job, statement):
     assert_same_rows(rows_of(job), run_sql(data, statement))
@@ -135,12 +141,17 @@ def test_extraction_gives_each_pages_article(rows_of, data):
     assert_same_rows(rows_of(jobs.html_extraction), expected)
 
 
+def unpacked(sequences):
+    """``(doc_id, start, ids)`` of every piece."""
+    for row in sequences:
+        ids = np.split(np.frombuffer(row["token_ids"], "<u4"), np.cumsum(row["lengths"]))
+        yield from zip(row["doc_ids"], row["starts"], (own.tolist() for own in ids))
+
+
 def test_the_pipeline_packs_the_clean_first_copies_without_repeated_passages(rows_of, labels):
     pieces = defaultdict(dict)
-    for row in rows_of(corpus_pipeline.run):
-        ids = np.split(np.frombuffer(row["token_ids"], "<u4"), np.cumsum(row["lengths"]))
-        for doc_id, start, own in zip(row["doc_ids"], row["starts"], ids):
-            pieces[doc_id][start] = own.tolist()
+    for doc_id, start, ids in unpacked(rows_of(corpus_pipeline.run)):
+        pieces[doc_id][start] = ids
     decode = library_tokenizer(BYTE_TOKENIZER).decode
     kept = {doc_id: decode([i for start in sorted(own) for i in own[start]][:-1]) for doc_id, own in pieces.items()}
     assert not any(n_removed for _, _, n_removed, _ in brute_force.remove_repeats(list(kept.items())))
@@ -154,23 +165,36 @@ def test_the_pipeline_packs_the_clean_first_copies_without_repeated_passages(row
     assert len(sound & kept.keys()) >= 0.99 * len(sound)
 
 
-ORIGINAL, OWN = " ".join(prose(0, 60)), " ".join(prose(1, 60))
-ODD_ROWS = [(1, ORIGINAL), (1, ORIGINAL), (2, ORIGINAL), (3, f"{ORIGINAL} {OWN}"), (None, OWN), (4, None), (5, "")]
+ORIGINAL, OWN, LONG = " ".join(prose(0, 60)), " ".join(prose(1, 60)), " ".join(prose(2, 100_000))
+ODD_ROWS = [(1, ORIGINAL), (1, ORIGINAL), (2, ORIGINAL), (3, f"{ORIGINAL} {OWN}"), (6, f"{LONG} {OWN}"), (None, OWN)]
+ODD_ROWS += [(4, None), (5, "")]
 SURVIVORS = {
     "toxicity": ODD_ROWS,
-    "quality_rules": ODD_ROWS[:5],
+    "quality_rules": ODD_ROWS[:6],
     "jaccard_join": [ODD_ROWS[0], *ODD_ROWS[3:]],
-    "substring_dedup": [*ODD_ROWS[:2], (3, OWN), *ODD_ROWS[4:]],
+    "substring_dedup": [*ODD_ROWS[:2], (3, OWN), (6, f"{LONG} "), *ODD_ROWS[5:]],
 }
 
 
+def with_clashing_columns(spark, rows):
+    names = "lang", "source", "score", "kept", "n_words", "length", "a.b"
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    return docs.withColumns({"n_chars": F.length("text"), **dict.fromkeys(names, F.lit(None).cast("string"))})
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
-def test_a_stage_takes_odd_rows_and_returns_the_columns_it_was_given(spark, data, name, stage):
-    def table(rows):
-        others = {name: F.lit(None).cast("string") for name in ("lang", "source", "score", "kept", "n_words", "a.b")}
-        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
-        return docs.withColumns({"n_chars": F.length("text"), **others})
-
-    kept = stage(spark, table(ODD_ROWS), data)
-    assert kept.dtypes == table([]).dtypes
-    assert_same_rows(kept, table(SURVIVORS[name]))
+def test_a_stage_takes_odd_rows_and_returns_the_columns_it_was_given(spark, data, name, stage, rows):
+    kept = stage(spark, with_clashing_columns(spark, rows), data)
+    assert kept.dtypes == with_clashing_columns(spark, []).dtypes
+    assert_same_rows(kept, with_clashing_columns(spark, SURVIVORS[name] if rows else []))
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
+def test_the_last_stage_packs_every_token_of_odd_rows(spark, data, rows):
+    expected = []
+    for doc_id, text in rows:
+        ids = [*library_ids(BYTE_TOKENIZER, text), 2]
+        expected += [(doc_id, max(end - 1024, 0), ids[max(end - 1024, 0) : end]) for end in range(len(ids), 0, -1024)]
+    sequences = as_dicts(corpus_pipeline.pack_sequences(spark, with_clashing_columns(spark, rows), data))
+    assert in_order(unpacked(sequences)) == in_order(expected)

@@ -1,44 +1,79 @@
 """Exact top-k search, on made-up vectors."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from spanloom.llm import search
+from spanloom.llm.vectors import OVERFLOW, BestLists, Vectors, map_tiles, quantize
 from tests.helpers import as_tuples, evaluate
 from tests.llm import brute_force
 
 SCHEMA = "vec_id long, vector array<long>"
 
 
+def clustered(count):
+    rng = np.random.default_rng(0)
+    return rng.integers(-99, 99, size=(20, 64))[rng.integers(20, size=count)] + rng.integers(-3, 4, size=(count, 64))
+
+
 def test_each_finer_level_tightens_a_bound_that_always_holds():
-    vectors = np.random.default_rng(0).integers(-99, 99, size=(50, 64))
-    bounds = [level @ level.T for level in search.segment_statistics(vectors)] + [vectors @ vectors.T]
-    assert len(bounds) == 4 and all((coarse >= fine - 1e-6).all() for coarse, fine in zip(bounds, bounds[1:]))
+    vectors = Vectors.of(pa.array(list(np.random.default_rng(0).integers(-99, 99, size=(50, 61)))), 61)
+    levels = [*search.Geometry.fit(vectors[:20], 4).statistics(vectors), vectors.values]
+    bounds = [level @ level.T for level in levels]
+    assert len(bounds) == 3 and all((coarse >= fine - 1e-6).all() for coarse, fine in zip(bounds, bounds[1:]))
+
+
+def test_all_levels_together_multiply_far_less_than_scoring_every_pair():
+    rng = np.random.default_rng(0)
+    # As in learned embeddings, the energy falls off along axes that aren't those of the components.
+    matrix = np.floor(99 * rng.normal(size=(8000, 64)) * 0.85 ** np.arange(64) @ np.linalg.qr(rng.random((64, 64)))[0])
+    vectors, best = Vectors.of(pa.array(list(matrix)), 64), BestLists(np.full(300, -OVERFLOW), 5)
+    geometry = search.Geometry.fit(vectors, 1)
+    passed = search.scan(vectors[:300], np.full(300, -1), vectors, np.arange(8000), geometry, best)
+    assert (best.entries()[2].reshape(300, 5) == -np.sort(-matrix[:300] @ matrix.T)[:, :5]).all()
+    widths = [level.shape[1] for level in geometry.statistics(vectors[:1])]
+    assert np.dot([300 * 8000, *passed], [*widths, 64]) < 0.2 * 300 * 8000 * 64
 
 
-def test_clustered_vectors_are_mostly_ruled_out_without_an_exact_score(monkeypatch):
-    rng, scored, exact = np.random.default_rng(0), [], search._paired_products
-    vectors = rng.integers(-99, 99, size=(20, 64))[rng.integers(20, size=4000)] + rng.integers(-3, 4, size=(4000, 64))
-    monkeypatch.setattr(search, "_paired_products", lambda *pairs: scored.append(len(pairs[1])) or exact(*pairs))
-    _, scores = search.best_products(vectors[:300], np.full(300, -1), vectors, np.arange(4000), 5)
-    assert (scores == -np.sort(-vectors[:300] @ vectors.T)[:, :5]).all()
-    assert sum(scored) < 0.05 * 300 * 4000
+def test_clustered_queries_are_sent_to_few_cells(spark, monkeypatch):
+    matrix, met = clustered(3000), []
 
+    def counting(queries, rows, *others):
+        met.append(queries.select("group").join(rows.select("group"), "group").count())
+        return map_tiles(queries, rows, *others)
 
-@pytest.mark.parametrize(("spread", "block_components"), [(2, 500), (10**8, 10**6)], ids=["ties", "huge"])
+    monkeypatch.setattr(search, "map_tiles", counting)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(3000), "vector": list(matrix)}))
+    found = search.top_k_search(table.where("vec_id < 40"), table, 5, block_components=64 * 100)
+    rows = list(enumerate(matrix.tolist()))
+    assert as_tuples(found) == brute_force.top_k(rows[:40], rows, 5)
+    assert sum(met) < 0.15 * 40 * 3000
+
+
+@pytest.mark.parametrize(("spread", "block_components"), [(2, 50), (10**9, 10**6)], ids=["ties", "huge"])
 def test_the_result_equals_scoring_all_pairs(spark, spread, block_components):
     rng = np.random.default_rng(1)
     vectors = [rng.integers(-spread, spread, size=width).tolist() for width in rng.choice([0, 3, 7, 7], 200)]
     rows = list(zip((rng.permutation(200) - 20).tolist(), vectors))
     queries, candidates = rows[::3], rows + [rows[0]] * 9 + [(rows[1][0], [spread] * 7)]
-    unusable = [(None, [9]), (900, None), (901, [1, None]), (902, [2**40])]
+    unusable = [(None, [9]), (900, None), (901, [1, None])]
     sides = queries * 2 + unusable, candidates + unusable
     tables = [spark.createDataFrame(side, SCHEMA).withColumn("score", F.lit("clash")) for side in sides]
     found = search.top_k_search(*tables, k=4, block_components=block_components)
     assert as_tuples(found) == sorted(brute_force.top_k(queries, candidates, 4))
 
 
+def test_every_finite_vector_takes_part_and_only_a_returned_overflow_fails(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1e7, 0.0]), (2, [2.0, 3e38]), (3, [-3e38, 0.0]), (4, [0.5, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, v array<float>").withColumn("vector", quantize("v", 256))
+    found = search.top_k_search(table.where("vec_id = 0"), table, 4)
+    assert as_tuples(found.where("rank < 4")) == [(0, 1, 1, 65536 * 10**7), (0, 2, 2, 131072), (0, 3, 4, 32768)]
+    with pytest.raises(Exception, match="fit 64 bits"):
+        found.collect()
+
+
 @pytest.mark.parametrize(
     ("queries", "candidates", "expected"),
     [([], [(1, [1])], []), ([(1, [1])], [], []), ([(1, [2])], [(1, [2]), (2, [-3])], [(1, 1, 2, -6)])],
@@ -49,5 +84,6 @@ def test_a_query_gets_as_many_neighbours_as_there_are(spark, queries, candidates
 
 
 def test_quantizing_rounds_down_and_voids_unusable_vectors(spark):
-    vectors = [[0.5, -0.001], [], None, [1.0, None], [float("nan")], [float("-inf")], [3e38]]
-    assert evaluate(spark, search.quantize("v", 256), "v array<float>", *vectors) == [[128, -1], [], *[None] * 5]
+    vectors = [[0.5, -0.001], [], [2.0**100], None, [1.0, None], [float("nan")], [float("-inf")]]
+    expected = [[128, -1], [], [2**108], *[None] * 4]
+    assert evaluate(spark, quantize("v", 256), "v array<float>", *vectors) == expected
