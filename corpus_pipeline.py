@@ -1,47 +1,56 @@
 """From raw documents to packed training sequences: two filters, two kinds of deduplication, and packing.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given, whatever their names.
+return the columns that they were given, whatever their names. Every stage reads even the longest text whole, and makes
+an empty table of an empty one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.llm import inputs, jaccard, packing, quality, substrings, toxicity
-from spanloom.llm.tables import settle
+from spanloom.llm.tables import on_columns, settle
 from spanloom.llm.vocabulary import tokenizer_path
 from spanloom.operators.distribution import spread
 
 
-def _on_columns(docs: DataFrame, needed: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step`` with all but the ``needed`` columns out of its way, and return the columns of ``docs``."""
-    names = [name if name in needed else f"_passed_{index}" for index, name in enumerate(docs.columns)]
-    return step(docs.toDF(*names)).select(names).toDF(*docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels finds toxic. Those without a text stay."""
+    """Drop the documents that a model of the folder's labels finds toxic.
+
+    Those without a text stay, repeated rows share one fate, and a very long text goes for any one sentence but never
+    for its length. An empty table stays empty.
+    """
     model = inputs.toxicity_model(spark, sf_dir)
     is_clean = F.col("score") < toxicity.CUTOFF
-    return _on_columns(docs, ["text"], lambda rows: toxicity.score_toxicity(rows, model).where(is_clean))
+    return on_columns(docs, ["text"], lambda rows: toxicity.score_toxicity(rows, model).where(is_clean))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, null ones included, or repetitive, or outliers among their kind."""
+    """Drop the documents that are too short, null ones included, or repetitive, or outliers among their kind.
+
+    Repeated rows all count and share one fate, a null language or source is a kind of its own, and a very long text is
+    judged on all its words. An empty table stays empty.
+    """
     return quality.drop_low_quality(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies. Those without an id or a word all stay."""
+    """Keep the first document of each group of exact and near copies.
+
+    Those without an id or a word all stay, one of repeated rows stays, and very long texts are compared whole. An
+    empty table stays empty.
+    """
     return jaccard.drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document holds, and update ``n_chars``. One that loses every word goes."""
+    """Cut the passages that an earlier document holds, and update ``n_chars``. One that loses every word goes.
+
+    Those without an id or a text stay as they are, repeated rows take nothing from each other, and a very long text is
+    searched to its end. An empty table stays empty.
+    """
     updated = {
         name: F.when(F.col("n_removed") > 0, new).otherwise(F.col(name))
         for name, new in (("text", F.col("kept_text")), ("n_chars", F.length("kept_text")))
@@ -51,11 +60,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     def cut(rows: DataFrame) -> DataFrame:
         return substrings.remove_repeats(rows).where("n_removed = 0 or n_removed < n_words").withColumns(updated)
 
-    return _on_columns(docs, ["doc_id", *updated], cut)
+    return on_columns(docs, ["doc_id", *updated], cut)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 1,024 tokens: a row for each, with its ids and its documents."""
+    """Pack the documents into sequences of at most 1,024 tokens: a row for each, with its ids and its documents.
+
+    A null or empty text is just the end id, rows with a null or repeated id are all packed, and a very long text is
+    cut over as many sequences as it needs. An empty table gives no sequences. Other columns are ignored.
+    """
     pieces = packing.cut_documents(docs, tokenizer_path(inputs.BYTE_TOKENIZER), inputs.END_ID)
     return packing.build_sequences(pieces)
 
