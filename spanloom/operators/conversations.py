@@ -3,17 +3,23 @@
 Turns are rendered row by row, sorted and joined in *segments* of 1,024 turn numbers, and the segments are then
 joined per conversation. A very long conversation is thus sorted by many tasks, and the last step gathers no more
 than the text of its one result value. For conversations beyond Spark's 2 GB limit on a value, use the segments.
-Equal rows are counted first, so a turn that is repeated very often travels as one row.
+Equal rows are counted first, so a turn that is repeated very often travels as one row. Where thousands of different
+rows tie on a turn number, their segment is cut further, into ranges of its order.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom import formats
 from spanloom.functions.basics import ColumnOrName, fill, or_empty, printed
-from spanloom.operators.distribution import join_large
+from spanloom.operators.distribution import join_large, join_lookup
+from spanloom.sources.workspace import materialize
+
+ROWS_PER_PIECE = 4096
 
 _SEGMENT_BITS = 10
 _SPEAKERS = ("system", "user", "assistant")
@@ -31,14 +37,23 @@ def _generation_prompt(wanted: bool) -> Column:
     return F.lit(formats.GENERATION_PROMPT if wanted else "")
 
 
-def conversation_segments(turns: DataFrame, id_col: str = "conv_id", order_col: str = "turn") -> DataFrame:
-    """The rendered ``text`` and ``first_role`` of each ``segment``. Turns that tie go by role, then content."""
-    role = F.col("role")
-    counted = turns.groupBy(id_col, order_col, "role", "content").agg(F.count("*").cast("int").alias("times"))
+def conversation_segments(
+    turns: DataFrame, id_col: str = "conv_id", order_col: str = "turn", rows_per_piece: int = ROWS_PER_PIECE
+) -> DataFrame:
+    """The rendered ``text`` and ``first_role`` of each ``piece`` of a ``segment``. Ties go by role, then content."""
+    role, key = F.col("role"), (id_col, order_col, "role", "content")
+    counted = turns.groupBy(*key).agg(F.count("*").cast("int").alias("times")).withColumn("piece", F.lit(0))
+    place = F.struct(id_col, _segment(order_col)).alias("_place")
+    crowded = turns.groupBy(place).count().where(F.col("count") > rows_per_piece)
+    if n_crowded := crowded.agg(F.sum("count")).first()[0]:
+        marked = materialize(join_lookup(counted.select("*", place), materialize(crowded), "_place", "content", "left"))
+        ranges = marked.where("count IS NOT NULL").repartitionByRange(math.ceil(n_crowded / rows_per_piece), *key)
+        counted = marked.where("count IS NULL").union(ranges.withColumn("piece", F.spark_partition_id()))
+
     spoken = F.when(role.isin(*_SPEAKERS), F.struct(order_col, "role", "content", "times"))
     in_order = F.sort_array(F.collect_list(spoken))
     rendered = F.transform(in_order, lambda turn: F.repeat(_plain_turn(turn["role"], turn["content"]), turn["times"]))
-    return counted.groupBy(id_col, _segment(order_col)).agg(
+    return counted.groupBy(id_col, _segment(order_col), "piece").agg(
         F.min(F.struct(order_col, "role"))["role"].alias("first_role"), F.array_join(rendered, "").alias("text")
     )
 
@@ -55,7 +70,7 @@ def render_conversations(
     System, user and assistant turns print, repeats included, and other roles don't. A conversation that doesn't
     open with a system turn gets the default one.
     """
-    segments = F.sort_array(F.collect_list(F.struct("segment", "first_role", "text"))).alias("segments")
+    segments = F.sort_array(F.collect_list(F.struct("segment", "piece", "first_role", "text"))).alias("segments")
     opens_with_system = F.col("segments")[0]["first_role"] == "system"
     header = F.when(opens_with_system, "").otherwise(_plain_turn(F.lit("system"), F.lit(default_system)))
     chat = F.concat(header, F.array_join("segments.text", ""), _generation_prompt(add_generation_prompt))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.resource import ResourceProfileBuilder, TaskResourceRequests
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,10 @@ from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators.tokens import decoder, detokenize
 from spanloom.operators.workers import per_worker
 
+BATCH_TOKENS = 16_384
+
+_GENERATED = "struct<n_new: int, cut: boolean, response: string>"
+
 
 def _concat_lists(first: pa.ListArray, second: pa.ListArray) -> pa.ListArray:
     """Row by row, the first list followed by the second."""
@@ -25,6 +30,20 @@ def _concat_lists(first: pa.ListArray, second: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(alternating.offsets[::2], alternating.values)
 
 
+def model_batches(lengths: np.ndarray, batch_size: int, batch_tokens: int) -> Iterator[np.ndarray]:
+    """Places of prompts of like length, so many that padded to their longest they stay within ``batch_tokens``.
+
+    No prompt is padded to more than twice its length, and one that exceeds the budget goes alone.
+    """
+    order, start = np.argsort(-lengths, kind="stable"), 0
+    while start < len(order):
+        longest = lengths[order[start]]
+        batch = order[start : start + np.clip(batch_tokens // max(longest, 1), 1, batch_size)]
+        batch = batch[2 * lengths[batch] >= longest]
+        yield batch
+        start += len(batch)
+
+
 def generate_batch(
     df: DataFrame,
     prompt_col: str,
@@ -32,37 +51,61 @@ def generate_batch(
     tokenizer: Tokenizer,
     max_new_tokens: int | None = None,
     batch_size: int = 64,
+    batch_tokens: int = BATCH_TOKENS,
+    cores_per_model: int | None = None,
 ) -> DataFrame:
     """Add ``n_new``, the tokens kept of the model's reply, and ``response``: prompt and reply without special tokens.
 
     A reply is kept whole unless ``max_new_tokens`` is set. One that reaches that limit left the model no room to end,
     and is flagged as ``cut``.
 
-    ``make_predictor`` runs once per Python worker, so the model is loaded where it is used. It gets at most
-    ``batch_size`` prompts at a time, and the job fails unless each of them gets exactly one reply.
+    The model gets the prompts in ``model_batches``, and the job fails unless each gets exactly one reply.
+    ``make_predictor`` runs once per Python worker, so an executor holds a copy per core. With ``cores_per_model``,
+    each task instead claims that many cores and holds its copy only while it runs, which bounds the copies.
     """
-    loaded = per_worker(df.sparkSession, lambda: (make_predictor(), tokenizer))
-
-    @F.arrow_udf("struct<n_new: int, cut: boolean, response: string>")
-    def generate(column: pa.Array) -> pa.Array:
-        predict, worker_tokenizer = loaded()
-        prompts, replies = column.to_pylist(), []
-        for start in range(0, len(prompts), batch_size):
-            asked = prompts[start : start + batch_size]
-            answered = list(predict(asked, max_new_tokens))
-            if len(answered) != len(asked) or not all(isinstance(reply, str) for reply in answered):
-                raise ValueError(f"the model must return one text for each of {len(asked)} prompts")
-            replies += answered
-        kept = worker_tokenizer.encode_arrow(pa.array(replies, pa.string()))
+
+    def generate(column: pa.Array, predict: Predictor, own_tokenizer: Tokenizer) -> pa.Array:
+        encoded, replies = own_tokenizer.encode_arrow(column), np.empty(len(column), object)
+        for places in model_batches(encoded.value_lengths().fill_null(0).to_numpy(), batch_size, batch_tokens):
+            answered = list(predict(column.take(places).to_pylist(), max_new_tokens))
+            if len(answered) != len(places) or not all(isinstance(reply, str) for reply in answered):
+                raise ValueError(f"the model must return one text for each of {len(places)} prompts")
+            replies[places] = np.array(answered, object)
+        kept = own_tokenizer.encode_arrow(pa.array(replies, pa.string()))
         cut = np.zeros(len(kept), bool)
         if max_new_tokens is not None:
             cut, kept = kept.value_lengths().to_numpy() >= max_new_tokens, pc.list_slice(kept, 0, max_new_tokens)
-        responses = worker_tokenizer.decode_arrow(_concat_lists(worker_tokenizer.encode_arrow(column), kept), True)
+        responses = own_tokenizer.decode_arrow(_concat_lists(encoded, kept), True)
         return pa.StructArray.from_arrays([kept.value_lengths(), cut, responses], ["n_new", "cut", "response"])
 
-    # Spark may evaluate a deterministic function once per use; a model is too costly for that.
-    generated = df.withColumn("_generated", generate.asNondeterministic()(prompt_col))
-    return generated.select(*df.columns, "_generated.*")
+    if cores_per_model is None:
+        loaded = per_worker(df.sparkSession, lambda: (make_predictor(), tokenizer))
+
+        def with_workers_model(column: pa.Array) -> pa.Array:
+            return generate(column, *loaded())
+
+        # Spark may evaluate a deterministic function once per use; a model is too costly for that.
+        answer = F.arrow_udf(with_workers_model, _GENERATED).asNondeterministic()
+        return df.withColumn("_generated", answer(prompt_col)).select(*df.columns, "_generated.*")
+
+    shipped = per_worker(df.sparkSession, lambda: (make_predictor, tokenizer))
+
+    def with_own_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (load, own_tokenizer), predict = shipped(), None
+        for batch in batches:
+            predict = predict or load()
+            yield batch.append_column("_generated", generate(batch[prompt_col], predict, own_tokenizer))
+
+    return _claiming_cores(df, with_own_model, cores_per_model).select(*df.columns, "_generated.*")
+
+
+def _claiming_cores(df: DataFrame, generate: Callable, cores: int) -> DataFrame:
+    """Run ``generate`` in tasks of so many cores. A session in one process has no resource profiles, so fewer tasks."""
+    context, schema = df.sparkSession.sparkContext, df.withColumn("_generated", F.lit(None).cast(_GENERATED)).schema
+    if context.master.partition("[")[0] == "local":
+        return df.coalesce(max(context.defaultParallelism // cores, 1)).mapInArrow(generate, schema)
+    profile = ResourceProfileBuilder().require(TaskResourceRequests().cpus(cores)).build
+    return df.mapInArrow(generate, schema, profile=profile)
 
 
 def answer_passages(
@@ -70,10 +113,13 @@ def answer_passages(
     make_predictor: Callable[[], Predictor],
     tokenizer: Tokenizer,
     max_new_tokens: int | None = None,
+    cores_per_model: int | None = None,
 ) -> DataFrame:
     """Ask the model about each ``text``, in a table or a stream: ``sample_id``, ``n_new``, ``answer``, ``cut``."""
     prompts = samples.select("sample_id", render_inference_prompt("text").alias("prompt"))
-    generated = generate_batch(prompts, "prompt", make_predictor, tokenizer, max_new_tokens)
+    generated = generate_batch(
+        prompts, "prompt", make_predictor, tokenizer, max_new_tokens, cores_per_model=cores_per_model
+    )
     return generated.select("sample_id", "n_new", extract_answer("response", special_tokens=()).alias("answer"), "cut")
 
 

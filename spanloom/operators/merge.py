@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from spanloom.formats import ENTITY_TASK, TASK_COLUMN
 from spanloom.functions.basics import named
 from spanloom.functions.records import is_task
+from spanloom.functions.widening import union_widened
 from spanloom.operators.distribution import join_lookup
 from spanloom.operators.ordering import position, total, with_preceding
-from spanloom.schemas import require_columns, require_same_types
+from spanloom.schemas import require_columns
 
 # The values of ``origin``. Their alphabetical order is also the order of the merged table.
 BASE, SHARD = "base", "shard"
@@ -30,10 +31,10 @@ def merge_shards(existing: DataFrame, shards: DataFrame, task: str = ENTITY_TASK
     """Every existing row plus the shards' rows of the task, each with its ``origin``.
 
     Nothing is deduplicated or shuffled. Columns align by name, and one that a side lacks is null in its rows.
+    Numbers widen and untyped nulls fit any type; any other difference in type raises ``SchemaError`` at once.
     """
-    require_same_types(existing.schema, shards.schema)
     selected = with_origin(filter_task(shards, task), SHARD)
-    return selected.unionByName(with_origin(existing, BASE), allowMissingColumns=True)
+    return union_widened(selected, with_origin(existing, BASE))
 
 
 def renumber(merged: DataFrame) -> DataFrame:

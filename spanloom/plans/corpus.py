@@ -18,8 +18,8 @@ from spanloom.operators.records import RAW_FIELDS
 from spanloom.plans import inputs
 from spanloom.schemas import TABLES, MissingColumnsError
 from spanloom.sources import delivery, storage
-from spanloom.sources.corpus import empty_table, load, source_path
-from spanloom.sources.files import export_csv, export_jsonl, read_csv, read_jsonl, replacing, save_table
+from spanloom.sources.corpus import empty_table, load, source_path, training_rows
+from spanloom.sources.files import export_csv, export_jsonl, read_csv, read_jsonl, save_table, write_lines
 from spanloom.sources.versioned import VersionedTable
 from spanloom.sources.workspace import new_data_folder, output_folder
 
@@ -44,27 +44,47 @@ def screen_shard_delivery(
 ) -> DataFrame:
     """Check every shard's own columns, save the sound shards' task rows as ``task_rows``, and ``report`` the rest.
 
-    Other jobs stop at a shard that lacks a required column; this one takes in what it can, extra columns included.
+    Other jobs stop at a shard that lacks a required column, is damaged or has types that clash with those of earlier
+    ones. This one takes in what it can, extra columns included, and gives its reasons in ``verdicts``.
 
     One row per ``shard_file``: the columns ``missing`` from it, whether it was ``accepted``, its ``n_rows`` and
     ``n_task_rows``, the ``n_taken`` into the table, and as ``n_<column>`` those of them with a value in each
     ``counted`` column.
     """
-    path = source_path(spark, data_dir, "corpus_rows")
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(f"no such input: {path}")
+    shards = delivery.Delivery(spark, source_path(spark, data_dir, "corpus_rows"), delivery.REQUIRED)
     out_dir = output_folder(spark, out_dir, "screen_shard_delivery")
-    verdicts = save_table(delivery.screen_shards(spark, path), out_dir, "verdicts")
-    taken = save_table(merge.filter_task(delivery.read_accepted(spark, path, verdicts)), out_dir, "task_rows")
-    report = storage.join(out_dir, "report")
-    replacing(delivery.delivery_report(verdicts), report).text(report)
+    taken = save_table(merge.filter_task(shards.accepted_rows()), out_dir, "task_rows")
+    verdicts = save_table(shards.verdicts(), out_dir, "verdicts")
+    write_lines(delivery.delivery_report(verdicts), storage.join(out_dir, "report"))
 
     values = {"n_taken": F.lit(1)}
     values |= {f"n_{name}": named(name) if name in taken.columns else F.lit(None) for name in counted}
     counts = taken.groupBy(F.col("delivered_in").alias("shard_file")).agg(
         *(F.count(value).alias(name) for name, value in values.items())
     )
-    return join_large(verdicts.drop("task_splits"), counts, "shard_file", "left").fillna(0, list(values))
+    judged = verdicts.drop("task_splits", "status", "reason")
+    return join_large(judged, counts, "shard_file", "left").fillna(0, list(values))
+
+
+def merge_mixed_type_shards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Merge shards whose column types differ into ``merged``, and ``report`` those that are damaged or don't fit.
+
+    The shards are the data folder's, or those in ``inbox``, taken in the order of their names. Numbers widen and
+    untyped nulls fit any type. A shard with any other difference from the accepted ones is ``incompatible``, and one
+    that doesn't decode is ``unreadable``; both are refused whole. Of the others, the entity-recognition rows are
+    saved with all their columns, unless they belong to a split other than training.
+
+    Returns the saved rows with the ``status`` "merged" and the file that each was ``delivered_in``, and for each
+    refused shard a row with just these two.
+    """
+    shards = delivery.Delivery(spark, str(inbox or source_path(spark, data_dir, "corpus_rows")))
+    out_dir, refusals = output_folder(spark, out_dir, "merge_mixed_type_shards"), shards.refusals()
+    merged = save_table(training_rows(merge.filter_task(shards.accepted_rows()), "delivered_in"), out_dir, "merged")
+    write_lines(refusals.orderBy("shard_file").select(delivery.refusal_line()), storage.join(out_dir, "report"))
+    refused = refusals.select(F.col("shard_file").alias("delivered_in"), "status")
+    return merged.withColumn("status", F.lit("merged")).unionByName(refused, allowMissingColumns=True)
 
 
 def extract_validation_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from spanloom.operators.reports import report_lines, split_figures
 from spanloom.plans import inputs
 from spanloom.sources import storage
 from spanloom.sources.corpus import load
-from spanloom.sources.files import replacing, save_table
+from spanloom.sources.files import save_table, write_lines
 from spanloom.sources.workspace import output_folder
 
 
@@ -26,7 +26,7 @@ def validation_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = output_folder(spark, out_dir, "validation_report")
     figures = save_table(figures, out_dir, "figures")
     report = storage.join(out_dir, "report")
-    replacing(report_lines(figures, files, "Validation set report"), report).text(report)
+    write_lines(report_lines(figures, files, "Validation set report"), report)
     return figures
 
 

@@ -20,13 +20,11 @@ from spanloom.models.predictors import Predictor, digit_tagger
 from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators import entities, inference, merge, ordering, profiles, records, runs, scoring, sequences, tokens
 from spanloom.operators.distribution import spread
-from spanloom.plans import inputs
-from spanloom.schemas import RECORDS, TABLES
+from spanloom.plans import inputs, streams
+from spanloom.schemas import RECORDS
 from spanloom.sources import corpus, files, storage
 from spanloom.sources.corpus import load
 from spanloom.sources.workspace import materialize, output_folder
-from spanloom.streaming.folders import arrivals, finish
-from spanloom.streaming.ingest import ingest_task_rows
 
 _RAW_COLUMNS = ("row_id", *records.RAW_FIELDS)
 
@@ -112,18 +110,17 @@ def build_instruction_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a merge without writing it: the rows that each file would have in the table, by origin."""
-    merged = merge.merge_shards(load(spark, data_dir, "base_rows"), inputs.corpus(spark, data_dir, TRAIN))
+    base = load(spark, data_dir, "base_rows", missing_ok=True)
+    merged = merge.merge_shards(base, inputs.corpus(spark, data_dir, TRAIN))
     return merged.groupBy("origin", "shard_file").agg(F.count("*").alias("n_rows"))
 
 
 def ingest_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge without rewriting the base: stream the training shards into ``additions`` and read the two together."""
-    base = load(spark, data_dir, "base_rows", missing_ok=True)
-    out_dir = output_folder(spark, out_dir, "ingest_shards")
-    additions, checkpoint = storage.join(out_dir, "additions"), storage.join(out_dir, "checkpoint")
-    shards = arrivals(spark, data_dir, "corpus_rows", out_dir)
-    finish([ingest_task_rows(shards.where(F.col("split") == TRAIN), additions, checkpoint)])
-    return merge.merge_shards(base, spark.read.schema(TABLES["corpus_rows"]).parquet(additions))
+    """Merge without rewriting the base: stream the training shards into ``additions`` and read the two together.
+
+    The result has the rows and all the columns of the table that ``incremental_merge`` saves.
+    """
+    return streams.stream_evolving_shards(spark, data_dir, output_folder(spark, out_dir, "ingest_shards"), strict=True)
 
 
 def render_annotation_prompt(spark: SparkSession, data_dir: str) -> DataFrame:

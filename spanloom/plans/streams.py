@@ -12,18 +12,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanloom.functions.widening import wider_schema
 from spanloom.models.predictors import Predictor, digit_tagger, predictor_name
 from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators.inference import answer_passages
+from spanloom.operators.merge import filter_task, merge_shards
 from spanloom.operators.records import RECORD_FIELDS
 from spanloom.plans import inputs
 from spanloom.schemas import RECORDS, TABLES
 from spanloom.sources import storage
-from spanloom.sources.corpus import load
+from spanloom.sources.corpus import read_base, training_rows
+from spanloom.sources.evolving import EvolvingTable
 from spanloom.sources.workspace import output_folder
 from spanloom.streaming import monitors
-from spanloom.streaming.folders import BATCH_BYTES, arrivals, finish, pin
-from spanloom.streaming.ingest import append_rows, ingest_records, ingest_task_rows
+from spanloom.streaming.folders import BATCH_BYTES, Inbox, arrivals, finish, pin
+from spanloom.streaming.ingest import append_rows, ingest_evolving, ingest_records, ingest_task_rows
 
 # A model is thousands of times slower than a scan, so its batches are smaller.
 INFERENCE_BATCH_BYTES = 128 << 20
@@ -44,6 +47,36 @@ def stream_shard_ingest(
     return spark.read.schema(TABLES["corpus_rows"]).parquet(table)
 
 
+def stream_evolving_shards(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    base: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Keep the training table growing while the arriving shards gain and lose columns, and lose none of their values.
+
+    The table is the data folder's base, or that at ``base``, plus the training shards' entity-recognition rows, which
+    are appended to ``additions`` exactly once. A missing base is empty. Only if the job is ``strict`` must a shard have
+    the corpus's required columns.
+
+    Returns the whole table with each row's ``origin`` and all columns seen so far, null where a row's file lacked one.
+    """
+    existing = read_base(spark, str(base), True, True) if base else inputs.whole_base(spark, data_dir)
+    out_dir = output_folder(spark, out_dir, "stream_evolving_shards")
+    additions, checkpoint = storage.join(out_dir, "additions"), storage.join(out_dir, "checkpoint")
+    source = Inbox.of(spark, data_dir, "corpus_rows", out_dir, inbox)
+    expected, required = wider_schema(TABLES["corpus_rows"], existing.schema), source.required if strict else ()
+
+    def select(rows: DataFrame) -> DataFrame:
+        return filter_task(training_rows(source.placed(rows), "_metadata.file_name"))
+
+    finish([ingest_evolving(spark, source.path, additions, checkpoint, select, expected, required, batch_bytes)])
+    return merge_shards(existing, EvolvingTable(spark, additions).read(expected))
+
+
 def stream_instruction_records(
     spark: SparkSession,
     data_dir: str,
@@ -124,8 +157,8 @@ def stream_model_scores(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Score answers as they arrive and keep each model's running strict F1; a retry replaces the earlier attempt."""
-    gold = load(spark, data_dir, "eval_samples")
     out_dir = output_folder(spark, out_dir, "stream_model_scores")
+    gold = arrivals(spark, data_dir, "eval_samples", out_dir)
     attempts = arrivals(spark, data_dir, "predictions", out_dir, inbox, batch_bytes)
     finish([monitors.score_answers(attempts, gold, out_dir)])
     return monitors.published(spark, out_dir)

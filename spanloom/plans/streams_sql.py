@@ -1,10 +1,13 @@
 """What the streams' tables hold once all rows have arrived, in DuckDB SQL."""
 
+from spanloom.plans.corpus_sql import INCREMENTAL_MERGE
 from spanloom.plans.evaluation_sql import F1, MATCH_COUNTS, STRICT_EVALUATION, sums
 from spanloom.plans.inputs_sql import CURRENT_LINES, IN_SPLITS, IS_MARKED, IS_TASK, MARK, RECORDS, REQUESTS, TASK_ROWS
 
 STREAM_SHARD_INGEST = f"SELECT * FROM {TASK_ROWS}"
 
+STREAM_EVOLVING_SHARDS = INCREMENTAL_MERGE
+
 STREAM_INSTRUCTION_RECORDS = f"""
 SELECT row_id, split, CASE WHEN text IS NULL THEN 'rejected' ELSE 'kept' END AS status, instruction, input, output, text
 FROM (SELECT row_id, split FROM {TASK_ROWS} WHERE {IN_SPLITS}) LEFT JOIN {RECORDS} USING (row_id, split)

@@ -127,14 +127,3 @@ def require_columns(present: Iterable[str], required: Iterable[str], table: str
     missing = [name for name in required if name not in known]
     if missing:
         raise MissingColumnsError(table, missing)
-
-
-def require_same_types(left: StructType, right: StructType) -> None:
-    """Refuse columns that share a name but not a type; a union would cast them and could fail hours into a job."""
-    clashes = [
-        f"{field.name} ({field.dataType.simpleString()} and {right[field.name].dataType.simpleString()})"
-        for field in left
-        if field.name in right.names and field.dataType.simpleString() != right[field.name].dataType.simpleString()
-    ]
-    if clashes:
-        raise SchemaError(f"columns differ in type: {', '.join(clashes)}")

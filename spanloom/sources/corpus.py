@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +18,16 @@ from spanloom.functions.basics import named
 from spanloom.schemas import PUBLISHED_ROWS, TABLES, MissingColumnsError, require_columns, required_columns
 from spanloom.sources import storage
 from spanloom.sources.layouts import require_in_every_file
+from spanloom.sources.shards import ShardSet, scan_as_stored
+
+log = logging.getLogger(__name__)
 
 Paths = str | os.PathLike | Sequence[str]
 
 # A publisher's shard is named like train-00003-of-00040-<hash>.parquet: its split, its number and the shard count.
 _SHARD_NAME = r"^([a-z]+)-(\d{1,6})-of-\d+"
 _FILE_SPLITS = {"train": TRAIN, "valid": VALIDATION, "validation": VALIDATION, "test": "test"}
+PUBLISHED_REQUIRED = [name for name in required_columns("corpus_rows") if name in PUBLISHED_ROWS.names]
 
 
 def _as_list(paths: Paths) -> list[str]:
@@ -39,18 +46,33 @@ def read_corpus(
     missing_ok: bool = False,
     required: Sequence[str] = (),
     extra_columns: bool = False,
+    skip_damaged: bool = False,
+    derive: Callable[[DataFrame], DataFrame] = lambda scan: scan,
 ) -> DataFrame:
     """Scan Parquet shards as one table.
 
     Without a ``schema`` the shards' own are merged by name. A declared schema reads an absent column as null, so
     every file is first checked for the ``required`` ones; with ``extra_columns``, those that any file has beyond it
     follow. ``missing_ok`` reads absent paths as empty.
+
+    Where files store a column differently, numbers widen and untyped nulls take the others' type. Files that still
+    clash are named in a ``RefusedShardsError``, and so are those without a sound footer. ``skip_damaged`` instead
+    decodes every file first, and logs and leaves out the damaged ones. ``derive`` may add columns from the
+    ``file_name`` and ``row_index`` of ``_metadata``.
     """
     wanted = _as_list(paths)
     found = [path for path in wanted if storage.exists(spark, path)]
     if len(found) < len(wanted) and not missing_ok:
         raise FileNotFoundError(f"no such input: {', '.join(path for path in wanted if path not in found)}")
-    shards = _scan(spark, found, merge_schemas=schema is None or extra_columns)
+    try:
+        shards = _scan(spark, found)
+        is_uniform = shards is None or _has_declared_types(shards.schema, schema or StructType())
+    except (AnalysisException, Py4JJavaError):
+        # Spark tells only that some footer is damaged or differs. Any other cause shows again below.
+        is_uniform = False
+    if not is_uniform or (skip_damaged and shards is not None):
+        mixed = _undamaged(ShardSet.under(spark, found)) if skip_damaged else ShardSet.under(spark, found)
+        return derive(mixed.read_all(schema or StructType(), required, schema is None or extra_columns)).drop("_metadata")
     if shards is None:
         if not missing_ok:
             raise FileNotFoundError(f"no Parquet files in {', '.join(wanted)}")
@@ -60,11 +82,23 @@ def read_corpus(
     else:
         require_columns(shards.columns, required, ", ".join(found))
     if schema is None:
-        return shards
+        return derive(shards)
     if extra_columns:
         schema = StructType([*schema, *(field for field in shards.schema if field.name.lower() not in schema.names)])
     # A reader puts partition columns last, wherever the schema has them.
-    return _in_order(spark.read.schema(schema).parquet(*found), schema.names)
+    return derive(_in_order(spark.read.schema(schema).parquet(*found), schema.names))
+
+
+def _has_declared_types(stored: StructType, declared: StructType) -> bool:
+    kinds = {field.name.lower(): field.dataType.simpleString() for field in stored}
+    return all(kinds.get(field.name.lower()) in (None, field.dataType.simpleString()) for field in declared)
+
+
+def _undamaged(shards: ShardSet) -> ShardSet:
+    shards = shards.verified()
+    for file, _, reason in shards.refused:
+        log.warning("skipping %s: %s", file, reason)
+    return replace(shards, refused=())
 
 
 def _is_one_file(spark: SparkSession, paths: list[str]) -> bool:
@@ -75,10 +109,10 @@ def _in_order(df: DataFrame, first: list[str]) -> DataFrame:
     return df.select([named(name) for name in dict.fromkeys([*first, *df.columns])])
 
 
-def _scan(spark: SparkSession, paths: list[str], merge_schemas: bool) -> DataFrame | None:
+def _scan(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     """The files with the schema that they carry; None if there is no file."""
     try:
-        return spark.read.parquet(*paths, mergeSchema=merge_schemas) if paths else None
+        return scan_as_stored(spark.read.option("mergeSchema", True), spark, paths) if paths else None
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
@@ -95,14 +129,20 @@ def list_shards(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
-def from_file_name() -> dict[str, Column]:
-    """A ``shard_file``'s split and the id of its first row; both are null if the name doesn't tell."""
-    prefix, number = (F.regexp_extract("shard_file", _SHARD_NAME, group) for group in (1, 2))
+def from_file_name(name: str = "shard_file") -> dict[str, Column]:
+    """A file's split and the id of its first row; both are null if the name doesn't tell."""
+    prefix, number = (F.regexp_extract(name, _SHARD_NAME, group) for group in (1, 2))
     kind = F.nullif(F.array_position(F.lit(list(_FILE_SPLITS)), prefix), F.lit(0)) - 1
     split = F.get(F.lit(list(_FILE_SPLITS.values())), kind.cast("int"))
     return {"split": split, "first_row_id": (kind * 10**6 + number.try_cast("long")) * 10**10}
 
 
+def training_rows(rows: DataFrame, file_name: str) -> DataFrame:
+    """All but the rows that their ``split``, or else the name of their file in that column, gives to another split."""
+    own = F.col("split").cast("string") if "split" in rows.columns else F.lit(None)
+    return rows.where(F.coalesce(own, from_file_name(file_name)["split"], F.lit(TRAIN)) == TRAIN)
+
+
 def placed_by_file(scan: DataFrame) -> DataFrame:
     """A scan or stream of published shards as ``corpus_rows``: split, file and row id come from where each row lies.
 
@@ -122,11 +162,12 @@ def check_shard_names(spark: SparkSession, folder: str) -> None:
         raise ValueError(f"{unplaced.name} needs a name like train-00003-of-00040.parquet, with a number of its own")
 
 
-def read_published_shards(spark: SparkSession, folder: str, extra_columns: bool = False) -> DataFrame:
+def read_published_shards(
+    spark: SparkSession, folder: str, extra_columns: bool = False, skip_damaged: bool = False
+) -> DataFrame:
     """Shards as a publisher ships them, as ``corpus_rows``. Nothing is copied."""
     check_shard_names(spark, folder)
-    required = [name for name in required_columns("corpus_rows") if name in PUBLISHED_ROWS.names]
-    return placed_by_file(read_corpus(spark, folder, PUBLISHED_ROWS, required=required, extra_columns=extra_columns))
+    return read_corpus(spark, folder, PUBLISHED_ROWS, False, PUBLISHED_REQUIRED, extra_columns, skip_damaged, placed_by_file)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -140,29 +181,37 @@ def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return shards if derivable and not storage.exists(spark, own) and storage.exists(spark, shards) else own
 
 
-def _read_base(spark: SparkSession, path: str, missing_ok: bool, extra_columns: bool) -> DataFrame:
+def read_base(spark: SparkSession, path: str, missing_ok: bool, extra_columns: bool) -> DataFrame:
     """The base table. If it is one file without ids, as pandas leaves it, its rows are numbered as they lie."""
     try:
         return read_corpus(spark, path, TABLES["base_rows"], missing_ok, required_columns("base_rows"), extra_columns)
     except MissingColumnsError as error:
         if error.columns != ["row_id"] or storage.is_folder(spark, path):
             raise
-    unnumbered = read_corpus(spark, path, TABLES["base_rows"], extra_columns=extra_columns)
-    return unnumbered.withColumn("row_id", F.col("_metadata.row_index"))
+
+    def numbered(scan: DataFrame) -> DataFrame:
+        return scan.withColumn("row_id", F.col("_metadata.row_index"))
+
+    return read_corpus(spark, path, TABLES["base_rows"], extra_columns=extra_columns, derive=numbered)
 
 
 def load(
-    spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False, extra_columns: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    missing_ok: bool = False,
+    extra_columns: bool = False,
+    skip_damaged: bool = False,
 ) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet`` (a file or a folder of files) with its declared schema.
 
-    Jobs that pass rows on unchanged ask for the ``extra_columns`` too, which takes a look at every file's footer.
+    Jobs that pass rows on unchanged ask for the ``extra_columns`` too. The options are those of ``read_corpus``.
     """
     path = source_path(spark, data_dir, name)
     if name == "base_rows":
-        return _read_base(spark, path, missing_ok, extra_columns)
+        return read_base(spark, path, missing_ok, extra_columns)
     if path == table_path(data_dir, name):
-        return read_corpus(spark, path, TABLES[name], missing_ok, required_columns(name), extra_columns)
+        return read_corpus(spark, path, TABLES[name], missing_ok, required_columns(name), extra_columns, skip_damaged)
     if name == "corpus_rows":
-        return read_published_shards(spark, path, extra_columns)
+        return read_published_shards(spark, path, extra_columns, skip_damaged)
     return list_shards(spark, path).withColumns(from_file_name()).select(TABLES[name].names)

@@ -2,73 +2,105 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spanloom.formats import TASK_COLUMN
 from spanloom.functions.records import is_task
 from spanloom.schemas import TABLES
 from spanloom.sources import storage
-from spanloom.sources.corpus import empty_table, from_file_name, list_shards
-from spanloom.sources.layouts import lacking_columns
+from spanloom.sources.corpus import from_file_name, list_shards
+from spanloom.sources.shards import UNREADABLE, Layout, ShardSet, file_name
 
 REQUIRED = ("instruction", "input", "output", TASK_COLUMN)
 
 
-def _file_name(uri: str) -> Column:
-    """Spark gives paths percent-encoded."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+def _decoded(name: str) -> Column:
+    """Spark gives file names percent-encoded."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def screen_shards(spark: SparkSession, path: str) -> DataFrame:
-    """A row per ``shard_file``: the required columns ``missing`` from it, whether it is ``accepted``, and its counts.
+class Delivery:
+    """A folder of shards, of which those are accepted that decode, have the ``required`` columns and agree in type.
 
-    ``n_task_rows`` is null without the task column. ``task_splits`` lists the splits of those rows, from their own
-    column or else from the file's name. A file without rows has nothing to lose, and is accepted.
+    Shards are judged in the order of their names, so of two that disagree, the later one is refused.
     """
-    scan = spark.read.schema(TABLES["corpus_rows"]).parquet(path)
-    counts = scan.groupBy(F.col("_metadata.file_name").alias("shard_file"), "split").agg(
-        F.count("*").alias("n_rows"), F.count_if(is_task()).alias("n_task_rows")
-    )
-    facts = [
-        list_shards(spark, path).select("shard_file"),
-        counts.withColumn("split", F.coalesce("split", from_file_name()["split"], F.lit("unknown"))),
-        lacking_columns(spark, [path], scan.schema, REQUIRED).withColumnRenamed("file_path", "shard_file"),
-    ]
-    absent = F.array_intersect(F.lit(list(REQUIRED)), F.collect_set("column"))
-    return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), facts)
-        .groupBy(_file_name("shard_file").alias("shard_file"))
-        .agg(
-            F.array_join(absent, ",").alias("missing"),
-            (F.array_size(absent) == 0).alias("accepted"),
-            F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
-            F.when(~F.array_contains(absent, TASK_COLUMN), F.zeroifnull(F.sum("n_task_rows"))).alias("n_task_rows"),
-            F.sort_array(F.collect_set(F.when(F.col("n_task_rows") > 0, F.col("split")))).alias("task_splits"),
+
+    def __init__(self, spark: SparkSession, path: str, required: Sequence[str] = ()):
+        if not storage.exists(spark, path):
+            raise FileNotFoundError(f"no such input: {path}")
+        self._spark, self._path, self._required = spark, path, required
+        self._readable = ShardSet.under(spark, [path]).verified()
+        complete = self._readable.where(lambda layout: not layout.lacks(required))
+        self._accepted, self._schema = complete.reconciled(StructType([TABLES["corpus_rows"][TASK_COLUMN]]))
+
+    def accepted_rows(self) -> DataFrame:
+        """The accepted shards with all their columns, one type each, and each row's file as ``delivered_in``."""
+        rows = self._accepted.read(self._schema)
+        return rows.withColumn("delivered_in", _decoded("_metadata.file_name")).drop("_metadata")
+
+    def refusals(self) -> DataFrame:
+        """The ``shard_file``, ``status`` and ``reason`` of each shard that is unreadable or incompatible."""
+        rows = [(file_name(file), status, reason) for file, status, reason in self._accepted.refused]
+        return self._table(rows, "shard_file string, status string, reason string")
+
+    def verdicts(self) -> DataFrame:
+        """A row per ``shard_file``: the required columns ``missing`` from it, whether it is ``accepted``, its counts.
+
+        ``n_rows`` is null for an unreadable shard, and ``n_task_rows`` also without the task column. ``task_splits``
+        lists the splits of those rows, from their own column or else from the file's name. ``status`` and ``reason``
+        are those of ``refusals``. A file without rows has nothing to lose, and is accepted.
+        """
+        listed = list_shards(self._spark, self._path).select(_decoded("shard_file").alias("shard_file"))
+        no_counts = self._table([], "missing string, split string, n_rows long, n_task_rows long")
+        facts = [listed, no_counts, self.refusals(), *map(self._counts, self._readable.layouts)]
+        missing, status = F.coalesce(F.max("missing"), F.lit("")), F.max("status")
+        if_empty = F.when(~status.eqNullSafe(UNREADABLE) & F.sum("n_rows").isNull(), F.lit(0))
+        return (
+            reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), facts)
+            .groupBy("shard_file")
+            .agg(
+                missing.alias("missing"),
+                ((missing == "") & status.isNull()).alias("accepted"),
+                *(F.coalesce(F.sum(name), if_empty).alias(name) for name in ("n_rows", "n_task_rows")),
+                F.sort_array(F.collect_set(F.when(F.col("n_task_rows") > 0, F.col("split")))).alias("task_splits"),
+                status.alias("status"),
+                F.max("reason").alias("reason"),
+            )
         )
-    )
 
+    def _counts(self, layout: Layout) -> DataFrame:
+        def as_text(name: str) -> Column:
+            return (F.lit(None) if layout.lacks([name]) else F.col(name)).cast("string").alias(name)
 
-def read_accepted(spark: SparkSession, path: str, verdicts: DataFrame) -> DataFrame:
-    """The accepted shards with all their columns, and each row's file as ``delivered_in``. No other shard is opened.
+        shard_file = _decoded("_metadata.file_name").alias("shard_file")
+        rows = self._readable.scan(layout).select(shard_file, as_text("split"), as_text(TASK_COLUMN))
+        counts = rows.groupBy("shard_file", "split").agg(
+            F.count("*").alias("n_rows"),
+            F.when(F.lit(not layout.lacks([TASK_COLUMN])), F.count_if(is_task())).alias("n_task_rows"),
+        )
+        split = F.coalesce("split", from_file_name()["split"], F.lit("unknown"))
+        return counts.withColumns({"split": split, "missing": F.lit(",".join(layout.lacks(self._required)))})
 
-    Only their names are collected, which any scan of them holds as well.
-    """
-    names = [row.shard_file for row in verdicts.where("accepted AND n_rows > 0").select("shard_file").collect()]
-    if not names:
-        least = StructType([TABLES["corpus_rows"][name] for name in REQUIRED])
-        return empty_table(spark, least).withColumn("delivered_in", F.lit(""))
-    is_folder = storage.is_folder(spark, path)
-    files = [storage.join(path, storage.escape_glob(name)) if is_folder else path for name in names]
-    return spark.read.parquet(*files, mergeSchema=True).withColumn("delivered_in", _file_name("_metadata.file_name"))
+    def _table(self, rows: list[tuple], schema: str) -> DataFrame:
+        fields = to_arrow_schema(StructType.fromDDL(schema))
+        return self._spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
+def refusal_line() -> Column:
+    """A row of ``refusals`` as text; null without a ``status``."""
+    return F.concat(F.lit("refused: "), "shard_file", F.lit(" is "), "status", F.lit(": "), "reason")
 
 
 def delivery_report(verdicts: DataFrame) -> DataFrame:
-    """The result of ``screen_shards`` as sorted lines of text: the refusals, then the shards that hold the task."""
-    refusal = F.format_string("refused: %s lacks %s", "shard_file", "missing")
+    """The ``verdicts`` as sorted lines of text: the refusals, then the shards that hold the task."""
+    refusal = F.coalesce(refusal_line(), F.format_string("refused: %s lacks %s", "shard_file", "missing"))
     refused = verdicts.where("NOT accepted").select(F.lit(0), refusal)
     holders = verdicts.select("shard_file", F.explode("task_splits").alias("split")).select(
         F.lit(1), F.format_string("holds the task in %s: %s", "split", "shard_file")

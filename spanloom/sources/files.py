@@ -1,19 +1,24 @@
-"""Sinks and their readers: Parquet, named splits, JSON lines, CSV and HTML. Text comes back as it was written."""
+"""Sinks and their readers: Parquet, named splits, JSON lines, CSV and HTML. Text comes back as it was written.
+
+Every sink takes the place of its earlier output only once it has succeeded.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spanloom.formats import SPLITS
 from spanloom.functions.basics import named
 from spanloom.operators.ordering import head_rows
 from spanloom.sources import storage
+from spanloom.sources.corpus import list_shards
+from spanloom.sources.csv_records import csv_records
+from spanloom.sources.staging import replacing
 
 # By default Spark trims values, reads backslash and NUL as escapes and guesses the line ending; all that alters text.
 _CSV_OPTIONS = {
@@ -24,28 +29,23 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_SPARK_OUTPUT = re.compile(r"part-\d|_temporary$|_SUCCESS$|_NOTE$|_FINISHED-|\.spark-staging-|\..*\.crc$")
-_PARTITION = re.compile(r"\w+=")
-
-
-def _foreign_files(spark: SparkSession, path: str) -> Iterator[str]:
-    for name in storage.list_names(spark, path):
-        if _PARTITION.match(name) and not storage.is_file(spark, storage.join(path, name)):
-            yield from (storage.join(name, inner) for inner in _foreign_files(spark, storage.join(path, name)))
-        elif not _SPARK_OUTPUT.match(name):
-            yield name
+# Sharing a file among tasks costs a second pass and a shuffle, which pays off from about so many partitions.
+_WHOLE_CSV_PARTITIONS = 4
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that may take the place of an earlier table at ``path``, but of nothing that Spark didn't write."""
-    if foreign := next(_foreign_files(df.sparkSession, path), None):
-        raise FileExistsError(f"{path} holds {foreign}, which is no part of a table; it won't be overwritten")
-    return df.write.mode("overwrite")
+def _write(df: DataFrame, path: str, kind: str, partition_by: Sequence[str] = (), **options: object) -> None:
+    with replacing(df.sparkSession, path) as folder:
+        df.write.partitionBy(*partition_by).save(folder, kind, "append", **options)
 
 
 def write_corpus(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as the Parquet table at ``path``, in place of an earlier one."""
-    replacing(df, path).partitionBy(*partition_by).parquet(str(path))
+    _write(df, path, "parquet", partition_by)
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a table of one text column as plain text."""
+    _write(lines, path, "text")
 
 
 def save_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -89,7 +89,7 @@ def export_jsonl(
         df = head_rows(df, limit, order_by)
     elif order_by:
         df = df.orderBy(*order_by)
-    replacing(df.select(*(columns or ["*"])), path).json(str(path), ignoreNullFields=False)
+    _write(df.select(*(columns or ["*"])), path, "json", ignoreNullFields=False)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -102,15 +102,32 @@ def export_csv(
     """Write CSV with a header and RFC 4180 quoting."""
     table = df.select(*(columns or ["*"]))
     # A lone carriage return or a leading # is only safe inside quotes; files of plain numbers need none.
-    writer = replacing(table, path).options(quoteAll=_has_text(table.schema, partition_by), **_CSV_OPTIONS)
-    writer.partitionBy(*partition_by).csv(str(path))
+    _write(table, path, "csv", partition_by, quoteAll=_has_text(table.schema, partition_by), **_CSV_OPTIONS)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Read what ``export_csv`` wrote. CSV can't tell a null text from an empty one; both come back empty."""
-    # Only text can hold a line break. Without any, Spark may split a large file among tasks.
-    reader = spark.read.schema(schema).options(multiLine=_has_text(schema, partition_by), **_CSV_OPTIONS)
-    return reader.csv(str(path), mode="FAILFAST").fillna("")
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    whole_bytes: int | None = None,
+) -> DataFrame:
+    """Read what ``export_csv`` wrote. CSV can't tell a null text from an empty one; both come back empty.
+
+    Text may hold line breaks, so Spark would give each file to one task. If one is larger than ``whole_bytes``, by
+    default four of the session's file partitions, the files are cut at the ends of records and shared among tasks.
+    """
+    has_text = _has_text(schema, partition_by)
+    whole_bytes = whole_bytes or _WHOLE_CSV_PARTITIONS * spark._jconf.filesMaxPartitionBytes()
+    if not has_text or list_shards(spark, path).where(F.col("size_bytes") > whole_bytes).isEmpty():
+        reader = spark.read.schema(schema).options(multiLine=has_text, **_CSV_OPTIONS)
+        return reader.csv(str(path), mode="FAILFAST").fillna("")
+    lines = StructType([StructField("value", StringType()), *(schema[name] for name in partition_by)])
+    stored = StructType([field for field in schema if field.name not in partition_by])
+    options = {name: value for name, value in _CSV_OPTIONS.items() if name not in ("header", "lineSep")}
+    fields = F.from_csv("value", stored.toDDL(), {**options, "mode": "FAILFAST"})
+    records = csv_records(spark.read.schema(lines).text(str(path), lineSep="\n"))
+    return records.select(F.inline(F.array(fields)), *partition_by).fillna("")
 
 
 def _has_text(schema: StructType, partition_by: Sequence[str]) -> bool:
@@ -121,8 +138,8 @@ def export_html(sections: DataFrame, path: str, head: str, per_page: int, order_
     """Write the column ``html`` as pages that a browser opens. Its values hold no line break, tab or double quote."""
     # Unlike the text writer, the CSV writer can start every file with a line of its own and choose the extension.
     lines = sections.sortWithinPartitions(*order_by) if order_by else sections
-    writer = replacing(lines.select(F.col("html").alias(head)), path)
-    writer.options(maxRecordsPerFile=per_page, extension="htm", sep="\t", header=True).csv(str(path))
+    options = {"maxRecordsPerFile": per_page, "extension": "htm", "sep": "\t", "header": True}
+    _write(lines.select(F.col("html").alias(head)), path, "csv", **options)
 
 
 def folder_name(column: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, Stru
 
 from spanloom.schemas import MissingColumnsError
 
-_NAMED_FILES = 10
+NAMED_FILES = 10
 
 # For each type, a value in SQL that lies beyond all real ones.
 _MARKERS = {
@@ -86,7 +86,7 @@ def require_in_every_file(
 ) -> None:
     """Raise ``MissingColumnsError`` naming the first few files that lack a ``required`` column."""
     lacking = lacking_columns(spark, paths, schema, required).groupBy("file_path").agg(F.collect_set("column"))
-    if offenders := lacking.orderBy("file_path").take(_NAMED_FILES):
+    if offenders := lacking.orderBy("file_path").take(NAMED_FILES):
         absent = {name for _, names in offenders for name in names}
         files = " and ".join(path for path, _ in offenders)
         raise MissingColumnsError(files, [name for name in required if name in absent])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -29,7 +30,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).isDirectory()
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -79,6 +80,33 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has just made, with all that it holds."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def read_bytes(spark: SparkSession, path: str, start: int, length: int) -> bytes:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        stream.seek(start)
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()
+
+
+def read_tail(spark: SparkSession, path: str, length: int) -> bytes:
+    """The last ``length`` bytes of a file, or all of a shorter one; none if they fail the store's own checksum."""
+    size, _ = file_stamp(spark, path)
+    try:
+        return read_bytes(spark, path, max(size - length, 0), min(length, size))
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            return b""
+        raise
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -90,9 +118,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. An existing file is an error and is never replaced."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()

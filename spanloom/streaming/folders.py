@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from spanloom.schemas import PUBLISHED_ROWS, TABLES, required_columns
 from spanloom.sources import storage
-from spanloom.sources.corpus import check_shard_names, placed_by_file, source_path, table_path
+from spanloom.sources.corpus import PUBLISHED_REQUIRED, check_shard_names, placed_by_file, source_path, table_path
 from spanloom.sources.layouts import marking_absent, refuse_absent
 from spanloom.sources.stages import digest
 
@@ -18,6 +19,11 @@ from spanloom.sources.stages import digest
 BATCH_BYTES = 64 << 30
 
 
+def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest one, and shards do arrive that late.
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+
+
 def watch(
     spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES, required: Sequence[str] = ()
 ) -> DataFrame:
@@ -25,9 +31,15 @@ def watch(
 
     A file that lacks a ``required`` column fails its batch. The stream goes on once the file is mended or removed.
     """
-    # By default Spark ignores a file that is a week older than the newest one, and shards do arrive that late.
-    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
-    return refuse_absent(reader.schema(marking_absent(schema, required)).parquet(str(folder)), required)
+    reader = _reader(spark, batch_bytes).schema(marking_absent(schema, required))
+    return refuse_absent(reader.parquet(str(folder)), required)
+
+
+def watch_names(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The ``file_path`` of every file that lands, as a stream. No file is opened, so it needs no schema of theirs."""
+    reader = _reader(spark, batch_bytes).format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(str(folder))
+    return files.select("_metadata.file_path")
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -55,6 +67,36 @@ def pin(spark: SparkSession, out_dir: str, what: str, *values: object) -> None:
         raise ValueError(f"the {what} has changed since the stream in {out_dir} began; give it a new output folder")
 
 
+class Inbox(NamedTuple):
+    """Where a table's files land, the ``schema`` that they should store, and the columns that they must have."""
+
+    path: str
+    schema: StructType
+    required: Sequence[str]
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, name: str, out_dir: str, inbox: str | None = None) -> Inbox:
+        """That of a table of the data folder, unless another ``inbox`` is given.
+
+        A table that is a single file is one batch, and must not change afterwards, as no stream would see that.
+        """
+        path = str(inbox or source_path(spark, data_dir, name))
+        if not storage.exists(spark, path):
+            raise FileNotFoundError(f"no such input: {path}")
+        if not inbox and path != table_path(data_dir, name):
+            check_shard_names(spark, path)
+            return cls(path, PUBLISHED_ROWS, PUBLISHED_REQUIRED)
+        if not inbox and not storage.is_folder(spark, path):
+            pin(spark, out_dir, f"{name} file", storage.file_stamp(spark, path))
+            # A file source takes a folder or a pattern, but not the plain name of a file.
+            path = storage.join(data_dir, f"{{{name}}}.parquet")
+        return cls(path, TABLES[name], required_columns(name))
+
+    def placed(self, scan: DataFrame) -> DataFrame:
+        """Give the rows of a publisher's shards the columns that follow from where they lie."""
+        return placed_by_file(scan) if self.schema == PUBLISHED_ROWS else scan
+
+
 def arrivals(
     spark: SparkSession,
     data_dir: str,
@@ -63,19 +105,7 @@ def arrivals(
     inbox: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """A table of the data folder, or the files of that table that land in ``inbox``, as a stream. Nothing is copied.
-
-    A table that is a single file is one batch, and must not change afterwards, as no stream would see that.
-    """
-    path, required = str(inbox or source_path(spark, data_dir, name)), required_columns(name)
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(f"no such input: {path}")
-    if not inbox and path != table_path(data_dir, name):
-        check_shard_names(spark, path)
-        stored = [column for column in required if column in PUBLISHED_ROWS.names]
-        return placed_by_file(watch(spark, path, PUBLISHED_ROWS, batch_bytes, stored))
-    if not inbox and not storage.is_folder(spark, path):
-        pin(spark, out_dir, "input file", storage.file_stamp(spark, path))
-        # A file source takes a folder or a pattern, but not the plain name of a file.
-        path = storage.join(data_dir, f"{{{name}}}.parquet")
-    return watch(spark, path, TABLES[name], batch_bytes, required).select(TABLES[name].names)
+    """The declared columns of the files that land in a table's ``Inbox``, as a stream. Nothing is copied."""
+    source = Inbox.of(spark, data_dir, name, out_dir, inbox)
+    stream = watch(spark, source.path, source.schema, batch_bytes, source.required)
+    return source.placed(stream).select(TABLES[name].names)

@@ -1,22 +1,33 @@
-"""Appending arriving shards to tables. Spark's file sink makes this exactly-once, without state or shuffles.
+"""Appending arriving shards to tables, exactly once and without state or shuffles.
 
-Such a table is listed by the sink's own log, so files added to its folder by other means are invisible to Spark.
-Keep an older base table apart and union the two when reading.
+Spark's file sink takes the tables whose columns are fixed. Such a table is listed by the sink's own log, so files added
+to its folder by other means are invisible to Spark. Keep an older base table apart and union the two when reading.
+
+A stream's schema can't change, so ``ingest_evolving`` streams the files' names, and reads each batch as it is stored.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from spanloom.formats import ENTITY_TASK, SPLITS
+from spanloom.functions.widening import wider_schema
 from spanloom.operators.merge import filter_task
 from spanloom.operators.records import dataset_and_quarantine
 from spanloom.schemas import TABLES, required_columns
 from spanloom.sources import storage
-from spanloom.streaming.folders import start, watch
+from spanloom.sources.evolving import EvolvingTable
+from spanloom.sources.shards import ShardSet
+from spanloom.streaming.folders import BATCH_BYTES, start, watch_names
+
+log = logging.getLogger(__name__)
 
 
 def _append(rows: DataFrame, path: str) -> DataStreamWriter:
@@ -35,6 +46,37 @@ def ingest_task_rows(
     return append_rows(filter_task(shards, task), dst, checkpoint, every)
 
 
+def ingest_evolving(
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    checkpoint: str,
+    select: Callable[[DataFrame], DataFrame],
+    expected: StructType,
+    required: Sequence[str] = (),
+    batch_bytes: int = BATCH_BYTES,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append what ``select`` keeps of the files that land in ``src`` to the ``EvolvingTable`` at ``dst``.
+
+    Every column is kept, and one that appears or widens needs no restart. ``select`` sees the ``expected`` columns
+    even if no file has them, and each row's ``_metadata``. A file that is damaged, lacks a ``required`` column or
+    clashes in type fails its batch, and is named. The stream goes on once that file is mended or removed.
+    """
+
+    def take(names: DataFrame, batch: int) -> None:
+        table = EvolvingTable(names.sparkSession, dst)
+        if table.has(batch):
+            return
+        shards = ShardSet.of(names.sparkSession, [row.file_path for row in names.collect()], str(src))
+        for layout in shards.layouts:
+            log.info("batch %d has %d files with %s", batch, len(layout.footers), layout.schema.simpleString())
+        rows = shards.read_all(wider_schema(expected, table.schema()), required)
+        table.append(select(rows).drop("_metadata"), batch)
+
+    return start(watch_names(spark, src, batch_bytes).writeStream.foreachBatch(take), checkpoint, every)
+
+
 def ingest_shards(
     spark: SparkSession,
     src: str,
@@ -44,9 +86,9 @@ def ingest_shards(
     task: str = ENTITY_TASK,
     every: str | None = None,
 ) -> StreamingQuery:
-    """``ingest_task_rows`` for the files that land in the folder ``src``."""
+    """``ingest_evolving`` for the rows of a task, from files that have at least the required columns of ``schema``."""
     required = [name for name in required_columns("corpus_rows") if name in schema.names]
-    return ingest_task_rows(watch(spark, src, schema, required=required), dst, checkpoint, task, every)
+    return ingest_evolving(spark, src, dst, checkpoint, partial(filter_task, task=task), schema, required, every=every)
 
 
 def ingest_records(

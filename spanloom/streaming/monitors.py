@@ -1,35 +1,37 @@
 """Running figures over live data. Each monitor publishes a table after every batch; ``published`` reads it.
 
-What a monitor must remember of the past lies in tables sorted by key, not in the executors' memory, so no row is ever
-too late. A batch reads only the pages around its own keys, and writes only the rows that it changes.
+What a monitor must remember of the past is ``keyed`` state on disk, so no row is ever too late. A batch looks up only
+its own keys, however scattered they are, and writes only the rows that it changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.formats import END_ID, ENTITY_TASK
+from spanloom.functions.basics import finite
 from spanloom.functions.completions import CUT, FAILED, new_ids, outcome
 from spanloom.functions.markup import is_marked, marks, mentions
 from spanloom.functions.records import is_task
 from spanloom.functions.scores import f1
-from spanloom.operators.answers import ANSWER_KEY, ATTEMPT_ORDER, latest_answers
-from spanloom.operators.distribution import join_large, join_lookup
-from spanloom.operators.runs import current_lines, run_states
 from spanloom.operators.scoring import MATCH_COUNTS, with_matches
 from spanloom.sources import storage
-from spanloom.sources.corpus import empty_table
+from spanloom.sources.files import write_corpus
 from spanloom.sources.versioned import Resolve, VersionedTable
-from spanloom.sources.workspace import computed_once
-from spanloom.streaming.folders import start
+from spanloom.streaming.folders import start, watch
+from spanloom.streaming.keyed import Page, first_copies, state_on_disk, track_latest
 
 # A published row has its key, then the number of the batch that wrote it, then its figures.
 _BATCH = "_batch"
-_MAX_KEY_RANGES = 128
+# A page of state holds 8 neighbouring runs over 4,096 steps, or 32 neighbouring samples.
+_RUN_BITS, _STEP_BITS, _SAMPLE_BITS = 3, 12, 5
+_RUN_STATE = "last_step long, last_train_loss double, best_step long, best_eval_loss double, evals_since_best long"
 
 
 def published(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -63,24 +65,17 @@ def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
 
 
-def _no_rows(stream: DataFrame) -> DataFrame:
-    """A static stand-in for the stream, from which the schemas of a monitor's tables are derived."""
-    return empty_table(stream.sparkSession, stream.schema)
+def _seconds(time: str) -> Column:
+    """The exact seconds since the epoch. Counting from there keeps the session's time zone out of it."""
+    return (F.col(time) - _epoch()).cast("decimal(24,6)")
 
 
-def _near_keys(batch: DataFrame, key: str) -> Column:
-    """A filter that scans can apply to their page statistics: a few tight ranges around a batch's integer keys."""
-    for bits in range(6, 64, 4):
-        ranges = batch.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key)).take(_MAX_KEY_RANGES + 1)
-        if len(ranges) <= _MAX_KEY_RANGES:
-            break
-    return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in ranges) or "false")
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
 
 
-def _own_keys(batch: DataFrame, key: str, salt_by: str) -> Resolve:
-    """Narrows a table to the keys of a batch."""
-    near, keys = _near_keys(batch, key), batch.select(key).distinct()
-    return lambda rows: join_lookup(rows.where(near), keys, key, salt_by, "left_semi")
+def _microseconds(time: str) -> Column:
+    return (_seconds(time) * 10**6).cast("long").alias(time)
 
 
 def _added_up(stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
@@ -96,7 +91,14 @@ def _for_each_batch(
     rows: DataFrame, mode: str, publish: Callable[[DataFrame, int], None], out_dir: str, every: str | None
 ) -> StreamingQuery:
     """Start a stream whose ``publish`` may see a batch again after a failure, and so must be idempotent."""
-    return start(rows.writeStream.outputMode(mode).foreachBatch(publish), storage.join(out_dir, "checkpoint"), every)
+    with state_on_disk(rows.sparkSession):
+        return start(rows.writeStream.outputMode(mode).foreachBatch(publish), storage.join(out_dir, "checkpoint"), every)
+
+
+def _publish_each(rows: DataFrame, mode: str, key: Sequence[str], out_dir: str, every: str | None) -> StreamingQuery:
+    """Start a stream each of whose rows replaces the published one with its key."""
+    table = _summary(rows, out_dir, key)
+    return _for_each_batch(rows, mode, lambda batch, batch_id: table.update(_stamped(batch, batch_id)), out_dir, every)
 
 
 def profile_sources(
@@ -114,99 +116,108 @@ def profile_sources(
     return _for_each_batch(counts, "complete", lambda batch, _: table.overwrite(batch), out_dir, every)
 
 
+def _followed_by(earlier: dict, later: dict) -> dict:
+    """The summary of two consecutive parts of a run."""
+    joined = later | {"n_evals": earlier["n_evals"] + later["n_evals"]}
+    if earlier["n_evals"] and not (later["n_evals"] and later["best_eval_loss"] < earlier["best_eval_loss"]):
+        joined |= {name: earlier[name] for name in ("best_step", "best_eval_loss")}
+        joined["evals_since_best"] = earlier["evals_since_best"] + later["n_evals"]
+    return joined
+
+
+def _changed_runs(before: Page, after: Page) -> Iterator[dict]:
+    """The summary of all of a page's parts, for each run of which one has changed."""
+    changed, parts = {run for (run, part), row in after.items() if before.get((run, part)) != row}, defaultdict(list)
+    for run, part in sorted(key for key in after if key[0] in changed):
+        parts[run].append(after[run, part])
+    return (reduce(_followed_by, own) for own in parts.values())
+
+
 def monitor_losses(logs: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each run's latest loss, best evaluation and the evaluations since.
 
-    A step that is logged again may take back a run's best loss, so the lines are kept in a table. A batch adds its
-    own lines and summarizes the runs that they belong to.
+    A step that is logged again may take back a run's best loss, so its lines are remembered, in stretches. A batch
+    summarizes the stretches that it touches and then joins a run's summaries, so it never reads a long run's lines.
     """
-    lines = _table(current_lines(_no_rows(logs)), out_dir, "lines", current_lines, "run_id")
-    states = _summary(run_states(_no_rows(logs)), out_dir, ["run_id"])
+    step, loss, runs = F.col("step"), finite("eval_loss"), F.shiftright("run_id", _RUN_BITS)
+    lines = logs.select(
+        "run_id",
+        step.alias("part"),
+        _microseconds("logged_at"),
+        step.alias("last_step"),
+        finite("train_loss").alias("last_train_loss"),
+        F.when(loss.isNotNull(), step).alias("best_step"),
+        loss.alias("best_eval_loss"),
+        F.lit(0).alias("evals_since_best"),
+        loss.isNotNull().cast("int").alias("n_evals"),
+    )
+    key, stretch = ["run_id", "part"], F.shiftright("part", _STEP_BITS)
+    schema = f"run_id long, part long, n_evals long, {_RUN_STATE}"
+    stretches = track_latest(lines, [runs, stretch], key, ["logged_at"], _changed_runs, schema)
+    states = track_latest(stretches.withColumn("part", stretch), [runs], key, [], _changed_runs, schema)
+    return _publish_each(states.drop("part", "n_evals"), "append", ["run_id"], out_dir, every)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        own_runs = _own_keys(lines.update(current_lines(batch)), "run_id", salt_by="step")
-        states.update(_stamped(run_states(lines.read(own_runs)), batch_id))
 
-    return _for_each_batch(logs, "append", publish, out_dir, every)
+def _changed_answers(before: Page, after: Page) -> Iterator[dict]:
+    """Each answer that has ceased to count, with ``sign`` -1, and each that has begun to, beside its gold entities."""
 
+    def counting(page: Page, sample: int, model: str) -> dict | None:
+        gold, answer = page.get((sample, None)), page.get((sample, model))
+        return gold and answer and {"model": model, "entities": gold["entities"], "predicted": answer["predicted"]}
 
-def _score_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per model, how the totals change when the scored answers that ``arrived`` join or replace ``earlier`` ones."""
-    attempt = F.struct(*ATTEMPT_ORDER, *MATCH_COUNTS)
-    both = earlier.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
-    answers = both.groupBy(ANSWER_KEY).agg(
-        F.max(F.when(~F.col("is_new"), attempt)).alias("before"), F.max(attempt).alias("after")
-    )
-    gains = [F.sum(F.col("after")[name] - F.zeroifnull(F.col("before")[name])).alias(name) for name in MATCH_COUNTS]
-    changed = answers.where(~F.col("before").eqNullSafe(F.col("after")))
-    return changed.groupBy("model").agg(F.count_if(F.col("before").isNull()).alias("n_samples"), *gains)
+    for sample, model in after:
+        if model is not None and (old := counting(before, sample, model)) != (new := counting(after, sample, model)):
+            yield from (answer | {"sign": sign} for sign, answer in ((-1, old), (1, new)) if answer)
+
+
+def _score_changes(answers: DataFrame) -> DataFrame:
+    matches = with_matches(answers.withColumn("predicted", mentions("predicted")), "entities", "predicted")
+    gains = [F.sum(F.col("sign") * F.col(name)).alias(name) for name in MATCH_COUNTS]
+    return matches.groupBy("model").agg(F.sum("sign").alias("n_samples"), *gains)
 
 
 def score_answers(attempts: DataFrame, samples: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each model's strict F1 over the samples that it has attempted.
 
-    An answer is matched once, on arrival, and only its counts are stored; a later attempt takes them back. Store
-    ``samples`` in the order of their ids, and a batch reads only the gold labels around its own.
+    A sample's gold entities are remembered with each model's latest answer, whose counts a later attempt takes back.
+    If ``samples`` is a stream too, an answer that comes before its sample counts from when that arrives. A table is
+    taken as it is at the first start.
     """
-
-    def score(answers: DataFrame, some_samples: DataFrame) -> DataFrame:
-        # Reduced first, a sample joins at most one answer per model.
-        labelled = join_large(latest_answers(answers), some_samples.select("sample_id", "entities"), "sample_id")
-        matches = with_matches(labelled.withColumn("predicted", mentions("predicted")), "entities", "predicted")
-        return matches.select(*ANSWER_KEY, *ATTEMPT_ORDER, *MATCH_COUNTS)
-
-    no_scores = score(_no_rows(attempts), samples)
-    scores = _table(no_scores, out_dir, "scores", latest_answers, "sample_id")
-    totals = _summary(_score_changes(no_scores, no_scores).withColumn("micro_f1", f1()), out_dir, ["model"])
+    spark, gold = attempts.sparkSession, samples.select("sample_id", "entities")
+    if not gold.isStreaming:
+        if not storage.exists(spark, storage.join(out_dir, "gold", "_SUCCESS")):
+            write_corpus(gold, storage.join(out_dir, "gold"))
+        gold = watch(spark, storage.join(out_dir, "gold"), gold.schema)
+    order = ["predicted_at", "prediction_id"]
+    answers = attempts.select("sample_id", "model", "predicted", _microseconds("predicted_at"), "prediction_id")
+    rows = answers.unionByName(gold.withColumns(dict.fromkeys(order, F.lit(0))), allowMissingColumns=True)
+    schema = "model string, sign long, predicted string, entities array<struct<type: string, entity: string>>"
+    page = [F.shiftright("sample_id", _SAMPLE_BITS)]
+    changes = track_latest(rows, page, ["sample_id", "model"], order, _changed_answers, schema)
+    totals = _summary(_score_changes(changes).withColumn("micro_f1", f1()), out_dir, ["model"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        own_samples = _own_keys(batch, "sample_id", salt_by="sample_id")
-        with computed_once(score(batch, own_samples(samples))) as arrived:
-            changes = _score_changes(scores.read(own_samples), arrived)
-            # The totals go first: once the scores are stored, a repeated batch would find nothing to change.
-            totals.update(_added_up(totals.read(), changes, batch_id).withColumn("micro_f1", f1()))
-            scores.update(arrived)
-
-    return _for_each_batch(attempts, "append", publish, out_dir, every)
-
-
-def _requests(completions: DataFrame, end_id: int) -> DataFrame:
-    """One small row per request, so that a flood of copies collapses before the shuffle."""
-    # Counting from the epoch keeps the session's time zone out of it.
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    hour = F.floor((F.col("completed_at") - epoch).cast("decimal(24,6)") / 3600).cast("long")
-    ending = outcome("new_ids", end_id)
-    requests = completions.withColumn("new_ids", new_ids()).select(
-        "completion_id",
-        "model",
-        F.timestamp_add("HOUR", hour, epoch).alias("hour_start"),
-        hour.alias("_hour"),
-        F.lit(1).cast("long").alias("n_requests"),
-        (ending == FAILED).cast("long").alias("n_failed"),
-        (ending == CUT).cast("long").alias("n_cut"),
-        F.zeroifnull(F.array_size("new_ids")).cast("long").alias("n_new_tokens"),
-    )
-    return requests.distinct()
+        totals.update(_added_up(totals.read(), _score_changes(batch), batch_id).withColumn("micro_f1", f1()))
+
+    return _for_each_batch(changes, "append", publish, out_dir, every)
 
 
 def monitor_completions(
     completions: DataFrame, out_dir: str, end_id: int = END_ID, every: str | None = None
 ) -> StreamingQuery:
-    """Count requests, failures, cut-off answers and new tokens per model and hour, each request once.
-
-    The ids that have been counted are kept in a table, and a batch adds only the requests that aren't in it.
-    """
-    no_requests = _requests(_no_rows(completions), end_id)
-    seen = _table(no_requests.select("completion_id"), out_dir, "seen", DataFrame.distinct, "completion_id")
-    hours = _summary(no_requests.drop("completion_id"), out_dir, ["model", "hour_start", "_hour"])
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(_requests(batch, end_id)) as requests:
-            counted = seen.read(_own_keys(requests, "completion_id", salt_by="completion_id"))
-            new = join_large(requests, counted, "completion_id", "left_anti").drop("completion_id")
-            own_hours = hours.read().where(_near_keys(requests, "_hour"))
-            # The figures go first: once the ids are stored, a repeated batch would find nothing new.
-            hours.update(_added_up(own_hours, new, batch_id))
-            seen.update(requests)
-
-    return _for_each_batch(completions, "append", publish, out_dir, every)
+    """Count requests, failures, cut-off answers and new tokens per model and hour, each request once."""
+    requests = completions.withColumn("new_ids", new_ids()).select(
+        "completion_id",
+        "model",
+        F.floor(_seconds("completed_at") / 3600).cast("long").alias("hour"),
+        outcome("new_ids", end_id).alias("outcome"),
+        F.zeroifnull(F.array_size("new_ids")).alias("n_new"),
+    )
+    hour_start = F.timestamp_add("HOUR", F.col("hour"), _epoch()).alias("hour_start")
+    by_hour = first_copies(requests, "completion_id").groupBy("model", hour_start)
+    hours = by_hour.agg(
+        F.count("*").alias("n_requests"),
+        *(F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in (FAILED, CUT)),
+        F.sum("n_new").alias("n_new_tokens"),
+    )
+    return _publish_each(hours, "update", ["model", "hour_start"], out_dir, every)
