@@ -60,10 +60,10 @@ class VersionedTable:
         """A number that grows with every committed write; 0 before the first."""
         return max(map(_number, self._current()), default=0)
 
-    def read(self, narrow: Resolve | None = None) -> DataFrame:
-        """The table as it is now, or the keys that ``narrow`` selects. Later writes don't affect the result."""
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes don't affect the result."""
         folders = self._current()
-        rows = narrow(self._scan(folders)) if narrow else self._scan(folders)
+        rows = self._scan(folders)
         if len(folders) <= 1:
             return rows
         if self.resolve is None:

@@ -27,8 +27,6 @@ Report = Callable[[Page, Page], Iterable[dict]]
 _STATE_SETTINGS = {
     "stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Spark fears that a second stateful step drops the first one's rows as late. That takes a watermark.
-    "statefulOperator.checkCorrectness.enabled": "false",
 }
 _to_json = partial(json.dumps, ensure_ascii=False, separators=(",", ":"))
 

@@ -20,6 +20,7 @@ from spanloom.functions.completions import CUT, FAILED, new_ids, outcome
 from spanloom.functions.markup import is_marked, marks, mentions
 from spanloom.functions.records import is_task
 from spanloom.functions.scores import f1
+from spanloom.operators.distribution import salted_join
 from spanloom.operators.scoring import MATCH_COUNTS, with_matches
 from spanloom.sources import storage
 from spanloom.sources.files import write_corpus
@@ -28,7 +29,7 @@ from spanloom.streaming.folders import start, watch
 from spanloom.streaming.keyed import Page, first_copies, state_on_disk, track_latest
 
 # A published row has its key, then the number of the batch that wrote it, then its figures.
-_BATCH = "_batch"
+_BATCH, _STRETCH = "_batch", "_stretch"
 # A page of state holds 8 neighbouring runs over 4,096 steps, or 32 neighbouring samples.
 _RUN_BITS, _STEP_BITS, _SAMPLE_BITS = 3, 12, 5
 _RUN_STATE = "last_step long, last_train_loss double, best_step long, best_eval_loss double, evals_since_best long"
@@ -37,7 +38,7 @@ _RUN_STATE = "last_step long, last_train_loss double, best_step long, best_eval_
 def published(spark: SparkSession, out_dir: str) -> DataFrame:
     """A monitor's figures as of its last finished batch. This is safe to call while the monitor runs."""
     rows = VersionedTable(spark, storage.join(out_dir, "published"), _newest).read()
-    return rows.select([name for name in rows.columns if not name.startswith("_")])
+    return _whole_runs(rows) if _STRETCH in rows.columns else rows.drop(_BATCH)
 
 
 def _key_of(columns: Sequence[str]) -> Sequence[str]:
@@ -126,23 +127,35 @@ def _followed_by(earlier: dict, later: dict) -> dict:
 
 
 def _changed_runs(before: Page, after: Page) -> Iterator[dict]:
-    """The summary of all of a page's parts, for each run of which one has changed."""
-    changed, parts = {run for (run, part), row in after.items() if before.get((run, part)) != row}, defaultdict(list)
-    for run, part in sorted(key for key in after if key[0] in changed):
-        parts[run].append(after[run, part])
-    return (reduce(_followed_by, own) for own in parts.values())
+    """The summary of all of a page's lines, for each run of which one has changed."""
+    changed, lines = {run for (run, step), row in after.items() if before.get((run, step)) != row}, defaultdict(list)
+    for run, step in sorted(key for key in after if key[0] in changed):
+        lines[run].append(after[run, step])
+    return (reduce(_followed_by, own) for own in lines.values())
+
+
+def _whole_runs(stretches: DataFrame) -> DataFrame:
+    """Each run's state from those of its stretches."""
+    evaluated = F.when(F.col("_n_evals") > 0, F.struct("best_eval_loss", "best_step", "evals_since_best"))
+    last, best = F.max(F.struct("last_step", "last_train_loss")).alias("last"), F.min(evaluated).alias("best")
+    beside = salted_join(stretches, stretches.groupBy("run_id").agg(last, best), "run_id", _STRETCH)
+    in_later = F.sum(F.when(F.col("best_step") > F.col("best.best_step"), F.col("_n_evals"))).alias("in_later")
+    since_best = (F.zeroifnull("best.evals_since_best") + F.zeroifnull("in_later")).alias("evals_since_best")
+    runs = beside.groupBy("run_id", "last", "best").agg(in_later)
+    return runs.select("run_id", "last.*", "best.best_step", "best.best_eval_loss", since_best)
 
 
 def monitor_losses(logs: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each run's latest loss, best evaluation and the evaluations since.
 
-    A step that is logged again may take back a run's best loss, so its lines are remembered, in stretches. A batch
-    summarizes the stretches that it touches and then joins a run's summaries, so it never reads a long run's lines.
+    A step that is logged again may take back a run's best loss, so its lines are remembered, in stretches of steps.
+    The stored table has a run's state for each stretch, which for most runs is one, and ``published`` joins them. So
+    a batch never reads more of a long run than the stretches that it touches.
     """
-    step, loss, runs = F.col("step"), finite("eval_loss"), F.shiftright("run_id", _RUN_BITS)
+    step, loss = F.col("step"), finite("eval_loss")
     lines = logs.select(
         "run_id",
-        step.alias("part"),
+        F.shiftright(step, _STEP_BITS).alias(_STRETCH),
         _microseconds("logged_at"),
         step.alias("last_step"),
         finite("train_loss").alias("last_train_loss"),
@@ -151,11 +164,10 @@ def monitor_losses(logs: DataFrame, out_dir: str, every: str | None = None) -> S
         F.lit(0).alias("evals_since_best"),
         loss.isNotNull().cast("int").alias("n_evals"),
     )
-    key, stretch = ["run_id", "part"], F.shiftright("part", _STEP_BITS)
-    schema = f"run_id long, part long, n_evals long, {_RUN_STATE}"
-    stretches = track_latest(lines, [runs, stretch], key, ["logged_at"], _changed_runs, schema)
-    states = track_latest(stretches.withColumn("part", stretch), [runs], key, [], _changed_runs, schema)
-    return _publish_each(states.drop("part", "n_evals"), "append", ["run_id"], out_dir, every)
+    page = [F.shiftright("run_id", _RUN_BITS), F.col(_STRETCH)]
+    schema = f"run_id long, {_STRETCH} long, n_evals long, {_RUN_STATE}"
+    states = track_latest(lines, page, ["run_id", "last_step"], ["logged_at"], _changed_runs, schema)
+    return _publish_each(states.withColumnRenamed("n_evals", "_n_evals"), "append", [_STRETCH, "run_id"], out_dir, every)
 
 
 def _changed_answers(before: Page, after: Page) -> Iterator[dict]:

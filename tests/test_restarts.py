@@ -2,14 +2,11 @@
 
 import os
 from collections import Counter
-from contextlib import contextmanager
 from functools import partial
-from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import StreamingQueryException
 
 from spanloom.models.tokenizers import VocabularyTokenizer
 from spanloom.operators.answers import latest_answers
@@ -24,35 +21,11 @@ from spanloom.plans import (
     streams_sql,
     training,
 )
-from spanloom.sources import storage
 from spanloom.sources.corpus import load
 from spanloom.sources.versioned import VersionedTable
 from tests.brute_force import Expected, cut
 from tests.helpers import arrow_table, as_tuples, assert_same_rows, corpus_row, read_rows, run_sql, write_tables
-
-
-class Stopped(Exception):
-    pass
-
-
-@contextmanager
-def stopped_at(fragment, nth=1):
-    """Make the job die with its data written, just before the nth marker file whose path has ``fragment``."""
-    write_text, hits = storage.write_text, count(1)
-
-    def write_or_die(spark, path, text):
-        if fragment in path and next(hits) == nth:
-            raise Stopped("stopped on purpose")
-        write_text(spark, path, text)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises((Stopped, StreamingQueryException), match="on purpose"):
-        patch.setattr(storage, "write_text", write_or_die)
-        yield
-
-
-def parts(folder):
-    """Every write names its files anew, so equal names mean that a table wasn't written again."""
-    return set(folder.rglob("part-*"))
+from tests.stops import parts, stopped_at
 
 
 @pytest.mark.parametrize("job", [sequences.prepare_training_blocks, inference.batch_inference])
@@ -161,24 +134,28 @@ def test_changes_are_folded_in_before_they_pile_up(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "name", "table"),
+    ("job", "name"),
     [
-        ("stream_source_profile", "corpus_rows", "published"),
-        ("stream_loss_monitor", "loss_logs", "published"),
-        ("stream_model_scores", "predictions", "published"),
-        ("stream_model_scores", "predictions", "scores"),
-        ("stream_completion_windows", "completions", "seen"),
+        ("stream_source_profile", "corpus_rows"),
+        ("stream_loss_monitor", "loss_logs"),
+        ("stream_model_scores", "predictions"),
+        ("stream_completion_windows", "completions"),
     ],
 )
-def test_a_monitor_that_dies_between_its_writes_counts_its_batch_once(spark, folders, tmp_path, job, name, table):
+def test_a_monitor_that_dies_before_or_after_publishing_counts_its_batch_once(spark, folders, tmp_path, job, name):
     data, inbox = folders["awkward"], tmp_path / "inbox"
     inbox.mkdir()
     for part in range(2):
         pq.write_table(arrow_table(name, read_rows(data, name)[part::2]), inbox / f"{part}.parquet")
     run = partial(getattr(streams, job), spark, data, tmp_path / "out", inbox=inbox, batch_bytes=1)
-    with stopped_at(f"{table}/0", nth=2):
+    expected = run_sql(data, getattr(streams_sql, job.upper()))
+    with stopped_at("published/0", nth=2):
         run()
-    assert_same_rows(run(), run_sql(data, getattr(streams_sql, job.upper())))
+    assert_same_rows(run(), expected)
+
+    for commit in (tmp_path / "out/checkpoint/commits").glob("*1*"):
+        commit.unlink()
+    assert_same_rows(run(), expected)
 
 
 def test_the_classifier_resumes_after_its_last_saved_epoch(spark, folders, tmp_path):

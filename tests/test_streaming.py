@@ -158,7 +158,7 @@ def test_a_running_monitor_takes_back_a_score_when_a_retry_arrives(spark, inbox,
         query.stop()
 
 
-def test_a_request_counts_once_however_late_it_comes_and_no_state_is_kept(spark, inbox, tmp_path):
+def test_a_request_counts_once_however_late_it_comes_and_no_state_is_on_the_heap(spark, inbox, tmp_path):
     def deliver(*requests):
         rows = [{"completion_id": i, "model": "m", "prompt_tokens": 0, "completed_at": at} for i, at in requests]
         land(inbox, "completions", *rows)
@@ -171,33 +171,59 @@ def test_a_request_counts_once_however_late_it_comes_and_no_state_is_kept(spark,
     deliver((1, NOON), (2, later), (3, NOON))
     hours = monitors.published(spark, tmp_path).select("hour_start", "n_requests")
     assert as_tuples(hours) == [(NOON, 2), (later, 1)]
-    assert not (tmp_path / "checkpoint/state").exists()
+    kinds = {path.suffix for path in (tmp_path / "checkpoint/state").rglob("[0-9]*.*")}
+    assert ".changelog" in kinds and ".delta" not in kinds
 
 
-@pytest.mark.parametrize(
-    ("job", "name"),
-    [
-        ("stream_loss_monitor", "loss_logs"),
-        ("stream_model_scores", "predictions"),
-        ("stream_completion_windows", "completions"),
-    ],
-)
-def test_two_rows_at_the_ends_of_a_long_history_cost_little(spark, inbox, tmp_path, job, name):
-    def row(key, attempt=0):
+def test_a_step_logged_again_takes_back_a_best_loss_far_down_a_long_run(spark, inbox, tmp_path):
+    def state_after(minute, *lines):
+        at = NOON + timedelta(minutes=minute)
+        land(inbox, "loss_logs", *({"run_id": 1, "step": s, "eval_loss": loss, "logged_at": at} for s, loss in lines))
+        states = streams.stream_loss_monitor(spark, tmp_path, tmp_path / "out", inbox)
+        return as_tuples(states.select("last_step", "best_step", "best_eval_loss", "evals_since_best"))
+
+    assert state_after(5, (10, 0.5), (9000, 0.2), (9001, 0.7), (50_000, 0.5), (10**12, None)) == [(10**12, 9000, 0.2, 2)]
+    assert state_after(9, (9000, float("nan"))) == [(10**12, 10, 0.5, 2)]
+    assert state_after(7, (9000, 0.1), (-1, 0.6)) == [(10**12, 10, 0.5, 2)]
+
+
+MONITORS = [
+    ("stream_loss_monitor", "loss_logs"),
+    ("stream_model_scores", "predictions"),
+    ("stream_completion_windows", "completions"),
+]
+
+
+def after_a_history(spark, folder, job, name, history):
+    """Feed a monitor so many keys, and return a function that tells what a batch of news on some of them moves."""
+
+    def row(key, attempt):
         times = dict.fromkeys(["logged_at", "predicted_at", "completed_at"], NOON + timedelta(hours=key))
         ids = {"run_id": key, "sample_id": key, "prediction_id": 2 * key + attempt, "completion_id": 2 * key + attempt}
         return {**times, **ids, "step": attempt, "model": "m", "predicted": "{{a:b}}" * attempt, "prompt_tokens": 0}
 
+    def feed(keys, attempt=1):
+        land(folder / "inbox", name, *(row(key, attempt) for key in keys))
+        with rows_moved(spark) as moved:
+            getattr(streams, job)(spark, folder, folder / "out", folder / "inbox")
+        return moved
+
+    gold = [{"sample_id": key, "entities": [{"type": "a", "entity": "b"}]} for key in range(history)]
+    write_tables(folder, {"eval_samples": gold})
+    (folder / "inbox").mkdir()
+    feed(range(history), attempt=0)
+    return feed
+
+
+@pytest.mark.parametrize(("job", "name"), MONITORS)
+def test_a_batch_costs_the_same_after_a_history_ten_times_as_long(spark, tmp_path, job, name):
     history = 200_000
-    spark.range(0, history, 1, 1).selectExpr(
-        "id AS sample_id", "'' AS text", "array(named_struct('type', 'a', 'entity', 'b')) AS entities"
-    ).write.option("parquet.page.row.count.limit", 1000).parquet(str(tmp_path / "gold"))
-    next((tmp_path / "gold").glob("part-*")).rename(tmp_path / "eval_samples.parquet")
-    land(inbox, name, *map(row, range(history)))
-    getattr(streams, job)(spark, tmp_path, tmp_path / "out", inbox)
-
-    land(inbox, name, row(0, attempt=1), row(history - 1, attempt=1))
-    with rows_moved(spark) as moved:
-        getattr(streams, job)(spark, tmp_path, tmp_path / "out", inbox)
-    assert 0 < moved["read"] < history / 10
-    assert 0 < moved["written"] <= 4
+    short, long = (after_a_history(spark, tmp_path / str(n), job, name, n) for n in (history // 10, history))
+    at_the_ends = long([0, history - 1])
+    assert 0 < at_the_ends["read"] < 100
+    assert 0 < at_the_ends["written"] <= 4
+
+    early, late = short(range(1, history // 10, history // 10_000)), long(range(1, history, history // 1000))
+    assert 1000 <= late["read"] <= 1.1 * early["read"] < 3000
+    assert 0 < late["written"] <= early["written"] <= 1000
+    assert late["shuffled"] <= 3000
