@@ -48,6 +48,20 @@ def corpus_row(row_id, **values):
     return {"row_id": row_id, **defaults, "split": "train", "shard_file": "s", **values}
 
 
+def store(path, *row_ids, **columns):
+    """A shard with these rows, in which the given Arrow arrays replace or join the usual columns."""
+    rows = arrow_table("corpus_rows", list(map(corpus_row, row_ids)))
+    if path.parent.name == "shards":
+        rows = rows.drop_columns(["row_id", "split", "shard_file"])
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table({name: rows[name] for name in rows.column_names} | columns), path)
+    return path
+
+
+def truncate(path):
+    path.write_bytes(path.read_bytes()[:100])
+
+
 def evaluate(spark, expression, schema, *rows):
     """The expression's value for each row; a row of one column may be given as its bare value."""
     tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
