@@ -36,7 +36,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     storage.make_folder(spark, staged)
     try:
         yield staged
-    except Exception:
+    except BaseException:
         storage.remove(spark, staged)
         raise
     _swap_in(spark, staged, path)
@@ -65,7 +65,7 @@ def _swap_in(spark: SparkSession, ready: str, path: str) -> None:
     storage.move(spark, path, aside := storage.join(folder, f"{last + 1:06d}"))
     try:
         storage.move(spark, ready, path)
-    except Exception:
+    except BaseException:
         storage.move(spark, aside, path)
         raise
     spark.catalog.refreshByPath(str(path))
