@@ -4,8 +4,8 @@ Cut two vectors into the same segments. The squared distance within a segment of
 that between its means and standard deviations (Hwang, Han and Ahn, "A Fast Nearest Neighbor Search Algorithm by
 Nonlinear Embedding", CVPR 2012). These statistics keep a vector's norm, so the lower bound on the distance is an upper
 bound on the inner product. They are taken along the principal axes, in short segments where the energy is and long
-ones after that. Each finer cut tightens the bound for the pairs that are left, and only those that could still beat a
-query's k-th best are scored exactly.
+ones after that. Each finer cut builds on the last and tightens the bound for the pairs that are left, and only those
+that could still beat a query's k-th best are scored exactly.
 
 Before that, candidates are sorted into cells around centres. A query takes a bar from its most promising cell, and is
 then sent only to the cells whose centre and radius allow a score that reaches it.
@@ -16,6 +16,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +45,10 @@ from spanloom.operators.distribution import join_large
 SAMPLE_COMPONENTS = 1 << 20
 
 _MAX_ROTATED, _CELLS_PER_CORE, _CENTRE_STEPS = 1024, 4, 3
-# At each level, this part of the axes are segments of their own.
-_LEVEL_PARTS = (16, 4)
+# At each level, this share of the axes are segments of their own. The last prunes even where all axes are alike.
+_LEVEL_SHARES = (1 / 16, 1 / 4, 13 / 16)
+# The rows and columns that still have a pair are gathered once they span less than this share of a step.
+_WORTH_GATHERING = 0.75
 
 
 def top_k_search(
@@ -78,6 +82,17 @@ def top_k_search(
     return found.select("query_id", "rank", "vec_id", checked_score("score"))
 
 
+class Level(NamedTuple):
+    """Per vector, the ``singles`` that this level cuts off, and the longer ``segments``' means and deviations.
+
+    These two are each times the root of their segment's length. The products of all singles so far and those of the
+    segments add up to the level's bound.
+    """
+
+    singles: np.ndarray
+    segments: np.ndarray
+
+
 @dataclass(frozen=True)
 class Geometry:
     """The principal ``axes`` of the leading components, strongest first, and the ``centres`` of the cells."""
@@ -105,17 +120,16 @@ class Geometry:
     def nearest(self, vectors: Vectors) -> np.ndarray:
         return np.argmax(2 * (vectors.values @ self.centres.T) - np.vecdot(self.centres, self.centres), axis=1)
 
-    def statistics(self, vectors: Vectors) -> list[np.ndarray]:
-        """Per level, coarsest first, the segments' means and deviations, each times the root of its length."""
+    def statistics(self, vectors: Vectors) -> list[Level]:
+        """The levels, coarsest first."""
         turned = np.hstack([vectors.values[:, : len(self.axes)] @ self.axes, vectors.values[:, len(self.axes) :]])
         levels, width = [], turned.shape[1]
-        for part in _LEVEL_PARTS:
-            start = math.ceil(width / part)
-            columns = [turned[:, :start]]
+        for done, start in pairwise([0, *(math.ceil(share * width) for share in _LEVEL_SHARES)]):
+            singles, columns = turned[:, done:start], [turned[:, :0]]
             while start < width:
                 segment, start = turned[:, start : 4 * start], 4 * start
                 columns.append(math.sqrt(segment.shape[1]) * np.column_stack([segment.mean(1), segment.std(1)]))
-            levels.append(np.hstack(columns))
+            levels.append(Level(singles, np.hstack(columns)))
         return levels
 
 
@@ -201,11 +215,15 @@ def scan(
         for columns in _growing_runs(len(candidates)):
             rows, alive = some, query_ids[some, None] != ids[columns]
             needed = as_bound(best.needed()) - queries.slack(candidates.norms[columns].max())
+            lacking = np.repeat(needed[rows, None], len(columns), axis=1)
             for level, (asking, offered) in enumerate(levels):
-                alive &= ~(asking[rows] @ offered[columns].T < needed[rows, None])
+                lacking -= asking.singles[rows] @ offered.singles[columns].T
+                alive &= ~(asking.segments[rows] @ offered.segments[columns].T < lacking)
                 passed[level] += np.count_nonzero(alive)
                 open_rows, open_columns = alive.any(axis=1), alive.any(axis=0)
-                rows, columns, alive = rows[open_rows], columns[open_columns], alive[open_rows][:, open_columns]
+                if open_rows.sum() * open_columns.sum() < _WORTH_GATHERING * alive.size:
+                    rows, columns, still_open = rows[open_rows], columns[open_columns], np.ix_(open_rows, open_columns)
+                    alive, lacking = alive[still_open], lacking[still_open]
             in_rows, in_columns = np.nonzero(alive)
             exact = queries[rows].products(in_rows, candidates[columns], in_columns)
             best.offer(rows[in_rows], columns[in_columns], exact)

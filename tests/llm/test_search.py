@@ -20,21 +20,24 @@ def clustered(count):
 
 def test_each_finer_level_tightens_a_bound_that_always_holds():
     vectors = Vectors.of(pa.array(list(np.random.default_rng(0).integers(-99, 99, size=(50, 61)))), 61)
-    levels = [*search.Geometry.fit(vectors[:20], 4).statistics(vectors), vectors.values]
+    singles, segments = zip(*search.Geometry.fit(vectors[:20], 4).statistics(vectors))
+    levels = [*(np.hstack([*singles[: n + 1], own]) for n, own in enumerate(segments)), vectors.values]
     bounds = [level @ level.T for level in levels]
-    assert len(bounds) == 3 and all((coarse >= fine - 1e-6).all() for coarse, fine in zip(bounds, bounds[1:]))
+    assert len(bounds) == 4 and all((coarse >= fine - 1e-6).all() for coarse, fine in zip(bounds, bounds[1:]))
 
 
-def test_all_levels_together_multiply_far_less_than_scoring_every_pair():
+@pytest.mark.parametrize(("decay", "most_work"), [(0.85, 0.2), (1, 1.05)], ids=["learned", "no structure"])
+def test_few_pairs_are_scored_exactly_and_all_levels_together_cost_no_more_than_every_pair(decay, most_work):
     rng = np.random.default_rng(0)
-    # As in learned embeddings, the energy falls off along axes that aren't those of the components.
-    matrix = np.floor(99 * rng.normal(size=(8000, 64)) * 0.85 ** np.arange(64) @ np.linalg.qr(rng.random((64, 64)))[0])
+    # In learned embeddings, the energy falls off along axes that aren't those of the components.
+    matrix = np.floor(99 * rng.normal(size=(8000, 64)) * decay ** np.arange(64) @ np.linalg.qr(rng.random((64, 64)))[0])
     vectors, best = Vectors.of(pa.array(list(matrix)), 64), BestLists(np.full(300, -OVERFLOW), 5)
     geometry = search.Geometry.fit(vectors, 1)
     passed = search.scan(vectors[:300], np.full(300, -1), vectors, np.arange(8000), geometry, best)
     assert (best.entries()[2].reshape(300, 5) == -np.sort(-matrix[:300] @ matrix.T)[:, :5]).all()
-    widths = [level.shape[1] for level in geometry.statistics(vectors[:1])]
-    assert np.dot([300 * 8000, *passed], [*widths, 64]) < 0.2 * 300 * 8000 * 64
+    widths = [np.hstack(level).shape[1] for level in geometry.statistics(vectors[:1])]
+    assert np.dot([300 * 8000, *passed], [*widths, 64]) < most_work * 300 * 8000 * 64
+    assert passed[-1] < 0.1 * 300 * 8000
 
 
 def test_clustered_queries_are_sent_to_few_cells(spark, monkeypatch):
