@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,18 @@ from spanloom.models.tokenizers import Tokenizer
 from spanloom.operators.tokens import decoder, detokenize
 from spanloom.operators.workers import per_worker
 
-BATCH_TOKENS = 16_384
-
 _GENERATED = "struct<n_new: int, cut: boolean, response: string>"
 
 
+@dataclass(frozen=True)
+class Serving:
+    """The most prompts, and padded prompt tokens, that a model gets in one call, and the cores that a copy claims."""
+
+    batch_size: int = 64
+    batch_tokens: int = 16_384
+    cores_per_model: int | None = None
+
+
 def _concat_lists(first: pa.ListArray, second: pa.ListArray) -> pa.ListArray:
     """Row by row, the first list followed by the second."""
     alternating = pa.concat_arrays([first, second]).take(np.arange(2 * len(first)).reshape(2, -1).T.ravel())
@@ -50,8 +58,8 @@ def generate_batch(
     make_predictor: Callable[[], Predictor],
     tokenizer: Tokenizer,
     max_new_tokens: int | None = None,
-    batch_size: int = 64,
-    batch_tokens: int = BATCH_TOKENS,
+    batch_size: int = Serving.batch_size,
+    batch_tokens: int = Serving.batch_tokens,
     cores_per_model: int | None = None,
 ) -> DataFrame:
     """Add ``n_new``, the tokens kept of the model's reply, and ``response``: prompt and reply without special tokens.
@@ -63,6 +71,8 @@ def generate_batch(
     ``make_predictor`` runs once per Python worker, so an executor holds a copy per core. With ``cores_per_model``,
     each task instead claims that many cores and holds its copy only while it runs, which bounds the copies.
     """
+    if min(batch_size, batch_tokens, 1 if cores_per_model is None else cores_per_model) < 1:
+        raise ValueError("batch_size, batch_tokens and cores_per_model must be 1 or more")
 
     def generate(column: pa.Array, predict: Predictor, own_tokenizer: Tokenizer) -> pa.Array:
         encoded, replies = own_tokenizer.encode_arrow(column), np.empty(len(column), object)
@@ -113,13 +123,11 @@ def answer_passages(
     make_predictor: Callable[[], Predictor],
     tokenizer: Tokenizer,
     max_new_tokens: int | None = None,
-    cores_per_model: int | None = None,
+    serving: Serving = Serving(),
 ) -> DataFrame:
     """Ask the model about each ``text``, in a table or a stream: ``sample_id``, ``n_new``, ``answer``, ``cut``."""
     prompts = samples.select("sample_id", render_inference_prompt("text").alias("prompt"))
-    generated = generate_batch(
-        prompts, "prompt", make_predictor, tokenizer, max_new_tokens, cores_per_model=cores_per_model
-    )
+    generated = generate_batch(prompts, "prompt", make_predictor, tokenizer, max_new_tokens, **asdict(serving))
     return generated.select("sample_id", "n_new", extract_answer("response", special_tokens=()).alias("answer"), "cut")
 
 

@@ -16,7 +16,7 @@ from spanloom.operators import comparison, diagnostics, pages, scoring
 from spanloom.operators.answers import ANSWER_KEY, latest_answers
 from spanloom.operators.distribution import join_large, join_lookup, spread
 from spanloom.operators.entities import absent_share, explode_mentions, locate_entities, parse_entities
-from spanloom.operators.inference import answer_passages, distinct_completions, with_answers
+from spanloom.operators.inference import Serving, answer_passages, distinct_completions, with_answers
 from spanloom.operators.runs import best_losses, current_lines
 from spanloom.plans import inputs
 from spanloom.sources import storage
@@ -205,6 +205,7 @@ def evaluate_model(
     make_predictor: Callable[[], Predictor] = digit_tagger,
     tokenizer: Tokenizer | None = None,
     max_new_tokens: int | None = None,
+    serving: Serving = Serving(),
 ) -> DataFrame:
     """Check a freshly tuned model in one go: run it over the test passages, score its answers and give the totals.
 
@@ -213,7 +214,7 @@ def evaluate_model(
     """
     tokenizer, samples = inputs.tokenizer_or_default(spark, data_dir, tokenizer), load(spark, data_dir, "eval_samples")
     out_dir = output_folder(spark, out_dir, "evaluate_model")
-    answers = answer_passages(spread(samples), make_predictor, tokenizer, max_new_tokens)
+    answers = answer_passages(spread(samples), make_predictor, tokenizer, max_new_tokens, serving)
     answers = save_table(answers, out_dir, "answers")
     matches = scoring.match_entities(samples, parse_entities(answers, "answer"))
     scores, path = scoring.score_samples(matches, "text"), storage.join(out_dir, "scores")

@@ -27,19 +27,19 @@ def batch_inference(
     make_predictor: Callable[[], Predictor] = digit_tagger,
     tokenizer: Tokenizer | None = None,
     max_new_tokens: int | None = MAX_NEW_TOKENS,
-    cores_per_model: int | None = None,
+    serving: inference.Serving = inference.Serving(),
 ) -> DataFrame:
     """Prompt a model with every test passage and save what it says as ``answers``.
 
-    ``make_predictor`` loads the model on each worker. The default is a rule-based stand-in for dry runs. Set
-    ``cores_per_model`` if an executor can't hold a copy for each of its cores.
+    ``make_predictor`` loads the model on each worker. The default is a rule-based stand-in for dry runs. ``serving``
+    sizes the model's batches; set its ``cores_per_model`` if an executor can't hold a copy for each of its cores.
 
     Returns ``sample_id``, the reply's length ``n_new`` in tokens, and the ``answer``. The saved table also flags as
     ``cut`` the replies that reached ``max_new_tokens``; None lifts that limit.
     """
     tokenizer = inputs.tokenizer_or_default(spark, data_dir, tokenizer)
     samples = spread(load(spark, data_dir, "eval_samples"))
-    table = inference.answer_passages(samples, make_predictor, tokenizer, max_new_tokens, cores_per_model)
+    table = inference.answer_passages(samples, make_predictor, tokenizer, max_new_tokens, serving)
     return save_table(table, output_folder(spark, out_dir, "batch_inference"), "answers").drop("cut")
 
 

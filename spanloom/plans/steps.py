@@ -6,6 +6,7 @@ Each is named after its operator. Most work on data that the larger jobs leave a
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -185,13 +186,15 @@ def generate_batch(
     make_predictor: Callable[[], Predictor] = digit_tagger,
     tokenizer: Tokenizer | None = None,
     max_new_tokens: int | None = None,
+    serving: inference.Serving = inference.Serving(),
 ) -> DataFrame:
     """Show a model's whole decoded response to every test passage, before its answer is cut out.
 
     Replies are whole unless ``max_new_tokens`` is set, and ``cut`` flags those that reach it.
     """
     tokenizer, asked = inputs.tokenizer_or_default(spark, data_dir, tokenizer), _test_prompts(spark, data_dir)
-    return inference.generate_batch(asked, "prompt", make_predictor, tokenizer, max_new_tokens).drop("prompt")
+    answered = inference.generate_batch(asked, "prompt", make_predictor, tokenizer, max_new_tokens, **asdict(serving))
+    return answered.drop("prompt")
 
 
 def extract_answer(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spanloom.functions.widening import wider_schema
 from spanloom.models.predictors import Predictor, digit_tagger, predictor_name
 from spanloom.models.tokenizers import Tokenizer
-from spanloom.operators.inference import answer_passages
+from spanloom.operators.inference import Serving, answer_passages
 from spanloom.operators.merge import filter_task, merge_shards
 from spanloom.operators.records import RECORD_FIELDS
 from spanloom.plans import inputs
@@ -58,9 +58,9 @@ def stream_evolving_shards(
 ) -> DataFrame:
     """Keep the training table growing while the arriving shards gain and lose columns, and lose none of their values.
 
-    The table is the data folder's base, or that at ``base``, plus the training shards' entity-recognition rows, which
-    are appended to ``additions`` exactly once. A missing base is empty. Only if the job is ``strict`` must a shard have
-    the corpus's required columns.
+    The table is the data folder's base, or that at ``base``, plus the entity-recognition rows of its training split,
+    or of all shards in ``inbox``, which are appended to ``additions`` exactly once. A missing base is empty. Only if
+    the job is ``strict`` must a shard have the corpus's required columns.
 
     Returns the whole table with each row's ``origin`` and all columns seen so far, null where a row's file lacked one.
     """
@@ -71,7 +71,7 @@ def stream_evolving_shards(
     expected, required = wider_schema(TABLES["corpus_rows"], existing.schema), source.required if strict else ()
 
     def select(rows: DataFrame) -> DataFrame:
-        return filter_task(training_rows(source.placed(rows), "_metadata.file_name"))
+        return filter_task(rows if inbox else training_rows(source.placed(rows), "_metadata.file_name"))
 
     finish([ingest_evolving(spark, source.path, additions, checkpoint, select, expected, required, batch_bytes)])
     return merge_shards(existing, EvolvingTable(spark, additions).read(expected))
@@ -131,6 +131,7 @@ def stream_inference(
     model_name: str | None = None,
     inbox: str | None = None,
     batch_bytes: int = INFERENCE_BATCH_BYTES,
+    serving: Serving = Serving(),
 ) -> DataFrame:
     """Append a model's ``answers`` batch by batch, so that days of inference resume after a stop and aren't redone.
 
@@ -144,7 +145,8 @@ def stream_inference(
     pin(spark, out_dir, "model", model_name or predictor_name(make_predictor), tokenizer.fingerprint(), max_new_tokens)
     # A batch may be one small file, and a model is slow enough to be worth a shuffle.
     dealt = samples.repartition(spark.sparkContext.defaultParallelism, "sample_id")
-    answers, table = answer_passages(dealt, make_predictor, tokenizer, max_new_tokens), storage.join(out_dir, "answers")
+    answers = answer_passages(dealt, make_predictor, tokenizer, max_new_tokens, serving)
+    table = storage.join(out_dir, "answers")
     finish([append_rows(answers, table, storage.join(out_dir, "checkpoint"))])
     return spark.read.schema(answers.schema).parquet(table)
 

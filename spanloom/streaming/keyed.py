@@ -27,6 +27,7 @@ Report = Callable[[Page, Page], Iterable[dict]]
 _STATE_SETTINGS = {
     "stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 _to_json = partial(json.dumps, ensure_ascii=False, separators=(",", ":"))
 

@@ -9,7 +9,7 @@ from spanloom.plans import corpus, steps, streams
 from spanloom.schemas import SchemaError
 from spanloom.sources.evolving import EvolvingTable
 from spanloom.streaming.ingest import ingest_shards
-from tests.helpers import as_tuples, assert_same_rows, store, truncate
+from tests.helpers import TASK, as_tuples, assert_same_rows, store, truncate
 from tests.stops import parts, stopped_at
 
 
@@ -44,7 +44,7 @@ def test_columns_come_go_and_widen_across_restarts_and_no_batch_is_rewritten(tmp
 def test_batch_cuts_do_not_matter_and_the_callers_base_keeps_its_columns(tmp_path, catch_up, batch_bytes):
     base = store(tmp_path / "elsewhere/base.parquet", 1, task_name_in_eng=pa.array(["other"]), kept=pa.array([True]))
     store(tmp_path / "inbox/a.parquet", 1, weight=pa.array([3]))
-    store(tmp_path / "inbox/b.parquet", 2, 3, weight=pa.array([0.5, 1]), split=pa.array(["train", "validation"]))
+    store(tmp_path / "inbox/b.parquet", 2, 3, weight=pa.array([0.5, 1]), task_name_in_eng=pa.array([TASK, None]))
     assert catch_up("origin", "kept", "weight", base=base, batch_bytes=batch_bytes) == [
         (1, "base", True, None),
         (1, "shard", None, 3.0),

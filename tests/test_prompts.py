@@ -1,5 +1,6 @@
 """Prompts, answers and conversations, byte for byte. All chat turns are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from spanloom.functions.prompts import extract_answer, render_inference_prompt, render_training_chat
@@ -52,6 +53,21 @@ def test_a_long_conversation_is_rendered_in_bounded_segments(spark):
     assert render_conversations(turns).first().chat == expected
 
 
+@pytest.mark.parametrize("turn", ["null", "7"])
+def test_many_texts_on_one_turn_number_are_cut_into_ranges_and_keep_their_order(spark, turn):
+    tied = [(1, None if turn == "null" else 7, ("user", "assistant")[n % 2], f"text {n}") for n in range(50_000)]
+    rows = [*tied, tied[0], (1, 5000, "user", "last"), (2, 7, "system", "other")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, content string")
+    sizes = [len(row.text) for row in conversation_segments(turns).where("conv_id = 1").collect()]
+    assert len(sizes) > 10 and max(sizes) < sum(sizes) / 5
+
+    def chat(spoken):
+        return "".join(f"<|im_start|>{role}\n{content}<|im_end|>\n" for role, content in spoken)
+
+    first = chat([("system", "D"), *sorted(row[2:] for row in rows[:-2]), ("user", "last")])
+    assert as_tuples(render_conversations(turns, default_system="D")) == [(1, first), (2, chat([("system", "other")]))]
+
+
 def test_tool_responses_share_a_turn_across_segments_until_another_role_ends_the_run(spark):
     call = {"name": "find", "arguments": '{"q": 1}'}
     script = [

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from spanloom.models import tokenizers
 from spanloom.models.tokenizers import JsonTokenizer, Tokenizer, VocabularyTokenizer
-from spanloom.operators.inference import generate_batch
+from spanloom.operators.inference import Serving, generate_batch, model_batches
 from spanloom.operators.sequences import length_grouped_batches, pack_sequences
 from spanloom.operators.tokens import detokenize, tokenize
-from spanloom.plans import inference, sequences
+from spanloom.plans import inference, sequences, steps, streams
 from spanloom.plans.evaluation import evaluate_model
 from spanloom.plans.prompts import training_chats
 from tests.brute_force import cut, longest_pieces
@@ -149,6 +150,52 @@ def test_a_worker_loads_the_model_once_and_gets_bounded_batches(spark):
     assert set(sizes) == {"4", "2"}
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(0, 90)), st.integers(1, 8), st.integers(1, 120))
+def test_model_batches_hold_every_prompt_once_within_the_budget(lengths, batch_size, batch_tokens):
+    lengths = np.array(lengths, int)
+    batches = list(model_batches(lengths, batch_size, batch_tokens))
+    assert sorted(place for batch in batches for place in batch) == list(range(len(lengths)))
+    for own in (lengths[batch] for batch in batches):
+        assert len(own) <= batch_size and own.max() <= 2 * own.min()
+        assert len(own) == 1 or len(own) * own.max() <= batch_tokens
+
+
+@pytest.mark.parametrize("cores_per_model", [None, 2])
+def test_a_long_prompt_pads_no_short_ones_and_replies_keep_their_rows(spark, cores_per_model):
+    def make_predictor():
+        return lambda prompts, _: [f"|{prompt[:3]}|{len(prompts)}|{max(map(len, prompts))}" for prompt in prompts]
+
+    prompts = [f"{n:03d}" + "x" * 5000 * (n == 20) for n in range(64)]
+    rows = spark.createDataFrame(enumerate(prompts), "id long, prompt string").repartition(1)
+    generated = generate_batch(rows, "prompt", make_predictor, code_point_tokenizer(), cores_per_model=cores_per_model)
+    assert as_tuples(generated.select("id", "response")) == [
+        (n, f"{prompt}|{n:03d}|{'1|5003' if n == 20 else '63|3'}") for n, prompt in enumerate(prompts)
+    ]
+
+
+def test_the_caller_bounds_the_copies_of_the_model(spark):
+    def make_predictor():
+        instance = os.urandom(8).hex()
+        return lambda prompts, max_new_tokens: [instance] * len(prompts)
+
+    prompts, cores = spark.range(0, 200, 1, 20).select(F.lit("").alias("prompt")), spark.sparkContext.defaultParallelism
+    generated = generate_batch(prompts, "prompt", make_predictor, code_point_tokenizer(), cores_per_model=cores)
+    assert [n_replies for _, n_replies in generated.groupBy("response").count().collect()] == [200]
+
+
+@pytest.mark.parametrize("job", [inference.batch_inference, streams.stream_inference, steps.generate_batch, evaluate_model])
+def test_every_inference_job_serves_its_model_as_told(spark, tmp_path, job):
+    def make_predictor():
+        (tmp_path / f"copy-{os.urandom(8).hex()}").touch()
+        return lambda prompts, max_new_tokens: ["at most two"] * min(len(prompts), 2)
+
+    data = write_tables(tmp_path / "data", {"eval_samples": [{"sample_id": n} for n in range(40)]})
+    serving = Serving(batch_size=2, cores_per_model=spark.sparkContext.defaultParallelism)
+    job(spark, data, make_predictor=make_predictor, tokenizer=code_point_tokenizer(), serving=serving).collect()
+    assert len(list(tmp_path.glob("copy-*"))) == 1
+
+
 @pytest.mark.parametrize("replies", [[], ["a", "b"], [None]])
 def test_a_model_that_loses_or_adds_replies_fails_the_job(spark, replies):
     prompts = spark.range(0, 1, 1, 1).select(F.lit("p").alias("prompt"))
