@@ -72,8 +72,15 @@ def shard_inventory(rows: DataFrame, listing: DataFrame, task: str = ENTITY_TASK
     """Size, rows and task rows of each ``shard_file``, including listed files without rows and unlisted ones."""
     task_rows = F.count_if(is_task(task))
     counts = rows.groupBy("shard_file").agg(F.count("*").alias("n_rows"), task_rows.alias("n_task_rows"))
+    return beside_listing(counts, listing)
+
+
+def beside_listing(counts: DataFrame, listing: DataFrame) -> DataFrame:
+    """``shard_inventory`` from each file's ``n_rows`` and ``n_task_rows``. Those that are null stay so."""
     listed = listing.select("shard_file", F.lit(True).alias("listed"), "size_bytes")
-    return listed.join(counts, "shard_file", "full").fillna({"listed": False, "n_rows": 0, "n_task_rows": 0})
+    files = listed.join(counts.withColumn("counted", F.lit(True)), "shard_file", "full").fillna({"listed": False})
+    figures = (F.when(F.col("counted"), F.col(name)).otherwise(0).alias(name) for name in ("n_rows", "n_task_rows"))
+    return files.select(*listed.columns, *figures)
 
 
 def length_percentiles(df: DataFrame, col: str, by: Sequence[str], limits: Sequence[int] = ()) -> DataFrame:

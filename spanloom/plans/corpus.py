@@ -16,10 +16,19 @@ from spanloom.operators.distribution import join_large
 from spanloom.operators.profiles import value_distribution
 from spanloom.operators.records import RAW_FIELDS
 from spanloom.plans import inputs
-from spanloom.schemas import TABLES, MissingColumnsError
+from spanloom.schemas import TABLES, MissingColumnsError, required_columns
 from spanloom.sources import delivery, storage
 from spanloom.sources.corpus import empty_table, load, source_path, training_rows
-from spanloom.sources.files import export_csv, export_jsonl, read_csv, read_jsonl, save_table, write_lines
+from spanloom.sources.files import (
+    export_csv,
+    export_jsonl,
+    read_csv,
+    read_csv_by_header,
+    read_jsonl,
+    save_table,
+    write_lines,
+)
+from spanloom.sources.staging import replacing
 from spanloom.sources.versioned import VersionedTable
 from spanloom.sources.workspace import new_data_folder, output_folder
 
@@ -71,22 +80,36 @@ def merge_mixed_type_shards(
 ) -> DataFrame:
     """Merge shards whose column types differ into ``merged``, and ``report`` those that are damaged or don't fit.
 
-    The shards are the data folder's, or those in ``inbox``, taken in the order of their names. Numbers widen and
-    untyped nulls fit any type. A shard with any other difference from the accepted ones is ``incompatible``, and one
-    that doesn't decode is ``unreadable``; both are refused whole. Of the others, the entity-recognition rows are
-    saved with all their columns, unless they belong to a split other than training.
+    The shards are all those in ``inbox``, or else the data folder's training split, in the order of their names. Numbers
+    widen and untyped nulls fit any type. A shard with any other difference from the accepted ones is ``incompatible``,
+    and one that doesn't decode is ``unreadable``; both are refused whole. Of the others, the entity-recognition rows
+    are saved with all their columns. A rerun replaces the table and the report only once both are written.
 
     Returns the saved rows with the ``status`` "merged" and the file that each was ``delivered_in``, and for each
     refused shard a row with just these two.
     """
     shards = delivery.Delivery(spark, str(inbox or source_path(spark, data_dir, "corpus_rows")))
     out_dir, refusals = output_folder(spark, out_dir, "merge_mixed_type_shards"), shards.refusals()
-    merged = save_table(training_rows(merge.filter_task(shards.accepted_rows()), "delivered_in"), out_dir, "merged")
-    write_lines(refusals.orderBy("shard_file").select(delivery.refusal_line()), storage.join(out_dir, "report"))
+    rows = merge.filter_task(shards.accepted_rows())
+    with replacing(spark, storage.join(out_dir, "report")) as report:
+        write_lines(refusals.orderBy("shard_file").select(delivery.refusal_line()), report)
+        merged = save_table(rows if inbox else training_rows(rows, "delivered_in"), out_dir, "merged")
     refused = refusals.select(F.col("shard_file").alias("delivered_in"), "status")
     return merged.withColumn("status", F.lit("merged")).unionByName(refused, allowMissingColumns=True)
 
 
+def import_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "corpus_rows") -> DataFrame:
+    """Convert a table that came as CSV to the Parquet that the other jobs read, sharing even one file among all tasks.
+
+    ``<table>.csv`` in the data folder is a file or a folder of files, as a spreadsheet or a labelling tool exports
+    them, with line breaks in their texts. Columns go by each file's header, and undeclared ones are kept as text.
+
+    Returns the rows of ``<table>.parquet`` as they were saved.
+    """
+    rows = read_csv_by_header(spark, storage.join(data_dir, f"{table}.csv"), TABLES[table], required_columns(table))
+    return save_table(rows, output_folder(spark, out_dir, "import_csv"), f"{table}.parquet")
+
+
 def extract_validation_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliver the validation rows as ``parquet``, ``jsonl`` and a four-column ``csv``, and read all three back.
 

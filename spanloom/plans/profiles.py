@@ -10,7 +10,8 @@ from spanloom.operators.records import RAW_FIELDS
 from spanloom.operators.reports import report_lines, split_figures
 from spanloom.plans import inputs
 from spanloom.sources import storage
-from spanloom.sources.corpus import load
+from spanloom.sources.corpus import load, source_path, table_path
+from spanloom.sources.delivery import Delivery
 from spanloom.sources.files import save_table, write_lines
 from spanloom.sources.workspace import output_folder
 
@@ -34,9 +35,13 @@ def shard_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every shard file with its size, rows and entity-recognition rows, empty and unlisted files included.
 
     A file that is ``listed`` but has no rows may have failed to load, and one with rows that isn't listed has no known
-    size.
+    size. In a publisher's folder of shards each file is counted by itself: both counts are null for a damaged one, and
+    ``n_task_rows`` is for one without the task column.
     """
-    return profiles.shard_inventory(inputs.corpus(spark, data_dir), load(spark, data_dir, "shard_files"))
+    path, listing = source_path(spark, data_dir, "corpus_rows"), load(spark, data_dir, "shard_files")
+    if path == table_path(data_dir, "corpus_rows"):
+        return profiles.shard_inventory(inputs.corpus(spark, data_dir), listing)
+    return profiles.beside_listing(Delivery(spark, path, thorough=False).verdicts(), listing)
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,11 +119,16 @@ def _scan(spark: SparkSession, paths: list[str]) -> DataFrame | None:
         raise
 
 
+def own_file_name() -> Column:
+    """The name of each row's file. Spark gives it percent-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def list_shards(spark: SparkSession, paths: Paths) -> DataFrame:
     """``shard_file``, ``size_bytes`` and ``arrived_at`` of every data file under the paths. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_as_list(paths))
     return files.select(
-        F.col("_metadata.file_name").alias("shard_file"),
+        own_file_name().alias("shard_file"),
         F.col("length").alias("size_bytes"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("arrived_at"),
     )
@@ -148,8 +153,8 @@ def placed_by_file(scan: DataFrame) -> DataFrame:
 
     Ids follow the shard numbers and then the rows, and stay the same when more shards arrive.
     """
-    places = {"shard_file": F.col("_metadata.file_name"), "row_id": F.col("_metadata.row_index")}
-    placed = scan.withColumns(places).withColumns(from_file_name())
+    places = {"shard_file": own_file_name(), "row_id": F.col("_metadata.row_index")}
+    placed = scan.withColumns(places | from_file_name("_metadata.file_name"))
     numbered = placed.withColumn("row_id", F.col("first_row_id") + F.col("row_id")).drop("first_row_id")
     return _in_order(numbered, TABLES["corpus_rows"].names)
 

@@ -2,47 +2,107 @@
 
 Spark reads such a file in one task, since a task that starts in the middle can't know whether it is inside a value.
 Under RFC 4180 it is exactly if an odd number of quotes came before. So a first pass counts the quotes of each block,
-and in a second each block joins its lines into records. Only those that cross an edge need their neighbours' parts.
+and in a second each block joins its lines into records where they lie. Only those that cross an edge are shuffled.
+Spark's driver holds one entry per block, as it does for any scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.operators.distribution import join_large
+from spanloom.schemas import SchemaError
 from spanloom.sources.workspace import materialize
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FLAGS = ("_header", "_begins", "_ends")
+
+# A file's number and the byte at which the block starts.
+Block = tuple[int, int]
+
 
 def csv_records(scan: DataFrame) -> DataFrame:
-    """From a text scan of CSV files, a row per record but the headers: its ``value`` and the partition columns."""
-    partitions = scan.columns[1:]
-    block = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = scan.withColumns({"_block": block, "_quotes": n_quotes})
-
-    earlier = Window.partitionBy("_block.file").orderBy("_block.start").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("_block").agg(F.sum("_quotes").alias("_quotes"))
-    blocks = blocks.select("_block", F.zeroifnull(F.sum("_quotes").over(earlier)).alias("_before"))
-
-    so_far = Window.partitionBy("_block").orderBy("_line")
-    placed = join_large(lines.withColumn("_line", F.monotonically_increasing_id()), blocks, "_block")
-    placed = placed.withColumn("_after", F.col("_before") + F.sum("_quotes").over(so_far))
-    # Record 0 of a block is the rest of one that began in an earlier block.
-    numbered = placed.withColumn("_record", F.count_if((F.col("_after") - F.col("_quotes")) % 2 == 0).over(so_far))
-    is_whole = (F.col("_record") > 0) & (F.max("_after") % 2 == 0)
-    by_record = numbered.groupBy("_block", "_record", *partitions)
-    parts = materialize(by_record.agg(_joined("_line"), is_whole.alias("_whole")))
-
-    in_file = Window.partitionBy("_block.file").orderBy("_block.start", "_record")
-    cut = parts.where("NOT _whole").withColumn("_seam", F.count_if(F.col("_record") > 0).over(in_file))
-    is_header = (F.col("_block.start") == 0) & (F.col("_record") == 1)
-    mended = cut.groupBy("_block.file", "_seam", *partitions).agg(
-        _joined("_block.start", "_record"), F.bool_or(is_header).alias("_header")
+    """From a text scan of CSV files, a row per record: its ``value`` and the partition columns.
+
+    ``_file`` is a number for its file, and ``_header`` flags each file's first record. Records end in LF or CRLF, and
+    blank ones are left out. A file that ends inside a value is named in a ``SchemaError``, and a quote that neither
+    opens nor closes a field fails the query, since either would join records that don't belong together.
+    """
+    place = {"_file": F.xxhash64("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    inside = scan.sparkSession.sparkContext.broadcast(_starts_inside(scan.withColumns(place)))
+    lines = scan.withColumns(place | dict.fromkeys(_FLAGS, F.lit(False)))
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, own in groupby(_cut_at_blocks(batches), _block_of):
+            yield from _parts(own, inside.value[block])
+
+    parts = materialize(lines.mapInArrow(assemble, lines.schema))
+    in_file = Window.partitionBy("_file").orderBy("_start", "_begins")
+    cut = parts.where("NOT (_begins AND _ends)").withColumn("_seam", F.count_if("_begins").over(in_file))
+    mended = cut.groupBy("_file", "_seam", *scan.columns[1:]).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("_start", "value")))["value"], "\n").alias("value"),
+        F.bool_or("_header").alias("_header"),
     )
-    whole = parts.where(F.col("_whole") & ~is_header).select(scan.columns)
-    return whole.union(mended.where("NOT _header").select(scan.columns)).where("value <> ''")
+    columns = [*scan.columns, "_file", "_header"]
+    records = parts.where("_begins AND _ends").select(columns).union(mended.select(columns))
+
+    value = F.rtrim("value", F.lit("\r"))
+    stray_quote = F.raise_error(F.concat(F.lit("a CSV record has a stray quote: "), F.left("value", F.lit(200))))
+    return records.where(value != "").withColumn("value", F.when(value.rlike(_RECORD), value).otherwise(stray_quote))
+
+
+def _starts_inside(lines: DataFrame) -> dict[Block, bool]:
+    """For every block in which a line begins, whether that line goes on with a quoted value."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    counts = sorted(lines.groupBy("_metadata.file_path", "_file", "_start").agg(F.sum(n_quotes)).collect())
+    inside = {}
+    for path, blocks in groupby(counts, lambda row: row.file_path):
+        before = 0
+        for _, file, start, own in blocks:
+            inside[file, start], before = before % 2 == 1, before + own
+        if before % 2:
+            raise SchemaError(f"{path} ends inside a quoted value; it is cut short or has a stray quote")
+    return inside
+
+
+def _block_of(lines: pa.RecordBatch) -> Block:
+    return lines["_file"][0].as_py(), lines["_start"][0].as_py()
+
+
+def _cut_at_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        changes = np.flatnonzero(np.diff(batch["_file"]) | np.diff(batch["_start"])) + 1
+        yield from (batch.slice(start, end - start) for start, end in pairwise([0, *changes, len(batch)]))
+
+
+def _parts(batches: Iterable[pa.RecordBatch], starts_inside: bool) -> Iterator[pa.RecordBatch]:
+    """A block's lines as records, of which the first may have begun in an earlier block and the last may not end."""
+    held, is_first, is_inside = [], True, starts_inside
 
+    def joined(lines: list[pa.RecordBatch], ends: np.ndarray, do_end: bool) -> pa.RecordBatch:
+        rows, bounds = pa.concat_batches(lines), np.append(0, ends)
+        leading, line_break = (bounds[:-1] == 0) & is_first, pa.scalar("\n", rows["value"].type)
+        columns = dict(zip(rows.schema.names, rows.take(bounds[:-1]).columns)) | {
+            "value": pc.binary_join(pa.LargeListArray.from_arrays(bounds, rows["value"]), line_break),
+            "_header": leading & (_block_of(rows)[1] == 0),
+            "_begins": ~(leading & starts_inside),
+            "_ends": np.full(len(ends), do_end),
+        }
+        return pa.record_batch(columns, schema=rows.schema)
 
-def _joined(*order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "value")))["value"], "\n").alias("value")
+    for batch in batches:
+        is_open = (np.cumsum(pc.count_substring(batch["value"], '"'), dtype=np.int64) + is_inside) % 2 == 1
+        ends, is_inside = np.flatnonzero(~is_open) + 1, is_open[-1]
+        if len(ends):
+            yield joined([*held, batch.slice(0, ends[-1])], ends + sum(map(len, held)), True)
+            held, is_first, batch = [], False, batch.slice(ends[-1])
+        held.append(batch)
+    if is_inside:
+        yield joined(held, np.array([sum(map(len, held))]), False)

@@ -15,35 +15,31 @@ from spanloom.formats import TASK_COLUMN
 from spanloom.functions.records import is_task
 from spanloom.schemas import TABLES
 from spanloom.sources import storage
-from spanloom.sources.corpus import from_file_name, list_shards
+from spanloom.sources.corpus import from_file_name, list_shards, own_file_name
 from spanloom.sources.shards import UNREADABLE, Layout, ShardSet, file_name
 
 REQUIRED = ("instruction", "input", "output", TASK_COLUMN)
 
 
-def _decoded(name: str) -> Column:
-    """Spark gives file names percent-encoded."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-
 class Delivery:
     """A folder of shards, of which those are accepted that decode, have the ``required`` columns and agree in type.
 
-    Shards are judged in the order of their names, so of two that disagree, the later one is refused.
+    Shards are judged in the order of their names, so of two that disagree, the later one is refused. A check that isn't
+    ``thorough`` decodes only the columns that ``verdicts`` counts by, and so misses damage within the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, required: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, required: Sequence[str] = (), thorough: bool = True):
         if not storage.exists(spark, path):
             raise FileNotFoundError(f"no such input: {path}")
         self._spark, self._path, self._required = spark, path, required
-        self._readable = ShardSet.under(spark, [path]).verified()
+        self._readable = ShardSet.under(spark, [path]).verified(None if thorough else [TASK_COLUMN, "split"])
         complete = self._readable.where(lambda layout: not layout.lacks(required))
         self._accepted, self._schema = complete.reconciled(StructType([TABLES["corpus_rows"][TASK_COLUMN]]))
 
     def accepted_rows(self) -> DataFrame:
         """The accepted shards with all their columns, one type each, and each row's file as ``delivered_in``."""
         rows = self._accepted.read(self._schema)
-        return rows.withColumn("delivered_in", _decoded("_metadata.file_name")).drop("_metadata")
+        return rows.withColumn("delivered_in", own_file_name()).drop("_metadata")
 
     def refusals(self) -> DataFrame:
         """The ``shard_file``, ``status`` and ``reason`` of each shard that is unreadable or incompatible."""
@@ -57,7 +53,7 @@ class Delivery:
         lists the splits of those rows, from their own column or else from the file's name. ``status`` and ``reason``
         are those of ``refusals``. A file without rows has nothing to lose, and is accepted.
         """
-        listed = list_shards(self._spark, self._path).select(_decoded("shard_file").alias("shard_file"))
+        listed = list_shards(self._spark, self._path).select("shard_file")
         no_counts = self._table([], "missing string, split string, n_rows long, n_task_rows long")
         facts = [listed, no_counts, self.refusals(), *map(self._counts, self._readable.layouts)]
         missing, status = F.coalesce(F.max("missing"), F.lit("")), F.max("status")
@@ -79,7 +75,7 @@ class Delivery:
         def as_text(name: str) -> Column:
             return (F.lit(None) if layout.lacks([name]) else F.col(name)).cast("string").alias(name)
 
-        shard_file = _decoded("_metadata.file_name").alias("shard_file")
+        shard_file = own_file_name().alias("shard_file")
         rows = self._readable.scan(layout).select(shard_file, as_text("split"), as_text(TASK_COLUMN))
         counts = rows.groupBy("shard_file", "split").agg(
             F.count("*").alias("n_rows"),

@@ -5,6 +5,7 @@ Every sink takes the place of its earlier output only once it has succeeded.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -14,11 +15,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from spanloom.formats import SPLITS
 from spanloom.functions.basics import named
+from spanloom.functions.widening import union_widened
+from spanloom.operators.distribution import join_lookup
 from spanloom.operators.ordering import head_rows
+from spanloom.schemas import SchemaError, require_columns
 from spanloom.sources import storage
-from spanloom.sources.corpus import list_shards
+from spanloom.sources.corpus import empty_table, list_shards
 from spanloom.sources.csv_records import csv_records
 from spanloom.sources.staging import replacing
+from spanloom.sources.workspace import materialize
 
 # By default Spark trims values, reads backslash and NUL as escapes and guesses the line ending; all that alters text.
 _CSV_OPTIONS = {
@@ -29,7 +34,9 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Sharing a file among tasks costs a second pass and a shuffle, which pays off from about so many partitions.
+# Where null has a text that no value has, the parser tells an empty field from one of two quotes.
+_NO_TEXT = "\U0010ffff\U0010ffff"
+# Sharing a file among tasks costs a second pass and a scratch table, which pays off from about so many partitions.
 _WHOLE_CSV_PARTITIONS = 4
 
 
@@ -124,10 +131,45 @@ def read_csv(
         return reader.csv(str(path), mode="FAILFAST").fillna("")
     lines = StructType([StructField("value", StringType()), *(schema[name] for name in partition_by)])
     stored = StructType([field for field in schema if field.name not in partition_by])
-    options = {name: value for name, value in _CSV_OPTIONS.items() if name not in ("header", "lineSep")}
-    fields = F.from_csv("value", stored.toDDL(), {**options, "mode": "FAILFAST"})
     records = csv_records(spark.read.schema(lines).text(str(path), lineSep="\n"))
-    return records.select(F.inline(F.array(fields)), *partition_by).fillna("")
+    return _parsed(records.where("NOT _header"), stored, partition_by).fillna("")
+
+
+def read_csv_by_header(spark: SparkSession, path: str, expected: StructType, required: Sequence[str] = ()) -> DataFrame:
+    """Read UTF-8 CSV with RFC 4180 quoting from any tool. Every file is shared among tasks, whatever its values hold.
+
+    Each file's header names its columns, in any order. The ``expected`` ones come first, with their types, and are
+    null where a file lacks them; a file that lacks a ``required`` one is refused. Other columns follow as text. An
+    empty field is null, and two quotes are an empty text. A record with too few or too many fields fails the query.
+    """
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"no such input: {path}")
+    records = csv_records(spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True))
+    headers = materialize(records.where("_header").select("_file", F.col("value").alias("header")))
+    rows, tables = join_lookup(records.where("NOT _header"), headers, "_file", "value", "left"), []
+    known = {field.name.lower(): field for field in expected}
+    for (header,) in sorted(rows.select(F.coalesce("header", F.lit(""))).distinct().collect()):
+        names = [name or f"_c{place}" for place, name in enumerate(next(csv.reader([header])))]
+        if not names or len(set(map(str.lower, names))) < len(names):
+            raise SchemaError(f"a file in {path} needs a first line that names each column once, not {header!r}")
+        stored = StructType([known.get(name.lower(), StructField(name, StringType())) for name in names])
+        require_columns(stored.names, required, f"a file in {path}")
+        tables.append(_parsed(rows.where(F.col("header") == header), stored))
+    return reduce(union_widened, tables, empty_table(spark, expected))
+
+
+def _parsed(records: DataFrame, stored: StructType, beside: Sequence[str] = ()) -> DataFrame:
+    """The fields of each record's ``value``, and the columns ``beside`` it."""
+    options = {name: value for name, value in _CSV_OPTIONS.items() if name not in ("header", "lineSep")}
+    places = [f"_{place}" for place in range(len(stored))]
+    as_text = ", ".join(f"{place} string" for place in places)
+    texts = F.from_csv("value", as_text, options | {"mode": "FAILFAST", "nullValue": _NO_TEXT})
+
+    def typed(text: Column, field: StructField) -> Column:
+        is_text = isinstance(field.dataType, StringType)
+        return (text if is_text else F.nullif(text, F.lit("")).cast(field.dataType)).alias(field.name)
+
+    return records.select(F.inline(F.array(texts)), *beside).select(*map(typed, map(F.col, places), stored), *beside)
 
 
 def _has_text(schema: StructType, partition_by: Sequence[str]) -> bool:

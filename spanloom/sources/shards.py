@@ -103,12 +103,13 @@ class ShardSet:
                 refused += [Refusal(one.file, UNREADABLE, str(error).splitlines()[0]) for one in footers]
         return shards._with(layouts, refused)
 
-    def verified(self) -> ShardSet:
-        """Also refuse the files that are damaged before their footer. This decodes every value once."""
+    def verified(self, columns: Sequence[str] | None = None) -> ShardSet:
+        """Also refuse the files that are damaged before their footer. This decodes all, or these, ``columns`` once."""
 
         def decoded_rows(layout: Layout) -> DataFrame:
             scan = self.scan(layout, ignoreCorruptFiles="true", **{"parquet.page.verify-checksum.enabled": "true"})
-            n_values = F.array_max(F.array(*(F.count(named(name)) for name in scan.columns)))
+            wanted = scan.columns if columns is None else [name for name in columns if not layout.lacks([name])]
+            n_values = F.array_max(F.array(F.count("*"), *(F.count(named(name)) for name in wanted)))
             return scan.groupBy("_metadata.file_path").agg(F.count("*"), n_values)
 
         counts = reduce(DataFrame.union, map(decoded_rows, self.layouts)).collect() if self.layouts else []

@@ -2,13 +2,14 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.csv
 import pytest
 
 from spanloom.plans.catalog import jobs
 from spanloom.schemas import TABLES
 from spanloom.session import build_session
 from tests import awkward
-from tests.helpers import write_tables
+from tests.helpers import arrow_table, write_tables
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -57,8 +58,11 @@ def sample_tables():
 
 @pytest.fixture(scope="session")
 def folders(sample_tables, tmp_path_factory):
-    """The data folders by name: two sizes of the sample tables, tables of odd rows, and tables without rows."""
+    """The data folders by name: two sizes of the sample tables, odd rows as tables and as CSV, and no rows at all."""
+    as_csv = tmp_path_factory.mktemp("csv")
+    pyarrow.csv.write_csv(arrow_table("corpus_rows", awkward.tables()["corpus_rows"]), as_csv / "corpus_rows.csv")
     return {
+        "csv": str(as_csv),
         "small": str(sample_tables / "sf0.001"),
         "sample": str(sample_tables / "sf0.01"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spanloom.operators.scoring import SCORE_COLUMNS
-from spanloom.plans import corpus, dataset, evaluation, inference, profiles, refresh, sequences
+from spanloom.plans import corpus, dataset, evaluation, inference, profiles, refresh, sequences, steps
 from spanloom.schemas import MissingColumnsError
 from spanloom.sources import files, storage
 from spanloom.sources.corpus import load
@@ -128,6 +128,7 @@ def test_a_merge_treats_a_missing_base_as_empty_and_does_not_accumulate(spark, t
     data = write_tables(tmp_path / "data", {"corpus_rows": rows})
     for _ in range(2):
         assert as_tuples(corpus.incremental_merge(spark, data, tmp_path).select("origin", "row_id")) == [("shard", 1)]
+    assert as_tuples(steps.merge_shards(spark, data)) == [("shard", "s", 1)]
     assert as_tuples(pq.read_table(tmp_path / "counts")) == [(0, 2, 1, 1)]
     assert as_tuples(pq.read_table(tmp_path / "sources", columns=["source", "n"])) == [("feed", 1)]
 

@@ -138,6 +138,11 @@ def test_a_sound_file_is_taken_in_whole(result, folders, job, data):
     assert as_tuples(result) == [("corpus_rows.parquet", "", True, n_rows, n_task_rows, n_task_rows)]
 
 
+@runs("import_csv", data=["csv"])
+def test_the_csv_of_another_tool_gives_the_rows_that_it_was_made_of(result, folders, job, data):
+    assert_same_rows(result, read_rows(folders["awkward"], "corpus_rows"))
+
+
 @runs("compare_with_baselines")
 def test_baselines_are_scored_on_the_same_terms_as_the_models(result, folders, job, data):
     rows = result.to_pylist()

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from spanloom.functions.widening import union_widened, wider_type
-from spanloom.plans import corpus
+from spanloom.plans import corpus, profiles
 from spanloom.schemas import SchemaError
 from spanloom.sources import delivery, footers, storage
 from spanloom.sources.corpus import read_corpus
 from spanloom.sources.shards import RefusedShardsError
-from tests.helpers import TASK, arrow_table, as_tuples, corpus_row, plan_of, store, truncate, write_tables
+from tests.helpers import TASK, arrow_table, as_tuples, corpus_row, plan_of, store, truncate
 
 
 def garble_footer(path):
@@ -140,6 +140,21 @@ def test_screening_names_a_damaged_shard_and_takes_the_rest(spark, tmp_path, dam
     assert read_corpus(spark, tmp_path / "shards", skip_damaged=True).count() == 4
 
 
+def test_the_inventory_tells_a_damaged_shard_from_an_empty_one_and_counts_the_rest(spark, tmp_path):
+    store(tmp_path / "shards/a +.parquet", 1, 2, task_name_in_eng=pa.array([TASK, None]), weight=pa.array([1, 2]))
+    store(tmp_path / "shards/b.parquet", 3, weight=pa.array(["clashes"]))
+    truncate(store(tmp_path / "shards/c.parquet", 4))
+    store(tmp_path / "shards/d.parquet")
+    pq.write_table(pa.table({"input": ["a"]}), tmp_path / "shards/e.parquet")
+    assert as_tuples(profiles.shard_inventory(spark, tmp_path).drop("size_bytes")) == [
+        ("a +.parquet", True, 2, 1),
+        ("b.parquet", True, 1, 1),
+        ("c.parquet", True, None, None),
+        ("d.parquet", True, 0, 0),
+        ("e.parquet", True, 1, None),
+    ]
+
+
 def test_a_shard_that_breaks_off_after_sound_rows_is_refused_whole(spark, tmp_path):
     store(tmp_path / "sound.parquet", 1)
     rows, path = arrow_table("corpus_rows", list(map(corpus_row, range(10, 20_010)))), tmp_path / "broken.parquet"
@@ -183,15 +198,21 @@ def test_a_merge_judges_shards_in_order_and_reports_each_refusal(spark, tmp_path
     ]
 
 
-def test_a_merge_that_fails_on_a_rerun_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
-    data = write_tables(tmp_path, {"corpus_rows": [corpus_row(1)]})
-    corpus.merge_mixed_type_shards(spark, data, tmp_path / "out")
-    write_tables(tmp_path, {"corpus_rows": [corpus_row(2)]})
-    accepted_rows, failing = delivery.Delivery.accepted_rows, F.raise_error("on purpose").cast("string")
-    monkeypatch.setattr(delivery.Delivery, "accepted_rows", lambda own: accepted_rows(own).withColumn("input", failing))
+@pytest.mark.parametrize("failing_in", ["table", "report"])
+def test_a_merge_that_fails_on_a_rerun_leaves_the_earlier_table_and_report(spark, tmp_path, monkeypatch, failing_in):
+    store(tmp_path / "inbox/a.parquet", 1)
+    corpus.merge_mixed_type_shards(spark, tmp_path, tmp_path / "out", tmp_path / "inbox")
+    store(tmp_path / "inbox/b.parquet", 2)
+    truncate(store(tmp_path / "inbox/c.parquet", 3))
+    rows_of, failing = delivery.Delivery.accepted_rows, F.raise_error("on purpose").cast("string")
+    if failing_in == "table":
+        monkeypatch.setattr(delivery.Delivery, "accepted_rows", lambda own: rows_of(own).withColumn("input", failing))
+    else:
+        monkeypatch.setattr(delivery, "refusal_line", lambda: failing)
     with pytest.raises(Exception, match="on purpose"):
-        corpus.merge_mixed_type_shards(spark, data, tmp_path / "out")
+        corpus.merge_mixed_type_shards(spark, tmp_path, tmp_path / "out", tmp_path / "inbox")
     assert as_tuples(spark.read.parquet(str(tmp_path / "out/merged")).select("row_id")) == [(1,)]
+    assert report_in(tmp_path / "out") == []
 
 
 def test_a_delivery_of_only_damaged_shards_merges_nothing(spark, tmp_path):
