@@ -56,7 +56,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, group_bytes: int
     group, dealt = F.xxhash64("prefix", lane).alias("group"), (F.col("lanes") > 1).alias("dealt")
     leaf = F.struct("offset", "bytes", "first", "lead", group, dealt)
     row = F.struct("doc_id", "variant").alias("row")
-    leaves = _cut_leaves(texts, settle(grouped.groupBy(row).agg(F.collect_set(leaf).alias("leaves"))))
+    wanted = settle(grouped.groupBy(row).agg(F.collect_set(leaf).alias("leaves"), F.count("*").alias("n_listed")))
+    leaves = _cut_leaves(texts, wanted)
     repeats = _merge_lanes(settle(_search_subtrees(leaves, window, group_bytes)))
 
     key, found = unused_name(docs, "row"), unused_name(docs, "found")
@@ -127,7 +128,7 @@ def _prefix_groups(suffixes: DataFrame, group_bytes: int) -> DataFrame:
 
 
 def _cut_leaves(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """A row per leaf with the text of its ``stretch``."""
+    """A row per leaf with the text of its ``stretch``. A repeated row has listed each leaf several times."""
 
     def cut(text: pa.Array, row: pa.Array, leaves: pa.Array) -> Sequence:
         bounds, data = unpack(text)
@@ -137,9 +138,12 @@ def _cut_leaves(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         stretches = [raw[start:end] for start, end in zip(begin.tolist(), (begin + size.to_numpy()).tolist())]
         return stretches, *row.take(owner).flatten(), *described
 
-    holders = join_narrow(texts, wanted, "row").dropDuplicates(["row"]).select("text", "row", "leaves")
+    is_repeated = F.col("n_listed") > F.size("leaves")
+    holders = join_narrow(texts, wanted.where(~is_repeated), "row")
+    if not wanted.where(is_repeated).isEmpty():
+        holders = holders.union(join_narrow(texts, wanted.where(is_repeated), "row").dropDuplicates(["row"]))
     schema = "stretch binary, doc_id long, variant int, first int, lead int, group long, dealt boolean"
-    return map_slices(holders, cut, schema)
+    return map_slices(holders.select("text", "row", "leaves"), cut, schema)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
