@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom.llm.batches import batch_maker, expand, map_slices, pack, unpack
+from spanloom.llm.piece_encoder import PieceEncoder
 from spanloom.llm.tables import settle, whole_text
-from spanloom.llm.transducer import Transducer
 from spanloom.llm.vocabulary import compiled
 
 SEQUENCE_TOKENS = 1024
@@ -52,10 +52,10 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     not its id is null or repeated, and a very long text just makes more pieces. An empty table gives no pieces. Other
     columns are ignored.
     """
-    machine = compiled(docs.sparkSession, tokenizer_file, Transducer)
+    encoder = compiled(docs.sparkSession, tokenizer_file, PieceEncoder)
 
     def cut(text: pa.Array, doc_id: pa.Array) -> Sequence:
-        bounds, ids = machine().encode(text)
+        bounds, ids = encoder().encode(text)
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         n_pieces = -(-np.diff(bounds) // max_tokens)
         owner, piece = expand(n_pieces)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.operators.distribution import fits_broadcast, join_large
@@ -12,6 +13,9 @@ from spanloom.session import session_setting
 from spanloom.sources.workspace import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Releasing broadcasts takes at most this share of a job's time.
+_CLEANING_SHARE = 0.02
+_next_cleaning = 0.0
 
 ROW_KEY = "struct<doc_id: long, variant: int>"
 
@@ -40,13 +44,23 @@ def row_key() -> Column:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder, read it from there, and have Spark release the shuffles that led to it.
+    """Write ``df`` to the shared folder, read it from there, and release the shuffles and broadcasts that led to it.
 
     A job's disk use is then that of its largest step, not the sum of all, and a lost executor costs one step at most.
     Queries that other threads start on the session meanwhile release their shuffles too, once they have ended.
     """
     with session_setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
-        return materialize(df)
+        stored = materialize(df)
+    _release_broadcasts(df.sparkSession)
+    return stored
+
+
+def _release_broadcasts(spark: SparkSession) -> None:
+    """Executors keep a broadcast until Spark's driver has collected its garbage, which may take half an hour."""
+    global _next_cleaning
+    if (started := time.monotonic()) >= _next_cleaning:
+        spark._jvm.System.gc()
+        _next_cleaning = started + (time.monotonic() - started) / _CLEANING_SHARE
 
 
 def join_narrow(texts: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -> DataFrame:

@@ -4,16 +4,19 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spanloom.llm.inputs import BYTE_TOKENIZER
+from spanloom.llm.inputs import BYTE_TOKENIZER, WORD_TOKENIZER
 from spanloom.llm.packing import Capacity, best_fit, build_sequences, cut_documents, place_pieces
+from spanloom.llm.piece_encoder import PieceEncoder
 from spanloom.llm.vocabulary import tokenizer_path
 from tests.helpers import as_dicts, as_tuples
 from tests.llm import brute_force
-from tests.llm.helpers import documents, library_ids, prose
+from tests.llm.helpers import definition, documents, library_ids, prose
 
 lengths = st.lists(st.integers(1, 16), min_size=1, max_size=40).map(lambda some: np.array(sorted(some, reverse=True)))
 
@@ -80,3 +83,12 @@ def test_sequences_give_back_every_documents_ids(spark):
 def test_an_empty_table_gives_no_rows(spark):
     pieces = cut_documents(documents(spark, []), tokenizer_path(BYTE_TOKENIZER), end_id=2)
     assert as_tuples(place_pieces(pieces)) == as_tuples(build_sequences(pieces)) == []
+
+
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+@pytest.mark.parametrize("cache_bytes", [0, 1 << 20])
+def test_pieces_encode_as_the_library_encodes_whole_texts_whether_or_not_they_are_remembered(name, cache_bytes):
+    encoder = PieceEncoder(definition(name), cache_bytes)
+    for texts in ([""], ["It's 42  o'clock\n", ""], ["o'clock 字😀\0<|endoftext|> It's", "ab" * 5000]):
+        bounds, ids = encoder.encode(pa.array(texts))
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [library_ids(name, text) for text in texts]
