@@ -95,7 +95,7 @@ def _without_comments(blocks: list[Block]) -> list[Block]:
         heads_chapter = following and following.container is block.container and following.tag in ("p", "pre")
         heading = block if match and (any(match.groups()) or not heads_chapter) else None
         if not heading:
-            has_prose = has_prose or block.tag not in HEADINGS and (block.is_prose or block.text.endswith(_SENTENCE_ENDS))
+            has_prose |= block.tag not in HEADINGS and (block.is_prose or block.text.endswith(_SENTENCE_ENDS))
             kept.append(block)
     return kept
 
@@ -133,7 +133,8 @@ class _Evidence:
         there is enough of it to be a story.
         """
         prose = [block for block in self._blocks if block.is_prose]
-        stories = around(one for one, n in Counter(block.container for block in prose).items() if n >= _STORY_PARAGRAPHS)
+        n_paragraphs = Counter(block.container for block in prose)
+        stories = around(one for one, n in n_paragraphs.items() if n >= _STORY_PARAGRAPHS)
         articles = (one for one in self._headlined if one.kind == "article")
         wrappers = around([*articles, *(one for one in self._hints if one.kind == "main")])
         titled = self._headlined & around(block.holder for block in prose)

@@ -50,7 +50,8 @@ scores AS MATERIALIZED (
            list_dot_product(a.vector, r.vector)::BIGINT AS score
     FROM vectors a JOIN vectors r ON a.vec_id <> r.vec_id WHERE a.vec_id % 100 = 0),
 positives AS (
-    SELECT * FROM scores WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+    SELECT * FROM scores WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
 SELECT anchor_id, p.vec_id AS positive_id,
        (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
        n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score

@@ -56,7 +56,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, column:
     the text, so it has the greatest restriction, or 0 without any.
 
     A null text counts as empty, and a very long one is scanned whole. Rows are independent of each other, so repeated
-    ones stay and an empty table gives an empty result. Other columns pass through, unless they are named like a new one.
+    ones stay and an empty table gives an empty result. Other columns pass through, unless named like a new one.
     """
     terms = {phrase: Terms({label}, restriction_of(label)) for phrase, label in notices.items()}
 

@@ -23,7 +23,7 @@ from spanloom.llm.set_tiles import SETS_PER_CHUNK, Tiles, still_apart, texts_of
 from spanloom.llm.shingles import SHINGLE_WORDS, THRESHOLD, Similarity, set_digest, shared_counts
 from spanloom.llm.signatures import MISS_RATE, Banding
 from spanloom.llm.tables import ROW_KEY, join_narrow, row_key, settle, whole_text
-from spanloom.operators.distribution import join_large, salted_join
+from spanloom.operators.distribution import salted_join
 
 
 def minhash_groups(
@@ -78,7 +78,7 @@ def _sketch(texts: DataFrame, similarity: Similarity, banding: Banding) -> DataF
 
     def sketch(text: pa.Array, row: pa.Array) -> Sequence:
         sets, has_ids = list(similarity.sets(text)), row.field("doc_id").is_valid().to_pylist()
-        digests = [set_digest(shingles) if len(shingles) and has_id else None for shingles, has_id in zip(sets, has_ids)]
+        digests = [set_digest(own) if len(own) and has_id else None for own, has_id in zip(sets, has_ids)]
         buckets = pa.FixedSizeListArray.from_arrays(banding.buckets(sets).ravel(), banding.n_bands)
         return row, list(map(len, sets)), digests, buckets
 

@@ -128,7 +128,8 @@ def hard_negatives(anchors, rows, n_positives=5, n_negatives=10, percents=(30, 9
         scored = [(sum(x * y for x, y in zip(anchor, vector)), n, kind) for n, kind, vector in rows if n != anchor_id]
         scored.sort(key=lambda row: (-row[0], row[1]))
         for top, positive, _ in [row for row in scored if row[2] == label][:n_positives]:
-            inside = [row for row in scored if row[2] != label and percents[0] * top <= 100 * row[0] <= percents[1] * top]
+            low, high = percents[0] * top, percents[1] * top
+            inside = [row for row in scored if row[2] != label and low <= 100 * row[0] <= high]
             ranked = enumerate(inside[:n_negatives], 1)
             results += [(anchor_id, positive, rank, negative, top, score) for rank, (score, negative, _) in ranked]
     return results

@@ -91,7 +91,7 @@ PAGES = {
         f"<article><h1>Live</h1><article><p>{A}</p></article><article><p>{B}</p></article></article>",
         ["Live", A, B],
     ),
-    "no headline in a misnamed wrapper": (f"<form><div class=ad-wrapper><p>{A}<p>{B}</div></form><div>Hi</div>", [A, B]),
+    "no headline, misnamed wrapper": (f"<form><div class=ad-wrapper><p>{A}<p>{B}</div></form><div>Hi</div>", [A, B]),
     "no article": (f"<nav>{LINKS}</nav><div class='ad'>{NOISE}</div><article></article><footer>{NOISE}</footer>", []),
     "nothing but links": (f"<div>{LINKS}</div>", []),
     "no markup": (" just\ttext ", ["just text"]),
