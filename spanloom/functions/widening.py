@@ -52,7 +52,9 @@ def _wider_number(*kinds: NumericType) -> NumericType:
     if all(isinstance(kind, IntegralType) for kind in kinds):
         return max(kinds, key=lambda kind: _INTEGER_DIGITS[kind.simpleString()])
     if all(isinstance(kind, (IntegralType, DecimalType)) for kind in kinds):
-        exact = [one if isinstance(one, DecimalType) else DecimalType(_INTEGER_DIGITS[one.simpleString()]) for one in kinds]
+        exact = [
+            one if isinstance(one, DecimalType) else DecimalType(_INTEGER_DIGITS[one.simpleString()]) for one in kinds
+        ]
         whole, scale = max(one.precision - one.scale for one in exact), max(one.scale for one in exact)
         if whole + scale <= _MAX_DIGITS:
             return DecimalType(whole + scale, scale)

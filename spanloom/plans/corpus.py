@@ -80,10 +80,10 @@ def merge_mixed_type_shards(
 ) -> DataFrame:
     """Merge shards whose column types differ into ``merged``, and ``report`` those that are damaged or don't fit.
 
-    The shards are all those in ``inbox``, or else the data folder's training split, in the order of their names. Numbers
-    widen and untyped nulls fit any type. A shard with any other difference from the accepted ones is ``incompatible``,
-    and one that doesn't decode is ``unreadable``; both are refused whole. Of the others, the entity-recognition rows
-    are saved with all their columns. A rerun replaces the table and the report only once both are written.
+    The shards are all those in ``inbox``, or else the data folder's training split, in the order of their names.
+    Numbers widen and untyped nulls fit any type. A shard with any other difference from the accepted ones is
+    ``incompatible``, and one that doesn't decode is ``unreadable``; both are refused whole. Of the others, the
+    entity-recognition rows are saved with all their columns. A rerun replaces nothing until both outputs are written.
 
     Returns the saved rows with the ``status`` "merged" and the file that each was ``delivered_in``, and for each
     refused shard a row with just these two.

@@ -72,7 +72,8 @@ def read_corpus(
         is_uniform = False
     if not is_uniform or (skip_damaged and shards is not None):
         mixed = _undamaged(ShardSet.under(spark, found)) if skip_damaged else ShardSet.under(spark, found)
-        return derive(mixed.read_all(schema or StructType(), required, schema is None or extra_columns)).drop("_metadata")
+        rows = mixed.read_all(schema or StructType(), required, schema is None or extra_columns)
+        return derive(rows).drop("_metadata")
     if shards is None:
         if not missing_ok:
             raise FileNotFoundError(f"no Parquet files in {', '.join(wanted)}")
@@ -172,7 +173,9 @@ def read_published_shards(
 ) -> DataFrame:
     """Shards as a publisher ships them, as ``corpus_rows``. Nothing is copied."""
     check_shard_names(spark, folder)
-    return read_corpus(spark, folder, PUBLISHED_ROWS, False, PUBLISHED_REQUIRED, extra_columns, skip_damaged, placed_by_file)
+    return read_corpus(
+        spark, folder, PUBLISHED_ROWS, False, PUBLISHED_REQUIRED, extra_columns, skip_damaged, placed_by_file
+    )
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -66,4 +66,5 @@ class EvolvingTable:
         return storage.join(self.path, f"_batch={batch}")
 
     def _stored_schema(self, version: str) -> StructType:
-        return StructType.fromJson(json.loads(storage.read_text(self.spark, storage.join(self.path, "_schemas", version))))
+        noted = storage.read_text(self.spark, storage.join(self.path, "_schemas", version))
+        return StructType.fromJson(json.loads(noted))

@@ -82,7 +82,7 @@ def track_latest(
             state.update((_to_json([*after.values()]),))
             yield pd.DataFrame({"row": list(map(_to_json, report(before, after)))}, dtype=object)
 
-    packed = rows.select(F.to_json(F.array(*page)).alias("page"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    packed = rows.select(F.to_json(F.array(*page)), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     by_page = packed.toDF("page", "row").mapInArrow(gather, "page string, rows string").groupBy("page")
     changes = by_page.applyInPandasWithState(update, "row string", "rows string", "append", GroupStateTimeout.NoTimeout)
     return changes.select(F.inline(F.array(F.from_json("row", schema, {"mode": "FAILFAST"}))))

@@ -92,8 +92,9 @@ def _for_each_batch(
     rows: DataFrame, mode: str, publish: Callable[[DataFrame, int], None], out_dir: str, every: str | None
 ) -> StreamingQuery:
     """Start a stream whose ``publish`` may see a batch again after a failure, and so must be idempotent."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(publish)
     with state_on_disk(rows.sparkSession):
-        return start(rows.writeStream.outputMode(mode).foreachBatch(publish), storage.join(out_dir, "checkpoint"), every)
+        return start(writer, storage.join(out_dir, "checkpoint"), every)
 
 
 def _publish_each(rows: DataFrame, mode: str, key: Sequence[str], out_dir: str, every: str | None) -> StreamingQuery:
@@ -136,10 +137,10 @@ def _changed_runs(before: Page, after: Page) -> Iterator[dict]:
 
 def _whole_runs(stretches: DataFrame) -> DataFrame:
     """Each run's state from those of its stretches."""
-    evaluated = F.when(F.col("_n_evals") > 0, F.struct("best_eval_loss", "best_step", "evals_since_best"))
+    evaluated = F.when(F.col("n_evals") > 0, F.struct("best_eval_loss", "best_step", "evals_since_best"))
     last, best = F.max(F.struct("last_step", "last_train_loss")).alias("last"), F.min(evaluated).alias("best")
     beside = salted_join(stretches, stretches.groupBy("run_id").agg(last, best), "run_id", _STRETCH)
-    in_later = F.sum(F.when(F.col("best_step") > F.col("best.best_step"), F.col("_n_evals"))).alias("in_later")
+    in_later = F.sum(F.when(F.col("best_step") > F.col("best.best_step"), F.col("n_evals"))).alias("in_later")
     since_best = (F.zeroifnull("best.evals_since_best") + F.zeroifnull("in_later")).alias("evals_since_best")
     runs = beside.groupBy("run_id", "last", "best").agg(in_later)
     return runs.select("run_id", "last.*", "best.best_step", "best.best_eval_loss", since_best)
@@ -167,7 +168,7 @@ def monitor_losses(logs: DataFrame, out_dir: str, every: str | None = None) -> S
     page = [F.shiftright("run_id", _RUN_BITS), F.col(_STRETCH)]
     schema = f"run_id long, {_STRETCH} long, n_evals long, {_RUN_STATE}"
     states = track_latest(lines, page, ["run_id", "last_step"], ["logged_at"], _changed_runs, schema)
-    return _publish_each(states.withColumnRenamed("n_evals", "_n_evals"), "append", [_STRETCH, "run_id"], out_dir, every)
+    return _publish_each(states, "append", [_STRETCH, "run_id"], out_dir, every)
 
 
 def _changed_answers(before: Page, after: Page) -> Iterator[dict]:

@@ -59,7 +59,8 @@ def test_the_stream_keeps_the_columns_and_values_that_a_merge_saves(spark, tmp_p
     steps.ingest_shards(spark, tmp_path, tmp_path / "stream")
     store(tmp_path / folder / "train-00001-of-00002.parquet", 2, weight=pa.array([0.5]), **{"a.b": pa.array(["x"])})
     corpus.incremental_merge(spark, tmp_path, tmp_path / "batch")
-    assert_same_rows(steps.ingest_shards(spark, tmp_path, tmp_path / "stream"), pq.read_table(tmp_path / "batch/merged"))
+    streamed = steps.ingest_shards(spark, tmp_path, tmp_path / "stream")
+    assert_same_rows(streamed, pq.read_table(tmp_path / "batch/merged"))
 
 
 @pytest.mark.parametrize("marker", ["_schemas", "_commits"])
@@ -94,14 +95,15 @@ def test_a_shard_that_does_not_fit_stops_the_stream_until_it_is_mended_or_remove
 
 def test_a_running_stream_takes_a_new_column_without_a_restart(spark, tmp_path):
     store(tmp_path / "inbox/a.parquet", 1)
-    query = ingest_shards(spark, tmp_path / "inbox", tmp_path / "table", tmp_path / "checkpoint", every="100 milliseconds")
+    table = EvolvingTable(spark, tmp_path / "table")
+    query = ingest_shards(spark, tmp_path / "inbox", table.path, tmp_path / "checkpoint", every="100 milliseconds")
     try:
         query.processAllAvailable()
         store(tmp_path / "b.parquet", 2, note=pa.array(["new"])).rename(tmp_path / "inbox/b.parquet")
         query.processAllAvailable()
     finally:
         query.stop()
-    assert as_tuples(EvolvingTable(spark, tmp_path / "table").read().select("row_id", "note")) == [(1, None), (2, "new")]
+    assert as_tuples(table.read().select("row_id", "note")) == [(1, None), (2, "new")]
 
 
 def test_a_batch_that_clashes_leaves_the_table_as_it_was(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Shards that store a column with different types, or are damaged. All rows and all damage are made up for the tests."""
+"""Shards that store a column with different types, or are damaged. Rows and damage are made up for the tests."""
 
 from decimal import Decimal
 from itertools import product
@@ -72,7 +72,7 @@ def test_the_order_in_which_types_meet_does_not_matter(spark):
 
 def test_values_keep_their_places_inside_widened_lists_maps_and_structs(spark):
     first = spark.sql("SELECT array(named_struct('n', 1), null) AS spans, map(1, 2) AS counts, 7 AS price")
-    second = spark.sql("SELECT 0.25BD AS PRICE, map(3L, 0.5D) AS counts, array(named_struct('by', 'a', 'n', 1.5D)) AS spans")
+    second = spark.sql("SELECT 0.25BD PRICE, map(3L, 0.5D) counts, array(named_struct('by', 'a', 'n', 1.5D)) spans")
     assert [tuple(row) for row in union_widened(first, second).collect()] == [
         ([(1.0, None), None], {1: 2.0}, Decimal("7.00")),
         ([(1.5, "a")], {3: 0.5}, Decimal("0.25")),
@@ -165,7 +165,8 @@ def test_a_shard_that_breaks_off_after_sound_rows_is_refused_whole(spark, tmp_pa
 
 
 def test_the_executors_judge_many_footers_as_one_thread_does(spark, tmp_path, monkeypatch):
-    paths = [store(tmp_path / f"{n} +.parquet", *range(n), weight=pa.array([0.5 if n % 2 else 1] * n)) for n in range(6)]
+    weights = [pa.array([0.5 if n % 2 else 1] * n) for n in range(6)]
+    paths = [store(tmp_path / f"{n} +.parquet", *range(n), weight=own) for n, own in enumerate(weights)]
     truncate(paths[4])
     garble_footer(paths[5])
     files = [path.as_uri() for path in paths]

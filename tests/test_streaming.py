@@ -182,7 +182,8 @@ def test_a_step_logged_again_takes_back_a_best_loss_far_down_a_long_run(spark, i
         states = streams.stream_loss_monitor(spark, tmp_path, tmp_path / "out", inbox)
         return as_tuples(states.select("last_step", "best_step", "best_eval_loss", "evals_since_best"))
 
-    assert state_after(5, (10, 0.5), (9000, 0.2), (9001, 0.7), (50_000, 0.5), (10**12, None)) == [(10**12, 9000, 0.2, 2)]
+    lines = (10, 0.5), (9000, 0.2), (9001, 0.7), (50_000, 0.5), (10**12, None)
+    assert state_after(5, *lines) == [(10**12, 9000, 0.2, 2)]
     assert state_after(9, (9000, float("nan"))) == [(10**12, 10, 0.5, 2)]
     assert state_after(7, (9000, 0.1), (-1, 0.6)) == [(10**12, 10, 0.5, 2)]
 

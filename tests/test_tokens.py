@@ -184,7 +184,9 @@ def test_the_caller_bounds_the_copies_of_the_model(spark):
     assert [n_replies for _, n_replies in generated.groupBy("response").count().collect()] == [200]
 
 
-@pytest.mark.parametrize("job", [inference.batch_inference, streams.stream_inference, steps.generate_batch, evaluate_model])
+@pytest.mark.parametrize(
+    "job", [inference.batch_inference, streams.stream_inference, steps.generate_batch, evaluate_model]
+)
 def test_every_inference_job_serves_its_model_as_told(spark, tmp_path, job):
     def make_predictor():
         (tmp_path / f"copy-{os.urandom(8).hex()}").touch()
