@@ -86,7 +86,7 @@ def merge_mixed_type_shards(
     entity-recognition rows are saved with all their columns. A rerun replaces nothing until both outputs are written.
 
     Returns the saved rows with the ``status`` "merged" and the file that each was ``delivered_in``, and for each
-    refused shard a row with just these two.
+    refused shard a row with just these two. The corpus's declared columns come first, even if no shard has them.
     """
     shards = delivery.Delivery(spark, str(inbox or source_path(spark, data_dir, "corpus_rows")))
     out_dir, refusals = output_folder(spark, out_dir, "merge_mixed_type_shards"), shards.refusals()
@@ -95,7 +95,11 @@ def merge_mixed_type_shards(
         write_lines(refusals.orderBy("shard_file").select(delivery.refusal_line()), report)
         merged = save_table(rows if inbox else training_rows(rows, "delivered_in"), out_dir, "merged")
     refused = refusals.select(F.col("shard_file").alias("delivered_in"), "status")
-    return merged.withColumn("status", F.lit("merged")).unionByName(refused, allowMissingColumns=True)
+    stored = set(map(str.lower, merged.columns))
+    absent = {one.name: F.lit(None).cast(one.dataType) for one in TABLES["corpus_rows"] if one.name not in stored}
+    others = [named(name) for name in merged.columns if name.lower() not in TABLES["corpus_rows"].names]
+    whole = merged.withColumns(absent).select(*TABLES["corpus_rows"].names, *others)
+    return whole.withColumn("status", F.lit("merged")).unionByName(refused, allowMissingColumns=True)
 
 
 def import_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "corpus_rows") -> DataFrame:

@@ -5,7 +5,7 @@ from spanloom.plans.inputs_sql import IS_TASK, TASK_ROWS
 EXTRACT_TASK_CORPUS = f"SELECT * FROM {TASK_ROWS} WHERE split = 'train'"
 
 MERGE_MIXED_TYPE_SHARDS = f"""
-SELECT task_name_in_eng, * EXCLUDE (task_name_in_eng), 'corpus_rows.parquet' AS delivered_in, 'merged' AS status
+SELECT *, 'corpus_rows.parquet' AS delivered_in, 'merged' AS status
 FROM ({EXTRACT_TASK_CORPUS})
 """
 
