@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.basics import let, ratio
-from spanloom.llm.tables import busy_partitions, on_columns, settle, unused_name, whole_text
+from spanloom.llm.tables import busy_partitions, join_narrow, row_key, settle, unused_name, whole_text
 from spanloom.operators.distribution import join_lookup
 
 MIN_WORDS = 20
@@ -182,7 +182,8 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, by: Sequence[str] = GROUPS, ranges: float = FENCE_RANGES, half_rows: float = HALF_ROWS
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps for their ``text``, with all their columns. The fences come to the texts."""
-    return on_columns(
-        docs, ["text", *by], lambda rows: judge_quality(measure_texts(rows), by, ranges, half_rows).where("kept")
-    )
+    """The rows of ``doc_id`` and ``text`` that ``judge_quality`` keeps, with all their columns. No text is stored."""
+    key = unused_name(docs, "row")
+    keyed = docs.withColumn(key, F.struct(row_key().alias("row"), _group_key(by).alias("group")))
+    judged = judge_quality(measure_texts(keyed.select(key, "text", *by)).drop("text"), by, ranges, half_rows)
+    return join_narrow(keyed, settle(judged.where(~F.col("kept")).select(key).distinct()), key, "anti").drop(key)
