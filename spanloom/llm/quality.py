@@ -130,33 +130,42 @@ def adaptive_fences(
 
     The quartiles are those of all rows that pass the base rules. A few rows say little, so a group's fences are
     blended with those of the next wider one, its language's and then the corpus's, whose share halves with every
-    ``half_rows`` rows of the group. Null is a value like any other.
+    ``half_rows`` rows of the group. Its own spread counts only by the cube of its share, as two poor rows among six
+    would widen it enough to pass. Null is a value like any other.
     """
     passing = measured.where(~F.col("base_failed")).select(
         _group_key(by).alias("group"), *(signal.value().alias(signal.name) for signal in SIGNALS)
     )
     scopes = F.explode(F.array(*(F.slice("group", 1, depth) for depth in range(len(by) + 1)))).alias("scope")
 
-    def fence(signal: Signal) -> Column:
+    def extent(signal: Signal) -> Column:
         quartiles = F.percentile_approx(signal.name, [0.25, 0.75], SKETCH_ACCURACY)
-        margin = ranges * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.least_range))
-        low = quartiles[0] - margin if signal.two_sided else F.lit(0.0)
-        return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high")).alias(signal.name)
+        margin = (ranges * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.least_range))).alias("margin")
+        return F.struct(quartiles[0].alias("lower"), quartiles[1].alias("upper"), margin).alias(signal.name)
 
     def blended(wider: Column, own: Column) -> Column:
-        def side(signal: Signal, name: str) -> Column:
-            value = own["fences"][signal.name][name]
-            return (value + F.pow(0.5, own["n_rows"] / half_rows) * (wider[signal.name][name] - value)).alias(name)
+        share = 1 - F.pow(0.5, own["n_rows"] / half_rows)
+
+        def between(signal: Signal) -> Column:
+            start, end = wider[signal.name], own["extents"][signal.name]
+            shares = {"lower": share, "upper": share, "margin": share**3}
+            return F.struct(*((start[key] + by * (end[key] - start[key])).alias(key) for key, by in shares.items()))
 
-        return F.struct(*(F.struct(side(signal, "low"), side(signal, "high")).alias(signal.name) for signal in SIGNALS))
+        return F.struct(*(between(signal).alias(signal.name) for signal in SIGNALS))
+
+    def fence(signal: Signal) -> Column:
+        own = F.col("extents")[signal.name]
+        low = own["lower"] - own["margin"] if signal.two_sided else F.lit(0.0)
+        return F.struct(low.alias("low"), (own["upper"] + own["margin"]).alias("high")).alias(signal.name)
 
     # One sketch per shuffle partition, not per file, bounds what the task of the widest scope has to merge.
     by_scope = passing.coalesce(busy_partitions(passing)).select("*", scopes).groupBy("scope")
-    sketched = settle(by_scope.agg(F.count("*").alias("n_rows"), F.struct(*map(fence, SIGNALS)).alias("fences")))
+    sketched = settle(by_scope.agg(F.count("*").alias("n_rows"), F.struct(*map(extent, SIGNALS)).alias("extents")))
     groups = sketched.where(F.size("scope") == len(by)).select(F.col("scope").alias("group"))
-    levels = F.sort_array(F.collect_list(F.struct(F.size("scope").alias("depth"), "n_rows", "fences"))).alias("levels")
+    levels = F.sort_array(F.collect_list(F.struct(F.size("scope").alias("depth"), "n_rows", "extents"))).alias("levels")
     nested = join_lookup(groups.select("group", scopes), sketched, "scope", "group").groupBy("group").agg(levels)
-    return settle(nested.select("group", F.aggregate("levels", F.col("levels")[0]["fences"], blended).alias("fences")))
+    mixed = nested.withColumn("extents", F.aggregate("levels", F.col("levels")[0]["extents"], blended))
+    return settle(mixed.select("group", F.struct(*map(fence, SIGNALS)).alias("fences")))
 
 
 def judge_quality(

@@ -76,13 +76,14 @@ def test_fences_equal_those_from_exact_quartiles(spark):
     rows = as_dicts(measured := measured_rows(spark, groups))
     for found in as_dicts(adaptive_fences(measured)):
         for signal in SIGNALS[:2]:
-            high = None
+            quartile = spread = 0
             for depth in range(3):
                 own = [row for row in rows if [row["lang"], row["source"]][:depth] == found["group"][:depth]]
                 lower, upper = np.quantile([row[signal.part] / 100 for row in own], [0.25, 0.75], method="inverted_cdf")
-                fence = upper + 6 * max(upper - lower, signal.least_range)
-                high = fence if high is None else fence + (high - fence) * 0.5 ** (len(own) / 10)
-            assert found["fences"][signal.name]["high"] == pytest.approx(high, rel=0.02)
+                share = 1 - 0.5 ** (len(own) / 10) if depth else 1
+                quartile += share * (upper - quartile)
+                spread += share**3 * (max(upper - lower, signal.least_range) - spread)
+            assert found["fences"][signal.name]["high"] == pytest.approx(quartile + 6 * spread, rel=0.02)
 
 
 def test_one_more_row_moves_a_groups_fences_only_a_little(spark):
@@ -95,5 +96,10 @@ def test_one_more_row_moves_a_groups_fences_only_a_little(spark):
     assert as_tuples(verdicts) == [("1", False), ("49", True), ("50", True)]
 
 
+def test_two_poor_rows_in_a_tiny_group_do_not_vouch_for_each_other(spark):
+    measured = measured_rows(spark, {("en", "news"): [0] * 500, ("en", "tiny"): [0, 0, 0, 0, 50, 50]})
+    assert as_tuples(judge_quality(measured).where("NOT kept").select("source", "n_symbols")) == [("tiny", 50)] * 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert as_tuples(judge_quality(measure_texts(spark.createDataFrame([], SCHEMA)))) == []
