@@ -19,6 +19,7 @@ from spanloom.schemas import PUBLISHED_ROWS, TABLES, MissingColumnsError, requir
 from spanloom.sources import storage
 from spanloom.sources.layouts import require_in_every_file
 from spanloom.sources.shards import ShardSet, scan_as_stored
+from spanloom.sources.staging import refuse_half_replaced
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def read_corpus(
 
     Without a ``schema`` the shards' own are merged by name. A declared schema reads an absent column as null, so
     every file is first checked for the ``required`` ones; with ``extra_columns``, those that any file has beyond it
-    follow. ``missing_ok`` reads absent paths as empty.
+    follow. ``missing_ok`` reads absent paths as empty, but not a table that a stopped job has left half replaced.
 
     Where files store a column differently, numbers widen and untyped nulls take the others' type. Files that still
     clash are named in a ``RefusedShardsError``, and so are those without a sound footer. ``skip_damaged`` instead
@@ -62,8 +63,11 @@ def read_corpus(
     """
     wanted = _as_list(paths)
     found = [path for path in wanted if storage.exists(spark, path)]
-    if len(found) < len(wanted) and not missing_ok:
-        raise FileNotFoundError(f"no such input: {', '.join(path for path in wanted if path not in found)}")
+    absent = sorted(set(wanted) - set(found))
+    for path in absent:
+        refuse_half_replaced(spark, path)
+    if absent and not missing_ok:
+        raise FileNotFoundError(f"no such input: {', '.join(absent)}")
     try:
         shards = _scan(spark, found)
         is_uniform = shards is None or _has_declared_types(shards.schema, schema or StructType())
@@ -75,6 +79,8 @@ def read_corpus(
         rows = mixed.read_all(schema or StructType(), required, schema is None or extra_columns)
         return derive(rows).drop("_metadata")
     if shards is None:
+        for path in found:
+            refuse_half_replaced(spark, path)
         if not missing_ok:
             raise FileNotFoundError(f"no Parquet files in {', '.join(wanted)}")
         return empty_table(spark, schema or StructType())

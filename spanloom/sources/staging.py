@@ -3,6 +3,8 @@
 The new table is written beside the old one, and two renames then swap them. The old one isn't deleted but set aside
 under ``_replaced``, from where it can be restored until a retention job removes it. Spark's readers skip both side
 folders. On an object store a rename copies, so a table that readers must never miss is better a ``VersionedTable``.
+
+Between the renames there is no table. A marker tells that state from a table that never was, in case a job dies in it.
 """
 
 from __future__ import annotations
@@ -18,6 +20,11 @@ from spanloom.sources import storage
 
 _SPARK_OUTPUT = re.compile(r"part-\d|_temporary$|_SUCCESS$|_NOTE$|_FINISHED-|\.spark-staging-|\..*\.crc$")
 _PARTITION = re.compile(r"\w+=")
+_SWAPPING = ".swapping"
+
+
+class HalfReplacedError(OSError):
+    """A table was set aside, and its successor hasn't taken its place."""
 
 
 @contextmanager
@@ -55,19 +62,32 @@ def restore(spark: SparkSession, path: str) -> None:
     _swap_in(spark, versions[-1], path)
 
 
+def refuse_half_replaced(spark: SparkSession, path: str) -> None:
+    """For a ``path`` without a table: raise ``HalfReplacedError`` if that is due to an unfinished swap."""
+    versions = replaced_versions(spark, path)
+    if versions and storage.is_file(spark, versions[-1] + _SWAPPING):
+        raise HalfReplacedError(
+            f"{path} was set aside as {versions[-1]} by a job that didn't finish replacing it; "
+            "run that job again, or put the table back with spanloom.sources.staging.restore"
+        )
+
+
 def _swap_in(spark: SparkSession, ready: str, path: str) -> None:
     if not storage.is_folder(spark, path):
         storage.move(spark, ready, path)
         return
     folder = _side_folder(spark, path, "_replaced")
-    last = max((int(version.rpartition("/")[2]) for version in replaced_versions(spark, path)), default=0)
-    storage.make_folder(spark, folder)
-    storage.move(spark, path, aside := storage.join(folder, f"{last + 1:06d}"))
+    # The number of an unfinished swap isn't used again, so its marker never speaks for a later version.
+    numbers = (name.removesuffix(_SWAPPING) for name in storage.list_names(spark, folder))
+    aside = storage.join(folder, f"{max(map(int, filter(str.isdigit, numbers)), default=0) + 1:06d}")
+    storage.write_text(spark, marker := aside + _SWAPPING, "")
+    storage.move(spark, path, aside)
     try:
         storage.move(spark, ready, path)
     except BaseException:
         storage.move(spark, aside, path)
         raise
+    storage.remove(spark, marker)
     spark.catalog.refreshByPath(str(path))
 
 

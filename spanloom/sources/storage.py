@@ -81,7 +81,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller has just made, with all that it holds."""
+    """Delete a file or folder that the caller has just made, with all that it holds."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
 

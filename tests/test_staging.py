@@ -5,8 +5,10 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from spanloom.plans import steps
 from spanloom.sources import files, staging, storage
-from tests.helpers import as_tuples
+from spanloom.sources.corpus import read_corpus
+from tests.helpers import as_tuples, store
 
 SINKS = {
     "parquet": files.write_corpus,
@@ -76,3 +78,48 @@ def test_a_stop_between_the_two_renames_loses_no_table(spark, tmp_path, monkeypa
     with pytest.raises(stop):
         files.write_corpus(numbers(spark, 2), path)
     assert stored_ids(spark, path) == [0]
+
+
+def die_between_the_renames(rows, path):
+    """Replace a table as a job does that is killed once the old one is set aside, and so can't put it back."""
+
+    def move_only_aside(session, source, target):
+        if "_replaced" not in str(target).split("/"):
+            raise SystemExit
+        move(session, source, target)
+
+    move = storage.move
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(storage, "move", move_only_aside)
+        files.write_corpus(rows, path)
+
+
+def test_a_merge_does_not_take_a_half_replaced_base_for_an_empty_one(spark, tmp_path):
+    rows = spark.read.parquet(str(store(tmp_path / "corpus_rows.parquet", 1, 2)))
+    files.write_corpus(rows, base := tmp_path / "base_rows.parquet")
+    before = as_tuples(steps.merge_shards(spark, tmp_path))
+    die_between_the_renames(rows.limit(1), base)
+    with pytest.raises(staging.HalfReplacedError, match="restore"):
+        steps.merge_shards(spark, tmp_path)
+    staging.restore(spark, base)
+    assert as_tuples(steps.merge_shards(spark, tmp_path)) == before
+
+
+def test_a_half_replaced_table_is_refused_until_a_rerun_succeeds(spark, tmp_path):
+    files.write_corpus(numbers(spark, 1), path := tmp_path / "table")
+    die_between_the_renames(numbers(spark, 2), path)
+    with pytest.raises(Exception, match="on purpose"):
+        files.write_corpus(spark.range(0, 1, 1, 1).select(F.raise_error("on purpose").cast("long").alias("id")), path)
+    with pytest.raises(staging.HalfReplacedError):
+        read_corpus(spark, path, missing_ok=True)
+    files.write_corpus(numbers(spark, 2), path)
+    assert as_tuples(read_corpus(spark, path, missing_ok=True).select("id")) == [(0,), (1,)]
+
+
+def test_a_table_that_its_owner_took_away_reads_as_empty_despite_an_earlier_stop(spark, tmp_path):
+    files.write_corpus(numbers(spark, 1), path := tmp_path / "table")
+    die_between_the_renames(numbers(spark, 2), path)
+    staging.restore(spark, path)
+    files.write_corpus(numbers(spark, 3), path)
+    path.rename(tmp_path / "archived")
+    assert read_corpus(spark, path, missing_ok=True).count() == 0
