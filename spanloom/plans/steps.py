@@ -116,12 +116,16 @@ def merge_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.groupBy("origin", "shard_file").agg(F.count("*").alias("n_rows"))
 
 
-def ingest_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_shards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, skip_unfit: bool = False
+) -> DataFrame:
     """Merge without rewriting the base: stream the training shards into ``additions`` and read the two together.
 
-    The result has the rows and all the columns of the table that ``incremental_merge`` saves.
+    The result has the rows and all the columns of the table that ``incremental_merge`` saves. With ``skip_unfit``, a
+    shard that is damaged, incomplete or of clashing types is listed in ``quarantine`` and doesn't stop the job.
     """
-    return streams.stream_evolving_shards(spark, data_dir, output_folder(spark, out_dir, "ingest_shards"), strict=True)
+    out_dir = output_folder(spark, out_dir, "ingest_shards")
+    return streams.stream_evolving_shards(spark, data_dir, out_dir, strict=True, skip_unfit=skip_unfit)
 
 
 def render_annotation_prompt(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,12 +55,14 @@ def stream_evolving_shards(
     batch_bytes: int = BATCH_BYTES,
     base: str | None = None,
     strict: bool = False,
+    skip_unfit: bool = False,
 ) -> DataFrame:
     """Keep the training table growing while the arriving shards gain and lose columns, and lose none of their values.
 
     The table is the data folder's base, or that at ``base``, plus the entity-recognition rows of its training split,
     or of all shards in ``inbox``, which are appended to ``additions`` exactly once. A missing base is empty. Only if
-    the job is ``strict`` must a shard have the corpus's required columns.
+    the job is ``strict`` must a shard have the corpus's required columns. A shard that is damaged or doesn't fit stops
+    the job; with ``skip_unfit`` it is listed in ``quarantine`` instead, and the others are taken.
 
     Returns the whole table with each row's ``origin`` and all columns seen so far, null where a row's file lacked one.
     """
@@ -73,7 +75,8 @@ def stream_evolving_shards(
     def select(rows: DataFrame) -> DataFrame:
         return filter_task(rows if inbox else training_rows(source.placed(rows), "_metadata.file_name"))
 
-    finish([ingest_evolving(spark, source.path, additions, checkpoint, select, expected, required, batch_bytes)])
+    options = {"batch_bytes": batch_bytes, "quarantine": storage.join(out_dir, "quarantine") if skip_unfit else None}
+    finish([ingest_evolving(spark, source.path, additions, checkpoint, select, expected, required, **options)])
     return merge_shards(existing, EvolvingTable(spark, additions).read(expected))
 
 

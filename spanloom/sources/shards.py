@@ -27,7 +27,7 @@ from spanloom.sources import storage
 from spanloom.sources.footers import Footer, read_footers
 from spanloom.sources.layouts import NAMED_FILES
 
-UNREADABLE, INCOMPATIBLE = "unreadable", "incompatible"
+UNREADABLE, INCOMPATIBLE, INCOMPLETE = "unreadable", "incompatible", "incomplete"
 
 _UNTYPED_NULLS = "spark.sql.parquet.reader.respectUnknownTypeAnnotation.enabled"
 _PLACE = "struct<file_name: string, row_index: long>"
@@ -123,6 +123,16 @@ class ShardSet:
     def where(self, wanted: Callable[[Layout], bool]) -> ShardSet:
         return self._with(list(filter(wanted, self.layouts)), [])
 
+    def complete(self, required: Sequence[str]) -> ShardSet:
+        """Also refuse the files that lack a ``required`` column."""
+        refused = [
+            Refusal(one.file, INCOMPLETE, f"it lacks {', '.join(missing)}")
+            for layout in self.layouts
+            if (missing := layout.lacks(required))
+            for one in layout.footers
+        ]
+        return self._with([layout for layout in self.layouts if not layout.lacks(required)], refused)
+
     def reconciled(self, expected: StructType, extra_columns: bool = True) -> tuple[ShardSet, StructType]:
         """Refuse each file whose types clash with the ``expected`` ones or with those of earlier accepted files.
 

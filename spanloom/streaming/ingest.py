@@ -26,6 +26,7 @@ from spanloom.sources import storage
 from spanloom.sources.evolving import EvolvingTable
 from spanloom.sources.shards import ShardSet
 from spanloom.streaming.folders import BATCH_BYTES, start, watch_names
+from spanloom.streaming.quarantine import Quarantine
 
 log = logging.getLogger(__name__)
 
@@ -56,23 +57,28 @@ def ingest_evolving(
     required: Sequence[str] = (),
     batch_bytes: int = BATCH_BYTES,
     every: str | None = None,
+    quarantine: str | None = None,
 ) -> StreamingQuery:
     """Append what ``select`` keeps of the files that land in ``src`` to the ``EvolvingTable`` at ``dst``.
 
     Every column is kept, and one that appears or widens needs no restart. ``select`` sees the ``expected`` columns
     even if no file has them, and each row's ``_metadata``. A file that is damaged, lacks a ``required`` column or
-    clashes in type fails its batch, and is named. The stream goes on once that file is mended or removed.
+    clashes in type fails its batch, and is named. The stream goes on once that file is mended or removed. Given a
+    folder for a ``quarantine``, the stream lists such a file there instead, and takes the rest without stopping.
     """
 
     def take(names: DataFrame, batch: int) -> None:
         table = EvolvingTable(names.sparkSession, dst)
         if table.has(batch):
             return
-        shards = ShardSet.of(names.sparkSession, [row.file_path for row in names.collect()], str(src))
+        files, schema = [row.file_path for row in names.collect()], wider_schema(expected, table.schema())
+        if quarantine:
+            shards = Quarantine(names.sparkSession, quarantine).admit(files, str(src), batch, schema, required)
+        else:
+            shards = ShardSet.of(names.sparkSession, files, str(src))
         for layout in shards.layouts:
             log.info("batch %d has %d files with %s", batch, len(layout.footers), layout.schema.simpleString())
-        rows = shards.read_all(wider_schema(expected, table.schema()), required)
-        table.append(select(rows).drop("_metadata"), batch)
+        table.append(select(shards.read_all(schema, required)).drop("_metadata"), batch)
 
     return start(watch_names(spark, src, batch_bytes).writeStream.foreachBatch(take), checkpoint, every)
 
@@ -85,10 +91,12 @@ def ingest_shards(
     schema: StructType = TABLES["corpus_rows"],
     task: str = ENTITY_TASK,
     every: str | None = None,
+    quarantine: str | None = None,
 ) -> StreamingQuery:
     """``ingest_evolving`` for the rows of a task, from files that have at least the required columns of ``schema``."""
     required = [name for name in required_columns("corpus_rows") if name in schema.names]
-    return ingest_evolving(spark, src, dst, checkpoint, partial(filter_task, task=task), schema, required, every=every)
+    select = partial(filter_task, task=task)
+    return ingest_evolving(spark, src, dst, checkpoint, select, schema, required, every=every, quarantine=quarantine)
 
 
 def ingest_records(

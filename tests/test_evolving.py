@@ -9,6 +9,7 @@ from spanloom.plans import corpus, steps, streams
 from spanloom.schemas import SchemaError
 from spanloom.sources.evolving import EvolvingTable
 from spanloom.streaming.ingest import ingest_shards
+from spanloom.streaming.quarantine import Quarantine
 from tests.helpers import TASK, as_tuples, assert_same_rows, store, truncate
 from tests.stops import parts, stopped_at
 
@@ -113,3 +114,51 @@ def test_a_batch_that_clashes_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(SchemaError, match="id is string, not bigint"):
         table.append(spark.sql("SELECT 'x' AS id"), 1)
     assert as_tuples(table.read()) == [(0,)] and not table.has(1)
+
+
+def refusals(spark, folder):
+    listed = as_tuples(Quarantine(spark, folder / "quarantine").read())
+    return [(batch, file.rpartition("/")[2], status, reason) for batch, file, status, reason in listed]
+
+
+def test_unfit_shards_are_listed_once_and_the_others_are_taken(spark, tmp_path, catch_up):
+    options, inbox = {"strict": True, "skip_unfit": True}, tmp_path / "inbox"
+    store(inbox / "a.parquet", 1, weight=pa.array([3]))
+    assert catch_up(**options) == [(1,)] and refusals(spark, tmp_path / "out") == []
+
+    truncate(store(inbox / "b cut.parquet", 2))
+    # Deliberately corrupted behind a sound footer. Its type for the new column must not count against later shards.
+    garbled = store(inbox / "c.parquet", 3, note=pa.array([7]))
+    garbled.write_bytes(b"PAR1" + b"\xff" * 60 + garbled.read_bytes()[64:])
+    store(inbox / "d.parquet", 4, weight=pa.array(["heavy"]), stray=pa.array([True]))
+    pq.write_table(pq.read_table(store(inbox / "e.parquet", 5)).drop_columns("output"), inbox / "e.parquet")
+    store(inbox / "f.parquet", 6, weight=pa.array([0.5]), note=pa.array(["new"]))
+    for _ in range(2):
+        assert catch_up("weight", "note", **options) == [(1, 3.0, None), (6, 0.5, "new")]
+        assert refusals(spark, tmp_path / "out") == [
+            (1, "b cut.parquet", "unreadable", "it doesn't end like a Parquet file"),
+            (1, "c.parquet", "unreadable", "some of its rows can't be decoded"),
+            (1, "d.parquet", "incompatible", "weight is string, not bigint"),
+            (1, "e.parquet", "incomplete", "it lacks output"),
+        ]
+    assert "stray" not in EvolvingTable(spark, tmp_path / "out/additions").schema().names
+
+
+@pytest.mark.parametrize(("stop", "is_listed"), [("quarantine/_commits", False), ("additions/_commits", True)])
+def test_a_shard_mended_during_a_stop_is_taken_or_listed_but_not_both(spark, tmp_path, catch_up, stop, is_listed):
+    truncate(odd := store(tmp_path / "inbox/a 1.parquet", 1))
+    store(tmp_path / "inbox/b.parquet", 2)
+    with stopped_at(stop):
+        catch_up(skip_unfit=True)
+    store(odd, 1)
+    assert catch_up(skip_unfit=True) == ([(2,)] if is_listed else [(1,), (2,)])
+    assert [name for _, name, *_ in refusals(spark, tmp_path / "out")] == [odd.name] * is_listed
+
+
+def test_a_published_shard_that_was_refused_is_taken_when_it_comes_again(spark, tmp_path):
+    truncate(store(tmp_path / "shards/train-00000-of-00002.parquet", 1))
+    assert steps.ingest_shards(spark, tmp_path, tmp_path / "out", skip_unfit=True).count() == 0
+    store(tmp_path / "shards/train-00001-of-00002.parquet", 1)
+    table = steps.ingest_shards(spark, tmp_path, tmp_path / "out", skip_unfit=True)
+    assert as_tuples(table.select("shard_file")) == [("train-00001-of-00002.parquet",)]
+    assert [name for _, name, *_ in refusals(spark, tmp_path / "out")] == ["train-00000-of-00002.parquet"]
