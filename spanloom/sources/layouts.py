@@ -2,16 +2,17 @@
 
 Spark reads a column that a file lacks as null, like one that holds only nulls. Given a default value, it reads that
 instead, so a default that no data holds tells the two apart, on the executors and in any store that Spark reads.
+A boolean has no such value, so it is read under both defaults, which only a file without it can tell apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructField, StructType
 
 from spanloom.schemas import MissingColumnsError
 
@@ -39,13 +40,16 @@ def _is_absent(field: StructField) -> Column:
     return F.col(field.name) == F.expr(_marker(field.dataType))
 
 
-def marking_absent(schema: StructType, required: Sequence[str]) -> StructType:
-    """The schema under which a file that lacks a ``required`` column shows it."""
-
+def _with_defaults(schema: StructType, defaults: Mapping[str, str]) -> StructType:
     def marked(field: StructField) -> StructField:
-        return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _marker(field.dataType)})
+        return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": defaults[field.name]})
+
+    return StructType([marked(field) if field.name in defaults else field for field in schema])
 
-    return StructType([marked(field) if field.name in required else field for field in schema])
+
+def marking_absent(schema: StructType, required: Sequence[str]) -> StructType:
+    """The schema under which a file that lacks a ``required`` column shows it. None of these may be a boolean."""
+    return _with_defaults(schema, {field.name: _marker(field.dataType) for field in schema if field.name in required})
 
 
 def refuse_absent(scan: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -66,8 +70,9 @@ def lacking_columns(
     For text and numbers a sound file costs only its footer, whose statistics rule the marker out. Spark skips nothing
     by a filter that also has times, lists or partition columns, so each of those gets a scan of its own.
     """
-    scan = spark.read.schema(marking_absent(schema, required)).parquet(*paths)
-    fields = [schema[name] for name in required]
+    flags = [name for name in required if isinstance(schema[name].dataType, BooleanType)]
+    fields = [schema[name] for name in required if name not in flags]
+    scan = spark.read.schema(marking_absent(schema, [field.name for field in fields])).parquet(*paths)
 
     def search(some: list[StructField]) -> DataFrame:
         names = F.array_compact(F.array(*(F.when(_is_absent(field), field.name) for field in some)))
@@ -78,7 +83,18 @@ def lacking_columns(
     flat = [field for field in fields if isinstance(field.dataType, (StringType, NumericType))]
     by_footer = [field for field in flat if f"/{field.name}=" not in some_file]
     scans = [by_footer, *([field] for field in fields if field not in by_footer)]
-    return reduce(DataFrame.union, map(search, filter(None, scans))).distinct()
+    found = [*map(search, filter(None, scans)), *(_lacking_flag(spark, paths, schema, name) for name in flags)]
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _lacking_flag(spark: SparkSession, paths: Sequence[str], schema: StructType, name: str) -> DataFrame:
+    """``lacking_columns`` for a boolean: the files in which it is true only if that is its default."""
+
+    def true_somewhere(default: str) -> DataFrame:
+        scan = spark.read.schema(_with_defaults(schema, {name: default})).parquet(*paths)
+        return scan.where(F.col(name)).select("_metadata.file_path").distinct()
+
+    return true_somewhere("true").subtract(true_somewhere("false")).withColumn("column", F.lit(name))
 
 
 def require_in_every_file(

@@ -60,6 +60,16 @@ def test_an_absent_column_of_any_type_differs_from_one_of_nulls(spark, tmp_path,
     assert [(path.rpartition("/")[2], column) for path, column in found] == [(name, name) for name in sorted(required)]
 
 
+def test_an_absent_boolean_differs_from_any_stored_one(spark, tmp_path):
+    for flags in ([True], [False], [None], [True, False, None], []):
+        rows = arrow_table("vocab_tokens", [{"special": flag} for flag in flags])
+        pq.write_table(rows, tmp_path / "-".join(["sound", *map(str, flags)]))
+    pq.write_table(arrow_table("vocab_tokens", [{}]).drop_columns("special"), tmp_path / "odd")
+    for required in (required_columns("vocab_tokens"), ["special"]):
+        found = as_tuples(lacking_columns(spark, [str(tmp_path)], TABLES["vocab_tokens"], required))
+        assert [(path.rpartition("/")[2], column) for path, column in found] == [("odd", "special")]
+
+
 def test_checking_sound_shards_reads_no_row(spark, folders, tmp_path):
     corpus_rows = spark.read.parquet(f"{folders['small']}/corpus_rows.parquet")
     path, required = str(tmp_path / "by_split"), required_columns("corpus_rows")
