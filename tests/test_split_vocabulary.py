@@ -12,6 +12,7 @@ from tests.helpers import arrow_table, assert_same_rows, write_tables
 JOBS = [
     "batch_inference",
     "block_manifest",
+    "batching_cost_comparison",
 ]
 
 
