@@ -14,6 +14,7 @@ JOBS = [
     "block_manifest",
     "batching_cost_comparison",
     "detokenize_completions",
+    "evaluate_completions",
 ]
 
 
