@@ -15,6 +15,7 @@ JOBS = [
     "batching_cost_comparison",
     "detokenize_completions",
     "evaluate_completions",
+    "extract_answer",
 ]
 
 
