@@ -16,6 +16,7 @@ JOBS = [
     "detokenize_completions",
     "evaluate_completions",
     "extract_answer",
+    "evaluate_model",
 ]
 
 
