@@ -17,6 +17,7 @@ JOBS = [
     "evaluate_completions",
     "extract_answer",
     "evaluate_model",
+    "extract_answers",
 ]
 
 
