@@ -18,6 +18,7 @@ JOBS = [
     "extract_answer",
     "evaluate_model",
     "extract_answers",
+    "generate_batch",
 ]
 
 
