@@ -19,6 +19,7 @@ JOBS = [
     "evaluate_model",
     "extract_answers",
     "generate_batch",
+    "length_grouped_batches",
 ]
 
 
