@@ -20,6 +20,7 @@ JOBS = [
     "extract_answers",
     "generate_batch",
     "length_grouped_batches",
+    "pack_sequences",
 ]
 
 
