@@ -22,6 +22,7 @@ JOBS = [
     "length_grouped_batches",
     "pack_sequences",
     "prepare_training_blocks",
+    "refresh_training_data",
 ]
 
 
