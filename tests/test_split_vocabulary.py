@@ -23,6 +23,7 @@ JOBS = [
     "pack_sequences",
     "prepare_training_blocks",
     "refresh_training_data",
+    "stream_inference",
 ]
 
 
