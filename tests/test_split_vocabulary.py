@@ -24,6 +24,7 @@ JOBS = [
     "prepare_training_blocks",
     "refresh_training_data",
     "stream_inference",
+    "token_length_profile",
 ]
 
 
