@@ -25,6 +25,7 @@ JOBS = [
     "refresh_training_data",
     "stream_inference",
     "token_length_profile",
+    "token_model_loss",
 ]
 
 
