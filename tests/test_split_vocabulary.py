@@ -26,6 +26,7 @@ JOBS = [
     "stream_inference",
     "token_length_profile",
     "token_model_loss",
+    "tokenize",
 ]
 
 
