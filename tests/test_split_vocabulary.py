@@ -27,6 +27,7 @@ JOBS = [
     "token_length_profile",
     "token_model_loss",
     "tokenize",
+    "tokenize_records",
 ]
 
 
