@@ -36,9 +36,13 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(
-    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, count_links: bool = False
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, count_links: bool = True
 ) -> DataFrame:
-    """Group the documents whose 5-word shingles have a Jaccard similarity of 0.8 or more, exactly."""
+    """Group the documents whose 5-word shingles have a Jaccard similarity of 0.8 or more, exactly.
+
+    ``n_links`` counts every document that a row links with, copies included. Without ``count_links`` the groups are
+    the same, but texts that are already connected aren't compared.
+    """
     return jaccard.jaccard_join(_texts(spark, data_dir), threshold, count_links=count_links)
 
 

@@ -21,14 +21,15 @@ links AS MATERIALIZED (
 reached(doc_id, origin) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT other, origin FROM reached JOIN links USING (doc_id))
 SELECT doc_id, len(set) AS n_shingles,
-       (SELECT min(origin) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id
+       (SELECT min(origin) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
 FROM sets
 """
 
 
 JACCARD_JOIN = _components(80)
 
-MINHASH_DEDUP = f"SELECT *, doc_id = component_id AS kept FROM ({_components(85)})"
+MINHASH_DEDUP = f"SELECT * EXCLUDE (n_links), doc_id = component_id AS kept FROM ({_components(85)})"
 
 TOP_K_SEARCH = """
 WITH vectors AS (

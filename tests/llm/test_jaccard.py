@@ -9,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spanloom.llm import set_index
+from spanloom.llm import jobs, set_index
 from spanloom.llm.components import smallest_reachable
 from spanloom.llm.jaccard import drop_near_copies, jaccard_join
 from spanloom.llm.set_overlaps import derived_overlaps
+from spanloom.llm.set_tiles import SETS_PER_CHUNK
 from tests.helpers import as_tuples, rows_moved
 from tests.llm import brute_force
 from tests.llm.helpers import crowd, documents, in_order, near_copy_corpus, prose
@@ -37,6 +38,14 @@ def test_tiny_chunks_and_batches_lose_and_double_no_link(unfriendly_spark):
     assert as_tuples(joined) == in_order(brute_force.jaccard_join(near_copy_corpus(), 0.6, 3))
 
 
+def test_the_job_counts_every_link_in_a_group_of_several_chunks(spark, tmp_path):
+    n_near, original = 3 * SETS_PER_CHUNK, prose("original", 103)
+    texts = [original + [f"own{n}"] for n in range(n_near)] + [original + ["own0"], prose("alone", 9)]
+    documents(spark, enumerate(map(" ".join, texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    linked = [(doc_id, 100, 0, n_near) for doc_id in range(n_near + 1)]
+    assert as_tuples(jobs.jaccard_join(spark, str(tmp_path))) == [*linked, (n_near + 1, 5, n_near + 1, 0)]
+
+
 def test_lists_that_the_quick_order_leaves_too_long_are_avoided_by_exact_counts(spark, monkeypatch):
     texts = [prose("common", 40) + prose(n // 2, 16) + [f"own{n}"] for n in range(1500)] + [prose("alone", 9), []]
     docs, recounted = list(enumerate(map(" ".join, texts))), Mock(wraps=set_index._with_exact_counts)
