@@ -8,10 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.models.text_arrays import SPANS, LongestMatcher, code_points, in_chunks, spans_per_text
+from spanloom.models.text_arrays import SPANS, SortedMatcher, code_points, in_chunks, spans_per_text
 from spanloom.operators.distribution import fits_broadcast, join_large, join_lookup
 from spanloom.operators.entities import entity_catalog
-from spanloom.operators.workers import per_worker
 from spanloom.sources.workspace import materialize
 
 # Single characters would match almost anywhere.
@@ -41,11 +40,13 @@ def entity_lists(spans: DataFrame, key: str = "sample_id") -> DataFrame:
 
 
 def _scan_in_tasks(passages: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
-    types, entities = (column.combine_chunks() for column in lexicon.select("type", "entity").toArrow().columns)
-    loaded = per_worker(passages.sparkSession, lambda: (LongestMatcher(entities.to_pylist()), types, entities))
+    """Each Python worker holds a copy of the lexicon, so it travels as flat arrays that are searched as they are."""
+    ordered = lexicon.select("type", "entity").toArrow().sort_by("entity")
+    types, entities = (column.combine_chunks() for column in ordered.columns)
+    shipped = passages.sparkSession.sparkContext.broadcast((SortedMatcher(entities), types, entities))
 
     def scan(texts: list[str]) -> pa.ListArray:
-        matcher, *fields = loaded()
+        matcher, *fields = shipped.value
         points, offsets = code_points(texts)
         starts, words = matcher.segment(points)
         found = words >= 0

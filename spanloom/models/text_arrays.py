@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # One past the last code point. It follows every text, so nothing matches across two of them.
 SEPARATOR = 0x110000
@@ -14,6 +15,9 @@ SPANS = "array<struct<start: int, type: string, entity: string>>"
 
 _POINT_BITS = 21
 _CHUNK_CHARACTERS = 1 << 17
+_CHUNK_WORDS = 1 << 14
+# So many code points fit into one signed 64-bit number.
+_HEAD_POINTS = 3
 
 
 def in_chunks(texts: Sequence[str], characters: int = _CHUNK_CHARACTERS) -> Iterator[slice]:
@@ -89,14 +93,65 @@ class LongestMatcher:
             complete = np.flatnonzero(found >= 0)
             at = alive[complete]
             word[at], end[at] = found[complete], at + (depth + 1)
+        return _pieces(points, word, end)
 
-        # A piece surely starts where no earlier match reaches across; the others are found by hopping on from there.
-        is_start = np.ones(points.size + 1, bool)
-        is_start[1:] = np.maximum.accumulate(end) <= np.arange(1, points.size + 1)
-        frontier = np.flatnonzero(is_start[:-1])
-        while frontier.size:
-            frontier = end[frontier]
-            frontier = frontier[~is_start[frontier]]
-            is_start[frontier] = True
-        starts = np.flatnonzero(is_start[:-1] & (points != SEPARATOR))
-        return starts, word[starts]
+
+class SortedMatcher:
+    """Cuts text like ``LongestMatcher``, more slowly but in only four bytes a character and twenty a word.
+
+    The words must come in code point order. Those that share a prefix are then a range, which stands for a trie's node.
+    """
+
+    def __init__(self, words: pa.StringArray):
+        self._starts = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy() + 1, dtype=np.int64))
+        # A symbol is its code point plus one, and 0 ends a word, so that a word sorts before its extensions.
+        self._symbols = np.zeros(self._starts[-1], np.int32)
+        for first in range(0, len(words), _CHUNK_WORDS):
+            points, _ = code_points(words[first : first + _CHUNK_WORDS].to_pylist())
+            self._symbols[self._starts[first] :][: points.size] = (points + 1) % (SEPARATOR + 1)
+        self._heads = np.zeros(len(words), np.int64)
+        for depth in range(_HEAD_POINTS):
+            at = np.minimum(self._starts[:-1] + depth, self._starts[1:] - 1)
+            self._heads = self._heads << _POINT_BITS | self._symbols[at]
+
+    def segment(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece starts, and its index among the words; -1 is a single character that starts no word."""
+        word, end = np.full(points.size, -1), np.arange(1, points.size + 1)
+        alive, head, depth = end - 1, np.zeros(points.size, np.int64), 0
+        while alive.size:
+            symbol = points[alive + depth] + 1
+            if depth < _HEAD_POINTS:
+                head, unread = head << _POINT_BITS | symbol, _POINT_BITS * (_HEAD_POINTS - 1 - depth)
+                low, high = (np.searchsorted(self._heads, bound << unread) for bound in (head, head + 1))
+            else:
+                low, high = (self._bisect(low, high, depth, bound) for bound in (symbol, symbol + 1))
+            inside = np.flatnonzero(low < high)
+            alive, head, low, high, depth = alive[inside], head[inside], low[inside], high[inside], depth + 1
+            complete = np.flatnonzero(self._symbols[self._starts[low] + depth] == 0)
+            at = alive[complete]
+            word[at], end[at] = low[complete], at + depth
+        return _pieces(points, word, end)
+
+    def _bisect(self, low: np.ndarray, high: np.ndarray, depth: int, least: np.ndarray) -> np.ndarray:
+        """In each range of words, the first whose symbol at ``depth`` is ``least`` or more, or else the range's end."""
+        low, high, undecided = low.copy(), high.copy(), np.arange(low.size)
+        while undecided.size:
+            middle = (low[undecided] + high[undecided]) // 2
+            below = self._symbols[self._starts[middle] + depth] < least[undecided]
+            low[undecided[below]], high[undecided[~below]] = middle[below] + 1, middle[~below]
+            undecided = undecided[low[undecided] < high[undecided]]
+        return low
+
+
+def _pieces(points: np.ndarray, word: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and words of a scan from the left, given the longest ``word`` at every position and its ``end``."""
+    # A piece surely starts where no earlier match reaches across; the others are found by hopping on from there.
+    is_start = np.ones(points.size + 1, bool)
+    is_start[1:] = np.maximum.accumulate(end) <= np.arange(1, points.size + 1)
+    frontier = np.flatnonzero(is_start[:-1])
+    while frontier.size:
+        frontier = end[frontier]
+        frontier = frontier[~is_start[frontier]]
+        is_start[frontier] = True
+    starts = np.flatnonzero(is_start[:-1] & (points != SEPARATOR))
+    return starts, word[starts]

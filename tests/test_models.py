@@ -1,13 +1,18 @@
 """The learned models on small made-up passages."""
 
+import tracemalloc
 from itertools import product
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spanloom.models.lexicon import tag_with_lexicon
 from spanloom.models.tagger import load_tagger, slot_occupancy, train_tagger
+from spanloom.models.text_arrays import LongestMatcher, SortedMatcher, code_points
 from spanloom.plans import training
 from tests.helpers import as_tuples, corpus_row, write_tables
 
@@ -28,6 +33,31 @@ def test_the_joined_lexicon_scan_takes_a_very_long_passage_whole(unfriendly_spar
     assert found == [*((start, "aaa") for start in range(0, 150_000, 3)), (150_000, "aa")]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.sets(st.text("ab\0\uffff\U0010ffff", max_size=4)), st.lists(st.text("ab\0\U0010ffff"), min_size=1))
+def test_sorted_words_cut_text_as_a_trie_does(endings, texts):
+    words = sorted({opening + ending for opening in ("", "aba") for ending in endings})
+    points, _ = code_points([*texts, *words, "".join(words)])
+    found = SortedMatcher(pa.array(words, pa.string()).sort()).segment(points)
+    assert [part.tolist() for part in found] == [part.tolist() for part in LongestMatcher(words).segment(points)]
+
+
+@pytest.mark.parametrize("job", [training.lexicon_baseline])
+def test_a_task_loads_the_lexicon_in_a_few_bytes_a_character(spark, tmp_path, monkeypatch, job):
+    scans, arrow_udf = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda scan: scans.append(scan) or arrow_udf(scan, kind))
+    rows = [corpus_row(n, output="{{t:%d Long Street}}" % n) for n in range(50_000)]
+    job(spark, write_tables(tmp_path, {"corpus_rows": rows, "eval_samples": [{"sample_id": 1}]}))
+    tracemalloc.start()
+    try:
+        found, (_, peak) = scans[0](pa.array(["at 49999 Long Street"])), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [[{"start": 3, "type": "t", "entity": "49999 Long Street"}]]
+    # Unpickling holds the arrays twice for a moment.
+    assert peak < 12 * 50_000 * len("49999 Long Street")
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     names = ["".join(letters) for letters in product("甲乙丙丁", repeat=2)]
