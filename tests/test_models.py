@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spanloom.models.lexicon import tag_with_lexicon
 from spanloom.models.tagger import load_tagger, slot_occupancy, train_tagger
 from spanloom.models.text_arrays import LongestMatcher, SortedMatcher, code_points
-from spanloom.plans import training
+from spanloom.plans import steps, training
 from tests.helpers import as_tuples, corpus_row, write_tables
 
 
@@ -42,7 +42,7 @@ def test_sorted_words_cut_text_as_a_trie_does(endings, texts):
     assert [part.tolist() for part in found] == [part.tolist() for part in LongestMatcher(words).segment(points)]
 
 
-@pytest.mark.parametrize("job", [training.lexicon_baseline])
+@pytest.mark.parametrize("job", [training.lexicon_baseline, steps.score_samples])
 def test_a_task_loads_the_lexicon_in_a_few_bytes_a_character(spark, tmp_path, monkeypatch, job):
     scans, arrow_udf = [], F.arrow_udf
     monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda scan: scans.append(scan) or arrow_udf(scan, kind))
