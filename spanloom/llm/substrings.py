@@ -128,7 +128,10 @@ def _prefix_groups(suffixes: DataFrame, group_bytes: int) -> DataFrame:
 
 
 def _cut_leaves(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """A row per leaf with the text of its ``stretch``. A repeated row has listed each leaf several times."""
+    """A row per leaf with the text of its ``stretch``. A repeated row has listed each leaf several times.
+
+    The leaves soon outgrow a broadcast, so their rows' keys alone first pick the texts that are shuffled to meet them.
+    """
 
     def cut(text: pa.Array, row: pa.Array, leaves: pa.Array) -> Sequence:
         bounds, data = unpack(text)
@@ -139,7 +142,8 @@ def _cut_leaves(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         return stretches, *row.take(owner).flatten(), *described
 
     is_repeated = F.col("n_listed") > F.size("leaves")
-    holders = join_narrow(texts, wanted.where(~is_repeated), "row")
+    single = wanted.where(~is_repeated)
+    holders = join_large(join_narrow(texts, single.select("row"), "row", "semi"), single, "row")
     if not wanted.where(is_repeated).isEmpty():
         holders = holders.union(join_narrow(texts, wanted.where(is_repeated), "row").dropDuplicates(["row"]))
     schema = "stretch binary, doc_id long, variant int, first int, lead int, group long, dealt boolean"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spanloom.llm.substrings import remove_repeats
 from spanloom.llm.suffix_tree import Subtree
-from tests.helpers import as_dicts, as_tuples
+from tests.helpers import as_dicts, as_tuples, rows_moved
 from tests.llm import brute_force
 from tests.llm.helpers import documents, edited, in_order, prose
 
@@ -56,5 +56,16 @@ def test_what_is_kept_has_its_white_space_and_other_columns(spark):
     assert row == {"n_words": 8, "row": 7, "n_removed": 6, "removed_spans": spans, "kept_text": "é\t\ty "}
 
 
+def test_texts_without_a_shared_passage_stay_in_place_when_the_leaves_outgrow_a_broadcast(spark):
+    session, passage, shuffled = spark.newSession(), " ".join(prose("shared", 2000)), []
+    session.conf.set("spark.spanloom.maxBroadcastBytes", 8000)
+    for n_others in (0, 5000):
+        docs = documents(session, enumerate([passage, passage, *(f"short text {n}" for n in range(n_others))]))
+        with rows_moved(session) as moved:
+            assert [row[2] for row in outcome(remove_repeats(docs))] == [0, 2000] + [0] * n_others
+        shuffled.append(moved["shuffled"])
+    assert shuffled[1] <= shuffled[0] + 500
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert outcome(remove_repeats(documents(spark, []))) == []
